@@ -1,0 +1,10 @@
+"""Arithmetic on arrays of a known length, written out term by term so that Spark compiles it."""
+
+
+def squared_distance(left: str, right: str, width: int) -> str:
+    return "(" + " + ".join(f"pow({left}[{axis}] - {right}[{axis}], 2)" for axis in range(width)) + ")"
+
+
+def by_axis(function: str, vector: str, width: int) -> str:
+    """The array of an aggregate ``function`` of each axis of ``vector``."""
+    return "array(" + ", ".join(f"{function}({vector}[{axis}])" for axis in range(width)) + ")"

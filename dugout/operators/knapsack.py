@@ -1,0 +1,127 @@
+"""The last step of squad selection: an exact search over one shortlist, inside one task.
+
+Athletes arrive in order of id with whole-number costs and values, and a squad is the ascending row of its athletes'
+indices. Of two squads the better has more value, then less cost, then the smaller row.
+"""
+
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
+
+import numpy as np
+
+# Exceeds the gap in value between any two squads.
+_VALUE_GAP = 2**56
+_WORST = np.iinfo(np.int64).max
+
+# Prices of money tried for bounds, relative to a shortlist's spread in value per spread in cost.
+_RATES = np.concatenate([np.geomspace(32, 1 / 64, 56), [0.0]])
+
+
+class Athletes(NamedTuple):
+    """A shortlist as parallel arrays. ``slot`` is the index of an athlete's position in the quotas."""
+
+    slot: np.ndarray
+    cost: np.ndarray
+    value: np.ndarray
+
+
+def _undominated(states: np.ndarray, keep: int) -> np.ndarray:
+    """Sort partial squads, and drop those that ``keep`` others with the same head count beat at no greater cost."""
+    # No entry is negative, so rows compare like their big-endian bytes, and sorted runs merge in linear time.
+    states = states[np.argsort(states.astype(">i8").view(f"S{8 * states.shape[1]}").ravel(), kind="stable")]
+    loss = states[:, 2] - states[:, 0] * _VALUE_GAP
+    rivals = loss
+    for _ in range(keep):
+        bar = np.concatenate([[_WORST], np.minimum.accumulate(rivals[:-1])])
+        rivals = np.maximum(loss, bar)
+    return states[loss < bar]
+
+
+def efficient_squads(
+    athletes: Athletes,
+    quotas: Sequence[int],
+    budget: int = _WORST,
+    keep: int = 1,
+    given: np.ndarray | None = None,
+    free: np.ndarray | None = None,
+) -> np.ndarray:
+    """The affordable squads that fewer than ``keep`` others beat at no greater cost, cheapest first.
+
+    This is dynamic programming over non-dominated states (Nemhauser and Ullmann, "Discrete Dynamic Programming and
+    Capital Allocation", 1969). The masks ``given`` and ``free`` say who is in every squad and who else may be.
+    """
+    slot, cost, value = athletes
+    nobody = len(slot)
+    given = np.zeros(nobody, bool) if given is None else given
+    free = ~given if free is None else free
+    # A state holds the head count in the position at hand, the cost, the value counted downwards, and the squad so far.
+    states = np.full((1, 3 + sum(quotas)), nobody)
+    states[0, : 3 + given.sum()] = [0, cost[given].sum(), _VALUE_GAP - value[given].sum(), *np.flatnonzero(given)]
+    for position, vacancies in enumerate(quotas - np.bincount(slot[given], minlength=len(quotas))):
+        if not vacancies:
+            continue
+        for index in np.flatnonzero(free & (slot == position)):
+            grown = states[(states[:, 0] < vacancies) & (states[:, 1] <= budget - cost[index])]
+            if len(grown):
+                grown[:, :3] += (1, cost[index], -value[index])
+                grown[:, -1] = index
+                grown[:, 3:].sort(axis=1)
+                states = _undominated(np.concatenate([states, grown]), keep)
+        states = states[states[:, 0] == vacancies]
+        states[:, 0] = 0
+    return states[:, 3:]
+
+
+def _priced_squads(athletes: Athletes, quotas: Sequence[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Drop the budget, and charge for money at a range of rates instead, which makes the best squad easy to find.
+
+    Returns the rates, a mask of the best squad at each, and how much that squad's charged value drops if an athlete
+    is forced into it (or out of it, if already in).
+    """
+    slot, cost, value = athletes
+    rates = _RATES * (max(np.ptp(value), 1) / max(np.ptp(cost), 1))
+    charged = value - rates[:, None] * cost
+    chosen, drop = np.zeros(charged.shape, bool), np.full(charged.shape, np.inf)
+    every_rate = np.arange(len(rates))[:, None]
+    for position, quota in enumerate(quotas):
+        rivals = np.flatnonzero(slot == position)
+        ranked = rivals[np.argsort(-charged[:, rivals], axis=1, kind="stable")]
+        inside, outside = ranked[:, :quota], ranked[:, quota:]
+        chosen[every_rate, inside] = True
+        if 0 < quota < len(rivals):
+            drop[every_rate, inside] = charged[every_rate, inside] - charged[every_rate, outside[:, :1]]
+            drop[every_rate, outside] = charged[every_rate, inside[:, -1:]] - charged[every_rate, outside]
+    return rates, chosen, drop
+
+
+def best_squads(
+    athletes: Athletes, quotas: Sequence[int], budgets: np.ndarray, slack: int = 0, share: float = 0.0
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The budgets that afford a squad, in groups, each with the best squad for every budget in it.
+
+    An athlete's place in or out of a known affordable squad is settled if changing it cannot match that squad even
+    by a Lagrangian bound. Only the others enter the search. With ``slack`` or ``share``, a squad may fall short of the
+    best by that much value or that share of it, whichever is more, which settles most athletes or all of them.
+    """
+    slot, cost, value = athletes
+    cheapest = np.zeros(len(slot), bool)
+    by_cost = np.argsort(cost, kind="stable")
+    for position, quota in enumerate(quotas):
+        cheapest[by_cost[slot[by_cost] == position][:quota]] = True
+    budgets = budgets[budgets >= cost[cheapest].sum()]
+    if cheapest.sum() < sum(quotas) or not len(budgets):
+        return
+
+    rates, chosen, drop = _priced_squads(athletes, quotas)
+    known = np.vstack([chosen, cheapest])
+    known_cost, known_value = known @ cost, known @ value
+    best_known = np.where(known_cost <= budgets[:, None], known_value, -_WORST).argmax(axis=1)
+    for index in np.unique(best_known):
+        group, squad, floor = budgets[best_known == index], known[index], known_value[index]
+        bound = known_value[:-1] + rates * (group.max() - known_cost[:-1])
+        # Leave room for rounding in the bounds, so that no tie is ruled out.
+        bound += 0.5 + 1e-12 * (np.abs(bound) + np.abs(value).sum() + rates * cost.sum(dtype=float))
+        if_changed = (bound[:, None] - np.where(chosen == squad, drop, 0.0)).min(axis=0)
+        free = if_changed >= floor + max(slack, abs(floor) * share / (1 + share))
+        squads = efficient_squads(athletes, quotas, group.max(), given=squad & ~free, free=free)
+        yield group, squads[np.searchsorted(cost[squads].sum(axis=1), group, side="right") - 1]
