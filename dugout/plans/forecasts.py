@@ -18,7 +18,7 @@ from dugout.operators.points_model import (
     with_predictions,
 )
 from dugout.operators.price_model import fitted_line, predicted_change, price_moves
-from dugout.operators.relational import aggregate, aggregate_with_total
+from dugout.operators.relational import aggregate, aggregate_with_total, stack
 from dugout.operators.stats import ATHLETE_ROUND, latest_stats, with_closing_values
 from dugout.plans.features import player_features
 from dugout.rules import COACH, SEASON, Season
@@ -145,19 +145,17 @@ def price_model(spark: SparkSession, data_dir: str, season: Season = SEASON) ->
     in_train, in_eval = among("round_id", season.train_rounds), among("round_id", season.eval_rounds)
     moves = materialize(price_moves(players).where(f"{in_train} OR {in_eval}"))
 
-    lines = aggregate_with_total(
-        moves, [], "league_id", f"count_if({in_train}) AS train_rows", f"{fitted_line(season.train_rounds)} AS line"
-    )
-    held_out = moves.where(in_eval).join(lines, "league_id")
-    held_out = held_out.withColumn("overall_line", lines.where("league_id IS NULL").select("line").scalar())
-    # Each held-out move is scored by its league's line and by the overall one. The lines ride along without a change.
+    fit = (f"count_if({in_train}) AS train_rows", f"{fitted_line(season.train_rounds)} AS line")
+    own_lines, overall = aggregate(moves, ["league_id"], *fit), moves.selectExpr(*fit)
+    held_out = moves.where(in_eval).join(own_lines, "league_id").withColumn("overall", overall.select("line").scalar())
     scored = held_out.selectExpr(
         f"""stack(2, league_id, {predicted_change("line", "surplus")},
-                     NULL, {predicted_change("overall_line", "surplus")}) AS (league_id, predicted)""",
+                     NULL, {predicted_change("overall", "surplus")}) AS (league_id, predicted)""",
         "change",
     )
+    # Stacking the lines under the scored moves keeps a line that has no move to be evaluated on.
     evaluated = aggregate(
-        scored.unionByName(lines, allowMissingColumns=True),
+        stack([scored, own_lines, overall]),
         ["league_id"],
         "max(train_rows) AS train_rows",
         "max(line.slope) AS slope",

@@ -1,0 +1,77 @@
+"""The in-task search against enumerating every squad."""
+
+import numpy as np
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from dugout.operators.knapsack import Athletes, best_squads, efficient_squads
+from dugout.rules import POSITIONS
+from tests import plain
+
+
+@st.composite
+def problems(draw):
+    """A small pool with many ties, free athletes and negative values, its quotas and some budgets."""
+    largest = draw(st.sampled_from([2, 8, 1000, 10**14]))
+    offer = st.tuples(st.sampled_from(POSITIONS[:3]), st.integers(0, largest), st.integers(-largest, largest))
+    offers = [(athlete, *rest) for athlete, rest in enumerate(draw(st.lists(offer, min_size=1, max_size=15)))]
+    quotas = (1, draw(st.integers(0, 3)), draw(st.integers(0, 2)), 0, 0)
+    return offers, quotas, sorted(draw(st.sets(st.integers(-1, 5 * largest), min_size=1, max_size=6)))
+
+
+def athletes_of(offers) -> Athletes:
+    _, positions, costs, worths = zip(*offers)
+    return Athletes(np.array([POSITIONS.index(name) for name in positions]), np.array(costs), np.array(worths))
+
+
+def answers(offers, quotas, budgets, **tolerance) -> dict:
+    groups = best_squads(athletes_of(offers), quotas, np.array(budgets), **tolerance)
+    return {int(budget): squad.tolist() for group, squads in groups for budget, squad in zip(group, squads)}
+
+
+@settings(max_examples=600, deadline=None, database=None)
+@given(problems())
+def test_best_squads_are_exact_including_ties(problem):
+    offers, quotas, budgets = problem
+    squads = plain.all_squads(offers, quotas)
+    expected = {budget: best[2] for budget in budgets if (best := plain.best_of(squads, budget))}
+    assert answers(offers, quotas, budgets) == expected
+
+
+@settings(max_examples=300, deadline=None, database=None)
+@given(problems())
+def test_tolerant_search_keeps_its_promise(problem):
+    offers, quotas, budgets = problem
+    squads = plain.all_squads(offers, quotas)
+    found = answers(offers, quotas, budgets, slack=3, share=0.1)
+    assert set(found) == {budget for budget in budgets if plain.best_of(squads, budget)}
+    for budget, ids in found.items():
+        loss, cost, _ = next(squad for squad in squads if squad[2] == ids)
+        least = plain.best_of(squads, budget)[0]
+        assert cost <= budget
+        assert loss - least <= max(3, 0.1 * abs(least))
+
+
+@settings(max_examples=300, deadline=None, database=None)
+@given(problems(), st.integers(1, 4))
+def test_efficient_squads_are_those_with_few_dominators(problem, keep):
+    offers, quotas, budgets = problem
+    squads = [squad for squad in plain.all_squads(offers, quotas) if squad[1] <= budgets[-1]]
+    expected = [s for rank, s in enumerate(squads) if sum(better[1] <= s[1] for better in squads[:rank]) < keep]
+    found = efficient_squads(athletes_of(offers), quotas, budgets[-1], keep)
+    assert found.tolist() == [squad[2] for squad in sorted(expected, key=lambda squad: (squad[1], squad))]
+
+
+@settings(max_examples=200, deadline=None, database=None)
+@given(problems())
+def test_the_plain_frontier_agrees_with_enumeration(problem):
+    offers, quotas, budgets = problem
+    steps, squads = plain.frontier(offers, quotas), plain.all_squads(offers, quotas)
+    assert [plain.best_of(steps, budget) for budget in budgets] == [plain.best_of(squads, budget) for budget in budgets]
+
+
+def test_value_equal_to_price_spends_the_budget_exactly():
+    prices = np.random.default_rng(3).integers(100, 2500, 100).tolist()
+    offers = [(athlete, POSITIONS[athlete % 5], price, price) for athlete, price in enumerate(prices)]
+    (squad,) = answers(offers, plain.FOUR_THREE_THREE, [13700]).values()
+    assert sum(prices[athlete] for athlete in squad) == 13700
