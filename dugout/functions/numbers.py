@@ -5,8 +5,8 @@ from collections.abc import Iterable
 # A cast alone would also accept 'NaN', 'Infinity' and '3d'.
 _DECIMAL = "^ *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]{1,2})? *$"
 
-# Whole-number amounts saturate here, so that the sums over any squad stay inside 64 bits.
-LARGEST_AMOUNT = 10**14
+# Whole-number amounts saturate here, so that the sums over any squad are exact even as doubles.
+LARGEST_AMOUNT = 10**13
 
 
 def number(text: str) -> str:

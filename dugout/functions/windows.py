@@ -9,8 +9,8 @@ from dugout.rules import FORM_ROWS
 _BY_ROUND = "PARTITION BY athlete_id ORDER BY round_id"
 
 
-def previous(value: str) -> str:
-    return f"lag({value}) OVER ({_BY_ROUND})"
+def previous(value: str, rows: int = 1) -> str:
+    return f"lag({value}, {rows}) OVER ({_BY_ROUND})"
 
 
 def following(value: str) -> str:

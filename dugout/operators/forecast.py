@@ -10,7 +10,6 @@ from dugout.operators.points_model import FEATURES, RoundSummaries, encode
 from dugout.operators.price_model import fit_lines, predicted_change, price_moves
 from dugout.rules import Season
 from dugout.session import concurrently
-from dugout.sources.scratch import materialize
 
 _DESCRIPTION = ("athlete_id", "round_id", "league_id", "nickname", "club", "position", "status")
 _OUTCOME = ("played", "points", "price_close", "price_mean", "mpv_open", "points_surplus", "price_change")
@@ -23,9 +22,13 @@ class Forecast(NamedTuple):
     metrics: DataFrame
 
 
-def forecast(player_features: DataFrame, season: Season) -> Forecast:
+def forecast_input(player_features: DataFrame, season: Season) -> DataFrame:
+    """The encoded columns that ``forecast`` needs. It reads them several times, so they should be cheap to read."""
+    return encode(player_features, season).selectExpr(*_DESCRIPTION, *_OUTCOME, "split", *FEATURES)
+
+
+def forecast(rows: DataFrame, season: Season) -> Forecast:
     """Fit both models and write their predictions into the current round. Past rounds stay as recorded."""
-    rows = materialize(encode(player_features, season).selectExpr(*_DESCRIPTION, *_OUTCOME, "split", *FEATURES))
     moves = price_moves(rows)
     model, lines = concurrently(
         rows.sparkSession,

@@ -1,127 +1,179 @@
-"""The last step of squad selection: an exact search over one shortlist, inside one task.
+"""The last step of squad selection: an exact search over the shortlists that one task was given.
 
-Athletes arrive in order of id with whole-number costs and values, and a squad is the ascending row of its athletes'
-indices. Of two squads the better has more value, then less cost, then the smaller row.
+Shortlists are small and many, so all are searched in lockstep, as arrays. A squad is the ascending row of its athletes'
+indices, padded with NOBODY. Of two squads the better has more value, then less cost, then the smaller row. Amounts are
+whole numbers whose sums stay below 2 ** 52, where doubles are exact.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
-# Exceeds the gap in value between any two squads.
-_VALUE_GAP = 2**56
-_WORST = np.iinfo(np.int64).max
+NOBODY = 2**31 - 1
 
-# Prices of money tried for bounds, relative to a shortlist's spread in value per spread in cost.
-_RATES = np.concatenate([np.geomspace(32, 1 / 64, 56), [0.0]])
+# Columns of a partial squad. LOSS counts value downwards from _TOP, and SPARE is the regret it may still take on.
+SEARCH, PICKS, COST, LOSS, MEMBERS, SPARE = 0, 1, 2, 3, slice(4, -1), -1
+_TOP, _FAR = 2.0**52, 1e300
 
+# Bounds on the size of a task's arrays. Work beyond them is done in turns.
+_GRID_CELLS, _OPEN_STATES = 200_000, 20_000
 
-class Athletes(NamedTuple):
-    """A shortlist as parallel arrays. ``slot`` is the index of an athlete's position in the quotas."""
+_RATE_STEPS = 8
 
+
+class Shortlists(NamedTuple):
+    """Athletes as parallel arrays, in order of id within each ``pool``, and a row of ``quotas`` per pool."""
+
+    pool: np.ndarray
     slot: np.ndarray
     cost: np.ndarray
     value: np.ndarray
+    quotas: np.ndarray
+
+
+def _grids(lists: Shortlists, pools: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The requests whose pool can fill its quotas, in turns, with their athletes by position (-1 pads a short line)."""
+    lines = lists.pool * lists.quotas.shape[1] + lists.slot
+    by_line = np.argsort(lines, kind="stable")
+    sizes = np.bincount(lines, minlength=lists.quotas.size).reshape(lists.quotas.shape)
+    starts, widths = sizes.cumsum().reshape(sizes.shape) - sizes, sizes.max(axis=1)[pools]
+    waiting = np.flatnonzero((sizes >= lists.quotas).all(axis=1)[pools])
+    waiting = waiting[np.argsort(widths[waiting], kind="stable")]
+    while len(waiting):
+        cells = np.arange(len(waiting)) * widths[waiting] * sizes.shape[1]
+        turn, waiting = np.split(waiting, [np.searchsorted(cells, _GRID_CELLS)])
+        column, own = np.arange(widths[turn[-1]]), pools[turn]
+        athletes = by_line.take(starts[own][..., None] + column, mode="clip")
+        yield turn, np.where(column < sizes[own][..., None], athletes, -1)
 
 
 def _undominated(states: np.ndarray, keep: int) -> np.ndarray:
-    """Sort partial squads, and drop those that ``keep`` others with the same head count beat at no greater cost."""
+    """Sort partial squads, and drop those that ``keep`` others of the same search and size beat at no greater cost."""
     # No entry is negative, so rows compare like their big-endian bytes, and sorted runs merge in linear time.
-    states = states[np.argsort(states.astype(">i8").view(f"S{8 * states.shape[1]}").ravel(), kind="stable")]
-    loss = states[:, 2] - states[:, 0] * _VALUE_GAP
-    rivals = loss
+    order = np.argsort(states.astype(">f8").view(f"S{8 * states.shape[1]}").ravel(), kind="stable")
+    # Complex numbers compare by their real part first, which restarts a running minimum in every group.
+    loss = rivals = (1j * states[:, LOSS] - states[:, SEARCH] * states.shape[1] - states[:, PICKS])[order]
     for _ in range(keep):
-        bar = np.concatenate([[_WORST], np.minimum.accumulate(rivals[:-1])])
+        bar = np.concatenate([[_FAR], np.minimum.accumulate(rivals)])[:-1]
         rivals = np.maximum(loss, bar)
-    return states[loss < bar]
+    return states[order[loss < bar]]
 
 
-def efficient_squads(
-    athletes: Athletes,
-    quotas: Sequence[int],
-    budget: int = _WORST,
-    keep: int = 1,
-    given: np.ndarray | None = None,
-    free: np.ndarray | None = None,
+def _search(
+    lists: Shortlists, grid: np.ndarray, quotas: np.ndarray, edge: np.ndarray, limits: np.ndarray, keep: int = 1
 ) -> np.ndarray:
-    """The affordable squads that fewer than ``keep`` others beat at no greater cost, cheapest first.
+    """Each search's undominated squads, by search and cost, within its two ``limits``: a budget and a total regret.
 
-    This is dynamic programming over non-dominated states (Nemhauser and Ullmann, "Discrete Dynamic Programming and
-    Capital Allocation", 1969). The masks ``given`` and ``free`` say who is in every squad and who else may be.
+    Leaving out an athlete with a positive ``edge``, or taking one with a negative edge, adds that much regret. This is
+    dynamic programming over undominated states (Nemhauser and Ullmann, "Discrete Dynamic Programming and Capital
+    Allocation", 1969), one athlete at a time.
     """
-    slot, cost, value = athletes
-    nobody = len(slot)
-    given = np.zeros(nobody, bool) if given is None else given
-    free = ~given if free is None else free
-    # A state holds the head count in the position at hand, the cost, the value counted downwards, and the squad so far.
-    states = np.full((1, 3 + sum(quotas)), nobody)
-    states[0, : 3 + given.sum()] = [0, cost[given].sum(), _VALUE_GAP - value[given].sum(), *np.flatnonzero(given)]
-    for position, vacancies in enumerate(quotas - np.bincount(slot[given], minlength=len(quotas))):
-        if not vacancies:
-            continue
-        for index in np.flatnonzero(free & (slot == position)):
-            grown = states[(states[:, 0] < vacancies) & (states[:, 1] <= budget - cost[index])]
-            if len(grown):
-                grown[:, :3] += (1, cost[index], -value[index])
-                grown[:, -1] = index
-                grown[:, 3:].sort(axis=1)
-                states = _undominated(np.concatenate([states, grown]), keep)
-        states = states[states[:, 0] == vacancies]
-        states[:, 0] = 0
-    return states[:, 3:]
-
-
-def _priced_squads(athletes: Athletes, quotas: Sequence[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Drop the budget, and charge for money at a range of rates instead, which makes the best squad easy to find.
-
-    Returns the rates, a mask of the best squad at each, and how much that squad's charged value drops if an athlete
-    is forced into it (or out of it, if already in).
+    budget, regret = limits.T
+    free = (grid >= 0) & (np.abs(edge) <= regret[:, None, None])
+    given = (grid >= 0) & ~free & (edge > 0)
+    most = np.broadcast_to((quotas - given.sum(axis=2)).cumsum(axis=1)[..., None], grid.shape)
+    least = most - free.sum(axis=2, keepdims=True) + free.cumsum(axis=2)
+    athlete, edge, least, most = grid[free], edge[free], least[free], most[free]
+    steps = free.sum(axis=(1, 2))
+    first_step = steps.cumsum() - steps
+
+    members = np.sort(np.where(given, grid, NOBODY).reshape(len(grid), -1))[:, : quotas.sum(axis=1).max()]
+    cost, value = ((amounts[grid] * given).sum(axis=(1, 2)) for amounts in (lists.cost, lists.value))
+    states = np.column_stack([np.arange(len(grid)), np.zeros(len(grid)), cost, _TOP - value, members, regret])
+    finished, turns = [], [(states, 0)]
+    while turns:
+        states, step = turns.pop()
+        search = states[:, SEARCH].astype(int)
+        is_open = step < steps[search]
+        finished.append(states[~is_open])
+        rows, search = np.flatnonzero(is_open), search[is_open]
+        if len(rows) > _OPEN_STATES and search[0] < search[-1]:
+            lower = search <= (search[0] + search[-1]) // 2
+            turns += [(states[rows[lower]], step), (states[rows[~lower]], step)]
+        elif len(rows):
+            at, picks, spare = first_step[search] + step, states[rows, PICKS], states[rows, SPARE]
+            may_leave = (picks >= least[at]) & (spare >= edge[at])
+            is_affordable = states[rows, COST] + lists.cost[athlete[at]] <= budget[search]
+            may_take = (picks < most[at]) & (spare >= -edge[at]) & is_affordable
+            left, taken, newcomer = states[rows[may_leave]], states[rows[may_take]], athlete[at[may_take]]
+            left[:, SPARE] -= edge[at[may_leave]].clip(min=0)
+            taken[:, SPARE] += edge[at[may_take]].clip(max=0)
+            taken[:, PICKS] += 1
+            taken[:, COST] += lists.cost[newcomer]
+            taken[:, LOSS] -= lists.value[newcomer]
+            taken[:, MEMBERS][:, -1] = newcomer
+            taken[:, MEMBERS].sort(axis=1, kind="stable")
+            turns.append((_undominated(np.concatenate([left, taken]), keep), step + 1))
+    squads = np.concatenate(finished)
+    return squads[np.argsort(squads[:, SEARCH], kind="stable")]
+
+
+def efficient_squads(lists: Shortlists, budgets: np.ndarray, keep: int = 1) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pools and their affordable squads that fewer than ``keep`` others beat at no greater cost, cheapest first."""
+    for pools, grid in _grids(lists, np.arange(len(budgets))):
+        limits = np.column_stack([budgets[pools], np.zeros(len(pools))])
+        found = _search(lists, grid, lists.quotas[pools], np.zeros(grid.shape), limits, keep)
+        yield pools[found[:, SEARCH].astype(int)], found[:, MEMBERS].astype(int)
+
+
+def _relax(lists: Shortlists, grid: np.ndarray, quotas: np.ndarray, budget: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Replace each budget by a ``rate`` charged for money, under which the best squad is each position's top scorers.
+
+    Returns the rate, each athlete's ``edge`` over the cut in their position, the ``floor`` that an affordable squad
+    is known to reach (-inf if there is none), and a ``ceiling``: no affordable squad is worth more than that less its
+    regret. Any rate gives a true ceiling. The slope between an affordable and a dearer top squad leads to the lowest.
     """
-    slot, cost, value = athletes
-    rates = _RATES * (max(np.ptp(value), 1) / max(np.ptp(cost), 1))
-    charged = value - rates[:, None] * cost
-    chosen, drop = np.zeros(charged.shape, bool), np.full(charged.shape, np.inf)
-    every_rate = np.arange(len(rates))[:, None]
-    for position, quota in enumerate(quotas):
-        rivals = np.flatnonzero(slot == position)
-        ranked = rivals[np.argsort(-charged[:, rivals], axis=1, kind="stable")]
-        inside, outside = ranked[:, :quota], ranked[:, quota:]
-        chosen[every_rate, inside] = True
-        if 0 < quota < len(rivals):
-            drop[every_rate, inside] = charged[every_rate, inside] - charged[every_rate, outside[:, :1]]
-            drop[every_rate, outside] = charged[every_rate, inside[:, -1:]] - charged[every_rate, outside]
-    return rates, chosen, drop
+    cost, value = lists.cost[grid], lists.value[grid]
+    in_quota = np.arange(grid.shape[2]) < quotas[..., None]
+
+    def top_squad(score: np.ndarray) -> np.ndarray:
+        ranked = np.take_along_axis(grid, np.argsort(np.where(grid >= 0, -score, _FAR), kind="stable"), axis=2)
+        return np.array([(amounts[ranked] * in_quota).sum(axis=(1, 2)) for amounts in (lists.cost, lists.value)])
+
+    cheap, dear = top_squad(-cost), top_squad(value)
+    is_tight = (cheap[0] <= budget) & (budget < dear[0])
+    for _ in range(_RATE_STEPS):
+        rate = is_tight * (dear[1] - cheap[1]).clip(min=0) / (dear[0] - cheap[0]).clip(min=1)
+        score = value - rate[:, None, None] * cost
+        between = top_squad(score)
+        cheap, dear = np.where(between[0] <= budget, [between, dear], [cheap, between])
+
+    ranked = -np.sort(np.where(grid >= 0, -score, _FAR))
+    fenced = np.pad(ranked, [(0, 0), (0, 0), (1, 1)], constant_values=(_FAR, -_FAR))
+    cut = np.take_along_axis(fenced, quotas[..., None] + [0, 1], axis=2).mean(axis=2, keepdims=True)
+    rounding = 1e-3 + 1e-12 * (np.abs(value) + rate[:, None, None] * cost).sum(axis=(1, 2), where=grid >= 0)
+    ceiling = ranked.sum(axis=(1, 2), where=in_quota) + rate * budget + rounding
+    return rate, score - cut, np.where(cheap[0] <= budget, cheap[1], -np.inf), ceiling
 
 
 def best_squads(
-    athletes: Athletes, quotas: Sequence[int], budgets: np.ndarray, slack: int = 0, share: float = 0.0
+    lists: Shortlists, pools: np.ndarray, budgets: np.ndarray, slack: float = 0, share: float = 0
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The budgets that afford a squad, in groups, each with the best squad for every budget in it.
+    """The indices of the requests (a pool and a budget each) that afford a squad, in turns, with their best squads.
 
-    An athlete's place in or out of a known affordable squad is settled if changing it cannot match that squad even
-    by a Lagrangian bound. Only the others enter the search. With ``slack`` or ``share``, a squad may fall short of the
-    best by that much value or that share of it, whichever is more, which settles most athletes or all of them.
+    The search allows little regret at first, and more only where that doesn't prove a squad the best. Requests with
+    one pool and rate share a search. A squad within ``slack`` or ``share`` of the best value also ends the search.
     """
-    slot, cost, value = athletes
-    cheapest = np.zeros(len(slot), bool)
-    by_cost = np.argsort(cost, kind="stable")
-    for position, quota in enumerate(quotas):
-        cheapest[by_cost[slot[by_cost] == position][:quota]] = True
-    budgets = budgets[budgets >= cost[cheapest].sum()]
-    if cheapest.sum() < sum(quotas) or not len(budgets):
-        return
-
-    rates, chosen, drop = _priced_squads(athletes, quotas)
-    known = np.vstack([chosen, cheapest])
-    known_cost, known_value = known @ cost, known @ value
-    best_known = np.where(known_cost <= budgets[:, None], known_value, -_WORST).argmax(axis=1)
-    for index in np.unique(best_known):
-        group, squad, floor = budgets[best_known == index], known[index], known_value[index]
-        bound = known_value[:-1] + rates * (group.max() - known_cost[:-1])
-        # Leave room for rounding in the bounds, so that no tie is ruled out.
-        bound += 0.5 + 1e-12 * (np.abs(bound) + np.abs(value).sum() + rates * cost.sum(dtype=float))
-        if_changed = (bound[:, None] - np.where(chosen == squad, drop, 0.0)).min(axis=0)
-        free = if_changed >= floor + max(slack, abs(floor) * share / (1 + share))
-        squads = efficient_squads(athletes, quotas, group.max(), given=squad & ~free, free=free)
-        yield group, squads[np.searchsorted(cost[squads].sum(axis=1), group, side="right") - 1]
+    for requests, grid in _grids(lists, pools):
+        pool, budget = pools[requests], budgets[requests]
+        rate, edge, floor, ceiling = _relax(lists, grid, lists.quotas[pool], budget)
+        unproven = np.flatnonzero(np.isfinite(floor))
+        for portion in (1 / 64, 1 / 8, 1 / 2, 1):
+            if not len(unproven):
+                break
+            regret = portion * (ceiling - floor)[unproven]
+            _, first, search = np.unique((pool + 1j * rate)[unproven], return_index=True, return_inverse=True)
+            shared, limits = unproven[first], np.zeros((len(first), 2))
+            np.maximum.at(limits, search, np.column_stack([budget[unproven], regret]))
+            found = _search(lists, grid[shared], lists.quotas[pool[shared]], edge[shared], limits)
+
+            found = np.vstack([np.full(found.shape[1], -1), found])
+            dearest = np.searchsorted(found[:, SEARCH] + 1j * found[:, COST], search + 1j * budget[unproven], "right")
+            best = found[dearest - 1]
+            value = np.where(best[:, SEARCH] == search, _TOP - best[:, LOSS], -_FAR)
+            missed = ceiling[unproven] - limits[search, 1] - value
+            proven = (portion == 1) | (missed <= np.maximum(slack, np.abs(value) * share / (1 + share)))
+            yield requests[unproven[proven]], best[proven, MEMBERS].astype(int)
+            floor[unproven] = np.maximum(floor[unproven], value)
+            unproven = unproven[~proven]

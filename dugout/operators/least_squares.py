@@ -177,7 +177,7 @@ def fit_per_key(rows: DataFrame, key: str, features: Sequence[str], label: str,
 
 def prediction(features: Sequence[str], weights: str = "weights") -> str:
     """SQL for the value of the fit held in the array column ``weights``."""
-    return " + ".join([f"{weights}[0]", *(f"{weights}[{i}] * {feature}" for i, feature in enumerate(features, 1))])
+    return " + ".join(f"get({weights}, {index}) * {term}" for index, term in enumerate(["1", *features]))
 
 
 def weights_literal(weights: np.ndarray | None) -> str:

@@ -10,9 +10,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 
-from dugout.functions.vectors import by_axis
 from dugout.operators.ranking import top_per_key
 from dugout.operators.relational import aggregate, stack
+from dugout.operators.vectors import as_matrix, by_axis
 from dugout.session import compute_partitions
 from dugout.sources.scratch import materialize
 
@@ -28,10 +28,6 @@ _GAP = """aggregate(transform(profile, (x, axis) -> greatest(box.low[axis] - x,
                     0D, (total, gap) -> total + gap * gap)"""
 
 
-def profile_matrix(rows: pa.Table) -> np.ndarray:
-    return rows["profile"].combine_chunks().flatten().to_numpy().reshape(rows.num_rows, -1)
-
-
 def _search_leaves(visits: DataFrame, options: DataFrame, count: int, leaf_size: int) -> DataFrame:
     """Each visitor's nearest affordable options in the cell visited. A popular cell's visitors are shared out."""
 
@@ -39,11 +35,11 @@ def _search_leaves(visits: DataFrame, options: DataFrame, count: int, leaf_size:
         if not seekers.num_rows or not choices.num_rows:
             return _FOUND.empty_table()
         choices = choices.sort_by("athlete_id")
-        points, prices, ids = profile_matrix(choices), choices["price"].to_numpy(), choices["athlete_id"].to_numpy()
+        points, prices, ids = as_matrix(choices["profile"]), choices["price"].to_numpy(), choices["athlete_id"].to_numpy()
         found = []
         for start in range(0, seekers.num_rows, _SEEKERS_PER_PRODUCT):
             some = seekers.slice(start, _SEEKERS_PER_PRODUCT)
-            wanted = profile_matrix(some)
+            wanted = as_matrix(some["profile"])
             remoteness = (points**2).sum(axis=1) - 2 * wanted @ points.T
             remoteness[prices > some["price"].to_numpy()[:, None]] = np.inf
             for place in range(1, count + 1):

@@ -6,7 +6,6 @@ as a row with the problem's other columns, its ``starters`` (shortlist entries i
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +17,7 @@ from dugout.functions.positions import counts_array, quotas
 from dugout.operators import knapsack
 from dugout.operators.relational import aggregate
 from dugout.operators.shortlist import pack, requested_shortlists
-from dugout.rules import DEFAULT_BUDGET, DEFAULT_FORMATION, DEFAULT_OBJECTIVE
+from dugout.rules import DEFAULT_BUDGET, DEFAULT_FORMATION, DEFAULT_OBJECTIVE, POSITIONS
 from dugout.session import compute_partitions
 
 # More than any squad can cost, in hundredths.
@@ -27,11 +26,10 @@ _AMPLE_BUDGET = 10**18
 # A problem answers the budgets in one band of this many hundredths. That bounds its size, and splits a popular pool.
 _BUDGET_BAND = 2**14
 
-_SQUADS_PER_BATCH = 50_000
 _PROBLEM_COLUMNS = ("shortlist", "budgets")
 
-# A search takes a shortlist's columns, quotas and budgets. It yields arrays of labels, with one squad for each label.
-Search = Callable[[dict[str, np.ndarray], list[int], np.ndarray], Iterable[tuple[np.ndarray, np.ndarray]]]
+# A search takes a batch of problems and its shortlists. It yields parallel arrays of problems, labels and squads.
+Search = Callable[[pa.RecordBatch, knapsack.Shortlists], Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]]]
 
 
 def budget_units(budget: str) -> str:
@@ -54,45 +52,35 @@ def same_problem(shortlists: DataFrame, head_counts: Sequence[int], budget: floa
     return shortlists.selectExpr("*", f"{counts_array(head_counts)} AS quotas", f"{budgets} AS budgets")
 
 
-def _athletes(columns: dict[str, np.ndarray]) -> knapsack.Athletes:
-    return knapsack.Athletes(columns["slot"], columns["cost"], columns["value"])
-
-
-def _search_batch(batch: pa.RecordBatch, search: Search, label: str) -> Iterator[pa.RecordBatch]:
-    entries, offsets = batch["shortlist"].values, batch["shortlist"].offsets.to_numpy()
-    columns = {field.name: entries.field(field.name).to_numpy(zero_copy_only=False) for field in entries.type}
-
-    def as_rows(found: list[tuple[int, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        problems, labels, squads = zip(*found)
-        counts = [len(group) for group in squads]
-        members = np.concatenate([group.ravel() for group in squads])
-        ends = np.cumsum(np.repeat([group.shape[1] for group in squads], counts))
-        bounds = np.concatenate([[0], ends]).astype(np.int32)
-        rows = batch.drop_columns(_PROBLEM_COLUMNS).take(np.repeat(problems, counts))
-        rows = rows.append_column(label, pa.array(np.concatenate(labels), pa.int64()))
-        rows = rows.append_column("starters", pa.ListArray.from_arrays(bounds, entries.take(members)))
-        for total in ("cost", "value"):
-            rows = rows.append_column(total, pa.array(np.add.reduceat(columns[total][members], bounds[:-1])))
-        return rows
-
-    found, waiting = [], 0
-    for problem, (head_counts, budgets) in enumerate(zip(batch["quotas"].to_pylist(), batch["budgets"])):
-        start, end = offsets[problem : problem + 2]
-        own = {name: column[start:end] for name, column in columns.items()}
-        for labels, squads in search(own, head_counts, budgets.values.to_numpy()):
-            found.append((problem, labels, squads + start))
-            waiting += len(squads)
-        if waiting >= _SQUADS_PER_BATCH:
-            yield as_rows(found)
-            found, waiting = [], 0
-    if waiting:
-        yield as_rows(found)
+def _entry_field(batch: pa.RecordBatch, name: str) -> np.ndarray:
+    return batch["shortlist"].flatten().field(name).to_numpy()
+
+
+def _budgets(batch: pa.RecordBatch) -> np.ndarray:
+    return batch["budgets"].flatten().to_numpy()
 
 
 def _solve(problems: DataFrame, search: Search, label: str) -> DataFrame:
+    """Spread the problems over the cluster, and turn what ``search`` finds into rows. An empty squad becomes nulls."""
+
     def solve_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _search_batch(batch, search, label)
+            lists = knapsack.Shortlists(
+                batch["shortlist"].value_parent_indices().to_numpy(),
+                *(_entry_field(batch, name) for name in ("slot", "cost", "value")),
+                batch["quotas"].flatten().to_numpy().reshape(-1, len(POSITIONS)),
+            )
+            for solved, labels, squads in search(batch, lists):
+                is_member = squads != knapsack.NOBODY
+                is_empty = ~is_member.any(axis=1)
+                bounds = np.append(0, is_member.sum(axis=1).cumsum()).astype(np.int32)
+                starters = batch["shortlist"].flatten().take(squads[is_member])
+                rows = batch.drop_columns(_PROBLEM_COLUMNS).take(solved).append_column(label, pa.array(labels, "int64"))
+                rows = rows.append_column("starters", pa.ListArray.from_arrays(bounds, starters, mask=pa.array(is_empty)))
+                for total, amounts in (("cost", lists.cost), ("value", lists.value)):
+                    summed = amounts.take(squads, mode="clip").sum(axis=1, where=is_member)
+                    rows = rows.append_column(total, pa.array(summed, mask=is_empty))
+                yield rows
 
     kept = [column for column in problems.columns if column not in _PROBLEM_COLUMNS]
     squads = problems.selectExpr(*kept, f"0L AS {label}", "shortlist AS starters", "0L AS cost", "0L AS value")
@@ -100,25 +88,37 @@ def _solve(problems: DataFrame, search: Search, label: str) -> DataFrame:
     return spread.mapInArrow(solve_batches, squads.schema.toNullable())
 
 
-def _best_for_each_budget(columns, head_counts, budgets, **tolerance):
-    return knapsack.best_squads(_athletes(columns), head_counts, budgets, **tolerance)
+def _numbered(pools: np.ndarray) -> np.ndarray:
+    """1, 2, 3 and so on within each run of equal ``pools``."""
+    index = np.arange(len(pools))
+    return 1 + index - np.maximum.accumulate(index * (np.diff(pools, prepend=-1) != 0))
 
 
 def best_squads(problems: DataFrame, slack: int = 0, share: float = 0.0) -> DataFrame:
-    """The best squad for each ``budget`` of each problem that affords one.
+    """The best squad for each ``budget`` of each problem, or nulls if it affords none.
 
     By default it is exactly the best, ties included. Otherwise it may fall short by ``slack`` or ``share`` of the best.
     """
-    return _solve(problems, partial(_best_for_each_budget, slack=slack, share=share), "budget")
+
+    def search(batch: pa.RecordBatch, lists: knapsack.Shortlists):
+        pools, budgets = batch["budgets"].value_parent_indices().to_numpy(), _budgets(batch)
+        unanswered = np.ones(len(pools), bool)
+        for answered, squads in knapsack.best_squads(lists, pools, budgets, slack, share):
+            unanswered[answered] = False
+            yield pools[answered], budgets[answered], squads
+        yield pools[unanswered], budgets[unanswered], np.empty((unanswered.sum(), 0), int)
+
+    return _solve(problems, search, "budget")
 
 
 def ranked_squads(problems: DataFrame, places: int) -> DataFrame:
     """The ``places`` best different squads within each problem's one budget, with their ``place``."""
 
-    def search(columns, head_counts, budgets):
-        squads = knapsack.efficient_squads(_athletes(columns), head_counts, budgets[0], keep=places)
-        ranked = squads[np.argsort(-columns["value"][squads].sum(axis=1), kind="stable")[:places]]
-        yield np.arange(1, len(ranked) + 1), ranked
+    def search(batch: pa.RecordBatch, lists: knapsack.Shortlists):
+        for pools, squads in knapsack.efficient_squads(lists, _budgets(batch), keep=places):
+            best_first = np.lexsort([-lists.value[squads].sum(axis=1), pools])
+            ranked = best_first[_numbered(pools[best_first]) <= places]
+            yield pools[ranked], _numbered(pools[ranked]), squads[ranked]
 
     return _solve(problems, search, "place")
 
@@ -126,26 +126,29 @@ def ranked_squads(problems: DataFrame, places: int) -> DataFrame:
 def frontier_squads(shortlists: DataFrame, head_counts: Sequence[int]) -> DataFrame:
     """Every squad that is the best for some budget, numbered by cost in ``step``."""
 
-    def search(columns, head_counts, _):
-        squads = knapsack.efficient_squads(_athletes(columns), head_counts)
-        yield np.arange(1, len(squads) + 1), squads
+    def search(batch: pa.RecordBatch, lists: knapsack.Shortlists):
+        for pools, squads in knapsack.efficient_squads(lists, _budgets(batch)):
+            yield pools, _numbered(pools), squads
 
     return _solve(same_problem(shortlists, head_counts, _AMPLE_BUDGET), search, "step")
 
 
-def successive_squads(problems: DataFrame) -> DataFrame:
-    """The best squad of every ``round_id`` that affords one, when each squad's gains are added to the budget.
+def successive_squads(problems: DataFrame, rounds: Sequence[int]) -> DataFrame:
+    """The best squad, or nulls, for each of ``rounds`` in turn, every squad's gains being added to the budget.
 
-    A problem's shortlist spans its rounds: each entry carries its ``round_id`` and its ``gain`` in hundredths.
+    A problem's shortlist spans the rounds: each entry carries its ``round_id`` and its ``gain`` in hundredths.
     """
 
-    def search(columns, head_counts, budget):
-        for round_id in np.unique(columns["round_id"]):
-            entries = np.flatnonzero(columns["round_id"] == round_id)
-            on_offer = _athletes({name: column[entries] for name, column in columns.items()})
-            for _, squad in knapsack.best_squads(on_offer, head_counts, budget):
-                budget = budget + columns["gain"][entries[squad]].sum()
-                yield np.array([round_id]), entries[squad]
+    def search(batch: pa.RecordBatch, lists: knapsack.Shortlists):
+        pools, budgets = np.arange(batch.num_rows), _budgets(batch).copy()
+        for round_id in rounds:
+            entries = np.flatnonzero(_entry_field(batch, "round_id") == round_id)
+            on_offer = knapsack.Shortlists(*(column[entries] for column in lists[:-1]), lists.quotas)
+            chosen = np.full((len(pools), lists.quotas[0].sum()), knapsack.NOBODY)
+            for answered, squads in knapsack.best_squads(on_offer, pools, budgets.copy()):
+                chosen[answered] = entries[squads]
+                budgets[answered] += _entry_field(batch, "gain")[chosen[answered]].sum(axis=1)
+            yield pools, np.full(len(pools), round_id), chosen
 
     return _solve(problems, search, "round_id").withColumn("round_id", F.col("round_id").cast("int"))
 

@@ -4,6 +4,9 @@ An *offer* is an eligible athlete in a pool: the pool's key columns, ``athlete_i
 the quotas) and a whole-number ``cost`` and ``value``. One offer dominates another of the same pool and position if it
 costs no more and is worth no less, with the lower id winning a full tie. A squad that needs ``depth`` athletes in a
 position never takes one with ``depth`` dominators, since one of those would be free to step in.
+
+A row without a slot is never picked. Such rows are thinned like the rest but not all dropped, so that a pool in which
+nobody is eligible still gets its (empty) shortlist.
 """
 
 from collections.abc import Sequence
@@ -11,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from dugout.functions.numbers import fixed_point
-from dugout.functions.positions import IS_LIKELY, SLOT, counts_array
+from dugout.functions.positions import IS_LIKELY, SLOT, USUAL_DEPTHS, counts_array
 from dugout.operators.ranking import top_per_key
 from dugout.operators.relational import aggregate
 from dugout.rules import LARGEST_QUOTA, OBJECTIVES, POSITIONS
@@ -19,7 +22,7 @@ from dugout.rules import LARGEST_QUOTA, OBJECTIVES, POSITIONS
 POOL_OBJECTIVE = ["pool_id", "objective"]
 
 # Dominators are counted up to this many, one window each. Deeper shortlists are thinned within each price only.
-_COUNTED_DOMINATORS = 7
+_COUNTED_DOMINATORS = max(USUAL_DEPTHS)
 
 
 def eligible(candidates: DataFrame, current_round: int) -> DataFrame:
@@ -47,8 +50,7 @@ def _best_per_price(pool_offers: DataFrame, pool: Sequence[str], deepest: int) -
     Map tasks already apply the limit. What is left of a pool depends on how many prices it has, not how many athletes,
     so it is safe to bring into one partition.
     """
-    fielded = pool_offers.where("slot IS NOT NULL")
-    best = top_per_key(fielded, [*pool, "slot", "cost"], "value DESC, athlete_id", deepest, "price_rank")
+    best = top_per_key(pool_offers, [*pool, "slot", "cost"], "value DESC, athlete_id", deepest, "price_rank")
     return best.repartition(*pool)
 
 
@@ -61,14 +63,15 @@ def _undominated(ranked_offers: DataFrame, pool: Sequence[str], depths: str, dee
     """
     earlier = f"""OVER (PARTITION BY {", ".join(pool)}, slot ORDER BY cost, price_rank
                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
-    rows = ranked_offers.where(f"price_rank <= {depths}[slot]").selectExpr("*", "value AS rival", "0L AS dominators")
-    for _ in range(min(deepest, _COUNTED_DOMINATORS)):
-        rows = rows.selectExpr("*", f"max(rival) {earlier} AS bar").selectExpr(
-            "* EXCEPT (rival, dominators, bar)",
-            "IF(bar > value, value, bar) AS rival",
-            "dominators + IF(bar >= value, 1, 0) AS dominators",
-        )
-    return rows.where(f"dominators < {depths}[slot]").drop("rival", "price_rank")
+    depth = f"coalesce({depths}[slot], 1)"
+    bars = [f"bar_{k}" for k in range(min(deepest, _COUNTED_DOMINATORS))]
+    rows, rival = ranked_offers.where(f"price_rank <= {depth}"), "value"
+    for bar in bars:
+        rows = rows.selectExpr("*", f"max({rival}) {earlier} AS {bar}")
+        rival = f"IF({bar} > value, value, {bar})"
+    dominators = " + ".join(f"IF({bar} >= value, 1L, 0L)" for bar in bars)
+    counted = rows.selectExpr(f"* EXCEPT (price_rank, {', '.join(bars)})", f"{dominators} AS dominators")
+    return counted.where(f"dominators < {depth}")
 
 
 def shortlist(pool_offers: DataFrame, pool: Sequence[str], depths: Sequence[int]) -> DataFrame:
@@ -87,4 +90,5 @@ def requested_shortlists(pool_offers: DataFrame, requests: DataFrame, pool: Sequ
 def pack(shortlisted: DataFrame, pool: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
     """One row per pool with its ``shortlist`` in order of id. The ``carry`` columns stay with each athlete."""
     fields = ", ".join(["athlete_id", "slot", "cost", "value", *carry])
-    return aggregate(shortlisted, pool, f"sort_array(collect_list(struct({fields}))) AS shortlist")
+    entries = f"collect_list(struct({fields})) FILTER (WHERE slot IS NOT NULL)"
+    return aggregate(shortlisted, pool, f"sort_array({entries}) AS shortlist")

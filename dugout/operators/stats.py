@@ -1,26 +1,40 @@
 """The athlete-by-round table: the report that holds for each round (its "stat"), and the values derived along it."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from dugout.functions.numbers import threshold
 from dugout.functions.windows import following, previous, prior_mean, trailing_mean
+from dugout.operators.partitioning import gather
 from dugout.operators.ranking import first_per_key
-from dugout.rules import SCOUT_CODES, SCOUT_COLUMNS
+from dugout.rules import FORM_ROWS, SCOUT_CODES, SCOUT_COLUMNS
 
 ATHLETE_ROUND = ["athlete_id", "round_id"]
 NEWEST_REPORT = "recorded_at DESC, record_id DESC"
 
 
+def _scout_struct(fields: Iterable[str]) -> str:
+    return f"struct({', '.join(f'{field} AS {column}' for field, column in zip(fields, SCOUT_COLUMNS))})"
+
+
+_NO_EVENTS = _scout_struct("0D" for _ in SCOUT_CODES)
+
+
 def newest_reports(reports: DataFrame) -> DataFrame:
     """The newest report on each athlete and round. Copies and replaced reports are thinned out before the shuffle."""
     return first_per_key(reports, ATHLETE_ROUND, NEWEST_REPORT)
 
 
 def latest_stats(round_stats: DataFrame) -> DataFrame:
-    """The newest report on each athlete and round, with its threshold read as the number ``mpv_open``."""
-    return newest_reports(round_stats).selectExpr("* EXCEPT (mpv)", f"{threshold('mpv')} AS mpv_open")
+    """The newest report on each athlete and round, partitioned by athlete, with the threshold as ``mpv_open``."""
+    newer = f"lag(round_id) OVER (PARTITION BY athlete_id ORDER BY round_id, {NEWEST_REPORT})"
+    return (
+        gather(round_stats, "athlete_id", thin=newest_reports)
+        .selectExpr("*", f"{newer} <=> round_id AS is_replaced")
+        .where("NOT is_replaced")
+        .selectExpr("* EXCEPT (mpv, is_replaced)", f"{threshold('mpv')} AS mpv_open")
+    )
 
 
 def event_weights(scout_weights: DataFrame) -> dict[str, float]:
@@ -30,14 +44,35 @@ def event_weights(scout_weights: DataFrame) -> dict[str, float]:
 
 
 def with_scout_points(stats: DataFrame, weights: Mapping[str, float], current_round: int) -> DataFrame:
-    """Replace the sparse map of event counts by a column of points per code, null for rounds not played yet."""
+    """Replace the sparse map of event counts by ``scout_points``, a struct of the points that each code brought.
+
+    The struct is null in rounds not played yet. Its fields never are.
+    """
+    fields = (f"coalesce(scouts['{code}'], 0D) * {weights[code]}D + 0D" for code in SCOUT_CODES)
     return stats.selectExpr(
         "* EXCEPT (scouts)",
-        *(
-            f"IF(round_id < {current_round}, coalesce(scouts['{code}'], 0D) * {weights[code]}D + 0D, NULL) AS {column}"
-            for code, column in zip(SCOUT_CODES, SCOUT_COLUMNS)
-        ),
+        f"""CASE WHEN round_id >= {current_round} THEN NULL
+                 WHEN size(scouts) > 0 THEN {_scout_struct(fields)}
+                 ELSE {_NO_EVENTS} END AS scout_points""",
+    )
+
+
+def with_scout_form(scored_stats: DataFrame) -> DataFrame:
+    """Add ``scout_<code>_mean`` over the athlete's three previous stats.
+
+    Spark aggregates a sliding frame anew for every row and column. Fetching the three structs and adding them up in
+    compiled code takes a fraction of that time.
+    """
+    earlier = {f"back_{rows}": previous("scout_points", rows) for rows in range(FORM_ROWS, 0, -1)}
+    known = " + ".join(f"IF({name} IS NULL, 0D, 1D)" for name in earlier)
+    filled = scored_stats.selectExpr("*", *(f"{value} AS {name}" for name, value in earlier.items())).selectExpr(
+        f"* EXCEPT ({', '.join(earlier)})",
+        f"nullif({known}, 0D) AS known",
+        *(f"coalesce({name}, {_NO_EVENTS}) AS {name}" for name in earlier),
     )
+    totals = {column: " + ".join(f"{name}.{column}" for name in earlier) for column in SCOUT_COLUMNS}
+    means = (f"({total}) / known AS {column}_mean" for column, total in totals.items())
+    return filled.selectExpr(f"* EXCEPT (known, {', '.join(earlier)})", *means)
 
 
 def with_closing_values(stats: DataFrame) -> DataFrame:
@@ -71,4 +106,5 @@ def with_price_means(closed_stats: DataFrame) -> DataFrame:
 def with_athlete_features(stats: DataFrame, weights: Mapping[str, float], current_round: int) -> DataFrame:
     """Add everything that derives from an athlete's own rounds. All the windows share one shuffle and one sort."""
     scored = with_scout_points(stats, weights, current_round)
-    return with_price_means(with_closing_values(with_form(scored, ["points", *SCOUT_COLUMNS])))
+    featured = with_scout_form(with_form(with_price_means(with_closing_values(scored))))
+    return featured.selectExpr("* EXCEPT (scout_points)", "scout_points.*")

@@ -5,18 +5,20 @@ centre and averages them in one aggregation, so only the centres are collected.
 position, and promises neither non-empty groups nor how far its iterations have settled.
 """
 
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from dugout.functions.vectors import by_axis, squared_distance
-from dugout.operators.neighbours import profile_matrix
 from dugout.operators.ranking import top_per_key
 from dugout.operators.relational import aggregate
+from dugout.operators.vectors import as_matrix, by_axis
 from dugout.sources.tables import small_table
 
 # Starting centres come from this many distinct profiles per position, which saves most of the passes over all rows.
-SEED_PROFILES = 1000
+SEED_PROFILES = 4000
 
 _SEED_PASSES = 100
 _MOST_PASSES = 200
@@ -24,21 +26,22 @@ _MOST_PASSES = 200
 Centres = dict[int, list[list[float]]]
 
 
+def _distances(points: np.ndarray, centres: Iterable) -> np.ndarray:
+    """A row per centre with its distance from every point."""
+    return np.array([np.linalg.norm(points - centre, axis=1) for centre in centres])
+
+
 def _seed(profiles: DataFrame, groups: int, seed_profiles: int) -> Centres:
     """Up to ``groups`` starting centres per position, by k-means++ on distinct profiles drawn by their hash."""
 
     def centres_of(drawn: pa.Table) -> pa.Table:
-        points, random = profile_matrix(drawn.sort_by("place")), np.random.default_rng(0)
-
-        def distances(centres: np.ndarray) -> np.ndarray:
-            return ((points[:, None] - centres) ** 2).sum(axis=2)
-
+        points, random = as_matrix(drawn.sort_by("place")["profile"]), np.random.default_rng(0)
         centres = points[:1]
         while len(centres) < min(groups, len(points)):
-            gaps = distances(centres).min(axis=1)
+            gaps = _distances(points, centres).min(axis=0) ** 2
             centres = np.vstack([centres, points[random.choice(len(points), p=gaps / gaps.sum())]])
         for _ in range(_SEED_PASSES):
-            members = distances(centres).argmin(axis=1) == np.arange(len(centres))[:, None]
+            members = _distances(points, centres).argmin(axis=0) == np.arange(len(centres))[:, None]
             means = members @ points / np.maximum(members.sum(axis=1, keepdims=True), 1)
             if not members.any(axis=1).all() or np.array_equal(means, centres):
                 break
@@ -49,23 +52,23 @@ def _seed(profiles: DataFrame, groups: int, seed_profiles: int) -> Centres:
     return dict(drawn.groupBy("slot").applyInArrow(centres_of, "slot INT, centres ARRAY<ARRAY<DOUBLE>>").collect())
 
 
-def _with_style(profiles: DataFrame, centres: Centres, means: Centres, groups: int, width: int) -> DataFrame:
-    """Add ``style``, the nearest of the position's ``centres``, and the squared ``gaps`` to each of its ``means``."""
-
-    def gaps(points: str) -> str:
-        return f"array({', '.join(squared_distance('profile', f'get({points}, {i})', width) for i in range(groups))})"
-
-    rows = [(slot, centres[slot], means[slot]) for slot in centres]
-    schema = "slot INT, centres ARRAY<ARRAY<DOUBLE>>, means ARRAY<ARRAY<DOUBLE>>"
-    # One row per position, so always small enough to broadcast.
-    measured = profiles.join(small_table(profiles.sparkSession, rows, schema).hint("broadcast"), "slot").selectExpr(
-        "* EXCEPT (centres, means)", f"{gaps('centres')} AS to_centres", f"{gaps('means')} AS gaps"
-    )
-    return measured.selectExpr("*", f"{_nearest('to_centres')} AS style")
+def _assigned(profiles: DataFrame, centres: Centres, means: Centres) -> DataFrame:
+    """Add ``style`` (the nearest of ``centres``), ``next_style`` (the nearest of ``means``) and the distance to the
+    mean of each: ``distance`` and ``next_distance``."""
 
+    @F.arrow_udf("style INT, distance DOUBLE, next_style INT, next_distance DOUBLE")
+    def assign(slot: pa.Array, profile: pa.Array) -> pa.Array:
+        points, slots = as_matrix(profile), slot.to_numpy()
+        styles, distances = np.zeros((2, len(slots)), np.int32), np.zeros((2, len(slots)))
+        for position in np.unique(slots):
+            own = slots == position
+            to_means = _distances(points[own], means[position])
+            styles[:, own] = _distances(points[own], centres[position]).argmin(axis=0), to_means.argmin(axis=0)
+            distances[:, own] = np.take_along_axis(to_means, styles[:, own], axis=0)
+        names = ["style", "distance", "next_style", "next_distance"]
+        return pa.StructArray.from_arrays([styles[0], distances[0], styles[1], distances[1]], names)
 
-def _nearest(gaps: str) -> str:
-    return f"CAST(array_position({gaps}, array_min({gaps})) - 1 AS INT)"
+    return profiles.withColumn("assigned", assign("slot", "profile")).selectExpr("* EXCEPT (assigned)", "assigned.*")
 
 
 def with_styles(
@@ -79,19 +82,19 @@ def with_styles(
     centres = means = _seed(profiles, groups, seed_profiles)
     means_are_exact = False
     for _ in range(_MOST_PASSES):
-        styled = _with_style(profiles, centres, means, groups, width)
+        styled = _assigned(profiles, centres, means)
         regrouped = aggregate(
-            styled.selectExpr("*", f"{_nearest('gaps')} AS next_style"),
+            styled,
             ["slot", "next_style"],
             "count(*) AS members",
-            "count_if(gaps[next_style] < gaps[style]) AS moved",
+            "count_if(next_distance < distance) AS moved",
             f"{by_axis('avg', 'profile', width)} AS mean",
         ).collect()
         excess = dict.fromkeys(centres, 0.0)
         for group in regrouped:
             excess[group.slot] += group.moved - unsettled * group.members
         if not regrouped or (means_are_exact and max(excess.values()) <= 0):
-            return styled.selectExpr("* EXCEPT (to_centres, gaps)", "sqrt(gaps[style]) AS distance")
+            return styled.drop("next_style", "next_distance")
 
         found = {(group.slot, group.next_style): group.mean for group in regrouped}
         means_are_exact = len(found) == sum(map(len, means.values()))
@@ -106,4 +109,4 @@ def with_styles(
 
 
 def _outliers(styled: DataFrame) -> dict[int, list[float]]:
-    return dict(aggregate(styled, ["slot"], "max(struct(array_min(gaps), profile)).profile").collect())
+    return dict(aggregate(styled, ["slot"], "max(struct(next_distance, profile)).profile").collect())

@@ -18,6 +18,7 @@ from dugout.operators.stats import (
     with_closing_values,
     with_form,
     with_price_means,
+    with_scout_form,
     with_scout_points,
 )
 from dugout.rules import SCOUT_COLUMNS, SEASON, Season
@@ -34,16 +35,16 @@ def _scored_stats(tables: Tables, season: Season) -> DataFrame:
     return with_scout_points(latest_stats(tables["round_stats"]), weights, season.current_round)
 
 
-def player_features(tables: Tables, season: Season, *extra: str) -> DataFrame:
-    """Every player's stats with their own features and any ``extra`` ones, register entry and fixture."""
-    weights = event_weights(tables["scout_weights"])
-    stats = with_athlete_features(latest_stats(tables["round_stats"]), weights, season.current_round)
-    return player_panel(stats.selectExpr("*", *extra), tables["athletes"], fixtures_from_matches(tables["club_matches"]))
+def player_features(tables: Tables, season: Season, reports: DataFrame | None = None) -> DataFrame:
+    """Every player's stats with their own features, register entry and fixture, from all or the given ``reports``."""
+    stats = latest_stats(tables["round_stats"] if reports is None else reports)
+    featured = with_athlete_features(stats, event_weights(tables["scout_weights"]), season.current_round)
+    return player_panel(featured, tables["athletes"], fixtures_from_matches(tables["club_matches"]))
 
 
 def weighted_scouts(spark: SparkSession, data_dir: str, season: Season = SEASON) -> DataFrame:
     """The fantasy points that each kind of event brought an athlete in each round, as 20 columns."""
-    return _scored_stats(Tables(spark, data_dir), season).selectExpr(*ATHLETE_ROUND, *SCOUT_COLUMNS)
+    return _scored_stats(Tables(spark, data_dir), season).selectExpr(*ATHLETE_ROUND, "scout_points.*")
 
 
 def open_close_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,9 +57,8 @@ def open_close_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prior_form_means(spark: SparkSession, data_dir: str, season: Season = SEASON) -> DataFrame:
     """An athlete's form going into each round: mean points, in all and by event, over their three previous stats."""
-    columns = ["points", *SCOUT_COLUMNS]
-    form = with_form(_scored_stats(Tables(spark, data_dir), season), columns)
-    return form.selectExpr(*ATHLETE_ROUND, *(f"{column}_mean" for column in columns))
+    form = with_scout_form(with_form(_scored_stats(Tables(spark, data_dir), season)))
+    return form.selectExpr(*ATHLETE_ROUND, *(f"{column}_mean" for column in ("points", *SCOUT_COLUMNS)))
 
 
 def trailing_price_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +90,8 @@ def club_round_means(spark: SparkSession, data_dir: str, season: Season = SEASON
     tables = Tables(spark, data_dir)
     closed = with_closing_values(latest_stats(tables["round_stats"]))
     members = closed.join(club_members(tables["athletes"]), "athlete_id")
-    return club_means(with_scout_points(members, event_weights(tables["scout_weights"]), season.current_round))
+    scored = with_scout_points(members, event_weights(tables["scout_weights"]), season.current_round)
+    return club_means(scored.selectExpr("*", "scout_points.*"))
 
 
 def points_versus_club(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from dugout.operators.history import LISTED_ROUNDS, player_stats
 from dugout.operators.panel import feature_table
 from dugout.operators.relational import aggregate, stack
 from dugout.operators.stats import event_weights, with_closing_values, with_scout_points
-from dugout.rules import SCOUT_COLUMNS, SEASON, Season
+from dugout.rules import SEASON, Season
 from dugout.session import concurrently
 from dugout.sources import payloads
 from dugout.sources.payloads import FEEDS, HISTORY, MATCH, Feed
@@ -82,7 +82,7 @@ def athlete_history(spark: SparkSession, data_dir: str, season: Season = SEASON)
     scored = with_scout_points(with_closing_values(stats), event_weights(tables["scout_weights"]), season.current_round)
     return scored.selectExpr(
         *"athlete_id round_id status played points points_prev price_open price_close mpv_open mpv_close".split(),
-        *SCOUT_COLUMNS,
+        "scout_points.*",
     )
 
 
@@ -151,7 +151,7 @@ def scout_code_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event code in the newest histories or the scoring rules: whether it has a rule, and how much it is used."""
     tables = Tables(spark, data_dir)
     mentions = (
-        payloads.newest_usable(tables["history_payloads"], HISTORY)
+        payloads.newest_histories(tables["history_payloads"])
         .selectExpr("athlete_id", "league_id", "explode_outer(body.rodadas.scouts) AS scouts")
         .selectExpr("athlete_id", "league_id", "explode(scouts) AS (code, events)")
     )

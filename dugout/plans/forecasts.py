@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dugout.functions.errors import error_measures
 from dugout.functions.numbers import among
-from dugout.operators.forecast import Forecast, forecast
+from dugout.operators.forecast import Forecast, forecast, forecast_input
 from dugout.operators.least_squares import fit_per_key
 from dugout.operators.points_model import (
     FEATURES,
@@ -89,7 +89,7 @@ def forecast_table(
     It is stored as that round's snapshot under ``forecast``, and both models' errors under ``metrics``. A rerun
     replaces both.
     """
-    result = forecast(player_features(Tables(spark, data_dir), season), season)
+    result = forecast(materialize(forecast_input(player_features(Tables(spark, data_dir), season), season)), season)
     return store_forecast(result, output_dir or scratch_folder(spark, "forecast"), season.current_round)
 
 
@@ -98,10 +98,10 @@ def saved_model(spark: SparkSession, output_dir: str) -> StoredTable:
     return StoredTable(spark, f"{output_dir}/points_model", schema=MODEL_SCHEMA)
 
 
-def train_and_save(tables: Tables, season: Season, store: StoredTable) -> None:
-    """Fit the points model in one pass over the train rounds, and save it with its features and their ranges."""
-    model = RoundSummaries.of(model_input(tables, season).where("split = 'train'")).fit(season.train_rounds)
-    store.replace(model.to_table(tables.spark).coalesce(1))
+def train_and_save(rows: DataFrame, season: Season, store: StoredTable) -> None:
+    """Fit the points model in one pass over the train ``rows``, and save it with its features and their ranges."""
+    model = RoundSummaries.of(rows.where("split = 'train'")).fit(season.train_rounds)
+    store.replace(model.to_table(rows.sparkSession).coalesce(1))
 
 
 def points_model_weights(
@@ -109,7 +109,7 @@ def points_model_weights(
 ) -> DataFrame:
     """Train and save the points model, load it again, and return each term's weight on scaled and unscaled features."""
     store = saved_model(spark, output_dir or scratch_folder(spark, "model"))
-    train_and_save(Tables(spark, data_dir), season, store)
+    train_and_save(model_input(Tables(spark, data_dir), season), season, store)
     return PointsModel.from_table(store.read()).to_table(spark).drop("train_min", "train_max")
 
 

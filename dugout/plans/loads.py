@@ -4,6 +4,7 @@ from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dugout.functions.numbers import among
 from dugout.functions.windows import following
@@ -12,7 +13,7 @@ from dugout.operators.relational import aggregate, stack
 from dugout.operators.stats import ATHLETE_ROUND, NEWEST_REPORT, newest_reports, with_form
 from dugout.rules import SEASON, Season
 from dugout.session import concurrently
-from dugout.sources.scratch import materialize, scratch_folder
+from dugout.sources.scratch import materialize, materialize_by, scratch_folder
 from dugout.sources.storage import StoredTable, snapshot
 from dugout.sources.tables import SCHEMAS, Tables
 
@@ -29,14 +30,15 @@ def stats_table(spark: SparkSession, output_dir: str) -> StoredTable:
 
 
 def merge_delivery(table: StoredTable, delivery: DataFrame, rounds: Iterable[int], tag: str = "") -> None:
-    """Upsert the reports of a delivery that are new or newer than the stored ones.
+    """Upsert the reports that are new or newer than the stored ones, from a delivery with one per athlete and round.
 
     ``rounds`` are the rounds that the delivery reports on; stored rows of other rounds aren't read.
     """
-    stored = table.read().where(among("round_id", rounds))
-    rivals = stored.selectExpr(*ATHLETE_ROUND, "recorded_at", "record_id", "true AS is_stored")
-    winners = first_per_key(stack([delivery, rivals]), ATHLETE_ROUND, f"{NEWEST_REPORT}, is_stored NULLS LAST")
-    table.upsert(winners.where("is_stored IS NULL").drop("is_stored"), tag)
+    # A stored row was only ever replaced by a newer one, so comparing with replaced rows too changes nothing.
+    stored = table.read_with_replaced().where(among("round_id", rounds))
+    is_outdated = F.expr("""new.athlete_id = old.athlete_id AND new.round_id = old.round_id
+                            AND (new.recorded_at, new.record_id) <= (old.recorded_at, old.record_id)""")
+    table.upsert(delivery.alias("new").join(stored.alias("old"), is_outdated, "left_anti"), tag)
 
 
 def round_stats_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -45,13 +47,18 @@ def round_stats_upsert(spark: SparkSession, data_dir: str, output_dir: str | Non
     A correction replaces the stored row whole, and an outdated report is ignored however late it comes. Deliveries
     that the table already holds are skipped, so a stopped run resumes with the first unfinished one.
     """
-    reports = Tables(spark, data_dir)["round_stats"]
     table = stats_table(spark, output_dir or scratch_folder(spark, "stats"))
-    merged = {write.tag for write in table.writes()}
-    calendar = aggregate(reports, ["load_week"], "collect_set(round_id) AS rounds")
-    for week, rounds in sorted(calendar.collect()):
-        if f"week{week}" not in merged:
-            merge_delivery(table, reports.where(f"load_week = {week}"), rounds, f"week{week}")
+    merged = [int(write.tag.removeprefix("week")) for write in table.writes() if write.tag.startswith("week")]
+    pending = Tables(spark, data_dir)["round_stats"].where(f"NOT {among('load_week', merged)}")
+    # The log is sorted into its deliveries once, instead of being scanned again for each of them.
+    newest = first_per_key(pending, ["load_week", *ATHLETE_ROUND], NEWEST_REPORT)
+    calendar, deliveries = concurrently(
+        spark,
+        aggregate(pending, ["load_week"], "collect_set(round_id) AS rounds").collect,
+        lambda: materialize_by(newest, "load_week"),
+    )
+    for week, rounds in sorted(calendar):
+        merge_delivery(table, deliveries.where(f"load_week = {week}"), rounds, f"week{week}")
     return table.read().selectExpr(*ATHLETE_ROUND, "* EXCEPT (athlete_id, round_id, scouts)")
 
 

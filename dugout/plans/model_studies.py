@@ -65,11 +65,14 @@ def scaled_model_rows(spark: SparkSession, data_dir: str, season: Season = SEASO
     Later values aren't clipped, and a column that is constant in training is only shifted.
     """
     rows = materialize(model_rows(spark, data_dir, season))
-    lows, highs = (", ".join(f"{bound}({column})" for column in _LABEL_AND_FEATURES) for bound in ("min", "max"))
-    ranges = rows.where("split = 'train'").selectExpr(f"array({lows}) AS low", f"array({highs}) AS high")
-    scale = ranges.selectExpr("struct(low, zip_with(low, high, (a, b) -> IF(a = b, 1D, b - a)) AS span)")
-    scaled = (f"({name} - scale.low[{i}]) / scale.span[{i}] AS {name}" for i, name in enumerate(_LABEL_AND_FEATURES))
-    return rows.withColumn("scale", scale.scalar()).selectExpr(*ATHLETE_ROUND, "split", *scaled)
+    bounds = (f"array(min({column}), max({column}))" for column in _LABEL_AND_FEATURES)
+    ranges = rows.where("split = 'train'").selectExpr(*bounds).first()
+
+    def scaled(column: str, low: float | None, high: float | None) -> str:
+        return "CAST(NULL AS DOUBLE)" if low is None else f"({column} - {low!r}D) / {high - low or 1!r}D"
+
+    columns = (f"{scaled(column, *extent)} AS {column}" for column, extent in zip(_LABEL_AND_FEATURES, ranges))
+    return rows.selectExpr(*ATHLETE_ROUND, "split", *columns)
 
 
 def target_correlations(spark: SparkSession, data_dir: str, season: Season = SEASON) -> DataFrame:

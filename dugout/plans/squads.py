@@ -52,7 +52,7 @@ def formation_quotas(spark: SparkSession, data_dir: str) -> DataFrame:
 def candidate_shortlist(spark: SparkSession, data_dir: str, season: Season = SEASON) -> DataFrame:
     """Per objective, the athletes beaten on both price and value by fewer rivals than a usual formation could field."""
     pool_offers = offers(Tables(spark, data_dir)["candidates"], season.current_round)
-    return shortlist(pool_offers, POOL_OBJECTIVE, USUAL_DEPTHS).selectExpr(
+    return shortlist(pool_offers.where("slot IS NOT NULL"), POOL_OBJECTIVE, USUAL_DEPTHS).selectExpr(
         "objective",
         "athlete_id",
         "pool_id",
@@ -226,19 +226,20 @@ def starter_dropout_cost(
 ) -> DataFrame:
     """What each pool's best squad by appreciation loses if one starter is ruled out and all are chosen again."""
     shortlists = _pool_shortlists(Tables(spark, data_dir), season, DEFAULT_OBJECTIVE, formation, spare=1)
-    problems = selection.same_problem(materialize(shortlists), head_counts(formation), budget)
-    dropouts = materialize(
-        selection.best_squads(problems).selectExpr(
-            "pool_id",
-            "value AS best_value",
-            "starters.athlete_id AS best_ids",
-            "explode(starters.athlete_id) AS athlete_id",
-        )
+    problems = selection.same_problem(shortlists, head_counts(formation), budget)
+    dropouts = selection.best_squads(problems.selectExpr("*", "shortlist AS everyone")).selectExpr(
+        "*", "explode(starters.athlete_id) AS athlete_id"
     )
-    without = problems.join(dropouts.select("pool_id", "athlete_id"), "pool_id").selectExpr(
-        "* EXCEPT (shortlist)", "filter(shortlist, entry -> entry.athlete_id != athlete_id) AS shortlist"
+    without = dropouts.selectExpr(
+        "pool_id",
+        "athlete_id",
+        "value AS best_value",
+        "starters.athlete_id AS best_ids",
+        "filter(everyone, entry -> entry.athlete_id != athlete_id) AS shortlist",
+        "quotas",
+        "array(budget) AS budgets",
     )
-    return dropouts.join(selection.best_squads(without), ["pool_id", "athlete_id"], "left").selectExpr(
+    return selection.best_squads(without).selectExpr(
         "pool_id",
         "athlete_id",
         "best_value / 100 AS best_value",

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dugout.functions.numbers import fixed_point
 from dugout.functions.positions import head_counts
 from dugout.operators import market, selection
-from dugout.operators.forecast import forecast
+from dugout.operators.forecast import forecast, forecast_input
 from dugout.operators.relational import stack
 from dugout.operators.shortlist import eligible, pack, shortlist
 from dugout.plans.feeds import features_from_feeds
@@ -80,7 +80,7 @@ class WeeklyRun:
         concurrently(self.tables.spark, store_features, lambda: self.snapshot("rejected").replace(unusable, tag))
 
     def build_forecast(self, tag: str) -> None:
-        players = self.snapshot("features").read().where("athlete_id IS NOT NULL")
+        players = forecast_input(self.snapshot("features").read().where("athlete_id IS NOT NULL"), self.season)
         store_forecast(forecast(players, self.season), self.output_dir, self.season.current_round, tag)
 
     def build_squads(self, tag: str) -> None:

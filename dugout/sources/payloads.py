@@ -1,13 +1,14 @@
 """Landed JSON responses: the three feeds, what makes a payload usable, and parsing by the declared schemas.
 
-Payloads are parsed as variants and then cast. Unlike ``from_json``, that turns one malformed list element into a null
-and keeps its siblings.
+``from_json`` is fast, but gives up on a whole list if one element has the wrong type. The few payloads that it reports
+as corrupt are parsed again as variants, whose cast turns such an element into a null and keeps its siblings.
 """
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from dugout.operators.partitioning import gather
 from dugout.operators.ranking import first_per_key
 
 NEWEST_PAYLOAD = "fetched_at DESC, payload_id DESC"
@@ -57,34 +58,29 @@ HISTORY = Feed(
 )
 FEEDS = (MARKET, MATCH, HISTORY)
 
-# Spark stops reading after the first JSON value. Parsing [payload, "end"] instead exposes text that trails it.
-_DOCUMENT = """try_parse_json(concat('[', payload, ',"end"]'))"""
-_IS_OBJECT = """(try_variant_get(document, '$[1]', 'STRING') <=> 'end'
-    AND try_variant_get(document, '$[0]', 'STRUCT<>') IS NOT NULL)"""
+_STRICT_JSON = """map('columnNameOfCorruptRecord', 'corrupt',
+                      'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"""
 
 
-def _has_list(feed: Feed) -> str:
-    return f"try_variant_get(document, '$[0].{feed.items}', 'ARRAY<STRUCT<>>') IS NOT NULL"
-
-
-def _with_document(payloads: DataFrame) -> DataFrame:
+def _with_body(payloads: DataFrame, schema: str) -> DataFrame:
+    """Add ``body``: the payload read by ``schema``, or null unless it is exactly one well-formed JSON object."""
+    # Spark stops reading after the first JSON value. Wrapping the payload in a list of two exposes any trailing text.
+    wrapped = """concat('{"pair":[', payload, ',null]}')"""
+    parsed = f"from_json({wrapped}, 'pair ARRAY<{schema}>, corrupt STRING', {_STRICT_JSON})"
+    pair = f"IF(corrupt IS NULL, pair, try_variant_get(try_parse_json({wrapped}), '$.pair', 'ARRAY<{schema}>'))"
     # Filters cannot be pushed through a generator, so the text is parsed once however many tests follow.
-    return payloads.selectExpr("*", f"explode(array({_DOCUMENT})) AS document")
-
-
-def _usable_documents(payloads: DataFrame, feed: Feed) -> DataFrame:
-    return _with_document(payloads).where(f"{_IS_OBJECT} AND {_has_list(feed)}").drop("payload")
-
-
-def _with_body(documents: DataFrame, feed: Feed) -> DataFrame:
-    return documents.selectExpr("* EXCEPT (document)", f"try_variant_get(document, '$[0]', '{feed.schema}') AS body")
+    return (
+        payloads.selectExpr("*", f"inline(array({parsed}))")
+        .selectExpr("* EXCEPT (pair, corrupt)", f"explode(array({pair})) AS pair")
+        .selectExpr("* EXCEPT (pair)", "IF(size(pair) = 2, pair[0], NULL) AS body")
+    )
 
 
 def with_reason(payloads: DataFrame, feed: Feed) -> DataFrame:
     """Add ``reason``: why the payload is unusable, or null for a JSON object that holds the feed's list."""
-    return _with_document(payloads).selectExpr(
-        "* EXCEPT (document)",
-        rf"""CASE WHEN {_IS_OBJECT} THEN IF({_has_list(feed)}, NULL, 'missing_list')
+    return _with_body(payloads, f"STRUCT<{feed.items}: ARRAY<STRUCT<>>>").selectExpr(
+        "* EXCEPT (body)",
+        rf"""CASE WHEN body IS NOT NULL THEN IF(body.{feed.items} IS NULL, 'missing_list', NULL)
                   WHEN payload RLIKE r'[^ \t\r\n]' THEN 'not_an_object'
                   ELSE 'empty' END AS reason""",
     )
@@ -92,18 +88,34 @@ def with_reason(payloads: DataFrame, feed: Feed) -> DataFrame:
 
 def usable(payloads: DataFrame, feed: Feed) -> DataFrame:
     """Every usable row, with the text replaced by the parsed ``body``."""
-    return _with_body(_usable_documents(payloads, feed), feed)
+    return _with_body(payloads, feed.schema).where(f"body.{feed.items} IS NOT NULL").drop("payload")
+
+
+def _usable_texts(payloads: DataFrame, feed: Feed) -> DataFrame:
+    return with_reason(payloads, feed).where("reason IS NULL").drop("reason")
 
 
 def newest_usable(payloads: DataFrame, feed: Feed) -> DataFrame:
-    """The newest usable response to each request, with its ``body``. A failed refetch hides nothing."""
-    return _with_body(first_per_key(_usable_documents(payloads, feed), feed.request, NEWEST_PAYLOAD), feed)
+    """The newest usable response to each request, with its ``body``. A failed refetch hides nothing.
+
+    Texts are only checked before they are ranked. They are smaller to shuffle than bodies, and losers need no parsing.
+    """
+    newest = first_per_key(_usable_texts(payloads, feed), feed.request, NEWEST_PAYLOAD)
+    return _with_body(newest, feed.schema).drop("payload")
+
+
+def newest_histories(history_payloads: DataFrame) -> DataFrame:
+    """Each athlete's newest usable history, partitioned by athlete for the joins and windows that follow."""
+
+    def thin(payloads: DataFrame) -> DataFrame:
+        return first_per_key(_usable_texts(payloads, HISTORY), HISTORY.request, NEWEST_PAYLOAD)
+
+    return first_per_key(usable(gather(history_payloads, "athlete_id", thin), HISTORY), HISTORY.request, NEWEST_PAYLOAD)
 
 
 def accepted(payloads: DataFrame, feed: Feed) -> DataFrame:
     """Each usable payload once, unchanged."""
-    rows = with_reason(payloads, feed).where("reason IS NULL").drop("reason")
-    return first_per_key(rows, ["payload_id"], "fetched_at")
+    return first_per_key(_usable_texts(payloads, feed), ["payload_id"], "fetched_at")
 
 
 def rejected(payloads: DataFrame, feed: Feed) -> DataFrame:

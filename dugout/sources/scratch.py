@@ -26,3 +26,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, for a result that several actions read or a loop builds on."""
     _shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_by(rows: DataFrame, column: str) -> DataFrame:
+    """Like ``materialize``, but laid out so that a filter on ``column`` reads only the files it needs."""
+    spark = rows.sparkSession
+    path = scratch_folder(spark, f"by-{column}")
+    rows.write.partitionBy(column).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -56,18 +56,17 @@ class StoredTable:
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The table's rows, or only those that match a row of ``matching``, whose columns are some of the keys."""
         writes = self._current_writes()
-        if not writes and self.schema is None:
-            raise FileNotFoundError(f"{self.path} holds no finished write")
-        if not writes:
-            return small_table(self.spark, [], self.schema)
-        reader = self.spark.read.schema(f"{self.schema}, _write INT") if self.schema else self.spark.read
-        rows = reader.parquet(*(write.path for write in writes))
+        rows = self._scan(writes)
         if matching is not None:
             rows = rows.join(matching.distinct(), matching.columns, "left_semi")
         if len(writes) > 1:
             rows = first_per_key(rows, self.keys, "_write DESC")
         return rows.drop("_write")
 
+    def read_with_replaced(self) -> DataFrame:
+        """The table's rows and some that upserts have replaced. Unlike ``read``, this never takes a shuffle."""
+        return self._scan(self._current_writes()).drop("_write")
+
     def writes(self) -> Iterator[Write]:
         """The finished writes, newest first."""
         for marker in self._newest_first("[0-9]*/_SUCCESS"):
@@ -86,6 +85,14 @@ class StoredTable:
                 break
         return current
 
+    def _scan(self, writes: Sequence[Write]) -> DataFrame:
+        schema = self.schema and f"{self.schema}, _write INT"
+        if writes:
+            return self.spark.read.load([write.path for write in writes], "parquet", schema)
+        if schema is None:
+            raise FileNotFoundError(f"{self.path} holds no finished write")
+        return small_table(self.spark, [], schema)
+
     def _write(self, rows: DataFrame, kind: str, tag: str) -> DataFrame:
         newest = next(self._newest_first("[0-9]*"), "0")
         number = int(newest.rpartition("/")[2].partition("-")[0]) + 1

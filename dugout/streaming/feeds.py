@@ -34,7 +34,7 @@ def live_histories(tables: Tables, folder: str, season: Season = SEASON) -> Live
     def store_newer(batch: DataFrame) -> None:
         held = histories.read(matching=batch.select("athlete_id"))
         versions = held.selectExpr("athlete_id", "struct(fetched_at, payload_id) AS held")
-        newest = payloads.newest_usable(batch, HISTORY).join(versions, "athlete_id", "left")
+        newest = payloads.newest_histories(batch).join(versions, "athlete_id", "left")
         newer = newest.where("held IS NULL OR held < struct(fetched_at, payload_id)")
         played = f"collect_list(struct(round_id, {', '.join(values)})) FILTER (WHERE round_id < {season.current_round})"
         rounds = history_rounds(newer, season.current_round)

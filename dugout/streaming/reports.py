@@ -2,16 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dugout.functions.windows import following
-from dugout.operators.fixtures import CLUB_ROUND, fixtures_from_matches
-from dugout.operators.panel import club_members, player_panel
-from dugout.operators.points_model import PointsModel, encode
-from dugout.operators.ranking import top_per_key
+from dugout.functions.windows import following, previous
+from dugout.operators.fixtures import CLUB_ROUND
+from dugout.operators.panel import club_members
+from dugout.operators.points_model import FEATURE_GROUPS, FEATURES, PointsModel, encode
 from dugout.operators.relational import aggregate, stack
-from dugout.operators.stats import ATHLETE_ROUND, event_weights, latest_stats, newest_reports, with_athlete_features
+from dugout.operators.stats import ATHLETE_ROUND, newest_reports
+from dugout.plans.features import player_features
 from dugout.plans.forecasts import saved_model, train_and_save
 from dugout.rules import FORM_ROWS, SEASON, Season
-from dugout.session import concurrently
 from dugout.sources.scratch import materialize, scratch_folder
 from dugout.sources.storage import StoredTable
 from dugout.sources.tables import Tables
@@ -115,37 +114,44 @@ def stream_price_changes(spark: SparkSession, data_dir: str, output_dir: str | N
     return live_price_changes(Tables(spark, data_dir), output_dir or scratch_folder(spark, "prices")).catch_up()
 
 
-def live_points_scoring(tables: Tables, folder: str, season: Season = SEASON) -> LiveTable:
-    """Saves the model and each athlete's last stats on the first run. Spark's state holds the newest current report."""
-    spark, is_current = tables.spark, f"round_id = {season.current_round}"
-    model_store, recent = saved_model(spark, folder), StoredTable(spark, f"{folder}/recent_stats")
-    schema = "athlete_id BIGINT, record_id BIGINT, status STRING, price_open DOUBLE, predicted_raw DOUBLE"
-    predictions = StoredTable(spark, f"{folder}/predictions", ["athlete_id"], schema)
-
-    def load_model() -> PointsModel:
-        if model_store.last_write() is None:
-            train_and_save(tables, season, model_store)
-        return PointsModel.from_table(model_store.read())
+def _prepare_scoring(tables: Tables, season: Season, model_store: StoredTable, players: StoredTable) -> None:
+    """From one pass over the played rounds, save the model and every player's features but their coming price."""
+    played = tables["round_stats"].where(f"round_id < {season.current_round}")
+    coming = tables["athletes"].selectExpr("athlete_id", f"{season.current_round} AS round_id")
+    earlier_prices = ", ".join(previous("price_open", rows) for rows in range(FORM_ROWS - 1, 0, -1))
+    rows = materialize(
+        encode(player_features(tables, season, stack([played, coming])), season)
+        .selectExpr(*ATHLETE_ROUND, "split", "points", *FEATURES, f"array({earlier_prices}) AS earlier_prices")
+        .where("split != 'eval'")
+    )
+    if model_store.last_write() is None:
+        train_and_save(rows, season, model_store)
+    players.replace(rows.where("split = 'test'").drop("round_id", "split", "points", *FEATURE_GROUPS["price"]))
 
-    def keep_recent_stats() -> None:
-        if recent.last_write() is None:
-            earlier = latest_stats(tables["round_stats"].where(f"round_id < {season.current_round}"))
-            recent.replace(top_per_key(earlier, ["athlete_id"], "round_id DESC", FORM_ROWS).drop("place"))
 
-    model, _ = concurrently(spark, load_model, keep_recent_stats)
-    weights = event_weights(tables["scout_weights"])
-    fixtures = fixtures_from_matches(tables["club_matches"].where(is_current))
+def live_points_scoring(tables: Tables, folder: str, season: Season = SEASON) -> LiveTable:
+    """Saves the model and the players' form on the first run. Spark's state holds each athlete's newest report."""
+    model_store, players = saved_model(tables.spark, folder), StoredTable(tables.spark, f"{folder}/players")
+    if players.last_write() is None:
+        _prepare_scoring(tables, season, model_store, players)
+    model = PointsModel.from_table(model_store.read())
+    schema = "athlete_id BIGINT, record_id BIGINT, status STRING, price_open DOUBLE, predicted_raw DOUBLE"
+    predictions = StoredTable(tables.spark, f"{folder}/predictions", ["athlete_id"], schema)
 
     def apply(batch: DataFrame) -> None:
-        reports = materialize(batch.selectExpr(*ATHLETE_ROUND, "report.*"))
-        timeline = stack([recent.read(matching=reports.select("athlete_id")), reports])
-        current = with_athlete_features(timeline, weights, season.current_round).where(is_current)
-        rows = encode(player_panel(current, tables["athletes"], fixtures), season).where("split = 'test'")
-        predictions.upsert(model.predict(rows).select("athlete_id", "record_id", "status", "price_open", "predicted_raw"))
+        # A join may stop reading early, but the state is committed only once its output has been read to the end.
+        reports = materialize(batch.selectExpr("athlete_id", "report.*"))
+        rows = (
+            reports.join(players.read(), "athlete_id")
+            .selectExpr("*", "array_compact(array_append(earlier_prices, price_open)) AS prices")
+            .selectExpr("*", "try_divide(reduce(prices, 0D, (a, b) -> a + b), size(prices)) AS price_open_mean")
+        )
+        scored = model.predict(rows)
+        predictions.upsert(scored.select("athlete_id", "record_id", "status", "price_open", "predicted_raw"))
 
     newest = aggregate(
-        tables.stream("round_stats").where(is_current),
-        ATHLETE_ROUND,
+        tables.stream("round_stats").where(f"round_id = {season.current_round}"),
+        ["athlete_id"],
         "max(struct(recorded_at, record_id, status, price_open)) AS report",
     )
     return LiveTable(newest, folder, apply, predictions.read)

@@ -1,10 +1,14 @@
 """The in-task search against enumerating every squad."""
 
+from itertools import product
+
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from dugout.operators.knapsack import Athletes, best_squads, efficient_squads
+from dugout.operators import knapsack
+from dugout.operators.knapsack import NOBODY, Shortlists, best_squads, efficient_squads
 from dugout.rules import POSITIONS
 from tests import plain
 
@@ -12,54 +16,86 @@ from tests import plain
 @st.composite
 def problems(draw):
     """A small pool with many ties, free athletes and negative values, its quotas and some budgets."""
-    largest = draw(st.sampled_from([2, 8, 1000, 10**14]))
+    largest = draw(st.sampled_from([2, 8, 1000, 10**13]))
     offer = st.tuples(st.sampled_from(POSITIONS[:3]), st.integers(0, largest), st.integers(-largest, largest))
     offers = [(athlete, *rest) for athlete, rest in enumerate(draw(st.lists(offer, min_size=1, max_size=15)))]
     quotas = (1, draw(st.integers(0, 3)), draw(st.integers(0, 2)), 0, 0)
     return offers, quotas, sorted(draw(st.sets(st.integers(-1, 5 * largest), min_size=1, max_size=6)))
 
 
-def athletes_of(offers) -> Athletes:
-    _, positions, costs, worths = zip(*offers)
-    return Athletes(np.array([POSITIONS.index(name) for name in positions]), np.array(costs), np.array(worths))
+BATCHES = st.lists(problems(), min_size=1, max_size=4)
 
 
-def answers(offers, quotas, budgets, **tolerance) -> dict:
-    groups = best_squads(athletes_of(offers), quotas, np.array(budgets), **tolerance)
-    return {int(budget): squad.tolist() for group, squads in groups for budget, squad in zip(group, squads)}
+def shortlists_of(batch) -> tuple[Shortlists, np.ndarray]:
+    """Several problems as the search takes them, and each athlete's id."""
+    rows = [
+        (athlete, pool, POSITIONS.index(position), cost, value)
+        for pool, (offers, _, _) in enumerate(batch)
+        for athlete, position, cost, value in offers
+    ]
+    ids, *columns = np.array(rows).T
+    return Shortlists(*columns, np.array([quotas for _, quotas, _ in batch])), ids
 
 
-@settings(max_examples=600, deadline=None, database=None)
-@given(problems())
-def test_best_squads_are_exact_including_ties(problem):
-    offers, quotas, budgets = problem
-    squads = plain.all_squads(offers, quotas)
-    expected = {budget: best[2] for budget in budgets if (best := plain.best_of(squads, budget))}
-    assert answers(offers, quotas, budgets) == expected
+def answers(batch, **tolerance) -> list[dict]:
+    lists, ids = shortlists_of(batch)
+    pools, budgets = np.array([(pool, budget) for pool, (_, _, asked) in enumerate(batch) for budget in asked]).T
+    found = [{} for _ in batch]
+    for requests, squads in best_squads(lists, pools, budgets, **tolerance):
+        for request, squad in zip(requests, squads):
+            found[pools[request]][budgets[request]] = ids[squad[squad != NOBODY]].tolist()
+    return found
 
 
-@settings(max_examples=300, deadline=None, database=None)
-@given(problems())
-def test_tolerant_search_keeps_its_promise(problem):
-    offers, quotas, budgets = problem
-    squads = plain.all_squads(offers, quotas)
-    found = answers(offers, quotas, budgets, slack=3, share=0.1)
-    assert set(found) == {budget for budget in budgets if plain.best_of(squads, budget)}
-    for budget, ids in found.items():
-        loss, cost, _ = next(squad for squad in squads if squad[2] == ids)
-        least = plain.best_of(squads, budget)[0]
-        assert cost <= budget
-        assert loss - least <= max(3, 0.1 * abs(least))
-
-
-@settings(max_examples=300, deadline=None, database=None)
-@given(problems(), st.integers(1, 4))
-def test_efficient_squads_are_those_with_few_dominators(problem, keep):
-    offers, quotas, budgets = problem
-    squads = [squad for squad in plain.all_squads(offers, quotas) if squad[1] <= budgets[-1]]
-    expected = [s for rank, s in enumerate(squads) if sum(better[1] <= s[1] for better in squads[:rank]) < keep]
-    found = efficient_squads(athletes_of(offers), quotas, budgets[-1], keep)
-    assert found.tolist() == [squad[2] for squad in sorted(expected, key=lambda squad: (squad[1], squad))]
+@settings(max_examples=400, deadline=None, database=None)
+@given(BATCHES)
+def test_best_squads_are_exact_including_ties(batch):
+    for (offers, quotas, budgets), found in zip(batch, answers(batch)):
+        squads = plain.all_squads(offers, quotas)
+        assert found == {budget: best[2] for budget in budgets if (best := plain.best_of(squads, budget))}
+
+
+@settings(max_examples=200, deadline=None, database=None)
+@given(BATCHES)
+def test_tolerant_search_keeps_its_promise(batch):
+    for (offers, quotas, budgets), found in zip(batch, answers(batch, slack=3, share=0.1)):
+        squads = plain.all_squads(offers, quotas)
+        assert set(found) == {budget for budget in budgets if plain.best_of(squads, budget)}
+        for budget, ids in found.items():
+            loss, cost, _ = next(squad for squad in squads if squad[2] == ids)
+            least = plain.best_of(squads, budget)[0]
+            assert cost <= budget
+            assert loss - least <= max(3, 0.1 * abs(least))
+
+
+@settings(max_examples=200, deadline=None, database=None)
+@given(BATCHES, st.integers(1, 4))
+def test_efficient_squads_are_those_with_few_dominators(batch, keep):
+    lists, ids = shortlists_of(batch)
+    found = [[] for _ in batch]
+    for pools, squads in efficient_squads(lists, np.array([budgets[-1] for _, _, budgets in batch]), keep):
+        for pool, squad in zip(pools, squads):
+            found[pool].append(ids[squad[squad != NOBODY]].tolist())
+    for (offers, quotas, budgets), efficient in zip(batch, found):
+        squads = [squad for squad in plain.all_squads(offers, quotas) if squad[1] <= budgets[-1]]
+        expected = [s for rank, s in enumerate(squads) if sum(better[1] <= s[1] for better in squads[:rank]) < keep]
+        assert efficient == [squad[2] for squad in sorted(expected, key=lambda squad: (squad[1], squad))]
+
+
+@pytest.mark.parametrize("in_small_turns", [False, True])
+def test_full_size_pools_whose_value_follows_price_more_or_less(monkeypatch, in_small_turns):
+    if in_small_turns:
+        monkeypatch.setattr(knapsack, "_GRID_CELLS", 1000)
+        monkeypatch.setattr(knapsack, "_OPEN_STATES", 10)
+    random, batch = np.random.default_rng(4), []
+    for noise, step in product((0, 1, 30, 500), (1, 10, 100)):
+        prices = random.integers(10, 250, 40) * 10
+        worths = np.rint((prices / 2 + random.normal(0, noise, 40)) / step).astype(int) * step
+        offers = [(n, POSITIONS[n % 5], *amounts) for n, amounts in enumerate(zip(prices.tolist(), worths.tolist()))]
+        batch.append((offers, plain.FOUR_THREE_THREE, range(2000, 24000, 377)))
+    for (offers, quotas, budgets), found in zip(batch, answers(batch)):
+        steps = plain.frontier(offers, quotas)
+        assert found == {budget: best[2] for budget in budgets if (best := plain.best_of(steps, budget))}
 
 
 @settings(max_examples=200, deadline=None, database=None)
@@ -73,5 +109,5 @@ def test_the_plain_frontier_agrees_with_enumeration(problem):
 def test_value_equal_to_price_spends_the_budget_exactly():
     prices = np.random.default_rng(3).integers(100, 2500, 100).tolist()
     offers = [(athlete, POSITIONS[athlete % 5], price, price) for athlete, price in enumerate(prices)]
-    (squad,) = answers(offers, plain.FOUR_THREE_THREE, [13700]).values()
+    (squad,) = answers([(offers, plain.FOUR_THREE_THREE, [13700])])[0].values()
     assert sum(prices[athlete] for athlete in squad) == 13700

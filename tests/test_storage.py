@@ -47,7 +47,7 @@ def test_loading_resumes_with_the_first_unfinished_delivery(spark, tables, outpu
 
     table = loads.stats_table(spark, output_dir)
     assert [write.tag for write in table.writes()] == ["week2", "week1"]
-    loads.merge_delivery(table, Tables(spark, data_dir)["round_stats"], [1, 2])
+    loads.merge_delivery(table, Tables(spark, data_dir)["round_stats"].where("load_week = 2"), [1, 2])
     assert spark.read.parquet(table.last_write().path).isEmpty()
 
 
