@@ -24,9 +24,19 @@ def tenth(value: str) -> str:
     return f"(rint(({value}) * 10) / 10 + 0D)"
 
 
+def _whole_units(value: str, decimals: int) -> str:
+    # The nudge sends halves away from zero, also those like 1.005 that a double holds a hair too small.
+    return f"rint(({value}) * {10**decimals} + signum({value}) * 1e-7)"
+
+
+def rounded(value: str, decimals: int) -> str:
+    """Round with halves away from zero. Spark's ``round`` does too, but by way of a decimal string for every value."""
+    return f"({_whole_units(value, decimals)} / {10**decimals} + 0D)"
+
+
 def fixed_point(value: str, decimals: int = 2, largest: int = LARGEST_AMOUNT) -> str:
     """``value`` as a whole number of hundredths (or other ``decimals``), which add and compare exactly."""
-    units = f"rint(round({value}, {decimals}) * {10**decimals})"
+    units = _whole_units(value, decimals)
     return f"IF(({value}) IS NULL, NULL, CAST(greatest(least({units}, {largest}D), -{largest}D) AS BIGINT))"
 
 

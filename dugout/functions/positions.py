@@ -16,13 +16,15 @@ SLOT = "CASE position " + " ".join(f"WHEN '{name}' THEN {slot}" for slot, name i
 _FORMATION = " *([0-9]{1,2}) *- *([0-9]{1,2}) *- *([0-9]{1,2}) *"
 
 
-def quotas(formation: str) -> str:
-    """Head counts per position for a column of defenders-midfielders-forwards texts; null where it is invalid."""
-    defenders, midfielders, forwards = (
-        rf"try_cast(regexp_extract({formation}, r'\A{_FORMATION}\z', {group}) AS INT)" for group in (1, 2, 3)
-    )
+def formation_numbers(formation: str) -> str:
+    """A defenders-midfielders-forwards text as an array of those three numbers; null for any other text."""
+    return rf"IF({formation} RLIKE r'\A{_FORMATION}\z', try_cast(split({formation}, '-') AS ARRAY<INT>), NULL)"
+
+
+def quotas(numbers: str) -> str:
+    """Head counts per position for a formation's three ``numbers``; null if it has no valid defence."""
     defences = " ".join(f"WHEN {size} THEN array(1, {centre}, {wide})" for size, (centre, wide) in DEFENCES.items())
-    return f"concat(CASE {defenders} {defences} END, array({midfielders}, {forwards}))"
+    return f"concat(CASE {numbers}[0] {defences} END, slice({numbers}, 2, 2))"
 
 
 def head_counts(formation: str) -> tuple[int, ...]:

@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from dugout.functions.errors import error_measures
-from dugout.functions.numbers import among
+from dugout.functions.numbers import among, rounded
 from dugout.operators.points_model import FEATURES, RoundSummaries, encode
 from dugout.operators.price_model import fit_lines, predicted_change, price_moves
 from dugout.rules import Season
@@ -48,7 +48,7 @@ def forecast(rows: DataFrame, season: Season) -> Forecast:
         "price_open",
         f"IF({is_current}, price_open + {predicted_change(line, 'points - mpv_open')}, price_close) AS price_close",
         "price_mean",
-    ).selectExpr("*", "round(price_close - price_mean, 6) AS appreciation")
+    ).selectExpr("*", f"{rounded('price_close - price_mean', 6)} AS appreciation")
 
     points_errors = scored.where("split = 'eval'").selectExpr(
         "'points' AS model", *error_measures("predicted", "points")

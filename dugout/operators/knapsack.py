@@ -21,6 +21,9 @@ _GRID_CELLS, _OPEN_STATES = 200_000, 20_000
 
 _RATE_STEPS = 8
 
+# From about this many budgets on, finding a pool's whole frontier is cheaper than bounding each budget.
+_MANY_BUDGETS = 64
+
 
 class Shortlists(NamedTuple):
     """Athletes as parallel arrays, in order of id within each ``pool``, and a row of ``quotas`` per pool."""
@@ -43,7 +46,8 @@ def _grids(lists: Shortlists, pools: np.ndarray) -> Iterator[tuple[np.ndarray, n
     while len(waiting):
         cells = np.arange(len(waiting)) * widths[waiting] * sizes.shape[1]
         turn, waiting = np.split(waiting, [np.searchsorted(cells, _GRID_CELLS)])
-        column, own = np.arange(widths[turn[-1]]), pools[turn]
+        turn = np.sort(turn)
+        column, own = np.arange(widths[turn].max()), pools[turn]
         athletes = by_line.take(starts[own][..., None] + column, mode="clip")
         yield turn, np.where(column < sizes[own][..., None], athletes, -1)
 
@@ -109,14 +113,6 @@ def _search(
     return squads[np.argsort(squads[:, SEARCH], kind="stable")]
 
 
-def efficient_squads(lists: Shortlists, budgets: np.ndarray, keep: int = 1) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pools and their affordable squads that fewer than ``keep`` others beat at no greater cost, cheapest first."""
-    for pools, grid in _grids(lists, np.arange(len(budgets))):
-        limits = np.column_stack([budgets[pools], np.zeros(len(pools))])
-        found = _search(lists, grid, lists.quotas[pools], np.zeros(grid.shape), limits, keep)
-        yield pools[found[:, SEARCH].astype(int)], found[:, MEMBERS].astype(int)
-
-
 def _relax(lists: Shortlists, grid: np.ndarray, quotas: np.ndarray, budget: np.ndarray) -> tuple[np.ndarray, ...]:
     """Replace each budget by a ``rate`` charged for money, under which the best squad is each position's top scorers.
 
@@ -147,33 +143,81 @@ def _relax(lists: Shortlists, grid: np.ndarray, quotas: np.ndarray, budget: np.n
     return rate, score - cut, np.where(cheap[0] <= budget, cheap[1], -np.inf), ceiling
 
 
+def _best_within(found: np.ndarray, search: np.ndarray, budget: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The value (-inf if there is none) and members of the dearest squad that a search found within a budget."""
+    found = np.vstack([np.full(found.shape[1], -1), found])
+    best = found[np.searchsorted(found[:, SEARCH] + 1j * found[:, COST], search + 1j * budget, "right") - 1]
+    return np.where(best[:, SEARCH] == search, _TOP - best[:, LOSS], -np.inf), best[:, MEMBERS].astype(int)
+
+
+def _numbered(ascending: np.ndarray) -> np.ndarray:
+    """1, 2, 3 and so on within each run of equal values."""
+    return 1 + np.arange(len(ascending)) - np.searchsorted(ascending, ascending)
+
+
+def _whole_searches(lists: Shortlists, pools: np.ndarray) -> Iterator[np.ndarray]:
+    """Everything that a search of each of ``pools`` finds without any limit, with the pool as its SEARCH."""
+    for turn, grid in _grids(lists, pools):
+        found = _search(lists, grid, lists.quotas[pools[turn]], np.zeros(grid.shape), np.full((len(turn), 2), _FAR))
+        found[:, SEARCH] = pools[turn][found[:, SEARCH].astype(int)]
+        yield found
+
+
+def frontiers(lists: Shortlists) -> Iterator[tuple[np.ndarray, ...]]:
+    """Pool, step and members of every squad that is the best for some budget."""
+    for found in _whole_searches(lists, np.arange(len(lists.quotas))):
+        yield found[:, SEARCH].astype(int), _numbered(found[:, SEARCH]), found[:, MEMBERS].astype(int)
+
+
 def best_squads(
     lists: Shortlists, pools: np.ndarray, budgets: np.ndarray, slack: float = 0, share: float = 0
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The indices of the requests (a pool and a budget each) that afford a squad, in turns, with their best squads.
 
-    The search allows little regret at first, and more only where that doesn't prove a squad the best. Requests with
-    one pool and rate share a search. A squad within ``slack`` or ``share`` of the best value also ends the search.
+    A pool with many budgets is searched whole, once. Otherwise the search allows little regret at first, and more only
+    until it proves a squad the best, or within ``slack`` or ``share`` of it. Equal rates in a pool share a search.
     """
-    for requests, grid in _grids(lists, pools):
-        pool, budget = pools[requests], budgets[requests]
+    is_popular = np.bincount(pools)[pools] >= _MANY_BUDGETS
+    for found in _whole_searches(lists, np.unique(pools[is_popular])):
+        requests = np.flatnonzero(np.isin(pools, found[:, SEARCH]))
+        for turn in np.array_split(requests, 1 + len(requests) // _GRID_CELLS):
+            value, members = _best_within(found, pools[turn], budgets[turn])
+            yield turn[np.isfinite(value)], members[np.isfinite(value)]
+
+    others = np.flatnonzero(~is_popular)
+    for turn, grid in _grids(lists, pools[others]):
+        pool, budget = pools[others[turn]], budgets[others[turn]]
         rate, edge, floor, ceiling = _relax(lists, grid, lists.quotas[pool], budget)
         unproven = np.flatnonzero(np.isfinite(floor))
         for portion in (1 / 64, 1 / 8, 1 / 2, 1):
             if not len(unproven):
                 break
-            regret = portion * (ceiling - floor)[unproven]
             _, first, search = np.unique((pool + 1j * rate)[unproven], return_index=True, return_inverse=True)
             shared, limits = unproven[first], np.zeros((len(first), 2))
-            np.maximum.at(limits, search, np.column_stack([budget[unproven], regret]))
+            np.maximum.at(limits, search, np.column_stack([budget, portion * (ceiling - floor)])[unproven])
             found = _search(lists, grid[shared], lists.quotas[pool[shared]], edge[shared], limits)
-
-            found = np.vstack([np.full(found.shape[1], -1), found])
-            dearest = np.searchsorted(found[:, SEARCH] + 1j * found[:, COST], search + 1j * budget[unproven], "right")
-            best = found[dearest - 1]
-            value = np.where(best[:, SEARCH] == search, _TOP - best[:, LOSS], -_FAR)
+            value, members = _best_within(found, search, budget[unproven])
             missed = ceiling[unproven] - limits[search, 1] - value
-            proven = (portion == 1) | (missed <= np.maximum(slack, np.abs(value) * share / (1 + share)))
-            yield requests[unproven[proven]], best[proven, MEMBERS].astype(int)
+            allowed = np.maximum(slack, np.abs(np.nan_to_num(value)) * share / (1 + share))
+            proven = (missed <= allowed) | (portion == 1)
+            yield others[turn[unproven[proven]]], members[proven]
             floor[unproven] = np.maximum(floor[unproven], value)
             unproven = unproven[~proven]
+
+
+def ranked_squads(lists: Shortlists, budgets: np.ndarray, places: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Pool, place and members of each pool's ``places`` best squads. Regret is raised until the last is proven."""
+    for pools, grid in _grids(lists, np.arange(len(budgets))):
+        _, edge, floor, ceiling = _relax(lists, grid, lists.quotas[pools], budgets[pools])
+        unproven = np.flatnonzero(np.isfinite(floor))
+        for regret in (*4.0 ** np.arange(1, 8), np.inf):
+            if not len(unproven):
+                break
+            limits = np.column_stack([budgets[pools[unproven]], np.full(len(unproven), regret)])
+            found = _search(lists, grid[unproven], lists.quotas[pools[unproven]], edge[unproven], limits, places)
+            found = found[np.lexsort([found[:, LOSS], found[:, SEARCH]])]
+            own, place = unproven[found[:, SEARCH].astype(int)], _numbered(found[:, SEARCH])
+            proven = own[(regret == np.inf) | (place == places) & (_TOP - found[:, LOSS] >= ceiling[own] - regret)]
+            final = np.isin(own, proven) & (place <= places)
+            yield pools[own[final]], place[final], found[final, MEMBERS].astype(int)
+            unproven = np.setdiff1d(unproven, proven)

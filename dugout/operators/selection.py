@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dugout.functions.numbers import fixed_point
-from dugout.functions.positions import counts_array, quotas
+from dugout.functions.positions import counts_array, formation_numbers, quotas
 from dugout.operators import knapsack
 from dugout.operators.relational import aggregate
 from dugout.operators.shortlist import pack, requested_shortlists
@@ -38,11 +38,14 @@ def budget_units(budget: str) -> str:
 
 def requests(scenarios: DataFrame) -> DataFrame:
     """Each scenario once, with defaults filled in, ``budget`` in hundredths and ``quotas`` (null if invalid)."""
-    return scenarios.distinct().selectExpr(
-        "* EXCEPT (formation, budget, objective)",
+    numbers = formation_numbers(f"coalesce(formation, '{DEFAULT_FORMATION}')")
+    # Behind a generator the text is parsed once, not again by every filter on the quotas.
+    parsed = scenarios.distinct().selectExpr("* EXCEPT (formation)", f"explode(array({numbers})) AS numbers")
+    return parsed.selectExpr(
+        "* EXCEPT (numbers, budget, objective)",
         f"coalesce(objective, '{DEFAULT_OBJECTIVE}') AS objective",
-        quotas(f"coalesce(formation, '{DEFAULT_FORMATION}')") + " AS quotas",
-        budget_units(f"coalesce(budget, {DEFAULT_BUDGET})") + " AS budget",
+        f"{quotas('numbers')} AS quotas",
+        f"{budget_units(f'coalesce(budget, {DEFAULT_BUDGET})')} AS budget",
     )
 
 
@@ -88,12 +91,6 @@ def _solve(problems: DataFrame, search: Search, label: str) -> DataFrame:
     return spread.mapInArrow(solve_batches, squads.schema.toNullable())
 
 
-def _numbered(pools: np.ndarray) -> np.ndarray:
-    """1, 2, 3 and so on within each run of equal ``pools``."""
-    index = np.arange(len(pools))
-    return 1 + index - np.maximum.accumulate(index * (np.diff(pools, prepend=-1) != 0))
-
-
 def best_squads(problems: DataFrame, slack: int = 0, share: float = 0.0) -> DataFrame:
     """The best squad for each ``budget`` of each problem, or nulls if it affords none.
 
@@ -113,24 +110,13 @@ def best_squads(problems: DataFrame, slack: int = 0, share: float = 0.0) -> Data
 
 def ranked_squads(problems: DataFrame, places: int) -> DataFrame:
     """The ``places`` best different squads within each problem's one budget, with their ``place``."""
-
-    def search(batch: pa.RecordBatch, lists: knapsack.Shortlists):
-        for pools, squads in knapsack.efficient_squads(lists, _budgets(batch), keep=places):
-            best_first = np.lexsort([-lists.value[squads].sum(axis=1), pools])
-            ranked = best_first[_numbered(pools[best_first]) <= places]
-            yield pools[ranked], _numbered(pools[ranked]), squads[ranked]
-
-    return _solve(problems, search, "place")
+    return _solve(problems, lambda batch, lists: knapsack.ranked_squads(lists, _budgets(batch), places), "place")
 
 
 def frontier_squads(shortlists: DataFrame, head_counts: Sequence[int]) -> DataFrame:
     """Every squad that is the best for some budget, numbered by cost in ``step``."""
-
-    def search(batch: pa.RecordBatch, lists: knapsack.Shortlists):
-        for pools, squads in knapsack.efficient_squads(lists, _budgets(batch)):
-            yield pools, _numbered(pools), squads
-
-    return _solve(same_problem(shortlists, head_counts, _AMPLE_BUDGET), search, "step")
+    problems = same_problem(shortlists, head_counts, _AMPLE_BUDGET)
+    return _solve(problems, lambda _, lists: knapsack.frontiers(lists), "step")
 
 
 def successive_squads(problems: DataFrame, rounds: Sequence[int]) -> DataFrame:

@@ -5,8 +5,8 @@ the quotas) and a whole-number ``cost`` and ``value``. One offer dominates anoth
 costs no more and is worth no less, with the lower id winning a full tie. A squad that needs ``depth`` athletes in a
 position never takes one with ``depth`` dominators, since one of those would be free to step in.
 
-A row without a slot is never picked. Such rows are thinned like the rest but not all dropped, so that a pool in which
-nobody is eligible still gets its (empty) shortlist.
+A *line* is a pool's remaining offers in one position, as an array in order of cost. A row without a slot is never
+picked, but makes sure that a pool in which nobody is eligible still gets its (empty) shortlist.
 """
 
 from collections.abc import Sequence
@@ -14,15 +14,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from dugout.functions.numbers import fixed_point
-from dugout.functions.positions import IS_LIKELY, SLOT, USUAL_DEPTHS, counts_array
+from dugout.functions.positions import IS_LIKELY, SLOT, counts_array
 from dugout.operators.ranking import top_per_key
 from dugout.operators.relational import aggregate
 from dugout.rules import LARGEST_QUOTA, OBJECTIVES, POSITIONS
 
 POOL_OBJECTIVE = ["pool_id", "objective"]
 
-# Dominators are counted up to this many, one window each. Deeper shortlists are thinned within each price only.
-_COUNTED_DOMINATORS = max(USUAL_DEPTHS)
+# In order of cost, an offer's dominators are the earlier ones that are worth as much. One sweep that remembers the
+# ``depth`` best values so far finds them, without pairing athletes up.
+_SWEEP = """aggregate(
+    by_cost,
+    struct(slice(by_cost.value, 1, 0) AS best, slice(by_cost, 1, 0) AS line, array_repeat(0L, 0) AS dominators),
+    (so_far, offer) -> IF(get(so_far.best, depth - 1) >= offer.value, so_far, struct(
+        slice(sort_array(array_append(so_far.best, offer.value), false), 1, depth) AS best,
+        array_append(so_far.line, offer) AS line,
+        array_append(so_far.dominators, size(filter(so_far.best, best -> best >= offer.value))) AS dominators)))"""
 
 
 def eligible(candidates: DataFrame, current_round: int) -> DataFrame:
@@ -48,47 +55,35 @@ def _best_per_price(pool_offers: DataFrame, pool: Sequence[str], deepest: int) -
     """The ``deepest`` best offers at each price of a pool and position, numbered in ``price_rank``.
 
     Map tasks already apply the limit. What is left of a pool depends on how many prices it has, not how many athletes,
-    so it is safe to bring into one partition.
+    so it is safe to bring together.
     """
     best = top_per_key(pool_offers, [*pool, "slot", "cost"], "value DESC, athlete_id", deepest, "price_rank")
     return best.repartition(*pool)
 
 
-def _undominated(ranked_offers: DataFrame, pool: Sequence[str], depths: str, deepest: int) -> DataFrame:
-    """The offers with fewer ``dominators`` than the SQL array ``depths`` allows their position.
-
-    In order of cost, an offer's dominators are the earlier ones that are worth as much. So it has k of them if the
-    k-th best earlier value reaches its own. That k-th best is a running maximum over the lesser of each value and the
-    (k - 1)-th best before it, which takes one sort and never pairs athletes up.
-    """
-    earlier = f"""OVER (PARTITION BY {", ".join(pool)}, slot ORDER BY cost, price_rank
-                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
-    depth = f"coalesce({depths}[slot], 1)"
-    bars = [f"bar_{k}" for k in range(min(deepest, _COUNTED_DOMINATORS))]
-    rows, rival = ranked_offers.where(f"price_rank <= {depth}"), "value"
-    for bar in bars:
-        rows = rows.selectExpr("*", f"max({rival}) {earlier} AS {bar}")
-        rival = f"IF({bar} > value, value, {bar})"
-    dominators = " + ".join(f"IF({bar} >= value, 1L, 0L)" for bar in bars)
-    counted = rows.selectExpr(f"* EXCEPT (price_rank, {', '.join(bars)})", f"{dominators} AS dominators")
-    return counted.where(f"dominators < {depth}")
+def _lines(ranked_offers: DataFrame, pool: Sequence[str], depths: str, carry: Sequence[str]) -> DataFrame:
+    """Each pool and position's ``line`` for the SQL array ``depths``, and the number of ``dominators`` of each entry."""
+    offer = f"struct({', '.join(['athlete_id', 'slot', 'cost', 'value', *carry])}) AS offer"
+    by_cost = aggregate(
+        ranked_offers.selectExpr("*", f"get({depths}, slot) AS depth"),
+        [*pool, "slot", "depth"],
+        f"sort_array(collect_list(struct(cost, price_rank, {offer})) FILTER (WHERE price_rank <= depth)).offer AS by_cost",
+    )
+    return by_cost.selectExpr(*pool, "slot", f"inline(array({_SWEEP}))").drop("best")
 
 
-def shortlist(pool_offers: DataFrame, pool: Sequence[str], depths: Sequence[int]) -> DataFrame:
-    """The offers that a squad with at most ``depths`` athletes per position may need."""
-    return _undominated(_best_per_price(pool_offers, pool, max(depths)), pool, counts_array(depths), max(depths))
+def shortlist(pool_offers: DataFrame, pool: Sequence[str], depths: Sequence[int], carry: Sequence[str] = ()) -> DataFrame:
+    """The lines that a squad with at most ``depths`` athletes per position may need. Offers keep their ``carry``."""
+    return _lines(_best_per_price(pool_offers, pool, max(depths)), pool, counts_array(depths), carry)
 
 
 def requested_shortlists(pool_offers: DataFrame, requests: DataFrame, pool: Sequence[str]) -> DataFrame:
-    """The offers that any of a pool's ``requests`` may need, going by their ``quotas``."""
+    """The lines that any of a pool's ``requests`` may need, going by their ``quotas``."""
     deepest = ", ".join(f"max(quotas[{slot}])" for slot in range(len(POSITIONS)))
     depths = aggregate(requests, pool, f"array({deepest}) AS depths")
-    ranked = _best_per_price(pool_offers, pool, LARGEST_QUOTA).join(depths, pool)
-    return _undominated(ranked, pool, "depths", LARGEST_QUOTA)
+    return _lines(_best_per_price(pool_offers, pool, LARGEST_QUOTA).join(depths, pool), pool, "depths", ())
 
 
-def pack(shortlisted: DataFrame, pool: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
-    """One row per pool with its ``shortlist`` in order of id. The ``carry`` columns stay with each athlete."""
-    fields = ", ".join(["athlete_id", "slot", "cost", "value", *carry])
-    entries = f"collect_list(struct({fields})) FILTER (WHERE slot IS NOT NULL)"
-    return aggregate(shortlisted, pool, f"sort_array({entries}) AS shortlist")
+def pack(lines: DataFrame, pool: Sequence[str]) -> DataFrame:
+    """One row per pool, with all its lines as one ``shortlist`` in order of id."""
+    return aggregate(lines, pool, "sort_array(flatten(collect_list(line))) AS shortlist")

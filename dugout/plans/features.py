@@ -7,6 +7,7 @@ from itertools import batched
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dugout.functions.numbers import rounded
 from dugout.operators.fixtures import CLUB_ROUND, fixtures_from_matches
 from dugout.operators.panel import club_means, club_members, player_panel
 from dugout.operators.relational import stack
@@ -67,7 +68,7 @@ def trailing_price_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return means.selectExpr(
         *ATHLETE_ROUND,
         *"price_close price_mean mpv_mean price_open_mean".split(),
-        "round(price_close - price_mean, 6) AS appreciation",
+        f"{rounded('price_close - price_mean', 6)} AS appreciation",
     )
 
 
@@ -106,7 +107,7 @@ def points_versus_club(spark: SparkSession, data_dir: str) -> DataFrame:
         "club_id",
         "points",
         "points_club",
-        "round(points - points_club, 6) AS points_above_club",
+        f"{rounded('points - points_club', 6)} AS points_above_club",
         "price_close",
         "price_club",
     )

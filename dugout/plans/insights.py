@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dugout.functions.numbers import rounded
 from dugout.functions.positions import HAS_PLAYING_POSITION, IS_LIKELY
 from dugout.operators.fixtures import CLUB_ROUND, fixtures_from_matches, sides
 from dugout.operators.panel import player_panel
@@ -40,10 +41,11 @@ def points_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = aggregate(
         events.join(tables["scout_weights"], "code", "left"),
         stat,
-        "round(coalesce(sum(events * weight), 0D), 2) AS scout_total",
+        f"{rounded('coalesce(sum(events * weight), 0D)', 2)} AS scout_total",
         "CAST(count(code) - count(weight) AS INT) AS unknown_codes",
     )
-    compared = totals.selectExpr(*stat, "scout_total", "round(points - scout_total, 2) AS difference", "unknown_codes")
+    difference = rounded("points - scout_total", 2)
+    compared = totals.selectExpr(*stat, "scout_total", f"{difference} AS difference", "unknown_codes")
     return compared.where("difference != 0").join(coaches, "athlete_id", "left_anti")
 
 
@@ -76,7 +78,7 @@ def form_leaders(spark: SparkSession, data_dir: str, season: Season = SEASON, pl
     likely = (
         with_form(latest_stats(tables["round_stats"]))
         .where(f"round_id = {season.current_round} AND {IS_LIKELY} AND points_mean IS NOT NULL")
-        .selectExpr("athlete_id", "league_id", "price_open", "round(points_mean, 6) AS points_mean")
+        .selectExpr("athlete_id", "league_id", "price_open", f"{rounded('points_mean', 6)} AS points_mean")
         .join(tables["athletes"].where(HAS_PLAYING_POSITION), "athlete_id")
     )
     leaders = top_per_key(likely, ["league_id", "position"], "points_mean DESC, athlete_id", places)
@@ -181,7 +183,7 @@ def price_movers(spark: SparkSession, data_dir: str, places: int = 5) -> DataFra
     """The biggest price rises and falls of each league and round, with the scoring surplus behind them."""
     moves = (
         with_closing_values(latest_stats(Tables(spark, data_dir)["round_stats"]))
-        .selectExpr("* EXCEPT (price_change)", "round(price_change, 2) AS price_change")
+        .selectExpr("* EXCEPT (price_change)", f"{rounded('price_change', 2)} AS price_change")
         .where("price_change != 0")
         .selectExpr("*", "IF(price_change > 0, 'rise', 'fall') AS direction")
     )

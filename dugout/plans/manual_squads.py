@@ -98,10 +98,10 @@ def best_single_swap(spark: SparkSession, data_dir: str, season: Season = SEASON
         "collect_list(struct(athlete_id, cost, value)) AS picked",
     )
     shortlisted = requested_shortlists(pool_offers, selection.requests(tables["scenarios"]), POOL_OBJECTIVE)
-    options = aggregate(
-        shortlisted,
-        [*POOL_OBJECTIVE, "slot"],
-        "sort_array(collect_list(struct(-value AS loss, cost, athlete_id))) AS best_first",
+    options = shortlisted.selectExpr(
+        *POOL_OBJECTIVE,
+        "slot",
+        "sort_array(transform(line, offer -> struct(-offer.value AS loss, offer.cost, offer.athlete_id))) AS best_first",
     )
     newcomer = """get(filter(best_first, option ->
         squad_cost - pick.cost + option.cost <= budget AND NOT array_contains(picked_ids, option.athlete_id)), 0)"""

@@ -52,13 +52,14 @@ def formation_quotas(spark: SparkSession, data_dir: str) -> DataFrame:
 def candidate_shortlist(spark: SparkSession, data_dir: str, season: Season = SEASON) -> DataFrame:
     """Per objective, the athletes beaten on both price and value by fewer rivals than a usual formation could field."""
     pool_offers = offers(Tables(spark, data_dir)["candidates"], season.current_round)
-    return shortlist(pool_offers.where("slot IS NOT NULL"), POOL_OBJECTIVE, USUAL_DEPTHS).selectExpr(
+    lines = shortlist(pool_offers, POOL_OBJECTIVE, USUAL_DEPTHS, carry=["price_open", "tip"])
+    return lines.selectExpr(*POOL_OBJECTIVE, "inline(arrays_zip(line, dominators)) AS (offer, dominators)").selectExpr(
         "objective",
-        "athlete_id",
+        "offer.athlete_id",
         "pool_id",
-        f"array{POSITIONS}[slot] AS position",
-        "price_open",
-        "tip AS value",
+        f"array{POSITIONS}[offer.slot] AS position",
+        "offer.price_open",
+        "offer.tip AS value",
         "dominators",
     )
 
@@ -72,8 +73,8 @@ def minimum_budget(spark: SparkSession, data_dir: str, season: Season = SEASON)
     filled = aggregate(
         pools.selectExpr("*", f"inline(array({_USUAL}))"),
         ["pool_id", "formation", "quotas"],
-        "count_if(place <= quotas[slot]) AS available",
-        "sum(cost) FILTER (WHERE place <= quotas[slot]) AS cost",
+        "count_if(place <= get(quotas, slot)) AS available",
+        "sum(cost) FILTER (WHERE place <= get(quotas, slot)) AS cost",
     )
     return filled.selectExpr(
         "pool_id",

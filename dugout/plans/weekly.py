@@ -31,7 +31,7 @@ def league_squads(
     pool, quotas = ["league_id"], head_counts(formation)
     valued = eligible(forecast_table, current_round).where("appreciation IS NOT NULL")
     pool_offers = valued.selectExpr("*", f"{fixed_point('appreciation', 3)} AS value")
-    shortlists = pack(shortlist(pool_offers, pool, quotas), pool, carry=["points"])
+    shortlists = pack(shortlist(pool_offers, pool, quotas, carry=["points"]), pool)
     squads = selection.best_squads(selection.same_problem(shortlists, quotas, budget))
     return leagues.join(selection.with_bench(squads, pool_offers, pool), pool, "left").selectExpr(
         "league_id",

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dugout.functions.numbers import rounded
 from dugout.functions.windows import following, previous
 from dugout.operators.fixtures import CLUB_ROUND
 from dugout.operators.panel import club_members
@@ -95,12 +96,9 @@ def live_price_changes(tables: Tables, folder: str) -> LiveTable:
 
     def apply(batch: DataFrame) -> None:
         updated = _merged_stats(prices, batch, ["athlete_id"], "price_open").selectExpr(
-            "*",
-            f"{following('round_id')} AS next_round",
-            f"{following('price_open')} AS price_close",
-            f"round({following('price_open')} - price_open, 2) AS price_change",
+            "*", f"{following('round_id')} AS next_round", f"{following('price_open')} AS price_close"
         )
-        prices.upsert(updated)
+        prices.upsert(updated.selectExpr("*", f"{rounded('price_close - price_open', 2)} AS price_change"))
 
     def read() -> DataFrame:
         closed = prices.read().where("next_round IS NOT NULL")

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from dugout.operators import knapsack
-from dugout.operators.knapsack import NOBODY, Shortlists, best_squads, efficient_squads
+from dugout.operators.knapsack import NOBODY, Shortlists, best_squads, frontiers, ranked_squads
 from dugout.rules import POSITIONS
 from tests import plain
 
@@ -47,6 +47,14 @@ def answers(batch, **tolerance) -> list[dict]:
     return found
 
 
+def numbered(results, ids, pools) -> list[dict]:
+    found = [{} for _ in range(pools)]
+    for turn in results:
+        for pool, number, squad in zip(*turn):
+            found[pool][number] = ids[squad[squad != NOBODY]].tolist()
+    return found
+
+
 @settings(max_examples=400, deadline=None, database=None)
 @given(BATCHES)
 def test_best_squads_are_exact_including_ties(batch):
@@ -69,17 +77,21 @@ def test_tolerant_search_keeps_its_promise(batch):
 
 
 @settings(max_examples=200, deadline=None, database=None)
-@given(BATCHES, st.integers(1, 4))
-def test_efficient_squads_are_those_with_few_dominators(batch, keep):
+@given(BATCHES, st.integers(1, 5))
+def test_ranked_squads_are_the_first_affordable_ones(batch, places):
+    lists, ids = shortlists_of(batch)
+    found = numbered(ranked_squads(lists, np.array([budgets[-1] for _, _, budgets in batch]), places), ids, len(batch))
+    for (offers, quotas, budgets), ranked in zip(batch, found):
+        affordable = [squad[2] for squad in plain.all_squads(offers, quotas) if squad[1] <= budgets[-1]]
+        assert ranked == dict(enumerate(affordable[:places], 1))
+
+
+@settings(max_examples=200, deadline=None, database=None)
+@given(BATCHES)
+def test_frontiers_hold_every_improvement(batch):
     lists, ids = shortlists_of(batch)
-    found = [[] for _ in batch]
-    for pools, squads in efficient_squads(lists, np.array([budgets[-1] for _, _, budgets in batch]), keep):
-        for pool, squad in zip(pools, squads):
-            found[pool].append(ids[squad[squad != NOBODY]].tolist())
-    for (offers, quotas, budgets), efficient in zip(batch, found):
-        squads = [squad for squad in plain.all_squads(offers, quotas) if squad[1] <= budgets[-1]]
-        expected = [s for rank, s in enumerate(squads) if sum(better[1] <= s[1] for better in squads[:rank]) < keep]
-        assert efficient == [squad[2] for squad in sorted(expected, key=lambda squad: (squad[1], squad))]
+    for (offers, quotas, _), steps in zip(batch, numbered(frontiers(lists), ids, len(batch))):
+        assert steps == {step: squad[2] for step, squad in enumerate(plain.frontier(offers, quotas), 1)}
 
 
 @pytest.mark.parametrize("in_small_turns", [False, True])
@@ -92,7 +104,7 @@ def test_full_size_pools_whose_value_follows_price_more_or_less(monkeypatch, in_
         prices = random.integers(10, 250, 40) * 10
         worths = np.rint((prices / 2 + random.normal(0, noise, 40)) / step).astype(int) * step
         offers = [(n, POSITIONS[n % 5], *amounts) for n, amounts in enumerate(zip(prices.tolist(), worths.tolist()))]
-        batch.append((offers, plain.FOUR_THREE_THREE, range(2000, 24000, 377)))
+        batch += [(offers, plain.FOUR_THREE_THREE, range(2000, 24000, apart)) for apart in (377, 89)]
     for (offers, quotas, budgets), found in zip(batch, answers(batch)):
         steps = plain.frontier(offers, quotas)
         assert found == {budget: best[2] for budget in budgets if (best := plain.best_of(steps, budget))}
