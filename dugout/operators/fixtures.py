@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from dugout.functions.json_values import identifier
 from dugout.operators.ranking import first_per_key
-from dugout.operators.relational import aggregate
+from dugout.operators.relational import aggregate, look_up
 from dugout.sources.payloads import MATCH, NEWEST_PAYLOAD, newest_usable
 
 CLUB_ROUND = ["club_id", "round_id"]
@@ -47,7 +47,7 @@ def with_athlete_and_fixture(stats: DataFrame, athletes: DataFrame, fixtures: Da
         ["club_id"],
         "map_from_entries(collect_list(struct(round_id, struct(opponent_id, is_home)))) AS schedule",
     )
-    joined = stats.join(athletes.join(schedules, "club_id", "left"), "athlete_id", "left")
+    joined = stats.join(look_up(athletes, schedules, ["club_id"], "left"), "athlete_id", "left")
     return joined.selectExpr(
         "* EXCEPT (schedule)", "schedule[round_id].opponent_id AS opponent_id", "schedule[round_id].is_home AS is_home"
     )

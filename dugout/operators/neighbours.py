@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 
 from dugout.operators.ranking import top_per_key
-from dugout.operators.relational import aggregate, stack
+from dugout.operators.relational import aggregate, look_up, stack
 from dugout.operators.vectors import as_matrix, by_axis
 from dugout.session import compute_partitions
 from dugout.sources.scratch import materialize
@@ -35,8 +35,8 @@ def _search_leaves(visits: DataFrame, options: DataFrame, count: int, leaf_size:
         if not seekers.num_rows or not choices.num_rows:
             return _FOUND.empty_table()
         choices = choices.sort_by("athlete_id")
-        points, prices, ids = as_matrix(choices["profile"]), choices["price"].to_numpy(), choices["athlete_id"].to_numpy()
-        found = []
+        prices, ids = choices["price"].to_numpy(), choices["athlete_id"].to_numpy()
+        points, found = as_matrix(choices["profile"]), []
         for start in range(0, seekers.num_rows, _SEEKERS_PER_PRODUCT):
             some = seekers.slice(start, _SEEKERS_PER_PRODUCT)
             wanted = as_matrix(some["profile"])
@@ -53,8 +53,8 @@ def _search_leaves(visits: DataFrame, options: DataFrame, count: int, leaf_size:
         return pa.concat_tables(found)
 
     demand = aggregate(visits, ["cell"], f"ceil(count(*) / {leaf_size}) AS shares")
-    seekers = visits.join(demand, "cell").selectExpr("*", "pmod(xxhash64(athlete_id), shares) AS share")
-    choices = options.join(demand, "cell").selectExpr("*", "explode(sequence(0L, shares - 1)) AS share")
+    seekers = look_up(visits, demand, ["cell"]).selectExpr("*", "pmod(xxhash64(athlete_id), shares) AS share")
+    choices = look_up(options, demand, ["cell"]).selectExpr("*", "explode(sequence(0L, shares - 1)) AS share")
     return _by_share(seekers).cogroup(_by_share(choices)).applyInArrow(search, _FOUND_SCHEMA)
 
 

@@ -9,7 +9,7 @@ from dugout.operators.fixtures import CLUB_ROUND, with_athlete_and_fixture
 from dugout.operators.relational import aggregate, stack
 from dugout.operators.stats import with_athlete_features
 from dugout.rules import SCOUT_COLUMNS
-from dugout.sources.scratch import materialize
+from dugout.sources.scratch import materialize, materialize_as_table
 
 # Club mean -> the column it averages.
 CLUB_MEANS = {
@@ -51,6 +51,6 @@ def feature_table(
     register = roster.select("athlete_id", "nickname", "club_id", "club", "position")
     players = materialize(with_athlete_features(stats, weights, current_round).join(register, "athlete_id"))
     # Spark cannot split a hot key in a full join, so that join is made where both sides have one row per key.
-    club_rounds = club_means(players).join(fixtures, CLUB_ROUND, "full")
+    club_rounds = materialize_as_table(club_means(players).join(fixtures, CLUB_ROUND, "full"))
     with_players = players.join(club_rounds.drop("league_id"), CLUB_ROUND)
     return stack([with_players, club_rounds.where("athletes IS NULL")]).selectExpr(*FEATURE_TABLE_COLUMNS)

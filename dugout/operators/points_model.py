@@ -72,7 +72,7 @@ class RoundSummaries:
 
 @dataclass(frozen=True)
 class PointsModel:
-    """Intercept and weights on unscaled features, and the ranges they were fitted under. Untrained, it predicts null."""
+    """Intercept and weights on unscaled features, and the ranges of their fit. Untrained, it predicts null."""
 
     train_rows: int = 0
     weights: np.ndarray | None = None
@@ -111,7 +111,8 @@ class PointsModel:
 
 def with_predictions(rows: DataFrame) -> DataFrame:
     """Replace each row's ``weights`` by ``predicted_raw``, in points, and ``predicted``, to one decimal."""
-    scored = rows.selectExpr("* EXCEPT (weights)", f"{prediction(FILLED_FEATURES)} AS predicted_raw")
+    # The generator keeps the long sum out of later expressions, whose code would grow too large to be compiled.
+    scored = rows.selectExpr("* EXCEPT (weights)", f"explode(array({prediction(FILLED_FEATURES)})) AS predicted_raw")
     return scored.selectExpr("*", f"{tenth('predicted_raw')} AS predicted")
 
 

@@ -5,11 +5,14 @@ too large for one task is cut into several blocks. Blocks that share an opponent
 latest attacks until nothing moves. The penalty makes the equations diagonally dominant, so this always converges.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from dugout.operators.relational import aggregate, stack
+from dugout.operators.relational import aggregate, look_up, stack
 from dugout.session import compute_partitions
 from dugout.sources.scratch import materialize
 
@@ -21,7 +24,7 @@ _STATE = ("block", "club_id", "opponent_id", "excess", "attack")
 
 
 def _with_blocks(observations: DataFrame, block_size: int) -> DataFrame:
-    """Give each club's observations one ``block``. In a league that is cut up, clubs that meet tend to stay together."""
+    """Give each club's observations one ``block``. If a league is cut up, clubs that meet tend to stay together."""
     by_club = "OVER (PARTITION BY club_id)"
     placed = observations.selectExpr(
         "* EXCEPT (league_id)",
@@ -31,7 +34,8 @@ def _with_blocks(observations: DataFrame, block_size: int) -> DataFrame:
     sizes = aggregate(placed, ["league_id"], f"ceil(count(*) / {block_size}) AS pieces")
     followers = aggregate(placed, ["anchor"], f"count(*) > {block_size} AS is_hub")
     piece = "pmod(xxhash64(IF(is_hub, club_id, anchor)), pieces)"
-    return placed.join(sizes, "league_id").join(followers, "anchor").selectExpr("*", f"xxhash64(league_id, {piece}) AS block")
+    sized = look_up(look_up(placed, sizes, ["league_id"]), followers, ["anchor"])
+    return sized.selectExpr("*", f"xxhash64(league_id, {piece}) AS block")
 
 
 def _opponent_totals(state: DataFrame) -> DataFrame:
@@ -56,7 +60,8 @@ def _solve_blocks(state: DataFrame, penalty: float) -> DataFrame:
         moved = np.abs(attack - before) / (1 + np.abs(attack)) if shares_opponents else pa.nulls(len(club), "double")
         return pa.table({**{name: block[name] for name in _STATE}, "attack": attack, "moved": moved})
 
-    blocks = state.join(_opponent_totals(state), "opponent_id").repartition(compute_partitions(state.sparkSession), "block")
+    with_totals = look_up(state, _opponent_totals(state), ["opponent_id"])
+    blocks = with_totals.repartition(compute_partitions(state.sparkSession), "block")
     schema = "block BIGINT, club_id BIGINT, opponent_id BIGINT, excess DOUBLE, attack DOUBLE, moved DOUBLE"
     return blocks.groupBy("block").applyInArrow(solve, schema)
 
@@ -74,9 +79,10 @@ def club_ratings(observations: DataFrame, penalty: float, block_size: int = BLOC
         state = materialize(_solve_blocks(state.select(*_STATE), penalty))
         if state.where(f"moved > {_SETTLED}").isEmpty():
             break
-        # Blocks that share no opponent are exact after the first pass.
-        finished = finished or [state.where("moved IS NULL")]
-        state = state.where("moved IS NOT NULL")
+        if not finished:
+            # Blocks that share no opponent are exact already. The others settle sooner in fewer, fuller blocks.
+            finished, coupled = [state.where("moved IS NULL")], state.where("moved IS NOT NULL")
+            state = coupled.withColumn("block", F.pmod("block", math.ceil(coupled.count() / block_size)))
     else:
         raise RuntimeError(f"ratings did not settle in {_MOST_PASSES} passes")
 

@@ -1,4 +1,4 @@
-"""Shorthands for aggregating with SQL text and for stacking tables."""
+"""Shorthands for aggregating with SQL text, joining aggregates back, and stacking tables."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -17,6 +17,17 @@ def aggregate_with_total(rows: DataFrame, keys: Sequence[str], over: str, *measu
     return rows.groupingSets([[*keys, over], [*keys]], *keys, over).agg(*map(F.expr, measures))
 
 
+def look_up(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows``, among which a key may be hot, to a ``summary`` that was aggregated by the same ``keys``.
+
+    Spark broadcasts the summary if it measures it as small, and otherwise splits the hot key over many tasks. But it
+    splits only a join whose sides both come straight from a shuffle, and an aggregate is in place already. Passing the
+    summary's keys through a generator hides that.
+    """
+    names = ", ".join(keys)
+    return rows.join(summary.selectExpr(f"* EXCEPT ({names})", f"inline(array(struct({names})))"), list(keys), how)
+
+
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of ``tables``, matched by column name. A column that a table lacks is null in its rows."""
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), tables)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from dugout.functions.numbers import fixed_point
 from dugout.functions.positions import counts_array, formation_numbers, quotas
 from dugout.operators import knapsack
-from dugout.operators.relational import aggregate
+from dugout.operators.relational import aggregate, look_up
 from dugout.operators.shortlist import pack, requested_shortlists
 from dugout.rules import DEFAULT_BUDGET, DEFAULT_FORMATION, DEFAULT_OBJECTIVE, POSITIONS
 from dugout.session import compute_partitions
@@ -77,9 +77,10 @@ def _solve(problems: DataFrame, search: Search, label: str) -> DataFrame:
                 is_member = squads != knapsack.NOBODY
                 is_empty = ~is_member.any(axis=1)
                 bounds = np.append(0, is_member.sum(axis=1).cumsum()).astype(np.int32)
-                starters = batch["shortlist"].flatten().take(squads[is_member])
+                entries = batch["shortlist"].flatten().take(squads[is_member])
+                starters = pa.ListArray.from_arrays(bounds, entries, mask=pa.array(is_empty))
                 rows = batch.drop_columns(_PROBLEM_COLUMNS).take(solved).append_column(label, pa.array(labels, "int64"))
-                rows = rows.append_column("starters", pa.ListArray.from_arrays(bounds, starters, mask=pa.array(is_empty)))
+                rows = rows.append_column("starters", starters)
                 for total, amounts in (("cost", lists.cost), ("value", lists.value)):
                     summed = amounts.take(squads, mode="clip").sum(axis=1, where=is_member)
                     rows = rows.append_column(total, pa.array(summed, mask=is_empty))
@@ -146,7 +147,7 @@ def answer_requests(
     shortlists = pack(requested_shortlists(pool_offers, asked, pool), pool)
     banded = asked.where("quotas IS NOT NULL").selectExpr("*", f"budget DIV {_BUDGET_BAND} AS band")
     problems = aggregate(banded, [*pool, "quotas", "band"], "collect_set(budget) AS budgets").drop("band")
-    squads = best_squads(problems.join(shortlists, pool), slack, share)
+    squads = best_squads(look_up(problems, shortlists, pool), slack, share)
     return asked.join(squads, [*pool, "quotas", "budget"], "left").selectExpr(
         "*",
         """CASE WHEN quotas IS NULL THEN 'invalid_formation'
@@ -164,6 +165,6 @@ def with_bench(squads: DataFrame, pool_offers: DataFrame, pool: Sequence[str]) -
     reserves = aggregate(cheapest, pool, "collect_list(reserve) AS reserves")
     floor = "array_min(filter(starters, starter -> starter.slot = reserve.slot).cost)"
     bench = f"sort_array(filter(reserves, reserve -> reserve.cost < {floor}).athlete_id)"
-    return squads.join(reserves, pool, "left").selectExpr(
+    return look_up(squads, reserves, pool, "left").selectExpr(
         "* EXCEPT (reserves)", f"IF(starters IS NULL, NULL, {bench}) AS bench_ids"
     )

@@ -41,11 +41,12 @@ def eligible(candidates: DataFrame, current_round: int) -> DataFrame:
 def offers(candidates: DataFrame, current_round: int, objectives: Sequence[str] = OBJECTIVES) -> DataFrame:
     """One offer per eligible candidate and objective in which they have a value, in hundredths."""
     values = ", ".join(f"'{objective}', {objective}" for objective in objectives)
+    athlete = ("pool_id", "athlete_id", "slot", "cost", "price_open")
     return (
         eligible(candidates, current_round)
-        .select("pool_id", "athlete_id", "slot", "cost", "price_open", *objectives)
+        .select(*athlete, *objectives)
         .distinct()
-        .selectExpr("pool_id", "athlete_id", "slot", "cost", "price_open", f"explode(map({values})) AS (objective, tip)")
+        .selectExpr(*athlete, f"explode(map({values})) AS (objective, tip)")
         .where("tip IS NOT NULL")
         .selectExpr("*", f"{fixed_point('tip')} AS value")
     )
@@ -62,17 +63,20 @@ def _best_per_price(pool_offers: DataFrame, pool: Sequence[str], deepest: int) -
 
 
 def _lines(ranked_offers: DataFrame, pool: Sequence[str], depths: str, carry: Sequence[str]) -> DataFrame:
-    """Each pool and position's ``line`` for the SQL array ``depths``, and the number of ``dominators`` of each entry."""
+    """Each pool and position's ``line`` for the SQL array ``depths``, and each entry's count of ``dominators``."""
     offer = f"struct({', '.join(['athlete_id', 'slot', 'cost', 'value', *carry])}) AS offer"
+    ranked = f"collect_list(struct(cost, price_rank, {offer})) FILTER (WHERE price_rank <= depth)"
     by_cost = aggregate(
         ranked_offers.selectExpr("*", f"get({depths}, slot) AS depth"),
         [*pool, "slot", "depth"],
-        f"sort_array(collect_list(struct(cost, price_rank, {offer})) FILTER (WHERE price_rank <= depth)).offer AS by_cost",
+        f"sort_array({ranked}).offer AS by_cost",
     )
     return by_cost.selectExpr(*pool, "slot", f"inline(array({_SWEEP}))").drop("best")
 
 
-def shortlist(pool_offers: DataFrame, pool: Sequence[str], depths: Sequence[int], carry: Sequence[str] = ()) -> DataFrame:
+def shortlist(
+    pool_offers: DataFrame, pool: Sequence[str], depths: Sequence[int], carry: Sequence[str] = ()
+) -> DataFrame:
     """The lines that a squad with at most ``depths`` athletes per position may need. Offers keep their ``carry``."""
     return _lines(_best_per_price(pool_offers, pool, max(depths)), pool, counts_array(depths), carry)
 

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from dugout.operators.ranking import top_per_key
 from dugout.operators.relational import aggregate
 from dugout.operators.vectors import as_matrix, by_axis
-from dugout.sources.tables import small_table
 
 # Starting centres come from this many distinct profiles per position, which saves most of the passes over all rows.
 SEED_PROFILES = 4000
@@ -53,8 +52,10 @@ def _seed(profiles: DataFrame, groups: int, seed_profiles: int) -> Centres:
 
 
 def _assigned(profiles: DataFrame, centres: Centres, means: Centres) -> DataFrame:
-    """Add ``style`` (the nearest of ``centres``), ``next_style`` (the nearest of ``means``) and the distance to the
-    mean of each: ``distance`` and ``next_distance``."""
+    """Add the nearest of ``centres`` as ``style``, the nearest of ``means`` as ``next_style``, and two distances.
+
+    ``distance`` is that from the mean of ``style``, and ``next_distance`` that from the mean of ``next_style``.
+    """
 
     @F.arrow_udf("style INT, distance DOUBLE, next_style INT, next_distance DOUBLE")
     def assign(slot: pa.Array, profile: pa.Array) -> pa.Array:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from dugout.functions.numbers import rounded
 from dugout.operators.fixtures import CLUB_ROUND, fixtures_from_matches
 from dugout.operators.panel import club_means, club_members, player_panel
-from dugout.operators.relational import stack
+from dugout.operators.relational import look_up, stack
 from dugout.operators.stats import (
     ATHLETE_ROUND,
     event_weights,
@@ -102,7 +102,7 @@ def points_versus_club(spark: SparkSession, data_dir: str) -> DataFrame:
     members = closed.join(club_members(tables["athletes"]), "athlete_id")
     # Aggregating and joining back lets Spark split a very large club, which a window over the club would not.
     means = club_means(members, {"points_club": "points", "price_club": "price_close"})
-    return members.join(means, CLUB_ROUND, "left").selectExpr(
+    return look_up(members, means, CLUB_ROUND, "left").selectExpr(
         *ATHLETE_ROUND,
         "club_id",
         "points",

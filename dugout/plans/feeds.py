@@ -17,8 +17,8 @@ from dugout.rules import SEASON, Season
 from dugout.session import concurrently
 from dugout.sources import payloads
 from dugout.sources.payloads import FEEDS, HISTORY, MATCH, Feed
-from dugout.sources.scratch import scratch_folder
-from dugout.sources.storage import StoredTable
+from dugout.sources.scratch import materialize, scratch_folder
+from dugout.sources.storage import StoredTable, snapshot
 from dugout.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -97,13 +97,17 @@ def features_from_feeds(tables: Tables, roster: DataFrame, season: Season) -> Da
     )
 
 
-def build_feature_table(spark: SparkSession, data_dir: str, season: Season = SEASON) -> DataFrame:
+def build_feature_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, season: Season = SEASON
+) -> DataFrame:
     """The three feeds as one athlete-by-round table with fixtures, form, price means and club means.
 
-    A player without a match keeps their row, and a match without a player gets one whose athlete is null.
+    A player without a match keeps their row, and a match without a player gets one whose athlete is null. The table is
+    stored as the coming round's snapshot under ``features``, which a rerun replaces.
     """
     tables = Tables(spark, data_dir)
-    return features_from_feeds(tables, market.roster(tables["market_payloads"]), season)
+    stored = snapshot(spark, f"{output_dir or scratch_folder(spark, 'features')}/features", season.current_round)
+    return stored.replace(features_from_feeds(tables, materialize(market.roster(tables["market_payloads"])), season))
 
 
 def history_refetch_list(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from dugout.operators.points_model import (
     with_predictions,
 )
 from dugout.operators.price_model import fitted_line, predicted_change, price_moves
-from dugout.operators.relational import aggregate, aggregate_with_total, stack
+from dugout.operators.relational import aggregate, aggregate_with_total, look_up, stack
 from dugout.operators.stats import ATHLETE_ROUND, latest_stats, with_closing_values
 from dugout.plans.features import player_features
 from dugout.rules import COACH, SEASON, Season
@@ -131,7 +131,7 @@ def league_points_models(spark: SparkSession, data_dir: str, season: Season = SE
     """Predict each league's eval and coming rounds with a points model trained on that league alone."""
     rows = materialize(model_input(Tables(spark, data_dir), season))
     models = fit_per_key(rows.where("split = 'train'"), "league_id", FILLED_FEATURES, "points", spread_by="athlete_id")
-    scored = with_predictions(rows.where("split != 'train'").join(models, "league_id", "left"))
+    scored = with_predictions(look_up(rows.where("split != 'train'"), models, ["league_id"], "left"))
     return scored.selectExpr(
         *ATHLETE_ROUND, "league_id", "split", "coalesce(train_rows, 0) AS train_rows", "predicted_raw"
     )
@@ -147,8 +147,8 @@ def price_model(spark: SparkSession, data_dir: str, season: Season = SEASON) ->
 
     fit = (f"count_if({in_train}) AS train_rows", f"{fitted_line(season.train_rounds)} AS line")
     own_lines, overall = aggregate(moves, ["league_id"], *fit), moves.selectExpr(*fit)
-    held_out = moves.where(in_eval).join(own_lines, "league_id").withColumn("overall", overall.select("line").scalar())
-    scored = held_out.selectExpr(
+    held_out = look_up(moves.where(in_eval), own_lines, ["league_id"])
+    scored = held_out.withColumn("overall", overall.select("line").scalar()).selectExpr(
         f"""stack(2, league_id, {predicted_change("line", "surplus")},
                      NULL, {predicted_change("overall", "surplus")}) AS (league_id, predicted)""",
         "change",

@@ -13,7 +13,7 @@ from dugout.operators.relational import aggregate, stack
 from dugout.operators.stats import ATHLETE_ROUND, NEWEST_REPORT, newest_reports, with_form
 from dugout.rules import SEASON, Season
 from dugout.session import concurrently
-from dugout.sources.scratch import materialize, materialize_by, scratch_folder
+from dugout.sources.scratch import materialize, materialize_as_table, scratch_folder
 from dugout.sources.storage import StoredTable, snapshot
 from dugout.sources.tables import SCHEMAS, Tables
 
@@ -55,7 +55,7 @@ def round_stats_upsert(spark: SparkSession, data_dir: str, output_dir: str | Non
     calendar, deliveries = concurrently(
         spark,
         aggregate(pending, ["load_week"], "collect_set(round_id) AS rounds").collect,
-        lambda: materialize_by(newest, "load_week"),
+        lambda: materialize_as_table(newest, "load_week"),
     )
     for week, rounds in sorted(calendar):
         merge_delivery(table, deliveries.where(f"load_week = {week}"), rounds, f"week{week}")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dugout.operators import selection
-from dugout.operators.relational import aggregate, stack
+from dugout.operators.relational import aggregate, look_up, stack
 from dugout.operators.shortlist import POOL_OBJECTIVE, eligible, offers, requested_shortlists
 from dugout.plans.squads import solve_scenarios
 from dugout.rules import POSITIONS, SEASON, Season
@@ -71,7 +71,7 @@ def manual_squad_bench(spark: SparkSession, data_dir: str, season: Season = SEAS
     )
     # Whoever is cheaper than every starter is no starter, so only the pool's cheapest athlete can qualify.
     cheapest = aggregate(sheet, ["pool_id", "position"], "min(struct(price_open, athlete_id)) AS reserve")
-    return lines.join(cheapest, ["pool_id", "position"]).selectExpr(
+    return look_up(lines, cheapest, ["pool_id", "position"]).selectExpr(
         "scenario_id",
         "position",
         "starters",
@@ -89,7 +89,7 @@ def best_single_swap(spark: SparkSession, data_dir: str, season: Season = SEASON
     """
     tables = Tables(spark, data_dir)
     pool_offers = offers(tables["candidates"], season.current_round)
-    picks = _priced_picks(tables, pool_offers)
+    picks = materialize(_priced_picks(tables, pool_offers).drop("requested_at", "price_open", "tip"))
     legal = _verdicts(picks).where("verdict = 'ok'").select("scenario_id", "squad_cost")
     # A legal squad has at most its quota of picks in a position, which bounds these lists.
     lines = aggregate(
@@ -101,12 +101,12 @@ def best_single_swap(spark: SparkSession, data_dir: str, season: Season = SEASON
     options = shortlisted.selectExpr(
         *POOL_OBJECTIVE,
         "slot",
-        "sort_array(transform(line, offer -> struct(-offer.value AS loss, offer.cost, offer.athlete_id))) AS best_first",
+        "sort_array(transform(line, one -> struct(-one.value AS loss, one.cost, one.athlete_id))) AS best_first",
     )
     newcomer = """get(filter(best_first, option ->
         squad_cost - pick.cost + option.cost <= budget AND NOT array_contains(picked_ids, option.athlete_id)), 0)"""
     swaps = (
-        lines.join(options, [*POOL_OBJECTIVE, "slot"])
+        look_up(lines, options, [*POOL_OBJECTIVE, "slot"])
         .selectExpr("*", "picked.athlete_id AS picked_ids", "explode(picked) AS pick")
         .selectExpr("scenario_id", "squad_cost", "pick", f"{newcomer} AS newcomer")
     )
@@ -132,9 +132,10 @@ def pick_rates(spark: SparkSession, data_dir: str, season: Season = SEASON) -> D
     solved = solve_scenarios(tables["candidates"], tables["scenarios"], season.current_round).where("status = 'ok'")
     picks = _picks(tables)
     # A row without an athlete stands for a whole squad, so one aggregation counts both picks and squads.
+    starters_and_squad = "array_append(starters.athlete_id, NULL)"
     mentions = stack(
         [
-            solved.selectExpr("pool_id", "explode(array_append(starters.athlete_id, NULL)) AS athlete_id", "1 AS optimal"),
+            solved.selectExpr("pool_id", f"explode({starters_and_squad}) AS athlete_id", "1 AS optimal"),
             picks.selectExpr("pool_id", "athlete_id", "1 AS manual"),
             picks.select("pool_id", "scenario_id").distinct().selectExpr("pool_id", "1 AS manual"),
         ]

@@ -8,7 +8,7 @@ from dugout.functions.windows import prior_mean
 from dugout.operators.fixtures import CLUB_ROUND
 from dugout.operators.neighbours import nearest_affordable
 from dugout.operators.ratings import club_ratings
-from dugout.operators.relational import aggregate
+from dugout.operators.relational import aggregate, look_up
 from dugout.operators.stats import ATHLETE_ROUND, event_weights, latest_stats
 from dugout.operators.styles import with_styles
 from dugout.plans.insights import scored_appearances
@@ -57,9 +57,8 @@ def similar_cheaper_athletes(
     in all but very large leagues the search is exact.
     """
     priced = _profiles(Tables(spark, data_dir), season).where(f"{HAS_PLAYING_POSITION} AND price IS NOT NULL")
-    athletes = materialize(
-        priced.selectExpr("athlete_id", "price", "profile", "is_likely", "concat(league_id, ':', hex(position)) AS cell")
-    )
+    cell = "concat(league_id, ':', hex(position)) AS cell"
+    athletes = materialize(priced.selectExpr("athlete_id", "price", "profile", "is_likely", cell))
     seekers, options = (athletes.where(side).drop("is_likely") for side in ("NOT is_likely", "is_likely"))
     return nearest_affordable(seekers, options, len(SCOUT_CODES), places, stretch)
 
@@ -100,7 +99,7 @@ def play_probability(spark: SparkSession, data_dir: str, season: Season = SEASON
     of_status = f"(coalesce(appearances, 0) + {_STATUS_PRIOR} * overall) / (coalesce(stats, 0) + {_STATUS_PRIOR})"
     of_record = f"""(coalesce(record_played, 0) + {_RECORD_PRIOR} * {of_status})
                     / (coalesce(record_stats, 0) + {_RECORD_PRIOR})"""
-    evidence = wanted.join(by_status, "status", "left").join(by_record, ["status", "record"], "left")
+    evidence = look_up(look_up(wanted, by_status, ["status"], "left"), by_record, ["status", "record"], "left")
     return evidence.selectExpr(*ATHLETE_ROUND, "played", f"{of_record} AS probability")
 
 

@@ -11,7 +11,7 @@ from dugout.functions.numbers import two_decimals
 from dugout.functions.positions import USUAL_DEPTHS, counts_array, head_counts
 from dugout.operators import selection
 from dugout.operators.ranking import top_per_key
-from dugout.operators.relational import aggregate
+from dugout.operators.relational import aggregate, look_up
 from dugout.operators.shortlist import POOL_OBJECTIVE, eligible, offers, pack, shortlist
 from dugout.rules import (
     DEFAULT_BUDGET,
@@ -32,7 +32,9 @@ SQUAD_COLUMNS = ("starters.athlete_id AS starter_ids", "cost / 100 AS total_cost
 # How far an approximate squad may fall short: hundredths of value, or a share of the best value if that is more.
 _NEAR_SLACK, _NEAR_SHARE = 25, 0.02
 
-_USUAL = ", ".join(f"struct('{name}' AS formation, {counts_array(head_counts(name))} AS quotas)" for name in USUAL_FORMATIONS)
+_USUAL = ", ".join(
+    f"struct('{name}' AS formation, {counts_array(head_counts(name))} AS quotas)" for name in USUAL_FORMATIONS
+)
 
 
 def solve_scenarios(candidates: DataFrame, scenarios: DataFrame, current_round: int) -> DataFrame:
@@ -109,7 +111,7 @@ def _squad_members(solved: DataFrame, candidates: DataFrame, current_round: int)
     ).selectExpr("*", "explode(athlete_ids) AS athlete_id")
     details = ("position", "nickname", "club", "price_open", "points", "appreciation")
     sheet = eligible(candidates, current_round).select("athlete_id", *details).distinct()
-    return members.join(sheet, "athlete_id").select("scenario_id", "athlete_id", "role", *details, "total_cost")
+    return look_up(members, sheet, ["athlete_id"]).select("scenario_id", "athlete_id", "role", *details, "total_cost")
 
 
 def store_squads(candidates: DataFrame, scenarios: DataFrame, current_round: int, output_dir: str) -> DataFrame:

@@ -19,7 +19,8 @@ eligible AS (
     SELECT DISTINCT *, round(price_open * 100) AS cost FROM candidates
     WHERE round_id = 12 AND status = 'Provável' AND price_open >= 0),
 offers AS (
-    SELECT *, round(tip * 100) AS worth FROM (UNPIVOT eligible ON points, appreciation INTO NAME objective VALUE tip))"""
+    SELECT *, round(tip * 100) AS worth
+    FROM (UNPIVOT eligible ON points, appreciation INTO NAME objective VALUE tip))"""
 
 FORMATION_QUOTAS = f"""
 WITH {REQUESTS}
@@ -40,7 +41,8 @@ HAVING dominators < CASE any_value(a.position)
 MINIMUM_BUDGET = f"""
 WITH {OFFERS},
 quotas AS (
-    SELECT formation, unnest(['Goleiro', 'Zagueiro', 'Lateral', 'Meia', 'Atacante']) AS position, unnest(counts) AS quota
+    SELECT formation, unnest(['Goleiro', 'Zagueiro', 'Lateral', 'Meia', 'Atacante']) AS position,
+           unnest(counts) AS quota
     FROM (VALUES ('3-4-3', [1, 3, 0, 4, 3]), ('3-5-2', [1, 3, 0, 5, 2]), ('4-3-3', [1, 2, 2, 3, 3]),
                  ('4-4-2', [1, 2, 2, 4, 2]), ('4-5-1', [1, 2, 2, 5, 1]), ('5-3-2', [1, 3, 2, 3, 2]),
                  ('5-4-1', [1, 3, 2, 4, 1])) AS usual(formation, counts)),

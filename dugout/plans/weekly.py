@@ -13,7 +13,7 @@ from dugout.operators.forecast import forecast, forecast_input
 from dugout.operators.relational import stack
 from dugout.operators.shortlist import eligible, pack, shortlist
 from dugout.plans.feeds import features_from_feeds
-from dugout.plans.forecasts import store_forecast
+from dugout.plans.forecasts import forecast_table, store_forecast
 from dugout.rules import DEFAULT_BUDGET, DEFAULT_FORMATION, SEASON, Season
 from dugout.session import concurrently
 from dugout.sources.payloads import FEEDS, rejected
@@ -116,3 +116,16 @@ def payloads_to_squads(
     """
     output_dir = output_dir or scratch_folder(spark, "weekly")
     return WeeklyRun(Tables(spark, data_dir), output_dir, season, formation, budget).run(refresh)
+
+
+def forecast_squads(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    season: Season = SEASON,
+    formation: str = DEFAULT_FORMATION,
+    budget: float = DEFAULT_BUDGET,
+) -> DataFrame:
+    """The recommended squad of each league that is delivered as flat tables, picked from its stored forecast."""
+    predicted = forecast_table(spark, data_dir, output_dir, season)
+    return league_squads(predicted, predicted.select("league_id").distinct(), season.current_round, formation, budget)

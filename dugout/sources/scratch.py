@@ -28,9 +28,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_by(rows: DataFrame, column: str) -> DataFrame:
-    """Like ``materialize``, but laid out so that a filter on ``column`` reads only the files it needs."""
+def materialize_as_table(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Like ``materialize``, but as Parquet: slower to write, while Spark knows its size and can skip partitions."""
     spark = rows.sparkSession
-    path = scratch_folder(spark, f"by-{column}")
-    rows.write.partitionBy(column).parquet(path)
+    path = scratch_folder(spark, "table")
+    rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -1,11 +1,14 @@
 """Following the three JSON feeds as responses land."""
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from dugout.functions.positions import IS_LIKELY
 from dugout.operators import market
 from dugout.operators.history import history_rounds
-from dugout.operators.ranking import first_per_key, top_per_key
+from dugout.operators.ranking import top_per_key
 from dugout.operators.relational import aggregate, stack
 from dugout.operators.stats import ATHLETE_ROUND
 from dugout.rules import LIKELY, SEASON, Season
@@ -90,6 +93,12 @@ def stream_market_status(spark: SparkSession, data_dir: str, output_dir: str | N
     return live_market_status(Tables(spark, data_dir), output_dir or scratch_folder(spark, "market-status")).catch_up()
 
 
+def _without_local_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A stream's ``dropDuplicates`` has no map-side step, and would send every copy of a row to the same task."""
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+
 def live_feed_health(tables: Tables, folder: str) -> LiveTable:
     """Keeps the payload ids seen and the hourly counts in Spark's state store. Texts are dropped before any shuffle."""
     health = StoredTable(tables.spark, f"{folder}/health", ["feed", "hour_start"], _HEALTH)
@@ -99,11 +108,9 @@ def live_feed_health(tables: Tables, folder: str) -> LiveTable:
         )
         for feed in FEEDS
     )
-    distinct = responses.dropDuplicates(["feed", "payload_id"]).selectExpr(
-        "*", "timestamp_seconds(floor(unix_seconds(fetched_at) / 3600) * 3600) AS hour_start"
-    )
+    distinct = responses.mapInArrow(_without_local_copies, responses.schema).dropDuplicates(["feed", "payload_id"])
     hourly = aggregate(
-        distinct,
+        distinct.selectExpr("*", "timestamp_seconds(floor(unix_seconds(fetched_at) / 3600) * 3600) AS hour_start"),
         ["feed", "hour_start"],
         "count(*) AS payloads",
         "count_if(is_unusable) AS unusable",

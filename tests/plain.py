@@ -14,7 +14,8 @@ FOUR_THREE_THREE = (1, 2, 2, 3, 3)
 
 
 def quotas_of(formation):
-    match = re.fullmatch(r" *0?([345]) *- *([0-9]{1,2}) *- *([0-9]{1,2}) *", "4-3-3" if formation is None else formation)
+    formation = "4-3-3" if formation is None else formation
+    match = re.fullmatch(r" *0?([345]) *- *([0-9]{1,2}) *- *([0-9]{1,2}) *", formation)
     return match and (1, *{"3": (3, 0), "4": (2, 2), "5": (3, 2)}[match[1]], int(match[2]), int(match[3]))
 
 

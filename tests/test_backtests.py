@@ -86,7 +86,8 @@ def predict(players, last_train_round, round_id, price_mean):
     """The players with a match in ``round_id``, with predicted points and appreciation."""
     fielded = players[players.is_home.notna()]
     coming = fielded[fielded.round_id == round_id]
-    points = plain.tenth(plain.fit(fielded[(fielded.played == 1) & fielded.round_id.between(2, last_train_round)])(coming))
+    train = fielded[(fielded.played == 1) & fielded.round_id.between(2, last_train_round)]
+    points = plain.tenth(plain.fit(train)(coming))
     close = coming.price_open + plain.price_line(players, last_train_round)(points - coming.mpv_open)
     return coming.assign(predicted=points, appreciation=close - coming[price_mean])
 

@@ -63,7 +63,8 @@ def test_play_probability_beats_going_by_status_alone(spark, rough_dir, stats):
     result = scouting.play_probability(spark, rough_dir).toPandas()
     assert len(result) == stats.round_id.between(10, 12).sum()
     assert result.probability.between(0, 1).all()
-    held_out = result[result.played.isin([0, 1]) & (result.round_id < 12)].merge(stats[["athlete_id", "round_id", "status"]])
+    labelled = result[result.played.isin([0, 1]) & (result.round_id < 12)]
+    held_out = labelled.merge(stats[["athlete_id", "round_id", "status"]])
     by_status = held_out.status.map(train.groupby("status").played.mean()).fillna(train.played.mean())
     assert ((held_out.probability - held_out.played) ** 2).mean() < ((by_status - held_out.played) ** 2).mean()
 
@@ -170,4 +171,5 @@ def test_ratings_agree_when_leagues_are_cut_up_and_share_an_opponent(spark):
         for match in range(3)
     ]
     observations = pd.DataFrame([*rows, (7, 70, 71, 9.0)], columns=["league_id", "club_id", "opponent_id", "points"])
-    assert_same(club_ratings(spark.createDataFrame(observations), 3.0, block_size=20), solved_densely(observations), 1e-7)
+    ratings = club_ratings(spark.createDataFrame(observations), 3.0, block_size=20)
+    assert_same(ratings, solved_densely(observations), 1e-7)

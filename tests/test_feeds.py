@@ -88,8 +88,8 @@ def test_versions_span_days_and_restart_on_a_return(spark, tables):
     log = feeds.market_change_log(spark, tables(market_payloads=[*rows, *rows, *tied]))
     versions = [(1, 7, 3, 0, 31), (2, None, 2, 31, 33), (3, 7, 2, 33, 100), (4, 2, 1, 100, None)]
     expected = [
-        {"version": version, "status_id": status, "sightings": seen, "valid_from": at(start), "valid_to": end and at(end)}
-        for version, status, seen, start, end in versions
+        {"version": n, "status_id": status, "sightings": seen, "valid_from": at(start), "valid_to": end and at(end)}
+        for n, status, seen, start, end in versions
     ]
     assert_same(log.drop("athlete_id", "club_id", "position_id"), expected)
 

@@ -20,7 +20,9 @@ class Market:
 
     def __init__(self, data_dir):
         self.data_dir = data_dir
-        self.sheet = duck_frame(data_dir, "SELECT DISTINCT * FROM candidates WHERE round_id = 12 AND status = 'Provável'")
+        self.sheet = duck_frame(
+            data_dir, "SELECT DISTINCT * FROM candidates WHERE round_id = 12 AND status = 'Provável'"
+        )
         self.pools = sorted(set(self.sheet.pool_id))
         self.scenarios = duck(data_dir, "SELECT DISTINCT * FROM scenarios").to_pylist()
         self.offers = cache(self._offers)
@@ -55,9 +57,9 @@ def totals(squad):
 def tied_market(tmp_path_factory):
     """Pools small enough to enumerate, full of ties, with odd rows among candidates and scenarios."""
     random = np.random.default_rng(11)
-    ids = iter(random.permutation(2000).tolist())
+    ids = iter((random.permutation(2000) * 10**10 - 10**12).tolist())
     sheet = [
-        candidate(next(ids) * 10**10 - 10**12, position, random.integers(5) * 5.5, random.integers(-2, 3) / 2, pool_id=pool)
+        candidate(next(ids), position, random.integers(5) * 5.5, random.integers(-2, 3) / 2, pool_id=pool)
         for pool in range(12)
         for position, most in zip(POSITIONS, (3, 4, 3, 10 if pool == 0 else 5, 4))
         for _ in range(most if pool == 0 else random.integers(most - 2, most + 1) + 1)

@@ -62,7 +62,8 @@ def test_restating_a_snapshot_touches_no_other_round(spark, small_dir, output_di
 def test_a_refreshed_table_equals_a_rebuild_and_then_stays(spark, small_dir, output_dir):
     assert not loads.incremental_form_refresh(spark, small_dir, output_dir).isEmpty()
     assert loads.incremental_form_refresh(spark, small_dir, output_dir).isEmpty()
-    rebuilt = duck(small_dir, f"WITH {STATS} SELECT athlete_id, round_id, record_id, points_mean, price_close FROM stats")
+    columns = "athlete_id, round_id, record_id, points_mean, price_close"
+    rebuilt = duck(small_dir, f"WITH {STATS} SELECT {columns} FROM stats")
     assert_same(loads.form_table(spark, output_dir).read().select(*rebuilt.column_names), rebuilt)
 
 
