@@ -5,8 +5,9 @@ which remember whether the JSON held a string, a number or a boolean.
 """
 
 
-def identifier(leaf: str) -> str:
-    return f"try_cast({leaf} AS BIGINT)"
+def whole_number(leaf: str, kind: str = "BIGINT") -> str:
+    """An id or a round. 7.0 is as good as 7, but 7.5 is null."""
+    return f"coalesce(try_cast({leaf} AS {kind}), try_cast(regexp_replace({leaf}, '[.]0+$', '') AS {kind}))"
 
 
 def text(leaf: str) -> str:
@@ -16,4 +17,4 @@ def text(leaf: str) -> str:
 def flag(leaf: str) -> str:
     """1 or 0, from a JSON boolean or from those two numbers."""
     return f"""IF(schema_of_variant({leaf}) = 'BOOLEAN', CAST({leaf} AS INT),
-                  CASE CAST({leaf} AS STRING) WHEN '1' THEN 1 WHEN '0' THEN 0 END)"""
+                  CASE try_cast({leaf} AS DOUBLE) WHEN 1 THEN 1 WHEN 0 THEN 0 END)"""

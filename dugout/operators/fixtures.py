@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from dugout.functions.json_values import identifier
+from dugout.functions.json_values import whole_number
 from dugout.operators.ranking import first_per_key
 from dugout.operators.relational import aggregate, look_up
 from dugout.sources.payloads import MATCH, NEWEST_PAYLOAD, newest_usable
@@ -29,8 +29,8 @@ def fixtures_from_feed(match_payloads: DataFrame, current_round: int) -> DataFra
     plans = newest_usable(match_payloads.where(f"round_id BETWEEN 1 AND {current_round}"), MATCH)
     matches = plans.selectExpr("* EXCEPT (body)", "posexplode_outer(body.partidas) AS (element, match)").selectExpr(
         "* EXCEPT (match)",
-        f"{identifier('match.clube_casa_id')} AS home_club_id",
-        f"{identifier('match.clube_visitante_id')} AS away_club_id",
+        f"{whole_number('match.clube_casa_id')} AS home_club_id",
+        f"{whole_number('match.clube_visitante_id')} AS away_club_id",
     )
     kept = first_per_key(sides(matches), CLUB_ROUND, f"is_home DESC, {NEWEST_PAYLOAD}, element")
     return kept.select("round_id", "club_id", "league_id", "opponent_id", "is_home")

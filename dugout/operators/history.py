@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame
 
-from dugout.functions.json_values import flag, text
+from dugout.functions.json_values import flag, text, whole_number
 from dugout.functions.numbers import number, threshold
 from dugout.functions.positions import NOT_A_COACH
 from dugout.sources.payloads import newest_histories
 
 # The round that each element of a parsed history claims to be about, in the order of the array.
-LISTED_ROUNDS = "try_cast(body.rodadas.rodada AS ARRAY<INT>)"
+LISTED_ROUNDS = f"transform(body.rodadas.rodada, claimed -> {whole_number('claimed', 'INT')})"
 
 
 def _elements(histories: DataFrame, current_round: int) -> DataFrame:

@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dugout.operators.vectors import as_matrix
+
 _SUMMARY_SCHEMA = "key BIGINT, rows BIGINT, factor ARRAY<DOUBLE>, low ARRAY<DOUBLE>, high ARRAY<DOUBLE>"
 
 # Variation below this share of a feature's scale is rounding noise.
@@ -106,8 +108,7 @@ class Summary:
 
 def _from_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Summary]]:
     for batch in batches:
-        keys = batch.column(0).to_numpy()
-        values = np.column_stack([column.to_numpy(zero_copy_only=False) for column in batch.columns[1:]])
+        keys, values = batch["key"].to_numpy(), as_matrix(batch["values"])
         order = np.argsort(keys, kind="stable")
         distinct, starts = np.unique(keys[order], return_index=True)
         for key, members in zip(distinct.tolist(), np.split(order, starts[1:])):
@@ -141,8 +142,8 @@ def _combine(keyed: Iterable[tuple[int, Summary]]) -> Iterator[pa.RecordBatch]:
 
 
 def _task_summaries(rows: DataFrame, key: str, features: Sequence[str], label: str) -> DataFrame:
-    numeric = (f"CAST({value} AS DOUBLE) AS value_{index}" for index, value in enumerate([*features, label]))
-    values = rows.selectExpr(f"CAST({key} AS BIGINT) AS key", *numeric)
+    row = f"array({', '.join(features)}, coalesce({label}, double('NaN')))"
+    values = rows.selectExpr(f"CAST({key} AS BIGINT) AS key", f"{row} AS values")
     return values.mapInArrow(lambda batches: _combine(_from_rows(batches)), _SUMMARY_SCHEMA)
 
 
@@ -152,7 +153,8 @@ def summarize(rows: DataFrame, key: str, features: Sequence[str], label: str) ->
     ``features`` are SQL expressions that are never null. At most ``_MERGE_LANES`` summaries per key are collected,
     however many tasks read the rows.
     """
-    lanes = _task_summaries(rows, key, features, label).repartition("key", F.pmod(F.hash("factor"), _MERGE_LANES))
+    lane = F.spark_partition_id() % _MERGE_LANES
+    lanes = _task_summaries(rows, key, features, label).withColumn("lane", lane).repartition("key", "lane").drop("lane")
     merged = lanes.mapInArrow(lambda batches: _combine(_from_records(batches)), _SUMMARY_SCHEMA)
     summaries: dict[int, Summary] = {}
     for value, summary in _from_records(merged.toArrow().to_batches()):

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from dugout.functions.json_values import identifier, text
+from dugout.functions.json_values import text, whole_number
 from dugout.operators.ranking import first_per_key
 from dugout.operators.relational import aggregate
 from dugout.sources.payloads import MARKET, NEWEST_PAYLOAD, newest_usable, usable
@@ -22,7 +22,7 @@ def _entries(kind: str) -> str:
     member, label, _ = LOOKUPS[kind]
     label = text(f"entry.{label}")
     return f"""sort_array(transform(map_values(body.{member}), entry ->
-        struct({identifier("entry.id")} AS lookup_id, {label} IS NULL AS unlabelled, {label} AS label)))"""
+        struct({whole_number("entry.id")} AS lookup_id, {label} IS NULL AS unlabelled, {label} AS label)))"""
 
 
 def _listings(markets: DataFrame) -> DataFrame:
@@ -33,8 +33,8 @@ def _listings(markets: DataFrame) -> DataFrame:
     elements = with_entries.selectExpr("* EXCEPT (body)", "posexplode_outer(body.atletas) AS (element, listing)")
     typed = elements.selectExpr(
         "*",
-        f"{identifier('listing.atleta_id')} AS athlete_id",
-        *(f"{identifier(f'listing.{member}')} AS {kind}_id" for kind, (_, _, member) in LOOKUPS.items()),
+        f"{whole_number('listing.atleta_id')} AS athlete_id",
+        *(f"{whole_number(f'listing.{member}')} AS {kind}_id" for kind, (_, _, member) in LOOKUPS.items()),
     )
     found = {kind: f"nullif(CAST(array_position({kind}_entries.lookup_id, {kind}_id) AS INT), 0)" for kind in LOOKUPS}
     return typed.where("athlete_id IS NOT NULL").selectExpr(

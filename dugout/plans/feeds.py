@@ -11,7 +11,7 @@ from dugout.operators import market
 from dugout.operators.fixtures import fixtures_from_feed
 from dugout.operators.history import LISTED_ROUNDS, player_stats
 from dugout.operators.panel import feature_table
-from dugout.operators.relational import aggregate, stack
+from dugout.operators.relational import aggregate, look_up, stack
 from dugout.operators.stats import event_weights, with_closing_values, with_scout_points
 from dugout.rules import SEASON, Season
 from dugout.session import concurrently
@@ -190,7 +190,7 @@ def payload_quarantine(spark: SparkSession, data_dir: str, output_dir: str | Non
         request = ["request_id", *feed.request[1:]]
         answered = accepted.withColumnRenamed(feed.request[0], "request_id")
         newest = aggregate(answered, request, "max(struct(fetched_at, payload_id)) AS newest_usable")
-        return payloads.rejected(landed, feed).join(newest, request, "left")
+        return look_up(payloads.rejected(landed, feed), newest, request, "left")
 
     rejected = stack(concurrently(spark, *(partial(sort_out, feed) for feed in FEEDS)))
     quarantine = rejected.selectExpr(

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dugout.operators import selection
+from dugout.operators.ranking import top_per_key
 from dugout.operators.relational import aggregate, look_up, stack
 from dugout.operators.shortlist import POOL_OBJECTIVE, eligible, offers, requested_shortlists
 from dugout.plans.squads import solve_scenarios
-from dugout.rules import POSITIONS, SEASON, Season
+from dugout.rules import LARGEST_QUOTA, POSITIONS, SEASON, Season
 from dugout.sources.scratch import materialize
 from dugout.sources.tables import Tables
 
@@ -91,12 +92,12 @@ def best_single_swap(spark: SparkSession, data_dir: str, season: Season = SEASON
     pool_offers = offers(tables["candidates"], season.current_round)
     picks = materialize(_priced_picks(tables, pool_offers).drop("requested_at", "price_open", "tip"))
     legal = _verdicts(picks).where("verdict = 'ok'").select("scenario_id", "squad_cost")
-    # A legal squad has at most its quota of picks in a position, which bounds these lists.
+    # No legal squad exceeds this limit. It keeps one scenario with countless picks from being collected.
     lines = aggregate(
-        picks.join(legal, "scenario_id"),
-        ["scenario_id", *POOL_OBJECTIVE, "slot", "budget", "squad_cost"],
+        top_per_key(picks, ["scenario_id", "slot"], "athlete_id", LARGEST_QUOTA),
+        ["scenario_id", *POOL_OBJECTIVE, "slot", "budget"],
         "collect_list(struct(athlete_id, cost, value)) AS picked",
-    )
+    ).join(legal, "scenario_id")
     shortlisted = requested_shortlists(pool_offers, selection.requests(tables["scenarios"]), POOL_OBJECTIVE)
     options = shortlisted.selectExpr(
         *POOL_OBJECTIVE,
@@ -130,14 +131,15 @@ def pick_rates(spark: SparkSession, data_dir: str, season: Season = SEASON) -> D
     """How often each athlete starts in a pool's optimal squads, beside how often managers pick them by hand."""
     tables = Tables(spark, data_dir)
     solved = solve_scenarios(tables["candidates"], tables["scenarios"], season.current_round).where("status = 'ok'")
-    picks = _picks(tables)
+    hand_picked = tables["manual_picks"].select("scenario_id").distinct()
+    manual_squads = selection.requests(tables["scenarios"]).join(hand_picked, "scenario_id")
     # A row without an athlete stands for a whole squad, so one aggregation counts both picks and squads.
     starters_and_squad = "array_append(starters.athlete_id, NULL)"
     mentions = stack(
         [
             solved.selectExpr("pool_id", f"explode({starters_and_squad}) AS athlete_id", "1 AS optimal"),
-            picks.selectExpr("pool_id", "athlete_id", "1 AS manual"),
-            picks.select("pool_id", "scenario_id").distinct().selectExpr("pool_id", "1 AS manual"),
+            _picks(tables).selectExpr("pool_id", "athlete_id", "1 AS manual"),
+            manual_squads.selectExpr("pool_id", "1 AS manual"),
         ]
     )
     counts = materialize(

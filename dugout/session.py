@@ -14,6 +14,10 @@ SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
+    # Wide plans with many stages spend noticeable time compiling the same code again and describing themselves.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 _CONCURRENT_ACTIONS = 4

@@ -21,12 +21,6 @@ _REPORT = "athlete_id BIGINT, round_id INT, recorded_at TIMESTAMP, record_id BIG
 _REPORT_COLUMNS = (*ATHLETE_ROUND, "recorded_at", "record_id")
 
 
-def _merged_stats(table: StoredTable, batch: DataFrame, by: list[str], *values: str) -> DataFrame:
-    """The stats that hold once ``batch`` is in, for each group of ``by`` that it touches."""
-    stored = table.read(matching=batch.select(*by))
-    return newest_reports(stack(reports.select(*_REPORT_COLUMNS, *values) for reports in (stored, batch)))
-
-
 def live_athlete_form(tables: Tables, folder: str, season: Season = SEASON) -> LiveTable:
     """Stores each athlete's form together with the stats behind it, at most one per round, in a single row."""
     schema = """athlete_id BIGINT, rounds BIGINT, last_round INT, points_prev DOUBLE, points_mean DOUBLE,
@@ -61,7 +55,6 @@ def stream_athlete_form(
 
 def live_club_means(tables: Tables, folder: str) -> LiveTable:
     """Stores the players' stats, and recomputes from them the clubs and rounds that a micro-batch touches."""
-    values = ("club_id", "played", "points", "price_open")
     stats_schema = f"{_REPORT}, club_id BIGINT, played INT, points DOUBLE, price_open DOUBLE"
     stats = StoredTable(tables.spark, f"{folder}/stats", [*CLUB_ROUND, "athlete_id"], stats_schema)
     means_schema = """club_id BIGINT, round_id INT, athletes BIGINT, appearances BIGINT, points_club DOUBLE,
@@ -70,7 +63,8 @@ def live_club_means(tables: Tables, folder: str) -> LiveTable:
 
     def apply(batch: DataFrame) -> None:
         reports = newest_reports(batch).join(club_members(tables["athletes"]), "athlete_id")
-        touched = stats.upsert(_merged_stats(stats, reports, ATHLETE_ROUND, *values))
+        stored = stats.read(matching=batch.select(*ATHLETE_ROUND))
+        touched = stats.upsert(newest_reports(stack([stored, reports.select(stored.columns)])))
         updated = aggregate(
             stats.read(matching=touched.select(*CLUB_ROUND)),
             CLUB_ROUND,
@@ -95,10 +89,14 @@ def live_price_changes(tables: Tables, folder: str) -> LiveTable:
     prices = StoredTable(tables.spark, f"{folder}/prices", ATHLETE_ROUND, schema)
 
     def apply(batch: DataFrame) -> None:
-        updated = _merged_stats(prices, batch, ["athlete_id"], "price_open").selectExpr(
+        stored = prices.read(matching=batch.select("athlete_id")).selectExpr(
+            *_REPORT_COLUMNS, "price_open", "struct(next_round, price_close) AS stored_close"
+        )
+        closed = newest_reports(stack([stored, batch.select(*_REPORT_COLUMNS, "price_open")])).selectExpr(
             "*", f"{following('round_id')} AS next_round", f"{following('price_open')} AS price_close"
         )
-        prices.upsert(updated.selectExpr("*", f"{rounded('price_close - price_open', 2)} AS price_change"))
+        changed = closed.where("stored_close IS DISTINCT FROM struct(next_round, price_close)").drop("stored_close")
+        prices.upsert(changed.selectExpr("*", f"{rounded('price_close - price_open', 2)} AS price_change"))
 
     def read() -> DataFrame:
         closed = prices.read().where("next_round IS NOT NULL")

@@ -1,12 +1,14 @@
 """The command line, the season's calendar, and every query on tables without rows."""
 
+import re
+
 import pytest
 
 from dugout.__main__ import main
 from dugout.catalog import queries
 from dugout.functions.positions import head_counts
 from dugout.rules import Season
-from tests.support import report, values
+from tests.support import plan_of, report, values
 
 # The queries that describe a fixed set of things, and so have rows even without input.
 FIXED_ROWS = {
@@ -21,8 +23,15 @@ FIXED_ROWS = {
 
 
 @pytest.mark.parametrize("name", queries())
-def test_query_runs_on_empty_tables(spark, empty_dir, name):
-    assert len(queries()[name](spark, empty_dir).collect()) == FIXED_ROWS.get(name, 0)
+def test_query_runs_on_empty_tables_with_scalable_plans(spark, empty_dir, name, monkeypatch):
+    plans, frame = [], type(spark.range(0))
+    checkpoint, write = frame.checkpoint, frame.write.fget
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows))
+    monkeypatch.setattr(frame, "write", property(lambda rows: plans.append(plan_of(rows)) or write(rows)))
+    result = queries()[name](spark, empty_dir)
+    for plan in (*plans, plan_of(result)):
+        assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+    assert len(result.collect()) == FIXED_ROWS.get(name, 0)
 
 
 def test_help_lists_every_query(capsys):

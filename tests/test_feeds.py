@@ -62,7 +62,7 @@ def test_roster_takes_the_last_listing_and_resolves_it_by_inner_id(spark, tables
         listing("1", apelido=" last\n", posicao_id="4"),
         listing(2),
         listing(2, clube_id=20),
-        listing(3, clube_id=11, apelido=7),
+        listing(3, clube_id="11.0", apelido=7),
         listing(4, status_id=True),
         listing(None),
         listing(1.5),
@@ -116,7 +116,7 @@ def test_history_bridges_gaps_and_survives_wrong_types(spark, tables):
         history_round(1, 99, 99),
         None,
         history_round("1", "9.0", "10", mpv="-", scouts={"G": 1}),
-        {"rodada": 2, "status_pre": 1, "entrou_em_campo": "yes", "preco": 5, "pontos": {"num": True}, "scouts": []},
+        {"rodada": 2.0, "status_pre": 1, "entrou_em_campo": "yes", "preco": 5, "pontos": {"num": True}, "scouts": []},
         history_round(12, 50, 50),
     ]
     data_dir = tables(

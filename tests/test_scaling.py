@@ -6,17 +6,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from dugout.catalog import queries
 from dugout.operators.relational import aggregate, look_up
 from dugout.operators.shortlist import pack, shortlist
 from dugout.operators.stats import latest_stats
 from dugout.plans import features, squads
 from dugout.sources.scratch import scratch_folder
-from tests.support import values
-
-
-def plan_of(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+from tests.support import plan_of, values
 
 
 @contextmanager
@@ -77,17 +72,6 @@ def test_scans_read_only_what_is_needed(spark, small_dir):
     assert "EqualTo(round_id,12)" in selection
 
 
-@pytest.mark.parametrize("name", [name for name in queries() if not name.startswith("stream_")])
-def test_no_plan_pairs_all_rows_or_runs_python_row_by_row(spark, small_dir, name, monkeypatch):
-    plans, frame = [], type(spark.range(0))
-    checkpoint, write = frame.checkpoint, frame.write.fget
-    monkeypatch.setattr(frame, "checkpoint", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows))
-    monkeypatch.setattr(frame, "write", property(lambda rows: plans.append(plan_of(rows)) or write(rows)))
-    plans.append(plan_of(queries()[name](spark, small_dir)))
-    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert not any(operator in plan for plan in plans)
-
-
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
