@@ -17,6 +17,7 @@ from dugout.functions.positions import counts_array, formation_numbers, quotas
 from dugout.operators import knapsack
 from dugout.operators.relational import aggregate, look_up
 from dugout.operators.shortlist import pack, requested_shortlists
+from dugout.operators.vectors import as_matrix
 from dugout.rules import DEFAULT_BUDGET, DEFAULT_FORMATION, DEFAULT_OBJECTIVE, POSITIONS
 from dugout.session import compute_partitions
 
@@ -26,8 +27,6 @@ _AMPLE_BUDGET = 10**18
 # A problem answers the budgets in one band of this many hundredths. That bounds its size, and splits a popular pool.
 _BUDGET_BAND = 2**14
 
-_PROBLEM_COLUMNS = ("shortlist", "budgets")
-
 # A search takes a batch of problems and its shortlists. It yields parallel arrays of problems, labels and squads.
 Search = Callable[[pa.RecordBatch, knapsack.Shortlists], Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]]]
 
@@ -63,30 +62,37 @@ def _budgets(batch: pa.RecordBatch) -> np.ndarray:
     return batch["budgets"].flatten().to_numpy()
 
 
+def _shortlists(batch: pa.RecordBatch) -> knapsack.Shortlists:
+    return knapsack.Shortlists(
+        batch["shortlist"].value_parent_indices().to_numpy(),
+        *(_entry_field(batch, name) for name in ("slot", "cost", "value")),
+        as_matrix(batch["quotas"]),
+    )
+
+
+def _squad_columns(batch: pa.RecordBatch, squads: np.ndarray) -> dict[str, pa.Array]:
+    """``starters``, ``cost`` and ``value`` for rows of indices into the batch's entries; null for an empty squad."""
+    is_member = squads != knapsack.NOBODY
+    is_empty = ~is_member.any(axis=1)
+    bounds = np.append(0, is_member.sum(axis=1).cumsum()).astype(np.int32)
+    entries = batch["shortlist"].flatten().take(squads[is_member])
+    columns = {"starters": pa.ListArray.from_arrays(bounds, entries, mask=pa.array(is_empty))}
+    for total in ("cost", "value"):
+        amounts = _entry_field(batch, total).take(squads, mode="clip")
+        columns[total] = pa.array(amounts.sum(axis=1, where=is_member), mask=is_empty)
+    return columns
+
+
 def _solve(problems: DataFrame, search: Search, label: str) -> DataFrame:
-    """Spread the problems over the cluster, and turn what ``search`` finds into rows. An empty squad becomes nulls."""
+    """Spread the problems over the cluster, and turn each squad that ``search`` finds into a row."""
+    kept = [column for column in problems.columns if column not in ("shortlist", "budgets")]
 
     def solve_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = knapsack.Shortlists(
-                batch["shortlist"].value_parent_indices().to_numpy(),
-                *(_entry_field(batch, name) for name in ("slot", "cost", "value")),
-                batch["quotas"].flatten().to_numpy().reshape(-1, len(POSITIONS)),
-            )
-            for solved, labels, squads in search(batch, lists):
-                is_member = squads != knapsack.NOBODY
-                is_empty = ~is_member.any(axis=1)
-                bounds = np.append(0, is_member.sum(axis=1).cumsum()).astype(np.int32)
-                entries = batch["shortlist"].flatten().take(squads[is_member])
-                starters = pa.ListArray.from_arrays(bounds, entries, mask=pa.array(is_empty))
-                rows = batch.drop_columns(_PROBLEM_COLUMNS).take(solved).append_column(label, pa.array(labels, "int64"))
-                rows = rows.append_column("starters", starters)
-                for total, amounts in (("cost", lists.cost), ("value", lists.value)):
-                    summed = amounts.take(squads, mode="clip").sum(axis=1, where=is_member)
-                    rows = rows.append_column(total, pa.array(summed, mask=is_empty))
-                yield rows
-
-    kept = [column for column in problems.columns if column not in _PROBLEM_COLUMNS]
+            for solved, labels, squads in search(batch, _shortlists(batch)):
+                carried = {column: batch[column].take(solved) for column in kept}
+                yield pa.record_batch({**carried, label: pa.array(labels, "int64"), **_squad_columns(batch, squads)})
+
     squads = problems.selectExpr(*kept, f"0L AS {label}", "shortlist AS starters", "0L AS cost", "0L AS value")
     spread = problems.repartition(compute_partitions(problems.sparkSession), *kept, F.array_min("budgets"))
     return spread.mapInArrow(solve_batches, squads.schema.toNullable())

@@ -16,11 +16,14 @@ from pyspark.sql import DataFrame
 from dugout.functions.numbers import fixed_point
 from dugout.functions.positions import IS_LIKELY, SLOT, counts_array
 from dugout.operators.ranking import top_per_key
-from dugout.operators.relational import aggregate
+from dugout.operators.relational import aggregate, look_up
 from dugout.rules import LARGEST_QUOTA, OBJECTIVES, POSITIONS
 
 POOL_OBJECTIVE = ["pool_id", "objective"]
 
+# The width of a price band, in hundredths.
+_PRICE_BAND = 2048
+
 # In order of cost, an offer's dominators are the earlier ones that are worth as much. One sweep that remembers the
 # ``depth`` best values so far finds them, without pairing athletes up.
 _SWEEP = """aggregate(
@@ -53,25 +56,30 @@ def offers(candidates: DataFrame, current_round: int, objectives: Sequence[str]
 
 
 def _best_per_price(pool_offers: DataFrame, pool: Sequence[str], deepest: int) -> DataFrame:
-    """The ``deepest`` best offers at each price of a pool and position, numbered in ``price_rank``.
+    """The ``deepest`` best offers at each price of a pool and position, numbered in ``price_rank``."""
+    return top_per_key(pool_offers, [*pool, "slot", "cost"], "value DESC, athlete_id", deepest, "price_rank")
 
-    Map tasks already apply the limit. What is left of a pool depends on how many prices it has, not how many athletes,
-    so it is safe to bring together.
-    """
-    best = top_per_key(pool_offers, [*pool, "slot", "cost"], "value DESC, athlete_id", deepest, "price_rank")
-    return best.repartition(*pool)
+
+def _swept(rows: DataFrame, keys: Sequence[str], by_cost: str) -> DataFrame:
+    """Per key, the ``line`` that is left of the offers which the SQL aggregate ``by_cost`` puts in order."""
+    return aggregate(rows, keys, f"{by_cost} AS by_cost").selectExpr(*keys, f"inline(array({_SWEEP}))").drop("best")
 
 
 def _lines(ranked_offers: DataFrame, pool: Sequence[str], depths: str, carry: Sequence[str]) -> DataFrame:
-    """Each pool and position's ``line`` for the SQL array ``depths``, and each entry's count of ``dominators``."""
+    """Each pool and position's ``line`` for the SQL array ``depths``, and each entry's count of ``dominators``.
+
+    Every price band is swept on its own first. A band holds at most ``depth`` offers per price however large its pool
+    is, and only what survives there is brought together.
+    """
+    keys = [*pool, "slot", "depth"]
     offer = f"struct({', '.join(['athlete_id', 'slot', 'cost', 'value', *carry])}) AS offer"
-    ranked = f"collect_list(struct(cost, price_rank, {offer})) FILTER (WHERE price_rank <= depth)"
-    by_cost = aggregate(
-        ranked_offers.selectExpr("*", f"get({depths}, slot) AS depth"),
-        [*pool, "slot", "depth"],
-        f"sort_array({ranked}).offer AS by_cost",
+    banded = ranked_offers.selectExpr("*", f"get({depths}, slot) AS depth", f"cost DIV {_PRICE_BAND} AS band")
+    bands = _swept(
+        banded.repartition(*pool, "slot", "band"),
+        [*keys, "band"],
+        f"sort_array(collect_list(struct(cost, price_rank, {offer})) FILTER (WHERE price_rank <= depth)).offer",
     )
-    return by_cost.selectExpr(*pool, "slot", f"inline(array({_SWEEP}))").drop("best")
+    return _swept(bands.repartition(*pool), keys, "flatten(sort_array(collect_list(struct(band, line))).line)")
 
 
 def shortlist(
@@ -85,7 +93,7 @@ def requested_shortlists(pool_offers: DataFrame, requests: DataFrame, pool: Sequ
     """The lines that any of a pool's ``requests`` may need, going by their ``quotas``."""
     deepest = ", ".join(f"max(quotas[{slot}])" for slot in range(len(POSITIONS)))
     depths = aggregate(requests, pool, f"array({deepest}) AS depths")
-    return _lines(_best_per_price(pool_offers, pool, LARGEST_QUOTA).join(depths, pool), pool, "depths", ())
+    return _lines(look_up(_best_per_price(pool_offers, pool, LARGEST_QUOTA), depths, pool), pool, "depths", ())
 
 
 def pack(lines: DataFrame, pool: Sequence[str]) -> DataFrame:
