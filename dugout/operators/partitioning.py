@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dugout.session import compute_partitions
+from dugout.session import shuffle_partitions
 
 # A partition is overloaded if it would get this many times its fair share of the rows.
 _OVERLOAD = 2
@@ -22,7 +22,7 @@ def gather(rows: DataFrame, key: str, thin: Callable[[DataFrame], DataFrame]) ->
     evenly spread rows are spared.
     """
     spark = rows.sparkSession
-    most = compute_partitions(spark)
+    most = shuffle_partitions(spark)
     loads = [load for _, load in rows.groupBy(F.pmod(F.hash(key), most)).count().collect()]
     if max(loads, default=0) > _OVERLOAD * sum(loads) / most:
         rows = thin(rows)

@@ -21,6 +21,7 @@ SETTINGS = {
 }
 
 _CONCURRENT_ACTIONS = 4
+_TASKS_PER_CORE = 3
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -28,11 +29,21 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("dugout").config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def compute_partitions(spark: SparkSession) -> int:
-    """How many tasks to use for work that takes more time than its bytes suggest, which Spark would coalesce."""
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The configured width of a shuffle, but at least a task for every core."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def compute_partitions(spark: SparkSession) -> int:
+    """How many tasks to use for work that takes more time than its bytes suggest, which Spark would coalesce.
+
+    A few per core are enough, unless the cluster adds cores as tasks queue up.
+    """
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true":
+        return shuffle_partitions(spark)
+    return min(shuffle_partitions(spark), _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent actions together, so that one's narrow stages don't leave the cluster idle."""
     inherit = inheritable_thread_target(spark)
