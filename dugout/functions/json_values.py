@@ -1,8 +1,4 @@
-"""Typing the leaves of a parsed payload. A value of the wrong type is null, never an error.
-
-Numbers may come in quotes, so the feed schemas declare them as strings. Text and flags are declared as variants,
-which remember whether the JSON held a string, a number or a boolean.
-"""
+"""Typing the leaves of a parsed payload. A value of the wrong type is null, never an error."""
 
 
 def whole_number(leaf: str, kind: str = "BIGINT") -> str:
@@ -10,11 +6,7 @@ def whole_number(leaf: str, kind: str = "BIGINT") -> str:
     return f"coalesce(try_cast({leaf} AS {kind}), try_cast(regexp_replace({leaf}, '[.]0+$', '') AS {kind}))"
 
 
-def text(leaf: str) -> str:
-    return f"IF(schema_of_variant({leaf}) = 'STRING', CAST({leaf} AS STRING), NULL)"
-
-
 def flag(leaf: str) -> str:
-    """1 or 0, from a JSON boolean or from those two numbers."""
+    """1 or 0, from a variant that holds a JSON boolean or one of those two numbers."""
     return f"""IF(schema_of_variant({leaf}) = 'BOOLEAN', CAST({leaf} AS INT),
                   CASE try_cast({leaf} AS DOUBLE) WHEN 1 THEN 1 WHEN 0 THEN 0 END)"""

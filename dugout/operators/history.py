@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from dugout.functions.json_values import flag, text, whole_number
+from dugout.functions.json_values import flag, whole_number
 from dugout.functions.numbers import number, threshold
 from dugout.functions.positions import NOT_A_COACH
 from dugout.sources.payloads import newest_histories
@@ -39,7 +39,7 @@ def history_rounds(histories: DataFrame, current_round: int) -> DataFrame:
     )
     return opening.selectExpr(
         "* EXCEPT (element, price, mpv)",
-        f"{text('element.status_pre')} AS status",
+        "element.status_pre AS status",
         f"{flag('element.entrou_em_campo')} AS played",
         f"{number('element.pontos.num')} AS points",
         f"{number('price')} AS price_open",

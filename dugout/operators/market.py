@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from dugout.functions.json_values import text, whole_number
+from dugout.functions.json_values import whole_number
 from dugout.operators.ranking import first_per_key
 from dugout.operators.relational import aggregate
 from dugout.sources.payloads import MARKET, NEWEST_PAYLOAD, newest_usable, usable
@@ -20,7 +20,7 @@ IS_UNRESOLVED = " OR ".join(f"bad_{kind}" for kind in LOOKUPS)
 def _entries(kind: str) -> str:
     """A payload's entries of one kind, sorted so that the first with an id has its smallest non-null label."""
     member, label, _ = LOOKUPS[kind]
-    label = text(f"entry.{label}")
+    label = f"entry.{label}"
     return f"""sort_array(transform(map_values(body.{member}), entry ->
         struct({whole_number("entry.id")} AS lookup_id, {label} IS NULL AS unlabelled, {label} AS label)))"""
 
@@ -43,7 +43,7 @@ def _listings(markets: DataFrame) -> DataFrame:
         "payload_id",
         "fetched_at",
         "element",
-        f"{text('listing.apelido')} AS nickname",
+        "listing.apelido AS nickname",
         *LOOKUP_IDS,
         *(f"element_at({kind}_entries, {found[kind]}).label AS {kind}" for kind in LOOKUPS),
         *(f"{found[kind]} IS NULL AS bad_{kind}" for kind in LOOKUPS),

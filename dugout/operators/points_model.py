@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from dugout.functions.numbers import among, tenth
+from dugout.functions.once import once
 from dugout.operators.least_squares import Summary, prediction, summarize, weights_literal
 from dugout.rules import POSITIONS, SCOUT_COLUMNS, Season
 from dugout.sources.tables import small_table
@@ -111,8 +112,7 @@ class PointsModel:
 
 def with_predictions(rows: DataFrame) -> DataFrame:
     """Replace each row's ``weights`` by ``predicted_raw``, in points, and ``predicted``, to one decimal."""
-    # The generator keeps the long sum out of later expressions, whose code would grow too large to be compiled.
-    scored = rows.selectExpr("* EXCEPT (weights)", f"explode(array({prediction(FILLED_FEATURES)})) AS predicted_raw")
+    scored = rows.selectExpr("* EXCEPT (weights)", f"{once(prediction(FILLED_FEATURES))} AS predicted_raw")
     return scored.selectExpr("*", f"{tenth('predicted_raw')} AS predicted")
 
 

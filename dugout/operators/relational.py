@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dugout.functions.once import fields_once
+
 
 def aggregate(rows: DataFrame, keys: Sequence[str], *measures: str) -> DataFrame:
     """One row per key with the given SQL ``measures``."""
@@ -25,7 +27,7 @@ def look_up(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str =
     summary's keys through a generator hides that.
     """
     names = ", ".join(keys)
-    return rows.join(summary.selectExpr(f"* EXCEPT ({names})", f"inline(array(struct({names})))"), list(keys), how)
+    return rows.join(summary.selectExpr(f"* EXCEPT ({names})", fields_once(f"struct({names})")), list(keys), how)
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:

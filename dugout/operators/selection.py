@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dugout.functions.numbers import fixed_point
+from dugout.functions.once import once
 from dugout.functions.positions import counts_array, formation_numbers, quotas
 from dugout.operators import knapsack
 from dugout.operators.relational import aggregate, look_up
 from dugout.operators.shortlist import pack, requested_shortlists
 from dugout.operators.vectors import as_matrix
-from dugout.rules import DEFAULT_BUDGET, DEFAULT_FORMATION, DEFAULT_OBJECTIVE, POSITIONS
+from dugout.rules import DEFAULT_BUDGET, DEFAULT_FORMATION, DEFAULT_OBJECTIVE
 from dugout.session import compute_partitions
 
 # More than any squad can cost, in hundredths.
@@ -38,8 +39,7 @@ def budget_units(budget: str) -> str:
 def requests(scenarios: DataFrame) -> DataFrame:
     """Each scenario once, with defaults filled in, ``budget`` in hundredths and ``quotas`` (null if invalid)."""
     numbers = formation_numbers(f"coalesce(formation, '{DEFAULT_FORMATION}')")
-    # Behind a generator the text is parsed once, not again by every filter on the quotas.
-    parsed = scenarios.distinct().selectExpr("* EXCEPT (formation)", f"explode(array({numbers})) AS numbers")
+    parsed = scenarios.distinct().selectExpr("* EXCEPT (formation)", f"{once(numbers)} AS numbers")
     return parsed.selectExpr(
         "* EXCEPT (numbers, budget, objective)",
         f"coalesce(objective, '{DEFAULT_OBJECTIVE}') AS objective",

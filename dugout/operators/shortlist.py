@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from dugout.functions.numbers import fixed_point
+from dugout.functions.once import fields_once
 from dugout.functions.positions import IS_LIKELY, SLOT, counts_array
 from dugout.operators.ranking import top_per_key
 from dugout.operators.relational import aggregate, look_up
@@ -62,7 +63,7 @@ def _best_per_price(pool_offers: DataFrame, pool: Sequence[str], deepest: int) -
 
 def _swept(rows: DataFrame, keys: Sequence[str], by_cost: str) -> DataFrame:
     """Per key, the ``line`` that is left of the offers which the SQL aggregate ``by_cost`` puts in order."""
-    return aggregate(rows, keys, f"{by_cost} AS by_cost").selectExpr(*keys, f"inline(array({_SWEEP}))").drop("best")
+    return aggregate(rows, keys, f"{by_cost} AS by_cost").selectExpr(*keys, fields_once(_SWEEP)).drop("best")
 
 
 def _lines(ranked_offers: DataFrame, pool: Sequence[str], depths: str, carry: Sequence[str]) -> DataFrame:

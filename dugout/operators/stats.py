@@ -26,15 +26,16 @@ def newest_reports(reports: DataFrame) -> DataFrame:
     return first_per_key(reports, ATHLETE_ROUND, NEWEST_REPORT)
 
 
-def latest_stats(round_stats: DataFrame) -> DataFrame:
-    """The newest report on each athlete and round, partitioned by athlete, with the threshold as ``mpv_open``."""
+def newest_by_athlete(reports: DataFrame) -> DataFrame:
+    """The rows of ``newest_reports``, partitioned by athlete and sorted by round. Counts the input when called."""
     newer = f"lag(round_id) OVER (PARTITION BY athlete_id ORDER BY round_id, {NEWEST_REPORT})"
-    return (
-        gather(round_stats, "athlete_id", thin=newest_reports)
-        .selectExpr("*", f"{newer} <=> round_id AS is_replaced")
-        .where("NOT is_replaced")
-        .selectExpr("* EXCEPT (mpv, is_replaced)", f"{threshold('mpv')} AS mpv_open")
-    )
+    gathered = gather(reports, "athlete_id", thin=newest_reports)
+    return gathered.selectExpr("*", f"{newer} <=> round_id AS is_replaced").where("NOT is_replaced").drop("is_replaced")
+
+
+def latest_stats(round_stats: DataFrame) -> DataFrame:
+    """Each athlete's stats, with the threshold read as the number ``mpv_open``."""
+    return newest_by_athlete(round_stats).selectExpr("* EXCEPT (mpv)", f"{threshold('mpv')} AS mpv_open")
 
 
 def event_weights(scout_weights: DataFrame) -> dict[str, float]:

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from dugout.functions.numbers import number
+from dugout.functions.once import fields_once
 from dugout.functions.positions import NOT_A_COACH
 from dugout.operators import market
 from dugout.operators.fixtures import fixtures_from_feed
@@ -136,17 +137,15 @@ def history_refetch_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_gaps(spark: SparkSession, data_dir: str, season: Season = SEASON) -> DataFrame:
     """The histories with missing, repeated or stray rounds, any of which shifts a mean taken over rows."""
-    histories = payloads.newest_usable(Tables(spark, data_dir)["history_payloads"], HISTORY)
+    histories = payloads.newest_histories(Tables(spark, data_dir)["history_payloads"])
     played = f"array_remove(sequence(0, {season.last_played}), 0)"
+    audit = f"""struct(
+        size(listed) AS entries,
+        array_except({played}, listed) AS missing_rounds,
+        filter({played}, r -> size(listed) - size(array_remove(listed, r)) > 1) AS repeated_rounds,
+        size(filter(listed, r -> r IS NULL OR r NOT BETWEEN 1 AND {season.last_played})) AS stray_entries)"""
     audited = histories.selectExpr("*", f"{LISTED_ROUNDS} AS listed").selectExpr(
-        "athlete_id",
-        "league_id",
-        "payload_id",
-        f"""inline(array(struct(
-            size(listed) AS entries,
-            array_except({played}, listed) AS missing_rounds,
-            filter({played}, r -> size(listed) - size(array_remove(listed, r)) > 1) AS repeated_rounds,
-            size(filter(listed, r -> r IS NULL OR r NOT BETWEEN 1 AND {season.last_played})) AS stray_entries)))""",
+        "athlete_id", "league_id", "payload_id", fields_once(audit)
     )
     return audited.where("size(missing_rounds) + size(repeated_rounds) + stray_entries > 0")
 

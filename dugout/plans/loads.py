@@ -10,7 +10,7 @@ from dugout.functions.numbers import among
 from dugout.functions.windows import following
 from dugout.operators.ranking import first_per_key
 from dugout.operators.relational import aggregate, stack
-from dugout.operators.stats import ATHLETE_ROUND, NEWEST_REPORT, newest_reports, with_form
+from dugout.operators.stats import ATHLETE_ROUND, NEWEST_REPORT, newest_by_athlete, newest_reports, with_form
 from dugout.rules import SEASON, Season
 from dugout.session import concurrently
 from dugout.sources.scratch import materialize, materialize_as_table, scratch_folder
@@ -62,14 +62,13 @@ def round_stats_upsert(spark: SparkSession, data_dir: str, output_dir: str | Non
     return table.read().selectExpr(*ATHLETE_ROUND, "* EXCEPT (athlete_id, round_id, scouts)")
 
 
-def _form_rows(reports: DataFrame) -> DataFrame:
-    stats = newest_reports(reports.select(*_FORM_INPUTS))
-    return with_form(stats).selectExpr("*", f"{following('price_open')} AS price_close")
+def _form_rows(stats: DataFrame) -> DataFrame:
+    return with_form(stats.select(*_FORM_INPUTS)).selectExpr("*", f"{following('price_open')} AS price_close")
 
 
 def write_form_snapshot(reports: DataFrame, path: str, as_of_round: int) -> DataFrame:
     """Store the form table as it could be known before ``as_of_round`` was played, replacing that round's snapshot."""
-    known = reports.where(f"load_week < {as_of_round} AND round_id <= {as_of_round}")
+    known = newest_by_athlete(reports.where(f"load_week < {as_of_round} AND round_id <= {as_of_round}"))
     rows = _form_rows(known).select(*ATHLETE_ROUND, "record_id", "points", "price_open", "price_close", "points_mean")
     stored = snapshot(reports.sparkSession, path, as_of_round).replace(rows)
     return stored.selectExpr(f"{as_of_round} AS as_of_round", "*")
@@ -104,7 +103,7 @@ def refresh_form(table: StoredTable, new_reports: DataFrame) -> DataFrame:
     stored = table.read(matching=new_reports.select("athlete_id"))
     old = stored.selectExpr(*ATHLETE_ROUND, "struct(record_id, points_mean, price_close) AS old")
     changes = materialize(
-        _form_rows(stack([stored, new_reports]))
+        _form_rows(newest_reports(stack([stored, new_reports])))
         .join(old, ATHLETE_ROUND, "left")
         .where(f"record_id IS DISTINCT FROM old.record_id OR {moved('points_mean')} OR {moved('price_close')}")
         .selectExpr("* EXCEPT (old)", "IF(old IS NULL, 'insert', 'update') AS change")
@@ -124,5 +123,5 @@ def incremental_form_refresh(
     reports = Tables(spark, data_dir)["round_stats"]
     table = form_table(spark, output_dir or scratch_folder(spark, "form"))
     if table.last_write() is None:
-        table.replace(_form_rows(reports.where(f"load_week < {season.last_played}")))
+        table.replace(_form_rows(newest_by_athlete(reports.where(f"load_week < {season.last_played}"))))
     return refresh_form(table, reports.where(f"load_week >= {season.last_played}"))

@@ -1,13 +1,16 @@
 """Landed JSON responses: the three feeds, what makes a payload usable, and parsing by the declared schemas.
 
-``from_json`` is fast, but gives up on a whole list if one element has the wrong type. The few payloads that it reports
-as corrupt are parsed again as variants, whose cast turns such an element into a null and keeps its siblings.
+In a usable payload, a value of the wrong type reads as null and spoils nothing around it. Numbers may come in quotes,
+so the schemas declare them as strings and ``dugout.functions`` types them.
 """
 
+import re
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from dugout.functions.once import fields_once, once
 from dugout.operators.partitioning import gather
 from dugout.operators.ranking import first_per_key
 
@@ -16,12 +19,17 @@ NEWEST_PAYLOAD = "fetched_at DESC, payload_id DESC"
 
 @dataclass(frozen=True)
 class Feed:
-    """A kind of response: the columns that say what was asked for, the list it must hold, and its JSON schema."""
+    """A kind of response.
+
+    ``request`` names the columns that say what was asked for, and ``items`` the list that a usable payload must hold.
+    ``schema`` gives the type of each top-level member. ``texts`` are the members, at any depth, that must be strings.
+    """
 
     name: str
     request: tuple[str, ...]
     items: str
-    schema: str
+    schema: Mapping[str, str]
+    texts: tuple[str, ...] = ()
 
     @property
     def table(self) -> str:
@@ -32,29 +40,33 @@ MARKET = Feed(
     "market",
     request=("division_id",),
     items="atletas",
-    schema="""STRUCT<
-        clubes: MAP<STRING, STRUCT<id: STRING, nome_fantasia: VARIANT>>,
-        posicoes: MAP<STRING, STRUCT<id: STRING, nome: VARIANT>>,
-        status: MAP<STRING, STRUCT<id: STRING, nome: VARIANT>>,
-        atletas: ARRAY<STRUCT<
-            atleta_id: STRING, apelido: VARIANT, clube_id: STRING, posicao_id: STRING, status_id: STRING>>>""",
+    schema={
+        "clubes": "MAP<STRING, STRUCT<id: STRING, nome_fantasia: STRING>>",
+        "posicoes": "MAP<STRING, STRUCT<id: STRING, nome: STRING>>",
+        "status": "MAP<STRING, STRUCT<id: STRING, nome: STRING>>",
+        "atletas": """ARRAY<STRUCT<
+            atleta_id: STRING, apelido: STRING, clube_id: STRING, posicao_id: STRING, status_id: STRING>>""",
+    },
+    texts=("nome_fantasia", "nome", "apelido"),
 )
 MATCH = Feed(
     "match",
     request=("division_id", "round_id"),
     items="partidas",
-    schema="STRUCT<partidas: ARRAY<STRUCT<clube_casa_id: STRING, clube_visitante_id: STRING>>>",
+    schema={"partidas": "ARRAY<STRUCT<clube_casa_id: STRING, clube_visitante_id: STRING>>"},
 )
 HISTORY = Feed(
     "history",
     request=("athlete_id",),
     items="rodadas",
-    schema="""STRUCT<
-        preco: STRING,
-        mpv: STRING,
-        rodadas: ARRAY<STRUCT<
-            rodada: STRING, status_pre: VARIANT, entrou_em_campo: VARIANT, mpv: STRING,
-            preco: STRUCT<open: STRING>, pontos: STRUCT<num: STRING>, scouts: MAP<STRING, STRING>>>>""",
+    schema={
+        "preco": "STRING",
+        "mpv": "STRING",
+        "rodadas": """ARRAY<STRUCT<
+            rodada: STRING, status_pre: STRING, entrou_em_campo: VARIANT, mpv: STRING,
+            preco: STRUCT<open: STRING>, pontos: STRUCT<num: STRING>, scouts: MAP<STRING, STRING>>>""",
+    },
+    texts=("status_pre",),
 )
 FEEDS = (MARKET, MATCH, HISTORY)
 
@@ -62,23 +74,47 @@ _STRICT_JSON = """map('columnNameOfCorruptRecord', 'corrupt',
                       'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"""
 
 
-def _with_body(payloads: DataFrame, schema: str) -> DataFrame:
+def _pair(text: str) -> str:
+    """Spark stops reading after the first JSON value. Wrapping a payload in a list of two exposes any trailing text."""
+    return f"""concat('{{"pair":[', {text}, ',null]}}')"""
+
+
+def _parse_pair(text: str, schema: Mapping[str, str]) -> str:
+    members = ", ".join(f"{name}: {kind}" for name, kind in schema.items())
+    return f"from_json({_pair(text)}, 'pair ARRAY<STRUCT<{members}>>, corrupt STRING', {_STRICT_JSON})"
+
+
+def _parse_pair_by_element(text: str, schema: Mapping[str, str]) -> str:
+    """Parse each element of the top-level lists and maps on its own, so that a bad one is null by itself."""
+    shallow, members = {}, []
+    for name, kind in schema.items():
+        shallow[name], member = kind, f"raw.{name}"
+        if collection := re.fullmatch("(ARRAY<|MAP<STRING, )(.*)>", kind, re.DOTALL):
+            each = f"transform({member}, item" if kind.startswith("ARRAY") else f"transform_values({member}, (_, item)"
+            shallow[name], member = f"{collection[1]}STRING>", f"{each} -> from_json(item, '{collection[2]}'))"
+        members.append(f"{member} AS {name}")
+    body = f"IF(raw IS NULL, NULL, struct({', '.join(members)}))"
+    is_well_formed = f"try_parse_json({_pair('payload')}) IS NOT NULL"
+    return f"IF({is_well_formed}, transform({_parse_pair(text, shallow)}.pair, raw -> {body}), NULL)"
+
+
+def _with_body(payloads: DataFrame, schema: Mapping[str, str], texts: tuple[str, ...] = ()) -> DataFrame:
     """Add ``body``: the payload read by ``schema``, or null unless it is exactly one well-formed JSON object."""
-    # Spark stops reading after the first JSON value. Wrapping the payload in a list of two exposes any trailing text.
-    wrapped = """concat('{"pair":[', payload, ',null]}')"""
-    parsed = f"from_json({wrapped}, 'pair ARRAY<{schema}>, corrupt STRING', {_STRICT_JSON})"
-    pair = f"IF(corrupt IS NULL, pair, try_variant_get(try_parse_json({wrapped}), '$.pair', 'ARRAY<{schema}>'))"
-    # Filters cannot be pushed through a generator, so the text is parsed once however many tests follow.
+    # A string field takes any JSON value, so a text member that holds something else first loses its name. Variants
+    # could tell the types apart, but Spark decodes their text in the JVM's default charset, which can garble accents.
+    text = rf"""regexp_replace(payload, r'"(?:{"|".join(texts)})"(?=\s*:\s*[^"\s])', '""')""" if texts else "payload"
+    # One bad element makes from_json give up on its whole list, so the few payloads it calls corrupt are read again.
+    salvaged = f"IF(corrupt IS NULL, pair, {_parse_pair_by_element(text, schema)})"
     return (
-        payloads.selectExpr("*", f"inline(array({parsed}))")
-        .selectExpr("* EXCEPT (pair, corrupt)", f"explode(array({pair})) AS pair")
+        payloads.selectExpr("*", fields_once(_parse_pair(text, schema)))
+        .selectExpr("* EXCEPT (pair, corrupt)", f"{once(salvaged)} AS pair")
         .selectExpr("* EXCEPT (pair)", "IF(size(pair) = 2, pair[0], NULL) AS body")
     )
 
 
 def with_reason(payloads: DataFrame, feed: Feed) -> DataFrame:
     """Add ``reason``: why the payload is unusable, or null for a JSON object that holds the feed's list."""
-    return _with_body(payloads, f"STRUCT<{feed.items}: ARRAY<STRUCT<>>>").selectExpr(
+    return _with_body(payloads, {feed.items: "ARRAY<STRUCT<>>"}).selectExpr(
         "* EXCEPT (body)",
         rf"""CASE WHEN body IS NOT NULL THEN IF(body.{feed.items} IS NULL, 'missing_list', NULL)
                   WHEN payload RLIKE r'[^ \t\r\n]' THEN 'not_an_object'
@@ -88,7 +124,7 @@ def with_reason(payloads: DataFrame, feed: Feed) -> DataFrame:
 
 def usable(payloads: DataFrame, feed: Feed) -> DataFrame:
     """Every usable row, with the text replaced by the parsed ``body``."""
-    return _with_body(payloads, feed.schema).where(f"body.{feed.items} IS NOT NULL").drop("payload")
+    return _with_body(payloads, feed.schema, feed.texts).where(f"body.{feed.items} IS NOT NULL").drop("payload")
 
 
 def _usable_texts(payloads: DataFrame, feed: Feed) -> DataFrame:
@@ -101,7 +137,7 @@ def newest_usable(payloads: DataFrame, feed: Feed) -> DataFrame:
     Texts are only checked before they are ranked. They are smaller to shuffle than bodies, and losers need no parsing.
     """
     newest = first_per_key(_usable_texts(payloads, feed), feed.request, NEWEST_PAYLOAD)
-    return _with_body(newest, feed.schema).drop("payload")
+    return _with_body(newest, feed.schema, feed.texts).drop("payload")
 
 
 def newest_histories(history_payloads: DataFrame) -> DataFrame:

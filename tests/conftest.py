@@ -15,6 +15,8 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            # Results must not depend on the JVM's default charset, which is often ASCII on a cluster.
+            "spark.driver.extraJavaOptions": "-Dfile.encoding=US-ASCII",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
         }

@@ -1,10 +1,14 @@
 """Awkward payloads. All of them, including the deliberately broken ones, are made up for these tests."""
 
+import json
 import logging
+from random import Random
 
 from dugout.plans import feeds
 from dugout.rules import Season
+from dugout.sources import payloads
 from dugout.sources.storage import StoredTable
+from dugout.sources.tables import Tables
 from tests.support import assert_same, at, history_round, listing, market_body, payload, values
 
 
@@ -16,6 +20,8 @@ def test_every_payload_is_accepted_or_rejected_for_the_first_reason(spark, table
         "<html>503</html>": "not_an_object",
         '{"rodadas": [': "not_an_object",
         '[{"rodadas": []}]': "not_an_object",
+        '{"preco": tru, "rodadas": []}': "not_an_object",
+        '{"rodadas": [{"rodada": 1,}]}': "not_an_object",
         "null": "not_an_object",
         "{'rodadas': []}": "not_an_object",
         '{"rodadas": []} trailing': "not_an_object",
@@ -34,7 +40,30 @@ def test_every_payload_is_accepted_or_rejected_for_the_first_reason(spark, table
     feeds.payload_quarantine(spark, data_dir, output_dir)
     rejected = values(feeds.payload_quarantine(spark, data_dir, output_dir), "payload_id", "payload", "reason")
     assert rejected == [(number, *row) for number, row in enumerate(reasons.items()) if row[1]]
-    assert values(StoredTable(spark, f"{output_dir}/accepted/history").read(), "payload_id") == [16, 17]
+    accepted = values(StoredTable(spark, f"{output_dir}/accepted/history").read(), "payload")
+    assert accepted == sorted(text for text, reason in reasons.items() if reason is None)
+
+
+def test_randomly_damaged_payloads_are_judged_as_python_judges_them(spark, tables):
+    def rounds_in(text):
+        try:
+            listed = json.loads(text)["rodadas"]
+        except (ValueError, KeyError, TypeError):
+            return None
+        return len(listed) if isinstance(listed, list) else None
+
+    rounds = [history_round(1, -2.5, 10, scouts={"G": 1}), history_round(2, None, 1e-7)]
+    intact, random, texts = json.dumps({"extra": [{}, "é"], "rodadas": rounds, "mpv": "-"}), Random(1), []
+    for _ in range(5000):
+        start = random.randrange(len(intact) + 1)
+        patch = "".join(random.choices('{}[]",:\\ \n01.-ex', k=random.randrange(3)))
+        texts.append(intact[:start] + patch + intact[start + random.choice([0, 1, 1, 2, 20]) :])
+    rows = [payload(text, payload_id=number) for number, text in enumerate(texts)]
+    landed = Tables(spark, tables(history_payloads=rows))["history_payloads"]
+    expected = [(number, rounds_in(text)) for number, text in enumerate(texts) if rounds_in(text) is not None]
+    assert values(payloads.accepted(landed, payloads.HISTORY), "payload_id") == [number for number, _ in expected]
+    parsed = payloads.usable(landed, payloads.HISTORY).selectExpr("payload_id", "size(body.rodadas) AS rounds")
+    assert values(parsed, "payload_id", "rounds") == expected
 
 
 def test_only_a_newer_answer_to_the_same_request_recovers(spark, tables):
@@ -64,6 +93,9 @@ def test_roster_takes_the_last_listing_and_resolves_it_by_inner_id(spark, tables
         listing(2, clube_id=20),
         listing(3, clube_id="11.0", apelido=7),
         listing(4, status_id=True),
+        listing(6, apelido='{"apelido": 7} 🧤'),
+        listing(7, apelido="10"),
+        listing(8, apelido={"nome": ["x"]}),
         listing(None),
         listing(1.5),
         "no listing",
@@ -76,7 +108,13 @@ def test_roster_takes_the_last_listing_and_resolves_it_by_inner_id(spark, tables
     ]
     data_dir = tables(market_payloads=rows)
     roster = values(feeds.market_roster(spark, data_dir), "athlete_id", "nickname", "club", "position")
-    assert roster == [(1, " last\n", "Zebra", "Meia"), (3, None, None, "Meia")]
+    assert roster == [
+        (1, " last\n", "Zebra", "Meia"),
+        (3, None, None, "Meia"),
+        (6, '{"apelido": 7} 🧤', "Zebra", "Meia"),
+        (7, "10", "Zebra", "Meia"),
+        (8, None, "Zebra", "Meia"),
+    ]
     dropped = values(feeds.dropped_listings(spark, data_dir), "athlete_id", "bad_club", "bad_position", "bad_status")
     assert dropped == [(2, True, False, False), (4, False, False, True), (5, True, True, True)]
 
