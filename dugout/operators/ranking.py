@@ -1,7 +1,8 @@
 """Keeping the first rows of each key.
 
 Spark applies a literal limit on ``row_number`` inside every map task before it shuffles (a partial window group
-limit). So a key that holds a third of a table sends only ``limit`` rows per task to its reducer.
+limit). So a key that holds a third of a table sends only ``limit`` rows per task to its reducer. That goes for
+limits up to ``spark.sql.optimizer.windowGroupLimitThreshold``, which is 1000 by default.
 """
 
 from collections.abc import Sequence

@@ -54,8 +54,10 @@ def _solve_blocks(state: DataFrame, penalty: float) -> DataFrame:
         for _ in range(_MOST_PASSES):
             leak = (leaked - np.bincount(opponent, attack - before)[opponent]) / (against + penalty)
             attack, last = (np.bincount(club, excess - leak) / (played + penalty))[club], attack
-            if np.abs(attack - last).max() < _SETTLED / 1000:
+            if np.abs(attack - last).max() < _SETTLED / 1000 * (1 + np.abs(excess).max() + np.abs(leak).max()):
                 break
+        else:
+            raise RuntimeError(f"a penalty of {penalty} is too small for the ratings to settle")
         shares_opponents = (np.bincount(opponent)[opponent] < against).any()
         moved = np.abs(attack - before) / (1 + np.abs(attack)) if shares_opponents else pa.nulls(len(club), "double")
         return pa.table({**{name: block[name] for name in _STATE}, "attack": attack, "moved": moved})

@@ -16,8 +16,9 @@ from dugout.operators.ranking import top_per_key
 from dugout.operators.relational import aggregate
 from dugout.operators.vectors import as_matrix, by_axis
 
-# Starting centres come from this many distinct profiles per position, which saves most of the passes over all rows.
-SEED_PROFILES = 4000
+# Starting centres come from a few draws of distinct profiles per position, which saves most of the passes over all
+# rows. One draw is as large as Spark limits on the map side.
+SEED_PROFILES, _SEED_DRAWS = 1000, 4
 
 _SEED_PASSES = 100
 _MOST_PASSES = 200
@@ -34,8 +35,8 @@ def _seed(profiles: DataFrame, groups: int, seed_profiles: int) -> Centres:
     """Up to ``groups`` starting centres per position, by k-means++ on distinct profiles drawn by their hash."""
 
     def centres_of(drawn: pa.Table) -> pa.Table:
-        points, random = as_matrix(drawn.sort_by("place")["profile"]), np.random.default_rng(0)
-        centres = points[:1]
+        points, random = np.unique(as_matrix(drawn["profile"]), axis=0), np.random.default_rng(0)
+        centres = random.choice(points, 1)
         while len(centres) < min(groups, len(points)):
             gaps = _distances(points, centres).min(axis=0) ** 2
             centres = np.vstack([centres, points[random.choice(len(points), p=gaps / gaps.sum())]])
@@ -47,7 +48,8 @@ def _seed(profiles: DataFrame, groups: int, seed_profiles: int) -> Centres:
             centres = means
         return pa.table({"slot": drawn["slot"][:1], "centres": [centres.tolist()]})
 
-    drawn = top_per_key(profiles.select("slot", "profile").distinct(), ["slot"], "xxhash64(profile)", seed_profiles)
+    distinct = profiles.select("slot", "profile").distinct()
+    drawn = top_per_key(distinct, ["slot", f"pmod(hash(profile), {_SEED_DRAWS})"], "xxhash64(profile)", seed_profiles)
     return dict(drawn.groupBy("slot").applyInArrow(centres_of, "slot INT, centres ARRAY<ARRAY<DOUBLE>>").collect())
 
 

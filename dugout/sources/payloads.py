@@ -102,7 +102,8 @@ def _with_body(payloads: DataFrame, schema: Mapping[str, str], texts: tuple[str,
     """Add ``body``: the payload read by ``schema``, or null unless it is exactly one well-formed JSON object."""
     # A string field takes any JSON value, so a text member that holds something else first loses its name. Variants
     # could tell the types apart, but Spark decodes their text in the JVM's default charset, which can garble accents.
-    text = rf"""regexp_replace(payload, r'"(?:{"|".join(texts)})"(?=\s*:\s*[^"\s])', '""')""" if texts else "payload"
+    not_text = "|".join(rf'"{name}"(?=\s*:\s*[^"\s])' for name in texts)
+    text = f"""regexp_replace(payload, r'{not_text}', '""')""" if texts else "payload"
     # One bad element makes from_json give up on its whole list, so the few payloads it calls corrupt are read again.
     salvaged = f"IF(corrupt IS NULL, pair, {_parse_pair_by_element(text, schema)})"
     return (
