@@ -76,6 +76,17 @@ def test_scoring_reuses_the_saved_model(spark, in_three_deliveries, small_dir, o
     assert len(list(saved_model(spark, output_dir).writes())) == 1
 
 
+def test_a_backlog_is_worked_off_in_batches_and_the_table_folded(spark, small_dir, tables, output_dir, monkeypatch):
+    monkeypatch.setattr("dugout.sources.tables._BATCH_BYTES_PER_CORE", 1)
+    monkeypatch.setattr("dugout.sources.storage._UPSERTS_BEFORE_REWRITE", 2)
+    data_dir = tables()
+    for part in shuffled_parts(duck(small_dir, "FROM round_stats"), 4):
+        land(data_dir, "round_stats", part)
+    form = reports.stream_athlete_form(spark, data_dir, output_dir)
+    assert_same(form, duck(small_dir, reports_sql.STREAM_ATHLETE_FORM))
+    assert sum(write.is_full for write in StoredTable(spark, f"{output_dir}/form").writes()) == 2
+
+
 def test_a_newer_history_removes_the_rounds_it_lacks(spark, tables, output_dir):
     def rounds_after(hours, *rounds):
         landed = payload({"rodadas": [history_round(round_id, 1, 1) for round_id in rounds]}, hours)
