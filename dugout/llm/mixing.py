@@ -20,10 +20,8 @@ from dugout.sources.scratch import materialize_as_table
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _MAX_ITERATIONS = 100
-_TOLERANCE = 1e-5
-
-# How much of a source's missing words each rounding pass may add. The last may overshoot by as much as is missing.
-_ALLOWANCES = (1, 1, 1, 2)
+_TOLERANCE = 1e-4
+_FILLING_PASSES = 3
 
 
 def source_names(docs: DataFrame, source: str = "source", max_sources: int = 100_000) -> list[str | None]:
@@ -78,10 +76,11 @@ def _rounded(rows: DataFrame, rate: Column, targets: Sequence[float]) -> Column:
     """Whole copies: the rate rounded down, plus one for documents in order of priority until the target is met.
 
     Priorities are those of Pareto sampling (Rosén, 1997), so a document is rounded up with about the chance of its
-    rate's fraction. Later passes fill what is still missing with documents small enough to fit.
+    rate's fraction. Later passes fill what is still missing with documents small enough to fit. The last takes the
+    smallest first, and may overshoot by as much as is missing.
     """
     fraction, draw = rate - F.floor(rate), F.col("draw")
-    priority = draw * (1 - fraction) / (draw * (1 - fraction) + fraction * (1 - draw))
+    pareto = draw * (1 - fraction) / (draw * (1 - fraction) + fraction * (1 - draw))
     can_rise = (fraction > 0) & (F.col("size") > 0)
     missing, bins = list(targets), 1
     certain = rows.groupBy("source_no").agg(F.sum(F.floor(rate) * F.col("size")), F.count("*"))
@@ -90,11 +89,12 @@ def _rounded(rows: DataFrame, rate: Column, targets: Sequence[float]) -> Column:
         bins = max(bins, math.isqrt(count))
 
     raised = F.lit(False)
-    for allowance in _ALLOWANCES:
+    for allowance in [1] * _FILLING_PASSES + [2]:
         room = [allowance * gap if gap > _TOLERANCE * target else 0 for gap, target in zip(missing, targets)]
         if not any(room):
             break
         eligible = can_rise & (F.col("size") <= _of_source(room))
+        priority = pareto if allowance == 1 else F.try_divide(F.col("size") - draw, _of_source(room))
         waiting = rows.where(eligible & ~raised).select("source_no", "size", priority.alias("priority"))
         cut_offs = [0.0] * len(targets)
         for at, cut_off, words in _cut_offs(waiting, room, bins):

@@ -16,8 +16,10 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dugout.llm.texts import blocks, offsets_of, ranges, share, valid_text
+from dugout.llm.ragged import cut_runs, offsets_of
+from dugout.llm.texts import blocks, valid_text
 from dugout.llm.tokens import TokenEncoder
+from dugout.llm.training import share
 from dugout.operators.relational import aggregate
 
 _PIECE_COLUMNS = "piece INT, start BIGINT, length BIGINT, ids BINARY, sequence_id BIGINT, offset BIGINT"
@@ -30,8 +32,8 @@ _DOCUMENTS_PER_TASK = 4000
 class OpenBins:
     """At most ``limit`` open bins, numbered from ``first_id`` in the order in which they open.
 
-    Bit ``n`` of one integer says whether some open bin has exactly ``n`` places free. So the best fit for an item is the
-    lowest set bit at or above its length, and the fullest bin is the lowest set bit of all.
+    Bit ``n`` of one integer says whether some open bin has exactly ``n`` places free. So the best fit for an item is
+    the lowest set bit at or above its length, and the fullest bin is the lowest set bit of all.
     """
 
     def __init__(self, capacity: int, limit: int, first_id: int = 0):
@@ -76,16 +78,14 @@ def _pack(
     bins = OpenBins(capacity, open_bins, TaskContext.get().partitionId() * _SEQUENCES_PER_TASK)
     for docs in (batch[block] for batch in batches for block in blocks(batch["text"])):
         ids, offsets = encoder.value.encode(docs["text"])
-        ids, sizes = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
-        counts = -(-sizes // capacity)
-        owners, pieces = np.repeat(np.arange(len(docs)), counts), ranges(np.zeros_like(counts), counts)
-        lengths = np.minimum(capacity, sizes[owners] - pieces * capacity)
+        ids = np.insert(ids, offsets[1:], end_id)
+        owners, starts, lengths = cut_runs(np.diff(offsets) + 1, capacity)
         sequence_ids, places = zip(*map(bins.place, lengths.tolist()))
         yield pa.record_batch(
             {
                 "doc_id": docs["doc_id"].take(owners),
-                "piece": pieces.astype(np.int32),
-                "start": pieces * capacity,
+                "piece": (starts // capacity).astype(np.int32),
+                "start": starts,
                 "length": lengths,
                 "ids": [piece.tobytes() for piece in np.split(ids, offsets_of(lengths)[1:-1])],
                 "sequence_id": sequence_ids,

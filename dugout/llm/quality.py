@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dugout.llm.texts import annotate, as_bytes
+from dugout.llm.texts import annotate, as_bytes, valid_text
 from dugout.operators.relational import aggregate
 from dugout.sources.scratch import scratch_folder
 
@@ -119,7 +119,8 @@ def write_ledger(
     if len(set(bits)) < len(bits) or not set(bits) <= set(range(63)):
         raise ValueError("every rule needs a bit of its own from 0 to 62")
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    measured = annotate(texts, "text", ", ".join(f"{name} BIGINT" for name in MEASUREMENTS), _measure_block)
+    schema = ", ".join(f"{name} BIGINT" for name in MEASUREMENTS)
+    measured = annotate(texts, valid_text("text"), schema, _measure_block)
     failures = (F.when(F.expr(rule.fails), 1 << rule.bit).otherwise(0) for rule in rules)
     ledger = measured.select(
         "doc_id",

@@ -3,17 +3,23 @@
 import os
 from itertools import cycle
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dugout.llm import quality
 from dugout.llm.exact_dedup import exact_duplicates
+from dugout.llm.language import LanguageIdentifier, read_vocabulary
 from dugout.llm.mixing import SourceMixer, source_names
 from dugout.llm.packing import pack_documents
+from dugout.llm.pseudo_likelihood import MaskedLanguageModel
 from dugout.llm.simhash import near_duplicates
+from dugout.llm.toxicity import ToxicityClassifier
 from dugout.llm.warc import Archive
 from dugout.sources.scratch import scratch_folder
 
+LANGUAGE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+SHINGLE_WORDS = 4
+MAX_BIT_DISTANCE = 4
 SOURCE_WEIGHTS = (1, 2, 3)
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
@@ -32,6 +38,16 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
+def in_fold(fold: int, folds: int) -> Column:
+    """Whether the CRC-32 of the id as text leaves the remainder ``fold``. A null id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def standard_identifier(docs: DataFrame, tokenizer_dir: str | None = None) -> LanguageIdentifier:
+    """The languages of ``docs``, learnt over the pieces of a public multilingual vocabulary."""
+    return LanguageIdentifier.fit(docs, read_vocabulary(tokenizer_file(LANGUAGE_VOCABULARY, tokenizer_dir)))
+
+
 def standard_mixer(docs: DataFrame) -> SourceMixer:
     """Sources in order of their names weigh 1, 2, 3, 1 and so on, and share as many words as there are."""
     return SourceMixer(dict(zip(source_names(docs), cycle(SOURCE_WEIGHTS))), share=1.0, max_copies=3)
@@ -45,9 +61,28 @@ def standard_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic. The labels of a fifth, marked ``held_out``, are not learnt from."""
+    docs, held_out = read_table(spark, data_dir, "documents").select("doc_id", "text"), in_fold(0, 5)
+    classifier = ToxicityClassifier.fit(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return classifier.predict(docs).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def language_predictions(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's likeliest language. A quarter of the documents, marked ``held_out``, is not learnt from."""
+    docs, held_out = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang"), in_fold(2, 4)
+    identifier = standard_identifier(docs.where(~held_out), tokenizer_dir)
+    return identifier.predict(docs).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def pseudo_likelihood_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How predictable each document's words are from their neighbours, by a network trained on all documents."""
+    return MaskedLanguageModel.fit(read_table(spark, data_dir, "documents")).corpus_scores
+
+
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint over 4-word shingles, and the smallest id it reaches by links of up to 4 bits."""
-    groups = near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=4, max_distance=4)
+    groups = near_duplicates(read_table(spark, data_dir, "documents"), SHINGLE_WORDS, MAX_BIT_DISTANCE)
     return groups.selectExpr("doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id")
 
 

@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dugout.llm.components import connected_components
+from dugout.llm.ragged import ranges
 from dugout.llm.survivors import keep_rows, text_digest
-from dugout.llm.texts import annotate, as_bytes, ranges
+from dugout.llm.texts import annotate, as_bytes, valid_text
 from dugout.operators.relational import aggregate, look_up
 from dugout.session import shuffle_partitions
 from dugout.sources.scratch import materialize_as_table
@@ -51,7 +52,7 @@ def with_fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, text:
     def measure(texts: pa.Array) -> list[np.ndarray]:
         return [np.array([_fingerprint(one, shingle_words) for one in as_bytes(texts)], np.int64)]
 
-    return annotate(docs, text, "fingerprint BIGINT", measure)
+    return annotate(docs, valid_text(text), "fingerprint BIGINT", measure)
 
 
 def _ball(radius: int) -> np.ndarray:
@@ -163,8 +164,8 @@ def near_duplicates(
     id ranks last, and the smaller digest breaks a tie of ids. Repeated rows each get the same result. Other columns
     are ignored, and an empty table gives no rows.
     """
-    texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), text_digest(text).alias("text_sha256"))
-    rows = materialize_as_table(with_fingerprints(texts, shingle_words).drop("text"))
+    texts = with_fingerprints(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), shingle_words)
+    rows = materialize_as_table(texts.select("doc_id", text_digest("text").alias("text_sha256"), "fingerprint"))
     rank = "struct(doc_id IS NULL AS unnamed, doc_id, text_sha256)"
     distinct = materialize_as_table(aggregate(rows, ["fingerprint"], f"min({rank}) AS first"))
     roots = connected_components(fingerprint_links(distinct, max_distance)).withColumnRenamed("node", "fingerprint")

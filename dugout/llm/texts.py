@@ -1,6 +1,5 @@
 """Running vectorised code over whole texts inside tasks, a bounded block at a time."""
 
-import pickle
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
@@ -8,12 +7,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from dugout.llm.ragged import offsets_of, ranges, run_sums
+
 _BLOCK_BYTES = 4 * 2**20
 
 
@@ -33,8 +33,8 @@ def as_bytes(texts: pa.Array) -> list[bytes]:
     return texts.cast(pa.large_binary()).to_pylist()
 
 
-def annotate(docs: DataFrame, text: str, schema: str, measure: Callable[[pa.Array], Sequence]) -> DataFrame:
-    """``docs`` with the columns of ``schema``, which ``measure`` computes from a block of texts.
+def annotate(docs: DataFrame, text: Column, schema: str, measure: Callable[[pa.Array], Sequence]) -> DataFrame:
+    """``docs`` with the columns of ``schema``, which ``measure`` computes from a block of non-null texts.
 
     They replace any columns of the same names. Only the text travels to Python, and nothing is shuffled.
     """
@@ -47,47 +47,7 @@ def annotate(docs: DataFrame, text: str, schema: str, measure: Callable[[pa.Arra
         return pa.concat_batches(parts).to_struct_array()
 
     # Behind a generator, the function is not evaluated again for a filter on its result.
-    return docs.drop(*struct.names).select("*", F.inline(F.array(measured(valid_text(text)))))
-
-
-class _WithItsCode:
-    def __init__(self, value):
-        self.pickled = cloudpickle.dumps(value)
-
-    def __reduce__(self):
-        return pickle.loads, (self.pickled,)
-
-
-def share(spark: SparkSession, model: object) -> Broadcast:
-    """Broadcast a model of bounded size together with its class. A worker keeps it from one task to the next."""
-    return spark.sparkContext.broadcast(_WithItsCode(model))
-
-
-def offsets_of(lengths: np.ndarray) -> np.ndarray:
-    """Where runs of the given lengths start when laid end to end, followed by where the last one ends."""
-    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
-
-
-def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The ranges ``[start, start + length)``, one after the other."""
-    offsets = offsets_of(lengths)
-    return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
-
-
-def run_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The sum of the rows of ``values`` from each offset to the next. An empty run sums to zero."""
-    filled = np.diff(offsets) > 0
-    sums = np.zeros((len(filled), *values.shape[1:]))
-    sums[filled] = np.add.reduceat(values, offsets[:-1][filled], dtype=np.float64)
-    return sums
-
-
-def flat_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of strings without nulls, end to end, and the offsets of the strings in them."""
-    lengths = pc.binary_length(strings).to_numpy()
-    whole = pa.LargeListArray.from_arrays([0, len(strings)], strings.cast(pa.large_binary()))
-    joined = pc.binary_join(whole, pa.scalar(b"", pa.large_binary()))[0]
-    return np.frombuffer(joined.as_buffer(), np.uint8), offsets_of(lengths)
+    return docs.drop(*struct.names).select("*", F.inline(F.array(measured(text))))
 
 
 class Words(NamedTuple):
@@ -100,18 +60,23 @@ class Words(NamedTuple):
     index: np.ndarray
     offsets: np.ndarray
 
+    def counts(self) -> np.ndarray:
+        """How often each distinct word occurs."""
+        return np.bincount(self.index, minlength=len(self.distinct))
+
     def sums(self, per_word: np.ndarray) -> np.ndarray:
         """Per text, the sum over its words of a value given for each distinct word."""
         return run_sums(per_word.take(self.index, axis=0), self.offsets)
 
-    def counts(self) -> np.ndarray:
-        """How often each distinct word occurs."""
-        return np.bincount(self.index, minlength=len(self.distinct))
+    def expand(self, parts: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """From a run of parts for each distinct word, the run of each text and the offsets of those."""
+        lengths = np.diff(offsets)[self.index]
+        return parts[ranges(offsets[self.index], lengths)], offsets_of(lengths)[self.offsets]
 
 
-def split_words(texts: pa.Array, separator: str | None = None) -> Words:
-    """Split texts at ASCII white space, or else at the regular expression ``separator``."""
-    parts = pc.split_pattern_regex(texts, separator) if separator else pc.ascii_split_whitespace(texts)
+def split_words(texts: pa.Array) -> Words:
+    """The runs between ASCII white space."""
+    parts = pc.ascii_split_whitespace(texts)
     is_word = pc.binary_length(parts.values).to_numpy() > 0
     words = parts.values.filter(is_word).dictionary_encode()
     return Words(words.dictionary, words.indices.to_numpy(), offsets_of(is_word)[parts.offsets.to_numpy()])

@@ -1,29 +1,25 @@
 """Token ids from a ``tokenizers`` definition, computed once per distinct word where the tokenizer allows it."""
 
+import re
+import struct
 from functools import cached_property
-from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from dugout.llm.texts import Words, offsets_of, ranges, split_words
+from dugout.llm.ragged import offsets_of
+from dugout.llm.texts import split_words
 
 ID_TYPE = np.dtype("<u4")
 
-_PLAIN_WORD = r"^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
+_PLAIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 _REMEMBERED_WORDS = 750_000
-_WORDS_PER_CALL = 256
+_LONGEST_REMEMBERED = 64
 
 # Made-up text whose ids change if a tokenizer heeds case or white space, or merges across words or punctuation.
-_PROBE = " The Cat, of the  Émile.\n\nIn the END\tit's 12 345 (new)  York. e.g. ,x\r\n\x0b\x0cend, "
-
-
-def _spelt_out(words: Words, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """From the ids of each distinct word, the ids of each text."""
-    lengths = np.diff(offsets)[words.index]
-    return ids[ranges(offsets[words.index], lengths)], offsets_of(lengths)[words.offsets]
+_PROBE = " The Cat, of the  Émile.\n\nIn the END\tit's 12 345 (new)  York. naïveStraße e.g. ,x\r\n\x0b\x0cend, "
 
 
 class TokenEncoder:
@@ -39,7 +35,14 @@ class TokenEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of the texts in them."""
-        return self._by_word(texts) if self._keeps_words_apart else self._by_text(texts)
+        return self._by_word(texts) if self.keeps_words_apart else self._by_text(texts)
+
+    @cached_property
+    def keeps_words_apart(self) -> bool:
+        if self._tokenizer.normalizer is None or self._tokenizer.pre_tokenizer is None:
+            return False
+        probe = pa.array([_PROBE])
+        return np.array_equal(self._by_word(probe)[0], self._by_text(probe)[0])
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -49,9 +52,10 @@ class TokenEncoder:
         return tokenizer
 
     @cached_property
-    def _keeps_words_apart(self) -> bool:
-        probe = pa.array([_PROBE])
-        return np.array_equal(self._by_word(probe)[0], self._by_text(probe)[0])
+    def _prepared_letters(self) -> list[str]:
+        """By code point, what normalising and pre-tokenising make of a character. Plain words skip those steps."""
+        normalise, split = self._tokenizer.normalizer.normalize_str, self._tokenizer.pre_tokenizer.pre_tokenize_str
+        return ["".join(part for part, _ in split(normalise(chr(code)))) for code in range(256)]
 
     def _by_text(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
@@ -60,22 +64,27 @@ class TokenEncoder:
 
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = split_words(texts)
+        is_plain = pc.match_substring_regex(words.distinct, f"^{_PLAIN_WORD.pattern}[.,]?$")
         folded = pc.replace_substring(pc.replace_substring(pc.ascii_lower(words.distinct), ".", " ."), ",", " ,")
-        stems = split_words(pc.if_else(pc.match_substring_regex(words.distinct, _PLAIN_WORD), folded, words.distinct))
+        stems = split_words(pc.if_else(is_plain, folded, words.distinct))
         encoded = self._recall(stems.distinct.to_numpy(zero_copy_only=False).tolist())
         lengths = np.fromiter(map(len, encoded), np.int64) // ID_TYPE.itemsize
-        return _spelt_out(words, *_spelt_out(stems, np.frombuffer(b"".join(encoded), ID_TYPE), offsets_of(lengths)))
+        return words.expand(*stems.expand(np.frombuffer(b"".join(encoded), ID_TYPE), offsets_of(lengths)))
 
     def _recall(self, words: list[str]) -> list[bytes]:
         """Each word's ids, from a bounded memory or else from the tokenizer."""
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        encoded = list(map(self._known.get, words))
-        for places in batched((at for at, ids in enumerate(encoded) if ids is None), _WORDS_PER_CALL):
-            new = [words[at] for at in places]
-            encoding = self._tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, ID_TYPE).tobytes()
-            cuts = np.searchsorted(encoding.word_ids, np.arange(len(new) + 1)) * ID_TYPE.itemsize
-            for at, (start, stop) in zip(places, pairwise(cuts.tolist())):
-                encoded[at] = self._known[words[at]] = ids[start:stop]
-        return encoded
+        known, model, letters = self._known, self._tokenizer.model, self._prepared_letters
+        if len(known) > _REMEMBERED_WORDS:
+            known.clear()
+
+        def learn(word: str) -> bytes:
+            if _PLAIN_WORD.fullmatch(word):
+                ids = [token.id for token in model.tokenize(word.translate(letters))]
+            else:
+                ids = self._tokenizer.encode(word, add_special_tokens=False).ids
+            packed = struct.pack(f"<{len(ids)}I", *ids)
+            if len(word) <= _LONGEST_REMEMBERED:
+                known[word] = packed
+            return packed
+
+        return [ids or learn(word) for word, ids in zip(words, map(known.get, words))]

@@ -231,7 +231,7 @@ class Archive:
     def pages(self) -> DataFrame:
         """Every page as read back, with revisits resolved through the records they refer to.
 
-        Returns page_id, url, record_type, refers_to (the response's page_id), payload_bytes, payload_digest and payload.
+        Returns page_id, url, record_type, refers_to (a page_id), payload_bytes, payload_digest and payload.
         """
         responses, revisits = (
             self.records(self.index().where(F.col("record_type") == kind)) for kind in ("response", "revisit")
