@@ -38,13 +38,15 @@ _CODE_BYTES = 8
 _COMMON_WORDS = 256
 _FOLDS = 4
 
-# A word sets a class apart if it is this many times as frequent there, with a G statistic significant at 1 in 1,000.
-_LIFT, _SIGNIFICANT = 8, 10.83
+# A word sets a class apart if it is this many times as frequent there. Every word of the corpus is tested, so the
+# G statistic must be significant at 1 in 100,000.
+_LIFT, _SIGNIFICANT = 8, 19.51
 
 # Zstandard stores a block as it is unless compressing saves a few bytes. A run of zeros makes sure that it does.
 _PADDING = bytes(24)
 
-_EVIDENCE = ("gain", "peak", "words")
+# Density is measured as if every text had this many more windows, so that one odd word doesn't condemn a short text.
+_EVIDENCE, _SPARE_WINDOWS = ("gain", "density", "peak"), 4
 _STEPS_PER_UNIT = 8
 _RIDGE = 0.1
 
@@ -64,18 +66,18 @@ class Dictionaries:
     toxic: bytes
     window_words: int
 
-    def gains(self, coded: bytes) -> np.ndarray:
+    def gains(self, text: str) -> np.ndarray:
         """Per window, the compressed length under the ordinary dictionary less that under the toxic one."""
-        size = self.window_words * _CODE_BYTES
+        coded, size = _coded(text), self.window_words * _CODE_BYTES
         windows = [coded[start : start + size] + _PADDING for start in range(0, len(coded), size)]
         ordinary, toxic = (np.fromiter(map(len, map(compress, windows)), np.int64) for compress in self._compressors)
         return ordinary - toxic
 
-    def evidence(self, text: str, thresholds: tuple[int, ...]) -> list[tuple[int, int, int]]:
-        """Per threshold, the summed gain of the windows that reach it, the greatest gain, and the number of words."""
-        coded = _coded(text)
-        gains = self.gains(coded)
-        return [(gains[gains >= least].sum(), gains.max(initial=0), len(coded) // _CODE_BYTES) for least in thresholds]
+    def evidence(self, text: str, thresholds: tuple[int, ...]) -> list[tuple[float, float, float]]:
+        """Per threshold, the gain of the windows that reach it, in all and per window, and the greatest single gain."""
+        gains = self.gains(text)
+        totals = (gains[gains >= least].sum() for least in thresholds)
+        return [(total, total / (len(gains) + _SPARE_WINDOWS), gains.max(initial=0)) for total in totals]
 
     @cached_property
     def _compressors(self) -> list[Callable[[bytes], bytes]]:
@@ -255,8 +257,8 @@ class ToxicityClassifier:
     def predict(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Add ``score``, the chance that the whole text is toxic, and ``predicted``, 1 from a score of 0.5 on.
 
-        Null and empty texts have no windows and score 0. Rows are independent, so ids may be null and rows repeat.
-        Columns with those two names are replaced, and an empty table stays empty.
+        Null and empty texts score as any text without evidence does. Rows are independent, so ids may be null and rows
+        repeat. Columns with those two names are replaced, and an empty table stays empty.
         """
         shared = share(docs.sparkSession, self)
         scored = annotate(docs, valid_text(text), "score DOUBLE", lambda texts: [shared.value.scores(texts)])
@@ -265,4 +267,4 @@ class ToxicityClassifier:
     def scores(self, texts: pa.Array) -> np.ndarray:
         """Inside a task, the score of each text."""
         evidence = np.concatenate([self.dictionaries.evidence(text, (self.threshold,)) for text in texts.to_pylist()])
-        return _sigmoid(self.weights[0] + np.log1p(evidence) @ self.weights[1:]) * (evidence[:, -1] > 0)
+        return _sigmoid(self.weights[0] + np.log1p(evidence) @ self.weights[1:])
