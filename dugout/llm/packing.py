@@ -25,8 +25,8 @@ from dugout.operators.relational import aggregate
 _PIECE_COLUMNS = "piece INT, start BIGINT, length BIGINT, ids BINARY, sequence_id BIGINT, offset BIGINT"
 _SEQUENCES_PER_TASK = 2**33
 
-# Every task ends with a few sequences that aren't full, so tasks with fewer documents than this are merged.
-_DOCUMENTS_PER_TASK = 4000
+# Every task ends with a few sequences that aren't full, so tasks with less text than this are merged.
+_BYTES_PER_TASK = 8 * 2**20
 
 
 class OpenBins:
@@ -118,7 +118,8 @@ def pack_documents(
     texts = docs.select(F.col(doc_id).alias("doc_id"), valid_text(text).alias("text"))
     pack = partial(_pack, encoder=encoder, capacity=capacity, open_bins=open_bins, end_id=end_id)
     schema = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, {_PIECE_COLUMNS}"
-    return texts.coalesce(max(1, docs.count() // _DOCUMENTS_PER_TASK)).mapInArrow(pack, schema)
+    total_bytes = texts.selectExpr("zeroifnull(sum(octet_length(text) + 1))").first()[0]
+    return texts.coalesce(max(1, total_bytes // _BYTES_PER_TASK)).mapInArrow(pack, schema)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:

@@ -55,7 +55,7 @@ def test_ids_are_those_of_the_tokenizer_on_whole_texts(name, by_word, monkeypatc
 
 
 def test_every_token_lands_once_in_a_gapless_sequence(spark, path, monkeypatch):
-    monkeypatch.setattr("dugout.llm.packing._DOCUMENTS_PER_TASK", 5)
+    monkeypatch.setattr("dugout.llm.packing._BYTES_PER_TASK", 5)
     rows = [*ODD_ROWS, *((100 + words, "a " * words) for words in (511, 512, 1023))]
     packed = pack_documents(documents(spark, rows), path, end_id=1, capacity=512, open_bins=2)
     assert "Exchange" not in plan_of(packed)
