@@ -26,8 +26,9 @@ END_OF_DOCUMENT = 1
 PACKING_TOKENIZER = "word_bpe_49k.json"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The Parquet file or folder ``<name>.parquet``, with whatever columns it has."""
+    return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
 def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:

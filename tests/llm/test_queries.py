@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from dugout.llm import queries, queries_sql
+from dugout.llm.__main__ import main
 from tests.support import assert_same, plan_of
 
 
@@ -37,6 +38,12 @@ def test_query_matches_its_sql_with_scalable_plans(spark, small_dir, query, sql,
     assert not re.search(forbidden, "".join([*plans, plan_of(result)]))
 
 
+def test_the_command_line_saves_a_result(spark, small_dir, output_dir):
+    main(["simhash_components", small_dir, "--save", output_dir])
+    saved = spark.read.parquet(output_dir).where("fingerprint RLIKE '^[0-9a-f]{16}$' AND component_id <= doc_id")
+    assert_same(saved.select("doc_id"), duck(small_dir, "SELECT doc_id FROM documents"))
+
+
 def test_held_out_languages(spark, medium_dir):
     result = queries.language_predictions(spark, medium_dir).toPandas()
     known = result.merge(duck(medium_dir, "SELECT doc_id, lang FROM documents").to_pandas(), how="right")
