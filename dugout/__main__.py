@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 
 from dugout.catalog import queries
@@ -12,11 +12,18 @@ from dugout.session import build_session
 
 _HELP = {
     "output_dir": "folder for the tables and checkpoints of this job (default: a new scratch folder)",
+    "tokenizer_dir": "folder with the vocabulary files (default: $TOKENIZER_DIR)",
     "formation": "defenders-midfielders-forwards",
     "budget": "what the starters may cost together",
     "places": "how many to list",
     "refresh": "read the feeds again even if this round's stages have finished",
-    "stretch": "how many times the exact distance a match may have",
+    "resume": "keep this round's features and forecast if they have finished",
+    "objective": "the forecast's column to maximise",
+    "cost_column": "the forecast's column to pay from the budget",
+    "choices": "pairs of the forecast's columns, each as OBJECTIVE:COST",
+    "features": "the points model's features (default: the 30 that are known before a match)",
+    "candidates": "the features to choose among (default: the usual 30 and the club's means of the round before)",
+    "extra_codes": "event codes without a scoring rule that get columns too",
     "styles": "styles per position",
     "unsettled": "share of athletes that may be nearer to another style",
     "penalty": "pull towards the mean, in matches",
@@ -39,6 +46,9 @@ def _add_options(command: argparse.ArgumentParser, query: Callable) -> None:
             command.add_argument("--eval-rounds", type=_rounds, metavar="FIRST-LAST", help="rounds that evaluate them")
         elif default is None:
             command.add_argument(option, help=_HELP[name])
+        elif isinstance(default, tuple):
+            kind = (lambda pair: tuple(pair.split(":"))) if name == "choices" else str
+            command.add_argument(option, nargs="*", type=kind, default=default, help=_HELP[name])
         elif default is False:
             command.add_argument(option, action="store_true", help=_HELP[name])
         else:
@@ -46,19 +56,21 @@ def _add_options(command: argparse.ArgumentParser, query: Callable) -> None:
             command.add_argument(option, type=parameter.annotation, default=default, help=help_text)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="dugout", description=__doc__)
+def _add_commands(parser: argparse.ArgumentParser, available: Mapping[str, Callable]) -> None:
     commands = parser.add_subparsers(metavar="QUERY", required=True)
-    for name, query in queries().items():
+    for name, query in available.items():
         purpose = inspect.getdoc(query)
         command = commands.add_parser(name, help=purpose.partition("\n")[0].replace("%", "%%"), description=purpose)
         command.set_defaults(query=query)
         _add_options(command, query)
-    return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(arguments))
+def run_command(
+    parser: argparse.ArgumentParser, available: Mapping[str, Callable], arguments: Sequence[str] | None
+) -> None:
+    """Run the one of the ``available`` queries that the command line names, with its parameters as options."""
+    _add_commands(parser, available)
+    options = vars(parser.parse_args(arguments))
     query, save_to = options.pop("query"), options.pop("save")
     if "round" in options:
         splits = {name: rounds for name in ("train_rounds", "eval_rounds") if (rounds := options.pop(name))}
@@ -73,5 +85,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(truncate=60)
 
 
+def main(arguments: Sequence[str] | None = None) -> None:
+    run_command(argparse.ArgumentParser(prog="dugout", description=__doc__), queries(), arguments)
+
+
 if __name__ == "__main__":
     main()

@@ -4,19 +4,28 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from dugout import plans, streaming
 
 
+def queries_in(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The queries that one module defines, by name."""
+    return {
+        name: member
+        for name, member in vars(module).items()
+        if inspect.isfunction(member)
+        and member.__module__ == module.__name__
+        and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
+    }
+
+
 def queries() -> dict[str, Callable[..., DataFrame]]:
-    """All queries by name, module by module."""
+    """All football queries by name, module by module."""
     found = {}
     for package in (plans, streaming):
         for listed in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, member in vars(import_module(listed.name)).items():
-                is_own_function = inspect.isfunction(member) and member.__module__ == listed.name
-                if is_own_function and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]:
-                    found[name] = member
+            found |= queries_in(import_module(listed.name))
     return found

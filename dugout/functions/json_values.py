@@ -1,9 +1,13 @@
 """Typing the leaves of a parsed payload. A value of the wrong type is null, never an error."""
 
+from dugout.functions.numbers import LARGEST_AMOUNT, number
+
 
 def whole_number(leaf: str, kind: str = "BIGINT") -> str:
-    """An id or a round. 7.0 is as good as 7, but 7.5 is null."""
-    return f"coalesce(try_cast({leaf} AS {kind}), try_cast(regexp_replace({leaf}, '[.]0+$', '') AS {kind}))"
+    """An id or a round. 7.0 and 0.7e1 are as good as 7, but 7.5 is null."""
+    value = f"try_cast({leaf} AS DOUBLE)"
+    return f"""coalesce(try_cast({leaf} AS {kind}), try_cast(regexp_replace({leaf}, '[.]0+$', '') AS {kind}),
+        IF({number(leaf)} % 1 = 0 AND abs({value}) < {LARGEST_AMOUNT}D, try_cast({value} AS {kind}), NULL))"""
 
 
 def flag(leaf: str) -> str:

@@ -3,15 +3,17 @@
 from collections.abc import Iterable
 
 # A cast alone would also accept 'NaN', 'Infinity' and '3d'.
-_DECIMAL = "^ *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]{1,2})? *$"
+_DECIMAL = "^ *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *$"
 
-# Whole-number amounts saturate here, so that the sums over any squad are exact even as doubles.
-LARGEST_AMOUNT = 10**13
+# Up to here a double holds every whole number. No squad has 256 members, so its totals fit in 64 bits.
+LARGEST_AMOUNT = 2**53
+_MORE_THAN_ANY_SQUAD = 256 * LARGEST_AMOUNT
 
 
 def number(text: str) -> str:
-    """The double that ``text`` spells, or null."""
-    return f"IF({text} RLIKE '{_DECIMAL}', try_cast({text} AS DOUBLE), NULL)"
+    """The finite double that ``text`` spells, or null."""
+    value = f"try_cast({text} AS DOUBLE)"
+    return f"IF({text} RLIKE '{_DECIMAL}' AND abs({value}) < double('inf'), {value}, NULL)"
 
 
 def threshold(text: str) -> str:
@@ -34,15 +36,27 @@ def rounded(value: str, decimals: int) -> str:
     return f"({_whole_units(value, decimals)} / {10**decimals} + 0D)"
 
 
-def fixed_point(value: str, decimals: int = 2, largest: int = LARGEST_AMOUNT) -> str:
-    """``value`` as a whole number of hundredths (or other ``decimals``), which add and compare exactly."""
+def fixed_point(value: str, decimals: int = 2) -> str:
+    """``value`` as a whole number of hundredths (or other ``decimals``), which add and compare exactly.
+
+    A value too large to be held that way raises an error.
+    """
     units = _whole_units(value, decimals)
-    return f"IF(({value}) IS NULL, NULL, CAST(greatest(least({units}, {largest}D), -{largest}D) AS BIGINT))"
+    refusal = f"raise_error(concat('the amount ', string({value}), ' is too large to be added exactly'))"
+    return f"IF(abs({units}) > {LARGEST_AMOUNT}D, {refusal}, CAST({units} AS BIGINT))"
+
+
+def spending_limit(budget: str) -> str:
+    """A non-null ``budget`` in hundredths. Budgets beyond what any squad can cost are all alike, and become one."""
+    return f"bigint(greatest(least({_whole_units(budget, 2)}, {_MORE_THAN_ANY_SQUAD}D), -{_MORE_THAN_ANY_SQUAD}D))"
+
 
+def two_decimals(value: str, rounding: str = "round") -> str:
+    """``value`` printed with two decimals, with a minus only if it rounds below zero. Null prints as nothing.
 
-def two_decimals(value: str) -> str:
-    """``value`` printed with two decimals, with a minus only if it rounds below zero. Null prints as nothing."""
-    return f"IF({value} IS NULL, '', format_string('%.2f', round({value}, 2) + 0D))"
+    ``rounding`` names the SQL function: ``round`` sends halves away from zero and ``bround`` to the even digit.
+    """
+    return f"IF({value} IS NULL, '', format_string('%.2f', {rounding}({value}, 2) + 0D))"
 
 
 def among(value: str, choices: Iterable[int]) -> str:

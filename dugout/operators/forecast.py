@@ -1,5 +1,6 @@
 """Both models together: predicted points, closing price and appreciation for the coming round."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -8,6 +9,7 @@ from dugout.functions.errors import error_measures
 from dugout.functions.numbers import among, rounded
 from dugout.operators.points_model import FEATURES, RoundSummaries, encode
 from dugout.operators.price_model import fit_lines, predicted_change, price_moves
+from dugout.operators.relational import stack
 from dugout.rules import Season
 from dugout.session import concurrently
 
@@ -22,35 +24,41 @@ class Forecast(NamedTuple):
     metrics: DataFrame
 
 
-def forecast_input(player_features: DataFrame, season: Season) -> DataFrame:
-    """The encoded columns that ``forecast`` needs. It reads them several times, so they should be cheap to read."""
-    return encode(player_features, season).selectExpr(*_DESCRIPTION, *_OUTCOME, "split", *FEATURES)
+def forecast_input(player_features: DataFrame, season: Season, features: Sequence[str] = FEATURES) -> DataFrame:
+    """The encoded columns that ``forecast`` needs. It reads different parts of them, so they should be in Parquet."""
+    return encode(player_features, season).selectExpr(*dict.fromkeys([*_DESCRIPTION, *_OUTCOME, "split", *features]))
 
 
-def forecast(rows: DataFrame, season: Season) -> Forecast:
-    """Fit both models and write their predictions into the current round. Past rounds stay as recorded."""
+def forecast(
+    rows: DataFrame, season: Season, features: Sequence[str] = FEATURES, carry: Sequence[str] = ()
+) -> Forecast:
+    """Fit both models and write their predictions into the current round. Past rounds stay as recorded.
+
+    The table also gets the ``carry`` columns of ``rows``.
+    """
     moves = price_moves(rows)
     model, lines = concurrently(
         rows.sparkSession,
-        lambda: RoundSummaries.of(rows.where("split = 'train'")).fit(season.train_rounds),
+        lambda: RoundSummaries.of(rows.where("split = 'train'"), features).fit(season.train_rounds),
         lambda: fit_lines(moves, {season.current_round: season.train_rounds}),
     )
     line = lines[season.current_round].literal()
-    scored = model.predict(rows)
 
     is_current = f"round_id = {season.current_round}"
-    with_points = scored.selectExpr(
-        "* EXCEPT (points)", f"CASE WHEN split = 'test' THEN predicted WHEN NOT {is_current} THEN points END AS points"
+    predicted = model.predict(rows.where("split = 'test'"))
+    with_points = stack([rows.where("split IS DISTINCT FROM 'test'"), predicted]).selectExpr(
+        "* EXCEPT (points)", f"IF({is_current}, predicted, points) AS points"
     )
     table = with_points.selectExpr(
         *_DESCRIPTION,
+        *carry,
         "points",
         "price_open",
         f"IF({is_current}, price_open + {predicted_change(line, 'points - mpv_open')}, price_close) AS price_close",
         "price_mean",
     ).selectExpr("*", f"{rounded('price_close - price_mean', 6)} AS appreciation")
 
-    points_errors = scored.where("split = 'eval'").selectExpr(
+    points_errors = model.predict(rows.where("split = 'eval'")).selectExpr(
         "'points' AS model", *error_measures("predicted", "points")
     )
     price_errors = moves.where(among("round_id", season.eval_rounds)).selectExpr(

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from dugout.functions.json_values import flag, whole_number
 from dugout.functions.numbers import number, threshold
 from dugout.functions.positions import NOT_A_COACH
-from dugout.sources.payloads import newest_histories
+from dugout.sources.payloads import HISTORY, newest_usable
 
 # The round that each element of a parsed history claims to be about, in the order of the array.
 LISTED_ROUNDS = f"transform(body.rodadas.rodada, claimed -> {whole_number('claimed', 'INT')})"
@@ -51,7 +51,7 @@ def history_rounds(histories: DataFrame, current_round: int) -> DataFrame:
 def player_stats(roster: DataFrame, history_payloads: DataFrame, current_round: int) -> DataFrame:
     """The rounds of every listed player with a usable history. The current round takes its status from the market."""
     players = roster.where(NOT_A_COACH).selectExpr("athlete_id", "league_id", "status AS market_status")
-    histories = newest_histories(history_payloads).select("athlete_id", "body").join(players, "athlete_id")
-    return history_rounds(histories, current_round).selectExpr(
+    histories = newest_usable(history_payloads.drop("league_id"), HISTORY, wanted=players)
+    return history_rounds(histories.select(*players.columns, "body"), current_round).selectExpr(
         "* EXCEPT (status, market_status)", f"IF(round_id = {current_round}, market_status, status) AS status"
     )

@@ -1,223 +1,194 @@
-"""The last step of squad selection: an exact search over the shortlists that one task was given.
+"""The last step of squad selection: an exact search in one pool's shortlist.
 
-Shortlists are small and many, so all are searched in lockstep, as arrays. A squad is the ascending row of its athletes'
-indices, padded with NOBODY. Of two squads the better has more value, then less cost, then the smaller row. Amounts are
-whole numbers whose sums stay below 2 ** 52, where doubles are exact.
+Athletes are numbered in order of id, and a squad is the ascending row of its numbers. Of two squads the better has more
+value, then less cost, then the smaller row. A *frontier* holds the squads that are the best for some budget, by cost.
+Each position's frontiers for all head counts come from one pass over its athletes (Nemhauser and Ullmann, "Discrete
+Dynamic Programming and Capital Allocation", 1969). They are merged into a defence and an attack, which every formation
+and budget that needs them shares. A frontier has at most one squad per cost, however closely value follows price.
 """
 
-from collections.abc import Iterator
+import heapq
+from collections import defaultdict
+from collections.abc import Callable, Sequence
+from functools import cache, reduce
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
 
-NOBODY = 2**31 - 1
+# The athletes to choose from in each position; and the head count for each, with a budget.
+Lines = tuple[tuple[int, ...], ...]
+Request = tuple[tuple[int, ...], int]
 
-# Columns of a partial squad. LOSS counts value downwards from _TOP, and SPARE is the regret it may still take on.
-SEARCH, PICKS, COST, LOSS, MEMBERS, SPARE = 0, 1, 2, 3, slice(4, -1), -1
-_TOP, _FAR = 2.0**52, 1e300
+_DEFENCE, _ATTACK = slice(3), slice(3, None)
+_PAIRS_AT_ONCE = 500_000
 
-# Bounds on the size of a task's arrays. Work beyond them is done in turns.
-_GRID_CELLS, _OPEN_STATES = 200_000, 20_000
 
-_RATE_STEPS = 8
+class Squads(NamedTuple):
+    """``lead`` has a bit for each of the first 63 athletes, which settles most ties without comparing rows."""
 
-# From about this many budgets on, finding a pool's whole frontier is cheaper than bounding each budget.
-_MANY_BUDGETS = 64
-
-
-class Shortlists(NamedTuple):
-    """Athletes as parallel arrays, in order of id within each ``pool``, and a row of ``quotas`` per pool."""
-
-    pool: np.ndarray
-    slot: np.ndarray
     cost: np.ndarray
     value: np.ndarray
-    quotas: np.ndarray
-
-
-def _grids(lists: Shortlists, pools: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The requests whose pool can fill its quotas, in turns, with their athletes by position (-1 pads a short line)."""
-    lines = lists.pool * lists.quotas.shape[1] + lists.slot
-    by_line = np.argsort(lines, kind="stable")
-    sizes = np.bincount(lines, minlength=lists.quotas.size).reshape(lists.quotas.shape)
-    starts, widths = sizes.cumsum().reshape(sizes.shape) - sizes, sizes.max(axis=1)[pools]
-    waiting = np.flatnonzero((sizes >= lists.quotas).all(axis=1)[pools])
-    waiting = waiting[np.argsort(widths[waiting], kind="stable")]
-    while len(waiting):
-        cells = np.arange(len(waiting)) * widths[waiting] * sizes.shape[1]
-        turn, waiting = np.split(waiting, [np.searchsorted(cells, _GRID_CELLS)])
-        turn = np.sort(turn)
-        column, own = np.arange(widths[turn].max()), pools[turn]
-        athletes = by_line.take(starts[own][..., None] + column, mode="clip")
-        yield turn, np.where(column < sizes[own][..., None], athletes, -1)
-
-
-def _undominated(states: np.ndarray, keep: int) -> np.ndarray:
-    """Sort partial squads, and drop those that ``keep`` others of the same search and size beat at no greater cost."""
-    # No entry is negative, so rows compare like their big-endian bytes, and sorted runs merge in linear time.
-    order = np.argsort(states.astype(">f8").view(f"S{8 * states.shape[1]}").ravel(), kind="stable")
-    # Complex numbers compare by their real part first, which restarts a running minimum in every group.
-    loss = rivals = (1j * states[:, LOSS] - states[:, SEARCH] * states.shape[1] - states[:, PICKS])[order]
-    for _ in range(keep):
-        bar = np.concatenate([[_FAR], np.minimum.accumulate(rivals)])[:-1]
-        rivals = np.maximum(loss, bar)
-    return states[order[loss < bar]]
-
-
-def _search(
-    lists: Shortlists, grid: np.ndarray, quotas: np.ndarray, edge: np.ndarray, limits: np.ndarray, keep: int = 1
-) -> np.ndarray:
-    """Each search's undominated squads, by search and cost, within its two ``limits``: a budget and a total regret.
-
-    Leaving out an athlete with a positive ``edge``, or taking one with a negative edge, adds that much regret. This is
-    dynamic programming over undominated states (Nemhauser and Ullmann, "Discrete Dynamic Programming and Capital
-    Allocation", 1969), one athlete at a time.
-    """
-    budget, regret = limits.T
-    free = (grid >= 0) & (np.abs(edge) <= regret[:, None, None])
-    given = (grid >= 0) & ~free & (edge > 0)
-    most = np.broadcast_to((quotas - given.sum(axis=2)).cumsum(axis=1)[..., None], grid.shape)
-    least = most - free.sum(axis=2, keepdims=True) + free.cumsum(axis=2)
-    athlete, edge, least, most = grid[free], edge[free], least[free], most[free]
-    steps = free.sum(axis=(1, 2))
-    first_step = steps.cumsum() - steps
-
-    members = np.sort(np.where(given, grid, NOBODY).reshape(len(grid), -1))[:, : quotas.sum(axis=1).max()]
-    cost, value = ((amounts[grid] * given).sum(axis=(1, 2)) for amounts in (lists.cost, lists.value))
-    states = np.column_stack([np.arange(len(grid)), np.zeros(len(grid)), cost, _TOP - value, members, regret])
-    finished, turns = [], [(states, 0)]
-    while turns:
-        states, step = turns.pop()
-        search = states[:, SEARCH].astype(int)
-        is_open = step < steps[search]
-        finished.append(states[~is_open])
-        rows, search = np.flatnonzero(is_open), search[is_open]
-        if len(rows) > _OPEN_STATES and search[0] < search[-1]:
-            lower = search <= (search[0] + search[-1]) // 2
-            turns += [(states[rows[lower]], step), (states[rows[~lower]], step)]
-        elif len(rows):
-            at, picks, spare = first_step[search] + step, states[rows, PICKS], states[rows, SPARE]
-            may_leave = (picks >= least[at]) & (spare >= edge[at])
-            is_affordable = states[rows, COST] + lists.cost[athlete[at]] <= budget[search]
-            may_take = (picks < most[at]) & (spare >= -edge[at]) & is_affordable
-            left, taken, newcomer = states[rows[may_leave]], states[rows[may_take]], athlete[at[may_take]]
-            left[:, SPARE] -= edge[at[may_leave]].clip(min=0)
-            taken[:, SPARE] += edge[at[may_take]].clip(max=0)
-            taken[:, PICKS] += 1
-            taken[:, COST] += lists.cost[newcomer]
-            taken[:, LOSS] -= lists.value[newcomer]
-            taken[:, MEMBERS][:, -1] = newcomer
-            taken[:, MEMBERS].sort(axis=1, kind="stable")
-            turns.append((_undominated(np.concatenate([left, taken]), keep), step + 1))
-    squads = np.concatenate(finished)
-    return squads[np.argsort(squads[:, SEARCH], kind="stable")]
-
-
-def _relax(lists: Shortlists, grid: np.ndarray, quotas: np.ndarray, budget: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Replace each budget by a ``rate`` charged for money, under which the best squad is each position's top scorers.
-
-    Returns the rate, each athlete's ``edge`` over the cut in their position, the ``floor`` that an affordable squad
-    is known to reach (-inf if there is none), and a ``ceiling``: no affordable squad is worth more than that less its
-    regret. Any rate gives a true ceiling. The slope between an affordable and a dearer top squad leads to the lowest.
-    """
-    cost, value = lists.cost[grid], lists.value[grid]
-    in_quota = np.arange(grid.shape[2]) < quotas[..., None]
-
-    def top_squad(score: np.ndarray) -> np.ndarray:
-        ranked = np.take_along_axis(grid, np.argsort(np.where(grid >= 0, -score, _FAR), kind="stable"), axis=2)
-        return np.array([(amounts[ranked] * in_quota).sum(axis=(1, 2)) for amounts in (lists.cost, lists.value)])
-
-    cheap, dear = top_squad(-cost), top_squad(value)
-    is_tight = (cheap[0] <= budget) & (budget < dear[0])
-    for _ in range(_RATE_STEPS):
-        rate = is_tight * (dear[1] - cheap[1]).clip(min=0) / (dear[0] - cheap[0]).clip(min=1)
-        score = value - rate[:, None, None] * cost
-        between = top_squad(score)
-        cheap, dear = np.where(between[0] <= budget, [between, dear], [cheap, between])
-
-    ranked = -np.sort(np.where(grid >= 0, -score, _FAR))
-    fenced = np.pad(ranked, [(0, 0), (0, 0), (1, 1)], constant_values=(_FAR, -_FAR))
-    cut = np.take_along_axis(fenced, quotas[..., None] + [0, 1], axis=2).mean(axis=2, keepdims=True)
-    rounding = 1e-3 + 1e-12 * (np.abs(value) + rate[:, None, None] * cost).sum(axis=(1, 2), where=grid >= 0)
-    ceiling = ranked.sum(axis=(1, 2), where=in_quota) + rate * budget + rounding
-    return rate, score - cut, np.where(cheap[0] <= budget, cheap[1], -np.inf), ceiling
-
-
-def _best_within(found: np.ndarray, search: np.ndarray, budget: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The value (-inf if there is none) and members of the dearest squad that a search found within a budget."""
-    found = np.vstack([np.full(found.shape[1], -1), found])
-    best = found[np.searchsorted(found[:, SEARCH] + 1j * found[:, COST], search + 1j * budget, "right") - 1]
-    return np.where(best[:, SEARCH] == search, _TOP - best[:, LOSS], -np.inf), best[:, MEMBERS].astype(int)
-
-
-def _numbered(ascending: np.ndarray) -> np.ndarray:
-    """1, 2, 3 and so on within each run of equal values."""
-    return 1 + np.arange(len(ascending)) - np.searchsorted(ascending, ascending)
-
-
-def _whole_searches(lists: Shortlists, pools: np.ndarray) -> Iterator[np.ndarray]:
-    """Everything that a search of each of ``pools`` finds without any limit, with the pool as its SEARCH."""
-    for turn, grid in _grids(lists, pools):
-        found = _search(lists, grid, lists.quotas[pools[turn]], np.zeros(grid.shape), np.full((len(turn), 2), _FAR))
-        found[:, SEARCH] = pools[turn][found[:, SEARCH].astype(int)]
-        yield found
-
-
-def frontiers(lists: Shortlists) -> Iterator[tuple[np.ndarray, ...]]:
-    """Pool, step and members of every squad that is the best for some budget."""
-    for found in _whole_searches(lists, np.arange(len(lists.quotas))):
-        yield found[:, SEARCH].astype(int), _numbered(found[:, SEARCH]), found[:, MEMBERS].astype(int)
-
-
-def best_squads(
-    lists: Shortlists, pools: np.ndarray, budgets: np.ndarray, slack: float = 0, share: float = 0
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The indices of the requests (a pool and a budget each) that afford a squad, in turns, with their best squads.
-
-    A pool with many budgets is searched whole, once. Otherwise the search allows little regret at first, and more only
-    until it proves a squad the best, or within ``slack`` or ``share`` of it. Equal rates in a pool share a search.
-    """
-    is_popular = np.bincount(pools)[pools] >= _MANY_BUDGETS
-    for found in _whole_searches(lists, np.unique(pools[is_popular])):
-        requests = np.flatnonzero(np.isin(pools, found[:, SEARCH]))
-        for turn in np.array_split(requests, 1 + len(requests) // _GRID_CELLS):
-            value, members = _best_within(found, pools[turn], budgets[turn])
-            yield turn[np.isfinite(value)], members[np.isfinite(value)]
-
-    others = np.flatnonzero(~is_popular)
-    for turn, grid in _grids(lists, pools[others]):
-        pool, budget = pools[others[turn]], budgets[others[turn]]
-        rate, edge, floor, ceiling = _relax(lists, grid, lists.quotas[pool], budget)
-        unproven = np.flatnonzero(np.isfinite(floor))
-        for portion in (1 / 64, 1 / 8, 1 / 2, 1):
-            if not len(unproven):
-                break
-            _, first, search = np.unique((pool + 1j * rate)[unproven], return_index=True, return_inverse=True)
-            shared, limits = unproven[first], np.zeros((len(first), 2))
-            np.maximum.at(limits, search, np.column_stack([budget, portion * (ceiling - floor)])[unproven])
-            found = _search(lists, grid[shared], lists.quotas[pool[shared]], edge[shared], limits)
-            value, members = _best_within(found, search, budget[unproven])
-            missed = ceiling[unproven] - limits[search, 1] - value
-            allowed = np.maximum(slack, np.abs(np.nan_to_num(value)) * share / (1 + share))
-            proven = (missed <= allowed) | (portion == 1)
-            yield others[turn[unproven[proven]]], members[proven]
-            floor[unproven] = np.maximum(floor[unproven], value)
-            unproven = unproven[~proven]
-
-
-def ranked_squads(lists: Shortlists, budgets: np.ndarray, places: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Pool, place and members of each pool's ``places`` best squads. Regret is raised until the last is proven."""
-    for pools, grid in _grids(lists, np.arange(len(budgets))):
-        _, edge, floor, ceiling = _relax(lists, grid, lists.quotas[pools], budgets[pools])
-        unproven = np.flatnonzero(np.isfinite(floor))
-        for regret in (*4.0 ** np.arange(1, 8), np.inf):
-            if not len(unproven):
+    lead: np.ndarray
+    members: np.ndarray
+
+
+def _unbeaten(cost: np.ndarray, value: np.ndarray) -> np.ndarray:
+    """The indices, in order of cost, of the entries that no other beats at no greater cost. The earlier wins a tie."""
+    order = cost.argsort(kind="stable")
+    best, stays = np.maximum.accumulate(value[order]), np.ones(len(order), bool)
+    stays[1:] = best[1:] > best[:-1]
+    order = order[stays]
+    cost, stays = cost[order], np.ones(len(order), bool)
+    stays[:-1] = cost[:-1] < cost[1:]
+    return order[stays]
+
+
+def _winners(left: Squads, right: Squads, i: np.ndarray, j: np.ndarray, cell: np.ndarray) -> tuple[np.ndarray, Squads]:
+    """Of the unions of ``left[i]`` and ``right[j]``, the best in each ``cell``. Returns their cells and themselves."""
+
+    def greatest(merit: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
+        best = np.full(cell.max() + 1, np.iinfo(np.int64).min)
+        np.maximum.at(best, cell, merit)
+        ahead = np.flatnonzero(merit == best[cell])
+        return [column.take(ahead, axis=0) for column in (cell, *columns)]
+
+    for ours, theirs in ((left.value, right.value), (-left.cost, -right.cost), (left.lead, right.lead)):
+        cell, i, j = greatest(ours[i] + theirs[j], i, j)
+    members, rows = np.sort(np.hstack([left.members[i], right.members[j]])), np.arange(len(cell))
+    for column in members.T if np.bincount(cell).max() > 1 else ():
+        cell, rows = greatest(-column[rows], rows)
+    return cell, Squads(*(ours[i[rows]] + theirs[j[rows]] for ours, theirs in zip(left[:3], right)), members[rows])
+
+
+def _merged(left: Squads, right: Squads) -> Squads:
+    """The frontier of the unions of two frontiers."""
+    found, rows = [], 1 + _PAIRS_AT_ONCE // len(right.cost)
+    for first in range(0, len(left.cost), rows):
+        costs = left.cost[first : first + rows, None] + right.cost
+        (i, j), costs = np.indices(costs.shape).reshape(2, -1), (costs - costs[0, 0]).ravel()
+        cell = costs if costs[-1] < 8 * len(costs) else np.unique(costs, return_inverse=True)[1]
+        both = Squads(*map(np.concatenate, zip(*found, _winners(left, right, first + i, j, cell)[1])))
+        by_row = np.lexsort([*both.members.T[::-1], both.cost]) if found else np.arange(len(both.cost))
+        kept = by_row[_unbeaten(both.cost[by_row], both.value[by_row])]
+        found = [Squads(*(column[kept] for column in both))]
+    return found[0]
+
+
+class Search:
+    """The searches in one shortlist, given as arrays in order of id. Frontiers are built when first needed."""
+
+    def __init__(self, slot: np.ndarray, cost: np.ndarray, value: np.ndarray, slots: int):
+        self.slot, self.cost, self.value = slot, cost, value
+        self.lines = tuple(tuple(np.flatnonzero(slot == own).tolist()) for own in range(slots))
+        self._by_size, self._half = cache(self._line_frontiers), cache(self._half_frontier)
+
+    def best(self, requests: Sequence[Request], lines: Lines | None = None) -> list[np.ndarray | None]:
+        """Each request's best squad among all athletes or those in ``lines``, or None if it affords none."""
+        lines, answers, tight = lines or self.lines, {}, defaultdict(list)
+        cheapest = [[0, *np.sort(self.cost[list(line)]).cumsum().tolist()] for line in lines]
+        stars = [sorted(line, key=lambda athlete: (-self.value[athlete], self.cost[athlete])) for line in lines]
+        for quotas, budget in requests:
+            if self._can_fill(lines, quotas) and sum(map(list.__getitem__, cheapest, quotas)) <= budget:
+                answers[quotas, budget] = np.sort([star for line, quota in zip(stars, quotas) for star in line[:quota]])
+                if self.cost.take(answers[quotas, budget]).sum() > budget:
+                    tight[quotas].append(budget)
+        depths = tuple(map(max, zip(*tight)))
+        for quotas, budgets in tight.items():
+            defence, attack = self._halves(lines, depths, quotas)
+            for some in map(np.array, batched(budgets, 1 + _PAIRS_AT_ONCE // len(defence.cost))):
+                dearest = np.searchsorted(attack.cost, some[:, None] - defence.cost, "right") - 1
+                cell, i = np.nonzero(dearest >= 0)
+                cell, squads = _winners(defence, attack, i, dearest[cell, i], cell)
+                answers.update(((quotas, budget), squad) for budget, squad in zip(some[cell].tolist(), squads.members))
+        return [answers.get(request) for request in requests]
+
+    def near_best(self, requests: Sequence[Request], slack: int, share: float) -> list[np.ndarray | None]:
+        """Like ``best``, but a squad may fall short by ``slack`` or by ``share`` of the best value.
+
+        Values are rounded down to the coarsest power of 3 that the request's own tolerance allows, which shortens every
+        frontier by that factor. Ties go to the greater true value, so a deeper shortlist changes no answer.
+        """
+        order, answers, by_step = np.argsort(-self.value, kind="stable"), {}, defaultdict(list)
+        slot, cost, value = self.slot[order], self.cost[order], self.value[order]
+        lines = [(cost[slot == own], value[slot == own]) for own in range(len(self.lines))]
+        for quotas, budget in requests:
+            # The best value is at least that of a squad in which nobody costs more than an even share of the budget.
+            picks = sum(quotas)
+            modest = np.concatenate([worth[price <= budget // picks][:n] for (price, worth), n in zip(lines, quotas)])
+            allowed, step = max(slack, share * modest.sum() * (len(modest) == picks)), 1
+            while picks * (3 * step - 1) <= allowed:
+                step *= 3
+            by_step[step].append((quotas, budget))
+        for step, own in by_step.items():
+            answers.update(zip(own, Search(slot, cost, value // step, len(lines)).best(own)))
+        return [None if answers[request] is None else np.sort(order[answers[request]]) for request in requests]
+
+    def ranked(self, quotas: tuple[int, ...], budget: int, places: int) -> list[list[int]]:
+        """The best ``places`` squads. What is left after each is split by the first starter it lacks (Lawler, 1972)."""
+        found, waiting, parts = [], [], [([], self.lines, quotas)]
+        while len(found) < places:
+            for given, lines, counts in parts:
+                (rest,) = self.best([(counts, budget - int(self.cost[given].sum()))], lines)
+                if rest is not None:
+                    squad = sorted(given + rest.tolist())
+                    merit = -self.value[squad].sum(), self.cost[squad].sum()
+                    heapq.heappush(waiting, (merit, squad, given, lines, counts))
+            if not waiting:
                 break
-            limits = np.column_stack([budgets[pools[unproven]], np.full(len(unproven), regret)])
-            found = _search(lists, grid[unproven], lists.quotas[pools[unproven]], edge[unproven], limits, places)
-            found = found[np.lexsort([found[:, LOSS], found[:, SEARCH]])]
-            own, place = unproven[found[:, SEARCH].astype(int)], _numbered(found[:, SEARCH])
-            proven = own[(regret == np.inf) | (place == places) & (_TOP - found[:, LOSS] >= ceiling[own] - regret)]
-            final = np.isin(own, proven) & (place <= places)
-            yield pools[own[final]], place[final], found[final, MEMBERS].astype(int)
-            unproven = np.setdiff1d(unproven, proven)
+            (_, squad, given, lines, counts), parts = heapq.heappop(waiting), []
+            found.append(squad)
+            for athlete in sorted(set(squad) - set(given), key=lambda athlete: -self.slot[athlete]):
+                lines = without(lines, athlete)
+                parts.append((given, lines, counts))
+                given, counts = [*given, athlete], tuple(n - (athlete in line) for n, line in zip(counts, self.lines))
+        return found
+
+    def frontier(self, quotas: tuple[int, ...]) -> Sequence[np.ndarray]:
+        """Every squad that is the best for some budget, cheapest first."""
+        return _merged(*self._halves(self.lines, quotas, quotas)).members if self._can_fill(self.lines, quotas) else []
+
+    @staticmethod
+    def _can_fill(lines: Lines, quotas: tuple[int, ...]) -> bool:
+        return all(quota <= len(line) for line, quota in zip(lines, quotas))
+
+    def _halves(self, lines: Lines, depths: tuple[int, ...], quotas: tuple[int, ...]) -> list[Squads]:
+        wanted = [(line, depth, quota) if quota else None for line, depth, quota in zip(lines, depths, quotas)]
+        return [self._half(*filter(None, wanted[half])) for half in (_DEFENCE, _ATTACK)]
+
+    def _half_frontier(self, *wanted: tuple[tuple[int, ...], int, int]) -> Squads:
+        return reduce(_merged, (self._by_size(line, depth)(quota) for line, depth, quota in wanted or [((), 0, 0)]))
+
+    def _line_frontiers(self, line: tuple[int, ...], depth: int) -> Callable[[int], Squads]:
+        """A position's frontier for any head count up to ``depth``.
+
+        Each member adds a step to cost and value that keeps the head counts apart in one sorted array. Athletes join in
+        descending order, so the newcomer wins every tie. A squad is a chain of nodes, each adding one athlete.
+        """
+        steps = [2 * depth * int(np.abs(amounts[list(line)]).max(initial=0)) + 1 for amounts in (self.cost, self.value)]
+        cost = value = np.zeros(1, np.int64 if (depth + 1) * max(steps) < 2**63 else object)
+        nodes, parents, made = np.zeros(1, int), [[0]], 1
+        for athlete in reversed(line):
+            growing = cost.searchsorted(depth * steps[0])
+            cost = np.concatenate([cost[:growing] + (steps[0] + int(self.cost[athlete])), cost])
+            value = np.concatenate([value[:growing] + (steps[1] + int(self.value[athlete])), value])
+            kept = _unbeaten(cost, value)
+            cost, value, nodes = cost[kept], value[kept], np.concatenate([nodes[:growing], nodes])[kept]
+            (grown,) = (kept < growing).nonzero()
+            parents.append(nodes[grown])
+            nodes[grown], made = np.arange(made, made + len(grown)), made + len(grown)
+        athletes, parents = np.repeat([-1, *reversed(line)], list(map(len, parents))), np.concatenate(parents)
+
+        def of_size(size: int) -> Squads:
+            chains = nodes[cost // steps[0] == size]
+            members = np.empty((len(chains), size), np.int64)
+            for column in members.T:
+                column[:], chains = athletes[chains], parents[chains]
+            totals = (self.cost[members], self.value[members], 2**62 >> np.minimum(members, 63))
+            return Squads(*(amounts.sum(axis=1) for amounts in totals), members)
+
+        return of_size
+
+
+def without(lines: Lines, athlete: int) -> Lines:
+    return tuple(tuple(other for other in line if other != athlete) for line in lines)

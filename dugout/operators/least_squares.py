@@ -91,6 +91,14 @@ class Summary:
         unexplained = self.factor @ np.append(-weights, 1.0)
         return Summary(self.rows, np.column_stack([self.factor[:, :-1], unexplained]), self.low, self.high)
 
+    def of_features(self, indices: Sequence[int]) -> Summary:
+        """The same rows with only the features at ``indices``."""
+        factor = np.linalg.qr(self.factor[:, [0, *(1 + index for index in indices), -1]], mode="r")
+        return Summary(self.rows, factor, self.low[list(indices)], self.high[list(indices)])
+
+    def label_varies(self) -> bool:
+        return bool(np.linalg.norm(self.factor[1:, -1]) > _NOISE * np.linalg.norm(self.factor[:, -1]))
+
     def scaled_like(self, other: Summary) -> Summary:
         """The same rows, to be scaled by the ranges of ``other``."""
         return Summary(self.rows, self.factor, other.low, other.high)

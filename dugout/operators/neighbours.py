@@ -1,9 +1,9 @@
 """Nearest neighbours under a price limit, without comparing everyone with everyone.
 
 Options and seekers are rows with ``athlete_id``, ``price``, a ``profile`` and the ``cell`` (a string) they search in.
-A cell with few options is searched exactly by one task. A crowded cell is split, level by level, into a tree of boxes.
-A seeker first searches the nearest leaf, and then only the boxes that could hold something clearly nearer (Arya et
-al., "An Optimal Algorithm for Approximate Nearest Neighbor Searching in Fixed Dimensions", 1998).
+A cell with more options than a task should hold is split, level by level, into a tree of boxes. A seeker first searches
+the nearest leaf, and then only the boxes that could hold something nearer (Friedman et al., "An Algorithm for Finding
+Best Matches in Logarithmic Expected Time", 1977). The search is exact, so the size of a leaf only sizes the tasks.
 """
 
 import numpy as np
@@ -108,12 +108,9 @@ def _descend(seekers: DataFrame, levels: list[DataFrame], next_cells: str) -> Da
 
 
 def nearest_affordable(
-    seekers: DataFrame, options: DataFrame, width: int, count: int, stretch: float, leaf_size: int = LEAF_SIZE
+    seekers: DataFrame, options: DataFrame, width: int, count: int, leaf_size: int = LEAF_SIZE
 ) -> DataFrame:
-    """For each seeker, ``count`` options of the same cell that cost no more (all, if fewer), nearest first.
-
-    The distance at every place is at most ``stretch`` times that of an exact search.
-    """
+    """For each seeker, ``count`` options of the same cell that cost no more (all, if fewer), nearest first."""
     if options.groupBy("cell").count().where(f"count > {leaf_size}").isEmpty():
         return _search_leaves(seekers, options, count, leaf_size)
 
@@ -125,7 +122,7 @@ def nearest_affordable(
     homes = materialize(_descend(seekers, levels, f"slice(sort_array({nearest_box}), 1, 1).cell"))
     at_home = materialize(_search_leaves(homes, options, count, leaf_size))
 
-    reach = at_home.where(f"place = {count}").selectExpr("athlete_id", f"pow(distance / {stretch}, 2) AS reach")
+    reach = at_home.where(f"place = {count}").selectExpr("athlete_id", "distance * distance AS reach")
     unsure = seekers.join(reach, "athlete_id", "left")
     visits = _descend(unsure, levels, "filter(boxes, box -> reach IS NULL OR box.gap < reach).cell")
     elsewhere = materialize(visits.join(homes, ["athlete_id", "cell"], "left_anti"))

@@ -1,10 +1,11 @@
 """Athletes' rounds in the context of their clubs: the panel, club means and the full feature table."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from dugout.functions.positions import NOT_A_COACH
+from dugout.operators.extra_codes import extra_column, with_extra_counts
 from dugout.operators.fixtures import CLUB_ROUND, with_athlete_and_fixture
 from dugout.operators.relational import aggregate, stack
 from dugout.operators.stats import with_athlete_features
@@ -45,12 +46,24 @@ def player_panel(stats: DataFrame, athletes: DataFrame, fixtures: DataFrame) ->
 
 
 def feature_table(
-    stats: DataFrame, roster: DataFrame, fixtures: DataFrame, weights: Mapping[str, float], current_round: int
+    stats: DataFrame,
+    roster: DataFrame,
+    fixtures: DataFrame,
+    weights: Mapping[str, float],
+    current_round: int,
+    extra_codes: Sequence[str] = (),
 ) -> DataFrame:
-    """The listed players' rounds with form, fixture and club means, plus a row for each fixture without a player."""
+    """The listed players' rounds with form, fixture and club means, plus a row for each fixture without a player.
+
+    Each of ``extra_codes`` gets three more columns: its unweighted count, and the athlete's and the club's mean of it.
+    """
     register = roster.select("athlete_id", "nickname", "club_id", "club", "position")
-    players = materialize(with_athlete_features(stats, weights, current_round).join(register, "athlete_id"))
+    featured = with_athlete_features(with_extra_counts(stats, extra_codes, current_round), weights, current_round)
+    players, extras = materialize(featured.join(register, "athlete_id")), list(map(extra_column, extra_codes))
+    means = club_means(players, CLUB_MEANS | {f"{column}_club": column for column in extras})
     # Spark cannot split a hot key in a full join, so that join is made where both sides have one row per key.
-    club_rounds = materialize_as_table(club_means(players).join(fixtures, CLUB_ROUND, "full"))
+    club_rounds = materialize_as_table(means.join(fixtures, CLUB_ROUND, "full"))
     with_players = players.join(club_rounds.drop("league_id"), CLUB_ROUND)
-    return stack([with_players, club_rounds.where("athletes IS NULL")]).selectExpr(*FEATURE_TABLE_COLUMNS)
+    return stack([with_players, club_rounds.where("athletes IS NULL")]).selectExpr(
+        *FEATURE_TABLE_COLUMNS, *(column + suffix for column in extras for suffix in ("", "_mean", "_club"))
+    )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,14 +26,16 @@ FEATURE_GROUPS = {
 }
 FEATURES = tuple(feature for group in FEATURE_GROUPS.values() for feature in group)
 
-# The model reads a missing feature as 0, so that newcomers and athletes who missed a round are still scored.
-FILLED_FEATURES = tuple(f"coalesce({feature}, 0)" for feature in FEATURES)
-
 HAS_FIXTURE = "is_home IS NOT NULL"
 
 MODEL_SCHEMA = "term STRING, scaled_weight DOUBLE, weight DOUBLE, train_rows BIGINT, train_min DOUBLE, train_max DOUBLE"
 
 
+def filled(features: Sequence[str] = FEATURES) -> list[str]:
+    """The model reads a missing feature as 0, so that newcomers and athletes who missed a round are still scored."""
+    return [f"coalesce({feature}, 0)" for feature in features]
+
+
 def split_of(season: Season) -> str:
     """SQL for a stat's split: its appearances train or evaluate by round, and the current round is the test."""
     return f"""CASE WHEN round_id = {season.current_round} THEN 'test'
@@ -55,37 +57,44 @@ def encode(player_features: DataFrame, season: Season) -> DataFrame:
 class RoundSummaries:
     """The train and eval rows, summarised round by round. Any set of rounds can be fitted without another pass."""
 
+    features: tuple[str, ...]
     by_round: Mapping[int, Summary]
 
     @classmethod
-    def of(cls, rows: DataFrame) -> RoundSummaries:
-        return cls(summarize(rows.where("split IN ('train', 'eval')"), "round_id", FILLED_FEATURES, "points"))
+    def of(cls, rows: DataFrame, features: Sequence[str] = FEATURES) -> RoundSummaries:
+        if "points" in features or len(set(features)) < len(features):
+            raise ValueError("features must differ from each other and from the label, points")
+        return cls(tuple(features), summarize(rows.where("split != 'test'"), "round_id", filled(features), "points"))
 
     def over(self, rounds: Iterable[int]) -> Summary | None:
         return Summary.merged(self.by_round.get(round_id) for round_id in rounds)
 
-    def fit(self, rounds: Iterable[int]) -> PointsModel:
-        summary = self.over(rounds)
+    def fit(self, rounds: Iterable[int], only: Collection[str] | None = None) -> PointsModel:
+        """The model of ``rounds`` on all summarised features, or ``only`` on some."""
+        used = [index for index, feature in enumerate(self.features) if only is None or feature in only]
+        features, summary = tuple(self.features[index] for index in used), self.over(rounds)
         if summary is None or not summary.rows:
-            return PointsModel()
-        return PointsModel(summary.rows, summary.fit(), summary.low, summary.high)
+            return PointsModel(features)
+        summary = summary.of_features(used)
+        return PointsModel(features, summary.rows, summary.fit(), summary.low, summary.high)
 
 
 @dataclass(frozen=True)
 class PointsModel:
     """Intercept and weights on unscaled features, and the ranges of their fit. Untrained, it predicts null."""
 
+    features: tuple[str, ...]
     train_rows: int = 0
     weights: np.ndarray | None = None
     low: np.ndarray | None = None
     high: np.ndarray | None = None
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        return with_predictions(rows.selectExpr("*", f"{weights_literal(self.weights)} AS weights"))
+        return with_predictions(rows.selectExpr("*", f"{weights_literal(self.weights)} AS weights"), self.features)
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """One row per term, with its weight on scaled and on unscaled features: the form in which a model is saved."""
-        terms = ("intercept", *FEATURES)
+        terms = ("intercept", *self.features)
         if self.weights is None:
             return small_table(spark, [(term, None, None, 0, None, None) for term in terms], MODEL_SCHEMA)
         intercept, slopes = self.weights[0], self.weights[1:]
@@ -96,23 +105,23 @@ class PointsModel:
 
     @classmethod
     def from_table(cls, saved: DataFrame) -> PointsModel:
+        """The saved model, with the features that it was trained on."""
         terms = {row.term: row for row in saved.collect()}
-        if set(terms) != {"intercept", *FEATURES}:
-            raise ValueError("the saved model was trained on other features")
-        intercept, features = terms["intercept"], [terms[feature] for feature in FEATURES]
+        intercept = terms.pop("intercept")
         if not intercept.train_rows:
-            return cls()
+            return cls(tuple(terms))
         return cls(
+            tuple(terms),
             intercept.train_rows,
-            np.array([term.weight for term in (intercept, *features)]),
-            np.array([term.train_min for term in features]),
-            np.array([term.train_max for term in features]),
+            np.array([term.weight for term in (intercept, *terms.values())]),
+            np.array([term.train_min for term in terms.values()]),
+            np.array([term.train_max for term in terms.values()]),
         )
 
 
-def with_predictions(rows: DataFrame) -> DataFrame:
+def with_predictions(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Replace each row's ``weights`` by ``predicted_raw``, in points, and ``predicted``, to one decimal."""
-    scored = rows.selectExpr("* EXCEPT (weights)", f"{once(prediction(FILLED_FEATURES))} AS predicted_raw")
+    scored = rows.selectExpr("* EXCEPT (weights)", f"{once(prediction(filled(features)))} AS predicted_raw")
     return scored.selectExpr("*", f"{tenth('predicted_raw')} AS predicted")
 
 

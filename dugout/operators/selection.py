@@ -1,129 +1,124 @@
 """Choosing squads for many pools, formations and budgets at once.
 
 Spark cuts every pool down to its shortlist, merges equal requests and spreads the distinct problems over the cluster.
-A *problem* is one row with a packed ``shortlist``, its ``quotas`` and the ``budgets`` to answer. Each squad comes back
-as a row with the problem's other columns, its ``starters`` (shortlist entries in order of id), ``cost`` and ``value``.
+A *problem* is one row with a packed ``shortlist`` and ``requests``, each with its ``quotas`` and ``budget``. Each squad
+comes back as a row with the problem's other columns, its ``starters`` (entries in order of id), ``cost`` and ``value``.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from dugout.functions.numbers import fixed_point
+from dugout.functions.numbers import spending_limit
 from dugout.functions.once import once
 from dugout.functions.positions import counts_array, formation_numbers, quotas
-from dugout.operators import knapsack
+from dugout.operators.knapsack import Request, Search, without
 from dugout.operators.relational import aggregate, look_up
-from dugout.operators.shortlist import pack, requested_shortlists
-from dugout.operators.vectors import as_matrix
-from dugout.rules import DEFAULT_BUDGET, DEFAULT_FORMATION, DEFAULT_OBJECTIVE
+from dugout.operators.shortlist import DEPTHS, pack, requested_shortlists
+from dugout.rules import DEFAULT_BUDGET, DEFAULT_FORMATION, DEFAULT_OBJECTIVE, POSITIONS
 from dugout.session import compute_partitions
 
-# More than any squad can cost, in hundredths.
-_AMPLE_BUDGET = 10**18
+# A popular pool is posed as several problems of about this many requests each.
+_REQUESTS_PER_PROBLEM = 2000
 
-# A problem answers the budgets in one band of this many hundredths. That bounds its size, and splits a popular pool.
-_BUDGET_BAND = 2**14
-
-# A search takes a batch of problems and its shortlists. It yields parallel arrays of problems, labels and squads.
-Search = Callable[[pa.RecordBatch, knapsack.Shortlists], Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]]]
-
-
-def budget_units(budget: str) -> str:
-    return fixed_point(budget, largest=_AMPLE_BUDGET)
+# A solver takes a problem's shortlist and requests. It yields labels, and the indices of a squad's entries or None.
+Solver = Callable[[pa.StructArray, list[Request]], Iterable[tuple[Sequence, Sequence[int] | None]]]
 
 
 def requests(scenarios: DataFrame) -> DataFrame:
-    """Each scenario once, with defaults filled in, ``budget`` in hundredths and ``quotas`` (null if invalid)."""
+    """The scenarios with defaults filled in, ``budget`` in hundredths and ``quotas`` (null if invalid)."""
     numbers = formation_numbers(f"coalesce(formation, '{DEFAULT_FORMATION}')")
-    parsed = scenarios.distinct().selectExpr("* EXCEPT (formation)", f"{once(numbers)} AS numbers")
-    return parsed.selectExpr(
+    return scenarios.selectExpr("* EXCEPT (formation)", f"{once(numbers)} AS numbers").selectExpr(
         "* EXCEPT (numbers, budget, objective)",
         f"coalesce(objective, '{DEFAULT_OBJECTIVE}') AS objective",
         f"{quotas('numbers')} AS quotas",
-        f"{budget_units(f'coalesce(budget, {DEFAULT_BUDGET})')} AS budget",
+        f"{spending_limit(f'coalesce(budget, {DEFAULT_BUDGET})')} AS budget",
     )
 
 
 def same_problem(shortlists: DataFrame, head_counts: Sequence[int], budget: float) -> DataFrame:
     """Pose every pool the same formation and budget."""
-    budgets = f"array({budget_units(f'{budget}D')})"
-    return shortlists.selectExpr("*", f"{counts_array(head_counts)} AS quotas", f"{budgets} AS budgets")
-
+    request = f"struct({counts_array(head_counts)} AS quotas, {spending_limit(f'{budget}D')} AS budget)"
+    return shortlists.selectExpr("*", f"array({request}) AS requests")
 
-def _entry_field(batch: pa.RecordBatch, name: str) -> np.ndarray:
-    return batch["shortlist"].flatten().field(name).to_numpy()
 
-
-def _budgets(batch: pa.RecordBatch) -> np.ndarray:
-    return batch["budgets"].flatten().to_numpy()
-
-
-def _shortlists(batch: pa.RecordBatch) -> knapsack.Shortlists:
-    return knapsack.Shortlists(
-        batch["shortlist"].value_parent_indices().to_numpy(),
-        *(_entry_field(batch, name) for name in ("slot", "cost", "value")),
-        as_matrix(batch["quotas"]),
-    )
+def _search(entries: pa.StructArray) -> Search:
+    return Search(*(entries.field(name).to_numpy() for name in ("slot", "cost", "value")), len(POSITIONS))
 
 
-def _squad_columns(batch: pa.RecordBatch, squads: np.ndarray) -> dict[str, pa.Array]:
-    """``starters``, ``cost`` and ``value`` for rows of indices into the batch's entries; null for an empty squad."""
-    is_member = squads != knapsack.NOBODY
-    is_empty = ~is_member.any(axis=1)
-    bounds = np.append(0, is_member.sum(axis=1).cumsum()).astype(np.int32)
-    entries = batch["shortlist"].flatten().take(squads[is_member])
-    columns = {"starters": pa.ListArray.from_arrays(bounds, entries, mask=pa.array(is_empty))}
-    for total in ("cost", "value"):
-        amounts = _entry_field(batch, total).take(squads, mode="clip")
-        columns[total] = pa.array(amounts.sum(axis=1, where=is_member), mask=is_empty)
-    return columns
+def _squad_columns(entries: pa.StructArray, squads: Sequence[Sequence[int] | None]) -> list:
+    members = pa.array(squads, pa.list_(pa.int64()))
+    starters = pa.ListArray.from_arrays(members.offsets, entries.take(members.values), mask=members.is_null())
+    amounts = (entries.field(name).to_numpy() for name in ("cost", "value"))
+    return [starters, *([None if squad is None else amount[squad].sum() for squad in squads] for amount in amounts)]
 
 
-def _solve(problems: DataFrame, search: Search, label: str) -> DataFrame:
-    """Spread the problems over the cluster, and turn each squad that ``search`` finds into a row."""
-    kept = [column for column in problems.columns if column not in ("shortlist", "budgets")]
+def _solve(problems: DataFrame, solver: Solver, **labels: str) -> DataFrame:
+    """Spread the problems over the cluster, and turn each squad into a row. ``labels`` give the labels' types."""
+    kept = [column for column in problems.columns if column not in ("shortlist", "requests")]
+    labelled = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in labels.items())
+    schema = problems.selectExpr(*kept, *labelled, "shortlist AS starters", "0L AS cost", "0L AS value").schema
+    arrow_schema = to_arrow_schema(schema.toNullable())
 
     def solve_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for solved, labels, squads in search(batch, _shortlists(batch)):
-                carried = {column: batch[column].take(solved) for column in kept}
-                yield pa.record_batch({**carried, label: pa.array(labels, "int64"), **_squad_columns(batch, squads)})
+        for problem in (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows)):
+            entries, asked = problem["shortlist"].flatten(), problem["requests"].flatten().to_pylist()
+            if found := list(solver(entries, [(tuple(request["quotas"]), request["budget"]) for request in asked])):
+                found_labels, squads = zip(*found)
+                carried = problem.select(kept).take(np.zeros(len(found), int)).columns
+                yield pa.record_batch([*carried, *zip(*found_labels), *_squad_columns(entries, squads)], arrow_schema)
 
-    squads = problems.selectExpr(*kept, f"0L AS {label}", "shortlist AS starters", "0L AS cost", "0L AS value")
-    spread = problems.repartition(compute_partitions(problems.sparkSession), *kept, F.array_min("budgets"))
-    return spread.mapInArrow(solve_batches, squads.schema.toNullable())
+    spread = problems.repartition(compute_partitions(problems.sparkSession), *kept)
+    return spread.mapInArrow(solve_batches, schema.toNullable())
 
 
 def best_squads(problems: DataFrame, slack: int = 0, share: float = 0.0) -> DataFrame:
-    """The best squad for each ``budget`` of each problem, or nulls if it affords none.
+    """The best squad for the ``quotas`` and ``budget`` of each request, or nulls if it affords none.
 
     By default it is exactly the best, ties included. Otherwise it may fall short by ``slack`` or ``share`` of the best.
+    Either way, no answer depends on what else was asked.
     """
 
-    def search(batch: pa.RecordBatch, lists: knapsack.Shortlists):
-        pools, budgets = batch["budgets"].value_parent_indices().to_numpy(), _budgets(batch)
-        unanswered = np.ones(len(pools), bool)
-        for answered, squads in knapsack.best_squads(lists, pools, budgets, slack, share):
-            unanswered[answered] = False
-            yield pools[answered], budgets[answered], squads
-        yield pools[unanswered], budgets[unanswered], np.empty((unanswered.sum(), 0), int)
+    def solver(entries: pa.StructArray, asked: list[Request]):
+        search = _search(entries)
+        return zip(asked, search.near_best(asked, slack, share) if slack or share else search.best(asked))
 
-    return _solve(problems, search, "budget")
+    return _solve(problems, solver, quotas="ARRAY<INT>", budget="BIGINT")
 
 
 def ranked_squads(problems: DataFrame, places: int) -> DataFrame:
-    """The ``places`` best different squads within each problem's one budget, with their ``place``."""
-    return _solve(problems, lambda batch, lists: knapsack.ranked_squads(lists, _budgets(batch), places), "place")
+    """The ``places`` best different squads for each problem's one request, with their ``place``."""
+
+    def solver(entries: pa.StructArray, asked: list[Request]):
+        return (([place], squad) for place, squad in enumerate(_search(entries).ranked(*asked[0], places), 1))
+
+    return _solve(problems, solver, place="INT")
 
 
 def frontier_squads(shortlists: DataFrame, head_counts: Sequence[int]) -> DataFrame:
     """Every squad that is the best for some budget, numbered by cost in ``step``."""
-    problems = same_problem(shortlists, head_counts, _AMPLE_BUDGET)
-    return _solve(problems, lambda _, lists: knapsack.frontiers(lists), "step")
+
+    def solver(entries: pa.StructArray, asked: list[Request]):
+        return (([step], squad) for step, squad in enumerate(_search(entries).frontier(tuple(head_counts)), 1))
+
+    return _solve(same_problem(shortlists, head_counts, 0), solver, step="INT")
+
+
+def dropout_squads(problems: DataFrame) -> DataFrame:
+    """For each ``athlete_id`` in a problem's best squad, the best squad without them beside the first one."""
+
+    def solver(entries: pa.StructArray, asked: list[Request]):
+        search, ids = _search(entries), entries.field("athlete_id").to_numpy()
+        (best,) = search.best(asked)
+        for starter in () if best is None else best:
+            (squad,) = search.best(asked, without(search.lines, starter))
+            yield (ids[starter], ids[best], search.value[best].sum()), squad
+
+    return _solve(problems, solver, athlete_id="BIGINT", best_ids="ARRAY<BIGINT>", best_value="BIGINT")
 
 
 def successive_squads(problems: DataFrame, rounds: Sequence[int]) -> DataFrame:
@@ -132,29 +127,30 @@ def successive_squads(problems: DataFrame, rounds: Sequence[int]) -> DataFrame:
     A problem's shortlist spans the rounds: each entry carries its ``round_id`` and its ``gain`` in hundredths.
     """
 
-    def search(batch: pa.RecordBatch, lists: knapsack.Shortlists):
-        pools, budgets = np.arange(batch.num_rows), _budgets(batch).copy()
+    def solver(entries: pa.StructArray, asked: list[Request]):
+        ((head_counts, budget),) = asked
         for round_id in rounds:
-            entries = np.flatnonzero(_entry_field(batch, "round_id") == round_id)
-            on_offer = knapsack.Shortlists(*(column[entries] for column in lists[:-1]), lists.quotas)
-            chosen = np.full((len(pools), lists.quotas[0].sum()), knapsack.NOBODY)
-            for answered, squads in knapsack.best_squads(on_offer, pools, budgets.copy()):
-                chosen[answered] = entries[squads]
-                budgets[answered] += _entry_field(batch, "gain")[chosen[answered]].sum(axis=1)
-            yield pools, np.full(len(pools), round_id), chosen
+            on_offer = np.flatnonzero(pc.equal(entries.field("round_id"), round_id))
+            (squad,) = _search(entries.take(on_offer)).best([(head_counts, budget)])
+            if squad is not None:
+                squad = on_offer[squad]
+                budget += int(entries.field("gain").to_numpy()[squad].sum())
+            yield [round_id], squad
 
-    return _solve(problems, search, "round_id").withColumn("round_id", F.col("round_id").cast("int"))
+    return _solve(problems, solver, round_id="INT")
 
 
 def answer_requests(
     pool_offers: DataFrame, asked: DataFrame, pool: Sequence[str], slack: int = 0, share: float = 0.0
 ) -> DataFrame:
-    """Add ``status`` and the best squad to each request, given its ``pool`` columns, ``quotas`` and ``budget``."""
-    shortlists = pack(requested_shortlists(pool_offers, asked, pool), pool)
-    banded = asked.where("quotas IS NOT NULL").selectExpr("*", f"budget DIV {_BUDGET_BAND} AS band")
-    problems = aggregate(banded, [*pool, "quotas", "band"], "collect_set(budget) AS budgets").drop("band")
-    squads = best_squads(look_up(problems, shortlists, pool), slack, share)
-    return asked.join(squads, [*pool, "quotas", "budget"], "left").selectExpr(
+    """Each distinct request with its ``status`` and best squad, given its ``pool``, ``quotas`` and ``budget``."""
+    valid = asked.where("quotas IS NOT NULL")
+    demand = aggregate(valid, pool, DEPTHS, f"ceil(count(*) / {_REQUESTS_PER_PROBLEM}) AS parts")
+    parted = look_up(valid, demand, pool).selectExpr("*", "pmod(xxhash64(quotas, budget), parts) AS part")
+    problems = aggregate(parted, [*pool, "part"], "collect_set(struct(quotas, budget)) AS requests")
+    shortlists = pack(requested_shortlists(pool_offers, demand, pool), pool)
+    squads = best_squads(look_up(problems, shortlists, pool), slack, share).drop("part")
+    return asked.distinct().join(squads, [*pool, "quotas", "budget"], "left").selectExpr(
         "*",
         """CASE WHEN quotas IS NULL THEN 'invalid_formation'
                 WHEN starters IS NULL THEN 'infeasible'

@@ -25,15 +25,25 @@ POOL_OBJECTIVE = ["pool_id", "objective"]
 # The width of a price band, in hundredths.
 _PRICE_BAND = 2048
 
+# The SQL aggregate for the most athletes that any of a pool's requests needs in each position.
+DEPTHS = f"array({', '.join(f'max(quotas[{slot}])' for slot in range(len(POSITIONS)))}) AS depths"
+
 # In order of cost, an offer's dominators are the earlier ones that are worth as much. One sweep that remembers the
-# ``depth`` best values so far finds them, without pairing athletes up.
-_SWEEP = """aggregate(
-    by_cost,
-    struct(slice(by_cost.value, 1, 0) AS best, slice(by_cost, 1, 0) AS line, array_repeat(0L, 0) AS dominators),
-    (so_far, offer) -> IF(get(so_far.best, depth - 1) >= offer.value, so_far, struct(
-        slice(sort_array(array_append(so_far.best, offer.value), false), 1, depth) AS best,
-        array_append(so_far.line, offer) AS line,
-        array_append(so_far.dominators, size(filter(so_far.best, best -> best >= offer.value))) AS dominators)))"""
+# ``depth`` best values so far finds them, without pairing athletes up. Appending to an array copies it, so survivors
+# are gathered in short runs that are joined at the end.
+_NO_SURVIVORS = "transform(slice(by_cost, 1, 0), offer -> struct(offer, 0L AS dominators))"
+_SWEEP = f"""aggregate(
+    sequence(1, size(by_cost) + 1, 64),
+    struct(slice(by_cost.value, 1, 0) AS best, array({_NO_SURVIVORS}) AS runs),
+    (before, start) -> aggregate(
+        slice(by_cost, start, 64),
+        struct(before.best, {_NO_SURVIVORS} AS run),
+        (so_far, offer) -> IF(get(so_far.best, depth - 1) >= offer.value, so_far, struct(
+            slice(sort_array(array_append(so_far.best, offer.value), false), 1, depth) AS best,
+            array_append(so_far.run, struct(
+                offer, bigint(size(filter(so_far.best, best -> best >= offer.value))) AS dominators)) AS run)),
+        swept -> struct(swept.best, array_append(before.runs, swept.run) AS runs)),
+    swept -> struct(flatten(swept.runs).offer AS line, flatten(swept.runs).dominators))"""
 
 
 def eligible(candidates: DataFrame, current_round: int) -> DataFrame:
@@ -63,7 +73,7 @@ def _best_per_price(pool_offers: DataFrame, pool: Sequence[str], deepest: int) -
 
 def _swept(rows: DataFrame, keys: Sequence[str], by_cost: str) -> DataFrame:
     """Per key, the ``line`` that is left of the offers which the SQL aggregate ``by_cost`` puts in order."""
-    return aggregate(rows, keys, f"{by_cost} AS by_cost").selectExpr(*keys, fields_once(_SWEEP)).drop("best")
+    return aggregate(rows, keys, f"{by_cost} AS by_cost").selectExpr(*keys, fields_once(_SWEEP))
 
 
 def _lines(ranked_offers: DataFrame, pool: Sequence[str], depths: str, carry: Sequence[str]) -> DataFrame:
@@ -90,11 +100,9 @@ def shortlist(
     return _lines(_best_per_price(pool_offers, pool, max(depths)), pool, counts_array(depths), carry)
 
 
-def requested_shortlists(pool_offers: DataFrame, requests: DataFrame, pool: Sequence[str]) -> DataFrame:
-    """The lines that any of a pool's ``requests`` may need, going by their ``quotas``."""
-    deepest = ", ".join(f"max(quotas[{slot}])" for slot in range(len(POSITIONS)))
-    depths = aggregate(requests, pool, f"array({deepest}) AS depths")
-    return _lines(look_up(_best_per_price(pool_offers, pool, LARGEST_QUOTA), depths, pool), pool, "depths", ())
+def requested_shortlists(pool_offers: DataFrame, demand: DataFrame, pool: Sequence[str]) -> DataFrame:
+    """The lines that any of a pool's requests may need. ``demand`` has the ``DEPTHS`` of each pool asked for."""
+    return _lines(look_up(_best_per_price(pool_offers, pool, LARGEST_QUOTA), demand, pool), pool, "depths", ())
 
 
 def pack(lines: DataFrame, pool: Sequence[str]) -> DataFrame:

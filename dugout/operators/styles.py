@@ -12,15 +12,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dugout.operators.ranking import top_per_key
 from dugout.operators.relational import aggregate
 from dugout.operators.vectors import as_matrix, by_axis
 
-# Starting centres come from a few draws of distinct profiles per position, which saves most of the passes over all
-# rows. One draw is as large as Spark limits on the map side.
-SEED_PROFILES, _SEED_DRAWS = 1000, 4
-
-_SEED_PASSES = 100
 _MOST_PASSES = 200
 
 Centres = dict[int, list[list[float]]]
@@ -31,26 +25,19 @@ def _distances(points: np.ndarray, centres: Iterable) -> np.ndarray:
     return np.array([np.linalg.norm(points - centre, axis=1) for centre in centres])
 
 
-def _seed(profiles: DataFrame, groups: int, seed_profiles: int) -> Centres:
-    """Up to ``groups`` starting centres per position, by k-means++ on distinct profiles drawn by their hash."""
-
-    def centres_of(drawn: pa.Table) -> pa.Table:
-        points, random = np.unique(as_matrix(drawn["profile"]), axis=0), np.random.default_rng(0)
-        centres = random.choice(points, 1)
-        while len(centres) < min(groups, len(points)):
-            gaps = _distances(points, centres).min(axis=0) ** 2
-            centres = np.vstack([centres, points[random.choice(len(points), p=gaps / gaps.sum())]])
-        for _ in range(_SEED_PASSES):
-            members = _distances(points, centres).argmin(axis=0) == np.arange(len(centres))[:, None]
-            means = members @ points / np.maximum(members.sum(axis=1, keepdims=True), 1)
-            if not members.any(axis=1).all() or np.array_equal(means, centres):
-                break
-            centres = means
-        return pa.table({"slot": drawn["slot"][:1], "centres": [centres.tolist()]})
+def _seed(profiles: DataFrame, groups: int) -> Centres:
+    """Up to ``groups`` starting centres per position, by k-means++ over all rows with one aggregation per centre.
 
-    distinct = profiles.select("slot", "profile").distinct()
-    drawn = top_per_key(distinct, ["slot", f"pmod(hash(profile), {_SEED_DRAWS})"], "xxhash64(profile)", seed_profiles)
-    return dict(drawn.groupBy("slot").applyInArrow(centres_of, "slot INT, centres ARRAY<ARRAY<DOUBLE>>").collect())
+    A profile waits an exponentially distributed time, drawn from its hash, at a rate of its squared distance from the
+    centres so far. The first to arrive is thus chosen in proportion to that distance.
+    """
+    centres, rows = {}, profiles.selectExpr("*", "1D AS distance")
+    for draw in range(groups):
+        wait = f"-ln((shiftrightunsigned(xxhash64({draw}, profile), 12) + 0.5D) / {2**52}D) / distance / distance"
+        for slot, centre in aggregate(rows.where("distance > 0"), ["slot"], f"min_by(profile, {wait})").collect():
+            centres = {**centres, slot: [*centres.get(slot, []), centre]}
+        rows = _assigned(profiles, centres, centres)
+    return centres
 
 
 def _assigned(profiles: DataFrame, centres: Centres, means: Centres) -> DataFrame:
@@ -74,15 +61,13 @@ def _assigned(profiles: DataFrame, centres: Centres, means: Centres) -> DataFram
     return profiles.withColumn("assigned", assign("slot", "profile")).selectExpr("* EXCEPT (assigned)", "assigned.*")
 
 
-def with_styles(
-    profiles: DataFrame, width: int, groups: int, unsettled: float, seed_profiles: int = SEED_PROFILES
-) -> DataFrame:
+def with_styles(profiles: DataFrame, width: int, groups: int, unsettled: float) -> DataFrame:
     """Add each row's ``style`` within its position and its ``distance`` from that style's mean profile.
 
     A position gets ``groups`` non-empty styles, or one per distinct profile if it has fewer. Passes go on until at
     most the share ``unsettled`` of each position is strictly nearer to the mean of another style than to its own.
     """
-    centres = means = _seed(profiles, groups, seed_profiles)
+    centres = means = _seed(profiles, groups)
     means_are_exact = False
     for _ in range(_MOST_PASSES):
         styled = _assigned(profiles, centres, means)

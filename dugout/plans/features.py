@@ -1,15 +1,13 @@
 """Features of each athlete's and club's rounds, from the flat tables."""
 
-import re
 from collections.abc import Sequence
-from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dugout.functions.numbers import rounded
+from dugout.operators.extra_codes import one_row_per_code, unknown_codes, with_extra_counts
 from dugout.operators.fixtures import CLUB_ROUND, fixtures_from_matches
-from dugout.operators.panel import club_means, club_members, player_panel
+from dugout.operators.panel import CLUB_MEANS, club_means, club_members, player_panel
 from dugout.operators.relational import look_up, stack
 from dugout.operators.stats import (
     ATHLETE_ROUND,
@@ -24,11 +22,8 @@ from dugout.operators.stats import (
 )
 from dugout.rules import SCOUT_COLUMNS, SEASON, Season
 from dugout.sources.scratch import scratch_folder
-from dugout.sources.storage import StoredTable
-from dugout.sources.tables import Tables, small_table
-
-# Unknown event codes are stored this many to a table, so that no table grows too wide to plan or read.
-CODES_PER_TABLE = 200
+from dugout.sources.snapshots import Snapshot
+from dugout.sources.tables import Tables
 
 
 def _scored_stats(tables: Tables, season: Season) -> DataFrame:
@@ -95,6 +90,15 @@ def club_round_means(spark: SparkSession, data_dir: str, season: Season = SEASON
     return club_means(scored.selectExpr("*", "scout_points.*"))
 
 
+def with_last_club_round(players: DataFrame, tables: Tables, season: Season, features: Sequence[str]) -> DataFrame:
+    """Add those of ``features`` that are club means. They are of the round before, the last that is known in time."""
+    wanted = [feature for feature in features if feature in CLUB_MEANS]
+    if not wanted:
+        return players
+    means = club_round_means(tables.spark, tables.data_dir, season).where(f"round_id < {season.current_round}")
+    return players.join(means.selectExpr("club_id", "round_id + 1 AS round_id", *wanted), CLUB_ROUND, "left")
+
+
 def points_versus_club(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's points and closing price beside their club's means for the round, to show who carries a team."""
     tables = Tables(spark, data_dir)
@@ -113,26 +117,6 @@ def points_versus_club(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def extra_column(code: str) -> str:
-    """The column for an unknown event code. Names ignore case, so all but plain upper-case codes get a hex suffix."""
-    if re.fullmatch("[A-Z0-9]+", code):
-        return f"extra_{code.lower()}"
-    return f"extra_{re.sub('[^a-z0-9]', '', code.lower())}_{code.encode().hex()}"
-
-
-def _store_extra_codes(stats: DataFrame, codes: Sequence[str], table: StoredTable, season: Season) -> DataFrame:
-    """Store a count and a mean column for each of ``codes``, and return what was stored as one row per code."""
-    columns = {extra_column(code): code for code in codes}
-    is_played = F.col("round_id") < season.current_round
-    counts = (F.when(is_played, F.zeroifnull(F.col("scouts")[code])).alias(name) for name, code in columns.items())
-    wide = table.replace(with_form(stats.select(*ATHLETE_ROUND, *counts), list(columns)))
-    per_code = (
-        F.struct(F.lit(code).alias("code"), F.col(name).alias("events"), F.col(f"{name}_mean").alias("events_mean"))
-        for name, code in columns.items()
-    )
-    return wide.select(*ATHLETE_ROUND, F.inline(F.array(*per_code)))
-
-
 def extra_scout_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, season: Season = SEASON
 ) -> DataFrame:
@@ -141,11 +125,8 @@ def extra_scout_features(
     Returns one row per stat and code. The same values are stored under ``extra_scouts`` with columns for each code.
     """
     tables = Tables(spark, data_dir)
-    output_dir = output_dir or scratch_folder(spark, "extra-scouts")
-    stats = latest_stats(tables["round_stats"])
-    mentioned = stats.selectExpr("explode(map_keys(scouts)) AS code").distinct()
-    unknown = mentioned.join(tables["scout_weights"], "code", "left_anti").orderBy("code")
-    parts = [small_table(spark, [], "athlete_id BIGINT, round_id INT, code STRING, events DOUBLE, events_mean DOUBLE")]
-    for part, codes in enumerate(batched((row.code for row in unknown.toLocalIterator()), CODES_PER_TABLE)):
-        parts.append(_store_extra_codes(stats, codes, StoredTable(spark, f"{output_dir}/extra_scouts/{part}"), season))
-    return stack(parts)
+    stats = latest_stats(tables["round_stats"]).select(*ATHLETE_ROUND, "scouts")
+    codes = unknown_codes(stats, tables["scout_weights"])
+    stored = Snapshot(spark, output_dir or scratch_folder(spark, "extra-scouts"), "extra_scouts")
+    wide = stored.replace(with_extra_counts(stats, codes, season.current_round).drop("scouts"))
+    return one_row_per_code(wide, ATHLETE_ROUND, codes, "_mean")

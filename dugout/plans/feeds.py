@@ -1,6 +1,7 @@
 """Reading and auditing the three landed JSON feeds."""
 
 import logging
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,17 +10,19 @@ from dugout.functions.numbers import number
 from dugout.functions.once import fields_once
 from dugout.functions.positions import NOT_A_COACH
 from dugout.operators import market
+from dugout.operators.extra_codes import one_row_per_code, unknown_codes
 from dugout.operators.fixtures import fixtures_from_feed
 from dugout.operators.history import LISTED_ROUNDS, player_stats
 from dugout.operators.panel import feature_table
 from dugout.operators.relational import aggregate, look_up, stack
-from dugout.operators.stats import event_weights, with_closing_values, with_scout_points
+from dugout.operators.revisions import revisions
+from dugout.operators.stats import ATHLETE_ROUND, event_weights, with_closing_values, with_scout_points
 from dugout.rules import SEASON, Season
 from dugout.session import concurrently
 from dugout.sources import payloads
 from dugout.sources.payloads import FEEDS, HISTORY, MATCH, Feed
-from dugout.sources.scratch import materialize, scratch_folder
-from dugout.sources.storage import StoredTable, snapshot
+from dugout.sources.scratch import materialize_as_table, scratch_folder
+from dugout.sources.snapshots import Snapshot
 from dugout.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -87,19 +90,21 @@ def athlete_history(spark: SparkSession, data_dir: str, season: Season = SEASON)
     )
 
 
-def features_from_feeds(tables: Tables, roster: DataFrame, season: Season) -> DataFrame:
-    """The feature table of the players in ``roster``."""
-    return feature_table(
-        player_stats(roster, tables["history_payloads"], season.current_round),
-        roster,
-        fixtures_from_feed(tables["match_payloads"], season.current_round),
-        event_weights(tables["scout_weights"]),
-        season.current_round,
-    )
+def features_from_feeds(
+    tables: Tables, roster: DataFrame, stats: DataFrame, season: Season, extra_codes: Sequence[str] = ()
+) -> DataFrame:
+    """The feature table of the players in ``roster``, from their ``stats``."""
+    fixtures = fixtures_from_feed(tables["match_payloads"], season.current_round)
+    weights = event_weights(tables["scout_weights"])
+    return feature_table(stats, roster, fixtures, weights, season.current_round, extra_codes)
 
 
 def build_feature_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, season: Season = SEASON
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    season: Season = SEASON,
+    extra_codes: Sequence[str] = (),
 ) -> DataFrame:
     """The three feeds as one athlete-by-round table with fixtures, form, price means and club means.
 
@@ -107,8 +112,36 @@ def build_feature_table(
     stored as the coming round's snapshot under ``features``, which a rerun replaces.
     """
     tables = Tables(spark, data_dir)
-    stored = snapshot(spark, f"{output_dir or scratch_folder(spark, 'features')}/features", season.current_round)
-    return stored.replace(features_from_feeds(tables, materialize(market.roster(tables["market_payloads"])), season))
+    stored = Snapshot(spark, output_dir or scratch_folder(spark, "features"), "features", season.current_round)
+    roster = materialize_as_table(market.roster(tables["market_payloads"]))
+    stats = player_stats(roster, tables["history_payloads"], season.current_round)
+    return stored.replace(features_from_feeds(tables, roster, stats, season, extra_codes))
+
+
+def feed_unknown_scouts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, season: Season = SEASON
+) -> DataFrame:
+    """Counts, form and club means of the event codes that players' histories have but the scoring rules lack.
+
+    Returns one row per player, round and code. The feature table is stored under ``features`` with the same values as
+    columns for each code, and a rerun replaces it, so a code that is gone leaves no column behind.
+    """
+    tables = Tables(spark, data_dir)
+    stored = Snapshot(spark, output_dir or scratch_folder(spark, "features"), "features", season.current_round)
+    roster = materialize_as_table(market.roster(tables["market_payloads"]))
+    stats = materialize_as_table(player_stats(roster, tables["history_payloads"], season.current_round))
+    codes = unknown_codes(stats, tables["scout_weights"])
+    players = stored.replace(features_from_feeds(tables, roster, stats, season, codes)).where("athlete_id IS NOT NULL")
+    per_code = one_row_per_code(players, [*ATHLETE_ROUND, "club_id"], codes, "_mean", "_club")
+    return per_code.select(*ATHLETE_ROUND, "code", "club_id", "events", "events_mean", "events_club")
+
+
+def history_revisions(spark: SparkSession, data_dir: str, season: Season = SEASON) -> DataFrame:
+    """The played rounds that each new fetch of a history added, removed or corrected, and in which fields.
+
+    Features stored before such a fetch rest on outdated figures. Values are compared, not their spelling in the JSON.
+    """
+    return revisions(Tables(spark, data_dir)["history_payloads"], season.current_round)
 
 
 def history_refetch_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +170,7 @@ def history_refetch_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_gaps(spark: SparkSession, data_dir: str, season: Season = SEASON) -> DataFrame:
     """The histories with missing, repeated or stray rounds, any of which shifts a mean taken over rows."""
-    histories = payloads.newest_histories(Tables(spark, data_dir)["history_payloads"])
+    histories = payloads.newest_usable(Tables(spark, data_dir)["history_payloads"], HISTORY)
     played = f"array_remove(sequence(0, {season.last_played}), 0)"
     audit = f"""struct(
         size(listed) AS entries,
@@ -154,7 +187,7 @@ def scout_code_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event code in the newest histories or the scoring rules: whether it has a rule, and how much it is used."""
     tables = Tables(spark, data_dir)
     mentions = (
-        payloads.newest_histories(tables["history_payloads"])
+        payloads.newest_usable(tables["history_payloads"], HISTORY)
         .selectExpr("athlete_id", "league_id", "explode_outer(body.rodadas.scouts) AS scouts")
         .selectExpr("athlete_id", "league_id", "explode(scouts) AS (code, events)")
     )
@@ -185,7 +218,7 @@ def payload_quarantine(spark: SparkSession, data_dir: str, output_dir: str | Non
 
     def sort_out(feed: Feed) -> DataFrame:
         landed = tables[feed.table]
-        accepted = StoredTable(spark, f"{output_dir}/accepted/{feed.name}").replace(payloads.accepted(landed, feed))
+        accepted = Snapshot(spark, output_dir, f"accepted/{feed.name}").replace(payloads.accepted(landed, feed))
         request = ["request_id", *feed.request[1:]]
         answered = accepted.withColumnRenamed(feed.request[0], "request_id")
         newest = aggregate(answered, request, "max(struct(fetched_at, payload_id)) AS newest_usable")
@@ -197,4 +230,4 @@ def payload_quarantine(spark: SparkSession, data_dir: str, output_dir: str | Non
         "coalesce(newest_usable > struct(fetched_at, payload_id), false) AS recovered",
         "payload",
     )
-    return StoredTable(spark, f"{output_dir}/quarantine").replace(quarantine)
+    return Snapshot(spark, output_dir, "quarantine").replace(quarantine)

@@ -60,15 +60,20 @@ ROSTER = f"""{listings(newest("market_payloads", "atletas", "division_id"), "ath
 roster AS (FROM listings WHERE NOT (bad_club OR bad_position OR bad_status)),
 players AS (FROM roster WHERE position IS DISTINCT FROM 'Técnico')"""
 
-PLAYED_ROUNDS = f"""
+
+def played_rounds(histories: str) -> str:
+    return f"""
 played_rounds AS (
     SELECT athlete_id, TRY_CAST(e ->> 'rodada' AS INT) AS round_id, payload_id, e ->> 'status_pre' AS status,
            TRY_CAST(e ->> 'entrou_em_campo' AS BOOLEAN)::INT AS played,
            TRY_CAST(e ->> '$.pontos.num' AS DOUBLE) AS points, TRY_CAST(e ->> '$.preco.open' AS DOUBLE) AS price_open,
            {as_threshold("(e ->> 'mpv')")} AS mpv_open, TRY_CAST(e -> 'scouts' AS MAP(VARCHAR, DOUBLE)) AS scouts
-    FROM {elements(NEWEST_HISTORIES, "rodadas")}
+    FROM {elements(histories, "rodadas")}
     WHERE round_id BETWEEN 1 AND 11
-    QUALIFY row_number() OVER (PARTITION BY athlete_id, round_id ORDER BY n DESC) = 1)"""
+    QUALIFY row_number() OVER (PARTITION BY payload_id, round_id ORDER BY n DESC) = 1)"""
+
+
+PLAYED_ROUNDS = played_rounds(NEWEST_HISTORIES)
 
 MARKET_ROSTER = f"WITH {ROSTER} SELECT athlete_id, league_id, nickname, club_id, club, position, status FROM roster"
 
@@ -136,6 +141,41 @@ featured AS (
 SELECT * EXCLUDE (league_id), coalesce(featured.league_id, fixtures.league_id) AS league_id
 FROM featured FULL JOIN fixtures USING (club_id, round_id)"""
 
+FEED_UNKNOWN_SCOUTS = f"""
+WITH {ROSTER}, {PLAYED_ROUNDS},
+rounds AS (
+    SELECT athlete_id, round_id, club_id, scouts
+    FROM (FROM played_rounds UNION ALL BY NAME SELECT athlete_id, 12 AS round_id FROM {NEWEST_HISTORIES})
+    JOIN players USING (athlete_id)),
+extra AS (SELECT unnest(map_keys(scouts)) AS code FROM rounds EXCEPT SELECT code FROM scout_weights)
+SELECT *, avg(events) OVER (PARTITION BY club_id, round_id, code) AS events_club, avg(events) OVER (
+    PARTITION BY athlete_id, code ORDER BY round_id ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING) AS events_mean
+FROM (SELECT athlete_id, round_id, code, club_id, IF(round_id < 12, coalesce(scouts[code], 0), NULL) AS events
+      FROM rounds, extra)"""
+
+HISTORY_REVISIONS = f"""
+WITH {played_rounds(usable("history_payloads", "rodadas"))},
+figures AS (
+    SELECT * REPLACE (coalesce(list_sort([e FOR e IN map_entries(scouts) IF e.value != 0]), []) AS scouts)
+    FROM played_rounds),
+refetches AS (
+    SELECT payload_id, athlete_id, fetched_at,
+           lead(payload_id) OVER (PARTITION BY athlete_id {NEWEST}) AS previous_payload_id
+    FROM {usable("history_payloads", "rodadas")} QUALIFY previous_payload_id IS NOT NULL)
+SELECT r.*, CASE WHEN a.round_id IS NULL THEN 'added' WHEN b.round_id IS NULL THEN 'removed' ELSE 'revised' END change,
+       IF(change = 'revised', [name FOR name IN [
+           IF(a.mpv_open IS DISTINCT FROM b.mpv_open, 'mpv_open', NULL),
+           IF(a.played IS DISTINCT FROM b.played, 'played', NULL),
+           IF(a.points IS DISTINCT FROM b.points, 'points', NULL),
+           IF(a.price_open IS DISTINCT FROM b.price_open, 'price_open', NULL),
+           IF(a.scouts IS DISTINCT FROM b.scouts, 'scouts', NULL),
+           IF(a.status IS DISTINCT FROM b.status, 'status', NULL)] IF name IS NOT NULL], []) AS changed_fields,
+       a.points AS points_before, b.points AS points_after
+FROM (SELECT *, unnest(range(1, 12))::INT AS round_id FROM refetches) r
+LEFT JOIN figures a ON a.payload_id = r.previous_payload_id AND a.round_id = r.round_id
+LEFT JOIN figures b ON b.payload_id = r.payload_id AND b.round_id = r.round_id
+WHERE coalesce(a.round_id, b.round_id) IS NOT NULL AND (change != 'revised' OR len(changed_fields) > 0)"""
+
 HISTORY_REFETCH_LIST = f"""
 WITH {ROSTER}, attempts AS (SELECT DISTINCT *, {is_usable("rodadas")} AS is_usable FROM history_payloads)
 SELECT p.athlete_id, p.league_id, p.status,

@@ -1,6 +1,7 @@
 """Preparing, training and applying the points and price models."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,38 +9,36 @@ from dugout.functions.errors import error_measures
 from dugout.functions.numbers import among
 from dugout.operators.forecast import Forecast, forecast, forecast_input
 from dugout.operators.least_squares import fit_per_key
-from dugout.operators.points_model import (
-    FEATURES,
-    FILLED_FEATURES,
-    MODEL_SCHEMA,
-    PointsModel,
-    RoundSummaries,
-    encode,
-    with_predictions,
-)
+from dugout.operators.points_model import FEATURES, PointsModel, RoundSummaries, encode, filled, with_predictions
 from dugout.operators.price_model import fitted_line, predicted_change, price_moves
 from dugout.operators.relational import aggregate, aggregate_with_total, look_up, stack
 from dugout.operators.stats import ATHLETE_ROUND, latest_stats, with_closing_values
-from dugout.plans.features import player_features
+from dugout.plans.features import player_features, with_last_club_round
 from dugout.rules import COACH, SEASON, Season
 from dugout.session import concurrently
-from dugout.sources.scratch import materialize, scratch_folder
-from dugout.sources.storage import StoredTable, snapshot
-from dugout.sources.tables import Tables
+from dugout.sources.scratch import materialize, materialize_as_table, scratch_folder
+from dugout.sources.snapshots import Snapshot
+from dugout.sources.tables import Tables, small_table
 
 log = logging.getLogger(__name__)
 
 _ROW = (*ATHLETE_ROUND, "league_id", "split", "points")
 
 
-def model_input(tables: Tables, season: Season) -> DataFrame:
-    """The rows of the three splits with their label and features, missing ones still null."""
-    return encode(player_features(tables, season), season).where("split IS NOT NULL").selectExpr(*_ROW, *FEATURES)
+def model_input(tables: Tables, season: Season, features: Sequence[str] = FEATURES) -> DataFrame:
+    """The rows of the three splits with their label and ``features``, missing ones still null."""
+    players = with_last_club_round(player_features(tables, season), tables, season, features)
+    return encode(players, season).where("split IS NOT NULL").selectExpr(*dict.fromkeys([*_ROW, *features]))
 
 
-def report_metrics(metrics: DataFrame) -> None:
-    """Log a table with one row of errors per model."""
-    for row in metrics.collect():
+def by_split(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, so that each later step reads only the splits and columns that it needs."""
+    return materialize_as_table(rows, "split")
+
+
+def report_metrics(metrics: DataFrame, output_dir: str, as_of_round: int, tag: str = "") -> None:
+    """Store a table with one row of errors per model under ``metrics``, and log it."""
+    for row in Snapshot(metrics.sparkSession, output_dir, "metrics", as_of_round).replace(metrics, tag).collect():
         log.info("%s model on %d eval rows: MSE %s, R² %s", row.model, row.eval_rows, row.mse, row.r2)
 
 
@@ -49,73 +48,102 @@ def model_rows(spark: SparkSession, data_dir: str, season: Season = SEASON) -> D
     Past rounds contribute the players who took the field, the coming round all players, in both cases only if their
     club has a match. Features are computed before that filter, so missed rounds still count towards form.
     """
-    filled = (f"{value} AS {feature}" for feature, value in zip(FEATURES, FILLED_FEATURES))
-    return model_input(Tables(spark, data_dir), season).selectExpr(*_ROW, *filled)
+    features = (f"{value} AS {feature}" for feature, value in zip(FEATURES, filled()))
+    return model_input(Tables(spark, data_dir), season).selectExpr(*_ROW, *features)
 
 
-def forecast_points(spark: SparkSession, data_dir: str, season: Season = SEASON) -> DataFrame:
+def _report_correlations(summaries: RoundSummaries, season: Season, store: Snapshot) -> None:
+    found = []
+    for split, rounds in (("train", season.train_rounds), ("eval", season.eval_rounds)):
+        if summary := summaries.over(rounds):
+            correlations = dict(zip(summaries.features, summary.correlations()))
+            log.info("correlation with points in the %s rounds: %s", split, correlations)
+            found += [(split, *correlation) for correlation in correlations.items()]
+    store.replace(small_table(store.spark, found, "split STRING, feature STRING, correlation DOUBLE").coalesce(1))
+
+
+def forecast_points(
+    spark: SparkSession,
+    data_dir: str,
+    season: Season = SEASON,
+    output_dir: str | None = None,
+    features: Sequence[str] = FEATURES,
+) -> DataFrame:
     """Train the points model on the train rounds, and predict the eval rounds and the coming one.
 
-    Each feature's correlation with points and the errors on the eval rounds are logged.
+    Each feature's correlation with points is stored under ``correlations``, and the errors on the eval rounds under
+    ``metrics``. A club mean among the ``features`` is that of the round before.
     """
-    rows = materialize(model_input(Tables(spark, data_dir), season))
-    summaries = RoundSummaries.of(rows)
-    for split, rounds in (("train", season.train_rounds), ("eval", season.eval_rounds)):
-        if summary := summaries.over(rounds):
-            log.info("correlation with points in the %s rounds: %s", split, dict(zip(FEATURES, summary.correlations())))
+    output_dir = output_dir or scratch_folder(spark, "points")
+    rows = by_split(model_input(Tables(spark, data_dir), season, features))
+    summaries = RoundSummaries.of(rows, features)
     scored = summaries.fit(season.train_rounds).predict(rows.where("split != 'train'"))
-    errors = error_measures("predicted", "points")
-    report_metrics(scored.where("split = 'eval'").selectExpr("'points' AS model", *errors))
+    errors = scored.where("split = 'eval'").selectExpr("'points' AS model", *error_measures("predicted", "points"))
+    correlations = Snapshot(spark, output_dir, "correlations", season.current_round)
+    concurrently(
+        spark,
+        lambda: report_metrics(errors, output_dir, season.current_round),
+        lambda: _report_correlations(summaries, season, correlations),
+    )
     return scored.select(*ATHLETE_ROUND, "split", "points", "predicted_raw", "predicted")
 
 
 def store_forecast(result: Forecast, output_dir: str, as_of_round: int, tag: str = "") -> DataFrame:
     """Store and log a forecast's metrics, store its table as the round's snapshot, and return that as read back."""
     spark = result.table.sparkSession
-    metrics, table = concurrently(
+    table, _ = concurrently(
         spark,
-        lambda: snapshot(spark, f"{output_dir}/metrics", as_of_round).replace(result.metrics, tag),
-        lambda: snapshot(spark, f"{output_dir}/forecast", as_of_round).replace(result.table, tag),
+        lambda: Snapshot(spark, output_dir, "forecast", as_of_round).replace(result.table, tag),
+        lambda: report_metrics(result.metrics, output_dir, as_of_round, tag),
     )
-    report_metrics(metrics)
     return table
 
 
 def forecast_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, season: Season = SEASON
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    season: Season = SEASON,
+    features: Sequence[str] = FEATURES,
 ) -> DataFrame:
     """The athlete-by-round table with predicted points, closing price and appreciation in the coming round.
 
     It is stored as that round's snapshot under ``forecast``, and both models' errors under ``metrics``. A rerun
     replaces both.
     """
-    result = forecast(materialize(forecast_input(player_features(Tables(spark, data_dir), season), season)), season)
+    tables = Tables(spark, data_dir)
+    players = with_last_club_round(player_features(tables, season), tables, season, features)
+    result = forecast(by_split(forecast_input(players, season, features)), season, features)
     return store_forecast(result, output_dir or scratch_folder(spark, "forecast"), season.current_round)
 
 
-def saved_model(spark: SparkSession, output_dir: str) -> StoredTable:
+def saved_model(spark: SparkSession, output_dir: str) -> Snapshot:
     """Where a job keeps its points model."""
-    return StoredTable(spark, f"{output_dir}/points_model", schema=MODEL_SCHEMA)
+    return Snapshot(spark, output_dir, "points_model")
 
 
-def train_and_save(rows: DataFrame, season: Season, store: StoredTable) -> None:
+def train_and_save(rows: DataFrame, season: Season, store: Snapshot, features: Sequence[str] = FEATURES) -> None:
     """Fit the points model in one pass over the train ``rows``, and save it with its features and their ranges."""
-    model = RoundSummaries.of(rows.where("split = 'train'")).fit(season.train_rounds)
+    model = RoundSummaries.of(rows.where("split = 'train'"), features).fit(season.train_rounds)
     store.replace(model.to_table(rows.sparkSession).coalesce(1))
 
 
 def points_model_weights(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, season: Season = SEASON
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    season: Season = SEASON,
+    features: Sequence[str] = FEATURES,
 ) -> DataFrame:
     """Train and save the points model, load it again, and return each term's weight on scaled and unscaled features."""
     store = saved_model(spark, output_dir or scratch_folder(spark, "model"))
-    train_and_save(model_input(Tables(spark, data_dir), season), season, store)
+    train_and_save(model_input(Tables(spark, data_dir), season, features), season, store, features)
     return PointsModel.from_table(store.read()).to_table(spark).drop("train_min", "train_max")
 
 
 def points_model_metrics(spark: SparkSession, data_dir: str, season: Season = SEASON) -> DataFrame:
     """The points model's errors on the eval rounds beside two naive forecasts, per league and (league null) overall."""
-    rows = materialize(model_input(Tables(spark, data_dir), season).where("split != 'test'"))
+    rows = by_split(model_input(Tables(spark, data_dir), season).where("split != 'test'"))
     model = RoundSummaries.of(rows.where("split = 'train'")).fit(season.train_rounds)
     forecasts = model.predict(rows.where("split = 'eval' AND points IS NOT NULL")).selectExpr(
         "league_id",
@@ -129,8 +157,8 @@ def points_model_metrics(spark: SparkSession, data_dir: str, season: Season = SE
 
 def league_points_models(spark: SparkSession, data_dir: str, season: Season = SEASON) -> DataFrame:
     """Predict each league's eval and coming rounds with a points model trained on that league alone."""
-    rows = materialize(model_input(Tables(spark, data_dir), season))
-    models = fit_per_key(rows.where("split = 'train'"), "league_id", FILLED_FEATURES, "points", spread_by="athlete_id")
+    rows = by_split(model_input(Tables(spark, data_dir), season))
+    models = fit_per_key(rows.where("split = 'train'"), "league_id", filled(), "points", spread_by="athlete_id")
     scored = with_predictions(look_up(rows.where("split != 'train'"), models, ["league_id"], "left"))
     return scored.selectExpr(
         *ATHLETE_ROUND, "league_id", "split", "coalesce(train_rows, 0) AS train_rows", "predicted_raw"

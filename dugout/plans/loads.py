@@ -14,8 +14,9 @@ from dugout.operators.stats import ATHLETE_ROUND, NEWEST_REPORT, newest_by_athle
 from dugout.rules import SEASON, Season
 from dugout.session import concurrently
 from dugout.sources.scratch import materialize, materialize_as_table, scratch_folder
-from dugout.sources.storage import StoredTable, snapshot
-from dugout.sources.tables import SCHEMAS, Tables
+from dugout.sources.snapshots import Snapshot
+from dugout.sources.storage import StoredTable
+from dugout.sources.tables import SCHEMAS, Tables, small_table
 
 # The form table keeps the report that each row derives from, so a refresh never goes back to old deliveries.
 _FORM_INPUTS = (*ATHLETE_ROUND, "record_id", "recorded_at", "points", "price_open")
@@ -23,6 +24,9 @@ _FORM_SCHEMA = """athlete_id BIGINT, round_id INT, record_id BIGINT, recorded_at
     price_open DOUBLE, points_mean DOUBLE, price_close DOUBLE"""
 _NOTICEABLE = 1e-6
 
+# An aggregate that names a week's delivery by what it holds, so that a file that lands late makes it a new one.
+_DELIVERY = "concat('week', load_week, '_', count(*), '_', sum(CAST(xxhash64(record_id) AS DECIMAL(20)))) AS delivery"
+
 
 def stats_table(spark: SparkSession, output_dir: str) -> StoredTable:
     """The stored table of the report that holds for each athlete and round."""
@@ -44,21 +48,20 @@ def merge_delivery(table: StoredTable, delivery: DataFrame, rounds: Iterable[int
 def round_stats_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the weekly deliveries, oldest first, into a stored table of one report per athlete and round.
 
-    A correction replaces the stored row whole, and an outdated report is ignored however late it comes. Deliveries
-    that the table already holds are skipped, so a stopped run resumes with the first unfinished one.
+    A correction replaces the stored row whole, and an outdated report is ignored however late it comes. A delivery
+    is skipped only if it was merged with the very reports that it has now, so a stopped run resumes with the first
+    unfinished one, and a week that has since received another file is merged again.
     """
     table = stats_table(spark, output_dir or scratch_folder(spark, "stats"))
-    merged = [int(write.tag.removeprefix("week")) for write in table.writes() if write.tag.startswith("week")]
-    pending = Tables(spark, data_dir)["round_stats"].where(f"NOT {among('load_week', merged)}")
+    reports, merged = Tables(spark, data_dir)["round_stats"], {write.tag for write in table.writes()}
+    calendar = aggregate(reports, ["load_week"], _DELIVERY, "collect_set(round_id) AS rounds").collect()
+    pending = sorted(week for week in calendar if week.delivery not in merged)
     # The log is sorted into its deliveries once, instead of being scanned again for each of them.
-    newest = first_per_key(pending, ["load_week", *ATHLETE_ROUND], NEWEST_REPORT)
-    calendar, deliveries = concurrently(
-        spark,
-        aggregate(pending, ["load_week"], "collect_set(round_id) AS rounds").collect,
-        lambda: materialize_as_table(newest, "load_week"),
-    )
-    for week, rounds in sorted(calendar):
-        merge_delivery(table, deliveries.where(f"load_week = {week}"), rounds, f"week{week}")
+    unmerged = reports.where(among("load_week", [week.load_week for week in pending]))
+    newest = first_per_key(unmerged, ["load_week", *ATHLETE_ROUND], NEWEST_REPORT)
+    deliveries = materialize_as_table(newest, "load_week")
+    for week, delivery, rounds in pending:
+        merge_delivery(table, deliveries.where(f"load_week = {week}"), rounds, delivery)
     return table.read().selectExpr(*ATHLETE_ROUND, "* EXCEPT (athlete_id, round_id, scouts)")
 
 
@@ -66,11 +69,11 @@ def _form_rows(stats: DataFrame) -> DataFrame:
     return with_form(stats.select(*_FORM_INPUTS)).selectExpr("*", f"{following('price_open')} AS price_close")
 
 
-def write_form_snapshot(reports: DataFrame, path: str, as_of_round: int) -> DataFrame:
+def write_form_snapshot(reports: DataFrame, output_dir: str, as_of_round: int) -> DataFrame:
     """Store the form table as it could be known before ``as_of_round`` was played, replacing that round's snapshot."""
     known = newest_by_athlete(reports.where(f"load_week < {as_of_round} AND round_id <= {as_of_round}"))
     rows = _form_rows(known).select(*ATHLETE_ROUND, "record_id", "points", "price_open", "price_close", "points_mean")
-    stored = snapshot(reports.sparkSession, path, as_of_round).replace(rows)
+    stored = Snapshot(reports.sparkSession, output_dir, "form_snapshots", as_of_round).replace(rows)
     return stored.selectExpr(f"{as_of_round} AS as_of_round", "*")
 
 
@@ -82,7 +85,7 @@ def snapshot_backfill(
     The last played round is then restated, which replaces its snapshot and leaves the other two as they are.
     """
     reports = Tables(spark, data_dir)["round_stats"]
-    write = partial(write_form_snapshot, reports, f"{output_dir or scratch_folder(spark, 'backfill')}/form_snapshots")
+    write = partial(write_form_snapshot, reports, output_dir or scratch_folder(spark, "backfill"))
     rounds = range(season.current_round - 2, season.current_round + 1)
     snapshots = dict(zip(rounds, concurrently(spark, *(partial(write, as_of_round) for as_of_round in rounds))))
     snapshots[season.last_played] = write(season.last_played)
@@ -115,13 +118,21 @@ def refresh_form(table: StoredTable, new_reports: DataFrame) -> DataFrame:
 def incremental_form_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, season: Season = SEASON
 ) -> DataFrame:
-    """Apply the latest week's deliveries to the stored form table, and return the rows inserted or updated.
+    """Apply every delivery that the stored form table lacks, and return the rows inserted or updated.
 
-    A table that doesn't exist yet is first built from the earlier deliveries. A correction to an old round also
-    updates the neighbouring rounds whose form or closing price rests on it.
+    A table that doesn't exist yet is first built from the deliveries before the last played week. The deliveries
+    applied are noted under ``form_deliveries``, so neither a skipped week nor a late file is missed. A correction to an
+    old round also updates the neighbouring rounds whose form or closing price rests on it.
     """
-    reports = Tables(spark, data_dir)["round_stats"]
-    table = form_table(spark, output_dir or scratch_folder(spark, "form"))
+    reports, output_dir = Tables(spark, data_dir)["round_stats"], output_dir or scratch_folder(spark, "form")
+    table, applied = form_table(spark, output_dir), Snapshot(spark, output_dir, "form_deliveries")
+    deliveries = dict(aggregate(reports, ["load_week"], _DELIVERY).collect())
     if table.last_write() is None:
         table.replace(_form_rows(newest_by_athlete(reports.where(f"load_week < {season.last_played}"))))
-    return refresh_form(table, reports.where(f"load_week >= {season.last_played}"))
+        known = {week: delivery for week, delivery in deliveries.items() if week < season.last_played}
+    else:
+        known = dict(applied.read().collect()) if applied.version() else {}
+    pending = [week for week, delivery in deliveries.items() if known.get(week) != delivery]
+    changes = refresh_form(table, reports.where(among("load_week", pending)))
+    applied.replace(small_table(spark, deliveries.items(), "load_week INT, delivery STRING").coalesce(1))
+    return changes

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dugout.operators import selection
 from dugout.operators.ranking import top_per_key
 from dugout.operators.relational import aggregate, look_up, stack
-from dugout.operators.shortlist import POOL_OBJECTIVE, eligible, offers, requested_shortlists
+from dugout.operators.shortlist import DEPTHS, POOL_OBJECTIVE, eligible, offers, requested_shortlists
 from dugout.plans.squads import solve_scenarios
 from dugout.rules import LARGEST_QUOTA, POSITIONS, SEASON, Season
 from dugout.sources.scratch import materialize
@@ -15,7 +15,7 @@ from dugout.sources.tables import Tables
 def _picks(tables: Tables) -> DataFrame:
     """Each athlete picked for a known scenario, once, with that scenario's request."""
     picks = tables["manual_picks"].select("scenario_id", "athlete_id").distinct()
-    return picks.join(selection.requests(tables["scenarios"]), "scenario_id")
+    return picks.join(selection.requests(tables["scenarios"].distinct()), "scenario_id")
 
 
 def _priced_picks(tables: Tables, pool_offers: DataFrame) -> DataFrame:
@@ -98,8 +98,8 @@ def best_single_swap(spark: SparkSession, data_dir: str, season: Season = SEASON
         ["scenario_id", *POOL_OBJECTIVE, "slot", "budget"],
         "collect_list(struct(athlete_id, cost, value)) AS picked",
     ).join(legal, "scenario_id")
-    shortlisted = requested_shortlists(pool_offers, selection.requests(tables["scenarios"]), POOL_OBJECTIVE)
-    options = shortlisted.selectExpr(
+    demand = aggregate(selection.requests(tables["scenarios"]), POOL_OBJECTIVE, DEPTHS)
+    options = requested_shortlists(pool_offers, demand, POOL_OBJECTIVE).selectExpr(
         *POOL_OBJECTIVE,
         "slot",
         "sort_array(transform(line, one -> struct(-one.value AS loss, one.cost, one.athlete_id))) AS best_first",
@@ -132,7 +132,7 @@ def pick_rates(spark: SparkSession, data_dir: str, season: Season = SEASON) -> D
     tables = Tables(spark, data_dir)
     solved = solve_scenarios(tables["candidates"], tables["scenarios"], season.current_round).where("status = 'ok'")
     hand_picked = tables["manual_picks"].select("scenario_id").distinct()
-    manual_squads = selection.requests(tables["scenarios"]).join(hand_picked, "scenario_id")
+    manual_squads = tables["scenarios"].select("scenario_id", "pool_id").distinct().join(hand_picked, "scenario_id")
     # A row without an athlete stands for a whole squad, so one aggregation counts both picks and squads.
     starters_and_squad = "array_append(starters.athlete_id, NULL)"
     mentions = stack(

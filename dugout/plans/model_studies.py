@@ -1,18 +1,20 @@
 """Looking into the points model: its features, how it would have fared, and what might beat it."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from dugout.functions.errors import error_measures
 from dugout.operators.least_squares import Summary, summarize
-from dugout.operators.points_model import FEATURE_GROUPS, FEATURES, FILLED_FEATURES, RoundSummaries, predict_by
+from dugout.operators.panel import CLUB_MEANS
+from dugout.operators.points_model import FEATURE_GROUPS, FEATURES, RoundSummaries, filled, predict_by
 from dugout.operators.relational import aggregate
 from dugout.operators.stats import ATHLETE_ROUND
-from dugout.plans.forecasts import model_input, model_rows, report_metrics
+from dugout.plans.forecasts import by_split, model_input, model_rows, report_metrics, saved_model
 from dugout.rules import SEASON, Season
-from dugout.sources.scratch import materialize
+from dugout.sources.scratch import materialize, scratch_folder
+from dugout.sources.snapshots import Snapshot
 from dugout.sources.tables import Tables, small_table
 
 _LABEL_AND_FEATURES = ("points", *FEATURES)
@@ -21,6 +23,9 @@ _PENALTY_EXPONENTS = range(-6, 1)
 # Means of equal values can differ in their last bits, so a value must pass a range by this much to be outside it.
 _MARGIN = 1e-6
 
+# As shares of the label's variance: errors this close are a tie, and a feature must gain more than this to be added.
+_TIE, _WORTH_ADDING = 1e-9, 1e-4
+
 
 def _one_row_per_value(rows: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """``columns`` unpivoted to ``value`` and its ``index``, which is far cheaper to group by than a name."""
@@ -33,7 +38,7 @@ def _column_names(spark: SparkSession, columns: Sequence[str]) -> DataFrame:
 
 def feature_ranges(spark: SparkSession, data_dir: str, season: Season = SEASON) -> DataFrame:
     """The training range of the label and of each feature, and how many eval and test values fall outside it."""
-    values = _one_row_per_value(materialize(model_rows(spark, data_dir, season)), ["split"], _LABEL_AND_FEATURES)
+    values = _one_row_per_value(by_split(model_rows(spark, data_dir, season)), ["split"], _LABEL_AND_FEATURES)
     trained = aggregate(
         values.where("split = 'train'"), ["index"], "min(value) AS train_min", "max(value) AS train_max"
     )
@@ -64,7 +69,7 @@ def scaled_model_rows(spark: SparkSession, data_dir: str, season: Season = SEASO
 
     Later values aren't clipped, and a column that is constant in training is only shifted.
     """
-    rows = materialize(model_rows(spark, data_dir, season))
+    rows = by_split(model_rows(spark, data_dir, season))
     bounds = (f"array(min({column}), max({column}))" for column in _LABEL_AND_FEATURES)
     ranges = rows.where("split = 'train'").selectExpr(*bounds).first()
 
@@ -158,6 +163,57 @@ def feature_group_ablation(spark: SparkSession, data_dir: str, season: Season =
     return small_table(spark, rows, "dropped STRING, features INT, train_mse DOUBLE, eval_mse DOUBLE")
 
 
+def _forward_selection(train: Summary, names: Sequence[str]) -> Iterator[list[int]]:
+    """Ever longer lists of feature indices, from the empty one, each adding the feature that lowers the error most."""
+
+    def error(indices: list[int]) -> float:
+        own = train.of_features(indices)
+        return _mean_squared_error(own, own.fit())
+
+    chosen, variance = [], error([])
+    yield chosen
+    while train.label_varies() and len(chosen) < len(names):
+        errors = {index: error([*chosen, index]) for index in range(len(names)) if index not in chosen}
+        least = min(errors.values())
+        if error(chosen) - least <= _WORTH_ADDING * variance:
+            return
+        tied = (index for index in errors if errors[index] <= least + _TIE * variance)
+        chosen = [*chosen, min(tied, key=names.__getitem__)]
+        yield chosen
+
+
+def feature_list_search(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    season: Season = SEASON,
+    candidates: Sequence[str] = (*FEATURES, *CLUB_MEANS),
+) -> DataFrame:
+    """Grow the points model's feature list one candidate at a time, and choose the step with the least eval error.
+
+    Club means are those of the round before. One pass over the rows serves every fit. The chosen model is saved with
+    its features under ``points_model``, and its predictions for the coming round under ``predictions``.
+    """
+    output_dir = output_dir or scratch_folder(spark, "feature-search")
+    rows = by_split(model_input(Tables(spark, data_dir), season, candidates))
+    summaries = RoundSummaries.of(rows, candidates)
+    train, held_out = summaries.over(season.train_rounds), summaries.over(season.eval_rounds)
+    steps = []
+    for indices in _forward_selection(train, candidates) if train and train.rows else ():
+        weights = train.of_features(indices).fit()
+        errors = (_mean_squared_error(part and part.of_features(indices), weights) for part in (train, held_out))
+        steps.append((len(indices), candidates[indices[-1]] if indices else None, *errors))
+    evaluated = [(eval_mse, step) for step, _, _, eval_mse in steps if eval_mse is not None]
+    best = min(evaluated)[1] if evaluated else len(steps) - 1
+
+    model = summaries.fit(season.train_rounds, only=[feature for _, feature, _, _ in steps[1 : best + 1]])
+    saved_model(spark, output_dir).replace(model.to_table(spark).coalesce(1))
+    predictions = model.predict(rows.where("split = 'test'")).select(*ATHLETE_ROUND, "predicted_raw", "predicted")
+    Snapshot(spark, output_dir, "predictions", season.current_round).replace(predictions)
+    schema = "step INT, feature STRING, train_mse DOUBLE, eval_mse DOUBLE, chosen BOOLEAN"
+    return small_table(spark, [(*step, step[0] == best) for step in steps], schema)
+
+
 def _corrected(linear: np.ndarray | None, folds: Sequence[Summary]) -> np.ndarray | None:
     """``linear`` plus a ridge fit to what it leaves unexplained in ``folds``, if that helps on held-out folds."""
     if linear is None:
@@ -170,18 +226,20 @@ def _corrected(linear: np.ndarray | None, folds: Sequence[Summary]) -> np.ndarra
     return linear + Summary.merged(residuals).fit(penalty=10.0**exponent)
 
 
-def nonlinear_points_model(spark: SparkSession, data_dir: str, season: Season = SEASON) -> DataFrame:
+def nonlinear_points_model(
+    spark: SparkSession, data_dir: str, season: Season = SEASON, output_dir: str | None = None
+) -> DataFrame:
     """A challenger to the linear points model in which every feature interacts with the position.
 
     Each position gets a correction to all of the linear model's weights. The correction is shrunk by a ridge penalty
     chosen within the train rounds, so a position with little evidence stays close to the shared model. Both models'
-    errors on the eval rounds are logged.
+    errors on the eval rounds are stored under ``metrics``.
     """
-    rows = materialize(model_input(Tables(spark, data_dir), season))
+    rows = by_split(model_input(Tables(spark, data_dir), season))
     flags = FEATURE_GROUPS["position"]
     # Roles are numbered from 1 by position flag. Role 0 has no flag set.
     role, roles = " + ".join(f"{number} * {flag}" for number, flag in enumerate(flags, 1)), len(flags) + 1
-    folds = summarize(rows.where("split = 'train'"), f"round_id * {roles} + {role}", FILLED_FEATURES, "points")
+    folds = summarize(rows.where("split = 'train'"), f"round_id * {roles} + {role}", filled(), "points")
     linear = Summary.merged(folds.values()).fit() if folds else None
     by_role = {
         number: _corrected(linear, [fold for key, fold in sorted(folds.items()) if key % roles == number])
@@ -194,5 +252,6 @@ def nonlinear_points_model(spark: SparkSession, data_dir: str, season: Season =
     rivals = scored.where("split = 'eval'").selectExpr(
         "points", "stack(2, 'linear', linear, 'interaction', predicted_raw) AS (model, predicted)"
     )
-    report_metrics(aggregate(rivals, ["model"], *error_measures("predicted", "points")))
+    errors = aggregate(rivals, ["model"], *error_measures("predicted", "points"))
+    report_metrics(errors, output_dir or scratch_folder(spark, "challenger"), season.current_round)
     return scored.selectExpr(*ATHLETE_ROUND, "split", "points", "predicted_raw AS predicted")

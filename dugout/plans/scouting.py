@@ -48,19 +48,16 @@ def _profiles(tables: Tables, season: Season) -> DataFrame:
     return regulars.join(tables["athletes"].select("athlete_id", "position"), "athlete_id")
 
 
-def similar_cheaper_athletes(
-    spark: SparkSession, data_dir: str, season: Season = SEASON, places: int = 3, stretch: float = 1.2
-) -> DataFrame:
+def similar_cheaper_athletes(spark: SparkSession, data_dir: str, season: Season = SEASON, places: int = 3) -> DataFrame:
     """For each athlete who may miss the coming round, likely starters with a similar style who cost no more.
 
-    Options come from the same league and position. No distance exceeds ``stretch`` times that of an exact search, and
-    in all but very large leagues the search is exact.
+    Options come from the same league and position. The search is exact in leagues of any size.
     """
     priced = _profiles(Tables(spark, data_dir), season).where(f"{HAS_PLAYING_POSITION} AND price IS NOT NULL")
     cell = "concat(league_id, ':', hex(position)) AS cell"
     athletes = materialize(priced.selectExpr("athlete_id", "price", "profile", "is_likely", cell))
     seekers, options = (athletes.where(side).drop("is_likely") for side in ("NOT is_likely", "is_likely"))
-    return nearest_affordable(seekers, options, len(SCOUT_CODES), places, stretch)
+    return nearest_affordable(seekers, options, len(SCOUT_CODES), places)
 
 
 def athlete_style_clusters(

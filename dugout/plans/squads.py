@@ -7,12 +7,12 @@ the cheaper wins, then the one with the smallest ascending list of ids.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dugout.functions.numbers import two_decimals
 from dugout.functions.positions import USUAL_DEPTHS, counts_array, head_counts
 from dugout.operators import selection
 from dugout.operators.ranking import top_per_key
 from dugout.operators.relational import aggregate, look_up
 from dugout.operators.shortlist import POOL_OBJECTIVE, eligible, offers, pack, shortlist
+from dugout.operators.team_sheets import members, numbered_lines
 from dugout.rules import (
     DEFAULT_BUDGET,
     DEFAULT_FORMATION,
@@ -24,7 +24,7 @@ from dugout.rules import (
 )
 from dugout.session import concurrently
 from dugout.sources.scratch import materialize, scratch_folder
-from dugout.sources.storage import snapshot
+from dugout.sources.snapshots import Snapshot
 from dugout.sources.tables import Tables
 
 SQUAD_COLUMNS = ("starters.athlete_id AS starter_ids", "cost / 100 AS total_cost", "value / 100 AS total_value")
@@ -45,7 +45,7 @@ def solve_scenarios(candidates: DataFrame, scenarios: DataFrame, current_round:
 def formation_quotas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each request's formation is valid, and how many athletes it needs per position."""
     names = ("keepers", "centre_backs", "full_backs", "midfielders", "forwards")
-    counts = selection.requests(Tables(spark, data_dir)["scenarios"]).selectExpr(
+    counts = selection.requests(Tables(spark, data_dir)["scenarios"].distinct()).selectExpr(
         "scenario_id", "quotas IS NOT NULL AS valid", *(f"quotas[{slot}] AS {name}" for slot, name in enumerate(names))
     )
     return counts.selectExpr("*", f"{' + '.join(names)} AS squad_size")
@@ -104,14 +104,10 @@ def near_best_starters(spark: SparkSession, data_dir: str, season: Season = SEAS
 def _squad_members(solved: DataFrame, candidates: DataFrame, current_round: int) -> DataFrame:
     """One row per starter and substitute of each solved scenario, with the athlete's line from the tip sheet."""
     squads = selection.with_bench(solved.where("status = 'ok'"), offers(candidates, current_round), POOL_OBJECTIVE)
-    members = squads.selectExpr(
-        "scenario_id",
-        "cost / 100 AS total_cost",
-        "stack(2, 'starter', starters.athlete_id, 'bench', bench_ids) AS (role, athlete_ids)",
-    ).selectExpr("*", "explode(athlete_ids) AS athlete_id")
+    chosen = members(squads.selectExpr("scenario_id", *SQUAD_COLUMNS, "bench_ids"))
     details = ("position", "nickname", "club", "price_open", "points", "appreciation")
     sheet = eligible(candidates, current_round).select("athlete_id", *details).distinct()
-    return look_up(members, sheet, ["athlete_id"]).select("scenario_id", "athlete_id", "role", *details, "total_cost")
+    return look_up(chosen, sheet, ["athlete_id"]).select("scenario_id", "athlete_id", "role", *details, "total_cost")
 
 
 def store_squads(candidates: DataFrame, scenarios: DataFrame, current_round: int, output_dir: str) -> DataFrame:
@@ -121,12 +117,12 @@ def store_squads(candidates: DataFrame, scenarios: DataFrame, current_round: int
     """
     spark = candidates.sparkSession
     solved = materialize(solve_scenarios(candidates, scenarios, current_round))
-    members = _squad_members(solved, candidates, current_round)
+    chosen = _squad_members(solved, candidates, current_round)
     unanswered = solved.where("status != 'ok'").select("scenario_id", "pool_id", "status")
     stored, _ = concurrently(
         spark,
-        lambda: snapshot(spark, f"{output_dir}/squads", current_round).replace(members),
-        lambda: snapshot(spark, f"{output_dir}/unanswered", current_round).replace(unanswered),
+        lambda: Snapshot(spark, output_dir, "squads", current_round).replace(chosen),
+        lambda: Snapshot(spark, output_dir, "unanswered", current_round).replace(unanswered),
     )
     return stored
 
@@ -144,21 +140,9 @@ def squad_report(spark: SparkSession, data_dir: str, season: Season = SEASON) ->
     """Every chosen squad as numbered lines for its manager: starters, bench, and the total cost."""
     tables = Tables(spark, data_dir)
     solved = solve_scenarios(tables["candidates"], tables["scenarios"], season.current_round)
-    in_order = "OVER (PARTITION BY scenario_id ORDER BY role DESC, position, athlete_id)"
-    numbered = _squad_members(solved, tables["candidates"], season.current_round).selectExpr(
-        "*", f"row_number() {in_order} AS line_no", f"lead(athlete_id) {in_order} IS NULL AS is_last"
-    )
-    price, points, gain, cost = map(two_decimals, ("price_open", "points", "appreciation", "total_cost"))
-    athlete_line = f"""concat('- ', coalesce(nickname, ''), ' (', coalesce(club, ''), ') – C$', {price},
-                              ' - ', {points}, ' pontos (C$', {gain}, ')')"""
-    # A squad's last athlete also brings the closing line.
-    lines = numbered.selectExpr(
-        "scenario_id",
-        f"""stack(2, line_no, role, position, athlete_id, {athlete_line},
-                     line_no + 1, 'total', NULL, NULL, IF(is_last, concat('# TOTAL: C$', {cost}), NULL)
-            ) AS (line_no, role, position, athlete_id, line)""",
-    )
-    return lines.where("line IS NOT NULL")
+    chosen = _squad_members(solved, tables["candidates"], season.current_round)
+    lines = numbered_lines(chosen, ["scenario_id"], "price_open")
+    return lines.select("scenario_id", "line_no", "role", "position", "athlete_id", "line")
 
 
 def best_formation(spark: SparkSession, data_dir: str, season: Season = SEASON) -> DataFrame:
@@ -203,7 +187,7 @@ def budget_frontier(
     """Every cost at which a pool's best squad by tipped points gets better, to show what more budget buys."""
     shortlists = _pool_shortlists(Tables(spark, data_dir), season, "points", formation)
     steps = selection.frontier_squads(shortlists, head_counts(formation))
-    return steps.selectExpr("pool_id", "CAST(step AS INT)", "cost / 100 AS total_cost", "value / 100 AS total_points")
+    return steps.selectExpr("pool_id", "step", "cost / 100 AS total_cost", "value / 100 AS total_points")
 
 
 def top_squads(
@@ -217,7 +201,7 @@ def top_squads(
     """The best few different squads of each pool by appreciation, so that a manager has alternatives."""
     shortlists = _pool_shortlists(Tables(spark, data_dir), season, DEFAULT_OBJECTIVE, formation, spare=places - 1)
     ranked = selection.ranked_squads(selection.same_problem(shortlists, head_counts(formation), budget), places)
-    return ranked.selectExpr("pool_id", "CAST(place AS INT)", *SQUAD_COLUMNS)
+    return ranked.selectExpr("pool_id", "place", *SQUAD_COLUMNS)
 
 
 def starter_dropout_cost(
@@ -230,19 +214,7 @@ def starter_dropout_cost(
     """What each pool's best squad by appreciation loses if one starter is ruled out and all are chosen again."""
     shortlists = _pool_shortlists(Tables(spark, data_dir), season, DEFAULT_OBJECTIVE, formation, spare=1)
     problems = selection.same_problem(shortlists, head_counts(formation), budget)
-    dropouts = selection.best_squads(problems.selectExpr("*", "shortlist AS everyone")).selectExpr(
-        "*", "explode(starters.athlete_id) AS athlete_id"
-    )
-    without = dropouts.selectExpr(
-        "pool_id",
-        "athlete_id",
-        "value AS best_value",
-        "starters.athlete_id AS best_ids",
-        "filter(everyone, entry -> entry.athlete_id != athlete_id) AS shortlist",
-        "quotas",
-        "array(budget) AS budgets",
-    )
-    return selection.best_squads(without).selectExpr(
+    return selection.dropout_squads(problems).selectExpr(
         "pool_id",
         "athlete_id",
         "best_value / 100 AS best_value",

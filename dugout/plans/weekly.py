@@ -1,4 +1,4 @@
-"""The weekly run: landed feeds to features, to a forecast, to one recommended squad per league."""
+"""The weekly run: landed feeds to features, to a forecast, to each league's recommended squad and team sheet."""
 
 import logging
 from collections.abc import Callable, Sequence
@@ -6,49 +6,40 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dugout.functions.numbers import fixed_point
 from dugout.functions.positions import head_counts
-from dugout.operators import market, selection
+from dugout.operators import market
 from dugout.operators.forecast import forecast, forecast_input
+from dugout.operators.history import player_stats
 from dugout.operators.relational import stack
-from dugout.operators.shortlist import eligible, pack, shortlist
+from dugout.operators.team_sheets import SQUAD, LeaguePools
 from dugout.plans.feeds import features_from_feeds
 from dugout.plans.forecasts import forecast_table, store_forecast
-from dugout.rules import DEFAULT_BUDGET, DEFAULT_FORMATION, SEASON, Season
+from dugout.rules import DEFAULT_BUDGET, DEFAULT_COST, DEFAULT_FORMATION, DEFAULT_OBJECTIVE, SEASON, Season
 from dugout.session import concurrently
 from dugout.sources.payloads import FEEDS, rejected
-from dugout.sources.scratch import scratch_folder
-from dugout.sources.storage import StoredTable, snapshot
+from dugout.sources.scratch import materialize, scratch_folder
+from dugout.sources.snapshots import Snapshot
 from dugout.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
+# The pairs of objective and cost column that get a team sheet by default.
+USUAL_CHOICES = (
+    ("appreciation", "price_open"),
+    ("appreciation", "price_close"),
+    ("points", "price_open"),
+    ("points_mean", "price_open"),
+)
 
-def league_squads(
-    forecast_table: DataFrame, leagues: DataFrame, current_round: int, formation: str, budget: float
-) -> DataFrame:
-    """For each of ``leagues``, the starters with the greatest predicted appreciation, and their bench."""
-    pool, quotas = ["league_id"], head_counts(formation)
-    valued = eligible(forecast_table, current_round).where("appreciation IS NOT NULL")
-    pool_offers = valued.selectExpr("*", f"{fixed_point('appreciation', 3)} AS value")
-    shortlists = pack(shortlist(pool_offers, pool, quotas, carry=["points"]), pool)
-    squads = selection.best_squads(selection.same_problem(shortlists, quotas, budget))
-    return leagues.join(selection.with_bench(squads, pool_offers, pool), pool, "left").selectExpr(
-        "league_id",
-        "IF(starters IS NULL, 'infeasible', 'ok') AS status",
-        "starters.athlete_id AS starter_ids",
-        "bench_ids",
-        "cost / 100 AS total_cost",
-        "round(aggregate(starters, 0D, (total, starter) -> total + starter.points), 1) AS total_points",
-        "value / 1000 AS total_appreciation",
-    )
+# Further columns of the stored forecast, for squads to be picked by.
+_FORM = ("points_prev", "points_mean", "price_open_mean", "mpv_open")
 
 
 @dataclass(frozen=True)
 class WeeklyRun:
-    """Three stages that hand over through snapshots of the current round under ``output_dir``.
+    """Stages that hand over through snapshots of the current round under ``output_dir``.
 
-    A stage tags its snapshots with its settings and the write it read. It counts as finished only while those tags
+    A stage tags its snapshots with its settings and the version it read. It counts as finished only while those tags
     match, so a stopped run resumes where it was, and redoing a stage redoes the ones after it.
     """
 
@@ -58,43 +49,65 @@ class WeeklyRun:
     formation: str = DEFAULT_FORMATION
     budget: float = DEFAULT_BUDGET
 
-    def run(self, refresh: bool = False) -> DataFrame:
+    def run(self, refresh: bool = False, choice: tuple[str, str] = (DEFAULT_OBJECTIVE, DEFAULT_COST)) -> DataFrame:
         """Run the unfinished stages, or with ``refresh`` all of them, and return the squads."""
-        season = self.season
-        splits = "_".join(f"{rounds.start}to{rounds.stop}" for rounds in (season.train_rounds, season.eval_rounds))
-        request = "_".join(map(str, (*head_counts(self.formation), round(self.budget * 100))))
-        self._stage(self.build_features, ["rejected", "roster", "features"], "feeds", refresh)
-        self._stage(self.build_forecast, ["metrics", "forecast"], f"{self._source('features')}-{splits}")
-        self._stage(self.build_squads, ["league_squads"], f"{self._source('forecast')}-{request}")
+        request = head_counts(self.formation), round(self.budget * 100), *choice
+        self.run_to_forecast(refresh)
+
+        def build_squads(tag: str) -> None:
+            self.store_squads(self.snapshot("forecast").read(), self.leagues(), choice, tag)
+
+        self._stage(build_squads, ["league_squads", "squad_sheets"], f"{self.snapshot('forecast').version()} {request}")
         return self.snapshot("league_squads").read()
 
-    def snapshot(self, name: str) -> StoredTable:
-        return snapshot(self.tables.spark, f"{self.output_dir}/{name}", self.season.current_round)
+    def run_to_forecast(self, refresh: bool) -> None:
+        self._stage(self.build_features, ["rejected", "roster", "features"], "feeds", refresh)
+        source = self.snapshot("features").version()
+        self._stage(self.build_forecast, ["metrics", "forecast"], f"{source} {self.season}")
+
+    def snapshot(self, name: str) -> Snapshot:
+        return Snapshot(self.tables.spark, self.output_dir, name, self.season.current_round)
+
+    def leagues(self) -> DataFrame:
+        return self.snapshot("roster").read().select("league_id").distinct()
 
     def build_features(self, tag: str) -> None:
         def store_features() -> None:
             roster = self.snapshot("roster").replace(market.roster(self.tables["market_payloads"]), tag)
-            self.snapshot("features").replace(features_from_feeds(self.tables, roster, self.season), tag)
+            stats = player_stats(roster, self.tables["history_payloads"], self.season.current_round)
+            self.snapshot("features").replace(features_from_feeds(self.tables, roster, stats, self.season), tag)
 
         unusable = stack(rejected(self.tables[feed.table], feed) for feed in FEEDS)
         concurrently(self.tables.spark, store_features, lambda: self.snapshot("rejected").replace(unusable, tag))
 
     def build_forecast(self, tag: str) -> None:
         players = forecast_input(self.snapshot("features").read().where("athlete_id IS NOT NULL"), self.season)
-        store_forecast(forecast(players, self.season), self.output_dir, self.season.current_round, tag)
-
-    def build_squads(self, tag: str) -> None:
-        leagues = self.snapshot("roster").read().select("league_id").distinct()
-        predicted = self.snapshot("forecast").read()
-        squads = league_squads(predicted, leagues, self.season.current_round, self.formation, self.budget)
-        self.snapshot("league_squads").replace(squads, tag)
-
-    def _source(self, name: str) -> str:
-        return f"{name}{self.snapshot(name).last_write().number}"
+        store_forecast(forecast(players, self.season, carry=_FORM), self.output_dir, self.season.current_round, tag)
+
+    def store_squads(
+        self, predicted: DataFrame, leagues: DataFrame, choice: tuple[str, str], tag: str = ""
+    ) -> DataFrame:
+        """Store each league's squad for one objective and cost, and its sheet, and return the squads as read back."""
+        pools = LeaguePools(predicted, self.season.current_round, [choice])
+        squads = pools.squads(leagues, self.formation, self.budget).drop("objective", "cost_column")
+        stored = self.snapshot("league_squads").replace(squads, tag)
+        named = stored.selectExpr("*", f"'{choice[0]}' AS objective", f"'{choice[1]}' AS cost_column")
+        self.snapshot("squad_sheets").replace(pools.sheets(named), tag)
+        return stored
+
+    def store_team_sheets(self, choices: Sequence[tuple[str, str]]) -> DataFrame:
+        """Store the sheets of all ``choices`` and, aside, the infeasible ones. Returns the sheets as read back."""
+        pools = LeaguePools(self.snapshot("forecast").read(), self.season.current_round, choices)
+        squads = materialize(pools.squads(self.leagues(), self.formation, self.budget))
+        sheets, _ = concurrently(
+            self.tables.spark,
+            lambda: self.snapshot("team_sheets").replace(pools.sheets(squads)),
+            lambda: self.snapshot("infeasible").replace(squads.where("status != 'ok'").select(SQUAD)),
+        )
+        return sheets
 
     def _stage(self, build: Callable[[str], None], outputs: Sequence[str], tag: str, refresh: bool = False) -> None:
-        writes = [self.snapshot(name).last_write() for name in outputs]
-        if not refresh and all(write and write.tag == tag for write in writes):
+        if not refresh and all(self.snapshot(name).version(tag) for name in outputs):
             log.info("keeping the finished snapshots of %s", ", ".join(outputs))
         else:
             build(tag)
@@ -108,14 +121,39 @@ def payloads_to_squads(
     formation: str = DEFAULT_FORMATION,
     budget: float = DEFAULT_BUDGET,
     refresh: bool = False,
+    objective: str = DEFAULT_OBJECTIVE,
+    cost_column: str = DEFAULT_COST,
 ) -> DataFrame:
-    """The whole weekly run, from landed JSON to the squad with the best predicted appreciation in each league.
+    """The whole weekly run, from landed JSON to each league's best squad, by default by predicted appreciation.
 
-    Unusable payloads are set aside under ``rejected`` and both models' errors kept under ``metrics``. Run again on the
-    same ``output_dir``, it keeps the stages that finished, unless ``refresh`` asks it to read the feeds anew.
+    Unusable payloads are set aside under ``rejected``, both models' errors kept under ``metrics``, and the squads
+    written out for reading under ``squad_sheets``. Run again on the same ``output_dir``, it keeps the stages that
+    finished, unless ``refresh`` asks it to read the feeds anew.
     """
     output_dir = output_dir or scratch_folder(spark, "weekly")
-    return WeeklyRun(Tables(spark, data_dir), output_dir, season, formation, budget).run(refresh)
+    run = WeeklyRun(Tables(spark, data_dir), output_dir, season, formation, budget)
+    return run.run(refresh, (objective, cost_column))
+
+
+def weekly_team_sheets(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    season: Season = SEASON,
+    formation: str = DEFAULT_FORMATION,
+    budget: float = DEFAULT_BUDGET,
+    choices: Sequence[tuple[str, str]] = USUAL_CHOICES,
+    resume: bool = False,
+) -> DataFrame:
+    """From landed JSON to each league's readable team sheets, one per pair of objective and cost column.
+
+    Any numeric column of the stored forecast can be either. Sheets are stored under ``team_sheets``, and the leagues
+    and pairs without a squad under ``infeasible``. With ``resume``, a finished forecast is used as it is.
+    """
+    output_dir = output_dir or scratch_folder(spark, "team-sheets")
+    run = WeeklyRun(Tables(spark, data_dir), output_dir, season, formation, budget)
+    run.run_to_forecast(refresh=not resume)
+    return run.store_team_sheets(choices)
 
 
 def forecast_squads(
@@ -125,7 +163,14 @@ def forecast_squads(
     season: Season = SEASON,
     formation: str = DEFAULT_FORMATION,
     budget: float = DEFAULT_BUDGET,
+    objective: str = DEFAULT_OBJECTIVE,
+    cost_column: str = DEFAULT_COST,
 ) -> DataFrame:
-    """The recommended squad of each league that is delivered as flat tables, picked from its stored forecast."""
+    """The recommended squad of each league that is delivered as flat tables, picked from its stored forecast.
+
+    The squads are stored under ``league_squads``, and with names, clubs and prices under ``squad_sheets``.
+    """
+    output_dir = output_dir or scratch_folder(spark, "forecast-squads")
     predicted = forecast_table(spark, data_dir, output_dir, season)
-    return league_squads(predicted, predicted.select("league_id").distinct(), season.current_round, formation, budget)
+    run = WeeklyRun(Tables(spark, data_dir), output_dir, season, formation, budget)
+    return run.store_squads(predicted, predicted.select("league_id").distinct(), (objective, cost_column))

@@ -22,9 +22,13 @@ LARGEST_QUOTA = 99
 # What a squad can be chosen for, and what a request means by a field it leaves empty.
 OBJECTIVES = ("points", "appreciation")
 DEFAULT_OBJECTIVE = "appreciation"
+DEFAULT_COST = "price_open"
 DEFAULT_FORMATION = "4-3-3"
 DEFAULT_BUDGET = 137
 
+# The rounds of a full season.
+SEASON_ROUNDS = range(1, 39)
+
 # How many of an athlete's rows make up their form.
 FORM_ROWS = 3
 

@@ -1,0 +1,34 @@
+"""The few file operations that stored tables need, on any Hadoop file system."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import SparkSession
+
+
+@dataclass(frozen=True)
+class Folder:
+    spark: SparkSession
+    path: str
+
+    def glob(self, pattern: str) -> list[str]:
+        """The paths below this folder that match ``pattern``, in order of name."""
+        found = self._files().globStatus(self._hadoop_path(f"{self.path}/{pattern}")) or []
+        return [status.getPath().toString() for status in found]
+
+    def exists(self) -> bool:
+        return self._files().exists(self._hadoop_path(self.path))
+
+    def mark(self, name: str) -> None:
+        """Create an empty file."""
+        self._files().createNewFile(self._hadoop_path(f"{self.path}/{name}"))
+
+    def move_to(self, path: str) -> None:
+        files, target = self._files(), self._hadoop_path(path)
+        if not (files.mkdirs(target.getParent()) and files.rename(self._hadoop_path(self.path), target)):
+            raise OSError(f"could not move {self.path} to {path}")
+
+    def _hadoop_path(self, path: str):
+        return self.spark._jvm.org.apache.hadoop.fs.Path(path)
+
+    def _files(self):
+        return self._hadoop_path(self.path).getFileSystem(self.spark._jsc.hadoopConfiguration())

@@ -10,8 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from dugout.functions.once import fields_once, once
-from dugout.operators.partitioning import gather
+from dugout.functions.once import once
 from dugout.operators.ranking import first_per_key
 
 NEWEST_PAYLOAD = "fetched_at DESC, payload_id DESC"
@@ -74,17 +73,23 @@ _STRICT_JSON = """map('columnNameOfCorruptRecord', 'corrupt',
                       'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"""
 
 
-def _pair(text: str) -> str:
-    """Spark stops reading after the first JSON value. Wrapping a payload in a list of two exposes any trailing text."""
-    return f"""concat('{{"pair":[', {text}, ',null]}}')"""
+def _parse(text: str, schema: Mapping[str, str]) -> str:
+    """SQL for a list of the payload between two seals, and ``corrupt`` unless all of it fits the schema.
+
+    Spark stops reading after the first JSON value, so trailing text shows only inside a list. A seal is the payload's
+    hash, which the payload cannot contain, so text that closes the list early or opens another shows too.
+    """
+    members = ", ".join(f"{name}: {kind}" for name, kind in {"seal": "STRING", **schema}.items())
+    sealed = f"""concat('{{"sealed":[{{"seal":', seal, '}},', {text}, ',{{"seal":', seal, '}}]}}')"""
+    return f"from_json({sealed}, 'sealed ARRAY<STRUCT<{members}>>, corrupt STRING', {_STRICT_JSON})"
 
 
-def _parse_pair(text: str, schema: Mapping[str, str]) -> str:
-    members = ", ".join(f"{name}: {kind}" for name, kind in schema.items())
-    return f"from_json({_pair(text)}, 'pair ARRAY<STRUCT<{members}>>, corrupt STRING', {_STRICT_JSON})"
+def _is_intact(parsed: str) -> str:
+    seals = f"get({parsed}.sealed, 0).seal = seal AND get({parsed}.sealed, 2).seal = seal"
+    return f"{parsed}.corrupt IS NULL AND size({parsed}.sealed) = 3 AND {seals}"
 
 
-def _parse_pair_by_element(text: str, schema: Mapping[str, str]) -> str:
+def _parse_by_element(text: str, schema: Mapping[str, str]) -> str:
     """Parse each element of the top-level lists and maps on its own, so that a bad one is null by itself."""
     shallow, members = {}, []
     for name, kind in schema.items():
@@ -93,23 +98,29 @@ def _parse_pair_by_element(text: str, schema: Mapping[str, str]) -> str:
             each = f"transform({member}, item" if kind.startswith("ARRAY") else f"transform_values({member}, (_, item)"
             shallow[name], member = f"{collection[1]}STRING>", f"{each} -> from_json(item, '{collection[2]}'))"
         members.append(f"{member} AS {name}")
-    body = f"IF(raw IS NULL, NULL, struct({', '.join(members)}))"
-    is_well_formed = f"try_parse_json({_pair('payload')}) IS NOT NULL"
-    return f"IF({is_well_formed}, transform({_parse_pair(text, shallow)}.pair, raw -> {body}), NULL)"
+    body = f"IF(raw IS NULL, NULL, struct(raw.seal, {', '.join(members)}))"
+    # Without any member to mismatch, only malformed text is corrupt.
+    is_well_formed = f"exists(array({_parse('payload', {})}), bare -> {_is_intact('bare')})"
+    return f"IF({is_well_formed}, get(transform({_parse(text, shallow)}.sealed, raw -> {body}), 1), NULL)"
+
+
+def _key_pattern(name: str) -> str:
+    """A regular expression for the inside of a JSON key, any of whose letters may be written as an escape."""
+    return "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in name)
 
 
 def _with_body(payloads: DataFrame, schema: Mapping[str, str], texts: tuple[str, ...] = ()) -> DataFrame:
     """Add ``body``: the payload read by ``schema``, or null unless it is exactly one well-formed JSON object."""
     # A string field takes any JSON value, so a text member that holds something else first loses its name. Variants
     # could tell the types apart, but Spark decodes their text in the JVM's default charset, which can garble accents.
-    not_text = "|".join(rf'"{name}"(?=\s*:\s*[^"\s])' for name in texts)
+    not_text = rf'"(?:{"|".join(map(_key_pattern, texts))})"(?=\s*:\s*[^"\s])'
     text = f"""regexp_replace(payload, r'{not_text}', '""')""" if texts else "payload"
     # One bad element makes from_json give up on its whole list, so the few payloads it calls corrupt are read again.
-    salvaged = f"IF(corrupt IS NULL, pair, {_parse_pair_by_element(text, schema)})"
+    body = f"IF({_is_intact('parsed')}, parsed.sealed[1], {_parse_by_element(text, schema)})"
     return (
-        payloads.selectExpr("*", fields_once(_parse_pair(text, schema)))
-        .selectExpr("* EXCEPT (pair, corrupt)", f"{once(salvaged)} AS pair")
-        .selectExpr("* EXCEPT (pair)", "IF(size(pair) = 2, pair[0], NULL) AS body")
+        payloads.selectExpr("*", "string(xxhash64(payload)) AS seal")
+        .selectExpr("*", f"{once(_parse(text, schema))} AS parsed")
+        .selectExpr("* EXCEPT (seal, parsed)", f"{once(body)} AS body")
     )
 
 
@@ -132,24 +143,18 @@ def _usable_texts(payloads: DataFrame, feed: Feed) -> DataFrame:
     return with_reason(payloads, feed).where("reason IS NULL").drop("reason")
 
 
-def newest_usable(payloads: DataFrame, feed: Feed) -> DataFrame:
+def newest_usable(payloads: DataFrame, feed: Feed, wanted: DataFrame | None = None) -> DataFrame:
     """The newest usable response to each request, with its ``body``. A failed refetch hides nothing.
 
-    Texts are only checked before they are ranked. They are smaller to shuffle than bodies, and losers need no parsing.
+    ``wanted`` has a row for each request that counts, and adds its other columns. Texts are only checked before map
+    tasks thin them out, and only the wanted winners are parsed in full.
     """
     newest = first_per_key(_usable_texts(payloads, feed), feed.request, NEWEST_PAYLOAD)
+    if wanted is not None:
+        newest = newest.join(wanted, list(feed.request))
     return _with_body(newest, feed.schema, feed.texts).drop("payload")
 
 
-def newest_histories(history_payloads: DataFrame) -> DataFrame:
-    """Each athlete's newest usable history, partitioned by athlete for the joins and windows that follow."""
-
-    def thin(payloads: DataFrame) -> DataFrame:
-        return first_per_key(_usable_texts(payloads, HISTORY), HISTORY.request, NEWEST_PAYLOAD)
-
-    return first_per_key(usable(gather(history_payloads, "athlete_id", thin), HISTORY), HISTORY.request, NEWEST_PAYLOAD)
-
-
 def accepted(payloads: DataFrame, feed: Feed) -> DataFrame:
     """Each usable payload once, unchanged."""
     return first_per_key(_usable_texts(payloads, feed), ["payload_id"], "fetched_at")

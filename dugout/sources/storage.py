@@ -1,13 +1,10 @@
-"""Parquet outputs that can be replaced or upserted safely, on any Hadoop file system.
+"""Parquet tables that take upserts at a cost that follows the changed rows alone.
 
-Every write goes to a new numbered folder and counts only once Spark has put its ``_SUCCESS`` file there. A job that
-stops half-way therefore leaves the previous contents intact, and a table can be rewritten from a plan that reads it.
-Nothing is ever deleted: folders before the newest finished ``full`` one are left to the storage's retention policy.
-A table has one writer at a time.
+Every write goes to a new numbered folder and counts only once Spark has put its ``_SUCCESS`` file there, so a job that
+stops half-way leaves the previous contents intact. Readers take each key's newest row. Nothing is ever deleted: folders
+before the newest finished ``full`` one are left to the storage's retention policy. A table has one writer at a time.
 """
 
-from __future__ import annotations
-
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -16,16 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dugout.operators.ranking import first_per_key
+from dugout.sources.folders import Folder
 from dugout.sources.tables import small_table
 
-# After this many upserts a table is written out in full again, which bounds what a reader has to combine.
-_UPSERTS_BEFORE_REWRITE = 16
-
 
 class Write(NamedTuple):
     """One finished write. ``tag`` is the writer's note of what went into it."""
 
-    number: int
     is_full: bool
     tag: str
     path: str
@@ -33,25 +27,29 @@ class Write(NamedTuple):
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table at ``path``. Upserts need ``keys``; with a ``schema`` the table reads as empty before the first write."""
+    """A table at ``path`` with one row per value of ``keys``. It reads as empty before the first write."""
 
     spark: SparkSession
     path: str
-    keys: Sequence[str] = ()
-    schema: str | None = None
-
-    def replace(self, rows: DataFrame, tag: str = "") -> DataFrame:
-        """Make ``rows`` the whole table, and return them as read back."""
-        return self._write(rows, "full", tag)
-
-    def upsert(self, rows: DataFrame, tag: str = "") -> DataFrame:
-        """Put ``rows``, one per key, in place of any stored rows with those keys, and return them as read back."""
-        if not self.keys:
-            raise ValueError(f"{self.path} has no keys to upsert by")
-        written = self._write(rows, "upsert", tag)
-        if len(self._current_writes()) > _UPSERTS_BEFORE_REWRITE:
-            self.replace(self.read())
-        return written
+    keys: Sequence[str]
+    schema: str
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table."""
+        self._write(rows, "full")
+
+    def upsert(self, rows: DataFrame, tag: str = "") -> None:
+        """Put ``rows``, one per key, in place of any stored rows with those keys."""
+        self._write(rows, f"upsert-{tag}")
+
+    def upsert_once(self, rows: DataFrame, tag: str) -> None:
+        """Like ``upsert``, but not if the last write had this ``tag``, as happens when a stopped step is repeated."""
+        if (last := self.last_write()) is None or last.tag != tag:
+            self.upsert(rows, tag)
+
+    def compact(self) -> None:
+        """Write the table out in full, so that readers no longer have to combine the upserts so far."""
+        self.replace(self.read())
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The table's rows, or only those that match a row of ``matching``, whose columns are some of the keys."""
@@ -69,10 +67,10 @@ class StoredTable:
 
     def writes(self) -> Iterator[Write]:
         """The finished writes, newest first."""
-        for marker in self._newest_first("[0-9]*/_SUCCESS"):
+        for marker in reversed(Folder(self.spark, self.path).glob("[0-9]*/_SUCCESS")):
             path = marker.removesuffix("/_SUCCESS")
-            number, kind, *tag = path.rpartition("/")[2].split("-", 2)
-            yield Write(int(number), kind == "full", "".join(tag), path)
+            _, kind, *tag = path.rpartition("/")[2].split("-", 2)
+            yield Write(kind == "full", "".join(tag), path)
 
     def last_write(self) -> Write | None:
         return next(self.writes(), None)
@@ -86,27 +84,12 @@ class StoredTable:
         return current
 
     def _scan(self, writes: Sequence[Write]) -> DataFrame:
-        schema = self.schema and f"{self.schema}, _write INT"
-        if writes:
-            return self.spark.read.load([write.path for write in writes], "parquet", schema)
-        if schema is None:
-            raise FileNotFoundError(f"{self.path} holds no finished write")
-        return small_table(self.spark, [], schema)
-
-    def _write(self, rows: DataFrame, kind: str, tag: str) -> DataFrame:
-        newest = next(self._newest_first("[0-9]*"), "0")
+        schema, paths = f"{self.schema}, _write INT", [write.path for write in writes]
+        return self.spark.read.load(paths, "parquet", schema) if paths else small_table(self.spark, [], schema)
+
+    def _write(self, rows: DataFrame, label: str) -> None:
+        *_, newest = "0", *Folder(self.spark, self.path).glob("[0-9]*")
         number = int(newest.rpartition("/")[2].partition("-")[0]) + 1
-        path = f"{self.path}/{number:09d}-{kind}-{tag}".removesuffix("-")
+        path = f"{self.path}/{number:09d}-{label}".removesuffix("-")
         writer = rows.withColumn("_write", F.lit(number)).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
-
-    def _newest_first(self, pattern: str) -> Iterator[str]:
-        glob = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{pattern}")
-        in_name_order = glob.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(glob) or []
-        return (status.getPath().toString() for status in reversed(in_name_order))
-
-
-def snapshot(spark: SparkSession, path: str, as_of_round: int) -> StoredTable:
-    """One round's snapshot in the table at ``path``. Rounds are replaced and read independently of each other."""
-    return StoredTable(spark, f"{path}/as_of_round={as_of_round}")

@@ -1,5 +1,6 @@
 """Stored tables that Structured Streaming keeps current as input files land.
 
-No row is ever too late in these jobs, so none uses a watermark. Each micro-batch upserts the rows it affects and gives
-the same rows when replayed, which is why a restart loses and doubles nothing.
+What a key needs from earlier rows is held in Spark's state store, so a micro-batch never reads the table it maintains
+and writes only the rows it affects. No row is ever too late in these jobs, so none uses a watermark. A replayed batch
+gives the same rows again, which is why a restart loses and doubles nothing.
 """

@@ -1,8 +1,5 @@
 """Following the three JSON feeds as responses land."""
 
-from collections.abc import Iterable, Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from dugout.functions.positions import IS_LIKELY
@@ -15,44 +12,46 @@ from dugout.rules import LIKELY, SEASON, Season
 from dugout.session import concurrently
 from dugout.sources import payloads
 from dugout.sources.payloads import FEEDS, HISTORY, NEWEST_PAYLOAD
-from dugout.sources.scratch import scratch_folder
+from dugout.sources.scratch import materialize, scratch_folder
 from dugout.sources.storage import StoredTable
 from dugout.sources.tables import Tables
-from dugout.streaming.live import LiveTable
+from dugout.streaming.live import LiveTable, first_arrivals
 
 _HISTORIES = """athlete_id BIGINT, fetched_at TIMESTAMP, payload_id BIGINT, rounds ARRAY<STRUCT<
     round_id: INT, status: STRING, played: INT, points: DOUBLE, price_open: DOUBLE, mpv_open: DOUBLE>>"""
 _QUARANTINE = """feed STRING, payload_id BIGINT, league_id BIGINT, request_id BIGINT, round_id INT,
     fetched_at TIMESTAMP, reason STRING, payload STRING"""
-_SIGHTINGS = "athlete_id BIGINT, place INT, fetched_at TIMESTAMP, payload_id BIGINT, league_id BIGINT, status STRING"
+_SIGHTINGS = "athlete_id BIGINT, fetched_at TIMESTAMP, payload_id BIGINT, league_id BIGINT, status STRING"
 _HEALTH = "feed STRING, hour_start TIMESTAMP, payloads BIGINT, unusable BIGINT, failure_rate DOUBLE"
 
 
 def live_histories(tables: Tables, folder: str, season: Season = SEASON) -> LiveTable:
-    """Stores one row per athlete, so that a newer payload replaces all rounds at once, also by an empty list."""
+    """Stores one row per athlete, so that a newer payload replaces all rounds at once, also by an empty list.
+
+    Spark's state holds each athlete's newest usable payload, and the ids of the unusable ones.
+    """
     histories = StoredTable(tables.spark, f"{folder}/histories", ["athlete_id"], _HISTORIES)
     quarantine = StoredTable(tables.spark, f"{folder}/quarantine", ["payload_id"], _QUARANTINE)
     values = ("status", "played", "points", "price_open", "mpv_open")
+    played = f"collect_list(struct(round_id, {', '.join(values)})) FILTER (WHERE round_id < {season.current_round})"
 
-    def store_newer(batch: DataFrame) -> None:
-        held = histories.read(matching=batch.select("athlete_id"))
-        versions = held.selectExpr("athlete_id", "struct(fetched_at, payload_id) AS held")
-        newest = payloads.newest_histories(batch).join(versions, "athlete_id", "left")
-        newer = newest.where("held IS NULL OR held < struct(fetched_at, payload_id)")
-        played = f"collect_list(struct(round_id, {', '.join(values)})) FILTER (WHERE round_id < {season.current_round})"
-        rounds = history_rounds(newer, season.current_round)
-        histories.upsert(aggregate(rounds, ["athlete_id", "fetched_at", "payload_id"], f"{played} AS rounds"))
-
-    def set_aside(batch: DataFrame) -> None:
-        quarantine.upsert(payloads.rejected(batch, HISTORY).join(quarantine.read(), "payload_id", "left_anti"))
-
-    def apply(batch: DataFrame) -> None:
-        concurrently(tables.spark, lambda: store_newer(batch), lambda: set_aside(batch))
+    def apply(batch: DataFrame, tag: str) -> None:
+        landed = materialize(batch)
+        rounds = history_rounds(payloads.usable(landed.where("reason IS NULL"), HISTORY), season.current_round)
+        newest = aggregate(rounds, ["athlete_id", "fetched_at", "payload_id"], f"{played} AS rounds")
+        unusable = payloads.rejected(landed.where("reason IS NOT NULL").drop("reason"), HISTORY)
+        concurrently(tables.spark, lambda: histories.upsert(newest, tag), lambda: quarantine.upsert_once(unusable, tag))
 
     def read() -> DataFrame:
         return histories.read().selectExpr("*", "inline(rounds)").select(*ATHLETE_ROUND, "payload_id", *values)
 
-    return LiveTable(tables.stream("history_payloads"), folder, apply, read)
+    def compact() -> None:
+        concurrently(tables.spark, histories.compact, quarantine.compact)
+
+    checked = payloads.with_reason(tables.stream("history_payloads"), HISTORY)
+    held = aggregate(checked.where("reason IS NULL"), ["athlete_id"], "max((fetched_at, payload_id, payload)) AS held")
+    both = stack([held.select("athlete_id", "held.*"), first_arrivals(checked.dropna(subset="reason"), "payload_id")])
+    return LiveTable(both, folder, apply, read, compact)
 
 
 def stream_history_ingest(
@@ -63,17 +62,21 @@ def stream_history_ingest(
 
 
 def live_market_status(tables: Tables, folder: str) -> LiveTable:
-    """Stores each athlete's last two sightings, which is all that a late payload can displace."""
-    latest = StoredTable(tables.spark, f"{folder}/sightings", ["athlete_id", "place"], _SIGHTINGS)
-    columns = ("athlete_id", "fetched_at", "payload_id", "league_id", "status")
+    """Each batch stores its own last two sightings of an athlete, among which the last two of all must be."""
+    stored = StoredTable(tables.spark, f"{folder}/sightings", ["athlete_id", "payload_id"], _SIGHTINGS)
 
-    def apply(batch: DataFrame) -> None:
-        sighted = market.sightings(batch).select(*columns)
-        known = stack([latest.read(matching=sighted.select("athlete_id")).select(*columns), sighted]).distinct()
-        latest.upsert(top_per_key(known, ["athlete_id"], NEWEST_PAYLOAD, 2))
+    def last_two(sightings: DataFrame) -> DataFrame:
+        return top_per_key(sightings, ["athlete_id"], NEWEST_PAYLOAD, 2)
+
+    def apply(batch: DataFrame, tag: str) -> None:
+        sighted = market.sightings(batch).select("athlete_id", "fetched_at", "payload_id", "league_id", "status")
+        stored.upsert(last_two(sighted).drop("place"), tag)
+
+    def compact() -> None:
+        stored.replace(last_two(stored.read()).drop("place"))
 
     def read() -> DataFrame:
-        paired = latest.read().selectExpr(
+        paired = last_two(stored.read()).selectExpr(
             "*", "lead(status) OVER (PARTITION BY athlete_id ORDER BY place) AS previous_status"
         )
         return paired.where("place = 1").selectExpr(
@@ -85,7 +88,7 @@ def live_market_status(tables: Tables, folder: str) -> LiveTable:
             f"previous_status <=> '{LIKELY}' AND NOT {IS_LIKELY} AS ruled_out",
         )
 
-    return LiveTable(tables.stream("market_payloads"), folder, apply, read)
+    return LiveTable(tables.stream("market_payloads"), folder, apply, read, compact)
 
 
 def stream_market_status(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -93,12 +96,6 @@ def stream_market_status(spark: SparkSession, data_dir: str, output_dir: str | N
     return live_market_status(Tables(spark, data_dir), output_dir or scratch_folder(spark, "market-status")).catch_up()
 
 
-def _without_local_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A stream's ``dropDuplicates`` has no map-side step, and would send every copy of a row to the same task."""
-    for batch in batches:
-        yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
-
-
 def live_feed_health(tables: Tables, folder: str) -> LiveTable:
     """Keeps the payload ids seen and the hourly counts in Spark's state store. Texts are dropped before any shuffle."""
     health = StoredTable(tables.spark, f"{folder}/health", ["feed", "hour_start"], _HEALTH)
@@ -108,7 +105,7 @@ def live_feed_health(tables: Tables, folder: str) -> LiveTable:
         )
         for feed in FEEDS
     )
-    distinct = responses.mapInArrow(_without_local_copies, responses.schema).dropDuplicates(["feed", "payload_id"])
+    distinct = first_arrivals(responses, "feed", "payload_id")
     hourly = aggregate(
         distinct.selectExpr("*", "timestamp_seconds(floor(unix_seconds(fetched_at) / 3600) * 3600) AS hour_start"),
         ["feed", "hour_start"],
@@ -116,7 +113,7 @@ def live_feed_health(tables: Tables, folder: str) -> LiveTable:
         "count_if(is_unusable) AS unusable",
         "count_if(is_unusable) / count(*) AS failure_rate",
     )
-    return LiveTable(hourly, folder, health.upsert, health.read)
+    return LiveTable(hourly, folder, health.upsert, health.read, health.compact)
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

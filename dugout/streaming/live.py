@@ -1,28 +1,56 @@
 """Running a stream into stored tables, either until it has caught up or for good."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A ``stream``, what to ``apply`` to each of its micro-batches, and how to ``read`` the result under ``folder``."""
+    """A ``stream``, what to ``apply`` to each micro-batch and its tag, and how to ``read`` the result under ``folder``.
+
+    Every micro-batch adds a folder for readers to combine. ``compact`` folds them into one, and is meant to be called
+    now and then while the stream is stopped.
+    """
 
     stream: DataFrame
     folder: str
-    apply: Callable[[DataFrame], None]
+    apply: Callable[[DataFrame, str], None]
     read: Callable[[], DataFrame]
+    compact: Callable[[], None]
 
     def start(self, **trigger: object) -> StreamingQuery:
         """Start from where the last run stopped, with a Spark trigger such as ``processingTime="1 minute"``."""
-        writer = self.stream.writeStream.outputMode("update").foreachBatch(lambda batch, _: self.apply(batch))
+        writer = self.stream.writeStream.foreachBatch(lambda batch, number: self.apply(batch, f"batch{number}"))
         writer = writer.trigger(**trigger) if trigger else writer
-        return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
+        return writer.outputMode("update").option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def catch_up(self) -> DataFrame:
         """Process everything that has landed since the last run, and return the table."""
         self.start(availableNow=True).awaitTermination()
         return self.read()
+
+
+def thinned(stream: DataFrame, keys: Sequence[str], newest_by: Sequence[str] = ()) -> DataFrame:
+    """Keep only the newest row per key among the rows that a task has at hand.
+
+    Stateful operators other than aggregates have no map-side step, and would send every row of a hot key to one task.
+    """
+
+    def thin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = batch.sort_by([(column, "ascending") for column in newest_by]) if newest_by else batch
+            numbered = pa.table(rows.select(keys)).append_column("row", [np.arange(len(rows))])
+            last = numbered.group_by(keys, use_threads=False).aggregate([("row", "max")])
+            yield rows.take(last["row_max"].to_numpy())
+
+    return stream.mapInArrow(thin, stream.schema)
+
+
+def first_arrivals(stream: DataFrame, *keys: str) -> DataFrame:
+    """Each key's row once, however often and late it arrives. Rows with one key must be equal."""
+    return thinned(stream, list(keys)).dropDuplicates(list(keys))

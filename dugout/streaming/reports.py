@@ -1,49 +1,73 @@
 """Following the log of reports, whose corrections and late rows can change any earlier result."""
 
+import math
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from dugout.functions.numbers import rounded
+from dugout.functions.numbers import among, rounded
 from dugout.functions.windows import following, previous
 from dugout.operators.fixtures import CLUB_ROUND
 from dugout.operators.panel import club_members
 from dugout.operators.points_model import FEATURE_GROUPS, FEATURES, PointsModel, encode
-from dugout.operators.relational import aggregate, stack
+from dugout.operators.relational import aggregate, look_up, stack
 from dugout.operators.stats import ATHLETE_ROUND, newest_reports
 from dugout.plans.features import player_features
 from dugout.plans.forecasts import saved_model, train_and_save
-from dugout.rules import FORM_ROWS, SEASON, Season
+from dugout.rules import FORM_ROWS, SEASON, SEASON_ROUNDS, Season
 from dugout.sources.scratch import materialize, scratch_folder
+from dugout.sources.snapshots import Snapshot
 from dugout.sources.storage import StoredTable
 from dugout.sources.tables import Tables
-from dugout.streaming.live import LiveTable
+from dugout.streaming.live import LiveTable, thinned
+
+# A club's state is split into parts of about this many players.
+_PLAYERS_PER_PART = 500
+
+_CLUB_PART = [*CLUB_ROUND, "part"]
+_CLUB_STATE = """stats ARRAY<STRUCT<
+    athlete_id: BIGINT, recorded: BIGINT, record_id: BIGINT, played: BOOLEAN, points: DOUBLE, price_open: DOUBLE>>"""
+_CLUB_MEANS = """club_id BIGINT, round_id INT, part BIGINT, athletes BIGINT, appearances BIGINT,
+    scored BIGINT, points_club DOUBLE, priced BIGINT, price_open_club DOUBLE"""
+
+
+def _stats_by_athlete(reports: DataFrame, value: str) -> DataFrame:
+    """A stream that gives all ``stats`` of every athlete whom a batch mentions, from one row of state for each.
+
+    The state holds the newest report on each round of the season, and any distinct reports on stray rounds outside it.
+    """
+    report = f"struct(round_id, recorded_at, record_id, {value})"
+    newest = ", ".join(f"max({report}) FILTER (WHERE round_id = {round_id})" for round_id in SEASON_ROUNDS)
+    strays = f"collect_set({report}) FILTER (WHERE NOT {among('round_id', SEASON_ROUNDS)})"
+    return aggregate(reports, ["athlete_id"], f"concat(array_compact(array({newest})), {strays}) AS stats")
 
-_REPORT = "athlete_id BIGINT, round_id INT, recorded_at TIMESTAMP, record_id BIGINT"
-_REPORT_COLUMNS = (*ATHLETE_ROUND, "recorded_at", "record_id")
+
+def _stats_of(batch: DataFrame) -> DataFrame:
+    """A micro-batch of ``_stats_by_athlete`` as one row per stat."""
+    return newest_reports(batch.selectExpr("athlete_id", "inline(stats)"))
 
 
 def live_athlete_form(tables: Tables, folder: str, season: Season = SEASON) -> LiveTable:
-    """Stores each athlete's form together with the stats behind it, at most one per round, in a single row."""
-    schema = """athlete_id BIGINT, rounds BIGINT, last_round INT, points_prev DOUBLE, points_mean DOUBLE,
-        stats ARRAY<STRUCT<round_id: INT, recorded_at: TIMESTAMP, record_id: BIGINT, points: DOUBLE>>"""
+    """Stores each athlete's form, worked out anew from their stats in the state whenever a report on them arrives."""
+    schema = "athlete_id BIGINT, rounds BIGINT, last_round INT, points_prev DOUBLE, points_mean DOUBLE"
     form = StoredTable(tables.spark, f"{folder}/form", ["athlete_id"], schema)
 
-    def apply(batch: DataFrame) -> None:
-        stored = form.read(matching=batch.select("athlete_id")).selectExpr("athlete_id", "inline(stats)")
-        stats = newest_reports(stack([stored, batch.select(*_REPORT_COLUMNS, "points")]))
-        aged = stats.selectExpr("*", "row_number() OVER (PARTITION BY athlete_id ORDER BY round_id DESC) AS age")
+    def apply(batch: DataFrame, tag: str) -> None:
+        age = "row_number() OVER (PARTITION BY athlete_id ORDER BY round_id DESC) AS age"
         updated = aggregate(
-            aged,
+            _stats_of(batch).selectExpr("*", age),
             ["athlete_id"],
             "count(*) AS rounds",
             "max(round_id) AS last_round",
             "max(IF(age = 1, points, NULL)) AS points_prev",
             f"avg(IF(age <= {FORM_ROWS}, points, NULL)) AS points_mean",
-            "collect_list(struct(round_id, recorded_at, record_id, points)) AS stats",
         )
-        form.upsert(updated)
+        form.upsert(updated, tag)
 
     played_rounds = tables.stream("round_stats").where(f"round_id < {season.current_round}")
-    return LiveTable(played_rounds, folder, apply, lambda: form.read().drop("stats"))
+    return LiveTable(_stats_by_athlete(played_rounds, "points"), folder, apply, form.read, form.compact)
 
 
 def stream_athlete_form(
@@ -53,29 +77,51 @@ def stream_athlete_form(
     return live_athlete_form(Tables(spark, data_dir), output_dir or scratch_folder(spark, "form"), season).catch_up()
 
 
+def _mean(values: Iterable[float], count: str, mean: str) -> dict[str, float]:
+    known = [value for value in values if not pd.isna(value)]
+    return {count: len(known), mean: math.fsum(known) / len(known) if known else math.nan}
+
+
+def _update_club(key: tuple, reports: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Put newer reports in place of a club and round's stats, and give the means of the stats that now hold."""
+    stats = {stat[0]: tuple(stat) for stat in state.get[0]} if state.exists else {}
+    for frame in reports:
+        for stat in zip(*(frame[column].tolist() for column in frame.columns if column not in _CLUB_PART)):
+            if stat[0] not in stats or stats[stat[0]][:3] < stat[:3]:
+                stats[stat[0]] = stat
+    state.update((list(stats.values()),))
+    *_, played, points, prices = zip(*stats.values())
+    means = _mean(points, "scored", "points_club") | _mean(prices, "priced", "price_open_club")
+    yield pd.DataFrame([dict(zip(_CLUB_PART, key), athletes=len(stats), appearances=sum(played), **means)])
+
+
 def live_club_means(tables: Tables, folder: str) -> LiveTable:
-    """Stores the players' stats, and recomputes from them the clubs and rounds that a micro-batch touches."""
-    stats_schema = f"{_REPORT}, club_id BIGINT, played INT, points DOUBLE, price_open DOUBLE"
-    stats = StoredTable(tables.spark, f"{folder}/stats", [*CLUB_ROUND, "athlete_id"], stats_schema)
-    means_schema = """club_id BIGINT, round_id INT, athletes BIGINT, appearances BIGINT, points_club DOUBLE,
-        price_open_club DOUBLE"""
-    means = StoredTable(tables.spark, f"{folder}/club_means", CLUB_ROUND, means_schema)
-
-    def apply(batch: DataFrame) -> None:
-        reports = newest_reports(batch).join(club_members(tables["athletes"]), "athlete_id")
-        stored = stats.read(matching=batch.select(*ATHLETE_ROUND))
-        touched = stats.upsert(newest_reports(stack([stored, reports.select(stored.columns)])))
-        updated = aggregate(
-            stats.read(matching=touched.select(*CLUB_ROUND)),
+    """Notes on the first run which part of which club each player is in. The state holds each part's stats by round."""
+    members = Snapshot(tables.spark, folder, "members")
+    if members.version() is None:
+        players = club_members(tables["athletes"])
+        sizes = aggregate(players, ["club_id"], f"ceil(count(*) / {_PLAYERS_PER_PART}) AS parts")
+        part = "pmod(xxhash64(athlete_id), parts) AS part"
+        members.replace(look_up(players, sizes, ["club_id"]).selectExpr("athlete_id", "club_id", part))
+    means = StoredTable(tables.spark, f"{folder}/club_means", _CLUB_PART, _CLUB_MEANS)
+
+    def read() -> DataFrame:
+        return aggregate(
+            means.read(),
             CLUB_ROUND,
-            "count(*) AS athletes",
-            "count_if(played = 1) AS appearances",
-            "avg(points) AS points_club",
-            "avg(price_open) AS price_open_club",
+            "sum(athletes) AS athletes",
+            "sum(appearances) AS appearances",
+            "try_divide(sum(scored * points_club), sum(scored)) AS points_club",
+            "try_divide(sum(priced * price_open_club), sum(priced)) AS price_open_club",
         )
-        means.upsert(updated)
 
-    return LiveTable(tables.stream("round_stats"), folder, apply, means.read)
+    stat = ("unix_micros(recorded_at) AS recorded", "record_id", "played <=> 1 AS played", "points", "price_open")
+    reports = tables.stream("round_stats").selectExpr(*ATHLETE_ROUND, *stat)
+    by_part = thinned(reports, ATHLETE_ROUND, ["recorded", "record_id"]).join(members.read(), "athlete_id")
+    updated = by_part.groupBy(_CLUB_PART).applyInPandasWithState(
+        _update_club, _CLUB_MEANS, _CLUB_STATE, "update", GroupStateTimeout.NoTimeout
+    )
+    return LiveTable(updated, folder, means.upsert, read, means.compact)
 
 
 def stream_club_means(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -84,25 +130,21 @@ def stream_club_means(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def live_price_changes(tables: Tables, folder: str) -> LiveTable:
-    """Stores every stat's prices. An athlete's latest round waits there, without a next round, until it can close."""
-    schema = f"{_REPORT}, price_open DOUBLE, next_round INT, price_close DOUBLE, price_change DOUBLE"
+    """Stores the closed rounds. An athlete's latest round waits in the state until a later price lets it close."""
+    schema = """athlete_id BIGINT, round_id INT, next_round INT, price_open DOUBLE, price_close DOUBLE,
+        price_change DOUBLE"""
     prices = StoredTable(tables.spark, f"{folder}/prices", ATHLETE_ROUND, schema)
 
-    def apply(batch: DataFrame) -> None:
-        stored = prices.read(matching=batch.select("athlete_id")).selectExpr(
-            *_REPORT_COLUMNS, "price_open", "struct(next_round, price_close) AS stored_close"
-        )
-        closed = newest_reports(stack([stored, batch.select(*_REPORT_COLUMNS, "price_open")])).selectExpr(
-            "*", f"{following('round_id')} AS next_round", f"{following('price_open')} AS price_close"
+    def apply(batch: DataFrame, tag: str) -> None:
+        next_round, price_close = following("round_id"), following("price_open")
+        paired = _stats_of(batch).selectExpr(
+            *ATHLETE_ROUND, f"{next_round} AS next_round", "price_open", f"{price_close} AS price_close"
         )
-        changed = closed.where("stored_close IS DISTINCT FROM struct(next_round, price_close)").drop("stored_close")
-        prices.upsert(changed.selectExpr("*", f"{rounded('price_close - price_open', 2)} AS price_change"))
+        change = f"{rounded('price_close - price_open', 2)} AS price_change"
+        prices.upsert(paired.where("next_round IS NOT NULL").selectExpr("*", change), tag)
 
-    def read() -> DataFrame:
-        closed = prices.read().where("next_round IS NOT NULL")
-        return closed.select(*ATHLETE_ROUND, "next_round", "price_open", "price_close", "price_change")
-
-    return LiveTable(tables.stream("round_stats"), folder, apply, read)
+    by_athlete = _stats_by_athlete(tables.stream("round_stats"), "price_open")
+    return LiveTable(by_athlete, folder, apply, prices.read, prices.compact)
 
 
 def stream_price_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -110,7 +152,7 @@ def stream_price_changes(spark: SparkSession, data_dir: str, output_dir: str | N
     return live_price_changes(Tables(spark, data_dir), output_dir or scratch_folder(spark, "prices")).catch_up()
 
 
-def _prepare_scoring(tables: Tables, season: Season, model_store: StoredTable, players: StoredTable) -> None:
+def _prepare_scoring(tables: Tables, season: Season, model_store: Snapshot, players: Snapshot) -> None:
     """From one pass over the played rounds, save the model and every player's features but their coming price."""
     played = tables["round_stats"].where(f"round_id < {season.current_round}")
     coming = tables["athletes"].selectExpr("athlete_id", f"{season.current_round} AS round_id")
@@ -120,37 +162,39 @@ def _prepare_scoring(tables: Tables, season: Season, model_store: StoredTable, p
         .selectExpr(*ATHLETE_ROUND, "split", "points", *FEATURES, f"array({earlier_prices}) AS earlier_prices")
         .where("split != 'eval'")
     )
-    if model_store.last_write() is None:
+    if model_store.version() is None:
         train_and_save(rows, season, model_store)
     players.replace(rows.where("split = 'test'").drop("round_id", "split", "points", *FEATURE_GROUPS["price"]))
 
 
 def live_points_scoring(tables: Tables, folder: str, season: Season = SEASON) -> LiveTable:
-    """Saves the model and the players' form on the first run. Spark's state holds each athlete's newest report."""
-    model_store, players = saved_model(tables.spark, folder), StoredTable(tables.spark, f"{folder}/players")
-    if players.last_write() is None:
+    """Saves the model and the players' form on the first run.
+
+    The form is streamed into the state once, beside each athlete's newest report, so a batch has nothing to look up.
+    """
+    model_store, players = saved_model(tables.spark, folder), Snapshot(tables.spark, folder, "players")
+    if players.version() is None:
         _prepare_scoring(tables, season, model_store, players)
     model = PointsModel.from_table(model_store.read())
     schema = "athlete_id BIGINT, record_id BIGINT, status STRING, price_open DOUBLE, predicted_raw DOUBLE"
     predictions = StoredTable(tables.spark, f"{folder}/predictions", ["athlete_id"], schema)
 
-    def apply(batch: DataFrame) -> None:
-        # A join may stop reading early, but the state is committed only once its output has been read to the end.
-        reports = materialize(batch.selectExpr("athlete_id", "report.*"))
+    def apply(batch: DataFrame, tag: str) -> None:
         rows = (
-            reports.join(players.read(), "athlete_id")
+            batch.where("report IS NOT NULL AND form IS NOT NULL")
+            .selectExpr("report.*", "form.*")
             .selectExpr("*", "array_compact(array_append(earlier_prices, price_open)) AS prices")
             .selectExpr("*", "try_divide(reduce(prices, 0D, (a, b) -> a + b), size(prices)) AS price_open_mean")
         )
         scored = model.predict(rows)
-        predictions.upsert(scored.select("athlete_id", "record_id", "status", "price_open", "predicted_raw"))
-
-    newest = aggregate(
-        tables.stream("round_stats").where(f"round_id = {season.current_round}"),
-        ["athlete_id"],
-        "max(struct(recorded_at, record_id, status, price_open)) AS report",
-    )
-    return LiveTable(newest, folder, apply, predictions.read)
+        predictions.upsert(scored.select("athlete_id", "record_id", "status", "price_open", "predicted_raw"), tag)
+
+    coming = tables.stream("round_stats").where(f"round_id = {season.current_round}")
+    reports = coming.selectExpr("athlete_id", "struct(recorded_at, record_id, status, price_open) AS report")
+    forms = tables.spark.readStream.schema(players.read().schema).parquet(players.path)
+    both = stack([reports, forms.selectExpr("athlete_id", "struct(*) AS form")])
+    newest = aggregate(both, ["athlete_id"], "max(report) AS report", "max(form) AS form")
+    return LiveTable(newest, folder, apply, predictions.read, predictions.compact)
 
 
 def stream_points_scoring(

@@ -2,27 +2,31 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dugout.operators.relational import stack
 from dugout.plans.squads import SQUAD_COLUMNS, solve_scenarios
 from dugout.rules import SEASON, Season
-from dugout.sources.scratch import scratch_folder
+from dugout.sources.scratch import materialize, scratch_folder
 from dugout.sources.storage import StoredTable
-from dugout.sources.tables import Tables
-from dugout.streaming.live import LiveTable
+from dugout.sources.tables import SCHEMAS, Tables, small_table
+from dugout.streaming.live import LiveTable, first_arrivals
 
 _ANSWERS = """scenario_id BIGINT, requested_at TIMESTAMP, status STRING, total_value DOUBLE,
     starter_ids ARRAY<BIGINT>, total_cost DOUBLE"""
 
 
 def live_scenario_answers(tables: Tables, folder: str, season: Season = SEASON) -> LiveTable:
-    """Solves only the requests that have no stored answer, and shortlists only the pools that those name."""
+    """Solves only the requests that arrive for the first time, and shortlists only the pools that those name."""
     answers = StoredTable(tables.spark, f"{folder}/answers", ["scenario_id"], _ANSWERS)
 
-    def apply(batch: DataFrame) -> None:
-        unanswered = batch.join(answers.read(matching=batch.select("scenario_id")), "scenario_id", "left_anti")
-        solved = solve_scenarios(tables["candidates"], unanswered, season.current_round)
-        answers.upsert(solved.selectExpr("scenario_id", "requested_at", "status", *SQUAD_COLUMNS))
+    def apply(batch: DataFrame, tag: str) -> None:
+        # A stateful stream's own session has no adaptive execution. Stacked under an empty table, the batch leaves it.
+        asked = stack([small_table(tables.spark, [], SCHEMAS["scenarios"]), materialize(batch)])
+        candidates = tables["candidates"].join(asked.select("pool_id").distinct(), "pool_id", "left_semi")
+        solved = solve_scenarios(candidates, asked, season.current_round)
+        answers.upsert_once(solved.selectExpr("scenario_id", "requested_at", "status", *SQUAD_COLUMNS), tag)
 
-    return LiveTable(tables.stream("scenarios"), folder, apply, answers.read)
+    arrivals = first_arrivals(tables.stream("scenarios"), "scenario_id")
+    return LiveTable(arrivals, folder, apply, answers.read, answers.compact)
 
 
 def stream_scenario_answers(

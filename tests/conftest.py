@@ -26,13 +26,20 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def small_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def samples():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables sf0.001 and sf0.01", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def medium_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def small_dir(samples):
+    return f"{samples}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def medium_dir(samples):
+    return f"{samples}/sf0.01"
 
 
 @pytest.fixture(scope="session")

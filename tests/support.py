@@ -123,6 +123,11 @@ def values(result, *columns: str) -> list:
     return rows if len(columns) > 1 else [value for (value,) in rows]
 
 
+def stored(spark, output_dir: str, name: str):
+    """A job's output as any Parquet reader sees it, without the column that names the round of the snapshot."""
+    return spark.read.parquet(f"{output_dir}/{name}").drop("as_of_round")
+
+
 def plan_of(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 

@@ -1,17 +1,19 @@
 """The season replays and the weekly run against plain fits and searches."""
 
+from decimal import Decimal
 from pathlib import Path
 
+import pandas as pd
 import pytest
 
 from dugout.plans import backtests
 from dugout.plans.features_sql import FEATURED, FIXTURES
 from dugout.plans.feeds_sql import BUILD_FEATURE_TABLE, MARKET_ROSTER, PAYLOAD_QUARANTINE
-from dugout.plans.weekly import WeeklyRun, payloads_to_squads
+from dugout.plans.weekly import USUAL_CHOICES, WeeklyRun, forecast_squads, payloads_to_squads, weekly_team_sheets
 from dugout.rules import POSITIONS
-from dugout.sources.storage import snapshot
+from dugout.sources.snapshots import Snapshot
 from tests import plain
-from tests.support import assert_same, duck, duck_frame
+from tests.support import assert_same, duck, duck_frame, stored, values
 
 
 def encoded(players):
@@ -89,7 +91,7 @@ def predict(players, last_train_round, round_id, price_mean):
     train = fielded[(fielded.played == 1) & fielded.round_id.between(2, last_train_round)]
     points = plain.tenth(plain.fit(train)(coming))
     close = coming.price_open + plain.price_line(players, last_train_round)(points - coming.mpv_open)
-    return coming.assign(predicted=points, appreciation=close - coming[price_mean])
+    return coming.assign(predicted=points, price_close=close, appreciation=close - coming[price_mean])
 
 
 def test_forecast_strategy_backtest(spark, rough_dir, stats):
@@ -105,30 +107,94 @@ def test_forecast_strategy_backtest(spark, rough_dir, stats):
     assert_same(backtests.forecast_strategy_backtest(spark, rough_dir), expected)
 
 
-def test_weekly_run(spark, rough_dir, output_dir):
+def pool_of(coming, league, cost_column):
+    """A league's likely starters, with their predicted points, and with ``cost_column`` as the price."""
+    pool = coming[(coming.league_id == league) & (coming.status == "Provável")]
+    return pool.assign(points=pool.predicted, price_open=pool[cost_column])
+
+
+def recommended(pool, objective, budget=13700):
+    squad, starters = choose(pool, objective, 1000, budget)
+    if len(starters):
+        squad["bench_ids"] = plain.bench_of(plain.offers_of(pool, objective), squad["starter_ids"])
+        squad["total_cost"], squad["total_points"] = starters.price_open.sum(), starters.predicted.sum()
+        squad["total_appreciation"] = starters.appreciation.round(3).sum()
+    return squad
+
+
+def sheet(coming, league, objective, cost_column, budget=13700):
+    def shown(number):
+        return "" if pd.isna(number) else round(Decimal(f"{number:.6f}"), 2) + 0
+
+    pool, rows = pool_of(coming, league, cost_column), []
+    squad = recommended(pool, objective, budget)
+    for role in ("starter", "bench") if squad["status"] == "ok" else ():
+        chosen = pool[pool.athlete_id.isin(squad[f"{role}_ids"])].sort_values(["position", "athlete_id"])
+        for _, athlete in chosen.iterrows():
+            price, points, gain = map(shown, athlete[["price_open", "points", "appreciation"]])
+            line = f"- {athlete.nickname or ''} ({athlete.club or ''}) – C${price} - {points} pontos (C${gain})"
+            row = {"role": role, "value": round(athlete[objective], 3), "cost": athlete.price_open, "line": line}
+            rows.append({**athlete[["position", "athlete_id", "nickname", "club"]], **row})
+    if rows:
+        value, cost = sum(row["value"] for row in rows[:11]), squad["total_cost"]
+        rows.append({"role": "total", "value": value, "cost": cost, "line": f"# TOTAL: C${shown(cost)}"})
+    key = {"league_id": league, "objective": objective, "cost_column": cost_column}
+    return [{**key, "line_no": number, **row} for number, row in enumerate(rows, 1)]
+
+
+@pytest.fixture(scope="module")
+def from_feeds(rough_dir):
+    """The coming round's players with their predictions, null without a match, and all leagues."""
     players = encoded(duck_frame(rough_dir, f"FROM ({BUILD_FEATURE_TABLE}) WHERE athlete_id IS NOT NULL"))
-    coming = predict(players, 9, 12, "price_mean")
-    expected = []
-    for league in set(duck_frame(rough_dir, MARKET_ROSTER).league_id):
-        pool = coming[(coming.league_id == league) & (coming.status == "Provável")]
-        squad, starters = choose(pool, "appreciation", 1000)
-        if len(starters):
-            squad["bench_ids"] = plain.bench_of(plain.offers_of(pool, "appreciation"), squad["starter_ids"])
-            squad["total_cost"], squad["total_points"] = starters.price_open.sum(), starters.predicted.sum()
-            squad["total_appreciation"] = starters.appreciation.round(3).sum()
-        expected.append({"league_id": league, **squad})
+    idle = players[(players.round_id == 12) & players.is_home.isna()]
+    coming = pd.concat([predict(players, 9, 12, "price_mean"), idle])
+    return coming, set(duck_frame(rough_dir, MARKET_ROSTER).league_id)
+
+
+def test_weekly_run_and_team_sheets(spark, rough_dir, output_dir, from_feeds):
+    coming, leagues = from_feeds
+    expected = [{"league_id": n, **recommended(pool_of(coming, n, "price_open"), "appreciation")} for n in leagues]
     assert_same(payloads_to_squads(spark, rough_dir, output_dir), expected)
     rejected = duck(rough_dir, f"SELECT * EXCLUDE (recovered) FROM ({PAYLOAD_QUARANTINE})")
-    assert_same(snapshot(spark, f"{output_dir}/rejected", 12).read(), rejected)
+    assert_same(stored(spark, output_dir, "rejected"), rejected)
+
+    by_points = payloads_to_squads(spark, rough_dir, output_dir, objective="points", cost_column="price_close")
+    expected = [{"league_id": n, **recommended(pool_of(coming, n, "price_close"), "points")} for n in leagues]
+    assert_same(by_points, expected)
+
+    assert weekly_team_sheets(spark, rough_dir, output_dir, budget=1, resume=True).isEmpty()
+    sheets = {(league, *choice): sheet(coming, league, *choice) for league in leagues for choice in USUAL_CHOICES}
+    lines = [line for own in sheets.values() for line in own]
+    assert_same(weekly_team_sheets(spark, rough_dir, output_dir), lines)
+    assert_same(stored(spark, output_dir, "team_sheets"), lines)
+    infeasible = values(stored(spark, output_dir, "infeasible"), "league_id", "objective", "cost_column")
+    assert infeasible == sorted(squad for squad, own in sheets.items() if not own)
+    with pytest.raises(ValueError, match="points_mean"):
+        weekly_team_sheets(spark, rough_dir, output_dir, choices=[("nickname", "price_open")], resume=True)
+
+
+@pytest.mark.parametrize("objective", ["appreciation", "points"])
+def test_forecast_squads(spark, rough_dir, stats, output_dir, objective):
+    players = stats[stats.position != "Técnico"]
+    coming, leagues = predict(players, 9, 12, "price_mean"), set(players.league_id)
+    expected = [{"league_id": n, **recommended(pool_of(coming, n, "price_open"), objective, 6000)} for n in leagues]
+    assert {row["status"] for row in expected} == {"ok", "infeasible"}
+    assert any(row.get("bench_ids") for row in expected)
+    assert_same(forecast_squads(spark, rough_dir, output_dir, budget=60, objective=objective), expected)
+    lines = [line for league in leagues for line in sheet(coming, league, objective, "price_open", 6000)]
+    assert_same(stored(spark, output_dir, "squad_sheets"), lines)
 
 
 def test_weekly_run_resumes_after_a_stop_and_follows_its_settings(spark, small_dir, output_dir, monkeypatch):
+    versions = {name: set() for name in ("features", "forecast", "league_squads")}
+
     def writes():
-        tables = (snapshot(spark, f"{output_dir}/{name}", 12) for name in ("features", "forecast", "league_squads"))
-        return [len(list(table.writes())) for table in tables]
+        for name, seen in versions.items():
+            seen.add(Snapshot(spark, output_dir, name, 12).version())
+        return [len(seen - {None}) for seen in versions.values()]
 
-    def stop_half_way(_, tag):
-        folder = Path(output_dir, "forecast", "as_of_round=12", f"000000001-full-{tag}")
+    def stop_half_way(*_):
+        folder = Path(output_dir, "forecast", "as_of_round=12")
         folder.mkdir(parents=True)
         # A made-up, cut-off file, as a stopped write would leave.
         (folder / "part-0.parquet").write_text("PAR1")
@@ -139,7 +205,8 @@ def test_weekly_run_resumes_after_a_stop_and_follows_its_settings(spark, small_d
         payloads_to_squads(spark, small_dir, output_dir)
     assert writes() == [1, 0, 0]
 
-    resumed = payloads_to_squads(spark, small_dir, output_dir)
+    resumed = payloads_to_squads(spark, small_dir, output_dir).toArrow()
+    assert writes() == [1, 1, 1]
     assert_same(payloads_to_squads(spark, small_dir, output_dir), resumed)
     assert writes() == [1, 1, 1]
 

@@ -75,7 +75,7 @@ def test_play_probability_ignores_the_rounds_own_outcome(spark, tables):
     assert values(scouting.play_probability(spark, tables(round_stats=earlier + outcomes)), "probability") == [0.5] * 2
 
 
-def assert_near_enough(found, seekers, options, stretch):
+def assert_nearest(found, seekers, options):
     found = dict(list(found.toPandas().sort_values("place").groupby("athlete_id")))
     by_cell = dict(list(options.groupby("cell")))
     for seeker in seekers.itertuples():
@@ -89,18 +89,18 @@ def assert_near_enough(found, seekers, options, stretch):
         assert own.similar_id.is_unique
         assert list(own.distance) == pytest.approx(list(distances[own.similar_id]), abs=1e-9)
         assert own.distance.is_monotonic_increasing
-        assert (own.distance <= stretch * best + 1e-9).all()
+        assert list(own.distance) == pytest.approx(list(best), abs=1e-9)
     assert not found
 
 
-def test_similar_cheaper_athletes_are_exact_in_ordinary_leagues(spark, rough_dir, profiles):
+def test_similar_cheaper_athletes_are_the_nearest(spark, rough_dir, profiles):
     priced = profiles[profiles.position != "Técnico"].dropna(subset=["position", "price"])
     priced = priced.assign(cell=priced.league_id.astype(str) + priced.position)
     likely = priced.status == "Provável"
-    assert_near_enough(scouting.similar_cheaper_athletes(spark, rough_dir), priced[~likely], priced[likely], 1)
+    assert_nearest(scouting.similar_cheaper_athletes(spark, rough_dir), priced[~likely], priced[likely])
 
 
-def test_a_crowded_cell_is_split_and_stays_within_the_stretch(spark, profiles):
+def test_a_crowded_cell_is_split_and_still_searched_exactly(spark, profiles):
     athletes = profiles.dropna(subset=["price"]).reset_index(drop=True)
     athletes["cell"] = np.where(athletes.index < 30, "quiet", "crowded")
     # A third of the athletes share one profile, which no split can part.
@@ -108,9 +108,9 @@ def test_a_crowded_cell_is_split_and_stays_within_the_stretch(spark, profiles):
     likely = athletes.status == "Provável"
     seekers, options = (athletes[side][["athlete_id", "cell", "price", "profile"]] for side in (~likely, likely))
     found = nearest_affordable(
-        *(spark.createDataFrame(side, SEARCHED) for side in (seekers, options)), 20, 3, 1.2, leaf_size=60
+        *(spark.createDataFrame(side, SEARCHED) for side in (seekers, options)), 20, 3, leaf_size=60
     )
-    assert_near_enough(found, seekers, options, 1.2)
+    assert_nearest(found, seekers, options)
 
 
 def assert_settled(grouped, by):
@@ -131,11 +131,17 @@ def test_style_clusters_are_settled(spark, rough_dir, profiles):
     assert_settled(grouped, "position")
 
 
-def test_styles_settle_from_poor_seeds_and_with_few_profiles(spark):
+def test_styles_settle_also_with_few_profiles(spark):
     spread = [(0, point) for point in np.random.default_rng(2).normal(size=(300, 2)).tolist()]
     rows = [*spread, *[(1, [1.0, 1.0])] * 5, (1, [2.0, 0.0]), (2, [0.0, 0.0])]
     profiles = spark.createDataFrame(rows, "slot INT, profile ARRAY<DOUBLE>")
-    assert_settled(styles.with_styles(profiles, 2, 4, 0.02, seed_profiles=4).toPandas(), "slot")
+    assert_settled(styles.with_styles(profiles, 2, 4, 0.02).toPandas(), "slot")
+
+
+def test_one_unusual_profile_among_very_many_gets_a_style(spark):
+    profile = "array(IF(id = 31416, 1e9D, id % 3 * 1000 + id / 1e5D)) AS profile"
+    styled = styles.with_styles(spark.range(100_000).selectExpr("0 AS slot", profile), 1, 4, 0.02)
+    assert values(styled.groupBy("style").count(), "count") == [1, 33_333, 33_333, 33_333]
 
 
 def test_a_style_that_loses_its_members_starts_again(spark, monkeypatch):

@@ -7,7 +7,6 @@ from random import Random
 from dugout.plans import feeds
 from dugout.rules import Season
 from dugout.sources import payloads
-from dugout.sources.storage import StoredTable
 from dugout.sources.tables import Tables
 from tests.support import assert_same, at, history_round, listing, market_body, payload, values
 
@@ -27,6 +26,9 @@ def test_every_payload_is_accepted_or_rejected_for_the_first_reason(spark, table
         '{"rodadas": []} trailing': "not_an_object",
         '{"rodadas": []}]': "not_an_object",
         '{"rodadas": []}, {"rodadas": []}': "not_an_object",
+        '{"rodadas":[]},null]} junk': "not_an_object",
+        '{"rodadas":[]},{"seal":1}]} junk': "not_an_object",
+        '{}],"sealed":[{},{"rodadas":[]}': "not_an_object",
         "{}": "missing_list",
         '{"rodadas": null}': "missing_list",
         '{"rodadas": "[]"}': "missing_list",
@@ -34,13 +36,15 @@ def test_every_payload_is_accepted_or_rejected_for_the_first_reason(spark, table
         '{"Rodadas": []}': "missing_list",
         ' {"rod\\u0061das" :\n[]} ': None,
         '{"rodadas": [1, null]}': None,
+        '{"x": 1, "x": 2, "seal": [], "corrupt": 1, "rodadas": [1]}': None,
     }
     rows = [payload(text, payload_id=number, athlete_id=number) for number, text in enumerate(reasons)]
     data_dir = tables(history_payloads=rows * 2)
     feeds.payload_quarantine(spark, data_dir, output_dir)
     rejected = values(feeds.payload_quarantine(spark, data_dir, output_dir), "payload_id", "payload", "reason")
     assert rejected == [(number, *row) for number, row in enumerate(reasons.items()) if row[1]]
-    accepted = values(StoredTable(spark, f"{output_dir}/accepted/history").read(), "payload")
+    assert values(spark.read.parquet(f"{output_dir}/quarantine"), "payload_id", "payload", "reason") == rejected
+    accepted = values(spark.read.parquet(f"{output_dir}/accepted/history"), "payload")
     assert accepted == sorted(text for text, reason in reasons.items() if reason is None)
 
 
@@ -180,3 +184,32 @@ def test_history_bridges_gaps_and_survives_wrong_types(spark, tables):
     ]
     earlier = feeds.athlete_history(spark, data_dir, Season.going_into(2))
     assert values(earlier, "athlete_id", "round_id", "price_open") == [(1, 1, 10.0), (1, 2, 11.5), (2, 2, None)]
+
+
+def test_repeated_keys_escaped_keys_and_numbers_in_any_spelling(spark, tables):
+    history = r"""{"x": 1, "x": 2, "rodadas": [
+        {"rodada": 1, "preco": 5, "status\u005Fpr\u0065": 7, "pontos": {"num": 1e100}},
+        {"rodada": 0.2e1, "st\u0061tus_pre": "7"}]}"""
+    data_dir = tables(
+        market_payloads=[payload(market_body([listing(12345678.0)]))],
+        history_payloads=[payload(history, athlete_id=12345678)],
+    )
+    rounds = values(feeds.athlete_history(spark, data_dir), "round_id", "status", "points")
+    assert rounds == [(1, None, 1e100), (2, "7", None), (12, "Provável", None)]
+
+
+def test_unknown_codes_get_columns_that_go_with_them(spark, tables, output_dir):
+    def extras(table):
+        return table.where("round_id = 1").select([name for name in table.columns if "extra" in name]).first().asDict()
+
+    def stored_after(hours, scouts):
+        landed = payload({"rodadas": [history_round(1, 0, 5, scouts=scouts)]}, hours)
+        result = feeds.feed_unknown_scouts(spark, tables(history_payloads=[landed]), output_dir)
+        assert result.count() == 2 * len(scouts)
+        return extras(spark.read.parquet(f"{output_dir}/features"))
+
+    data_dir = tables(market_payloads=[payload(market_body([listing(1)]))])
+    expected = {"extra_zz": 3, "extra_zz_mean": None, "extra_zz_club": 3}
+    assert stored_after(1, {"ZZ": 3}) == expected
+    assert extras(feeds.build_feature_table(spark, data_dir, extra_codes=["ZZ"])) == expected
+    assert stored_after(2, {}) == {}

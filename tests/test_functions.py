@@ -2,7 +2,8 @@
 
 import pytest
 
-from dugout.functions.numbers import fixed_point, rounded, tenth, threshold
+from dugout.functions.json_values import whole_number
+from dugout.functions.numbers import fixed_point, number, rounded, tenth, threshold
 from dugout.functions.positions import formation_numbers, quotas
 from dugout.sources.tables import small_table
 
@@ -12,9 +13,15 @@ CASES = {
         "STRING",
         {"-": 0.0, " -2.5 ": -2.5, "1e2": 100.0, **dict.fromkeys(["3,5", "", "NaN", "3d", "1e999", "--", None])},
     ),
+    "number": (number("x"), "STRING", {"1e100": 1e100, "-1.5E+308": -1.5e308, "1e-400": 0.0, "-1e309": None}),
+    "whole number": (
+        whole_number("x"),
+        "STRING",
+        {"7.0": 7, "1.2345678E7": 12345678, f"{2**63 - 1}": 2**63 - 1, **dict.fromkeys(["7.5", "1e19", "7d", None])},
+    ),
     "tenth": (tenth("x"), "DOUBLE", {0.25: 0.2, 0.35: 0.4, 0.8500000000000001: 0.8, -0.04: 0.0, None: None}),
     "rounded": (rounded("x", 2), "DOUBLE", {1.005: 1.01, -0.125: -0.13, -0.001: 0.0, 1e20: 1e20, None: None}),
-    "fixed point": (fixed_point("x"), "DOUBLE", {0.29: 29, 1.005: 101, -1.15: -115, 1e300: 10**13, None: None}),
+    "fixed point": (fixed_point("x"), "DOUBLE", {0.29: 29, 1.005: 101, -1.15: -115, 5e11: 5 * 10**13, None: None}),
     "quotas": (
         quotas(formation_numbers("x")),
         "STRING",

@@ -7,8 +7,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from dugout.functions.numbers import LARGEST_AMOUNT
 from dugout.operators import knapsack
-from dugout.operators.knapsack import NOBODY, Shortlists, best_squads, frontiers, ranked_squads
+from dugout.operators.knapsack import Search
 from dugout.rules import POSITIONS
 from tests import plain
 
@@ -16,7 +17,7 @@ from tests import plain
 @st.composite
 def problems(draw):
     """A small pool with many ties, free athletes and negative values, its quotas and some budgets."""
-    largest = draw(st.sampled_from([2, 8, 1000, 10**13]))
+    largest = draw(st.sampled_from([2, 8, 1000, 10**13, LARGEST_AMOUNT]))
     offer = st.tuples(st.sampled_from(POSITIONS[:3]), st.integers(0, largest), st.integers(-largest, largest))
     offers = [(athlete, *rest) for athlete, rest in enumerate(draw(st.lists(offer, min_size=1, max_size=15)))]
     quotas = (1, draw(st.integers(0, 3)), draw(st.integers(0, 2)), 0, 0)
@@ -26,33 +27,24 @@ def problems(draw):
 BATCHES = st.lists(problems(), min_size=1, max_size=4)
 
 
-def shortlists_of(batch) -> tuple[Shortlists, np.ndarray]:
-    """Several problems as the search takes them, and each athlete's id."""
-    rows = [
-        (athlete, pool, POSITIONS.index(position), cost, value)
-        for pool, (offers, _, _) in enumerate(batch)
-        for athlete, position, cost, value in offers
-    ]
-    ids, *columns = np.array(rows).T
-    return Shortlists(*columns, np.array([quotas for _, quotas, _ in batch])), ids
+def search_in(offers) -> Search:
+    """The search among offers whose ids count up from 0."""
+    rows = [(POSITIONS.index(position), cost, value) for _, position, cost, value in offers]
+    return Search(*np.array(rows).T, len(POSITIONS))
 
 
 def answers(batch, **tolerance) -> list[dict]:
-    lists, ids = shortlists_of(batch)
-    pools, budgets = np.array([(pool, budget) for pool, (_, _, asked) in enumerate(batch) for budget in asked]).T
-    found = [{} for _ in batch]
-    for requests, squads in best_squads(lists, pools, budgets, **tolerance):
-        for request, squad in zip(requests, squads):
-            found[pools[request]][budgets[request]] = ids[squad[squad != NOBODY]].tolist()
+    found = []
+    for offers, quotas, budgets in batch:
+        search, requests = search_in(offers), [(quotas, budget) for budget in budgets]
+        squads = search.near_best(requests, **tolerance) if tolerance else search.best(requests)
+        found.append({budget: squad.tolist() for budget, squad in zip(budgets, squads) if squad is not None})
     return found
 
 
-def numbered(results, ids, pools) -> list[dict]:
-    found = [{} for _ in range(pools)]
-    for turn in results:
-        for pool, number, squad in zip(*turn):
-            found[pool][number] = ids[squad[squad != NOBODY]].tolist()
-    return found
+def value_follows_price(athletes: int, prices: int) -> list[tuple]:
+    drawn = np.random.default_rng(0).integers(100, 100 + prices, athletes).tolist()
+    return [(athlete, POSITIONS[athlete % 5], price, (price + 1) // 2) for athlete, price in enumerate(drawn)]
 
 
 @settings(max_examples=400, deadline=None, database=None)
@@ -79,26 +71,23 @@ def test_tolerant_search_keeps_its_promise(batch):
 @settings(max_examples=200, deadline=None, database=None)
 @given(BATCHES, st.integers(1, 5))
 def test_ranked_squads_are_the_first_affordable_ones(batch, places):
-    lists, ids = shortlists_of(batch)
-    found = numbered(ranked_squads(lists, np.array([budgets[-1] for _, _, budgets in batch]), places), ids, len(batch))
-    for (offers, quotas, budgets), ranked in zip(batch, found):
+    for offers, quotas, budgets in batch:
         affordable = [squad[2] for squad in plain.all_squads(offers, quotas) if squad[1] <= budgets[-1]]
-        assert ranked == dict(enumerate(affordable[:places], 1))
+        assert search_in(offers).ranked(quotas, budgets[-1], places) == affordable[:places]
 
 
 @settings(max_examples=200, deadline=None, database=None)
 @given(BATCHES)
 def test_frontiers_hold_every_improvement(batch):
-    lists, ids = shortlists_of(batch)
-    for (offers, quotas, _), steps in zip(batch, numbered(frontiers(lists), ids, len(batch))):
-        assert steps == {step: squad[2] for step, squad in enumerate(plain.frontier(offers, quotas), 1)}
+    for offers, quotas, _ in batch:
+        steps = [squad.tolist() for squad in search_in(offers).frontier(quotas)]
+        assert steps == [squad[2] for squad in plain.frontier(offers, quotas)]
 
 
 @pytest.mark.parametrize("in_small_turns", [False, True])
 def test_full_size_pools_whose_value_follows_price_more_or_less(monkeypatch, in_small_turns):
     if in_small_turns:
-        monkeypatch.setattr(knapsack, "_GRID_CELLS", 1000)
-        monkeypatch.setattr(knapsack, "_OPEN_STATES", 10)
+        monkeypatch.setattr(knapsack, "_PAIRS_AT_ONCE", 50)
     random, batch = np.random.default_rng(4), []
     for noise, step in product((0, 1, 30, 500), (1, 10, 100)):
         prices = random.integers(10, 250, 40) * 10
@@ -123,3 +112,38 @@ def test_value_equal_to_price_spends_the_budget_exactly():
     offers = [(athlete, POSITIONS[athlete % 5], price, price) for athlete, price in enumerate(prices)]
     (squad,) = answers([(offers, plain.FOUR_THREE_THREE, [13700])])[0].values()
     assert sum(prices[athlete] for athlete in squad) == 13700
+
+
+def test_formations_that_share_frontiers_settle_countless_ties_exactly():
+    # The first 70 athletes are worthless, so that no tie is settled by the bits kept for the first few.
+    offers = [(n, position, price, value * (n >= 70)) for n, position, price, value in value_follows_price(220, 40)]
+    formations = [plain.FOUR_THREE_THREE, (1, 3, 0, 5, 2), (1, 2, 2, 5, 1)]
+    steps = {quotas: plain.frontier(offers, quotas) for quotas in formations}
+    requests = list(product(formations, range(1150, 1550, 7)))
+    found = [squad.tolist() for squad in search_in(offers).best(requests)]
+    assert found == [plain.best_of(steps[quotas], budget)[2] for quotas, budget in requests]
+
+
+def test_a_pool_of_6000_whose_value_follows_price():
+    search, request = search_in(value_follows_price(6000, 2400)), (plain.FOUR_THREE_THREE, 13700)
+    (best,), (near,) = search.best([request]), search.near_best([request], 25, 0.02)
+    # Only an odd price is rounded up, and eleven odd prices cannot add up to the even budget.
+    assert (search.cost[best].sum(), search.value[best].sum()) == (13699, 6855)
+    assert search.cost[near].sum() <= 13700 and search.value[near].sum() >= 0.98 * 6855
+
+
+def test_a_near_best_answer_does_not_depend_on_other_requests():
+    offers = value_follows_price(300, 2400)
+    requests = [(plain.FOUR_THREE_THREE, budget) for budget in range(3000, 3000 + 64 * 250, 250)]
+
+    def answered(asked):
+        return [squad.tolist() for squad in search_in(offers).near_best(asked, 25, 0.02)]
+
+    together = answered([*requests, ((1, 3, 2, 9, 9), 20000)])
+    assert all(answered(requests[:count]) == together[:count] for count in (1, 63, 64))
+
+
+def test_the_largest_amounts_in_the_largest_lines_stay_exact():
+    offers = [(n, "Meia", LARGEST_AMOUNT - n, LARGEST_AMOUNT - 2 * n) for n in range(41)]
+    all_but_the_third = sum(cost for athlete, _, cost, _ in offers if athlete != 2)
+    assert answers([(offers, (0, 0, 0, 40, 0), [all_but_the_third])]) == [{all_but_the_third: [0, 1, *range(3, 41)]}]

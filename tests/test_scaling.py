@@ -6,12 +6,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from dugout.operators.ranking import top_per_key
 from dugout.operators.relational import aggregate, look_up
 from dugout.operators.shortlist import pack, shortlist
 from dugout.operators.stats import latest_stats
-from dugout.operators.styles import SEED_PROFILES
-from dugout.plans import features, squads
+from dugout.plans import features, feeds, squads
 from dugout.sources.scratch import scratch_folder
 from tests.support import plan_of, values
 
@@ -66,9 +64,11 @@ def test_a_large_pool_shrinks_to_a_short_list_at_any_depth(spark, depth):
     assert depth <= size <= 25 * depth
 
 
-def test_a_draw_of_seed_profiles_is_limited_on_the_map_side(spark):
-    drawn = top_per_key(spark.range(100_000), ["id % 2", "pmod(hash(id), 4)"], "xxhash64(id)", SEED_PROFILES)
-    assert "Partial" in plan_of(drawn).rpartition("Exchange")[2]
+def test_histories_are_ranked_and_restricted_before_they_are_parsed(spark, small_dir):
+    plan = plan_of(feeds.athlete_history(spark, small_dir))
+    below_the_parse = plan.rpartition("entrou_em_campo")[2]
+    assert "Join" in below_the_parse
+    assert below_the_parse.count("WindowGroupLimit") == plan.count("WindowGroupLimit") > 0
 
 
 def test_scans_read_only_what_is_needed(spark, small_dir):

@@ -6,10 +6,10 @@ from functools import cache
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from dugout.plans import manual_squads, squads
 from dugout.rules import OBJECTIVES, POSITIONS, USUAL_FORMATIONS
-from dugout.sources.storage import snapshot
 from dugout.streaming.requests import stream_scenario_answers
 from tests import plain
 from tests.support import assert_same, at, candidate, duck, duck_frame, scenario, values, write_tables
@@ -80,6 +80,7 @@ def tied_market(tmp_path_factory):
         scenario(
             number,
             pool_id=number % 13,
+            requested_at=at(number),
             formation=random.choice(formations),
             budget=random.choice(budgets),
             objective=random.choice([None, "points", "points", "appreciation", "Points"]),
@@ -102,8 +103,23 @@ def test_best_starters(spark, market):
     assert_same(squads.best_starters(spark, market.data_dir), expected)
 
 
+def test_a_popular_pool_gives_the_same_answers_in_parts(spark, tied_market, monkeypatch):
+    monkeypatch.setattr("dugout.operators.selection._REQUESTS_PER_PROBLEM", 3)
+    assert_same(squads.best_starters(spark, tied_market.data_dir), tied_market.answers())
+
+
+def test_huge_amounts_are_exact_or_refused(spark, tables):
+    sheet = [candidate(9, "Goleiro", 5e11, 1.0), *(candidate(athlete, "Zagueiro", 0.01, 1.0) for athlete in (1, 2, 3))]
+    asked = [scenario(n, formation="3-0-0", budget=most) for n, most in enumerate([2e11, 5e11 + 0.02, 5e11 + 0.03])]
+    result = squads.best_starters(spark, tables(candidates=sheet, scenarios=asked))
+    assert values(result, "scenario_id", "total_cost") == [(0, None), (1, None), (2, 500_000_000_000.03)]
+    with pytest.raises(SparkRuntimeException, match="too large"):
+        squads.candidate_shortlist(spark, tables(candidates=[candidate(8, "Goleiro", 1e15, 1.0)])).collect()
+
+
 def test_streamed_answers_are_the_best_starters(spark, market):
-    assert_same(stream_scenario_answers(spark, market.data_dir).drop("requested_at"), market.answers())
+    times = [{"requested_at": request["requested_at"]} for request in market.scenarios]
+    assert_same(stream_scenario_answers(spark, market.data_dir), [a | b for a, b in zip(market.answers(), times)])
 
 
 def test_near_best_starters_are_legal_and_close(spark, market):
@@ -137,9 +153,9 @@ def test_pick_squads_stores_starters_bench_and_unanswered(spark, market, output_
     assert_same(squads.pick_squads(spark, market.data_dir, output_dir), expected)
 
     squads.pick_squads(spark, market.data_dir, output_dir)
-    assert_same(snapshot(spark, f"{output_dir}/squads", 12).read(), expected)
+    assert_same(spark.read.parquet(f"{output_dir}/squads").drop("as_of_round"), expected)
     unanswered = sorted((row["scenario_id"], row["status"]) for row in market.answers() if row["status"] != "ok")
-    assert values(snapshot(spark, f"{output_dir}/unanswered", 12).read(), "scenario_id", "status") == unanswered
+    assert values(spark.read.parquet(f"{output_dir}/unanswered"), "scenario_id", "status") == unanswered
 
 
 def test_best_formation(spark, market):

@@ -1,34 +1,34 @@
-"""Stored tables, and the jobs that load them."""
-
-from pathlib import Path
+"""Stored tables and snapshots, and the jobs that load them."""
 
 import pytest
 
 from dugout.plans import features, loads
 from dugout.plans.features_sql import STATS
-from dugout.sources import storage
-from dugout.sources.storage import StoredTable, snapshot
+from dugout.rules import Season
+from dugout.sources.snapshots import Snapshot
+from dugout.sources.storage import StoredTable
 from dugout.sources.tables import Tables, small_table
-from tests.support import assert_same, duck, report, values
+from tests.support import assert_same, duck, report, stored, values
 
 SCHEMA = "id INT, label STRING"
 
 
-def test_upserts_replace_whole_rows_and_are_folded_in_time(spark, output_dir, monkeypatch):
-    monkeypatch.setattr(storage, "_UPSERTS_BEFORE_REWRITE", 2)
+def test_upserts_replace_whole_rows_and_can_be_folded(spark, output_dir):
     table = StoredTable(spark, output_dir, ["id"], SCHEMA)
     assert table.read().isEmpty()
-    for rows in ([(1, "a"), (2, "b")], [(2, None)], [], [(3, "c"), (1, "d")]):
+    for rows in ([(1, "a"), (2, "b")], [(2, None)], []):
         table.upsert(small_table(spark, rows, SCHEMA))
+    table.compact()
+    for label in "de":
+        table.upsert_once(small_table(spark, [(3, "c"), (1, label)], SCHEMA), "last")
     assert values(table.read(), "id", "label") == [(1, "d"), (2, None), (3, "c")]
     assert [write.is_full for write in table.writes()] == [False, True, False, False, False]
     assert values(table.read(matching=small_table(spark, [(1,), (1,)], "id INT")), "label") == ["d"]
 
 
-def test_a_failed_write_leaves_the_table_as_it_was(spark, output_dir):
-    table = StoredTable(spark, output_dir)
-    with pytest.raises(FileNotFoundError):
-        table.read()
+@pytest.mark.parametrize("is_snapshot", [False, True])
+def test_a_failed_write_leaves_the_table_as_it_was(spark, output_dir, is_snapshot):
+    table = Snapshot(spark, output_dir, "ids") if is_snapshot else StoredTable(spark, output_dir, ["id"], "id BIGINT")
     table.replace(spark.range(3))
     with pytest.raises(Exception, match="stopped"):
         table.replace(spark.range(8).where("id < 7 OR raise_error('stopped') IS NULL"))
@@ -37,6 +37,17 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, output_dir):
     assert table.read().isEmpty()
 
 
+def test_a_snapshot_is_finished_only_with_its_marker_and_tag(spark, output_dir):
+    snapshot = Snapshot(spark, output_dir, "ids", as_of_round=3)
+    spark.range(5).write.parquet(snapshot.path)
+    with pytest.raises(FileNotFoundError):
+        snapshot.read()
+    snapshot.replace(spark.range(2), tag="these settings")
+    assert snapshot.version("these settings") == snapshot.version() != snapshot.version("other settings")
+    assert values(stored(spark, output_dir, "ids"), "id") == [0, 1]
+    assert spark.read.parquet(f"{output_dir}/_versions/ids/{snapshot.version()}/replaced").count() == 5
+
+
 def test_loading_resumes_with_the_first_unfinished_delivery(spark, tables, output_dir):
     first = [report(1, 1, hours=5, points=1.0), report(2, 1, hours=5, points=2.0)]
     loads.round_stats_upsert(spark, tables(round_stats=first), output_dir)
@@ -46,17 +57,47 @@ def test_loading_resumes_with_the_first_unfinished_delivery(spark, tables, outpu
     assert values(loads.round_stats_upsert(spark, data_dir, output_dir), "athlete_id", "round_id", "points") == expected
 
     table = loads.stats_table(spark, output_dir)
-    assert [write.tag for write in table.writes()] == ["week2", "week1"]
+    assert [write.tag.partition("_")[0] for write in table.writes()] == ["week2", "week1"]
     loads.merge_delivery(table, Tables(spark, data_dir)["round_stats"].where("load_week = 2"), [1, 2])
     assert spark.read.parquet(table.last_write().path).isEmpty()
 
 
-def test_restating_a_snapshot_touches_no_other_round(spark, small_dir, output_dir):
-    result = loads.snapshot_backfill(spark, small_dir, output_dir)
-    by_round = {as_of: snapshot(spark, f"{output_dir}/form_snapshots", as_of) for as_of in (10, 11, 12)}
-    assert [len(list(table.writes())) for table in by_round.values()] == [1, 2, 1]
+@pytest.mark.parametrize("is_form", [False, True], ids=["stats", "form"])
+def test_late_files_skipped_weeks_and_stops_leave_the_table_of_a_fresh_run(
+    spark, tables, output_dir, monkeypatch, is_form
+):
+    def run(coming_round, *landed):
+        data_dir = tables(round_stats=list(landed))
+        if is_form:
+            loads.incremental_form_refresh(spark, data_dir, output_dir, Season.going_into(coming_round))
+        else:
+            loads.round_stats_upsert(spark, data_dir, output_dir)
+        columns = ["athlete_id", "round_id", "record_id", "points", *["points_mean", "price_close"] * is_form]
+        table = (loads.form_table if is_form else loads.stats_table)(spark, output_dir)
+        assert_same(table.read().select(columns), duck(data_dir, f"WITH {STATS} FROM stats").select(columns))
+
+    def week(number):
+        return report(1, number, points=float(number), price_open=float(number))
+
+    def stop(*_):
+        raise InterruptedError
+
+    run(10, week(8), week(9))
+    run(12, week(10), week(11))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(StoredTable, "upsert", stop)
+        run(12, report(1, 8, hours=1, points=-9.0), report(2, 8, points=2.0))
+    run(12)
+
+
+def test_restating_a_snapshot_leaves_one_copy_and_touches_no_other_round(spark, small_dir, output_dir):
+    result = loads.snapshot_backfill(spark, small_dir, output_dir).toArrow()
+    by_round = {as_of: Snapshot(spark, output_dir, "form_snapshots", as_of) for as_of in (10, 11, 12)}
+    before = {as_of: snapshot.version() for as_of, snapshot in by_round.items()}
+    loads.write_form_snapshot(Tables(spark, small_dir)["round_stats"], output_dir, 11)
+    assert [snapshot.version() == before[as_of] for as_of, snapshot in by_round.items()] == [True, False, True]
     assert all("as_of_round=11" in path for path in by_round[11].read().inputFiles())
-    assert_same(by_round[11].read(), result.where("as_of_round = 11").drop("as_of_round"))
+    assert_same(spark.read.parquet(f"{output_dir}/form_snapshots"), result)
 
 
 def test_a_refreshed_table_equals_a_rebuild_and_then_stays(spark, small_dir, output_dir):
@@ -67,12 +108,14 @@ def test_a_refreshed_table_equals_a_rebuild_and_then_stays(spark, small_dir, out
     assert_same(loads.form_table(spark, output_dir).read().select(*rebuilt.column_names), rebuilt)
 
 
-def test_awkward_extra_codes_each_get_their_own_columns(spark, tables, output_dir, monkeypatch):
-    monkeypatch.setattr(features, "CODES_PER_TABLE", 4)
-    counts = {"ZZ": 1.0, "zz": 2.0, "z'z.`": 3.0, "": 4.0, "ZZ_MEAN": 5.0}
+def test_many_and_awkward_extra_codes_share_one_table_that_a_rerun_replaces(spark, tables, output_dir):
+    counts = {"ZZ": 1.0, "zz": 2.0, "z'z.`é": 3.0, "": 4.0, "ZZ_MEAN": 5.0, **{f"N{n}": float(n) for n in range(245)}}
     replaced = report(1, 1, hours=-1, scouts={"GONE": 1})
     data_dir = tables(round_stats=[replaced, report(1, 1, scouts=counts), report(1, 12)])
     result = features.extra_scout_features(spark, data_dir, output_dir)
     assert dict(values(result.where("round_id = 12"), "code", "events_mean")) == counts
-    stored = [StoredTable(spark, str(part)).read() for part in sorted(Path(output_dir, "extra_scouts").iterdir())]
-    assert [(part.count(), len(part.columns)) for part in stored] == [(2, 10), (2, 4)]
+    wide = stored(spark, output_dir, "extra_scouts")
+    assert (wide.count(), len(wide.columns)) == (2, 502)
+
+    assert features.extra_scout_features(spark, tables(round_stats=[report(1, 1, hours=1)]), output_dir).isEmpty()
+    assert stored(spark, output_dir, "extra_scouts").columns == ["athlete_id", "round_id"]

@@ -1,17 +1,21 @@
 """Streams end in the same table whatever the order of arrival, and across stops."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from dugout.plans.feeds_sql import PAYLOAD_QUARANTINE
-from dugout.plans.forecasts import forecast_points, saved_model
+from dugout.plans.forecasts import forecast_points
 from dugout.plans.squads import best_starters
 from dugout.sources.storage import StoredTable
 from dugout.sources.tables import SCHEMAS, Tables
 from dugout.streaming import feeds, feeds_sql, reports, reports_sql
-from dugout.streaming.requests import stream_scenario_answers
+from dugout.streaming.requests import live_scenario_answers, stream_scenario_answers
 from tests.support import assert_same, duck, history_round, land, payload, report, shuffled_parts, values
 
+IS_A_MIDFIELDER = "athlete_id IN (SELECT athlete_id FROM athletes WHERE position = 'Meia' AND club_id IS NOT NULL)"
+
 
 @pytest.fixture
 def in_three_deliveries(spark, small_dir, tables, output_dir, monkeypatch):
@@ -73,18 +77,63 @@ def test_scoring_reuses_the_saved_model(spark, in_three_deliveries, small_dir, o
     result = in_three_deliveries(reports.stream_points_scoring, ["round_stats"], arriving="round_id = 12")
     columns = ["athlete_id", "predicted_raw"]
     assert_same(result.select(columns), forecast_points(spark, small_dir).where("split = 'test'").select(columns), 1e-9)
-    assert len(list(saved_model(spark, output_dir).writes())) == 1
+    assert len(list(Path(output_dir, "_versions", "points_model").iterdir())) == 1
 
 
 def test_a_backlog_is_worked_off_in_batches_and_the_table_folded(spark, small_dir, tables, output_dir, monkeypatch):
     monkeypatch.setattr("dugout.sources.tables._BATCH_BYTES_PER_CORE", 1)
-    monkeypatch.setattr("dugout.sources.storage._UPSERTS_BEFORE_REWRITE", 2)
     data_dir = tables()
     for part in shuffled_parts(duck(small_dir, "FROM round_stats"), 4):
         land(data_dir, "round_stats", part)
-    form = reports.stream_athlete_form(spark, data_dir, output_dir)
-    assert_same(form, duck(small_dir, reports_sql.STREAM_ATHLETE_FORM))
-    assert sum(write.is_full for write in StoredTable(spark, f"{output_dir}/form").writes()) == 2
+    live, expected = reports.live_athlete_form(Tables(spark, data_dir), output_dir), reports_sql.STREAM_ATHLETE_FORM
+    assert_same(live.catch_up(), duck(small_dir, expected))
+    assert len({Path(file).parent for file in live.read().inputFiles()}) >= 4
+    live.compact()
+    assert_same(live.read(), duck(small_dir, expected))
+    assert len({Path(file).parent for file in live.read().inputFiles()}) == 1
+
+
+@pytest.mark.parametrize(
+    ("live_table", "table", "key", "kind", "most_rows"),
+    [
+        (feeds.live_histories, "history_payloads", "payload_id", "payload LIKE '%rodadas%]%}'", 1),
+        (feeds.live_market_status, "market_payloads", "payload_id", "payload LIKE '%atleta_id%]%}'", 400),
+        (reports.live_athlete_form, "round_stats", "record_id", "round_id = 5", 1),
+        (reports.live_club_means, "round_stats", "record_id", IS_A_MIDFIELDER, 1),
+        (reports.live_price_changes, "round_stats", "record_id", "round_id = 5", 11),
+        (reports.live_points_scoring, "round_stats", "record_id", f"round_id = 12 AND {IS_A_MIDFIELDER}", 1),
+        (live_scenario_answers, "scenarios", "scenario_id", "true", 1),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_a_batch_of_one_row_neither_reads_nor_rewrites_the_table(
+    spark, small_dir, tables, output_dir, live_table, table, key, kind, most_rows
+):
+    data_dir = tables()
+    for name in SCHEMAS:
+        land(data_dir, name, duck(small_dir, f"FROM {name}"))
+    live = live_table(Tables(spark, data_dir), output_dir)
+    live.catch_up()
+    before = set(Path(output_dir).glob("*/[0-9]*/*.parquet"))
+    # Deliberately corrupt what is stored, so that any attempt to read it fails.
+    for file in before:
+        file.write_bytes(b"unreadable")
+    land(data_dir, table, duck(small_dir, f"SELECT * REPLACE ({2**62} AS {key}) FROM {table} WHERE {kind} LIMIT 1"))
+    live.start(availableNow=True).awaitTermination()
+    written = set(Path(output_dir).glob("*/[0-9]*/*.parquet")) - before
+    assert before
+    assert 1 <= spark.read.schema("unused INT").parquet(*map(str, written)).count() <= most_rows
+
+
+def test_a_large_club_is_kept_in_parts(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(reports, "_PLAYERS_PER_PART", 5)
+    assert_same(reports.stream_club_means(spark, small_dir), duck(small_dir, reports_sql.STREAM_CLUB_MEANS))
+
+
+def test_rounds_outside_the_season_are_followed_too(spark, tables):
+    prices = [(-1, 0, 9.0), (-1, 1, 1.0), (5, 0, 2.0), (700, 1, 4.0), (700, 0, 9.0)]
+    data_dir = tables(round_stats=[report(1, round_id, hours, price_open=price) for round_id, hours, price in prices])
+    assert values(reports.stream_price_changes(spark, data_dir), "round_id", "price_change") == [(-1, 1.0), (5, 2.0)]
 
 
 def test_a_newer_history_removes_the_rounds_it_lacks(spark, tables, output_dir):
