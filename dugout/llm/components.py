@@ -2,24 +2,47 @@
 
 See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Each step is a minimum per node, which map
 tasks pre-aggregate, and a join that Spark can split, so no task needs a whole component or all links of one node.
+Beforehand, tasks replace the links they hold by stars that connect the same nodes, which thins out dense groups and
+leaves fewer steps to take.
 """
 
+from collections.abc import Iterator
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from dugout.operators.relational import aggregate, look_up
 from dugout.sources.scratch import materialize_as_table
 
+_LINKS_PER_TASK = 250_000
+_BATCHES_AT_ONCE = 100
+
+
+def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for links in map(pa.Table.from_batches, batched(batches, _BATCHES_AT_ONCE)):
+        nodes, ends = np.unique([links["a"].to_numpy(), links["b"].to_numpy()], return_inverse=True)
+        roots = np.arange(len(nodes))
+        while (ends[0] != ends[1]).any():
+            np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+            while (roots != roots[roots]).any():
+                roots = roots[roots]
+            ends = roots[ends]
+        yield pa.record_batch({"node": nodes, "other": nodes[roots]}).filter(nodes != nodes[roots])
+
 
 def _stored(edges: DataFrame) -> DataFrame:
     return materialize_as_table(edges.distinct())
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_per_task: int = _LINKS_PER_TASK) -> DataFrame:
     """From links ``(a, b)``, the rows ``(node, root)``, in which root is the smallest node of the component.
 
     Roots themselves have no row. Every step is written to the shared folder, so a lost executor costs one step.
     """
-    edges = _stored(links.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS other"))
+    links = materialize_as_table(links)
+    edges = _stored(links.coalesce(1 + links.count() // links_per_task).mapInArrow(_stars, "node BIGINT, other BIGINT"))
     while True:
         both_ways = edges.union(edges.select("other", "node"))
         nodes = aggregate(both_ways, ["node"], "least(node, min(other)) AS root", "count(*) AS degree")
