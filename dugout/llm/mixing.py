@@ -201,6 +201,8 @@ class SourceMixer:
                     continue
                 low, high = (tilts[at], bracket[1]) if expected < targets[at] else (bracket[0], tilts[at])
                 step = math.log(targets[at] / expected) * expected / hessian if hessian else math.inf
-                tilts[at] = tilts[at] + step if low < tilts[at] + step < high else (low + high) / 2
+                # The last digits of the sums depend on the order in which tasks finish, and must not reach the rates.
+                moved = float(f"{tilts[at] + step:.8g}")
+                tilts[at] = moved if low < moved < high else (low + high) / 2
                 brackets[at] = low, high
         raise RuntimeError(f"the rates did not settle in {_MAX_ITERATIONS} iterations")
