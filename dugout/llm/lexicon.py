@@ -33,6 +33,17 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": words.distinct, "count": words.counts()})
 
 
+def _commonest(totals: DataFrame, size: int) -> pa.Table:
+    """The words from the least count on that leaves at most ``size`` of them, commonest first.
+
+    That count is read off a histogram, because a plain limit would bring ``size`` words from every partition together.
+    """
+    histogram = aggregate(totals, ["count"], "count(*) AS words").orderBy(F.desc("count")).limit(size + 1).toArrow()
+    left_out = histogram["count"].to_numpy()[histogram["words"].to_numpy().cumsum() > size]
+    entries = totals.where(F.col("count") > int(left_out.max(initial=0))).toArrow()
+    return entries.sort_by([("count", "descending"), ("word", "ascending")])
+
+
 def _spelling(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each word's shape, the byte pairs from the space before each word to the one after it, and their offsets."""
     text, offsets = spaced_bytes(words)
@@ -67,8 +78,7 @@ class Lexicon:
         """Count all words in the column ``text``, and list up to ``size`` of those that occur more than once."""
         counted = texts.select("text").mapInArrow(_count_words, "word STRING, count BIGINT")
         totals = materialize_as_table(aggregate(counted, ["word"], "sum(count) AS count"))
-        repeated = totals.where(f"count > 1 AND octet_length(word) <= {_LONGEST_ENTRY}")
-        entries = repeated.orderBy(F.desc("count"), "word").limit(size).toArrow()
+        entries = _commonest(totals.where(f"count > 1 AND octet_length(word) <= {_LONGEST_ENTRY}"), size)
         words, counts = entries["word"].combine_chunks(), entries["count"].to_numpy()
         count_unlisted = partial(_unlisted_counts, listed=share(texts.sparkSession, words))
         by_shape, by_pair = sum_over_tasks(totals, 2 * _BYTE_PAIRS, count_unlisted).reshape(2, _BYTE_PAIRS)
