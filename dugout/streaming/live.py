@@ -1,9 +1,8 @@
 """Running a stream into stored tables, either until it has caught up or for good."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -35,22 +34,14 @@ class LiveTable:
         return self.read()
 
 
-def thinned(stream: DataFrame, keys: Sequence[str], newest_by: Sequence[str] = ()) -> DataFrame:
-    """Keep only the newest row per key among the rows that a task has at hand.
-
-    Stateful operators other than aggregates have no map-side step, and would send every row of a hot key to one task.
-    """
-
-    def thin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = batch.sort_by([(column, "ascending") for column in newest_by]) if newest_by else batch
-            numbered = pa.table(rows.select(keys)).append_column("row", [np.arange(len(rows))])
-            last = numbered.group_by(keys, use_threads=False).aggregate([("row", "max")])
-            yield rows.take(last["row_max"].to_numpy())
-
-    return stream.mapInArrow(thin, stream.schema)
+def _without_local_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
 
 
 def first_arrivals(stream: DataFrame, *keys: str) -> DataFrame:
-    """Each key's row once, however often and late it arrives. Rows with one key must be equal."""
-    return thinned(stream, list(keys)).dropDuplicates(list(keys))
+    """Each key's row once, however often and late it arrives. Rows with one key must be equal.
+
+    A stream's ``dropDuplicates`` has no map-side step, and on its own would send every copy of a row to the same task.
+    """
+    return stream.mapInArrow(_without_local_copies, stream.schema).dropDuplicates(list(keys))

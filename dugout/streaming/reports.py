@@ -1,11 +1,6 @@
 """Following the log of reports, whose corrections and late rows can change any earlier result."""
 
-import math
-from collections.abc import Iterable, Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from dugout.functions.numbers import among, rounded
 from dugout.functions.windows import following, previous
@@ -21,27 +16,31 @@ from dugout.sources.scratch import materialize, scratch_folder
 from dugout.sources.snapshots import Snapshot
 from dugout.sources.storage import StoredTable
 from dugout.sources.tables import Tables
-from dugout.streaming.live import LiveTable, thinned
+from dugout.streaming.live import LiveTable
 
-# A club's state is split into parts of about this many players.
-_PLAYERS_PER_PART = 500
+# One row of state holds a round's stats of this many players of a club. A very large club is seated in several lanes.
+_SEATS, _PLAYERS_PER_LANE = 32, 10_000
 
 _CLUB_PART = [*CLUB_ROUND, "part"]
-_CLUB_STATE = """stats ARRAY<STRUCT<
-    athlete_id: BIGINT, recorded: BIGINT, record_id: BIGINT, played: BOOLEAN, points: DOUBLE, price_open: DOUBLE>>"""
 _CLUB_MEANS = """club_id BIGINT, round_id INT, part BIGINT, athletes BIGINT, appearances BIGINT,
     scored BIGINT, points_club DOUBLE, priced BIGINT, price_open_club DOUBLE"""
 
 
+def _newest_of_each(report: str, slot: str, slots: range) -> str:
+    """SQL aggregate for the greatest ``report`` in each of ``slots``. Its state stays that small whatever arrives."""
+    newest = ", ".join(f"max({report}) FILTER (WHERE {slot} = {number})" for number in slots)
+    return f"array_compact(array({newest}))"
+
+
 def _stats_by_athlete(reports: DataFrame, value: str) -> DataFrame:
     """A stream that gives all ``stats`` of every athlete whom a batch mentions, from one row of state for each.
 
     The state holds the newest report on each round of the season, and any distinct reports on stray rounds outside it.
     """
     report = f"struct(round_id, recorded_at, record_id, {value})"
-    newest = ", ".join(f"max({report}) FILTER (WHERE round_id = {round_id})" for round_id in SEASON_ROUNDS)
+    newest = _newest_of_each(report, "round_id", SEASON_ROUNDS)
     strays = f"collect_set({report}) FILTER (WHERE NOT {among('round_id', SEASON_ROUNDS)})"
-    return aggregate(reports, ["athlete_id"], f"concat(array_compact(array({newest})), {strays}) AS stats")
+    return aggregate(reports, ["athlete_id"], f"concat({newest}, {strays}) AS stats")
 
 
 def _stats_of(batch: DataFrame) -> DataFrame:
@@ -77,34 +76,35 @@ def stream_athlete_form(
     return live_athlete_form(Tables(spark, data_dir), output_dir or scratch_folder(spark, "form"), season).catch_up()
 
 
-def _mean(values: Iterable[float], count: str, mean: str) -> dict[str, float]:
-    known = [value for value in values if not pd.isna(value)]
-    return {count: len(known), mean: math.fsum(known) / len(known) if known else math.nan}
-
-
-def _update_club(key: tuple, reports: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Put newer reports in place of a club and round's stats, and give the means of the stats that now hold."""
-    stats = {stat[0]: tuple(stat) for stat in state.get[0]} if state.exists else {}
-    for frame in reports:
-        for stat in zip(*(frame[column].tolist() for column in frame.columns if column not in _CLUB_PART)):
-            if stat[0] not in stats or stats[stat[0]][:3] < stat[:3]:
-                stats[stat[0]] = stat
-    state.update((list(stats.values()),))
-    *_, played, points, prices = zip(*stats.values())
-    means = _mean(points, "scored", "points_club") | _mean(prices, "priced", "price_open_club")
-    yield pd.DataFrame([dict(zip(_CLUB_PART, key), athletes=len(stats), appearances=sum(played), **means)])
+def _seated(players: DataFrame) -> DataFrame:
+    """Give every player a ``seat`` of their own in some ``part`` of their club."""
+    sizes = aggregate(players, ["club_id"], f"ceil(count(*) / {_PLAYERS_PER_LANE}) AS lanes")
+    laned = look_up(players, sizes, ["club_id"]).selectExpr("*", "pmod(xxhash64(athlete_id), lanes) AS lane")
+    place = "(row_number() OVER (PARTITION BY club_id, lane ORDER BY athlete_id) - 1)"
+    part, seat = f"{place} DIV {_SEATS} * lanes + lane AS part", f"{place} % {_SEATS} AS seat"
+    return laned.selectExpr("athlete_id", "club_id", part, seat)
 
 
 def live_club_means(tables: Tables, folder: str) -> LiveTable:
-    """Notes on the first run which part of which club each player is in. The state holds each part's stats by round."""
+    """Seats the registered players on the first run. The state holds each seat's newest report on each round."""
     members = Snapshot(tables.spark, folder, "members")
     if members.version() is None:
-        players = club_members(tables["athletes"])
-        sizes = aggregate(players, ["club_id"], f"ceil(count(*) / {_PLAYERS_PER_PART}) AS parts")
-        part = "pmod(xxhash64(athlete_id), parts) AS part"
-        members.replace(look_up(players, sizes, ["club_id"]).selectExpr("athlete_id", "club_id", part))
+        members.replace(_seated(club_members(tables["athletes"])))
     means = StoredTable(tables.spark, f"{folder}/club_means", _CLUB_PART, _CLUB_MEANS)
 
+    def apply(batch: DataFrame, tag: str) -> None:
+        updated = aggregate(
+            batch.selectExpr(*_CLUB_PART, "inline(stats)"),
+            _CLUB_PART,
+            "count(*) AS athletes",
+            "count_if(played = 1) AS appearances",
+            "count(points) AS scored",
+            "avg(points) AS points_club",
+            "count(price_open) AS priced",
+            "avg(price_open) AS price_open_club",
+        )
+        means.upsert(updated, tag)
+
     def read() -> DataFrame:
         return aggregate(
             means.read(),
@@ -115,13 +115,9 @@ def live_club_means(tables: Tables, folder: str) -> LiveTable:
             "try_divide(sum(priced * price_open_club), sum(priced)) AS price_open_club",
         )
 
-    stat = ("unix_micros(recorded_at) AS recorded", "record_id", "played <=> 1 AS played", "points", "price_open")
-    reports = tables.stream("round_stats").selectExpr(*ATHLETE_ROUND, *stat)
-    by_part = thinned(reports, ATHLETE_ROUND, ["recorded", "record_id"]).join(members.read(), "athlete_id")
-    updated = by_part.groupBy(_CLUB_PART).applyInPandasWithState(
-        _update_club, _CLUB_MEANS, _CLUB_STATE, "update", GroupStateTimeout.NoTimeout
-    )
-    return LiveTable(updated, folder, means.upsert, read, means.compact)
+    newest = _newest_of_each("struct(recorded_at, record_id, played, points, price_open)", "seat", range(_SEATS))
+    reports = tables.stream("round_stats").join(members.read(), "athlete_id")
+    return LiveTable(aggregate(reports, _CLUB_PART, f"{newest} AS stats"), folder, apply, read, means.compact)
 
 
 def stream_club_means(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -126,7 +126,8 @@ def test_a_batch_of_one_row_neither_reads_nor_rewrites_the_table(
 
 
 def test_a_large_club_is_kept_in_parts(spark, small_dir, monkeypatch):
-    monkeypatch.setattr(reports, "_PLAYERS_PER_PART", 5)
+    monkeypatch.setattr(reports, "_SEATS", 3)
+    monkeypatch.setattr(reports, "_PLAYERS_PER_LANE", 10)
     assert_same(reports.stream_club_means(spark, small_dir), duck(small_dir, reports_sql.STREAM_CLUB_MEANS))
 
 
