@@ -246,7 +246,7 @@ class ToxicityClassifier:
 
         Labels with a null id or any other value are ignored, and of contradicting labels toxic wins. Copies of a text
         count once in the dictionaries, which hold at most ``dictionary_words`` of their own, and each in the
-        calibration. Without a toxic example, all scores are 0.
+        calibration. Null text is empty and other columns are ignored. Without a toxic example, all scores are 0.
         """
         texts = docs.select(F.col(doc_id).alias("doc_id"), valid_text(text).alias("text"))
         known = labels.select(F.col(doc_id).alias("doc_id"), F.col("toxic").cast("int")).where("toxic IN (0, 1)")
