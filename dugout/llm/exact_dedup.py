@@ -11,7 +11,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dugout.functions.once import once
 from dugout.llm.survivors import keep_rows, text_digest
 from dugout.operators.relational import aggregate, look_up
 from dugout.sources.scratch import materialize_as_table
@@ -19,9 +18,12 @@ from dugout.sources.scratch import materialize_as_table
 CHUNK_BYTES = 2048
 
 # A chunk may end after a full stop or a line break, or after 1,024 characters without either.
-_SEGMENT = r"(?s)(?=.)[^.\n]{0,1023}+.?"
+_SEGMENT = r"(?s)[^.\n]{0,1023}+.?"
 _SALTS = 64
 
+# Cuts are marked in the text itself. Its own NUL characters are escaped meanwhile, so that none passes for a mark.
+_NUL, _ESCAPED_NUL, _CUT = "\0", "\0n", "\0c"
+
 
 class ChunkStore(NamedTuple):
     """``chunks`` has chunk_id and chunk, each chunk once. ``recipes`` has doc_id, text_sha256 and recipe per row."""
@@ -32,19 +34,15 @@ class ChunkStore(NamedTuple):
 
 def _chunked(docs: DataFrame, doc_id: str, text: str, chunk_bytes: int) -> DataFrame:
     """A segment's hash decides whether it ends a chunk, with a chance in proportion to its length."""
+
+    def marked(segment: Column) -> Column:
+        is_last = F.pmod(F.xxhash64(segment), chunk_bytes) < F.octet_length(segment)
+        return F.concat(F.replace(segment, F.lit(_NUL), F.lit(_ESCAPED_NUL)), F.when(is_last, _CUT).otherwise(""))
+
     segments = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_SEGMENT), 0)
-    is_last = f"pmod(xxhash64(segment), {chunk_bytes}) < octet_length(segment) OR i + 1 = size(segments)"
-    cuts = f"array_prepend(array_compact(transform(segments, (segment, i) -> IF({is_last}, i + 1, NULL))), 0)"
-    chunk = "concat_ws('', slice(segments, cuts[i] + 1, cut - cuts[i]))"
-    return (
-        docs.select(
-            F.col(doc_id).alias("doc_id"),
-            text_digest(text).alias("text_sha256"),
-            F.explode(F.array(segments)).alias("segments"),
-        )
-        .selectExpr("*", f"{once(cuts)} AS cuts")
-        .selectExpr("doc_id", "text_sha256", f"transform(slice(cuts, 2, size(cuts)), (cut, i) -> {chunk}) AS chunks")
-    )
+    escaped = F.array_remove(F.split(F.concat_ws("", F.transform(segments, marked)), _CUT), "")
+    chunks = F.transform(escaped, lambda chunk: F.replace(chunk, F.lit(_ESCAPED_NUL), F.lit(_NUL)))
+    return docs.select(F.col(doc_id).alias("doc_id"), text_digest(text).alias("text_sha256"), chunks.alias("chunks"))
 
 
 def chunk_store(

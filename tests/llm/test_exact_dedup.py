@@ -41,7 +41,7 @@ def test_exactly_one_row_per_text_stays_with_its_columns(spark):
 
 def test_recipes_rebuild_the_texts_and_an_insertion_changes_few_chunks(spark):
     text = prose(1, 3000)
-    rows = [(1, text), (2, f"A new opening. {text}"), (3, None), (4, "x" * 5000), (5, "\n..\r\n🧤")]
+    rows = [(1, text), (2, f"A new start. {text}"), (3, None), (4, "x" * 5000), (5, "\n..\0c\0n\0\r\n🧤" * 99)]
     store = chunk_store(documents(spark, rows), chunk_bytes=200)
     chunks = {bytes(chunk_id): chunk for chunk_id, chunk in store.chunks.collect()}
     recipes = {row.doc_id: list(map(bytes, row.recipe)) for row in store.recipes.collect()}
@@ -50,6 +50,11 @@ def test_recipes_rebuild_the_texts_and_an_insertion_changes_few_chunks(spark):
     assert len(set(recipes[1]) ^ set(recipes[2])) <= 3
 
 
+def test_texts_of_very_many_sentences_are_compared_to_the_end(spark):
+    docs = spark.range(3).selectExpr("id AS doc_id", "concat(repeat('Ab. Cd.', 100000), least(id, 1)) AS text")
+    assert values(exact_duplicates(docs, chunk_bytes=4), "doc_id", "keep_id") == [(0, 0), (1, 2), (2, 2)]
+
+
 def test_colliding_identifiers_never_merge_different_texts(spark):
     rows = [(doc_id, f"text {doc_id % 22}") for doc_id in range(30)]
     assert len({sha256(f"0:{text}".encode()).digest()[0] for _, text in rows}) < 22
