@@ -8,10 +8,12 @@ and budget that needs them shares. A frontier has at most one squad per cost, ho
 """
 
 import heapq
+from bisect import bisect_right, insort
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from functools import cache, reduce
 from itertools import batched
+from operator import getitem
 from typing import NamedTuple
 
 import numpy as np
@@ -89,7 +91,7 @@ class Search:
         cheapest = [[0, *np.sort(self.cost[list(line)]).cumsum().tolist()] for line in lines]
         stars = [sorted(line, key=lambda athlete: (-self.value[athlete], self.cost[athlete])) for line in lines]
         for quotas, budget in requests:
-            if self._can_fill(lines, quotas) and sum(map(list.__getitem__, cheapest, quotas)) <= budget:
+            if self._can_fill(lines, quotas) and sum(map(getitem, cheapest, quotas)) <= budget:
                 answers[quotas, budget] = np.sort([star for line, quota in zip(stars, quotas) for star in line[:quota]])
                 if self.cost.take(answers[quotas, budget]).sum() > budget:
                     tight[quotas].append(budget)
@@ -159,13 +161,23 @@ class Search:
     def _half_frontier(self, *wanted: tuple[tuple[int, ...], int, int]) -> Squads:
         return reduce(_merged, (self._by_size(line, depth)(quota) for line, depth, quota in wanted or [((), 0, 0)]))
 
+    def _contenders(self, line: tuple[int, ...], depth: int) -> list[int]:
+        """The athletes whom fewer than ``depth`` others beat. Another request may have deepened the shortlist."""
+        losses, kept = [], []
+        for _, loss, athlete in sorted(zip(self.cost[list(line)].tolist(), (-self.value[list(line)]).tolist(), line)):
+            if bisect_right(losses, loss) < depth:
+                insort(losses, loss)
+                kept.append(athlete)
+        return sorted(kept)
+
     def _line_frontiers(self, line: tuple[int, ...], depth: int) -> Callable[[int], Squads]:
         """A position's frontier for any head count up to ``depth``.
 
         Each member adds a step to cost and value that keeps the head counts apart in one sorted array. Athletes join in
         descending order, so the newcomer wins every tie. A squad is a chain of nodes, each adding one athlete.
         """
-        steps = [2 * depth * int(np.abs(amounts[list(line)]).max(initial=0)) + 1 for amounts in (self.cost, self.value)]
+        line = self._contenders(line, depth)
+        steps = [2 * depth * int(np.abs(amounts[line]).max(initial=0)) + 1 for amounts in (self.cost, self.value)]
         cost = value = np.zeros(1, np.int64 if (depth + 1) * max(steps) < 2**63 else object)
         nodes, parents, made = np.zeros(1, int), [[0]], 1
         for athlete in reversed(line):
