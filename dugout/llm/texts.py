@@ -26,7 +26,10 @@ def blocks(texts: pa.Array) -> Iterator[slice]:
     """Consecutive runs of whole texts, each a few megabytes beside its first text."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
     cuts = np.flatnonzero(np.diff(ends // _BLOCK_BYTES)) + 1
-    return (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(texts)]))
+    for start, stop in pairwise([0, *cuts.tolist(), len(texts)]):
+        yield slice(start, stop)
+        # Arrow keeps freed memory for reuse, and a worker that outlives its task would hold on to it.
+        pa.default_memory_pool().release_unused()
 
 
 def as_bytes(texts: pa.Array) -> list[bytes]:

@@ -15,7 +15,7 @@ from dugout.llm.texts import split_words
 ID_TYPE = np.dtype("<u4")
 
 _PLAIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
-_REMEMBERED_WORDS = 750_000
+_REMEMBERED_WORDS = 250_000
 _LONGEST_REMEMBERED = 64
 
 # Made-up text whose ids change if a tokenizer heeds case or white space, or merges across words or punctuation.
