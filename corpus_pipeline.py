@@ -16,12 +16,18 @@ from dugout.session import build_session
 from dugout.sources.scratch import scratch_folder
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """Arrow batches are buffered several times outside an executor's heap, so send texts to Python 4 MB at a time."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20)
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop texts that are not clearly in one of them.
 
     Null, empty and letterless texts go. A document without a label is judged by its text like any other, and repeated
     rows share their fate. If no document has a label, no language is known and none stays.
     """
+    _use_small_batches(spark)
     return queries.standard_identifier(docs).keep_identified(docs)
 
 
@@ -32,6 +38,7 @@ def keep_distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts that SimHash links keep one row, that with the smallest id. Texts without words are one group."""
+    _use_small_batches(spark)
     return drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
@@ -42,6 +49,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise every row, repeats included, and place its pieces in sequences. Null text is an end token alone."""
+    _use_small_batches(spark)
     return queries.standard_pieces(docs)
 
 
