@@ -50,8 +50,8 @@ _EVIDENCE, _SPARE_WINDOWS = ("gain", "density", "peak"), 4
 _STEPS_PER_UNIT = 8
 _RIDGE = 0.1
 
-# Up to this many labels, some 25 MB, are broadcast so that no text is shuffled.
-_BROADCAST_LABELS = 500_000
+# Up to this many ids, some 25 MB, are broadcast so that no text is shuffled.
+_BROADCAST_IDS = 500_000
 
 
 def _coded(text: str) -> bytes:
@@ -106,20 +106,25 @@ def _families(texts: pa.Array) -> list[list[int]]:
     return [[family(text) for text in texts.to_pylist()]]
 
 
-def _joined(texts: DataFrame, labels: DataFrame) -> DataFrame:
-    labels = materialize_as_table(labels)
-    return texts.join(F.broadcast(labels) if labels.count() <= _BROADCAST_LABELS else labels, "doc_id")
+def _stored_ids(ids: DataFrame) -> DataFrame:
+    """Store a narrow table that texts will be joined to, and have it broadcast if it counts few enough rows."""
+    ids = materialize_as_table(ids)
+    return F.broadcast(ids) if ids.count() <= _BROADCAST_IDS else ids
 
 
 def _examples(texts: DataFrame, labels: DataFrame) -> DataFrame:
-    """The labelled texts, each with its ``fold`` and whether it ``leads`` its family of copies, which share a fold."""
-    labelled = annotate(_joined(texts, labels), F.col("text"), "family BIGINT", _families)
-    rows = materialize_as_table(labelled.drop("text"))
-    leaders = aggregate(rows, ["family", "toxic"], "min(doc_id) AS leader")
-    roles = look_up(rows, leaders, ["family", "toxic"]).selectExpr(
-        "doc_id", "toxic", f"int(pmod(xxhash64(family), {_FOLDS})) AS fold", "doc_id = leader AS leads"
-    )
-    return _joined(texts, roles).drop("doc_id")
+    """Store the labelled texts, so that training reads the corpus once. A ``family`` of copies shares a ``fold``."""
+    labelled = annotate(texts.join(_stored_ids(labels), "doc_id"), F.col("text"), "family BIGINT", _families)
+    fold = f"int(pmod(xxhash64(family), {_FOLDS})) AS fold"
+    return materialize_as_table(labelled.selectExpr("*", fold, "monotonically_increasing_id() AS row_no"))
+
+
+def _one_per_family(examples: DataFrame) -> DataFrame:
+    """Of each family and class, one example with the smallest id. Only the others, usually few, are joined to texts."""
+    rows = examples.drop("text")
+    leaders = aggregate(rows, ["family", "toxic"], "min(struct(doc_id, row_no)).row_no AS leader")
+    copies = look_up(rows, leaders, ["family", "toxic"]).where("row_no != leader").select("row_no")
+    return examples.join(_stored_ids(copies), "row_no", "left_anti")
 
 
 def _word_mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,7 +154,8 @@ def _characteristic(counts: DataFrame, toxic: int, folds: list[int], totals: np.
 def _train_dictionaries(examples: DataFrame, dictionary_words: int, window_words: int) -> list[Dictionaries]:
     """For each fold the dictionaries trained on the other folds, followed by those trained on all."""
     cells = {f"docs_{fold}_{toxic}": (fold, toxic) for fold, toxic in product(range(_FOLDS), (0, 1))}
-    mentions = examples.where("leads").mapInArrow(_word_mentions, "fold INT, toxic INT, word BIGINT, docs BIGINT")
+    distinct = _one_per_family(examples).select("fold", "toxic", "text")
+    mentions = distinct.mapInArrow(_word_mentions, "fold INT, toxic INT, word BIGINT, docs BIGINT")
     sums = (f"sum(IF(fold = {fold} AND toxic = {toxic}, docs, 0)) AS {name}" for name, (fold, toxic) in cells.items())
     counts = materialize_as_table(aggregate(mentions, ["word"], *sums))
     totals = np.reshape(counts.selectExpr(*(f"zeroifnull(sum({name}))" for name in cells)).first(), (_FOLDS, 2))
@@ -246,7 +252,8 @@ class ToxicityClassifier:
 
         Labels with a null id or any other value are ignored, and of contradicting labels toxic wins. Copies of a text
         count once in the dictionaries, which hold at most ``dictionary_words`` of their own, and each in the
-        calibration. Null text is empty and other columns are ignored. Without a toxic example, all scores are 0.
+        calibration. Rows that share an id share its label. Null text is empty and other columns are ignored. Without a
+        toxic example, all scores are 0.
         """
         texts = docs.select(F.col(doc_id).alias("doc_id"), valid_text(text).alias("text"))
         known = labels.select(F.col(doc_id).alias("doc_id"), F.col("toxic").cast("int")).where("toxic IN (0, 1)")

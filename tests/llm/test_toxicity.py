@@ -4,6 +4,7 @@ from random import Random
 
 import pytest
 
+from dugout.llm import toxicity
 from dugout.llm.toxicity import ToxicityClassifier
 from dugout.sources.tables import small_table
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, prose
@@ -24,13 +25,18 @@ def written(seed: int, toxic: bool) -> str:
 
 
 @pytest.fixture(scope="module")
-def classifier(spark):
+def labelled(spark):
     labels = [(doc_id, int(doc_id % 6 == 0)) for doc_id in range(100, 400)]
     rows = [(doc_id, written(doc_id, toxic)) for doc_id, toxic in labels]
     # One toxic text with a harmless rare word is copied many times.
     copies = [(doc_id, written(1, True) + " marmalade") for doc_id in range(1000, 1040)]
     labels += [*((doc_id, 1) for doc_id, _ in copies), (102, 0), (1, 0), (2, None), (3, 7), (9, 0), (None, 1), (77, 1)]
-    return ToxicityClassifier.fit(documents(spark, rows + copies + ODD_ROWS), small_table(spark, labels, LABELS))
+    return documents(spark, rows + copies + ODD_ROWS), small_table(spark, labels, LABELS)
+
+
+@pytest.fixture(scope="module")
+def classifier(labelled):
+    return ToxicityClassifier.fit(*labelled)
 
 
 def test_unseen_documents_are_told_apart(spark, classifier):
@@ -45,6 +51,31 @@ def test_the_end_of_a_long_text_counts_and_case_does_not(spark, classifier):
     assert values(predicted, "doc_id", "predicted") == [(0, 0), (1, 1), (2, 1), (3, 0)]
 
 
+def test_labels_too_many_to_broadcast_give_the_same_model(labelled, classifier, monkeypatch):
+    monkeypatch.setattr(toxicity, "_BROADCAST_IDS", 0)
+    settings, threshold = labelled[0].sparkSession.conf, "spark.sql.autoBroadcastJoinThreshold"
+    settings.set(threshold, -1)
+    try:
+        shuffled = ToxicityClassifier.fit(*labelled)
+    finally:
+        settings.unset(threshold)
+    assert (shuffled.dictionaries, shuffled.threshold) == (classifier.dictionaries, classifier.threshold)
+    assert shuffled.weights == pytest.approx(classifier.weights)
+
+
+def test_a_repeated_row_counts_as_copies_under_other_ids_do(spark):
+    labels = [(doc_id, int(doc_id % 4 == 0)) for doc_id in range(100, 220)]
+    rows = [(doc_id, written(doc_id, toxic)) for doc_id, toxic in labels]
+    known = small_table(spark, labels + [(doc_id, 1) for doc_id in range(40)], LABELS)
+    repeated, copied = (
+        ToxicityClassifier.fit(documents(spark, rows + [(n, written(1, True) + " marmalade") for n in ids]), known)
+        for ids in ([0] * 40, range(40))
+    )
+    assert repeated.dictionaries == copied.dictionaries
+    assert repeated.weights == pytest.approx(copied.weights)
+    assert values(repeated.predict(documents(spark, [(1, "marmalade " * 30)])), "predicted") == [0]
+
+
 def test_odd_rows(spark, classifier):
     scored = classifier.predict(documents(spark, ODD_ROWS).selectExpr("*", "7 AS score", "7 AS predicted"))
     results = values(scored, "text", "score", "predicted", "toxic")
