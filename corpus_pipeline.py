@@ -14,6 +14,7 @@ from dugout.llm.exact_dedup import drop_exact_duplicates
 from dugout.llm.simhash import drop_near_duplicates
 from dugout.session import build_session
 from dugout.sources.scratch import scratch_folder
+from dugout.sources.snapshots import Snapshot
 
 
 def _use_small_batches(spark: SparkSession) -> None:
@@ -62,13 +63,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply all stages to ``documents``, store each in a new folder under ``output_dir``, and return the pieces."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, resume: bool = False) -> DataFrame:
+    """Apply all stages to ``documents``, store each under its name in ``output_dir``, and return the pieces.
+
+    A rerun replaces the stored tables. With ``resume`` it keeps those that a stopped run on the same data folder
+    finished, and goes on from there. A table counts as finished only while the one it was made from is still in place.
+    """
     output_dir = output_dir or scratch_folder(spark, "corpus")
-    docs = queries.read_table(spark, sf_dir, "documents")
+    docs, made_from = queries.read_table(spark, sf_dir, "documents"), str(sf_dir)
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{output_dir}/{name}")
-        docs = spark.read.parquet(f"{output_dir}/{name}")
+        stored = Snapshot(spark, output_dir, name)
+        if not (resume and stored.version(made_from)):
+            stored.replace(stage(spark, docs, sf_dir), made_from)
+        docs, made_from = stored.read(), stored.version()
     return docs
 
 
@@ -76,5 +83,6 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("data_dir", help="folder with documents.parquet")
     parser.add_argument("output_dir", help="folder for the tables of the stages")
+    parser.add_argument("--resume", action="store_true", help="keep the stages that an earlier run finished")
     arguments = parser.parse_args()
-    run(build_session(), arguments.data_dir, arguments.output_dir)
+    run(build_session(), arguments.data_dir, arguments.output_dir, arguments.resume)
