@@ -44,3 +44,62 @@ def test_the_stages_in_turn(spark, tmp_path):
 @pytest.mark.parametrize("rows", [[], [(None, None, None, None)]], ids=["no rows", "only nulls"])
 def test_nothing_in_gives_nothing_out(spark, tmp_path, rows):
     assert all(table.isEmpty() for table in stage_tables(spark, rows, tmp_path))
+
+
+@pytest.fixture(scope="module")
+def odd_docs(spark):
+    """Rows that earlier stages would have taken out, for each stage to meet on its own."""
+    return documents(spark, [(*row, None, None) for row in ODD_ROWS], SCHEMA)
+
+
+@pytest.mark.parametrize(
+    ("stage", "ids"),
+    [
+        (corpus_pipeline.keep_known_languages, []),
+        (corpus_pipeline.keep_distinct_texts, [2, 3, 4, 5, 6, 7, 8, 9, 9, 2**63 - 1, None]),
+        (corpus_pipeline.keep_one_near_copy, [-(2**63), 1, 4, 5, 6, 7, 8, 9, 9, None]),
+        (corpus_pipeline.mix_sources, [doc_id for doc_id, _ in ODD_ROWS]),
+    ],
+    ids=["no known language", "distinct texts", "one near copy", "one source"],
+)
+def test_a_stage_on_its_own_keeps_odd_rows_unchanged(spark, odd_docs, stage, ids):
+    kept = stage(spark, odd_docs, "")
+    assert kept.dtypes == odd_docs.dtypes
+    rows = kept.collect()
+    assert Counter(row.doc_id for row in rows) == Counter(ids)
+    assert Counter(rows) <= Counter(odd_docs.collect())
+
+
+def test_packing_on_its_own_starts_every_odd_row(spark, odd_docs):
+    first_pieces = values(corpus_pipeline.pack_sequences(spark, odd_docs, "").where("piece = 0"), "doc_id", "length")
+    assert Counter(doc_id for doc_id, _ in first_pieces) == Counter(doc_id for doc_id, _ in ODD_ROWS)
+    assert [doc_id for doc_id, length in first_pieces if length == 1] == [1, 2, 3, None]
+
+
+def test_a_stopped_run_resumes_and_never_keeps_an_outdated_stage(spark, tmp_path, monkeypatch):
+    ran, broken = [], set()
+
+    def adding(amount):
+        def stage(spark, docs, sf_dir):
+            if amount in broken:
+                raise InterruptedError
+            ran.append(amount)
+            return docs.selectExpr(f"id + {amount} AS id")
+
+        return f"plus_{amount}", stage
+
+    def run(resume):
+        ran.clear()
+        return values(corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "stages"), resume), "id"), ran
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [adding(10), adding(100), adding(1000)])
+    spark.range(0, 1, 1, 1).write.parquet(str(tmp_path / "documents.parquet"))
+    assert run(resume=True) == ([1110], [10, 100, 1000])
+    assert run(resume=True) == ([1110], [])
+
+    spark.range(1, 2, 1, 1).write.mode("append").parquet(str(tmp_path / "documents.parquet"))
+    broken.add(100)
+    with pytest.raises(InterruptedError):
+        run(resume=False)
+    broken.clear()
+    assert run(resume=True) == ([1110, 1111], [100, 1000])
