@@ -2,10 +2,16 @@
 
 Many words are handled in lockstep: a step of the algorithm is one array operation over all words that have a piece
 between the same two byte positions.
+
+A long word joins that lockstep as several *spans*. A piece belongs to the span in which it begins and may reach into
+the next, so a span can be entered and left at several offsets, its *gates*. The forward algorithm gives each span a
+matrix of weights from gate to gate, and the product of those matrices sums all segmentations of the whole word.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -13,12 +19,22 @@ import pyarrow as pa
 
 from dugout.llm.ragged import cut_runs, spaced_bytes
 
-# A longer word is scored in spans of this many bytes, which keeps any product of probabilities within a double.
+# Sums are rescaled after this many bytes, which keeps any product of probabilities within a double.
 SPAN_BYTES = 32
 
 _LATTICE_WIDTH = 32_768
 
 
+class _Spans(NamedTuple):
+    """Stretches of ``text`` in order, and the word that each belongs to. Whole words have a single gate."""
+
+    text: np.ndarray
+    owners: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+    gates: int = 1
+
+
 class _Arcs(NamedTuple):
     """The spans that have a piece from byte ``begin`` to byte ``end``, and those pieces."""
 
@@ -28,13 +44,49 @@ class _Arcs(NamedTuple):
     pieces: np.ndarray
 
 
-def _forward(lattice: list[_Arcs], weights: Iterable[np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
-    """Per byte position and span, the summed weight of all segmentations of what comes before it."""
-    sums = np.zeros((lattice[-1].end + 1, *shape))
-    sums[0] = 1
-    for (begin, end, spans, _), weight in zip(lattice, weights):
-        sums[end, spans] = sums[end].take(spans, axis=0) + sums[begin].take(spans, axis=0) * weight
-    return sums
+class _Lattice(NamedTuple):
+    """The ``part`` of some spans that is handled at once, with its arcs in order of beginning."""
+
+    part: slice
+    owners: np.ndarray
+    lengths: np.ndarray
+    gates: int
+    arcs: list[_Arcs]
+
+    @property
+    def exits(self) -> tuple[np.ndarray, np.ndarray]:
+        """The index, by gate and span, of the positions at which the spans can be left."""
+        return self.lengths + np.arange(self.gates)[:, None], np.arange(len(self.owners))
+
+    def forward(self, weights: Iterable[np.ndarray], entries: np.ndarray) -> np.ndarray:
+        """Per byte position and span, the summed weight of all paths to it from the ``entries`` at the gates."""
+        sums = np.zeros((self.lengths.max() + self.gates, len(self.owners), *entries.shape[2:]))
+        sums[: self.gates] = entries
+        for (begin, end, spans, _), weight in zip(self.arcs, weights):
+            sums[end, spans] = sums[end].take(spans, axis=0) + sums[begin].take(spans, axis=0) * weight
+        return sums
+
+    def transfers(self, weights: Iterable[np.ndarray], models: int) -> np.ndarray:
+        """Per span and model, the summed weight of all paths from each gate of entry to each gate of exit."""
+        one_gate_each = np.tile(np.eye(self.gates)[:, None, None, :], (models, 1))
+        sums = self.forward((weight.reshape(-1, models, 1) for weight in weights), one_gate_each)
+        return np.moveaxis(sums[self.exits], 0, -1)
+
+
+def _ratio(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    """A gate that no path reaches has neither, and gets 0."""
+    return part / np.where(whole > 0, whole, 1)
+
+
+def _chained(transfers: Iterable[tuple[int, np.ndarray]], gates: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Multiply each word's matrices in turn. Yields the word, the shares of the gates before a span, and its factor."""
+    for owner, of_word in groupby(transfers, itemgetter(0)):
+        shares = np.eye(1, gates)
+        for _, matrix in of_word:
+            onward = shares @ matrix
+            factor = onward.sum(axis=-1, keepdims=True)
+            yield owner, shares, factor.ravel()
+            shares = onward / factor
 
 
 class Vocabulary:
@@ -56,10 +108,16 @@ class Vocabulary:
         """Per word and column of piece ``probabilities``, the logarithm of the sum over all segmentations."""
         models = probabilities.shape[1]
         totals = np.zeros((len(words), models))
-        for owners, lengths, lattice in self._lattices(words, _LATTICE_WIDTH // models):
-            weights = (probabilities.take(arcs.pieces, axis=0) for arcs in lattice)
-            sums = _forward(lattice, weights, (len(owners), models))
-            np.add.at(totals, owners, np.log(sums[lengths, np.arange(len(owners))]))
+
+        def transfers(lattice: _Lattice) -> np.ndarray:
+            return lattice.transfers((probabilities.take(arcs.pieces, axis=0) for arcs in lattice.arcs), models)
+
+        whole, cut = self._spans(words)
+        for lattice in self._lattices(whole, models):
+            totals[lattice.owners] = np.log(transfers(lattice)[:, :, 0, 0])
+        steps = (step for lattice in self._lattices(cut, models) for step in zip(lattice.owners, transfers(lattice)))
+        for owner, _, factor in _chained(steps, cut.gates):
+            totals[owner] += np.log(factor)
         return totals
 
     def expected_counts(
@@ -67,15 +125,24 @@ class Vocabulary:
     ) -> np.ndarray:
         """How often each piece is expected in the words, each word being segmented by its own column."""
         expected = np.zeros(probabilities.size)
-        for owners, lengths, lattice in self._lattices(words, _LATTICE_WIDTH):
-            cells = [arcs.pieces * probabilities.shape[1] + columns[owners[arcs.spans]] for arcs in lattice]
-            before = _forward(lattice, map(probabilities.take, cells), owners.shape)
-            after, ends = np.zeros(before.shape), (lengths, np.arange(len(owners)))
-            after[ends] = counts[owners] / before[ends]
-            for (begin, end, spans, _), cell in zip(reversed(lattice), reversed(cells)):
-                onward = probabilities.take(cell) * after[end, spans]
-                after[begin, spans] += onward
-                np.add.at(expected, cell, before[begin, spans] * onward)
+
+        def cells_of(lattice: _Lattice) -> list[np.ndarray]:
+            return [arcs.pieces * probabilities.shape[1] + columns[lattice.owners[arcs.spans]] for arcs in lattice.arcs]
+
+        def transfers(lattice: _Lattice) -> np.ndarray:
+            return lattice.transfers(map(probabilities.take, cells_of(lattice)), 1)[:, 0]
+
+        for spans in self._spans(words):
+            entering, leaving = self._gate_shares(spans, transfers)
+            for lattice in self._lattices(spans):
+                cells = cells_of(lattice)
+                before = lattice.forward(map(probabilities.take, cells), entering[lattice.part].T)
+                after = np.zeros(before.shape)
+                after[lattice.exits] = counts[lattice.owners] * _ratio(leaving[lattice.part].T, before[lattice.exits])
+                for (begin, end, some, _), cell in zip(reversed(lattice.arcs), reversed(cells)):
+                    onward = probabilities.take(cell) * after[end, some]
+                    after[begin, some] += onward
+                    np.add.at(expected, cell, before[begin, some] * onward)
         return expected.reshape(probabilities.shape)
 
     @cached_property
@@ -86,22 +153,51 @@ class Vocabulary:
         ranks[self._parents, self._last_bytes] = children - self._before_children[self._parents]
         return ranks
 
-    def _lattices(self, words: pa.Array, width: int) -> Iterator[tuple[np.ndarray, np.ndarray, list[_Arcs]]]:
-        """For ``width`` spans at a time: their words, their lengths, and their arcs in order of beginning."""
+    def _gate_shares(self, spans: _Spans, transfers: Callable[[_Lattice], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """By span and gate, the share of the weight that enters there, and the chance that the word leaves there.
+
+        The way back multiplies the chances of each entry given the exit, which unlike plain weights cannot underflow.
+        """
+        if spans.gates == 1:
+            return (np.ones((len(spans.owners), 1)),) * 2
+
+        def shares(steps: Iterable[tuple[int, np.ndarray]]) -> np.ndarray:
+            return np.concatenate([of_gates for _, of_gates, _ in _chained(steps, spans.gates)])
+
+        def steps_back(entering: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+            for lattice in self._lattices(spans, direction=-1):
+                paths = transfers(lattice).mT * entering[lattice.part, None, :]
+                yield from zip(lattice.owners[::-1], _ratio(paths, paths.sum(axis=-1, keepdims=True))[::-1])
+
+        entering = shares(step for lattice in self._lattices(spans) for step in zip(lattice.owners, transfers(lattice)))
+        return entering, shares(steps_back(entering))[::-1]
+
+    def _spans(self, words: pa.Array) -> tuple[_Spans, _Spans]:
+        """The words that fit in one span, and the spans of the others, with as many gates as their pieces need."""
         text, offsets = spaced_bytes(words)
         owners, starts, lengths = cut_runs(np.diff(offsets), SPAN_BYTES)
         starts += offsets[owners]
-        for some in (slice(first, first + width) for first in range(0, len(owners), width)):
-            yield owners[some], lengths[some], list(self._arcs(text, starts[some], lengths[some]))
+        is_cut = np.diff(offsets)[owners] > SPAN_BYTES
+        whole, cut = (_Spans(text, owners[some], starts[some], lengths[some]) for some in (~is_cut, is_cut))
+        furthest = max((arcs.end for lattice in self._lattices(cut) for arcs in lattice.arcs), default=SPAN_BYTES)
+        return whole, cut._replace(gates=furthest - SPAN_BYTES + 1)
+
+    def _lattices(self, spans: _Spans, models: int = 1, direction: int = 1) -> Iterator[_Lattice]:
+        """The lattices of all ``spans``, each narrow enough that its sums for every gate and model stay small."""
+        width = max(1, _LATTICE_WIDTH // (models * spans.gates))
+        for part in (slice(first, first + width) for first in range(0, len(spans.owners), width)[::direction]):
+            arcs = list(self._arcs(spans.text, spans.starts[part], spans.lengths[part]))
+            yield _Lattice(part, spans.owners[part], spans.lengths[part], spans.gates, arcs)
 
     def _arcs(self, text: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> Iterator[_Arcs]:
+        """No piece has a space after its first byte, so the trie itself stops at the end of a word."""
         for begin in range(lengths.max()):
             spans, end = np.flatnonzero(lengths > begin), begin + 1
             nodes = text[starts[spans] + begin].astype(np.int64)
             while len(spans):
                 pieces = self._piece_at[nodes]
-                found = np.flatnonzero(pieces >= 0)
-                yield _Arcs(begin, end, spans[found], pieces[found])
+                if len(found := np.flatnonzero(pieces >= 0)):
+                    yield _Arcs(begin, end, spans[found], pieces[found])
                 ranks = self._child_ranks.take(nodes * 256 + text[starts[spans] + end])
-                onward = np.flatnonzero((ranks > 0) & (lengths[spans] > end))
+                onward = np.flatnonzero(ranks)
                 spans, nodes, end = spans[onward], self._before_children[nodes[onward]] + ranks[onward], end + 1

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from dugout.llm import segmentation
 from dugout.llm.language import LanguageIdentifier, read_vocabulary
 from dugout.llm.queries import LANGUAGE_VOCABULARY, tokenizer_file
 from dugout.llm.segmentation import SPAN_BYTES, Vocabulary
@@ -29,6 +30,13 @@ def probabilities():
     return np.random.default_rng(0).dirichlet(np.ones(len(SMALL.pieces)), 2).T
 
 
+@pytest.fixture(params=[(SPAN_BYTES, 32_768), (4, 32_768), (3, 16), (2, 1), (1, 32_768)], ids=str)
+def any_spans(request, monkeypatch):
+    """Also spans so short that pieces reach across one or several, and lattices that end inside a word."""
+    monkeypatch.setattr(segmentation, "SPAN_BYTES", request.param[0])
+    monkeypatch.setattr(segmentation, "_LATTICE_WIDTH", request.param[1])
+
+
 @pytest.fixture(scope="module")
 def vocabulary():
     return read_vocabulary(tokenizer_file(LANGUAGE_VOCABULARY))
@@ -41,12 +49,12 @@ def identifier(spark, vocabulary):
     return LanguageIdentifier.fit(documents(spark, rows + odd, SCHEMA), vocabulary)
 
 
-def test_the_likelihood_is_the_sum_over_all_segmentations(probabilities):
+def test_the_likelihood_is_the_sum_over_all_segmentations(probabilities, any_spans):
     expected = [sum(probabilities[cut].prod(axis=0) for cut in segmentations(f" {word}".encode())) for word in WORDS]
     assert SMALL.log_likelihoods(pa.array(WORDS), probabilities) == pytest.approx(np.log(expected))
 
 
-def test_expected_counts_weigh_every_segmentation(probabilities):
+def test_expected_counts_weigh_every_segmentation(probabilities, any_spans):
     counts, columns, expected = np.array([1, 2, 3, 4, 5]), np.array([0, 1, 1, 0, 1]), np.zeros(probabilities.shape)
     for word, count, column in zip(WORDS, counts, columns):
         cuts = segmentations(f" {word}".encode())
@@ -61,6 +69,22 @@ def test_every_byte_of_an_enormous_word_is_scored():
     assert SMALL.log_likelihoods(pa.array(["z" * length]), uniform) == pytest.approx((length + 1) * math.log(1e-8))
 
 
+def test_long_words_of_unlikely_pieces_are_summed_exactly(vocabulary):
+    words = ["donaudampfschifffahrtsgesellschaft" * 9, "我们今天不知道" * 40, "действительно" * 30, "x" * 999, "ᚠᚢᚦ" * 50]
+    unlikely = np.random.default_rng(0).uniform(1e-8, 1e-7, (len(vocabulary.pieces), 1))
+    log_weights, expected = dict(zip(vocabulary.pieces, np.log(unlikely[:, 0]))), []
+    for text in (f" {word}".encode() for word in words):
+        sums = [0.0]
+        for end in range(1, len(text) + 1):
+            begins = [begin for begin in range(end) if text[begin:end] in log_weights]
+            sums.append(np.logaddexp.reduce([sums[begin] + log_weights[text[begin:end]] for begin in begins]))
+        expected.append(sums[-1])
+    assert vocabulary.log_likelihoods(pa.array(words), unlikely)[:, 0] == pytest.approx(expected, rel=1e-12)
+
+    uses = vocabulary.expected_counts(pa.array(words), np.ones(len(words)), np.zeros(len(words), int), unlikely)
+    assert uses[:, 0] @ [*map(len, vocabulary.pieces)] == pytest.approx(len(" ".join(["", *words]).encode()))
+
+
 def test_unseen_texts_get_their_language(spark, identifier):
     rows = [(seed, prose(seed, 8, lang), lang) for seed in range(100, 150) for lang in SYLLABLES]
     rows += [(1, prose(1, 30, "fr").upper(), "fr"), (2, prose(1, 300) + prose(2, 2000, "de"), "de")]
