@@ -14,9 +14,11 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dugout.operators.relational import aggregate
+from dugout.operators.relational import aggregate, stack
 from dugout.session import shuffle_partitions
 
+EXAMPLES_PER_TASK = 64
+
 _START = "<s>"
 _MARKS = {"system": ("[SYS]", "[/SYS]"), "user": ("[INST]", "[/INST]"), "assistant": ("", "</s>")}
 _ROLE, _SAYS, _END_ROLE = "[ROLE]", "[SAYS]", "[/ROLE]"
@@ -93,8 +95,46 @@ def _transcripts(turns: DataFrame, keep_unanswered: bool, train_end_mark: bool)
     )
 
 
+def _examples(runs: DataFrame) -> DataFrame:
+    """An example for each of the ``cuts`` of a ``transcript``, numbered from ``first``."""
+    return runs.selectExpr("conv_id", "first", "transcript", "posexplode(cuts) AS (place, cut)").selectExpr(
+        "conv_id",
+        "first + place AS example",
+        "left(transcript, cut.stop) AS text",
+        "cut.loss_start",
+        "cut.loss_end",
+        "cut.is_last",
+    )
+
+
+def short_and_long_examples(
+    turns: DataFrame,
+    keep_unanswered: bool = False,
+    train_end_mark: bool = False,
+    examples_per_task: int = EXAMPLES_PER_TASK,
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``expand_examples``: those of conversations with up to ``examples_per_task``, and all others.
+
+    The first table is still partitioned by conversation, so grouping it by conv_id moves no text. Its union with the
+    second would have to be shuffled again.
+    """
+    transcripts = _transcripts(turns, keep_unanswered, train_end_mark)
+    is_long = F.size("cuts") > examples_per_task
+    runs = (
+        transcripts.where(is_long)
+        .selectExpr("*", f"explode(sequence(0, size(cuts) - 1, {examples_per_task})) AS first")
+        .withColumn("cuts", F.expr(f"slice(cuts, first + 1, {examples_per_task})"))
+        .withColumn("transcript", F.expr("left(transcript, element_at(cuts, -1).stop)"))
+        .repartition(shuffle_partitions(turns.sparkSession), "conv_id", "first")
+    )
+    return _examples(transcripts.where(~is_long).withColumn("first", F.lit(0))), _examples(runs)
+
+
 def expand_examples(
-    turns: DataFrame, keep_unanswered: bool = False, train_end_mark: bool = False, examples_per_task: int = 64
+    turns: DataFrame,
+    keep_unanswered: bool = False,
+    train_end_mark: bool = False,
+    examples_per_task: int = EXAMPLES_PER_TASK,
 ) -> DataFrame:
     """From rows ``(conv_id, turn, role, text)``, one example per assistant turn.
 
@@ -104,34 +144,13 @@ def expand_examples(
     an empty mask, so that no turn is lost.
 
     An example holds all earlier turns, so a conversation must fit in one value. Its examples together grow with the
-    square of its length; beyond the first ``examples_per_task`` they are dealt out to other tasks in runs of as many.
+    square of its length, so more than ``examples_per_task`` are dealt out to other tasks in runs of as many.
 
     Null text and role are empty, and texts of any length stay whole. Null turn numbers come last, ties are ordered by
     role and text, and repeated rows are repeated turns. Rows with a null conv_id form one conversation. Other columns
     are ignored, and an empty table gives no examples.
     """
-    transcripts = _transcripts(turns, keep_unanswered, train_end_mark)
-    run = f"slice(cuts, first + 1, {examples_per_task}) AS cuts"
-    first_runs = transcripts.withColumn("first", F.lit(0)).selectExpr("conv_id", "first", "transcript", run)
-    later_runs = (
-        transcripts.where(F.size("cuts") > examples_per_task)
-        .selectExpr("*", f"explode(sequence({examples_per_task}, size(cuts) - 1, {examples_per_task})) AS first")
-        .selectExpr("conv_id", "first", "transcript", run)
-        .withColumn("transcript", F.expr("left(transcript, element_at(cuts, -1).stop)"))
-        .repartition(shuffle_partitions(turns.sparkSession), "conv_id", "first")
-    )
-    return (
-        first_runs.unionByName(later_runs)
-        .selectExpr("conv_id", "first", "transcript", "posexplode(cuts) AS (place, cut)")
-        .selectExpr(
-            "conv_id",
-            "first + place AS example",
-            "left(transcript, cut.stop) AS text",
-            "cut.loss_start",
-            "cut.loss_end",
-            "cut.is_last",
-        )
-    )
+    return stack(short_and_long_examples(turns, keep_unanswered, train_end_mark, examples_per_task))
 
 
 def conversation_digests(examples: DataFrame) -> DataFrame:

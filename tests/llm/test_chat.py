@@ -5,9 +5,17 @@ from random import Random
 
 from pyspark.sql import functions as F
 
-from dugout.llm.chat import CONTROL_STRINGS, conversation_digests, escape, expand_examples, loss_text, parse_turns
+from dugout.llm.chat import (
+    CONTROL_STRINGS,
+    conversation_digests,
+    escape,
+    expand_examples,
+    loss_text,
+    parse_turns,
+    short_and_long_examples,
+)
 from tests.llm.corpus import LONG_TEXT, documents
-from tests.support import values
+from tests.support import plan_of, values
 
 SCHEMA = "conv_id BIGINT, turn BIGINT, role STRING, text STRING"
 
@@ -59,5 +67,15 @@ def test_digests_of_odd_conversations(spark):
     assert values(digests.where("conv_id = 1"), "formatted_chars") == [len("<s>[INST]never answered[/INST]")]
 
 
+def test_only_long_conversations_are_shuffled_again(spark):
+    rows = [(replies, n, "assistant", f"reply {n}") for replies in (1, 4, 5, 9) for n in range(replies)]
+    turns = documents(spark, rows, SCHEMA)
+    short, long = map(conversation_digests, short_and_long_examples(turns, examples_per_task=4))
+    assert plan_of(short).count("Exchange") == 1
+    assert values(short, "conv_id", "n_examples") == [(1, 1), (4, 4)]
+    assert values(long, "conv_id", "n_examples") == [(5, 5), (9, 9)]
+    assert sorted(short.union(long).collect()) == sorted(conversation_digests(expand_examples(turns)).collect())
+
+
 def test_an_empty_table(spark):
     assert not conversation_digests(expand_examples(documents(spark, [], SCHEMA), keep_unanswered=True)).collect()
