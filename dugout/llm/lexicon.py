@@ -1,8 +1,11 @@
 """An open vocabulary for a network with few outputs, from the word counts of a whole corpus.
 
 The commonest words are symbols of their own. Every other word has the symbol of its *shape*, its first and last byte,
-which shows capitals, punctuation and much about the language. Within a shape, a word of the lexicon has the probability
-of its count, and the remaining mass goes to all other words by their spelling, so no word is ever just "unknown".
+which shows capitals, punctuation and much about the language. Within a shape, every word that the corpus repeats has
+the probability of its count, and the remaining mass goes to all other words by their spelling, so no word is ever just
+"unknown".
+
+Only the *head* of the counts is sent to the tasks. The *tail* stays a table of any size, to which words are joined.
 """
 
 from __future__ import annotations
@@ -25,7 +28,10 @@ from dugout.operators.relational import aggregate
 from dugout.sources.scratch import materialize_as_table
 
 _BYTE_PAIRS = 256 * 256
-_LONGEST_ENTRY = 64
+_LONGEST_IN_HEAD = 64
+
+# Gains are whole multiples of this unit, so that their sum doesn't depend on the order in which they are added.
+GAIN_UNIT = 2.0**-24
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -33,14 +39,16 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": words.distinct, "count": words.counts()})
 
 
-def _commonest(totals: DataFrame, size: int) -> pa.Table:
-    """The words from the least count on that leaves at most ``size`` of them, commonest first.
+def _commonest(totals: DataFrame, size: int, fewest: int) -> pa.Table:
+    """The words from the least count on that leaves at most ``size`` of them, or else ``fewest``, commonest first.
 
     That count is read off a histogram, because a plain limit would bring ``size`` words from every partition together.
     """
     histogram = aggregate(totals, ["count"], "count(*) AS words").orderBy(F.desc("count")).limit(size + 1).toArrow()
     left_out = histogram["count"].to_numpy()[histogram["words"].to_numpy().cumsum() > size]
     entries = totals.where(F.col("count") > int(left_out.max(initial=0))).toArrow()
+    if len(entries) < fewest and len(left_out):
+        entries = totals.orderBy(F.desc("count"), "word").limit(fewest).toArrow()
     return entries.sort_by([("count", "descending"), ("word", "ascending")])
 
 
@@ -51,20 +59,33 @@ def _spelling(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return text[offsets[:-1] + 1] * 256 + text[offsets[1:] - 1], text[:-1] * 256 + text[1:], offsets
 
 
-def _unlisted_counts(batches: Iterator[pa.RecordBatch], listed: Broadcast) -> np.ndarray:
-    """The running words outside the lexicon, counted by shape and then by byte pair."""
-    by_shape, by_pair = counts = np.zeros((2, _BYTE_PAIRS))
+def _spelling_counts(batches: Iterator[pa.RecordBatch], own_words: Broadcast) -> np.ndarray:
+    """The running words without a symbol of their own by shape, then those that occur once by shape and byte pair."""
+    all_by_shape, by_shape, by_pair = counts = np.zeros((3, _BYTE_PAIRS))
     for batch in batches:
-        unlisted = batch.filter(pc.invert(pc.is_in(batch["word"], listed.value)))
-        shapes, pairs, offsets = _spelling(unlisted["word"])
-        by_shape += np.bincount(shapes, unlisted["count"], _BYTE_PAIRS)
-        by_pair += np.bincount(pairs, np.repeat(unlisted["count"].to_numpy(), np.diff(offsets)), _BYTE_PAIRS)
+        others = batch.filter(pc.invert(pc.is_in(batch["word"], own_words.value)))
+        shapes, pairs, offsets = _spelling(others["word"])
+        is_single = others["count"].to_numpy() == 1
+        all_by_shape += np.bincount(shapes, others["count"], _BYTE_PAIRS)
+        by_shape += np.bincount(shapes, is_single, _BYTE_PAIRS)
+        by_pair += np.bincount(pairs, np.repeat(is_single, np.diff(offsets)), _BYTE_PAIRS)
     return counts.ravel()
 
 
+def _tail_gains(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        symbols, by_spelling, in_head = shared.value.look_up(batch["word"])
+        by_count = np.log(batch["count"].to_numpy() / shared.value.symbol_counts[symbols])
+        gains = np.rint((by_count - by_spelling) / GAIN_UNIT).astype(np.int64)
+        yield pa.record_batch({"word": batch["word"], "gain": gains}).filter(~in_head)
+
+
 @dataclass(frozen=True, eq=False)
 class Lexicon:
-    """``words`` and their ``counts``, commonest first. The other arrays go by shape, by symbol, and by byte pair."""
+    """The head's ``words`` and ``counts``, commonest first. The other arrays go by shape, by symbol, and by byte pair.
+
+    A word is *unlisted* if it is in neither head nor tail, that is, if the corpus doesn't repeat it.
+    """
 
     words: pa.Array
     counts: np.ndarray
@@ -74,17 +95,20 @@ class Lexicon:
     pair_log_probabilities: np.ndarray
 
     @classmethod
-    def fit(cls, texts: DataFrame, symbols: int, size: int) -> Lexicon:
-        """Count all words in the column ``text``, and list up to ``size`` of those that occur more than once."""
+    def fit(cls, texts: DataFrame, symbols: int, size: int) -> tuple[Lexicon, DataFrame]:
+        """Count all words in the column ``text``. Of the repeated ones, return a head of up to ``size``, and the tail.
+
+        The head always has the words that are symbols of their own. The tail has every other repeated ``word``, and the
+        ``gain`` in log-probability from scoring it by its count in place of its spelling.
+        """
         counted = texts.select("text").mapInArrow(_count_words, "word STRING, count BIGINT")
         totals = materialize_as_table(aggregate(counted, ["word"], "sum(count) AS count"))
-        entries = _commonest(totals.where(f"count > 1 AND octet_length(word) <= {_LONGEST_ENTRY}"), size)
+        repeated, own = totals.where("count > 1"), symbols // 2
+        entries = _commonest(repeated.where(f"octet_length(word) <= {_LONGEST_IN_HEAD}"), size, own)
         words, counts = entries["word"].combine_chunks(), entries["count"].to_numpy()
-        count_unlisted = partial(_unlisted_counts, listed=share(texts.sparkSession, words))
-        by_shape, by_pair = sum_over_tasks(totals, 2 * _BYTE_PAIRS, count_unlisted).reshape(2, _BYTE_PAIRS)
+        count_spellings = partial(_spelling_counts, own_words=share(texts.sparkSession, words[:own]))
+        shape_counts, by_shape, by_pair = sum_over_tasks(totals, 3 * _BYTE_PAIRS, count_spellings).reshape(3, -1)
 
-        own = symbols // 2
-        shape_counts = by_shape + np.bincount(_spelling(words[own:])[0], counts[own:], _BYTE_PAIRS)
         shape_symbols = np.minimum(own + np.argsort(np.argsort(-shape_counts, kind="stable")), symbols - 1)
         # One more unlisted word of every shape leaves room for words that the corpus doesn't have.
         spare = np.arange(symbols) >= own
@@ -93,15 +117,17 @@ class Lexicon:
         by_pair = by_pair.reshape(256, 256) + 1 / 256
         transitions = np.log(by_pair / by_pair.sum(axis=1, keepdims=True)).ravel()
         unlisted_counts = np.bincount(shape_symbols, by_shape) + spare
-        return cls(words, counts, shape_symbols, symbol_counts, unlisted_counts, transitions)
+        lexicon = cls(words, counts, shape_symbols, symbol_counts, unlisted_counts, transitions)
+        tail_gains = partial(_tail_gains, shared=share(texts.sparkSession, lexicon))
+        return lexicon, materialize_as_table(repeated.mapInArrow(tail_gains, "word STRING, gain BIGINT"))
 
-    def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's symbol, and the log-probability of the word given that symbol."""
+    def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each word's symbol, its log-probability given that symbol before any gain, and whether the head has it."""
         shapes, pairs, offsets = _spelling(words)
         ranks = pc.index_in(words, self.words).fill_null(-1).to_numpy()
-        is_listed = ranks >= 0
-        symbols = np.where(is_listed & (ranks < len(self.symbol_counts) // 2), ranks, self.shape_symbols[shapes])
+        in_head = ranks >= 0
+        symbols = np.where(in_head & (ranks < len(self.symbol_counts) // 2), ranks, self.shape_symbols[shapes])
         log_counts = np.log(np.maximum(self.unlisted_counts[symbols], 1))
         log_counts += run_sums(self.pair_log_probabilities[pairs], offsets)
-        log_counts[is_listed] = np.log(self.counts[ranks[is_listed]])
-        return symbols, log_counts - np.log(self.symbol_counts[symbols])
+        log_counts[in_head] = np.log(self.counts[ranks[in_head]])
+        return symbols, log_counts - np.log(self.symbol_counts[symbols]), in_head

@@ -10,21 +10,23 @@ averages the copies.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dugout.llm.lexicon import Lexicon
+from dugout.llm.lexicon import GAIN_UNIT, Lexicon
 from dugout.llm.ragged import offsets_of, run_sums
-from dugout.llm.texts import annotate, blocks, split_words, valid_text
+from dugout.llm.texts import Words, annotate, blocks, split_words, valid_text
 from dugout.llm.training import share, sum_over_tasks
 from dugout.llm.window_network import EDGE, PARAMETERS, REACH, SYMBOLS, WindowNetwork
+from dugout.operators.relational import aggregate
 from dugout.sources.scratch import materialize_as_table
 
 _SYMBOL = np.dtype("<u2")
@@ -35,7 +37,7 @@ _EDGES = np.full(REACH, EDGE, _SYMBOL).tobytes()
 class Training:
     """Each epoch reads all documents and masks a fresh ``mask_share`` of their words, or ``min_masks`` if that is more.
 
-    ``lexicon_size`` bounds the model, which is broadcast. Words beyond it are scored by their spelling.
+    ``lexicon_size`` bounds the word counts that are broadcast. The others are joined, so no word loses its count.
     """
 
     epochs: int = 4
@@ -50,17 +52,29 @@ def _texts(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     return docs.select(F.col(doc_id).alias("doc_id"), valid_text(text).alias("text"))
 
 
+def _uses(words: Words, is_wanted: np.ndarray) -> pa.ListArray:
+    """Per text, each wanted one of the distinct words that it has, and how often."""
+    places = np.flatnonzero(is_wanted[words.index])
+    owners, width = np.searchsorted(words.offsets, places, "right") - 1, max(len(words.distinct), 1)
+    pairs, uses = np.unique(owners * width + words.index[places], return_counts=True)
+    entries = pa.StructArray.from_arrays([words.distinct.take(pairs % width), pa.array(uses)], ["word", "uses"])
+    return pa.ListArray.from_arrays(np.searchsorted(pairs, np.arange(len(words.offsets)) * width), entries)
+
+
 def _encoded(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Replace each text by its ``symbols`` and the log-probability of its words given those symbols."""
+    """Store each text's ``symbols``, the log-probability of its words given those, and its words ``beyond_head``."""
     shared = share(texts.sparkSession, lexicon)
 
     def encode(block: pa.Array) -> tuple:
         words = split_words(block)
-        symbols, log_probabilities = shared.value.look_up(words.distinct)
+        symbols, log_probabilities, in_head = shared.value.look_up(words.distinct)
         runs = np.split(symbols.astype(_SYMBOL)[words.index], words.offsets[1:-1])
-        return np.diff(words.offsets), [run.tobytes() for run in runs], words.sums(log_probabilities)
+        packed = [run.tobytes() for run in runs]
+        return np.diff(words.offsets), packed, words.sums(log_probabilities), _uses(words, ~in_head)
 
-    return annotate(texts, F.col("text"), "n_tokens BIGINT, symbols BINARY, given_symbols DOUBLE", encode).drop("text")
+    schema = "n_tokens BIGINT, symbols BINARY, given_symbols DOUBLE, beyond_head ARRAY<STRUCT<word STRING, uses INT>>"
+    encoded = annotate(texts, F.col("text"), schema, encode).drop("text")
+    return materialize_as_table(encoded.selectExpr("*", "monotonically_increasing_id() AS row_no"))
 
 
 def _one_run(encoded: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -74,11 +88,11 @@ def _train_copy(
     batches: Iterator[pa.RecordBatch], start: Broadcast, masked: float, rate: float, seed: tuple[int, ...]
 ) -> np.ndarray:
     """The parameters after training on one task's documents, times the number of masked words, and then that number."""
-    random = np.random.default_rng([*seed, TaskContext.get().partitionId()])
 
     def lessons() -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for encoded in (batch["symbols"][block] for batch in batches for block in blocks(batch["symbols"])):
             symbols, _ = _one_run(encoded)
+            random = np.random.default_rng([*seed, zlib.crc32(symbols)])
             is_masked = (symbols != EDGE) & (random.random(len(symbols), np.float32) < masked)
             yield symbols, random.permutation(np.flatnonzero(is_masked))
 
@@ -103,15 +117,18 @@ def _train(encoded: DataFrame, lexicon: Lexicon, training: Training) -> WindowNe
     return WindowNetwork(parameters)
 
 
-def _scores(encoded: DataFrame, network: WindowNetwork) -> DataFrame:
+def _scores(encoded: DataFrame, tail: DataFrame, network: WindowNetwork) -> DataFrame:
     shared = share(encoded.sparkSession, network)
 
     def score(block: pa.Array) -> list[np.ndarray]:
         symbols, offsets = _one_run(block)
         return [run_sums(shared.value.log_probabilities(symbols), offsets)]
 
-    scored = annotate(encoded, F.col("symbols"), "of_symbols DOUBLE", score)
-    return scored.selectExpr("doc_id", "n_tokens", "of_symbols + given_symbols AS log_prob").selectExpr(
+    tail_uses = encoded.selectExpr("row_no", "inline(beyond_head)").join(tail, "word")
+    gains = aggregate(tail_uses, ["row_no"], f"sum(uses * gain) * {GAIN_UNIT!r}D AS gain")
+    scored = annotate(encoded, F.col("symbols"), "of_symbols DOUBLE", score).join(gains, "row_no", "left")
+    log_prob = "of_symbols + given_symbols + zeroifnull(gain) AS log_prob"
+    return scored.selectExpr("doc_id", "n_tokens", log_prob).selectExpr(
         "*", "exp(-try_divide(log_prob, n_tokens)) AS pseudo_perplexity"
     )
 
@@ -121,6 +138,7 @@ class MaskedLanguageModel:
     """A trained model. ``corpus_scores`` is what ``score`` gives for the training corpus, without encoding it again."""
 
     lexicon: Lexicon
+    tail: DataFrame
     network: WindowNetwork
     corpus_scores: DataFrame
 
@@ -130,10 +148,10 @@ class MaskedLanguageModel:
     ) -> MaskedLanguageModel:
         """Train on all rows, repeated ones as often as they occur. An empty table gives a model that knows nothing."""
         texts = _texts(docs, doc_id, text)
-        lexicon = Lexicon.fit(texts, SYMBOLS, training.lexicon_size)
-        encoded = materialize_as_table(_encoded(texts, lexicon))
+        lexicon, tail = Lexicon.fit(texts, SYMBOLS, training.lexicon_size)
+        encoded = _encoded(texts, lexicon)
         network = _train(encoded, lexicon, training)
-        return cls(lexicon, network, _scores(encoded, network))
+        return cls(lexicon, tail, network, _scores(encoded, tail, network))
 
     def score(self, docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
         """Per row: doc_id, n_tokens, log_prob (natural, summed over all words) and pseudo_perplexity (per word).
@@ -142,4 +160,4 @@ class MaskedLanguageModel:
         log_prob 0 and a null perplexity; one made of enormous words may have an infinite one. Rows are independent, so
         ids may be null and equal texts tie. Other columns are ignored, and an empty table gives no rows.
         """
-        return _scores(_encoded(_texts(docs, doc_id, text), self.lexicon), self.network)
+        return _scores(_encoded(_texts(docs, doc_id, text), self.lexicon), self.tail, self.network)

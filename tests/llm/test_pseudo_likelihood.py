@@ -1,12 +1,14 @@
 """The network is a proper conditional model with a right gradient, and prefers unseen prose to disorder."""
 
 import math
+from collections import Counter
 from random import Random
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from dugout.llm.lexicon import GAIN_UNIT
 from dugout.llm.pseudo_likelihood import MaskedLanguageModel, Training
 from dugout.llm.window_network import EDGE, PARAMETERS, SYMBOLS, WindowNetwork
 from tests.llm.corpus import ODD_ROWS, SYLLABLES, documents, in_order, prose
@@ -25,6 +27,13 @@ def model(spark):
     return MaskedLanguageModel.fit(documents(spark, ROWS), Training(lexicon_size=700))
 
 
+def look_up(model, words):
+    """Each word's symbol, and its log-probability given that symbol from head and tail together."""
+    gains = dict(model.tail.collect())
+    symbols, given_symbols, _ = model.lexicon.look_up(pa.array(words))
+    return symbols, given_symbols + [gains.get(word, 0) * GAIN_UNIT for word in words]
+
+
 def test_predictions_sum_to_one_and_use_both_sides_but_not_the_masked_symbol(network):
     def middle(*window):
         return network.log_probabilities(np.array([EDGE, EDGE, *window, EDGE, EDGE], np.uint16))[5]
@@ -46,7 +55,7 @@ def test_the_gradient_agrees_with_finite_differences(network):
 
 def test_a_score_is_the_sum_over_words_masked_one_at_a_time(spark, model):
     words = [*prose(500, 25).split(), "Unheard-of", "汉字"]
-    symbols, given_symbols = model.lexicon.look_up(pa.array(words))
+    symbols, given_symbols = look_up(model, words)
     padded = np.array([EDGE, EDGE, *symbols, EDGE, EDGE], np.uint16)
     windows = (np.pad(padded[at : at + 5], 2, constant_values=EDGE) for at in range(len(words)))
     total = given_symbols.sum() + sum(model.network.log_probabilities(window)[4] for window in windows)
@@ -56,13 +65,28 @@ def test_a_score_is_the_sum_over_words_masked_one_at_a_time(spark, model):
 
 
 def test_listed_and_unlisted_words_share_the_probability_of_their_symbol(model):
-    lexicon = model.lexicon
-    symbols, given_symbols = lexicon.look_up(lexicon.words)
+    lexicon, counts = model.lexicon, Counter(word for _, text in ROWS for word in text.split())
+    symbols, given_symbols = look_up(model, [word for word, count in counts.items() if count > 1])
     listed = np.bincount(symbols, np.exp(given_symbols), SYMBOLS)
     assert listed + lexicon.unlisted_counts / lexicon.symbol_counts == pytest.approx(1)
     assert lexicon.symbol_counts.sum() == sum(len(text.split()) for _, text in ROWS) + SYMBOLS // 2
 
 
+def test_scores_do_not_depend_on_how_many_counts_are_broadcast(spark, model):
+    expected = dict(values(model.corpus_scores, "doc_id", "log_prob"))
+    for size in (0, 1_000_000):
+        other = MaskedLanguageModel.fit(documents(spark, ROWS), Training(lexicon_size=size))
+        assert dict(values(other.corpus_scores, "doc_id", "log_prob")) == pytest.approx(expected)
+
+
+def test_long_repeated_words_are_scored_by_their_counts(spark):
+    often, seldom = "a" + "bc" * 50 + "z", "a" + "de" * 90 + "z"
+    untrained = MaskedLanguageModel.fit(documents(spark, enumerate([often] * 6 + [seldom] * 2)), Training(epochs=0))
+    docs = documents(spark, [(None, f"{often} {often}"), (None, f"{seldom} {seldom}")])
+    lower, higher = values(untrained.score(docs), "log_prob")
+    assert higher - lower == pytest.approx(2 * math.log(3), rel=1e-5)
+
+
 def test_unseen_prose_beats_the_same_words_in_disorder(spark, model):
     texts = [prose(900, 400, lang) for lang in SYLLABLES]
     jumbled = [" ".join(Random(0).sample(text.split(), len(text.split()))) for text in (*texts, " ".join(texts))]
