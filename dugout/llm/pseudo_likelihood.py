@@ -10,6 +10,7 @@ averages the copies.
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dugout.llm.lexicon import GAIN_UNIT, Lexicon
-from dugout.llm.ragged import offsets_of, run_sums
+from dugout.llm.ragged import offsets_of, ranges, run_sums
 from dugout.llm.texts import Words, annotate, blocks, split_words, valid_text
 from dugout.llm.training import share, sum_over_tasks
 from dugout.llm.window_network import EDGE, PARAMETERS, REACH, SYMBOLS, WindowNetwork
@@ -35,13 +36,13 @@ _EDGES = np.full(REACH, EDGE, _SYMBOL).tobytes()
 
 @dataclass(frozen=True)
 class Training:
-    """Each epoch reads all documents and masks a fresh ``mask_share`` of their words, or ``min_masks`` if that is more.
+    """The words are dealt into as many parts as there are ``epochs``, and each epoch masks another, so all are learnt.
 
+    If a part has fewer than ``min_masks`` words, an epoch masks several.
     ``lexicon_size`` bounds the word counts that are broadcast. The others are joined, so no word loses its count.
     """
 
     epochs: int = 4
-    mask_share: float = 0.025
     min_masks: int = 250_000
     learning_rate: float = 0.01
     lexicon_size: int = 200_000
@@ -85,19 +86,21 @@ def _one_run(encoded: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _train_copy(
-    batches: Iterator[pa.RecordBatch], start: Broadcast, masked: float, rate: float, seed: tuple[int, ...]
+    batches: Iterator[pa.RecordBatch], start: Broadcast, training: Training, epoch: int, masked_parts: int
 ) -> np.ndarray:
     """The parameters after training on one task's documents, times the number of masked words, and then that number."""
 
     def lessons() -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for encoded in (batch["symbols"][block] for batch in batches for block in blocks(batch["symbols"])):
-            symbols, _ = _one_run(encoded)
-            random = np.random.default_rng([*seed, zlib.crc32(symbols)])
-            is_masked = (symbols != EDGE) & (random.random(len(symbols), np.float32) < masked)
+            symbols, offsets = _one_run(encoded)
+            random = np.random.default_rng([training.seed, epoch, zlib.crc32(symbols)])
+            # A word's part follows from its text alone, so it is the same in every epoch however rows are batched.
+            parts = ranges(np.fromiter(map(zlib.crc32, encoded.to_pylist()), np.int64), np.diff(offsets))
+            is_masked = (symbols[:-REACH] != EDGE) & ((parts - epoch) % training.epochs < masked_parts)
             yield symbols, random.permutation(np.flatnonzero(is_masked))
 
     network = WindowNetwork(start.value.copy())
-    seen = network.train(lessons(), rate)
+    seen = network.train(lessons(), training.learning_rate * (1 - epoch / training.epochs))
     return np.append(network.parameters.astype(np.float64), 1) * seen
 
 
@@ -107,9 +110,9 @@ def _train(encoded: DataFrame, lexicon: Lexicon, training: Training) -> WindowNe
         train_copy = partial(
             _train_copy,
             start=share(encoded.sparkSession, parameters),
-            masked=max(training.mask_share, training.min_masks / lexicon.symbol_counts.sum()),
-            rate=training.learning_rate * (1 - epoch / training.epochs),
-            seed=(training.seed, epoch),
+            training=training,
+            epoch=epoch,
+            masked_parts=max(1, math.ceil(training.epochs * training.min_masks / lexicon.symbol_counts.sum())),
         )
         total = sum_over_tasks(encoded.select("symbols"), PARAMETERS + 1, train_copy)
         if total[-1]:

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from dugout.llm import pseudo_likelihood
 from dugout.llm.lexicon import GAIN_UNIT
 from dugout.llm.pseudo_likelihood import MaskedLanguageModel, Training
 from dugout.llm.window_network import EDGE, PARAMETERS, SYMBOLS, WindowNetwork
@@ -87,6 +88,23 @@ def test_long_repeated_words_are_scored_by_their_counts(spark):
     assert higher - lower == pytest.approx(2 * math.log(3), rel=1e-5)
 
 
+def test_every_word_is_a_target_once_however_rows_are_batched(spark, monkeypatch):
+    targets, batch_rows = [], iter([1, 7, 3, 100])
+
+    def in_one_task(rows, size, vector_of):
+        return vector_of(rows.toArrow().to_batches(next(batch_rows)))
+
+    def note_targets(network, symbols, places):
+        targets.extend(symbols[places])
+        return np.zeros_like(network.parameters)
+
+    monkeypatch.setattr(pseudo_likelihood, "sum_over_tasks", in_one_task)
+    monkeypatch.setattr(WindowNetwork, "gradient", note_targets)
+    texts = [" ".join(f"w{length}_{at}" for at in range(length)) for length in range(30)] * 2
+    MaskedLanguageModel.fit(documents(spark, enumerate(texts)), Training(min_masks=0))
+    assert Counter(targets) == dict.fromkeys(range(sum(range(30))), 2)
+
+
 def test_unseen_prose_beats_the_same_words_in_disorder(spark, model):
     texts = [prose(900, 400, lang) for lang in SYLLABLES]
     jumbled = [" ".join(Random(0).sample(text.split(), len(text.split()))) for text in (*texts, " ".join(texts))]
