@@ -38,6 +38,10 @@ _CODE_BYTES = 8
 _COMMON_WORDS = 256
 _FOLDS = 4
 
+# Each odd factor puts the hashes of word trigrams in another order. Texts are copies if they have the same least hash
+# in all 16 orders, which at a similarity of one half happens to one pair in 65,536.
+_ORDERS = np.array([1, *(xxhash.xxh3_64_intdigest(bytes([n])) | 1 for n in range(15))], np.uint64).view(np.int64)
+
 # A word sets a class apart if it is this many times as frequent there. Every word of the corpus is tested, so the
 # G statistic must be significant at 1 in 100,000.
 _LIFT, _SIGNIFICANT = 8, 19.51
@@ -96,14 +100,19 @@ class Dictionaries:
         return type(self), (self.ordinary, self.toxic, self.window_words)
 
 
-def _families(texts: pa.Array) -> list[list[int]]:
-    """The least hash of any three consecutive words, which most near copies of a text share."""
+def _min_hashes(texts: pa.Array) -> list[tuple[int, ...]]:
+    """The least hash of any three consecutive words, and a digest of the least ones in all orders.
+
+    Most near copies share the first, but so may texts with one phrase in common. The second tells those apart.
+    """
 
-    def family(text: str) -> int:
+    def min_hashes(text: str) -> tuple[int, int]:
         codes = np.frombuffer(_coded(text) + bytes(2 * _CODE_BYTES), np.int64)
-        return (codes[:-2] + 3 * codes[1:-1] + 5 * codes[2:]).min(initial=np.iinfo(np.int64).max)
+        trigrams = codes[:-2] + 3 * codes[1:-1] + 5 * codes[2:]
+        least = np.array([(trigrams * factor).min(initial=2**63 - 1) for factor in _ORDERS])
+        return least[0], xxhash.xxh3_64_intdigest(least.tobytes()) - 2**63
 
-    return [[family(text) for text in texts.to_pylist()]]
+    return list(zip(*map(min_hashes, texts.to_pylist())))
 
 
 def _stored_ids(ids: DataFrame) -> DataFrame:
@@ -113,17 +122,18 @@ def _stored_ids(ids: DataFrame) -> DataFrame:
 
 
 def _examples(texts: DataFrame, labels: DataFrame) -> DataFrame:
-    """Store the labelled texts, so that training reads the corpus once. A ``family`` of copies shares a ``fold``."""
-    labelled = annotate(texts.join(_stored_ids(labels), "doc_id"), F.col("text"), "family BIGINT", _families)
+    """Store the labelled texts, so that training reads the corpus once. Texts of one ``family`` share a ``fold``."""
+    schema = "family BIGINT, signature BIGINT"
+    labelled = annotate(texts.join(_stored_ids(labels), "doc_id"), F.col("text"), schema, _min_hashes)
     fold = f"int(pmod(xxhash64(family), {_FOLDS})) AS fold"
     return materialize_as_table(labelled.selectExpr("*", fold, "monotonically_increasing_id() AS row_no"))
 
 
-def _one_per_family(examples: DataFrame) -> DataFrame:
-    """Of each family and class, one example with the smallest id. Only the others, usually few, are joined to texts."""
+def _without_copies(examples: DataFrame) -> DataFrame:
+    """Per signature and class, one example with the smallest id. Only the others, usually few, are joined to texts."""
     rows = examples.drop("text")
-    leaders = aggregate(rows, ["family", "toxic"], "min(struct(doc_id, row_no)).row_no AS leader")
-    copies = look_up(rows, leaders, ["family", "toxic"]).where("row_no != leader").select("row_no")
+    leaders = aggregate(rows, ["signature", "toxic"], "min(struct(doc_id, row_no)).row_no AS leader")
+    copies = look_up(rows, leaders, ["signature", "toxic"]).where("row_no != leader").select("row_no")
     return examples.join(_stored_ids(copies), "row_no", "left_anti")
 
 
@@ -154,7 +164,7 @@ def _characteristic(counts: DataFrame, toxic: int, folds: list[int], totals: np.
 def _train_dictionaries(examples: DataFrame, dictionary_words: int, window_words: int) -> list[Dictionaries]:
     """For each fold the dictionaries trained on the other folds, followed by those trained on all."""
     cells = {f"docs_{fold}_{toxic}": (fold, toxic) for fold, toxic in product(range(_FOLDS), (0, 1))}
-    distinct = _one_per_family(examples).select("fold", "toxic", "text")
+    distinct = _without_copies(examples).select("fold", "toxic", "text")
     mentions = distinct.mapInArrow(_word_mentions, "fold INT, toxic INT, word BIGINT, docs BIGINT")
     sums = (f"sum(IF(fold = {fold} AND toxic = {toxic}, docs, 0)) AS {name}" for name, (fold, toxic) in cells.items())
     counts = materialize_as_table(aggregate(mentions, ["word"], *sums))

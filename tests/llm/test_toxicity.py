@@ -76,6 +76,24 @@ def test_a_repeated_row_counts_as_copies_under_other_ids_do(spark):
     assert values(repeated.predict(documents(spark, [(1, "marmalade " * 30)])), "predicted") == [0]
 
 
+def test_texts_that_share_only_a_passage_all_count_and_copies_once(spark, monkeypatch):
+    counted, characteristic = [], toxicity._characteristic
+
+    def note_totals(counts, toxic, folds, totals, size):
+        counted.append(totals.sum())
+        return characteristic(counts, toxic, folds, totals, size)
+
+    def numbered(stem, words):
+        return " ".join(f"{stem}_{n}" for n in range(words))
+
+    monkeypatch.setattr(toxicity, "_characteristic", note_totals)
+    texts = [f"{numbered('shared', 15)} {numbered(f'own{n}', 45)}" for n in range(200)]
+    texts += [numbered("long", 5000), numbered("long", 5000).upper(), numbered("long", 5001)]
+    labels = small_table(spark, [(doc_id, 0) for doc_id in range(len(texts))], LABELS)
+    ToxicityClassifier.fit(documents(spark, enumerate(texts)), labels)
+    assert set(counted) == {200 * 60 + 5000}
+
+
 def test_odd_rows(spark, classifier):
     scored = classifier.predict(documents(spark, ODD_ROWS).selectExpr("*", "7 AS score", "7 AS predicted"))
     results = values(scored, "text", "score", "predicted", "toxic")
