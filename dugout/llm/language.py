@@ -10,7 +10,7 @@ from __future__ import annotations
 import base64
 import re
 from collections.abc import Collection, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from pathlib import Path
 
@@ -32,6 +32,10 @@ UNDETERMINED = "und"
 # The shares of each language's probabilities that come from the mean of all languages, and from a uniform choice.
 _BORROWED, _UNIFORM = 0.01, 0.001
 
+# How far a text's log-likelihood per byte may lie below its language's mean, in standard deviations of single words:
+# a fixed margin for topic and style, and one for chance that shrinks with the root of the number of words.
+_MARGIN, _CHANCE_MARGIN = 2, 3
+
 
 def read_vocabulary(path: str) -> Vocabulary:
     """From a tiktoken rank file, the pieces that can occur in a word of lower-case letters."""
@@ -65,6 +69,23 @@ def _expected_counts(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> np
     return expected.ravel()
 
 
+def _sizes(words: pa.Array) -> np.ndarray:
+    """The bytes of each word, with the space before it."""
+    return pc.binary_length(words).to_numpy() + 1
+
+
+def _fit_moments(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> np.ndarray:
+    """Per language, the sums over all bytes of the powers 0, 1 and 2 of their word's log-likelihood per byte."""
+    model = shared.value
+    moments = np.zeros((3, len(model.languages)))
+    for batch in batches:
+        sizes, columns = _sizes(batch["word"]), batch["language"].to_numpy()
+        own = model.vocabulary.log_likelihoods(batch["word"], model.probabilities)[np.arange(len(batch)), columns]
+        for power, sums in enumerate(moments):
+            sums += np.bincount(columns, batch["count"].to_numpy() * sizes * (own / sizes) ** power, len(sums))
+    return moments.ravel()
+
+
 def _smoothed(expected: np.ndarray) -> np.ndarray:
     own = expected / np.maximum(expected.sum(axis=0), 1)
     mixed = own + _BORROWED * own.mean(axis=1, keepdims=True) + _UNIFORM / len(own)
@@ -73,12 +94,17 @@ def _smoothed(expected: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True, eq=False)
 class LanguageIdentifier:
-    """``probabilities`` has a row per piece of the vocabulary and a column per language."""
+    """``probabilities`` has a row per piece of the vocabulary and a column per language.
+
+    ``fit_means`` and ``fit_deviations`` describe, per language, the log-likelihood per byte of its labelled words.
+    """
 
     vocabulary: Vocabulary
     languages: tuple[str, ...]
     documents: np.ndarray
     probabilities: np.ndarray
+    fit_means: np.ndarray | None = None
+    fit_deviations: np.ndarray | None = None
 
     @classmethod
     def fit(
@@ -111,7 +137,11 @@ class LanguageIdentifier:
         for _ in range(iterations):
             step = partial(_expected_counts, shared=share(docs.sparkSession, model(probabilities)))
             probabilities = _smoothed(sum_over_tasks(words, probabilities.size, step).reshape(shape))
-        return model(probabilities)
+
+        moments = partial(_fit_moments, shared=share(docs.sparkSession, model(probabilities)))
+        sums = sum_over_tasks(words, 3 * len(found), moments).reshape(3, -1)
+        means, squares = sums[1:] / np.maximum(sums[0], 1)
+        return replace(model(probabilities), fit_means=means, fit_deviations=np.sqrt(np.maximum(squares - means**2, 0)))
 
     def predict(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Add ``lang_pred``, the likeliest language of the whole text, and ``score``, its posterior probability.
@@ -122,22 +152,34 @@ class LanguageIdentifier:
         """
         shared = share(docs.sparkSession, self)
         schema = "lang_pred STRING, score DOUBLE"
-        return annotate(docs, valid_text(text), schema, lambda texts: shared.value.classify(texts))
+        return annotate(docs, valid_text(text), schema, lambda texts: shared.value.classify(texts)[:2])
 
     def keep_identified(
         self, docs: DataFrame, min_score: float = 0.65, wanted: Collection[str] | None = None, text: str = "text"
     ) -> DataFrame:
-        """The rows, unchanged, whose language is known with ``min_score`` or more and, if given, is ``wanted``."""
-        predicted = self.predict(docs.select(F.struct("*").alias("row"), F.col(text).alias("text")))
+        """The rows, unchanged, whose language is known with ``min_score`` or more and, if given, is ``wanted``.
+
+        The score only compares the learnt languages with each other. So a text also goes if its log-likelihood per byte
+        is far below that of its language's labelled texts, as that of junk or of a language that wasn't learnt is.
+        """
+        shared, schema = share(docs.sparkSession, self), "lang_pred STRING, score DOUBLE, fits BOOLEAN"
+        rows = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"))
+        predicted = annotate(rows, valid_text("text"), schema, lambda texts: shared.value.classify(texts))
         is_wanted = F.col("lang_pred").isin([*(self.languages if wanted is None else wanted)])
-        return predicted.where(is_wanted & (F.col("score") >= min_score)).select("row.*")
+        return predicted.where(is_wanted & F.col("fits") & (F.col("score") >= min_score)).select("row.*")
 
-    def classify(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Inside a task, the language and score of each text."""
+    def classify(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Inside a task, the language and score of each text, and whether it is likely enough in that language."""
         if not self.languages:
-            return np.full(len(texts), UNDETERMINED), np.zeros(len(texts))
+            return np.full(len(texts), UNDETERMINED), np.zeros(len(texts)), np.zeros(len(texts), bool)
         words = _letter_words(texts)
-        joint = words.sums(self.vocabulary.log_likelihoods(words.distinct, self.probabilities)) + np.log(self.documents)
+        likelihoods = self.vocabulary.log_likelihoods(words.distinct, self.probabilities)
+        joint = words.sums(likelihoods) + np.log(self.documents)
         score = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
-        has_letters = np.diff(words.offsets) > 0
-        return np.where(has_letters, np.take(self.languages, joint.argmax(axis=1)), UNDETERMINED), score * has_letters
+        best, lengths = joint.argmax(axis=1), np.diff(words.offsets)
+        margins = _MARGIN + _CHANCE_MARGIN / np.sqrt(np.maximum(lengths, 1))
+        floors = self.fit_means[best] - margins * self.fit_deviations[best]
+        # Each word counts in its own likeliest language, so that quoting another learnt language does no harm.
+        fits = words.sums(likelihoods.max(axis=1)) >= floors * words.sums(_sizes(words.distinct))
+        has_letters = lengths > 0
+        return np.where(has_letters, np.take(self.languages, best), UNDETERMINED), score * has_letters, fits

@@ -1,6 +1,8 @@
 """The forward algorithm against listing all segmentations, and held-out accuracy."""
 
 import math
+from random import Random
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -111,6 +113,17 @@ def test_only_clear_and_wanted_languages_are_kept(spark, identifier):
     assert values(identifier.keep_identified(docs, wanted=["de"]), "doc_id") == [1]
 
 
+@pytest.mark.parametrize("learnt", [["en"], ["en", "de"]], ids=str)
+def test_long_texts_in_no_learnt_language_are_dropped(spark, vocabulary, learnt):
+    rows = [(seed, prose(seed, 200, lang), lang) for seed in range(10) for lang in learnt]
+    identifier = LanguageIdentifier.fit(documents(spark, rows, SCHEMA), vocabulary)
+    clean = [(seed, prose(seed, words, lang)) for seed, words in enumerate([8, 40, 3000], 100) for lang in learnt]
+    # Junk made up for this test.
+    junk = "".join(Random(0).choices(ascii_lowercase + "    ", k=9000))
+    docs = documents(spark, [*clean, (1, prose(1, 3000, "fr")), (2, junk), (3, "слово за словом " * 500)])
+    assert values(identifier.keep_identified(docs), "doc_id") == [doc_id for doc_id, _ in clean]
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     docs = documents(spark, [(1, "abab", "y"), (2, "abab", "x")], SCHEMA)
     predicted = LanguageIdentifier.fit(docs, SMALL, iterations=1).predict(docs)
