@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 from dugout.llm import quality
 from dugout.llm.exact_dedup import exact_duplicates
 from dugout.llm.language import LanguageIdentifier, read_vocabulary
+from dugout.llm.merkle import DOCUMENT_FIELDS, MerkleTrees, leaf_digest, proof_digest, with_verdicts
 from dugout.llm.mixing import SourceMixer, source_names
 from dugout.llm.packing import pack_documents
 from dugout.llm.pseudo_likelihood import MaskedLanguageModel
 from dugout.llm.simhash import near_duplicates
+from dugout.llm.top_k import BitSlicedIndex
 from dugout.llm.toxicity import ToxicityClassifier
 from dugout.llm.warc import Archive
+from dugout.llm.whitening import Whitener
 from dugout.sources.scratch import scratch_folder
 
 LANGUAGE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -24,6 +27,9 @@ SOURCE_WEIGHTS = (1, 2, 3)
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 PACKING_TOKENIZER = "word_bpe_49k.json"
+MANIFEST_TREES = MerkleTrees(fan_out=3)
+WHITENING_SCALE, WHITENED_COMPONENTS = 256, 4
+SEARCH_SCALE, NEIGHBOURS, QUERY_EVERY = 64, 20, 20
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -118,3 +124,44 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     return standard_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Merkle manifest of all documents: each one's leaf, its source's subroot, the root, and the proof."""
+    return MANIFEST_TREES.manifest(read_table(spark, data_dir, "documents"))
+
+
+def audit_received_texts(docs: DataFrame, received: str) -> DataFrame:
+    """The manifest of ``docs`` with each proof as a digest, and whether it holds for the text in ``received``."""
+    claimed = leaf_digest([received if field == "text" else field for field in DOCUMENT_FIELDS])
+    return with_verdicts(MANIFEST_TREES.manifest(docs, claimed=claimed), "claimed").select(
+        "doc_id", "leaf", "subroot", "root", proof_digest().alias("proof_sha256"), "folded_root", "verified"
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's four leading whitened components, their shares of the variance, and how white they came out.
+
+    ``n`` counts the distinct vectors. ``deviation`` is ``n`` squared times the squared distance from their mean; it is
+    null where 64 bits cannot hold that, and ``exact_deviation`` has it in any case.
+    """
+    embeddings = read_table(spark, data_dir, "embeddings")
+    whitener = Whitener.fit(embeddings, WHITENED_COMPONENTS, WHITENING_SCALE)
+    values = whitener.transform(embeddings).selectExpr("vec_id", "deviation", "posexplode(whitened) AS (axis, value)")
+    return values.select(
+        "vec_id",
+        (F.col("axis") + 1).alias("component"),
+        F.lit(whitener.components.centre.rows).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"),
+        F.col("value").alias("whitened"),
+        F.lit(whitener.components.explained)[F.col("axis")].alias("explained"),
+        F.lit(whitener.identity_error()).alias("identity_error"),
+        F.col("deviation").cast("string").alias("exact_deviation"),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Index all embeddings, and find the 20 others with the greatest inner product for every twentieth id."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    index = BitSlicedIndex.build(embeddings, output_dir, SEARCH_SCALE)
+    return index.search(embeddings.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)

@@ -38,3 +38,21 @@ FROM parts LEFT JOIN covered USING (doc_id)"""
 SOURCE_SIZES = f"""
 SELECT doc_id, len({_WORDS}) AS size, sum(len({_WORDS})) OVER (PARTITION BY source)::BIGINT AS source_size
 FROM documents"""
+
+_USABLE_EMBEDDINGS = "embeddings WHERE len([entry FOR entry IN embedding IF isfinite(entry)]) = len(embedding)"
+
+EMBEDDING_DEVIATIONS = f"""
+WITH vectors AS (SELECT vec_id, [floor(256 * c::DOUBLE)::BIGINT FOR c IN embedding] AS x FROM {_USABLE_EMBEDDINGS}),
+fitted AS (SELECT unnest(x) AS entry, unnest(range(len(x))) AS axis FROM (SELECT DISTINCT x FROM vectors)),
+sums AS (SELECT axis, count(*) AS n, sum(entry) AS total FROM fitted GROUP BY axis),
+entries AS (SELECT vec_id, unnest(x) AS entry, unnest(range(len(x))) AS axis FROM vectors)
+SELECT vec_id, unnest([1, 2, 3, 4]) AS component, n, sum((n * entry - total) * (n * entry - total))::BIGINT AS deviation
+FROM entries JOIN sums USING (axis) GROUP BY vec_id, n"""
+
+NEAREST_EMBEDDINGS = f"""
+WITH vectors AS (SELECT vec_id, [floor(64 * c::DOUBLE) FOR c IN embedding] AS x FROM {_USABLE_EMBEDDINGS}),
+scored AS (
+    SELECT asked.vec_id AS query_id, found.vec_id, list_inner_product(asked.x, found.x)::BIGINT AS score
+    FROM vectors AS asked JOIN vectors AS found ON asked.vec_id != found.vec_id WHERE asked.vec_id % 20 = 0)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
+FROM scored QUALIFY rank <= 20"""

@@ -13,7 +13,7 @@ from tests.support import assert_same, plan_of
 
 def duck(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in ("documents", "labels", "pages"):
+        for name in ("documents", "embeddings", "labels", "pages"):
             connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
         return pa.table(connection.sql(sql))
 
@@ -25,8 +25,10 @@ def duck(data_dir: str, sql: str) -> pa.Table:
         (queries.source_mix, queries_sql.SOURCE_SIZES, True),
         (queries.archived_pages, queries_sql.ARCHIVED_PAGES, False),
         (queries.quality_verdicts, queries_sql.QUALITY_MEASUREMENTS, False),
+        (queries.whitened_embeddings, queries_sql.EMBEDDING_DEVIATIONS, False),
+        (queries.nearest_embeddings, queries_sql.NEAREST_EMBEDDINGS, False),
     ],
-    ids=["exact duplicates", "source mix", "archived pages", "quality verdicts"],
+    ids=["exact duplicates", "source mix", "archived pages", "quality verdicts", "whitening", "nearest embeddings"],
 )
 def test_query_matches_its_sql_with_scalable_plans(spark, small_dir, query, sql, in_the_jvm, monkeypatch):
     plans, frame = [], type(spark.range(0))
