@@ -1,6 +1,6 @@
 """Keeping stored tables in step with the weekly deliveries of reports."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +15,9 @@ from dugout.rules import SEASON, Season
 from dugout.session import concurrently
 from dugout.sources.scratch import materialize, materialize_as_table, scratch_folder
 from dugout.sources.snapshots import Snapshot
-from dugout.sources.storage import StoredTable
+from dugout.sources.storage import RoundTable
 from dugout.sources.tables import SCHEMAS, Tables, small_table
+from dugout.sources.versions import Versions
 
 # The form table keeps the report that each row derives from, so a refresh never goes back to old deliveries.
 _FORM_INPUTS = (*ATHLETE_ROUND, "record_id", "recorded_at", "points", "price_open")
@@ -28,21 +29,20 @@ _NOTICEABLE = 1e-6
 _DELIVERY = "concat('week', load_week, '_', count(*), '_', sum(CAST(xxhash64(record_id) AS DECIMAL(20)))) AS delivery"
 
 
-def stats_table(spark: SparkSession, output_dir: str) -> StoredTable:
+def stats_table(spark: SparkSession, output_dir: str) -> RoundTable:
     """The stored table of the report that holds for each athlete and round."""
-    return StoredTable(spark, f"{output_dir}/stats", ATHLETE_ROUND, SCHEMAS["round_stats"])
+    return RoundTable(Versions(spark, f"{output_dir}/stats"), ATHLETE_ROUND, SCHEMAS["round_stats"])
 
 
-def merge_delivery(table: StoredTable, delivery: DataFrame, rounds: Iterable[int], tag: str = "") -> None:
+def merge_delivery(table: RoundTable, delivery: DataFrame, rounds: Collection[int], tag: str = "") -> None:
     """Upsert the reports that are new or newer than the stored ones, from a delivery with one per athlete and round.
 
-    ``rounds`` are the rounds that the delivery reports on; stored rows of other rounds aren't read.
+    ``rounds`` are the rounds that the delivery reports on. Only those are read, and only the changed ones written.
     """
-    # A stored row was only ever replaced by a newer one, so comparing with replaced rows too changes nothing.
-    stored = table.read_with_replaced().where(among("round_id", rounds))
     is_outdated = F.expr("""new.athlete_id = old.athlete_id AND new.round_id = old.round_id
                             AND (new.recorded_at, new.record_id) <= (old.recorded_at, old.record_id)""")
-    table.upsert(delivery.alias("new").join(stored.alias("old"), is_outdated, "left_anti"), tag)
+    changes = delivery.alias("new").join(table.read(rounds).alias("old"), is_outdated, "left_anti")
+    table.upsert(materialize(changes), tag)
 
 
 def round_stats_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -53,7 +53,7 @@ def round_stats_upsert(spark: SparkSession, data_dir: str, output_dir: str | Non
     unfinished one, and a week that has since received another file is merged again.
     """
     table = stats_table(spark, output_dir or scratch_folder(spark, "stats"))
-    reports, merged = Tables(spark, data_dir)["round_stats"], {write.tag for write in table.writes()}
+    reports, merged = Tables(spark, data_dir)["round_stats"], {version.tag for version in table.versions.committed()}
     calendar = aggregate(reports, ["load_week"], _DELIVERY, "collect_set(round_id) AS rounds").collect()
     pending = sorted(week for week in calendar if week.delivery not in merged)
     # The log is sorted into its deliveries once, instead of being scanned again for each of them.
@@ -69,12 +69,13 @@ def _form_rows(stats: DataFrame) -> DataFrame:
     return with_form(stats.select(*_FORM_INPUTS)).selectExpr("*", f"{following('price_open')} AS price_close")
 
 
-def write_form_snapshot(reports: DataFrame, output_dir: str, as_of_round: int) -> DataFrame:
+def write_form_snapshot(reports: DataFrame, output_dir: str, as_of_round: int) -> Snapshot:
     """Store the form table as it could be known before ``as_of_round`` was played, replacing that round's snapshot."""
     known = newest_by_athlete(reports.where(f"load_week < {as_of_round} AND round_id <= {as_of_round}"))
     rows = _form_rows(known).select(*ATHLETE_ROUND, "record_id", "points", "price_open", "price_close", "points_mean")
-    stored = Snapshot(reports.sparkSession, output_dir, "form_snapshots", as_of_round).replace(rows)
-    return stored.selectExpr(f"{as_of_round} AS as_of_round", "*")
+    snapshot = Snapshot(reports.sparkSession, output_dir, "form_snapshots", as_of_round)
+    snapshot.replace(rows)
+    return snapshot
 
 
 def snapshot_backfill(
@@ -82,28 +83,31 @@ def snapshot_backfill(
 ) -> DataFrame:
     """Rebuild the form snapshots of the last three rounds from what had been delivered at the time.
 
-    The last played round is then restated, which replaces its snapshot and leaves the other two as they are.
+    The last played round is then restated, which replaces its snapshot and leaves the other two as they are. The rows
+    are read back through the catalog, in which each snapshot is a partition of one table.
     """
     reports = Tables(spark, data_dir)["round_stats"]
     write = partial(write_form_snapshot, reports, output_dir or scratch_folder(spark, "backfill"))
     rounds = range(season.current_round - 2, season.current_round + 1)
-    snapshots = dict(zip(rounds, concurrently(spark, *(partial(write, as_of_round) for as_of_round in rounds))))
-    snapshots[season.last_played] = write(season.last_played)
-    return stack(snapshots.values())
+    snapshots = concurrently(spark, *(partial(write, as_of_round) for as_of_round in rounds))
+    for snapshot in snapshots:
+        snapshot.publish()
+    table = write(season.last_played).publish()
+    return spark.table(table).where(among("as_of_round", rounds)).selectExpr("as_of_round", "* EXCEPT (as_of_round)")
 
 
-def form_table(spark: SparkSession, output_dir: str) -> StoredTable:
+def form_table(spark: SparkSession, output_dir: str) -> RoundTable:
     """The stored table of each stat's form and closing price."""
-    return StoredTable(spark, f"{output_dir}/form", ATHLETE_ROUND, _FORM_SCHEMA)
+    return RoundTable(Versions(spark, f"{output_dir}/form"), ATHLETE_ROUND, _FORM_SCHEMA)
 
 
-def refresh_form(table: StoredTable, new_reports: DataFrame) -> DataFrame:
+def refresh_form(table: RoundTable, new_reports: DataFrame) -> DataFrame:
     """Recompute the athletes that ``new_reports`` mention, upsert the rows that changed, and return those."""
 
     def moved(column: str) -> str:
         return f"coalesce(abs({column} - old.{column}) > {_NOTICEABLE}, {column} IS DISTINCT FROM old.{column})"
 
-    stored = table.read(matching=new_reports.select("athlete_id"))
+    stored = table.read().join(new_reports.select("athlete_id").distinct(), "athlete_id", "left_semi")
     old = stored.selectExpr(*ATHLETE_ROUND, "struct(record_id, points_mean, price_close) AS old")
     changes = materialize(
         _form_rows(newest_reports(stack([stored, new_reports])))
@@ -127,8 +131,8 @@ def incremental_form_refresh(
     reports, output_dir = Tables(spark, data_dir)["round_stats"], output_dir or scratch_folder(spark, "form")
     table, applied = form_table(spark, output_dir), Snapshot(spark, output_dir, "form_deliveries")
     deliveries = dict(aggregate(reports, ["load_week"], _DELIVERY).collect())
-    if table.last_write() is None:
-        table.replace(_form_rows(newest_by_athlete(reports.where(f"load_week < {season.last_played}"))))
+    if not table.versions.committed():
+        table.replace_rounds(_form_rows(newest_by_athlete(reports.where(f"load_week < {season.last_played}"))))
         known = {week: delivery for week, delivery in deliveries.items() if week < season.last_played}
     else:
         known = dict(applied.read().collect()) if applied.version() else {}

@@ -1,20 +1,25 @@
-"""Plain Parquet folders that a rerun replaces as a whole, so that any reader finds exactly one copy of the rows.
+"""Tables that a rerun replaces as a whole, or one round's partition at a time.
 
-New rows are written beside the table and moved into place only when complete. What they replace is kept under
-``_versions``, which readers skip, and nothing is deleted. A table has one writer at a time.
+The contents of a snapshot are its newest committed write. If the session names a database in ``spark.dugout.database``,
+the catalog table of that name is then pointed at the new folder, so that SQL readers too find one copy of the rows, the
+old one or the new one, wherever a job may stop.
 """
 
 import hashlib
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from dugout.sources.folders import Folder
+from dugout.sources.versions import Versions
 
+DATABASE_SETTING = "spark.dugout.database"
 
-def _marker(tag: str | None, version: str) -> str:
-    return f"_FINISHED-{'*' if tag is None else hashlib.sha256(tag.encode()).hexdigest()[:16]}-{version}"
+
+def _digest(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()[:16]
 
 
 @dataclass(frozen=True)
@@ -26,29 +31,55 @@ class Snapshot:
     name: str
     as_of_round: int | None = None
 
+    @property
+    def versions(self) -> Versions:
+        # Readers skip folders that start with an underscore, so none can mistake all versions together for the table.
+        partition = "" if self.as_of_round is None else f"/as_of_round={self.as_of_round}"
+        return Versions(self.spark, f"{self.output_dir}/{self.name}/_versions{partition}")
+
     @property
     def path(self) -> str:
-        table = f"{self.output_dir}/{self.name}"
-        return table if self.as_of_round is None else f"{table}/as_of_round={self.as_of_round}"
-
-    def replace(self, rows: DataFrame, tag: str = "") -> DataFrame:
-        """Make ``rows`` the contents, and return them as read back. ``tag`` notes what they were made from."""
-        version, current = uuid.uuid4().hex, Folder(self.spark, self.path)
-        aside = f"{self.output_dir}/_versions/{self.name}/{version}"
-        rows.write.parquet(f"{aside}/new")
-        if current.exists():
-            current.move_to(f"{aside}/replaced")
-        Folder(self.spark, f"{aside}/new").move_to(self.path)
-        # An object store moves a folder file by file, so only this marker says that all of them have arrived.
-        current.mark(_marker(tag, version))
-        return self.spark.read.schema(rows.schema).parquet(self.path)
+        """The plain Parquet folder with the current contents."""
+        if not (committed := self.versions.committed()):
+            raise FileNotFoundError(f"{self.versions.path} holds no finished snapshot")
+        return committed[0].path
+
+    def replace(self, rows: DataFrame, tag: str = "", partition_by: Sequence[str] = ()) -> DataFrame:
+        """Make ``rows`` the contents, and return them as read back. ``tag`` notes what they were made from.
+
+        Contents with partitions of their own are a job's working data, and stay out of the catalog.
+        """
+        written = self.versions.write(rows, f"{_digest(tag)}-{uuid.uuid4().hex[:8]}", partition_by)
+        if not partition_by and self.spark.conf.get(DATABASE_SETTING, None):
+            self.publish()
+        return self.spark.read.schema(rows.schema).parquet(written.path)
 
     def version(self, tag: str | None = None) -> str | None:
         """What identifies the finished contents; None if there are none, or if they were made with another ``tag``."""
-        markers = Folder(self.spark, self.path).glob(_marker(tag, "*"))
-        return markers[0].rpartition("-")[2] if markers else None
+        wanted = "" if tag is None else _digest(tag)
+        return next((newest.tag for newest in self.versions.committed()[:1] if newest.tag.startswith(wanted)), None)
+
+    def read(self, schema: str | None = None) -> DataFrame:
+        return self.spark.read.load(self.path, "parquet", schema)
+
+    def publish(self) -> str:
+        """Point the catalog's table, or its partition for this round, at the current contents, and return its name.
+
+        The table is created if need be, and gains any new columns. Without a database of its own it lies in the
+        current one, and its name ends in a digest of ``output_dir``.
+        """
+        spark, name, columns = self.spark, self.name.replace("/", "_"), self.read().schema
+        database = spark.conf.get(DATABASE_SETTING, None)
+        table = f"{database}.{name}" if database else f"{name}_{_digest(self.output_dir)}"
+        partition = "" if self.as_of_round is None else f"PARTITION (as_of_round = {self.as_of_round})"
+        places = {"current": self.path, "root": f"{self.output_dir}/{self.name}"}
+        layout = "PARTITIONED BY (as_of_round INT) LOCATION :root" if partition else "LOCATION :current"
 
-    def read(self) -> DataFrame:
-        if self.version() is None:
-            raise FileNotFoundError(f"{self.path} holds no finished snapshot")
-        return self.spark.read.parquet(self.path)
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns.toDDL()}) USING parquet {layout}", places)
+        known = spark.table(table).columns
+        if added := [column for column in columns if column.name not in known]:
+            spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({StructType(added).toDDL()})")
+        if partition:
+            spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partition} LOCATION :current", places)
+        spark.sql(f"ALTER TABLE {table} {partition} SET LOCATION :current", places)
+        return table

@@ -1,95 +1,90 @@
-"""Parquet tables that take upserts at a cost that follows the changed rows alone.
+"""Parquet tables that take upserts: one kind for weekly loads, and one for the small, frequent batches of a stream."""
 
-Every write goes to a new numbered folder and counts only once Spark has put its ``_SUCCESS`` file there, so a job that
-stops half-way leaves the previous contents intact. Readers take each key's newest row. Nothing is ever deleted: folders
-before the newest finished ``full`` one are left to the storage's retention policy. A table has one writer at a time.
-"""
-
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dugout.operators.ranking import first_per_key
-from dugout.sources.folders import Folder
 from dugout.sources.tables import small_table
+from dugout.sources.versions import Versions
+
+_FULL = "full"
+
+
+def _scan(versions: Versions, folders: Iterable[str], schema: str) -> DataFrame:
+    spark, paths = versions.spark, list(folders)
+    return spark.read.load(paths, "parquet", schema) if paths else small_table(spark, [], schema)
+
+
+@dataclass(frozen=True)
+class RoundTable:
+    """One row per value of ``keys``, in a partition per ``round_id``. It reads as empty before the first write.
 
+    An upsert writes the partitions that it touches anew and no others, so readers have nothing to merge.
+    """
 
-class Write(NamedTuple):
-    """One finished write. ``tag`` is the writer's note of what went into it."""
+    versions: Versions
+    keys: Sequence[str]
+    schema: str
 
-    is_full: bool
-    tag: str
-    path: str
+    def partitions(self) -> dict[int, str]:
+        """Each round's folder, which lies in the newest committed write that has one."""
+        committed = {version.path for version in self.versions.committed()}
+        found = (folder.rpartition("/round=") for folder in self.versions.glob("[0-9]*/round=*"))
+        return {int(parts[2]): "".join(parts) for parts in found if parts[0] in committed}
+
+    def read(self, rounds: Collection[int] | None = None) -> DataFrame:
+        folders = (folder for round_id, folder in self.partitions().items() if rounds is None or round_id in rounds)
+        return _scan(self.versions, folders, self.schema)
+
+    def upsert(self, rows: DataFrame, tag: str = "") -> None:
+        """Put ``rows``, one per key, in place of any stored rows with those keys. They are read more than once."""
+        touched = {round_id for (round_id,) in rows.select("round_id").distinct().collect()}
+        self.replace_rounds(self.read(touched).join(rows, list(self.keys), "left_anti").unionByName(rows), tag)
+
+    def replace_rounds(self, rows: DataFrame, tag: str = "") -> None:
+        """Make ``rows`` the whole contents of the rounds that they have, all in one commit."""
+        self.versions.write(rows.withColumn("round", F.col("round_id")), tag, ["round"])
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table at ``path`` with one row per value of ``keys``. It reads as empty before the first write."""
+    """One row per value of ``keys``. It reads as empty before the first write.
+
+    An upsert writes its own rows alone and reads none, and readers take each key's newest row.
+    """
 
-    spark: SparkSession
-    path: str
+    versions: Versions
     keys: Sequence[str]
     schema: str
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows, "full")
+        self.upsert(rows, _FULL)
 
     def upsert(self, rows: DataFrame, tag: str = "") -> None:
         """Put ``rows``, one per key, in place of any stored rows with those keys."""
-        self._write(rows, f"upsert-{tag}")
+        self.versions.write(rows, tag)
 
     def upsert_once(self, rows: DataFrame, tag: str) -> None:
         """Like ``upsert``, but not if the last write had this ``tag``, as happens when a stopped step is repeated."""
-        if (last := self.last_write()) is None or last.tag != tag:
+        if tag not in (last.tag for last in self.versions.committed()[:1]):
             self.upsert(rows, tag)
 
     def compact(self) -> None:
         """Write the table out in full, so that readers no longer have to combine the upserts so far."""
         self.replace(self.read())
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The table's rows, or only those that match a row of ``matching``, whose columns are some of the keys."""
-        writes = self._current_writes()
-        rows = self._scan(writes)
-        if matching is not None:
-            rows = rows.join(matching.distinct(), matching.columns, "left_semi")
-        if len(writes) > 1:
-            rows = first_per_key(rows, self.keys, "_write DESC")
-        return rows.drop("_write")
-
-    def read_with_replaced(self) -> DataFrame:
-        """The table's rows and some that upserts have replaced. Unlike ``read``, this never takes a shuffle."""
-        return self._scan(self._current_writes()).drop("_write")
-
-    def writes(self) -> Iterator[Write]:
-        """The finished writes, newest first."""
-        for marker in reversed(Folder(self.spark, self.path).glob("[0-9]*/_SUCCESS")):
-            path = marker.removesuffix("/_SUCCESS")
-            _, kind, *tag = path.rpartition("/")[2].split("-", 2)
-            yield Write(kind == "full", "".join(tag), path)
-
-    def last_write(self) -> Write | None:
-        return next(self.writes(), None)
-
-    def _current_writes(self) -> list[Write]:
+    def read(self) -> DataFrame:
         current = []
-        for write in self.writes():
-            current.append(write)
-            if write.is_full:
+        for version in self.versions.committed():
+            current.append(version.path)
+            if version.tag == _FULL:
                 break
-        return current
-
-    def _scan(self, writes: Sequence[Write]) -> DataFrame:
-        schema, paths = f"{self.schema}, _write INT", [write.path for write in writes]
-        return self.spark.read.load(paths, "parquet", schema) if paths else small_table(self.spark, [], schema)
-
-    def _write(self, rows: DataFrame, label: str) -> None:
-        *_, newest = "0", *Folder(self.spark, self.path).glob("[0-9]*")
-        number = int(newest.rpartition("/")[2].partition("-")[0]) + 1
-        path = f"{self.path}/{number:09d}-{label}".removesuffix("-")
-        writer = rows.withColumn("_write", F.lit(number)).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+        rows = _scan(self.versions, current, self.schema)
+        if len(current) <= 1:
+            return rows
+        located = rows.selectExpr("*", "_metadata.file_path AS _file")
+        return first_per_key(located, self.keys, "_file DESC").drop("_file")

@@ -15,6 +15,7 @@ from dugout.sources.payloads import FEEDS, HISTORY, NEWEST_PAYLOAD
 from dugout.sources.scratch import materialize, scratch_folder
 from dugout.sources.storage import StoredTable
 from dugout.sources.tables import Tables
+from dugout.sources.versions import Versions
 from dugout.streaming.live import LiveTable, first_arrivals
 
 _HISTORIES = """athlete_id BIGINT, fetched_at TIMESTAMP, payload_id BIGINT, rounds ARRAY<STRUCT<
@@ -30,8 +31,8 @@ def live_histories(tables: Tables, folder: str, season: Season = SEASON) -> Live
 
     Spark's state holds each athlete's newest usable payload, and the ids of the unusable ones.
     """
-    histories = StoredTable(tables.spark, f"{folder}/histories", ["athlete_id"], _HISTORIES)
-    quarantine = StoredTable(tables.spark, f"{folder}/quarantine", ["payload_id"], _QUARANTINE)
+    histories = StoredTable(Versions(tables.spark, f"{folder}/histories"), ["athlete_id"], _HISTORIES)
+    quarantine = StoredTable(Versions(tables.spark, f"{folder}/quarantine"), ["payload_id"], _QUARANTINE)
     values = ("status", "played", "points", "price_open", "mpv_open")
     played = f"collect_list(struct(round_id, {', '.join(values)})) FILTER (WHERE round_id < {season.current_round})"
 
@@ -63,7 +64,7 @@ def stream_history_ingest(
 
 def live_market_status(tables: Tables, folder: str) -> LiveTable:
     """Each batch stores its own last two sightings of an athlete, among which the last two of all must be."""
-    stored = StoredTable(tables.spark, f"{folder}/sightings", ["athlete_id", "payload_id"], _SIGHTINGS)
+    stored = StoredTable(Versions(tables.spark, f"{folder}/sightings"), ["athlete_id", "payload_id"], _SIGHTINGS)
 
     def last_two(sightings: DataFrame) -> DataFrame:
         return top_per_key(sightings, ["athlete_id"], NEWEST_PAYLOAD, 2)
@@ -98,7 +99,7 @@ def stream_market_status(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def live_feed_health(tables: Tables, folder: str) -> LiveTable:
     """Keeps the payload ids seen and the hourly counts in Spark's state store. Texts are dropped before any shuffle."""
-    health = StoredTable(tables.spark, f"{folder}/health", ["feed", "hour_start"], _HEALTH)
+    health = StoredTable(Versions(tables.spark, f"{folder}/health"), ["feed", "hour_start"], _HEALTH)
     responses = stack(
         payloads.with_reason(tables.stream(feed.table), feed).selectExpr(
             f"'{feed.name}' AS feed", "payload_id", "fetched_at", "reason IS NOT NULL AS is_unusable"

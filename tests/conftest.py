@@ -6,7 +6,7 @@ from functools import partial
 import pytest
 
 from dugout.session import build_session
-from tests.support import write_rough_copy, write_tables
+from tests.support import plan_of, write_rough_copy, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -62,3 +62,13 @@ def tables(tmp_path):
 @pytest.fixture
 def output_dir(tmp_path):
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def plans(spark, monkeypatch):
+    """The plans of everything that is written or checkpointed during the test."""
+    seen, frame = [], type(spark.range(0))
+    checkpoint, write = frame.checkpoint, frame.write.fget
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: seen.append(plan_of(rows)) or checkpoint(rows))
+    monkeypatch.setattr(frame, "write", property(lambda rows: seen.append(plan_of(rows)) or write(rows)))
+    return seen

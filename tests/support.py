@@ -3,6 +3,7 @@
 import json
 import re
 import uuid
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from itertools import count
 from pathlib import Path
@@ -14,6 +15,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from dugout.sources.snapshots import Snapshot
 from dugout.sources.tables import SCHEMAS
 
 _TYPES = {
@@ -124,8 +126,21 @@ def values(result, *columns: str) -> list:
 
 
 def stored(spark, output_dir: str, name: str):
-    """A job's output as any Parquet reader sees it, without the column that names the round of the snapshot."""
-    return spark.read.parquet(f"{output_dir}/{name}").drop("as_of_round")
+    """A job's current output, which is that of round 12 if it belongs to a round."""
+    of_round = Snapshot(spark, output_dir, name, 12)
+    return (of_round if of_round.version() else Snapshot(spark, output_dir, name)).read()
+
+
+@contextmanager
+def settings(spark, overrides):
+    before = {name: spark.conf.get(name, None) for name in overrides}
+    for name, value in overrides.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 def plan_of(rows) -> str:

@@ -23,11 +23,7 @@ FIXED_ROWS = {
 
 
 @pytest.mark.parametrize("name", queries())
-def test_query_runs_on_empty_tables_with_scalable_plans(spark, empty_dir, name, monkeypatch):
-    plans, frame = [], type(spark.range(0))
-    checkpoint, write = frame.checkpoint, frame.write.fget
-    monkeypatch.setattr(frame, "checkpoint", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows))
-    monkeypatch.setattr(frame, "write", property(lambda rows: plans.append(plan_of(rows)) or write(rows)))
+def test_query_runs_on_empty_tables_with_scalable_plans(spark, empty_dir, name, plans):
     result = queries()[name](spark, empty_dir)
     for plan in (*plans, plan_of(result)):
         assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)

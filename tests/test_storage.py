@@ -1,20 +1,27 @@
 """Stored tables and snapshots, and the jobs that load them."""
 
+from pathlib import Path
+
 import pytest
 
 from dugout.plans import features, loads
 from dugout.plans.features_sql import STATS
 from dugout.rules import Season
-from dugout.sources.snapshots import Snapshot
-from dugout.sources.storage import StoredTable
+from dugout.sources.snapshots import DATABASE_SETTING, Snapshot
+from dugout.sources.storage import RoundTable, StoredTable
 from dugout.sources.tables import Tables, small_table
-from tests.support import assert_same, duck, report, stored, values
+from dugout.sources.versions import Versions
+from tests.support import assert_same, duck, plan_of, report, settings, stored, values
 
 SCHEMA = "id INT, label STRING"
 
 
+def stop(*_):
+    raise InterruptedError
+
+
 def test_upserts_replace_whole_rows_and_can_be_folded(spark, output_dir):
-    table = StoredTable(spark, output_dir, ["id"], SCHEMA)
+    table = StoredTable(Versions(spark, output_dir), ["id"], SCHEMA)
     assert table.read().isEmpty()
     for rows in ([(1, "a"), (2, "b")], [(2, None)], []):
         table.upsert(small_table(spark, rows, SCHEMA))
@@ -22,13 +29,29 @@ def test_upserts_replace_whole_rows_and_can_be_folded(spark, output_dir):
     for label in "de":
         table.upsert_once(small_table(spark, [(3, "c"), (1, label)], SCHEMA), "last")
     assert values(table.read(), "id", "label") == [(1, "d"), (2, None), (3, "c")]
-    assert [write.is_full for write in table.writes()] == [False, True, False, False, False]
-    assert values(table.read(matching=small_table(spark, [(1,), (1,)], "id INT")), "label") == ["d"]
+    assert [version.tag for version in table.versions.committed()] == ["last", "full", "", "", ""]
 
 
-@pytest.mark.parametrize("is_snapshot", [False, True])
-def test_a_failed_write_leaves_the_table_as_it_was(spark, output_dir, is_snapshot):
-    table = Snapshot(spark, output_dir, "ids") if is_snapshot else StoredTable(spark, output_dir, ["id"], "id BIGINT")
+def test_an_upsert_reads_and_writes_only_the_rounds_that_it_touches(spark, output_dir):
+    schema = f"round_id INT, {SCHEMA}"
+    table = RoundTable(Versions(spark, output_dir), ["round_id", "id"], schema)
+    assert table.read().isEmpty()
+    table.upsert(small_table(spark, [(-1, 1, "a"), (2, 1, "b"), (2, 2, "c")], schema))
+    untouched = {file: file.read_bytes() for file in Path(output_dir).glob("*/round=-1/*.parquet")}
+    # Deliberately corrupt the other round meanwhile, so that any attempt to read it fails.
+    for file in untouched:
+        file.write_bytes(b"unreadable")
+    table.upsert(small_table(spark, [(2, 2, None), (10, 1, "d")], schema))
+    for file, content in untouched.items():
+        file.write_bytes(content)
+    assert set(Path(output_dir).glob("*/round=-1/*.parquet")) == set(untouched)
+    assert values(table.read(), "round_id", "id", "label") == [(-1, 1, "a"), (2, 1, "b"), (2, 2, None), (10, 1, "d")]
+    assert "Exchange" not in plan_of(table.read())
+
+
+@pytest.mark.parametrize("kind", [Snapshot, StoredTable])
+def test_a_failed_write_leaves_the_table_as_it_was(spark, output_dir, kind):
+    table = kind(spark, output_dir, "ids") if kind is Snapshot else kind(Versions(spark, output_dir), ["id"], "id LONG")
     table.replace(spark.range(3))
     with pytest.raises(Exception, match="stopped"):
         table.replace(spark.range(8).where("id < 7 OR raise_error('stopped') IS NULL"))
@@ -37,15 +60,32 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, output_dir, is_snapsho
     assert table.read().isEmpty()
 
 
-def test_a_snapshot_is_finished_only_with_its_marker_and_tag(spark, output_dir):
+def test_a_snapshot_is_finished_only_once_committed_and_nothing_is_moved(spark, output_dir):
     snapshot = Snapshot(spark, output_dir, "ids", as_of_round=3)
-    spark.range(5).write.parquet(snapshot.path)
+    uncommitted = spark.range(5).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    uncommitted.parquet(f"{snapshot.versions.path}/000000001-stopped")
     with pytest.raises(FileNotFoundError):
         snapshot.read()
+    earlier_reader, files = snapshot.replace(spark.range(4), tag="other settings"), set(Path(output_dir).rglob("*"))
     snapshot.replace(spark.range(2), tag="these settings")
     assert snapshot.version("these settings") == snapshot.version() != snapshot.version("other settings")
-    assert values(stored(spark, output_dir, "ids"), "id") == [0, 1]
-    assert spark.read.parquet(f"{output_dir}/_versions/ids/{snapshot.version()}/replaced").count() == 5
+    assert values(snapshot.read(), "id") == [0, 1]
+    assert files < set(Path(output_dir).rglob("*")) and earlier_reader.count() == 4
+
+
+@pytest.mark.parametrize("as_of_round", [None, 3])
+def test_the_catalog_shows_one_whole_copy_wherever_a_job_stops(spark, output_dir, monkeypatch, as_of_round):
+    snapshot = Snapshot(spark, f"{output_dir}/it's here", f"ids_{as_of_round}".lower(), as_of_round)
+    with settings(spark, {DATABASE_SETTING: "default"}):
+        snapshot.replace(spark.range(3))
+        with pytest.raises(Exception, match="stopped"):
+            snapshot.replace(spark.range(8).where("id < 7 OR raise_error('stopped') IS NULL"))
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(Snapshot, "publish", stop)
+            snapshot.replace(spark.range(5))
+        assert (spark.table(snapshot.name).count(), snapshot.read().count()) == (3, 5)
+        snapshot.replace(spark.range(1).selectExpr("id", "'new' AS label"))
+    assert values(spark.table(snapshot.name), "id", "label") == [(0, "new")]
 
 
 def test_loading_resumes_with_the_first_unfinished_delivery(spark, tables, output_dir):
@@ -57,9 +97,10 @@ def test_loading_resumes_with_the_first_unfinished_delivery(spark, tables, outpu
     assert values(loads.round_stats_upsert(spark, data_dir, output_dir), "athlete_id", "round_id", "points") == expected
 
     table = loads.stats_table(spark, output_dir)
-    assert [write.tag.partition("_")[0] for write in table.writes()] == ["week2", "week1"]
+    assert [version.tag.partition("_")[0] for version in table.versions.committed()] == ["week2", "week1"]
+    before = table.partitions()
     loads.merge_delivery(table, Tables(spark, data_dir)["round_stats"].where("load_week = 2"), [1, 2])
-    assert spark.read.parquet(table.last_write().path).isEmpty()
+    assert table.partitions() == before
 
 
 @pytest.mark.parametrize("is_form", [False, True], ids=["stats", "form"])
@@ -79,13 +120,10 @@ def test_late_files_skipped_weeks_and_stops_leave_the_table_of_a_fresh_run(
     def week(number):
         return report(1, number, points=float(number), price_open=float(number))
 
-    def stop(*_):
-        raise InterruptedError
-
     run(10, week(8), week(9))
     run(12, week(10), week(11))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(StoredTable, "upsert", stop)
+        patch.setattr(RoundTable, "upsert", stop)
         run(12, report(1, 8, hours=1, points=-9.0), report(2, 8, points=2.0))
     run(12)
 
@@ -97,7 +135,7 @@ def test_restating_a_snapshot_leaves_one_copy_and_touches_no_other_round(spark,
     loads.write_form_snapshot(Tables(spark, small_dir)["round_stats"], output_dir, 11)
     assert [snapshot.version() == before[as_of] for as_of, snapshot in by_round.items()] == [True, False, True]
     assert all("as_of_round=11" in path for path in by_round[11].read().inputFiles())
-    assert_same(spark.read.parquet(f"{output_dir}/form_snapshots"), result)
+    assert_same(spark.table(by_round[11].publish()), result)
 
 
 def test_a_refreshed_table_equals_a_rebuild_and_then_stays(spark, small_dir, output_dir):
