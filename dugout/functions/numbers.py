@@ -7,7 +7,7 @@ _DECIMAL = "^ *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *$"
 
 # Up to here a double holds every whole number. No squad has 256 members, so its totals fit in 64 bits.
 LARGEST_AMOUNT = 2**53
-_MORE_THAN_ANY_SQUAD = 256 * LARGEST_AMOUNT
+MORE_THAN_ANY_SQUAD = 256 * LARGEST_AMOUNT
 
 
 def number(text: str) -> str:
@@ -16,6 +16,10 @@ def number(text: str) -> str:
     return f"IF({text} RLIKE '{_DECIMAL}' AND abs({value}) < double('inf'), {value}, NULL)"
 
 
+def double_literal(value: float | None) -> str:
+    return "CAST(NULL AS DOUBLE)" if value is None else f"{value!r}D"
+
+
 def threshold(text: str) -> str:
     """The score above which a price rises (mpv). The sources write a dash for 0."""
     return f"IF({text} = '-', 0D, {number(text)})"
@@ -48,7 +52,7 @@ def fixed_point(value: str, decimals: int = 2) -> str:
 
 def spending_limit(budget: str) -> str:
     """A non-null ``budget`` in hundredths. Budgets beyond what any squad can cost are all alike, and become one."""
-    return f"bigint(greatest(least({_whole_units(budget, 2)}, {_MORE_THAN_ANY_SQUAD}D), -{_MORE_THAN_ANY_SQUAD}D))"
+    return f"bigint(greatest(least({_whole_units(budget, 2)}, {MORE_THAN_ANY_SQUAD}D), -{MORE_THAN_ANY_SQUAD}D))"
 
 
 def two_decimals(value: str, rounding: str = "round") -> str:

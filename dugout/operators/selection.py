@@ -1,32 +1,20 @@
-"""Choosing squads for many pools, formations and budgets at once.
+"""Choosing squads for many pools, formations and budgets at once, by looking them up in frontiers.
 
-Spark cuts every pool down to its shortlist, merges equal requests and spreads the distinct problems over the cluster.
-A *problem* is one row with a packed ``shortlist`` and ``requests``, each with its ``quotas`` and ``budget``. Each squad
-comes back as a row with the problem's other columns, its ``starters`` (entries in order of id), ``cost`` and ``value``.
+A squad is a step of ``dugout.operators.frontiers``: its ``starter_ids``, ``cost``, ``value`` and any carried sums.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from dugout.functions.numbers import spending_limit
 from dugout.functions.once import once
-from dugout.functions.positions import counts_array, formation_numbers, quotas
-from dugout.operators.knapsack import Request, Search, without
+from dugout.functions.positions import formation_numbers, quotas
+from dugout.operators import frontiers
+from dugout.operators.ranking import top_per_key
 from dugout.operators.relational import aggregate, look_up
-from dugout.operators.shortlist import DEPTHS, pack, requested_shortlists
 from dugout.rules import DEFAULT_BUDGET, DEFAULT_FORMATION, DEFAULT_OBJECTIVE, POSITIONS
-from dugout.session import compute_partitions
-
-# A popular pool is posed as several problems of about this many requests each.
-_REQUESTS_PER_PROBLEM = 2000
-
-# A solver takes a problem's shortlist and requests. It yields labels, and the indices of a squad's entries or None.
-Solver = Callable[[pa.StructArray, list[Request]], Iterable[tuple[Sequence, Sequence[int] | None]]]
+from dugout.sources.scratch import materialize, materialize_as_table
 
 
 def requests(scenarios: DataFrame) -> DataFrame:
@@ -40,133 +28,87 @@ def requests(scenarios: DataFrame) -> DataFrame:
     )
 
 
-def same_problem(shortlists: DataFrame, head_counts: Sequence[int], budget: float) -> DataFrame:
-    """Pose every pool the same formation and budget."""
-    request = f"struct({counts_array(head_counts)} AS quotas, {spending_limit(f'{budget}D')} AS budget)"
-    return shortlists.selectExpr("*", f"array({request}) AS requests")
-
-
-def _search(entries: pa.StructArray) -> Search:
-    return Search(*(entries.field(name).to_numpy() for name in ("slot", "cost", "value")), len(POSITIONS))
-
-
-def _squad_columns(entries: pa.StructArray, squads: Sequence[Sequence[int] | None]) -> list:
-    members = pa.array(squads, pa.list_(pa.int64()))
-    starters = pa.ListArray.from_arrays(members.offsets, entries.take(members.values), mask=members.is_null())
-    amounts = (entries.field(name).to_numpy() for name in ("cost", "value"))
-    return [starters, *([None if squad is None else amount[squad].sum() for squad in squads] for amount in amounts)]
-
-
-def _solve(problems: DataFrame, solver: Solver, **labels: str) -> DataFrame:
-    """Spread the problems over the cluster, and turn each squad into a row. ``labels`` give the labels' types."""
-    kept = [column for column in problems.columns if column not in ("shortlist", "requests")]
-    labelled = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in labels.items())
-    schema = problems.selectExpr(*kept, *labelled, "shortlist AS starters", "0L AS cost", "0L AS value").schema
-    arrow_schema = to_arrow_schema(schema.toNullable())
-
-    def solve_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for problem in (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows)):
-            entries, asked = problem["shortlist"].flatten(), problem["requests"].flatten().to_pylist()
-            if found := list(solver(entries, [(tuple(request["quotas"]), request["budget"]) for request in asked])):
-                found_labels, squads = zip(*found)
-                carried = problem.select(kept).take(np.zeros(len(found), int)).columns
-                yield pa.record_batch([*carried, *zip(*found_labels), *_squad_columns(entries, squads)], arrow_schema)
-
-    spread = problems.repartition(compute_partitions(problems.sparkSession), *kept)
-    return spread.mapInArrow(solve_batches, schema.toNullable())
+def answer_from(steps: DataFrame, asked: DataFrame, pool: Sequence[str]) -> DataFrame:
+    """Each request with its ``shape``, its ``status`` and its best squad among ``steps``. Equal ones ask once."""
+    shaped, frontier = asked.selectExpr("*", f"{frontiers.shape_of('quotas')} AS shape"), [*pool, "shape"]
+    budgets = shaped.where("shape IS NOT NULL").select(*frontier, "budget").distinct()
+    return shaped.join(frontiers.as_of(budgets, steps, frontier), budgets.columns, "left").selectExpr(
+        "*",
+        """CASE WHEN shape IS NULL THEN 'invalid_formation'
+                WHEN starter_ids IS NULL THEN 'infeasible'
+                ELSE 'ok' END AS status""",
+    )
 
 
-def best_squads(problems: DataFrame, slack: int = 0, share: float = 0.0) -> DataFrame:
-    """The best squad for the ``quotas`` and ``budget`` of each request, or nulls if it affords none.
+def answer_requests(pool_offers: DataFrame, asked: DataFrame, pool: Sequence[str], slack: int = 0) -> DataFrame:
+    """Each distinct request with its ``status`` and best squad, given its ``pool``, ``quotas`` and ``budget``.
 
-    By default it is exactly the best, ties included. Otherwise it may fall short by ``slack`` or ``share`` of the best.
-    Either way, no answer depends on what else was asked.
+    By default the squad is exactly the best, ties included. Otherwise its value may fall short by ``slack``. Either
+    way, no answer depends on what else was asked.
     """
+    distinct = materialize(asked.distinct())
+    steps = frontiers.demanded_frontiers(pool_offers, frontiers.demand(distinct, pool), pool, slack)
+    return answer_from(steps, distinct, pool)
 
-    def solver(entries: pa.StructArray, asked: list[Request]):
-        search = _search(entries)
-        return zip(asked, search.near_best(asked, slack, share) if slack or share else search.best(asked))
-
-    return _solve(problems, solver, quotas="ARRAY<INT>", budget="BIGINT")
-
-
-def ranked_squads(problems: DataFrame, places: int) -> DataFrame:
-    """The ``places`` best different squads for each problem's one request, with their ``place``."""
-
-    def solver(entries: pa.StructArray, asked: list[Request]):
-        return (([place], squad) for place, squad in enumerate(_search(entries).ranked(*asked[0], places), 1))
-
-    return _solve(problems, solver, place="INT")
 
+def best_squads(
+    lines: DataFrame, pool: Sequence[str], head_counts: Sequence[int], budget: float, places: int = 1
+) -> DataFrame:
+    """The ``places`` best different squads of each pool for one formation and budget, with their ``place``.
 
-def frontier_squads(shortlists: DataFrame, head_counts: Sequence[int]) -> DataFrame:
-    """Every squad that is the best for some budget, numbered by cost in ``step``."""
-
-    def solver(entries: pa.StructArray, asked: list[Request]):
-        return (([step], squad) for step, squad in enumerate(_search(entries).frontier(tuple(head_counts)), 1))
-
-    return _solve(same_problem(shortlists, head_counts, 0), solver, step="INT")
-
-
-def dropout_squads(problems: DataFrame) -> DataFrame:
-    """For each ``athlete_id`` in a problem's best squad, the best squad without them beside the first one."""
-
-    def solver(entries: pa.StructArray, asked: list[Request]):
-        search, ids = _search(entries), entries.field("athlete_id").to_numpy()
-        (best,) = search.best(asked)
-        for starter in () if best is None else best:
-            (squad,) = search.best(asked, without(search.lines, starter))
-            yield (ids[starter], ids[best], search.value[best].sum()), squad
-
-    return _solve(problems, solver, athlete_id="BIGINT", best_ids="ARRAY<BIGINT>", best_value="BIGINT")
-
-
-def successive_squads(problems: DataFrame, rounds: Sequence[int]) -> DataFrame:
-    """The best squad, or nulls, for each of ``rounds`` in turn, every squad's gains being added to the budget.
-
-    A problem's shortlist spans the rounds: each entry carries its ``round_id`` and its ``gain`` in hundredths.
+    ``lines`` must be deep enough for ``places - 1`` more athletes in every position. A pool may have fewer, or none.
     """
+    budgets = [f"{spending_limit(f'{budget}D')} AS {end}" for end in ("low", "high")]
+    steps = frontiers.same_frontiers(lines, pool, head_counts, budgets, places)
+    return top_per_key(steps, pool, frontiers.BEST_FIRST, places)
 
-    def solver(entries: pa.StructArray, asked: list[Request]):
-        ((head_counts, budget),) = asked
-        for round_id in rounds:
-            on_offer = np.flatnonzero(pc.equal(entries.field("round_id"), round_id))
-            (squad,) = _search(entries.take(on_offer)).best([(head_counts, budget)])
-            if squad is not None:
-                squad = on_offer[squad]
-                budget += int(entries.field("gain").to_numpy()[squad].sum())
-            yield [round_id], squad
-
-    return _solve(problems, solver, round_id="INT")
 
+def dropout_squads(lines: DataFrame, pool: Sequence[str], head_counts: Sequence[int], budget: float) -> DataFrame:
+    """For each ``absent`` starter of a pool's best squad, the best one without them, or nulls, beside the first.
 
-def answer_requests(
-    pool_offers: DataFrame, asked: DataFrame, pool: Sequence[str], slack: int = 0, share: float = 0.0
-) -> DataFrame:
-    """Each distinct request with its ``status`` and best squad, given its ``pool``, ``quotas`` and ``budget``."""
-    valid = asked.where("quotas IS NOT NULL")
-    demand = aggregate(valid, pool, DEPTHS, f"ceil(count(*) / {_REQUESTS_PER_PROBLEM}) AS parts")
-    parted = look_up(valid, demand, pool).selectExpr("*", "pmod(xxhash64(quotas, budget), parts) AS part")
-    problems = aggregate(parted, [*pool, "part"], "collect_set(struct(quotas, budget)) AS requests")
-    shortlists = pack(requested_shortlists(pool_offers, demand, pool), pool)
-    squads = best_squads(look_up(problems, shortlists, pool), slack, share).drop("part")
-    return asked.distinct().join(squads, [*pool, "quotas", "budget"], "left").selectExpr(
-        "*",
-        """CASE WHEN quotas IS NULL THEN 'invalid_formation'
-                WHEN starters IS NULL THEN 'infeasible'
-                ELSE 'ok' END AS status""",
+    ``lines`` must be deep enough for one more athlete in every position.
+    """
+    lines = materialize(lines)
+    best = best_squads(lines, pool, head_counts, budget)
+    absences = materialize(
+        best.selectExpr(*pool, "starter_ids AS best_ids", "value AS best_value", "explode(starter_ids) AS absent")
     )
+    depleted = lines.join(absences.select(*pool, "absent"), list(pool)).selectExpr(
+        "* EXCEPT (line)", "filter(line, offer -> offer.athlete_id != absent) AS line"
+    )
+    return absences.join(best_squads(depleted, [*pool, "absent"], head_counts, budget), [*pool, "absent"], "left")
 
 
-def with_bench(squads: DataFrame, pool_offers: DataFrame, pool: Sequence[str]) -> DataFrame:
-    """Add ``bench_ids``: for each position with starters, the cheapest other athlete if cheaper than all of them.
+def successive_squads(
+    lines: DataFrame, pool: Sequence[str], rounds: Sequence[int], head_counts: Sequence[int], budget: float
+) -> DataFrame:
+    """Each pool's ``budget`` and best squad, or nulls, for each of ``rounds`` in turn, as gains add to the budget.
 
-    Whoever is cheaper than every starter is no starter, so only the pool's cheapest athlete per position can qualify.
+    ``lines`` are by pool and ``round_id``, and carry a ``gain`` in hundredths. The frontiers of all rounds are built at
+    once, so only the lookups have to wait for each other.
     """
-    cheapest = aggregate(pool_offers, [*pool, "slot"], "min(struct(cost, athlete_id, slot)) AS reserve")
-    reserves = aggregate(cheapest, pool, "collect_list(reserve) AS reserves")
-    floor = "array_min(filter(starters, starter -> starter.slot = reserve.slot).cost)"
-    bench = f"sort_array(filter(reserves, reserve -> reserve.cost < {floor}).athlete_id)"
-    return look_up(squads, reserves, pool, "left").selectExpr(
-        "* EXCEPT (reserves)", f"IF(starters IS NULL, NULL, {bench}) AS bench_ids"
+    lines = materialize(lines)
+    steps = materialize_as_table(frontiers.same_frontiers(lines, [*pool, "round_id"], head_counts), "round_id")
+    squad = ", ".join(name for name in steps.columns if name not in (*pool, "round_id"))
+    purses = lines.select(*pool).distinct().selectExpr("*", f"{spending_limit(f'{budget}D')} AS budget")
+    no_turns = steps.selectExpr(f"array(struct(round_id, 0L AS budget, {squad}))").dtypes[0][1]
+    purses = purses.selectExpr("*", f"CAST(array() AS {no_turns}) AS turns")
+    for round_id in rounds:
+        picked = frontiers.as_of(purses, steps.where(f"round_id = {round_id}").drop("round_id"), pool)
+        turns = f"array_append(turns, struct({round_id} AS round_id, budget, {squad})) AS turns"
+        purses = picked.selectExpr(*pool, turns, "budget + bigint(zeroifnull(gain)) AS budget")
+    return purses.selectExpr(*pool, "inline(turns)")
+
+
+def reserves(pool_offers: DataFrame, pool: Sequence[str]) -> DataFrame:
+    """Each pool's ``reserves``: the cheapest athlete of every position, who alone can be cheaper than all starters."""
+    cheapest = (f"min(struct(cost, athlete_id)) FILTER (WHERE slot = {slot})" for slot in range(len(POSITIONS)))
+    return aggregate(pool_offers, pool, f"array({', '.join(cheapest)}).athlete_id AS reserves")
+
+
+def with_bench(squads: DataFrame, pool_reserves: DataFrame, pool: Sequence[str]) -> DataFrame:
+    """Add ``bench_ids``: for each position with starters, the cheapest other athlete if cheaper than all of them."""
+    bench = "sort_array(filter(reserves, (reserve, slot) -> getbit(bench_slots, slot) = 1))"
+    return look_up(squads, pool_reserves, pool, "left").selectExpr(
+        "* EXCEPT (reserves, bench_slots)", f"IF(starter_ids IS NULL, NULL, {bench}) AS bench_ids"
     )

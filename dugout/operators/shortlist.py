@@ -19,6 +19,7 @@ from dugout.functions.positions import IS_LIKELY, SLOT, counts_array
 from dugout.operators.ranking import top_per_key
 from dugout.operators.relational import aggregate, look_up
 from dugout.rules import LARGEST_QUOTA, OBJECTIVES, POSITIONS
+from dugout.session import compute_partitions
 
 POOL_OBJECTIVE = ["pool_id", "objective"]
 
@@ -90,7 +91,8 @@ def _lines(ranked_offers: DataFrame, pool: Sequence[str], depths: str, carry: Se
         [*keys, "band"],
         f"sort_array(collect_list(struct(cost, price_rank, {offer})) FILTER (WHERE price_rank <= depth)).offer",
     )
-    return _swept(bands.repartition(*pool), keys, "flatten(sort_array(collect_list(struct(band, line))).line)")
+    spread = bands.repartition(compute_partitions(bands.sparkSession), *pool, "slot")
+    return _swept(spread, keys, "flatten(sort_array(collect_list(struct(band, line))).line)")
 
 
 def shortlist(
@@ -103,8 +105,3 @@ def shortlist(
 def requested_shortlists(pool_offers: DataFrame, demand: DataFrame, pool: Sequence[str]) -> DataFrame:
     """The lines that any of a pool's requests may need. ``demand`` has the ``DEPTHS`` of each pool asked for."""
     return _lines(look_up(_best_per_price(pool_offers, pool, LARGEST_QUOTA), demand, pool), pool, "depths", ())
-
-
-def pack(lines: DataFrame, pool: Sequence[str]) -> DataFrame:
-    """One row per pool, with all its lines as one ``shortlist`` in order of id."""
-    return aggregate(lines, pool, "sort_array(flatten(collect_list(line))) AS shortlist")

@@ -9,7 +9,7 @@ from pyspark.sql.types import NumericType
 from dugout.functions.numbers import fixed_point, rounded, two_decimals
 from dugout.functions.positions import IS_LIKELY, SLOT, head_counts
 from dugout.operators import selection
-from dugout.operators.shortlist import pack, shortlist
+from dugout.operators.shortlist import shortlist
 
 SQUAD = ["league_id", "objective", "cost_column"]
 
@@ -67,18 +67,19 @@ class LeaguePools:
         A starter who was picked by another column and has no predicted points or appreciation adds 0 to that total.
         """
         offers, quotas = self._offers(), head_counts(formation)
-        shortlists = pack(shortlist(offers, SQUAD, quotas, carry=["points", "appreciation"]), SQUAD)
-        best = selection.best_squads(selection.same_problem(shortlists, quotas, budget))
+        summed = offers.selectExpr("* EXCEPT (appreciation)", f"{rounded('appreciation', 3)} AS appreciation")
+        lines = shortlist(summed, SQUAD, quotas, carry=["points", "appreciation"])
+        best = selection.best_squads(lines, SQUAD, quotas, budget)
+        squads = selection.with_bench(best, selection.reserves(offers, SQUAD), SQUAD)
         wanted = leagues.selectExpr("league_id", self._per_choice("'{0}' AS objective, '{1}' AS cost_column"))
-        points, gain = "zeroifnull(starter.points)", rounded("zeroifnull(starter.appreciation)", 3)
-        return wanted.join(selection.with_bench(best, offers, SQUAD), SQUAD, "left").selectExpr(
+        return wanted.join(squads, SQUAD, "left").selectExpr(
             *SQUAD,
-            "IF(starters IS NULL, 'infeasible', 'ok') AS status",
-            "starters.athlete_id AS starter_ids",
+            "IF(starter_ids IS NULL, 'infeasible', 'ok') AS status",
+            "starter_ids",
             "bench_ids",
             "cost / 100 AS total_cost",
-            f"round(aggregate(starters, 0D, (total, starter) -> total + {points}), 1) AS total_points",
-            f"round(aggregate(starters, 0D, (total, starter) -> total + {gain}), 3) AS total_appreciation",
+            "round(points, 1) AS total_points",
+            "round(appreciation, 3) AS total_appreciation",
         )
 
     def sheets(self, squads: DataFrame) -> DataFrame:

@@ -134,7 +134,7 @@ def pick_rates(spark: SparkSession, data_dir: str, season: Season = SEASON) -> D
     hand_picked = tables["manual_picks"].select("scenario_id").distinct()
     manual_squads = tables["scenarios"].select("scenario_id", "pool_id").distinct().join(hand_picked, "scenario_id")
     # A row without an athlete stands for a whole squad, so one aggregation counts both picks and squads.
-    starters_and_squad = "array_append(starters.athlete_id, NULL)"
+    starters_and_squad = "array_append(starter_ids, NULL)"
     mentions = stack(
         [
             solved.selectExpr("pool_id", f"explode({starters_and_squad}) AS athlete_id", "1 AS optimal"),

@@ -8,15 +8,17 @@ the cheaper wins, then the one with the smallest ascending list of ids.
 from pyspark.sql import DataFrame, SparkSession
 
 from dugout.functions.positions import USUAL_DEPTHS, counts_array, head_counts
-from dugout.operators import selection
+from dugout.operators import frontiers, selection
+from dugout.operators.frontier_table import FRONTIER, FrontierTable
 from dugout.operators.ranking import top_per_key
 from dugout.operators.relational import aggregate, look_up
-from dugout.operators.shortlist import POOL_OBJECTIVE, eligible, offers, pack, shortlist
+from dugout.operators.shortlist import POOL_OBJECTIVE, eligible, offers, shortlist
 from dugout.operators.team_sheets import members, numbered_lines
 from dugout.rules import (
     DEFAULT_BUDGET,
     DEFAULT_FORMATION,
     DEFAULT_OBJECTIVE,
+    OBJECTIVES,
     POSITIONS,
     SEASON,
     USUAL_FORMATIONS,
@@ -27,10 +29,10 @@ from dugout.sources.scratch import materialize, scratch_folder
 from dugout.sources.snapshots import Snapshot
 from dugout.sources.tables import Tables
 
-SQUAD_COLUMNS = ("starters.athlete_id AS starter_ids", "cost / 100 AS total_cost", "value / 100 AS total_value")
+SQUAD_COLUMNS = ("starter_ids", "cost / 100 AS total_cost", "value / 100 AS total_value")
 
-# How far an approximate squad may fall short: hundredths of value, or a share of the best value if that is more.
-_NEAR_SLACK, _NEAR_SHARE = 25, 0.02
+# How far an approximate squad may fall short, in hundredths of value.
+_NEAR_SLACK = 25
 
 _USUAL = ", ".join(
     f"struct('{name}' AS formation, {counts_array(head_counts(name))} AS quotas)" for name in USUAL_FORMATIONS
@@ -94,17 +96,16 @@ def best_starters(spark: SparkSession, data_dir: str, season: Season = SEASON) -
 
 
 def near_best_starters(spark: SparkSession, data_dir: str, season: Season = SEASON) -> DataFrame:
-    """For every request, legal starters whose value is provably within 2% or 0.25 of the best, at less search."""
+    """For every request, legal starters whose value is provably within 0.25 of the best, from shorter frontiers."""
     tables = Tables(spark, data_dir)
     pool_offers, asked = offers(tables["candidates"], season.current_round), selection.requests(tables["scenarios"])
-    solved = selection.answer_requests(pool_offers, asked, POOL_OBJECTIVE, _NEAR_SLACK, _NEAR_SHARE)
+    solved = selection.answer_requests(pool_offers, asked, POOL_OBJECTIVE, _NEAR_SLACK)
     return solved.selectExpr("scenario_id", "status", *SQUAD_COLUMNS)
 
 
 def _squad_members(solved: DataFrame, candidates: DataFrame, current_round: int) -> DataFrame:
     """One row per starter and substitute of each solved scenario, with the athlete's line from the tip sheet."""
-    squads = selection.with_bench(solved.where("status = 'ok'"), offers(candidates, current_round), POOL_OBJECTIVE)
-    chosen = members(squads.selectExpr("scenario_id", *SQUAD_COLUMNS, "bench_ids"))
+    chosen = members(solved.selectExpr("scenario_id", *SQUAD_COLUMNS, "bench_ids"))
     details = ("position", "nickname", "club", "price_open", "points", "appreciation")
     sheet = eligible(candidates, current_round).select("athlete_id", *details).distinct()
     return look_up(chosen, sheet, ["athlete_id"]).select("scenario_id", "athlete_id", "role", *details, "total_cost")
@@ -114,9 +115,10 @@ def store_squads(candidates: DataFrame, scenarios: DataFrame, current_round: int
     """Pick starters and a bench for every scenario, store them under ``squads``, and return them as read back.
 
     Scenarios without a squad go to ``unanswered`` with their status. A rerun replaces the round's snapshot of both.
+    The frontiers stay under ``frontiers``, so further scenarios on the same tip sheets are only looked up.
     """
     spark = candidates.sparkSession
-    solved = materialize(solve_scenarios(candidates, scenarios, current_round))
+    solved = materialize(FrontierTable.of(candidates, current_round, output_dir).answer(selection.requests(scenarios)))
     chosen = _squad_members(solved, candidates, current_round)
     unanswered = solved.where("status != 'ok'").select("scenario_id", "pool_id", "status")
     stored, _ = concurrently(
@@ -136,11 +138,32 @@ def pick_squads(
     return store_squads(tables["candidates"], tables["scenarios"], season.current_round, output_dir)
 
 
+def formation_frontiers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, season: Season = SEASON
+) -> DataFrame:
+    """Store every pool's frontiers for the usual formations before any request comes, and say what budgets they span.
+
+    One row per pool, objective and formation that can be filled: its steps, and its cheapest and its best squad, beyond
+    whose cost no budget helps. ``pick_squads`` on the same ``output_dir`` then has none of them to build.
+    """
+    candidates = Tables(spark, data_dir)["candidates"]
+    table = FrontierTable.of(candidates, season.current_round, output_dir or scratch_folder(spark, "frontiers"))
+    pools = candidates.select("pool_id").distinct().selectExpr("*", f"explode(array{OBJECTIVES}) AS objective")
+    formations = pools.selectExpr("*", f"inline(array({_USUAL}))")
+    wanted = formations.selectExpr("* EXCEPT (quotas)", f"{frontiers.shape_of('quotas')} AS shape")
+    table.extend(wanted)
+    ends = (f"{end}({amount}) / 100 AS {end}_{amount}" for end in ("min", "max") for amount in ("cost", "value"))
+    spans = aggregate(table.steps(), FRONTIER, "count(*) AS steps", *ends)
+    return wanted.join(spans, FRONTIER).drop("shape")
+
+
 def squad_report(spark: SparkSession, data_dir: str, season: Season = SEASON) -> DataFrame:
     """Every chosen squad as numbered lines for its manager: starters, bench, and the total cost."""
     tables = Tables(spark, data_dir)
     solved = solve_scenarios(tables["candidates"], tables["scenarios"], season.current_round)
-    chosen = _squad_members(solved, tables["candidates"], season.current_round)
+    reserves = selection.reserves(offers(tables["candidates"], season.current_round), POOL_OBJECTIVE)
+    squads = selection.with_bench(solved, reserves, POOL_OBJECTIVE)
+    chosen = _squad_members(squads, tables["candidates"], season.current_round)
     lines = numbered_lines(chosen, ["scenario_id"], "price_open")
     return lines.select("scenario_id", "line_no", "role", "position", "athlete_id", "line")
 
@@ -175,10 +198,10 @@ def best_formation(spark: SparkSession, data_dir: str, season: Season = SEASON)
 
 
 def _pool_shortlists(tables: Tables, season: Season, objective: str, formation: str, spare: int = 0) -> DataFrame:
-    """Each pool's packed shortlist for one formation, deep enough for ``spare`` more athletes in every position."""
+    """Each pool's shortlisted lines for one formation, deep enough for ``spare`` more athletes in every position."""
     pool_offers = offers(tables["candidates"], season.current_round, [objective])
     depths = [quota + spare if quota else 0 for quota in head_counts(formation)]
-    return pack(shortlist(pool_offers, ["pool_id"], depths), ["pool_id"])
+    return shortlist(pool_offers, ["pool_id"], depths)
 
 
 def budget_frontier(
@@ -186,8 +209,9 @@ def budget_frontier(
 ) -> DataFrame:
     """Every cost at which a pool's best squad by tipped points gets better, to show what more budget buys."""
     shortlists = _pool_shortlists(Tables(spark, data_dir), season, "points", formation)
-    steps = selection.frontier_squads(shortlists, head_counts(formation))
-    return steps.selectExpr("pool_id", "step", "cost / 100 AS total_cost", "value / 100 AS total_points")
+    steps = frontiers.rising(frontiers.same_frontiers(shortlists, ["pool_id"], head_counts(formation)), ["pool_id"])
+    step = "row_number() OVER (PARTITION BY pool_id ORDER BY cost) AS step"
+    return steps.selectExpr("pool_id", step, "cost / 100 AS total_cost", "value / 100 AS total_points")
 
 
 def top_squads(
@@ -200,7 +224,7 @@ def top_squads(
 ) -> DataFrame:
     """The best few different squads of each pool by appreciation, so that a manager has alternatives."""
     shortlists = _pool_shortlists(Tables(spark, data_dir), season, DEFAULT_OBJECTIVE, formation, spare=places - 1)
-    ranked = selection.ranked_squads(selection.same_problem(shortlists, head_counts(formation), budget), places)
+    ranked = selection.best_squads(shortlists, ["pool_id"], head_counts(formation), budget, places)
     return ranked.selectExpr("pool_id", "place", *SQUAD_COLUMNS)
 
 
@@ -213,12 +237,11 @@ def starter_dropout_cost(
 ) -> DataFrame:
     """What each pool's best squad by appreciation loses if one starter is ruled out and all are chosen again."""
     shortlists = _pool_shortlists(Tables(spark, data_dir), season, DEFAULT_OBJECTIVE, formation, spare=1)
-    problems = selection.same_problem(shortlists, head_counts(formation), budget)
-    return selection.dropout_squads(problems).selectExpr(
+    return selection.dropout_squads(shortlists, ["pool_id"], head_counts(formation), budget).selectExpr(
         "pool_id",
-        "athlete_id",
+        "absent AS athlete_id",
         "best_value / 100 AS best_value",
         "value / 100 AS value_without",
         "(best_value - value) / 100 AS loss",
-        "array_except(starters.athlete_id, best_ids) AS incoming_ids",
+        "array_except(starter_ids, best_ids) AS incoming_ids",
     )

@@ -2,12 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dugout.operators.frontier_table import FrontierTable
 from dugout.operators.relational import stack
-from dugout.plans.squads import SQUAD_COLUMNS, solve_scenarios
+from dugout.operators.selection import requests
+from dugout.plans.squads import SQUAD_COLUMNS
 from dugout.rules import SEASON, Season
 from dugout.sources.scratch import materialize, scratch_folder
 from dugout.sources.storage import StoredTable
 from dugout.sources.tables import SCHEMAS, Tables, small_table
+from dugout.sources.versions import Versions
 from dugout.streaming.live import LiveTable, first_arrivals
 
 _ANSWERS = """scenario_id BIGINT, requested_at TIMESTAMP, status STRING, total_value DOUBLE,
@@ -15,14 +18,14 @@ _ANSWERS = """scenario_id BIGINT, requested_at TIMESTAMP, status STRING, total_v
 
 
 def live_scenario_answers(tables: Tables, folder: str, season: Season = SEASON) -> LiveTable:
-    """Solves only the requests that arrive for the first time, and shortlists only the pools that those name."""
-    answers = StoredTable(tables.spark, f"{folder}/answers", ["scenario_id"], _ANSWERS)
+    """Looks the requests that arrive for the first time up in stored frontiers, and builds only those it lacks."""
+    frontiers = FrontierTable.of(tables["candidates"], season.current_round, folder)
+    answers = StoredTable(Versions(tables.spark, f"{folder}/answers"), ["scenario_id"], _ANSWERS)
 
     def apply(batch: DataFrame, tag: str) -> None:
         # A stateful stream's own session has no adaptive execution. Stacked under an empty table, the batch leaves it.
         asked = stack([small_table(tables.spark, [], SCHEMAS["scenarios"]), materialize(batch)])
-        candidates = tables["candidates"].join(asked.select("pool_id").distinct(), "pool_id", "left_semi")
-        solved = solve_scenarios(candidates, asked, season.current_round)
+        solved = frontiers.answer(requests(asked))
         answers.upsert_once(solved.selectExpr("scenario_id", "requested_at", "status", *SQUAD_COLUMNS), tag)
 
     arrivals = first_arrivals(tables.stream("scenarios"), "scenario_id")

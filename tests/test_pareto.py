@@ -1,5 +1,6 @@
-"""The in-task search against enumerating every squad."""
+"""The in-task steps of building frontiers, put together here and held against enumerating every squad."""
 
+from functools import partial, reduce
 from itertools import product
 
 import numpy as np
@@ -7,9 +8,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from dugout.functions.numbers import LARGEST_AMOUNT
-from dugout.operators import knapsack
-from dugout.operators.knapsack import Search
+from dugout.functions.numbers import LARGEST_AMOUNT, MORE_THAN_ANY_SQUAD
+from dugout.operators import pareto
 from dugout.rules import POSITIONS
 from tests import plain
 
@@ -27,26 +27,30 @@ def problems(draw):
 BATCHES = st.lists(problems(), min_size=1, max_size=4)
 
 
-def search_in(offers) -> Search:
-    """The search among offers whose ids count up from 0."""
-    rows = [(POSITIONS.index(position), cost, value) for _, position, cost, value in offers]
-    return Search(*np.array(rows).T, len(POSITIONS))
+def steps_of(offers, quotas, low=-1, high=MORE_THAN_ANY_SQUAD, places=1) -> list[tuple]:
+    """The merged frontier of offers in order of id, as (-value, cost, ids)."""
+    lines = []
+    for position, quota in zip(POSITIONS, quotas):
+        ids, cost, value = np.array([(o[0], *o[2:]) for o in offers if o[1] == position], np.int64).reshape(-1, 3).T
+        members = pareto.line_frontiers(cost, value, quota, places)[quota]
+        totals = cost[members].sum(axis=1), value[members].sum(axis=1)
+        lines.append(pareto.Steps(*totals, ids[members], np.ones((len(members), 1))))
+    if not all(len(line.cost) for line in lines):
+        return []
+    steps = reduce(partial(pareto.merged, low=-1, high=high, places=places), lines[1:])
+    steps = pareto.merged(lines[0], steps, low, high, places)
+    assert (steps.extras == len(POSITIONS)).all()
+    return list(zip((-steps.value).tolist(), steps.cost.tolist(), steps.ids.tolist()))
 
 
-def answers(batch, **tolerance) -> list[dict]:
+def answers(batch) -> list[dict]:
     found = []
     for offers, quotas, budgets in batch:
-        search, requests = search_in(offers), [(quotas, budget) for budget in budgets]
-        squads = search.near_best(requests, **tolerance) if tolerance else search.best(requests)
-        found.append({budget: squad.tolist() for budget, squad in zip(budgets, squads) if squad is not None})
+        steps = steps_of(offers, quotas, min(budgets), max(budgets))
+        found.append({budget: best[2] for budget in budgets if (best := plain.best_of(steps, budget))})
     return found
 
 
-def value_follows_price(athletes: int, prices: int) -> list[tuple]:
-    drawn = np.random.default_rng(0).integers(100, 100 + prices, athletes).tolist()
-    return [(athlete, POSITIONS[athlete % 5], price, (price + 1) // 2) for athlete, price in enumerate(drawn)]
-
-
 @settings(max_examples=400, deadline=None, database=None)
 @given(BATCHES)
 def test_best_squads_are_exact_including_ties(batch):
@@ -55,39 +59,26 @@ def test_best_squads_are_exact_including_ties(batch):
         assert found == {budget: best[2] for budget in budgets if (best := plain.best_of(squads, budget))}
 
 
-@settings(max_examples=200, deadline=None, database=None)
-@given(BATCHES)
-def test_tolerant_search_keeps_its_promise(batch):
-    for (offers, quotas, budgets), found in zip(batch, answers(batch, slack=3, share=0.1)):
-        squads = plain.all_squads(offers, quotas)
-        assert set(found) == {budget for budget in budgets if plain.best_of(squads, budget)}
-        for budget, ids in found.items():
-            loss, cost, _ = next(squad for squad in squads if squad[2] == ids)
-            least = plain.best_of(squads, budget)[0]
-            assert cost <= budget
-            assert loss - least <= max(3, 0.1 * abs(least))
-
-
 @settings(max_examples=200, deadline=None, database=None)
 @given(BATCHES, st.integers(1, 5))
 def test_ranked_squads_are_the_first_affordable_ones(batch, places):
     for offers, quotas, budgets in batch:
         affordable = [squad[2] for squad in plain.all_squads(offers, quotas) if squad[1] <= budgets[-1]]
-        assert search_in(offers).ranked(quotas, budgets[-1], places) == affordable[:places]
+        found = sorted(steps_of(offers, quotas, budgets[-1], budgets[-1], places))
+        assert [squad[2] for squad in found[:places]] == affordable[:places]
 
 
 @settings(max_examples=200, deadline=None, database=None)
 @given(BATCHES)
 def test_frontiers_hold_every_improvement(batch):
     for offers, quotas, _ in batch:
-        steps = [squad.tolist() for squad in search_in(offers).frontier(quotas)]
-        assert steps == [squad[2] for squad in plain.frontier(offers, quotas)]
+        assert steps_of(offers, quotas) == plain.frontier(offers, quotas)
 
 
 @pytest.mark.parametrize("in_small_turns", [False, True])
 def test_full_size_pools_whose_value_follows_price_more_or_less(monkeypatch, in_small_turns):
     if in_small_turns:
-        monkeypatch.setattr(knapsack, "_PAIRS_AT_ONCE", 50)
+        monkeypatch.setattr(pareto, "_UNIONS_AT_ONCE", 50)
     random, batch = np.random.default_rng(4), []
     for noise, step in product((0, 1, 30, 500), (1, 10, 100)):
         prices = random.integers(10, 250, 40) * 10
@@ -114,35 +105,6 @@ def test_value_equal_to_price_spends_the_budget_exactly():
     assert sum(prices[athlete] for athlete in squad) == 13700
 
 
-def test_formations_that_share_frontiers_settle_countless_ties_exactly():
-    # The first 70 athletes are worthless, so that no tie is settled by the bits kept for the first few.
-    offers = [(n, position, price, value * (n >= 70)) for n, position, price, value in value_follows_price(220, 40)]
-    formations = [plain.FOUR_THREE_THREE, (1, 3, 0, 5, 2), (1, 2, 2, 5, 1)]
-    steps = {quotas: plain.frontier(offers, quotas) for quotas in formations}
-    requests = list(product(formations, range(1150, 1550, 7)))
-    found = [squad.tolist() for squad in search_in(offers).best(requests)]
-    assert found == [plain.best_of(steps[quotas], budget)[2] for quotas, budget in requests]
-
-
-def test_a_pool_of_6000_whose_value_follows_price():
-    search, request = search_in(value_follows_price(6000, 2400)), (plain.FOUR_THREE_THREE, 13700)
-    (best,), (near,) = search.best([request]), search.near_best([request], 25, 0.02)
-    # Only an odd price is rounded up, and eleven odd prices cannot add up to the even budget.
-    assert (search.cost[best].sum(), search.value[best].sum()) == (13699, 6855)
-    assert search.cost[near].sum() <= 13700 and search.value[near].sum() >= 0.98 * 6855
-
-
-def test_a_near_best_answer_does_not_depend_on_other_requests():
-    offers = value_follows_price(300, 2400)
-    requests = [(plain.FOUR_THREE_THREE, budget) for budget in range(3000, 3000 + 64 * 250, 250)]
-
-    def answered(asked):
-        return [squad.tolist() for squad in search_in(offers).near_best(asked, 25, 0.02)]
-
-    together = answered([*requests, ((1, 3, 2, 9, 9), 20000)])
-    assert all(answered(requests[:count]) == together[:count] for count in (1, 63, 64))
-
-
 def test_the_largest_amounts_in_the_largest_lines_stay_exact():
     offers = [(n, "Meia", LARGEST_AMOUNT - n, LARGEST_AMOUNT - 2 * n) for n in range(41)]
     all_but_the_third = sum(cost for athlete, _, cost, _ in offers if athlete != 2)

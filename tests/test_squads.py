@@ -2,6 +2,7 @@
 
 from collections import Counter
 from functools import cache
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -12,7 +13,7 @@ from dugout.plans import manual_squads, squads
 from dugout.rules import OBJECTIVES, POSITIONS, USUAL_FORMATIONS
 from dugout.streaming.requests import stream_scenario_answers
 from tests import plain
-from tests.support import assert_same, at, candidate, duck, duck_frame, scenario, values, write_tables
+from tests.support import assert_same, at, candidate, duck, duck_frame, scenario, settings, stored, values, write_tables
 
 
 class Market:
@@ -103,9 +104,10 @@ def test_best_starters(spark, market):
     assert_same(squads.best_starters(spark, market.data_dir), expected)
 
 
-def test_a_popular_pool_gives_the_same_answers_in_parts(spark, tied_market, monkeypatch):
-    monkeypatch.setattr("dugout.operators.selection._REQUESTS_PER_PROBLEM", 3)
-    assert_same(squads.best_starters(spark, tied_market.data_dir), tied_market.answers())
+def test_small_bands_and_batches_give_the_same_answers(spark, tied_market, monkeypatch):
+    monkeypatch.setattr("dugout.operators.frontiers._STEPS_PER_BAND", 1)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert_same(squads.best_starters(spark, tied_market.data_dir), tied_market.answers())
 
 
 def test_huge_amounts_are_exact_or_refused(spark, tables):
@@ -153,9 +155,9 @@ def test_pick_squads_stores_starters_bench_and_unanswered(spark, market, output_
     assert_same(squads.pick_squads(spark, market.data_dir, output_dir), expected)
 
     squads.pick_squads(spark, market.data_dir, output_dir)
-    assert_same(spark.read.parquet(f"{output_dir}/squads").drop("as_of_round"), expected)
+    assert_same(stored(spark, output_dir, "squads"), expected)
     unanswered = sorted((row["scenario_id"], row["status"]) for row in market.answers() if row["status"] != "ok")
-    assert values(spark.read.parquet(f"{output_dir}/unanswered"), "scenario_id", "status") == unanswered
+    assert values(stored(spark, output_dir, "unanswered"), "scenario_id", "status") == unanswered
 
 
 def test_best_formation(spark, market):
@@ -180,6 +182,17 @@ def test_budget_frontier(spark, market):
     assert_same(squads.budget_frontier(spark, market.data_dir), expected)
 
 
+def test_formation_frontiers(spark, market):
+    expected = []
+    for pool, objective, formation in product(market.pools, OBJECTIVES, USUAL_FORMATIONS):
+        if steps := market.frontier(pool, objective, plain.quotas_of(formation)):
+            row = {"pool_id": pool, "objective": objective, "formation": formation, "steps": len(steps)}
+            for end, (loss, cost, _) in (("min", steps[0]), ("max", steps[-1])):
+                row |= {f"{end}_cost": cost / 100, f"{end}_value": -loss / 100}
+            expected.append(row)
+    assert_same(squads.formation_frontiers(spark, market.data_dir), expected)
+
+
 @pytest.mark.parametrize("budget", [137, 77])
 def test_top_squads_are_the_first_of_all_squads(spark, tied_market, budget):
     expected = []
