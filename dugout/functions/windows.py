@@ -1,27 +1,31 @@
-"""Windows over one athlete's rounds.
+"""Windows over one athlete's rounds, ``within`` any further keys, such as those that tell competitions apart.
 
-Frames count rows, not round numbers, so gaps are bridged. The input has one row per athlete and round, which bounds
-every window partition by the length of the season.
+Frames count rows, not round numbers, so gaps are bridged. The input has one row per key, athlete and round, which
+bounds every window partition by the length of the season.
 """
 
+from collections.abc import Sequence
+
 from dugout.rules import FORM_ROWS
 
-_BY_ROUND = "PARTITION BY athlete_id ORDER BY round_id"
+
+def _by_round(within: Sequence[str]) -> str:
+    return f"PARTITION BY {', '.join([*within, 'athlete_id'])} ORDER BY round_id"
 
 
-def previous(value: str, rows: int = 1) -> str:
-    return f"lag({value}, {rows}) OVER ({_BY_ROUND})"
+def previous(value: str, rows: int = 1, within: Sequence[str] = ()) -> str:
+    return f"lag({value}, {rows}) OVER ({_by_round(within)})"
 
 
-def following(value: str) -> str:
-    return f"lead({value}) OVER ({_BY_ROUND})"
+def following(value: str, within: Sequence[str] = ()) -> str:
+    return f"lead({value}) OVER ({_by_round(within)})"
 
 
-def prior_mean(value: str, rows: int = FORM_ROWS) -> str:
+def prior_mean(value: str, rows: int = FORM_ROWS, within: Sequence[str] = ()) -> str:
     """Mean over the ``rows`` rows before this one, which is what is known going into the round."""
-    return f"avg({value}) OVER ({_BY_ROUND} ROWS BETWEEN {rows} PRECEDING AND 1 PRECEDING)"
+    return f"avg({value}) OVER ({_by_round(within)} ROWS BETWEEN {rows} PRECEDING AND 1 PRECEDING)"
 
 
-def trailing_mean(value: str, rows: int = FORM_ROWS) -> str:
+def trailing_mean(value: str, rows: int = FORM_ROWS, within: Sequence[str] = ()) -> str:
     """Mean over the ``rows`` rows that end with this one."""
-    return f"avg({value}) OVER ({_BY_ROUND} ROWS BETWEEN {rows - 1} PRECEDING AND CURRENT ROW)"
+    return f"avg({value}) OVER ({_by_round(within)} ROWS BETWEEN {rows - 1} PRECEDING AND CURRENT ROW)"

@@ -1,10 +1,10 @@
 """Event codes that occur in the data but not in the scoring rules, as columns of their own."""
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from dugout.functions.names import column_for, text_literal
 from dugout.operators.stats import with_form
 
 # Every code becomes columns of one table, and Spark cannot plan a table much wider than this allows.
@@ -21,30 +21,26 @@ def unknown_codes(stats: DataFrame, scout_weights: DataFrame) -> list[str]:
 
 
 def extra_column(code: str) -> str:
-    """The column for an unknown event code. Names ignore case, so all but plain upper-case codes get a hex suffix."""
-    if re.fullmatch("[A-Z0-9]+", code):
-        return f"extra_{code.lower()}"
-    return f"extra_{re.sub('[^a-z0-9]', '', code.lower())}_{code.encode().hex()}"
+    """The column for an unknown event code."""
+    return column_for("extra", code, usual="[A-Z0-9]+")
 
 
-def _literal(code: str) -> str:
-    """Codes come from the data and may hold any character, so they enter SQL text in hexadecimal."""
-    return f"string(X'{code.encode().hex()}')"
-
-
-def with_extra_counts(stats: DataFrame, codes: Sequence[str], current_round: int) -> DataFrame:
+def with_extra_counts(
+    stats: DataFrame, codes: Sequence[str], current_round: int, within: Sequence[str] = ()
+) -> DataFrame:
     """Add each code's raw count, null in rounds not played yet, and its mean over the three previous stats."""
     counts = (
-        f"IF(round_id < {current_round}, coalesce(scouts[{_literal(code)}], 0D), NULL) AS {extra_column(code)}"
+        f"IF(round_id < {current_round}, coalesce(scouts[{text_literal(code)}], 0D), NULL) AS {extra_column(code)}"
         for code in codes
     )
-    return with_form(stats.selectExpr("*", *counts), [extra_column(code) for code in codes])
+    return with_form(stats.selectExpr("*", *counts), [extra_column(code) for code in codes], within)
 
 
 def one_row_per_code(table: DataFrame, keep: Sequence[str], codes: Sequence[str], *suffixes: str) -> DataFrame:
     """Each code's columns as a row with ``code``, ``events`` and an ``events<suffix>`` for each of ``suffixes``."""
-    fields = ", ".join(f"events{suffix}: DOUBLE" for suffix in ("", *suffixes))
-    rows = (", ".join([_literal(code), *(extra_column(code) + suffix for suffix in ("", *suffixes))]) for code in codes)
+    suffixes = ("", *suffixes)
+    fields = ", ".join(f"events{suffix}: DOUBLE" for suffix in suffixes)
+    rows = (", ".join([text_literal(code), *(extra_column(code) + suffix for suffix in suffixes)]) for code in codes)
     kind = f"STRUCT<code: STRING, {fields}>"
     structs = ", ".join(f"CAST(struct({row}) AS {kind})" for row in rows)
     return table.selectExpr(*keep, f"inline(CAST(array({structs}) AS ARRAY<{kind}>))")

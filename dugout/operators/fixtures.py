@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from dugout.functions.json_values import whole_number
 from dugout.operators.ranking import first_per_key
 from dugout.operators.relational import aggregate, look_up
-from dugout.sources.payloads import MATCH, NEWEST_PAYLOAD, newest_usable
+from dugout.sources.payloads import MATCH, NEWEST_PAYLOAD, parsed
 
 CLUB_ROUND = ["club_id", "round_id"]
 
@@ -24,9 +24,9 @@ def fixtures_from_matches(club_matches: DataFrame) -> DataFrame:
     return first_per_key(sides(club_matches), CLUB_ROUND, "is_home DESC, match_id")
 
 
-def fixtures_from_feed(match_payloads: DataFrame, current_round: int) -> DataFrame:
+def fixtures_from_feed(newest_plans: DataFrame, current_round: int) -> DataFrame:
     """One fixture per club and round up to the current one, from each division's newest usable plan for the round."""
-    plans = newest_usable(match_payloads.where(f"round_id BETWEEN 1 AND {current_round}"), MATCH)
+    plans = parsed(newest_plans.where(f"round_id BETWEEN 1 AND {current_round}"), MATCH)
     matches = plans.selectExpr("* EXCEPT (body)", "posexplode_outer(body.partidas) AS (element, match)").selectExpr(
         "* EXCEPT (match)",
         f"{whole_number('match.clube_casa_id')} AS home_club_id",

@@ -1,11 +1,15 @@
 """Reading an athlete's landed history into rounds."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from dugout.functions.json_values import flag, whole_number
 from dugout.functions.numbers import number, threshold
 from dugout.functions.positions import NOT_A_COACH
-from dugout.sources.payloads import HISTORY, newest_usable
+from dugout.operators.bloom import possibly_among
+from dugout.session import compute_partitions
+from dugout.sources.payloads import HISTORY, newest_texts, parsed
 
 # The round that each element of a parsed history claims to be about, in the order of the array.
 LISTED_ROUNDS = f"transform(body.rodadas.rodada, claimed -> {whole_number('claimed', 'INT')})"
@@ -48,10 +52,22 @@ def history_rounds(histories: DataFrame, current_round: int) -> DataFrame:
     )
 
 
-def player_stats(roster: DataFrame, history_payloads: DataFrame, current_round: int) -> DataFrame:
-    """The rounds of every listed player with a usable history. The current round takes its status from the market."""
-    players = roster.where(NOT_A_COACH).selectExpr("athlete_id", "league_id", "status AS market_status")
-    histories = newest_usable(history_payloads.drop("league_id"), HISTORY, wanted=players)
-    return history_rounds(histories.select(*players.columns, "body"), current_round).selectExpr(
+def player_histories(roster: DataFrame, history_payloads: DataFrame) -> DataFrame:
+    """The text of each listed player's newest usable history. Other athletes' payloads go before any is checked."""
+    return newest_texts(possibly_among(history_payloads, roster.where(NOT_A_COACH), "athlete_id"), HISTORY)
+
+
+def player_stats(
+    roster: DataFrame, newest_histories: DataFrame, current_round: int, spread_by: Sequence[str] = ("athlete_id",)
+) -> DataFrame:
+    """The rounds of every listed player with a history, beside their roster entry. Only those histories are parsed.
+
+    The current round takes its status from the market. The texts are partitioned by the roster's columns ``spread_by``
+    before they are parsed, and the rounds stay that way.
+    """
+    players = roster.where(NOT_A_COACH).selectExpr("* EXCEPT (status, listed_at)", "status AS market_status")
+    texts = newest_histories.select("athlete_id", "payload").join(players, "athlete_id")
+    histories = parsed(texts.repartition(compute_partitions(roster.sparkSession), *spread_by), HISTORY)
+    return history_rounds(histories, current_round).selectExpr(
         "* EXCEPT (status, market_status)", f"IF(round_id = {current_round}, market_status, status) AS status"
     )

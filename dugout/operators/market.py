@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from dugout.functions.json_values import whole_number
 from dugout.operators.ranking import first_per_key
 from dugout.operators.relational import aggregate
-from dugout.sources.payloads import MARKET, NEWEST_PAYLOAD, newest_usable, usable
+from dugout.sources.payloads import MARKET, NEWEST_PAYLOAD, parsed, usable
 
 # Kind of lookup -> the payload's object of entries, an entry's label, and the member of a listing that refers to it.
 LOOKUPS = {
@@ -50,15 +50,15 @@ def _listings(markets: DataFrame) -> DataFrame:
     )
 
 
-def current_listings(market_payloads: DataFrame) -> DataFrame:
-    """Each athlete's latest listing in the newest usable market of any division, resolved or not."""
-    listings = _listings(newest_usable(market_payloads, MARKET))
+def current_listings(newest_markets: DataFrame) -> DataFrame:
+    """Each athlete's latest listing, resolved or not, given the text of every division's newest usable market."""
+    listings = _listings(parsed(newest_markets, MARKET))
     return first_per_key(listings, ["athlete_id"], f"{NEWEST_PAYLOAD}, element DESC").drop("element")
 
 
-def roster(market_payloads: DataFrame) -> DataFrame:
+def roster(newest_markets: DataFrame) -> DataFrame:
     """The athletes whose current listing names a known club, position and status, with the time of that listing."""
-    resolved = current_listings(market_payloads).where(f"NOT ({IS_UNRESOLVED})")
+    resolved = current_listings(newest_markets).where(f"NOT ({IS_UNRESOLVED})")
     return resolved.selectExpr(
         "athlete_id", "league_id", "nickname", "club_id", "club", "position", "status", "fetched_at AS listed_at"
     )

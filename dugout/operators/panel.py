@@ -7,10 +7,14 @@ from pyspark.sql import DataFrame
 from dugout.functions.positions import NOT_A_COACH
 from dugout.operators.extra_codes import extra_column, with_extra_counts
 from dugout.operators.fixtures import CLUB_ROUND, with_athlete_and_fixture
-from dugout.operators.relational import aggregate, stack
+from dugout.operators.history import player_stats
+from dugout.operators.relational import aggregate, look_up, stack
 from dugout.operators.stats import with_athlete_features
 from dugout.rules import SCOUT_COLUMNS
-from dugout.sources.scratch import materialize, materialize_as_table
+from dugout.sources.scratch import materialize_as_table, materialize_in_buckets
+
+CLUB_LANE = ["club_id", "lane"]
+_PLAYERS_PER_LANE = 10_000
 
 # Club mean -> the column it averages.
 CLUB_MEANS = {
@@ -34,10 +38,16 @@ def club_members(athletes: DataFrame) -> DataFrame:
     return athletes.where(f"club_id IS NOT NULL AND {NOT_A_COACH}").select("athlete_id", "club_id")
 
 
-def club_means(member_stats: DataFrame, means: Mapping[str, str] = CLUB_MEANS) -> DataFrame:
+def in_lanes(players: DataFrame) -> DataFrame:
+    """Add each player's ``lane`` among their club's ``lanes``. Only a club too large for one task has several."""
+    sizes = aggregate(players, ["club_id"], f"ceil(count(*) / {_PLAYERS_PER_LANE}) AS lanes")
+    return look_up(players, sizes, ["club_id"]).selectExpr("*", "pmod(xxhash64(athlete_id), lanes) AS lane")
+
+
+def club_means(member_stats: DataFrame, means: Mapping[str, str] = CLUB_MEANS, *measures: str) -> DataFrame:
     """The head count and the ``means`` of each club and round. Players who stayed off the field count too."""
     averages = (f"avg({column}) AS {name}" for name, column in means.items())
-    return aggregate(member_stats, CLUB_ROUND, "count(*) AS athletes", *averages)
+    return aggregate(member_stats, CLUB_ROUND, "count(*) AS athletes", *averages, *measures)
 
 
 def player_panel(stats: DataFrame, athletes: DataFrame, fixtures: DataFrame) -> DataFrame:
@@ -45,25 +55,37 @@ def player_panel(stats: DataFrame, athletes: DataFrame, fixtures: DataFrame) ->
     return with_athlete_and_fixture(stats, athletes, fixtures).where(NOT_A_COACH)
 
 
+def stats_by_club(roster: DataFrame, newest_histories: DataFrame, current_round: int) -> DataFrame:
+    """The listed players' rounds, parsed once and stored in buckets by club and lane while they are still narrow.
+
+    A bucket has whole athletes and, but for very large clubs, whole clubs. So the windows that widen the rows and the
+    join with their clubs' means both run where the rows lie.
+    """
+    stats = player_stats(in_lanes(roster).drop("lanes"), newest_histories, current_round, CLUB_LANE)
+    return materialize_in_buckets(stats, *CLUB_LANE)
+
+
 def feature_table(
     stats: DataFrame,
-    roster: DataFrame,
     fixtures: DataFrame,
     weights: Mapping[str, float],
     current_round: int,
     extra_codes: Sequence[str] = (),
 ) -> DataFrame:
-    """The listed players' rounds with form, fixture and club means, plus a row for each fixture without a player.
+    """``stats_by_club`` with form, fixture and club means, plus a row for each fixture without a player.
 
     Each of ``extra_codes`` gets three more columns: its unweighted count, and the athlete's and the club's mean of it.
     """
-    register = roster.select("athlete_id", "nickname", "club_id", "club", "position")
-    featured = with_athlete_features(with_extra_counts(stats, extra_codes, current_round), weights, current_round)
-    players, extras = materialize(featured.join(register, "athlete_id")), list(map(extra_column, extra_codes))
-    means = club_means(players, CLUB_MEANS | {f"{column}_club": column for column in extras})
+    counted, extras = with_extra_counts(stats, extra_codes, current_round, CLUB_LANE), [*map(extra_column, extra_codes)]
+    players = with_athlete_features(counted, weights, current_round, CLUB_LANE)
+    means = club_means(players, CLUB_MEANS | {f"{column}_club": column for column in extras}, "max(lane) AS last_lane")
     # Spark cannot split a hot key in a full join, so that join is made where both sides have one row per key.
     club_rounds = materialize_as_table(means.join(fixtures, CLUB_ROUND, "full"))
-    with_players = players.join(club_rounds.drop("league_id"), CLUB_ROUND)
+    by_lane = club_rounds.selectExpr(
+        "* EXCEPT (league_id, round_id)", "round_id AS of_round", "explode(sequence(0, last_lane)) AS lane"
+    )
+    # As an equality the round would be a join key that the buckets lack, and Spark would shuffle the wide rows for it.
+    with_players = players.join(by_lane, CLUB_LANE).where("round_id BETWEEN of_round AND of_round")
     return stack([with_players, club_rounds.where("athletes IS NULL")]).selectExpr(
         *FEATURE_TABLE_COLUMNS, *(column + suffix for column in extras for suffix in ("", "_mean", "_club"))
     )

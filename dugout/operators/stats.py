@@ -58,13 +58,13 @@ def with_scout_points(stats: DataFrame, weights: Mapping[str, float], current_ro
     )
 
 
-def with_scout_form(scored_stats: DataFrame) -> DataFrame:
+def with_scout_form(scored_stats: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Add ``scout_<code>_mean`` over the athlete's three previous stats.
 
     Spark aggregates a sliding frame anew for every row and column. Fetching the three structs and adding them up in
     compiled code takes a fraction of that time.
     """
-    earlier = {f"back_{rows}": previous("scout_points", rows) for rows in range(FORM_ROWS, 0, -1)}
+    earlier = {f"back_{rows}": previous("scout_points", rows, within) for rows in range(FORM_ROWS, 0, -1)}
     known = " + ".join(f"IF({name} IS NULL, 0D, 1D)" for name in earlier)
     filled = scored_stats.selectExpr("*", *(f"{value} AS {name}" for name, value in earlier.items())).selectExpr(
         f"* EXCEPT ({', '.join(earlier)})",
@@ -76,36 +76,38 @@ def with_scout_form(scored_stats: DataFrame) -> DataFrame:
     return filled.selectExpr(f"* EXCEPT (known, {', '.join(earlier)})", *means)
 
 
-def with_closing_values(stats: DataFrame) -> DataFrame:
+def with_closing_values(stats: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Add the previous points, the closing price and threshold (the next opening ones), and two differences.
 
     ``points_surplus`` is the score above the threshold, and ``price_change`` is what it did to the price.
     """
     return stats.selectExpr(
         "*",
-        f"{previous('points')} AS points_prev",
-        f"{following('price_open')} AS price_close",
-        f"{following('mpv_open')} AS mpv_close",
+        f"{previous('points', within=within)} AS points_prev",
+        f"{following('price_open', within)} AS price_close",
+        f"{following('mpv_open', within)} AS mpv_close",
     ).selectExpr("*", "points - mpv_open AS points_surplus", "price_close - price_open AS price_change")
 
 
-def with_form(stats: DataFrame, columns: Sequence[str] = ("points",)) -> DataFrame:
+def with_form(stats: DataFrame, columns: Sequence[str] = ("points",), within: Sequence[str] = ()) -> DataFrame:
     """Add ``<column>_mean`` over the athlete's three previous stats."""
-    return stats.selectExpr("*", *(f"{prior_mean(column)} AS {column}_mean" for column in columns))
+    return stats.selectExpr("*", *(f"{prior_mean(column, within=within)} AS {column}_mean" for column in columns))
 
 
-def with_price_means(closed_stats: DataFrame) -> DataFrame:
+def with_price_means(closed_stats: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Add the means of closing price, closing threshold and opening price over this stat and the two before."""
     return closed_stats.selectExpr(
         "*",
-        f"{trailing_mean('price_close')} AS price_mean",
-        f"{trailing_mean('mpv_close')} AS mpv_mean",
-        f"{trailing_mean('price_open')} AS price_open_mean",
+        f"{trailing_mean('price_close', within=within)} AS price_mean",
+        f"{trailing_mean('mpv_close', within=within)} AS mpv_mean",
+        f"{trailing_mean('price_open', within=within)} AS price_open_mean",
     )
 
 
-def with_athlete_features(stats: DataFrame, weights: Mapping[str, float], current_round: int) -> DataFrame:
+def with_athlete_features(
+    stats: DataFrame, weights: Mapping[str, float], current_round: int, within: Sequence[str] = ()
+) -> DataFrame:
     """Add everything that derives from an athlete's own rounds. All the windows share one shuffle and one sort."""
-    scored = with_scout_points(stats, weights, current_round)
-    featured = with_scout_form(with_form(with_price_means(with_closing_values(scored))))
+    closed = with_closing_values(with_scout_points(stats, weights, current_round), within)
+    featured = with_scout_form(with_form(with_price_means(closed, within), within=within), within)
     return featured.selectExpr("* EXCEPT (scout_points)", "scout_points.*")

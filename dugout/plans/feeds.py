@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,34 +11,39 @@ from dugout.functions.positions import NOT_A_COACH
 from dugout.operators import market
 from dugout.operators.extra_codes import one_row_per_code, unknown_codes
 from dugout.operators.fixtures import fixtures_from_feed
-from dugout.operators.history import LISTED_ROUNDS, player_stats
-from dugout.operators.panel import feature_table
+from dugout.operators.history import LISTED_ROUNDS, player_histories, player_stats
+from dugout.operators.panel import feature_table, stats_by_club
 from dugout.operators.relational import aggregate, look_up, stack
 from dugout.operators.revisions import revisions
 from dugout.operators.stats import ATHLETE_ROUND, event_weights, with_closing_values, with_scout_points
 from dugout.rules import SEASON, Season
 from dugout.session import concurrently
 from dugout.sources import payloads
-from dugout.sources.payloads import FEEDS, HISTORY, MATCH, Feed
-from dugout.sources.scratch import materialize_as_table, scratch_folder
+from dugout.sources.intake import Intake
+from dugout.sources.payloads import FEEDS, HISTORY, MARKET, MATCH, Feed
+from dugout.sources.scratch import materialize, scratch_folder
 from dugout.sources.snapshots import Snapshot
 from dugout.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
 
+def _newest(tables: Tables, feed: Feed) -> DataFrame:
+    return payloads.newest_texts(tables[feed.table], feed)
+
+
 def market_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     """The athletes on the market now, with club, position and availability.
 
     Each division's newest usable snapshot counts. An athlete whose latest listing has an unknown club, position or
     status is left out; ``dropped_listings`` shows who that is.
     """
-    return market.roster(Tables(spark, data_dir)["market_payloads"]).drop("listed_at")
+    return market.roster(_newest(Tables(spark, data_dir), MARKET)).drop("listed_at")
 
 
 def dropped_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The athletes missing from the roster because their club, position or status id can't be resolved."""
-    listings = market.current_listings(Tables(spark, data_dir)["market_payloads"])
+    listings = market.current_listings(_newest(Tables(spark, data_dir), MARKET))
     return listings.where(market.IS_UNRESOLVED).select(
         "athlete_id", "league_id", "payload_id", *market.LOOKUP_IDS, "bad_club", "bad_position", "bad_status"
     )
@@ -73,7 +77,7 @@ def club_fixtures(spark: SparkSession, data_dir: str, season: Season = SEASON) -
     by_round = dict(sorted(unusable.groupBy("round_id").count().collect()))
     if by_round:
         log.warning("unusable match payloads by round: %s", by_round)
-    return fixtures_from_feed(landed, season.current_round)
+    return fixtures_from_feed(payloads.newest_texts(landed, MATCH), season.current_round)
 
 
 def athlete_history(spark: SparkSession, data_dir: str, season: Season = SEASON) -> DataFrame:
@@ -82,7 +86,8 @@ def athlete_history(spark: SparkSession, data_dir: str, season: Season = SEASON)
     The coming round is added with the market's status and no outcome, even to an empty history.
     """
     tables = Tables(spark, data_dir)
-    stats = player_stats(market.roster(tables["market_payloads"]), tables["history_payloads"], season.current_round)
+    roster = materialize(market.roster(_newest(tables, MARKET)))
+    stats = player_stats(roster, player_histories(roster, tables["history_payloads"]), season.current_round)
     scored = with_scout_points(with_closing_values(stats), event_weights(tables["scout_weights"]), season.current_round)
     return scored.selectExpr(
         *"athlete_id round_id status played points points_prev price_open price_close mpv_open mpv_close".split(),
@@ -91,12 +96,34 @@ def athlete_history(spark: SparkSession, data_dir: str, season: Season = SEASON)
 
 
 def features_from_feeds(
-    tables: Tables, roster: DataFrame, stats: DataFrame, season: Season, extra_codes: Sequence[str] = ()
-) -> DataFrame:
-    """The feature table of the players in ``roster``, from their ``stats``."""
-    fixtures = fixtures_from_feed(tables["match_payloads"], season.current_round)
-    weights = event_weights(tables["scout_weights"])
-    return feature_table(stats, roster, fixtures, weights, season.current_round, extra_codes)
+    tables: Tables,
+    roster: DataFrame,
+    newest_histories: DataFrame,
+    newest_plans: DataFrame,
+    season: Season,
+    extra_codes: Sequence[str] = (),
+    discover_codes: bool = False,
+) -> tuple[DataFrame, list[str]]:
+    """The feature table of the players in a stored ``roster``, and its extra codes: those given and any discovered."""
+    stats, fixtures, weights = concurrently(
+        tables.spark,
+        lambda: stats_by_club(roster, newest_histories, season.current_round),
+        lambda: materialize(fixtures_from_feed(newest_plans, season.current_round)),
+        lambda: event_weights(tables["scout_weights"]),
+    )
+    discovered = unknown_codes(stats, tables["scout_weights"]) if discover_codes else ()
+    codes = list(dict.fromkeys([*extra_codes, *discovered]))
+    return feature_table(stats, fixtures, weights, season.current_round, codes), codes
+
+
+def _store_features(
+    tables: Tables, output_dir: str | None, season: Season, extra_codes: Sequence[str], discover_codes: bool
+) -> tuple[DataFrame, list[str]]:
+    roster = materialize(market.roster(_newest(tables, MARKET)))
+    histories, plans = player_histories(roster, tables["history_payloads"]), _newest(tables, MATCH)
+    table, codes = features_from_feeds(tables, roster, histories, plans, season, extra_codes, discover_codes)
+    output_dir = output_dir or scratch_folder(tables.spark, "features")
+    return Snapshot(tables.spark, output_dir, "features", season.current_round).replace(table), codes
 
 
 def build_feature_table(
@@ -111,11 +138,7 @@ def build_feature_table(
     A player without a match keeps their row, and a match without a player gets one whose athlete is null. The table is
     stored as the coming round's snapshot under ``features``, which a rerun replaces.
     """
-    tables = Tables(spark, data_dir)
-    stored = Snapshot(spark, output_dir or scratch_folder(spark, "features"), "features", season.current_round)
-    roster = materialize_as_table(market.roster(tables["market_payloads"]))
-    stats = player_stats(roster, tables["history_payloads"], season.current_round)
-    return stored.replace(features_from_feeds(tables, roster, stats, season, extra_codes))
+    return _store_features(Tables(spark, data_dir), output_dir, season, extra_codes, discover_codes=False)[0]
 
 
 def feed_unknown_scouts(
@@ -126,12 +149,8 @@ def feed_unknown_scouts(
     Returns one row per player, round and code. The feature table is stored under ``features`` with the same values as
     columns for each code, and a rerun replaces it, so a code that is gone leaves no column behind.
     """
-    tables = Tables(spark, data_dir)
-    stored = Snapshot(spark, output_dir or scratch_folder(spark, "features"), "features", season.current_round)
-    roster = materialize_as_table(market.roster(tables["market_payloads"]))
-    stats = materialize_as_table(player_stats(roster, tables["history_payloads"], season.current_round))
-    codes = unknown_codes(stats, tables["scout_weights"])
-    players = stored.replace(features_from_feeds(tables, roster, stats, season, codes)).where("athlete_id IS NOT NULL")
+    table, codes = _store_features(Tables(spark, data_dir), output_dir, season, (), discover_codes=True)
+    players = table.where("athlete_id IS NOT NULL")
     per_code = one_row_per_code(players, [*ATHLETE_ROUND, "club_id"], codes, "_mean", "_club")
     return per_code.select(*ATHLETE_ROUND, "code", "club_id", "events", "events_mean", "events_club")
 
@@ -154,7 +173,7 @@ def history_refetch_list(spark: SparkSession, data_dir: str) -> DataFrame:
         "max(fetched_at) AS last_attempt_at",
         "max(IF(reason IS NULL, fetched_at, NULL)) AS last_usable_at",
     )
-    players = market.roster(tables["market_payloads"]).where(NOT_A_COACH)
+    players = market.roster(_newest(tables, MARKET)).where(NOT_A_COACH)
     due = players.join(attempts, "athlete_id", "left").where("last_usable_at IS NULL OR last_usable_at < listed_at")
     return due.selectExpr(
         "athlete_id",
@@ -208,24 +227,22 @@ def scout_code_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payload_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Sort every landed payload into ``accepted/<feed>`` or ``quarantine``, and return the quarantine.
+    """Sort every landed payload by verdict and feed under ``payloads``, and store and return the ``quarantine``.
 
     A rejected payload keeps its raw text and gets a reason. It is ``recovered`` if the same request has a newer usable
-    response. A rerun replaces all four tables.
+    response. Each payload is checked once, and a rerun replaces all tables.
     """
-    tables = Tables(spark, data_dir)
     output_dir = output_dir or scratch_folder(spark, "quarantine")
+    intake = Intake(Snapshot(spark, output_dir, "payloads"))
+    intake.sort_out(Tables(spark, data_dir), newest_only=False)
 
-    def sort_out(feed: Feed) -> DataFrame:
-        landed = tables[feed.table]
-        accepted = Snapshot(spark, output_dir, f"accepted/{feed.name}").replace(payloads.accepted(landed, feed))
+    def with_newest_usable(feed: Feed) -> DataFrame:
         request = ["request_id", *feed.request[1:]]
-        answered = accepted.withColumnRenamed(feed.request[0], "request_id")
+        answered = intake.accepted(feed).withColumnRenamed(feed.request[0], "request_id")
         newest = aggregate(answered, request, "max(struct(fetched_at, payload_id)) AS newest_usable")
-        return look_up(payloads.rejected(landed, feed), newest, request, "left")
+        return look_up(intake.rejected().where(f"feed = '{feed.name}'"), newest, request, "left")
 
-    rejected = stack(concurrently(spark, *(partial(sort_out, feed) for feed in FEEDS)))
-    quarantine = rejected.selectExpr(
+    quarantine = stack(map(with_newest_usable, FEEDS)).selectExpr(
         *"feed payload_id league_id request_id round_id fetched_at reason".split(),
         "coalesce(newest_usable > struct(fetched_at, payload_id), false) AS recovered",
         "payload",

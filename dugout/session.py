@@ -22,6 +22,10 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # JSON and frontiers compress well, so even a little shuffled data is work enough for all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 
 _CONCURRENT_ACTIONS = 4

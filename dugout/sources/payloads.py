@@ -134,36 +134,30 @@ def with_reason(payloads: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def usable(payloads: DataFrame, feed: Feed) -> DataFrame:
-    """Every usable row, with the text replaced by the parsed ``body``."""
-    return _with_body(payloads, feed.schema, feed.texts).where(f"body.{feed.items} IS NOT NULL").drop("payload")
+def parsed(payloads: DataFrame, feed: Feed) -> DataFrame:
+    """The rows with their text replaced by its ``body``, read in full."""
+    return _with_body(payloads, feed.schema, feed.texts).drop("payload")
 
 
-def _usable_texts(payloads: DataFrame, feed: Feed) -> DataFrame:
-    return with_reason(payloads, feed).where("reason IS NULL").drop("reason")
+def usable(payloads: DataFrame, feed: Feed) -> DataFrame:
+    """Every usable row, parsed."""
+    return parsed(payloads, feed).where(f"body.{feed.items} IS NOT NULL")
 
 
-def newest_usable(payloads: DataFrame, feed: Feed, wanted: DataFrame | None = None) -> DataFrame:
-    """The newest usable response to each request, with its ``body``. A failed refetch hides nothing.
+def newest_texts(payloads: DataFrame, feed: Feed) -> DataFrame:
+    """The newest usable response to each request, checked but not parsed. A failed refetch hides nothing."""
+    usable_texts = with_reason(payloads, feed).where("reason IS NULL").drop("reason")
+    return first_per_key(usable_texts, feed.request, NEWEST_PAYLOAD)
 
-    ``wanted`` has a row for each request that counts, and adds its other columns. Texts are only checked before map
-    tasks thin them out, and only the wanted winners are parsed in full.
-    """
-    newest = first_per_key(_usable_texts(payloads, feed), feed.request, NEWEST_PAYLOAD)
-    if wanted is not None:
-        newest = newest.join(wanted, list(feed.request))
-    return _with_body(newest, feed.schema, feed.texts).drop("payload")
 
+def newest_usable(payloads: DataFrame, feed: Feed) -> DataFrame:
+    """The newest usable response to each request, parsed. The others are only checked, and thinned out by map tasks."""
+    return parsed(newest_texts(payloads, feed), feed)
 
-def accepted(payloads: DataFrame, feed: Feed) -> DataFrame:
-    """Each usable payload once, unchanged."""
-    return first_per_key(_usable_texts(payloads, feed), ["payload_id"], "fetched_at")
 
-
-def rejected(payloads: DataFrame, feed: Feed) -> DataFrame:
-    """Each unusable payload once, with its reason and raw text, in a layout that all feeds share."""
-    rows = with_reason(payloads, feed).where("reason IS NOT NULL")
-    return rows.selectExpr(
+def checked(payloads: DataFrame, feed: Feed) -> DataFrame:
+    """Every row with its ``reason`` and raw text, in a layout that all feeds share."""
+    return with_reason(payloads, feed).selectExpr(
         f"'{feed.name}' AS feed",
         "payload_id",
         "league_id",
@@ -172,4 +166,9 @@ def rejected(payloads: DataFrame, feed: Feed) -> DataFrame:
         "fetched_at",
         "reason",
         "payload",
-    ).distinct()
+    )
+
+
+def rejected(payloads: DataFrame, feed: Feed) -> DataFrame:
+    """Each unusable payload once, as ``checked`` gives it."""
+    return checked(payloads, feed).where("reason IS NOT NULL").distinct()

@@ -7,8 +7,10 @@ from random import Random
 from dugout.plans import feeds
 from dugout.rules import Season
 from dugout.sources import payloads
+from dugout.sources.intake import Intake
+from dugout.sources.snapshots import Snapshot
 from dugout.sources.tables import Tables
-from tests.support import assert_same, at, history_round, listing, market_body, payload, values
+from tests.support import assert_same, at, history_round, listing, market_body, payload, stored, values
 
 
 def test_every_payload_is_accepted_or_rejected_for_the_first_reason(spark, tables, output_dir):
@@ -43,12 +45,12 @@ def test_every_payload_is_accepted_or_rejected_for_the_first_reason(spark, table
     feeds.payload_quarantine(spark, data_dir, output_dir)
     rejected = values(feeds.payload_quarantine(spark, data_dir, output_dir), "payload_id", "payload", "reason")
     assert rejected == [(number, *row) for number, row in enumerate(reasons.items()) if row[1]]
-    assert values(spark.read.parquet(f"{output_dir}/quarantine"), "payload_id", "payload", "reason") == rejected
-    accepted = values(spark.read.parquet(f"{output_dir}/accepted/history"), "payload")
+    assert values(stored(spark, output_dir, "quarantine"), "payload_id", "payload", "reason") == rejected
+    accepted = values(Intake(Snapshot(spark, output_dir, "payloads")).accepted(payloads.HISTORY), "payload")
     assert accepted == sorted(text for text, reason in reasons.items() if reason is None)
 
 
-def test_randomly_damaged_payloads_are_judged_as_python_judges_them(spark, tables):
+def test_randomly_damaged_payloads_are_judged_as_python_judges_them(spark, tables, output_dir):
     def rounds_in(text):
         try:
             listed = json.loads(text)["rodadas"]
@@ -63,11 +65,32 @@ def test_randomly_damaged_payloads_are_judged_as_python_judges_them(spark, table
         patch = "".join(random.choices('{}[]",:\\ \n01.-ex', k=random.randrange(3)))
         texts.append(intact[:start] + patch + intact[start + random.choice([0, 1, 1, 2, 20]) :])
     rows = [payload(text, payload_id=number) for number, text in enumerate(texts)]
-    landed = Tables(spark, tables(history_payloads=rows))["history_payloads"]
+    landed = Tables(spark, tables(history_payloads=rows))
     expected = [(number, rounds_in(text)) for number, text in enumerate(texts) if rounds_in(text) is not None]
-    assert values(payloads.accepted(landed, payloads.HISTORY), "payload_id") == [number for number, _ in expected]
-    parsed = payloads.usable(landed, payloads.HISTORY).selectExpr("payload_id", "size(body.rodadas) AS rounds")
-    assert values(parsed, "payload_id", "rounds") == expected
+    intake = Intake(Snapshot(spark, output_dir, "payloads"))
+    intake.sort_out(landed, newest_only=False)
+    assert values(intake.accepted(payloads.HISTORY), "payload_id") == [number for number, _ in expected]
+    parsed = payloads.usable(landed["history_payloads"], payloads.HISTORY)
+    assert values(parsed.selectExpr("payload_id", "size(body.rodadas) AS rounds"), "payload_id", "rounds") == expected
+
+
+def test_one_write_keeps_the_newest_answers_and_every_reject_and_counts_them(spark, tables, output_dir, plans):
+    texts = ['{"partidas": []}', "", '{"partidas": [1]}', "{}", "{", "{"]
+    plans_asked = [payload(text, hours=number, payload_id=number) for number, text in enumerate(texts)]
+    other_round, history = payload(texts[0], payload_id=9, round_id=2), payload({"rodadas": []}, payload_id=2)
+    landed = Tables(spark, tables(match_payloads=[*plans_asked * 2, other_round], history_payloads=[history]))
+    intake = Intake(Snapshot(spark, output_dir, "payloads"))
+    assert intake.sort_out(landed, newest_only=True) == {
+        ("match", "accepted"): 2,
+        ("match", "empty"): 1,
+        ("match", "missing_list"): 1,
+        ("match", "not_an_object"): 2,
+        ("history", "accepted"): 1,
+    }
+    assert [plan.count("FileScan") for plan in plans] == [3]
+    assert values(intake.accepted(payloads.MATCH), "round_id", "payload_id") == [(1, 2), (2, 9)]
+    assert values(intake.rejected(), "payload_id") == [1, 3, 4, 5]
+    assert intake.accepted(payloads.MARKET).isEmpty()
 
 
 def test_only_a_newer_answer_to_the_same_request_recovers(spark, tables):
@@ -206,7 +229,7 @@ def test_unknown_codes_get_columns_that_go_with_them(spark, tables, output_dir):
         landed = payload({"rodadas": [history_round(1, 0, 5, scouts=scouts)]}, hours)
         result = feeds.feed_unknown_scouts(spark, tables(history_payloads=[landed]), output_dir)
         assert result.count() == 2 * len(scouts)
-        return extras(spark.read.parquet(f"{output_dir}/features"))
+        return extras(stored(spark, output_dir, "features"))
 
     data_dir = tables(market_payloads=[payload(market_body([listing(1)]))])
     expected = {"extra_zz": 3, "extra_zz_mean": None, "extra_zz_club": 3}

@@ -1,27 +1,20 @@
 """The properties of the plans that matter on a large cluster."""
 
-from contextlib import contextmanager
+import re
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from dugout.operators.bloom import possibly_among
+from dugout.operators.ranks import with_ranks
 from dugout.operators.relational import aggregate, look_up
-from dugout.operators.shortlist import pack, shortlist
+from dugout.operators.shortlist import shortlist
 from dugout.operators.stats import latest_stats
-from dugout.plans import features, feeds, squads
+from dugout.plans import features, feeds, squads, weekly
+from dugout.plans.feeds_sql import BUILD_FEATURE_TABLE
 from dugout.sources.scratch import scratch_folder
-from tests.support import plan_of, values
-
-
-@contextmanager
-def settings(spark, overrides):
-    before = {name: spark.conf.get(name) for name in overrides}
-    for name, value in overrides.items():
-        spark.conf.set(name, value)
-    yield
-    for name, value in before.items():
-        spark.conf.set(name, value)
+from tests.support import assert_same, duck, plan_of, settings, values
 
 
 def reports(spark, athlete):
@@ -60,7 +53,7 @@ def test_a_large_pool_shrinks_to_a_short_list_at_any_depth(spark, depth):
     offers = spark.range(200_000).selectExpr(
         "1 AS pool_id", "id AS athlete_id", "0 AS slot", "pmod(xxhash64(id), 4000) AS cost", "xxhash64(id, 1) AS value"
     )
-    (size,) = pack(shortlist(offers, ["pool_id"], [depth]), ["pool_id"]).selectExpr("size(shortlist)").first()
+    (size,) = shortlist(offers, ["pool_id"], [depth]).selectExpr("size(line)").first()
     assert depth <= size <= 25 * depth
 
 
@@ -71,6 +64,49 @@ def test_histories_are_ranked_and_restricted_before_they_are_parsed(spark, small
     assert below_the_parse.count("WindowGroupLimit") == plan.count("WindowGroupLimit") > 0
 
 
+def test_coaches_and_unlisted_athletes_are_gone_before_any_json_is_read(spark, small_dir):
+    below_all_json = plan_of(feeds.athlete_history(spark, small_dir)).rpartition("from_json")[2]
+    above_the_scan = below_all_json.partition("FileScan parquet [payload_id")[0]
+    assert re.search("BroadcastHashJoin.*LeftSemi", above_the_scan) and "Exchange" not in above_the_scan
+
+
+@pytest.mark.parametrize(("words", "most_strays"), [(2**21, 0), (250, 1500), (1, 99_000)])
+def test_a_bloom_filter_loses_no_row_however_full_it_is(spark, words, most_strays):
+    rows = spark.range(-50_000, 50_000)
+    kept = values(possibly_among(rows, rows.where("id % 100 = 0"), "id", words), "id")
+    assert [key for key in kept if key % 100 == 0] == list(range(-50_000, 50_000, 100))
+    assert len(kept) - 1000 <= most_strays
+
+
+def test_the_weekly_run_reads_and_checks_each_feed_once(spark, small_dir, plans):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        weekly.payloads_to_squads(spark, small_dir)
+    assert ["".join(plans).count(f"{feed}_payloads.parquet") for feed in ("market", "match", "history")] == [1, 1, 1]
+    assert sum("not_an_object" in plan for plan in plans) == 1
+
+
+def test_wide_rows_are_neither_shuffled_nor_stored_twice_even_with_clubs_in_lanes(spark, small_dir, plans, monkeypatch):
+    monkeypatch.setattr("dugout.operators.panel._PLAYERS_PER_LANE", 5)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        table = feeds.build_feature_table(spark, small_dir)
+    (widening,) = (plan for plan in plans if "points_mean" in plan)
+    above_the_buckets = widening.partition("Bucketed: true")[0]
+    assert "SortMergeJoin" in above_the_buckets and "Exchange" not in above_the_buckets
+    assert_same(table, duck(small_dir, BUILD_FEATURE_TABLE))
+
+
+def test_a_hot_group_is_ranked_exactly_by_many_tasks(spark):
+    rows = spark.range(3000).selectExpr("IF(id % 3 = 0, 0, id % 50) AS club_id", "xxhash64(id) % 100 AS points")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        ranked = with_ranks(rows, "club_id", "points")
+    of_club = "OVER (PARTITION BY club_id"
+    assert len(ranked.inputFiles()) == 8
+    assert_same(
+        ranked,
+        rows.selectExpr("*", f"row_number() {of_club} ORDER BY points) - 1 AS rank", f"count(*) {of_club}) group_size"),
+    )
+
+
 def test_scans_read_only_what_is_needed(spark, small_dir):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         assert "scouts" not in plan_of(features.open_close_values(spark, small_dir))

@@ -12,7 +12,7 @@ from dugout.sources.storage import StoredTable
 from dugout.sources.tables import SCHEMAS, Tables
 from dugout.streaming import feeds, feeds_sql, reports, reports_sql
 from dugout.streaming.requests import live_scenario_answers, stream_scenario_answers
-from tests.support import assert_same, duck, history_round, land, payload, report, shuffled_parts, values
+from tests.support import assert_same, at, duck, history_round, land, payload, report, shuffled_parts, values
 
 IS_A_MIDFIELDER = "athlete_id IN (SELECT athlete_id FROM athletes WHERE position = 'Meia' AND club_id IS NOT NULL)"
 
@@ -77,7 +77,7 @@ def test_scoring_reuses_the_saved_model(spark, in_three_deliveries, small_dir, o
     result = in_three_deliveries(reports.stream_points_scoring, ["round_stats"], arriving="round_id = 12")
     columns = ["athlete_id", "predicted_raw"]
     assert_same(result.select(columns), forecast_points(spark, small_dir).where("split = 'test'").select(columns), 1e-9)
-    assert len(list(Path(output_dir, "_versions", "points_model").iterdir())) == 1
+    assert len(list(Path(output_dir, "points_model", "_versions").iterdir())) == 1
 
 
 def test_a_backlog_is_worked_off_in_batches_and_the_table_folded(spark, small_dir, tables, output_dir, monkeypatch):
@@ -127,7 +127,7 @@ def test_a_batch_of_one_row_neither_reads_nor_rewrites_the_table(
 
 def test_a_large_club_is_kept_in_parts(spark, small_dir, monkeypatch):
     monkeypatch.setattr(reports, "_SEATS", 3)
-    monkeypatch.setattr(reports, "_PLAYERS_PER_LANE", 10)
+    monkeypatch.setattr("dugout.operators.panel._PLAYERS_PER_LANE", 10)
     assert_same(reports.stream_club_means(spark, small_dir), duck(small_dir, reports_sql.STREAM_CLUB_MEANS))
 
 
@@ -147,6 +147,15 @@ def test_a_newer_history_removes_the_rounds_it_lacks(spark, tables, output_dir):
     assert rounds_after(2, 5) == []
 
 
+def test_feed_health_counts_a_late_or_repeated_payload_once_in_its_own_hour(spark, tables, output_dir):
+    good, broken = payload({"rodadas": []}, hours=0.99), payload("<html>", hours=1)
+    feeds.stream_feed_health(spark, tables(history_payloads=[good, broken, broken]), output_dir)
+    data_dir = tables(history_payloads=[good, payload(None)], match_payloads=[payload({"rodadas": []}, hours=5.5)])
+    health = feeds.stream_feed_health(spark, data_dir, output_dir)
+    expected = [("history", at(0), 2, 1, 0.5), ("history", at(1), 1, 1, 1.0), ("match", at(5), 1, 1, 1.0)]
+    assert_same(health, [dict(zip(health.columns, row)) for row in expected])
+
+
 def test_a_started_stream_keeps_following(spark, tables, output_dir):
     live = reports.live_price_changes(Tables(spark, tables(round_stats=[report(1, 1, price_open=5.0)])), output_dir)
     running = live.start()
