@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from dugout.sources.snapshots import Snapshot
 from tests.llm.corpus import ODD_ROWS, SYLLABLES, documents, prose
 from tests.support import values
 
@@ -15,7 +16,7 @@ def stage_tables(spark, rows, tmp_path):
     docs = documents(spark, rows, SCHEMA).selectExpr("*", "7 AS score", "map('a', 1) AS lang_pred")
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     pieces = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "stages"))
-    tables = [spark.read.parquet(str(tmp_path / "stages" / name)) for name, _ in corpus_pipeline.STAGES[:-1]]
+    tables = [Snapshot(spark, str(tmp_path / "stages"), name).read() for name, _ in corpus_pipeline.STAGES[:-1]]
     assert all(table.dtypes == docs.dtypes for table in tables)
     return *tables, pieces
 

@@ -55,7 +55,7 @@ def test_odd_rows_are_dropped_or_filled_and_copies_are_fitted_once(spark):
 
 def test_the_fit_is_the_same_to_the_last_bit_in_any_layout(spark):
     rows = correlated(200, 8)
-    one, many = (Whitener.fit(embeddings(spark, some, parts)).components for some, parts in ((rows, 1), (rows[::-1], 9)))
+    one, many = (Whitener.fit(embeddings(spark, *layout)).components for layout in ((rows, 1), (rows[::-1], 9)))
     assert (one.axes == many.axes).all() and (one.variances == many.variances).all()
 
 
