@@ -9,6 +9,7 @@ from dataclasses import replace
 from dugout.catalog import queries
 from dugout.rules import SEASON, Season
 from dugout.session import build_session
+from dugout.sources.snapshots import DATABASE_SETTING
 
 _HELP = {
     "output_dir": "folder for the tables and checkpoints of this job (default: a new scratch folder)",
@@ -21,7 +22,10 @@ _HELP = {
     "objective": "the forecast's column to maximise",
     "cost_column": "the forecast's column to pay from the budget",
     "choices": "pairs of the forecast's columns, each as OBJECTIVE:COST",
-    "features": "the points model's features (default: the 30 that are known before a match)",
+    "features": "the points model's features, by name or pattern (default: the 30 that are known before a match)",
+    "categorical": "columns of which every value in the data becomes a feature",
+    "discover_codes": "give columns to all event codes in the data that have no scoring rule",
+    "tail_percent": "how often an outcome may lie below its floor, and how often above its ceiling",
     "candidates": "the features to choose among (default: the usual 30 and the club's means of the round before)",
     "extra_codes": "event codes without a scoring rule that get columns too",
     "styles": "styles per position",
@@ -38,6 +42,7 @@ def _rounds(text: str) -> range:
 def _add_options(command: argparse.ArgumentParser, query: Callable) -> None:
     command.add_argument("data_dir", help="folder with the input tables")
     command.add_argument("--save", metavar="PATH", help="write the result to this new Parquet folder, not the screen")
+    command.add_argument("--database", help="keep this catalog database's tables pointed at the job's snapshots")
     for name, parameter in list(inspect.signature(query).parameters.items())[2:]:
         option, default = f"--{name.replace('_', '-')}", parameter.default
         if name == "season":
@@ -71,14 +76,14 @@ def run_command(
     """Run the one of the ``available`` queries that the command line names, with its parameters as options."""
     _add_commands(parser, available)
     options = vars(parser.parse_args(arguments))
-    query, save_to = options.pop("query"), options.pop("save")
+    query, save_to, database = options.pop("query"), options.pop("save"), options.pop("database")
     if "round" in options:
         splits = {name: rounds for name in ("train_rounds", "eval_rounds") if (rounds := options.pop(name))}
         options["season"] = replace(Season.going_into(options.pop("round")), **splits)
 
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("dugout").setLevel(logging.INFO)
-    result = query(build_session(), **options)
+    result = query(build_session({DATABASE_SETTING: database} if database else None), **options)
     if save_to:
         result.write.parquet(save_to)
     else:

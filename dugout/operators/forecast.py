@@ -7,39 +7,38 @@ from pyspark.sql import DataFrame
 
 from dugout.functions.errors import error_measures
 from dugout.functions.numbers import among, rounded
-from dugout.operators.points_model import FEATURES, RoundSummaries, encode
+from dugout.operators.points_model import Design, PointsModel
 from dugout.operators.price_model import fit_lines, predicted_change, price_moves
 from dugout.operators.relational import stack
 from dugout.rules import Season
 from dugout.session import concurrently
 
 _DESCRIPTION = ("athlete_id", "round_id", "league_id", "nickname", "club", "position", "status")
-_OUTCOME = ("played", "points", "price_close", "price_mean", "mpv_open", "points_surplus", "price_change")
+_OUTCOME = ("played", "points", "price_open", "price_close", "price_mean", "mpv_open", "points_surplus", "price_change")
 
 
 class Forecast(NamedTuple):
-    """The athlete-by-round ``table`` that squads are picked from, and each model's ``metrics`` on the eval rounds."""
+    """The ``table`` that squads are picked from, both models' ``metrics`` on the eval rounds, and the points model."""
 
     table: DataFrame
     metrics: DataFrame
+    model: PointsModel
 
 
-def forecast_input(player_features: DataFrame, season: Season, features: Sequence[str] = FEATURES) -> DataFrame:
-    """The encoded columns that ``forecast`` needs. It reads different parts of them, so they should be in Parquet."""
-    return encode(player_features, season).selectExpr(*dict.fromkeys([*_DESCRIPTION, *_OUTCOME, "split", *features]))
+def forecast_input(design: Design) -> DataFrame:
+    """The columns that ``forecast`` needs. It reads different parts of them, so they should be in Parquet."""
+    return design.rows.selectExpr(*dict.fromkeys([*_DESCRIPTION, *_OUTCOME, "split", *design.features]))
 
 
-def forecast(
-    rows: DataFrame, season: Season, features: Sequence[str] = FEATURES, carry: Sequence[str] = ()
-) -> Forecast:
+def forecast(design: Design, season: Season, carry: Sequence[str] = ()) -> Forecast:
     """Fit both models and write their predictions into the current round. Past rounds stay as recorded.
 
-    The table also gets the ``carry`` columns of ``rows``.
+    The table also gets the ``carry`` columns of the design's rows.
     """
-    moves = price_moves(rows)
+    rows, moves = design.rows, price_moves(design.rows)
     model, lines = concurrently(
         rows.sparkSession,
-        lambda: RoundSummaries.of(rows.where("split = 'train'"), features).fit(season.train_rounds),
+        lambda: design.summaries("split = 'train'").fit(season.train_rounds),
         lambda: fit_lines(moves, {season.current_round: season.train_rounds}),
     )
     line = lines[season.current_round].literal()
@@ -64,4 +63,4 @@ def forecast(
     price_errors = moves.where(among("round_id", season.eval_rounds)).selectExpr(
         "'price' AS model", *error_measures(predicted_change(line, "surplus"), "change")
     )
-    return Forecast(table, points_errors.unionByName(price_errors))
+    return Forecast(table, points_errors.unionByName(price_errors), model)

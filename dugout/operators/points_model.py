@@ -4,31 +4,35 @@ from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
+from dugout.functions.names import columns_matching
 from dugout.functions.numbers import among, tenth
 from dugout.functions.once import once
+from dugout.operators.categories import Categories
 from dugout.operators.least_squares import Summary, prediction, summarize, weights_literal
 from dugout.rules import POSITIONS, SCOUT_COLUMNS, Season
 from dugout.sources.tables import small_table
 
-_POSITION_FLAGS = {f"pos_{position.lower()}": position for position in sorted(POSITIONS)}
+USUAL_CATEGORIES = Categories({"position": tuple(sorted(POSITIONS))})
 
 # A round's own events, closing values and club means would give its points away, so none of them is a feature.
 FEATURE_GROUPS = {
     "points": ("points_prev", "points_mean"),
     "price": ("price_open", "price_open_mean"),
     "venue": ("is_home",),
-    "position": tuple(_POSITION_FLAGS),
+    "position": tuple(USUAL_CATEGORIES.flags()),
     "scouts": tuple(f"{column}_mean" for column in SCOUT_COLUMNS),
 }
 FEATURES = tuple(feature for group in FEATURE_GROUPS.values() for feature in group)
 
 HAS_FIXTURE = "is_home IS NOT NULL"
 
-MODEL_SCHEMA = "term STRING, scaled_weight DOUBLE, weight DOUBLE, train_rows BIGINT, train_min DOUBLE, train_max DOUBLE"
+MODEL_SCHEMA = """term STRING, scaled_weight DOUBLE, weight DOUBLE, train_rows BIGINT, train_min DOUBLE,
+    train_max DOUBLE, flag_of STRING, category STRING"""
 
 
 def filled(features: Sequence[str] = FEATURES) -> list[str]:
@@ -43,14 +47,37 @@ def split_of(season: Season) -> str:
                     WHEN played = 1 AND {among("round_id", season.eval_rounds)} THEN 'eval' END"""
 
 
-def encode(player_features: DataFrame, season: Season) -> DataFrame:
-    """Turn position and venue into 0/1 features and add ``split``, which is null for rows the model doesn't use."""
-    return player_features.selectExpr(
-        "* EXCEPT (is_home)",
-        "CAST(is_home AS INT) AS is_home",
-        *(f"CAST(position <=> '{position}' AS INT) AS {flag}" for flag, position in _POSITION_FLAGS.items()),
-        f"IF({HAS_FIXTURE}, {split_of(season)}, NULL) AS split",
-    )
+def encode(player_features: DataFrame, season: Season, categories: Categories = USUAL_CATEGORIES) -> DataFrame:
+    """Turn venue and categories into 0/1 features and add ``split``, which is null for rows the model doesn't use."""
+    split = f"IF({HAS_FIXTURE}, {split_of(season)}, NULL) AS split"
+    rows = player_features.selectExpr("* EXCEPT (is_home)", "CAST(is_home AS INT) AS is_home", split)
+    return categories.with_flag_columns(rows)
+
+
+class Design(NamedTuple):
+    """Encoded ``rows``, those of their columns that are the model's ``features``, and the flags' ``categories``."""
+
+    rows: DataFrame
+    features: tuple[str, ...]
+    categories: Categories
+
+    @classmethod
+    def of(
+        cls, players: DataFrame, season: Season, features: Sequence[str] = FEATURES, categorical: Sequence[str] = ()
+    ) -> Design:
+        """Let the data decide what ``features`` means, each of which is a column or a pattern for a family of them.
+
+        Every value that a ``categorical`` column has in any split becomes a feature too, in place of any usual flags.
+        """
+        rows = encode(players, season, Categories({}))
+        found = Categories.fit(rows.where("split IS NOT NULL"), dict.fromkeys(categorical))
+        categories = Categories({**USUAL_CATEGORIES.by_column, **found.by_column})
+        gone = USUAL_CATEGORIES.flags().keys() - categories.flags().keys()
+        rows, wanted = categories.with_flag_columns(rows), [feature for feature in features if feature not in gone]
+        return cls(rows, columns_matching(rows, [*wanted, *found.flags()]), categories)
+
+    def summaries(self, splits: str = "split != 'test'") -> RoundSummaries:
+        return RoundSummaries.of(self.rows.where(splits), self.features, self.categories)
 
 
 @dataclass(frozen=True)
@@ -59,12 +86,16 @@ class RoundSummaries:
 
     features: tuple[str, ...]
     by_round: Mapping[int, Summary]
+    categories: Categories
 
     @classmethod
-    def of(cls, rows: DataFrame, features: Sequence[str] = FEATURES) -> RoundSummaries:
+    def of(
+        cls, rows: DataFrame, features: Sequence[str] = FEATURES, categories: Categories = USUAL_CATEGORIES
+    ) -> RoundSummaries:
         if "points" in features or len(set(features)) < len(features):
             raise ValueError("features must differ from each other and from the label, points")
-        return cls(tuple(features), summarize(rows.where("split != 'test'"), "round_id", filled(features), "points"))
+        by_round = summarize(rows.where("split != 'test'"), "round_id", filled(features), "points")
+        return cls(tuple(features), by_round, categories)
 
     def over(self, rounds: Iterable[int]) -> Summary | None:
         return Summary.merged(self.by_round.get(round_id) for round_id in rounds)
@@ -74,44 +105,52 @@ class RoundSummaries:
         used = [index for index, feature in enumerate(self.features) if only is None or feature in only]
         features, summary = tuple(self.features[index] for index in used), self.over(rounds)
         if summary is None or not summary.rows:
-            return PointsModel(features)
+            return PointsModel(features, self.categories)
         summary = summary.of_features(used)
-        return PointsModel(features, summary.rows, summary.fit(), summary.low, summary.high)
+        return PointsModel(features, self.categories, summary.rows, summary.fit(), summary.low, summary.high)
 
 
 @dataclass(frozen=True)
 class PointsModel:
-    """Intercept and weights on unscaled features, and the ranges of their fit. Untrained, it predicts null."""
+    """Intercept and weights on unscaled features, and the ranges of their fit. Untrained, it predicts null.
+
+    It knows the ``categories`` behind the features that are flags, and sets those itself in rows that lack them.
+    """
 
     features: tuple[str, ...]
+    categories: Categories
     train_rows: int = 0
     weights: np.ndarray | None = None
     low: np.ndarray | None = None
     high: np.ndarray | None = None
 
     def predict(self, rows: DataFrame) -> DataFrame:
+        rows = self.categories.with_flag_columns(rows)
         return with_predictions(rows.selectExpr("*", f"{weights_literal(self.weights)} AS weights"), self.features)
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """One row per term, with its weight on scaled and on unscaled features: the form in which a model is saved."""
-        terms = ("intercept", *self.features)
-        if self.weights is None:
-            return small_table(spark, [(term, None, None, 0, None, None) for term in terms], MODEL_SCHEMA)
-        intercept, slopes = self.weights[0], self.weights[1:]
-        scaled = [intercept + slopes @ self.low, *slopes * (self.high - self.low)]
-        counts = [self.train_rows] * len(terms)
-        rows = zip(terms, scaled, self.weights, counts, [None, *self.low], [None, *self.high])
-        return small_table(spark, rows, MODEL_SCHEMA)
+        terms, flags = ("intercept", *self.features), self.categories.flags()
+        rows = [(term, None, None, 0, None, None) for term in terms]
+        if self.weights is not None:
+            intercept, slopes = self.weights[0], self.weights[1:]
+            scaled = [intercept + slopes @ self.low, *slopes * (self.high - self.low)]
+            counts = [self.train_rows] * len(terms)
+            rows = zip(terms, scaled, self.weights, counts, [None, *self.low], [None, *self.high])
+        return small_table(spark, [(*row, *flags.get(row[0], (None, None))) for row in rows], MODEL_SCHEMA).coalesce(1)
 
     @classmethod
     def from_table(cls, saved: DataFrame) -> PointsModel:
-        """The saved model, with the features that it was trained on."""
+        """The saved model, with the features and categories that it was trained on."""
         terms = {row.term: row for row in saved.collect()}
-        intercept = terms.pop("intercept")
+        intercept, by_column = terms.pop("intercept"), {}
+        for flag in (term for term in terms.values() if term.flag_of is not None):
+            by_column[flag.flag_of] = (*by_column.get(flag.flag_of, ()), flag.category)
         if not intercept.train_rows:
-            return cls(tuple(terms))
+            return cls(tuple(terms), Categories(by_column))
         return cls(
             tuple(terms),
+            Categories(by_column),
             intercept.train_rows,
             np.array([term.weight for term in (intercept, *terms.values())]),
             np.array([term.train_min for term in terms.values()]),

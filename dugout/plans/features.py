@@ -1,10 +1,13 @@
 """Features of each athlete's and club's rounds, from the flat tables."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dugout.functions.numbers import rounded
+from dugout.functions.positions import NOT_A_COACH
+from dugout.operators.categories import Categories
 from dugout.operators.extra_codes import one_row_per_code, unknown_codes, with_extra_counts
 from dugout.operators.fixtures import CLUB_ROUND, fixtures_from_matches
 from dugout.operators.panel import CLUB_MEANS, club_means, club_members, player_panel
@@ -20,8 +23,8 @@ from dugout.operators.stats import (
     with_scout_form,
     with_scout_points,
 )
-from dugout.rules import SCOUT_COLUMNS, SEASON, Season
-from dugout.sources.scratch import scratch_folder
+from dugout.rules import SCOUT_COLUMNS, SEASON, STATUSES, Season
+from dugout.sources.scratch import materialize, scratch_folder
 from dugout.sources.snapshots import Snapshot
 from dugout.sources.tables import Tables
 
@@ -91,8 +94,8 @@ def club_round_means(spark: SparkSession, data_dir: str, season: Season = SEASON
 
 
 def with_last_club_round(players: DataFrame, tables: Tables, season: Season, features: Sequence[str]) -> DataFrame:
-    """Add those of ``features`` that are club means. They are of the round before, the last that is known in time."""
-    wanted = [feature for feature in features if feature in CLUB_MEANS]
+    """Add the club means that ``features`` name or match. They are of the round before, the last known in time."""
+    wanted = [mean for mean in CLUB_MEANS if any(re.fullmatch(feature, mean) for feature in features)]
     if not wanted:
         return players
     means = club_round_means(tables.spark, tables.data_dir, season).where(f"round_id < {season.current_round}")
@@ -130,3 +133,20 @@ def extra_scout_features(
     stored = Snapshot(spark, output_dir or scratch_folder(spark, "extra-scouts"), "extra_scouts")
     wide = stored.replace(with_extra_counts(stats, codes, season.current_round).drop("scouts"))
     return one_row_per_code(wide, ATHLETE_ROUND, codes, "_mean")
+
+
+def category_flags(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, season: Season = SEASON
+) -> DataFrame:
+    """Position and status as lists of 0/1 flags, for the players' appearances and their coming round.
+
+    The positions are those that these rows have, however rare, and the statuses the four usual ones. Both are saved
+    under ``categories`` for encoding later rows alike.
+    """
+    tables = Tables(spark, data_dir)
+    stats = latest_stats(tables["round_stats"]).where(f"played = 1 OR round_id = {season.current_round}")
+    players = stats.join(tables["athletes"], "athlete_id", "left").where(NOT_A_COACH)
+    rows = materialize(players.select(*ATHLETE_ROUND, "position", "status"))
+    categories = Categories.fit(rows, {"position": None, "status": STATUSES})
+    saved = Snapshot(spark, output_dir or scratch_folder(spark, "categories"), "categories")
+    return Categories.from_table(saved.replace(categories.to_table(spark))).with_flag_lists(rows)

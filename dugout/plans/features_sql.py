@@ -91,3 +91,12 @@ SELECT *, avg(events) OVER (
     PARTITION BY athlete_id, code ORDER BY round_id ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING) AS events_mean
 FROM (SELECT athlete_id, round_id, code, IF(round_id < 12, coalesce(scouts[code], 0), NULL) AS events
       FROM stats, extra)"""
+
+CATEGORY_FLAGS = f"""WITH {STATS}, players AS (
+    SELECT athlete_id, round_id, position, status FROM stats LEFT JOIN athletes USING (athlete_id)
+    WHERE (played = 1 OR round_id = 12) AND position IS DISTINCT FROM 'Técnico'),
+found AS (SELECT coalesce(list_sort(list_distinct(list(position))), []) AS positions FROM players)
+SELECT players.*, [(position IS NOT DISTINCT FROM known)::INT FOR known IN positions] AS position_flags,
+    [(status IS NOT DISTINCT FROM known)::INT FOR known IN ['Provável', 'Dúvida', 'Suspenso', 'Lesionado']]
+        AS status_flags
+FROM players, found"""

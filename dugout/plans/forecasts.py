@@ -9,8 +9,9 @@ from dugout.functions.errors import error_measures
 from dugout.functions.numbers import among
 from dugout.operators.forecast import Forecast, forecast, forecast_input
 from dugout.operators.least_squares import fit_per_key
-from dugout.operators.points_model import FEATURES, PointsModel, RoundSummaries, encode, filled, with_predictions
+from dugout.operators.points_model import FEATURES, Design, PointsModel, RoundSummaries, filled, with_predictions
 from dugout.operators.price_model import fitted_line, predicted_change, price_moves
+from dugout.operators.ranks import with_ranks
 from dugout.operators.relational import aggregate, aggregate_with_total, look_up, stack
 from dugout.operators.stats import ATHLETE_ROUND, latest_stats, with_closing_values
 from dugout.plans.features import player_features, with_last_club_round
@@ -25,10 +26,22 @@ log = logging.getLogger(__name__)
 _ROW = (*ATHLETE_ROUND, "league_id", "split", "points")
 
 
-def model_input(tables: Tables, season: Season, features: Sequence[str] = FEATURES) -> DataFrame:
-    """The rows of the three splits with their label and ``features``, missing ones still null."""
+def _players_design(tables: Tables, season: Season, features: Sequence[str], categorical: Sequence[str]) -> Design:
     players = with_last_club_round(player_features(tables, season), tables, season, features)
-    return encode(players, season).where("split IS NOT NULL").selectExpr(*dict.fromkeys([*_ROW, *features]))
+    return Design.of(players, season, features, categorical)
+
+
+def model_design(
+    tables: Tables, season: Season, features: Sequence[str] = FEATURES, categorical: Sequence[str] = (), *carry: str
+) -> Design:
+    """The rows of the three splits with their label, their features, missing ones still null, and ``carry``."""
+    design = _players_design(tables, season, features, categorical)
+    columns = dict.fromkeys([*_ROW, *design.features, *carry])
+    return design._replace(rows=design.rows.where("split IS NOT NULL").selectExpr(*columns))
+
+
+def model_input(tables: Tables, season: Season, features: Sequence[str] = FEATURES) -> DataFrame:
+    return model_design(tables, season, features).rows
 
 
 def by_split(rows: DataFrame) -> DataFrame:
@@ -68,6 +81,7 @@ def forecast_points(
     season: Season = SEASON,
     output_dir: str | None = None,
     features: Sequence[str] = FEATURES,
+    categorical: Sequence[str] = (),
 ) -> DataFrame:
     """Train the points model on the train rounds, and predict the eval rounds and the coming one.
 
@@ -75,8 +89,9 @@ def forecast_points(
     ``metrics``. A club mean among the ``features`` is that of the round before.
     """
     output_dir = output_dir or scratch_folder(spark, "points")
-    rows = by_split(model_input(Tables(spark, data_dir), season, features))
-    summaries = RoundSummaries.of(rows, features)
+    design = model_design(Tables(spark, data_dir), season, features, categorical)
+    rows = by_split(design.rows)
+    summaries = design._replace(rows=rows).summaries()
     scored = summaries.fit(season.train_rounds).predict(rows.where("split != 'train'"))
     errors = scored.where("split = 'eval'").selectExpr("'points' AS model", *error_measures("predicted", "points"))
     correlations = Snapshot(spark, output_dir, "correlations", season.current_round)
@@ -88,13 +103,48 @@ def forecast_points(
     return scored.select(*ATHLETE_ROUND, "split", "points", "predicted_raw", "predicted")
 
 
+def forecast_intervals(
+    spark: SparkSession, data_dir: str, season: Season = SEASON, tail_percent: int = 10
+) -> DataFrame:
+    """A floor and a ceiling for each forecast of the coming round, from the model's errors on the eval rounds.
+
+    Of a position's n errors, the k-th smallest and the k-th greatest are added to the forecast, where k is
+    ``tail_percent`` of n + 1, rounded down. The ranks are exact. A position whose k is 0 has no interval.
+    """
+    if not 0 <= tail_percent <= 50:
+        raise ValueError("each tail holds between 0 and 50 percent of the errors")
+    rows = by_split(model_design(Tables(spark, data_dir), season, FEATURES, (), "position").rows)
+    model = RoundSummaries.of(rows.where("split = 'train'")).fit(season.train_rounds)
+    # Inside a struct, a null position is a group like any other.
+    scored = model.predict(rows.selectExpr("*", "struct(position) AS peers"))
+    errors = scored.where("split = 'eval'").selectExpr("peers", "points - predicted_raw AS error").dropna()
+    k = f"(group_size + 1) * {tail_percent} DIV 100"
+    margins = aggregate(
+        with_ranks(errors, "peers", "error"),
+        ["peers"],
+        "count(*) AS errors",
+        f"max(IF(rank = {k} - 1, error, NULL)) AS below",
+        f"max(IF(rank = group_size - {k}, error, NULL)) AS above",
+    )
+    return look_up(scored.where("split = 'test'"), margins, ["peers"], "left").selectExpr(
+        "athlete_id",
+        "position",
+        "predicted_raw",
+        "zeroifnull(errors) AS errors",
+        "predicted_raw + below AS low",
+        "predicted_raw + above AS high",
+    )
+
+
 def store_forecast(result: Forecast, output_dir: str, as_of_round: int, tag: str = "") -> DataFrame:
-    """Store and log a forecast's metrics, store its table as the round's snapshot, and return that as read back."""
+    """Store a forecast's table, metrics and points model as the round's snapshots. Returns the table as read back."""
     spark = result.table.sparkSession
-    table, _ = concurrently(
+    log.info("features of the points model: %s", ", ".join(result.model.features))
+    table, *_ = concurrently(
         spark,
         lambda: Snapshot(spark, output_dir, "forecast", as_of_round).replace(result.table, tag),
         lambda: report_metrics(result.metrics, output_dir, as_of_round, tag),
+        lambda: Snapshot(spark, output_dir, "forecast_model", as_of_round).replace(result.model.to_table(spark), tag),
     )
     return table
 
@@ -105,15 +155,15 @@ def forecast_table(
     output_dir: str | None = None,
     season: Season = SEASON,
     features: Sequence[str] = FEATURES,
+    categorical: Sequence[str] = (),
 ) -> DataFrame:
     """The athlete-by-round table with predicted points, closing price and appreciation in the coming round.
 
-    It is stored as that round's snapshot under ``forecast``, and both models' errors under ``metrics``. A rerun
-    replaces both.
+    It is stored as that round's snapshot under ``forecast``, both models' errors under ``metrics``, and the points
+    model under ``forecast_model``. A rerun replaces them.
     """
-    tables = Tables(spark, data_dir)
-    players = with_last_club_round(player_features(tables, season), tables, season, features)
-    result = forecast(by_split(forecast_input(players, season, features)), season, features)
+    design = _players_design(Tables(spark, data_dir), season, features, categorical)
+    result = forecast(design._replace(rows=by_split(forecast_input(design))), season)
     return store_forecast(result, output_dir or scratch_folder(spark, "forecast"), season.current_round)
 
 
@@ -122,10 +172,9 @@ def saved_model(spark: SparkSession, output_dir: str) -> Snapshot:
     return Snapshot(spark, output_dir, "points_model")
 
 
-def train_and_save(rows: DataFrame, season: Season, store: Snapshot, features: Sequence[str] = FEATURES) -> None:
-    """Fit the points model in one pass over the train ``rows``, and save it with its features and their ranges."""
-    model = RoundSummaries.of(rows.where("split = 'train'"), features).fit(season.train_rounds)
-    store.replace(model.to_table(rows.sparkSession).coalesce(1))
+def train_and_save(design: Design, season: Season, store: Snapshot) -> None:
+    """Fit the points model in one pass over the train rows, and save it with its features, ranges and categories."""
+    store.replace(design.summaries("split = 'train'").fit(season.train_rounds).to_table(store.spark))
 
 
 def points_model_weights(
@@ -134,11 +183,12 @@ def points_model_weights(
     output_dir: str | None = None,
     season: Season = SEASON,
     features: Sequence[str] = FEATURES,
+    categorical: Sequence[str] = (),
 ) -> DataFrame:
     """Train and save the points model, load it again, and return each term's weight on scaled and unscaled features."""
     store = saved_model(spark, output_dir or scratch_folder(spark, "model"))
-    train_and_save(model_input(Tables(spark, data_dir), season, features), season, store, features)
-    return PointsModel.from_table(store.read()).to_table(spark).drop("train_min", "train_max")
+    train_and_save(model_design(Tables(spark, data_dir), season, features, categorical), season, store)
+    return PointsModel.from_table(store.read()).to_table(spark).select("term", "scaled_weight", "weight", "train_rows")
 
 
 def points_model_metrics(spark: SparkSession, data_dir: str, season: Season = SEASON) -> DataFrame:

@@ -6,13 +6,17 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from dugout.functions.errors import error_measures
+from dugout.functions.numbers import double_literal, rounded, tenth
 from dugout.operators.least_squares import Summary, summarize
 from dugout.operators.panel import CLUB_MEANS
-from dugout.operators.points_model import FEATURE_GROUPS, FEATURES, RoundSummaries, filled, predict_by
-from dugout.operators.relational import aggregate
+from dugout.operators.points_model import FEATURE_GROUPS, FEATURES, RoundSummaries, encode, filled, predict_by
+from dugout.operators.relational import aggregate, stack
+from dugout.operators.scaler import Bounds, Scaler
 from dugout.operators.stats import ATHLETE_ROUND
+from dugout.plans.features import player_features
 from dugout.plans.forecasts import by_split, model_input, model_rows, report_metrics, saved_model
 from dugout.rules import SEASON, Season
+from dugout.session import concurrently
 from dugout.sources.scratch import materialize, scratch_folder
 from dugout.sources.snapshots import Snapshot
 from dugout.sources.tables import Tables, small_table
@@ -70,14 +74,56 @@ def scaled_model_rows(spark: SparkSession, data_dir: str, season: Season = SEASO
     Later values aren't clipped, and a column that is constant in training is only shifted.
     """
     rows = by_split(model_rows(spark, data_dir, season))
-    bounds = (f"array(min({column}), max({column}))" for column in _LABEL_AND_FEATURES)
-    ranges = rows.where("split = 'train'").selectExpr(*bounds).first()
+    scaler = Scaler.fit(rows.where("split = 'train'"), _LABEL_AND_FEATURES)
+    return scaler.scale(rows.selectExpr(*ATHLETE_ROUND, "split", *_LABEL_AND_FEATURES))
 
-    def scaled(column: str, low: float | None, high: float | None) -> str:
-        return "CAST(NULL AS DOUBLE)" if low is None else f"({column} - {low!r}D) / {high - low or 1!r}D"
 
-    columns = (f"{scaled(column, *extent)} AS {column}" for column, extent in zip(_LABEL_AND_FEATURES, ranges))
-    return rows.selectExpr(*ATHLETE_ROUND, "split", *columns)
+def unscaled_predictions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, season: Season = SEASON
+) -> DataFrame:
+    """Scaled forecasts and labels turned back into points, once by the training range and once by the whole table's.
+
+    Only the first undoes the scaling; the second shows what mixing up the two would cost. The training ranges are saved
+    under ``scaler``, the eval and test rows as scaled by them under ``scaled_rows``, and the errors on the eval rounds
+    by either ``bounds`` under ``metrics``.
+    """
+    output_dir = output_dir or scratch_folder(spark, "unscaled")
+    features = (f"{value} AS {feature}" for feature, value in zip(FEATURES, filled()))
+    players = encode(player_features(Tables(spark, data_dir), season), season)
+    rows = by_split(players.selectExpr(*ATHLETE_ROUND, "split", "points", *features))
+    train, saved = rows.where("split = 'train'"), Snapshot(spark, output_dir, "scaler")
+    model, scaler, whole_table = concurrently(
+        spark,
+        lambda: RoundSummaries.of(train).fit(season.train_rounds),
+        lambda: Scaler.from_table(saved.replace(Scaler.fit(train, _LABEL_AND_FEATURES).to_table(spark))),
+        lambda: Scaler.fit(rows, ["points"]),
+    )
+    scored = model.predict(rows.where("split != 'train'")).drop("predicted")
+    scaled = Snapshot(spark, output_dir, "scaled_rows", season.current_round).replace(
+        scaler.scale(scored, predicted_raw=scaler.bounds["points"])
+    )
+
+    def turned_back(name: str, bounds: Bounds) -> DataFrame:
+        both = scaled.selectExpr("*", "points AS points_scaled", "predicted_raw AS predicted_scaled")
+        return scaler.unscale(both, points=bounds, predicted_raw=bounds).selectExpr(
+            f"'{name}' AS bounds",
+            *ATHLETE_ROUND,
+            *(f"{double_literal(value)} AS {end}" for end, value in bounds._asdict().items()),
+            "points_scaled",
+            "predicted_scaled",
+            f"{rounded('points', 6)} AS points_restored",
+            f"{tenth('predicted_raw')} AS predicted",
+            "split",
+        )
+
+    ranges = {"train": scaler.bounds["points"], "table": whole_table.bounds["points"]}
+    restored = {name: turned_back(name, bounds) for name, bounds in ranges.items()}
+    errors = (
+        own.where("split = 'eval'").selectExpr(f"'{name}' AS model", *error_measures("predicted", "points_restored"))
+        for name, own in restored.items()
+    )
+    report_metrics(stack(errors), output_dir, season.current_round)
+    return stack(restored.values()).drop("split")
 
 
 def target_correlations(spark: SparkSession, data_dir: str, season: Season = SEASON) -> DataFrame:
@@ -207,7 +253,7 @@ def feature_list_search(
     best = min(evaluated)[1] if evaluated else len(steps) - 1
 
     model = summaries.fit(season.train_rounds, only=[feature for _, feature, _, _ in steps[1 : best + 1]])
-    saved_model(spark, output_dir).replace(model.to_table(spark).coalesce(1))
+    saved_model(spark, output_dir).replace(model.to_table(spark))
     predictions = model.predict(rows.where("split = 'test'")).select(*ATHLETE_ROUND, "predicted_raw", "predicted")
     Snapshot(spark, output_dir, "predictions", season.current_round).replace(predictions)
     schema = "step INT, feature STRING, train_mse DOUBLE, eval_mse DOUBLE, chosen BOOLEAN"

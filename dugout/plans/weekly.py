@@ -1,6 +1,7 @@
 """The weekly run: landed feeds to features, to a forecast, to each league's recommended squad and team sheet."""
 
 import logging
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -8,15 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dugout.functions.positions import head_counts
 from dugout.operators import market
-from dugout.operators.forecast import forecast, forecast_input
-from dugout.operators.history import player_stats
-from dugout.operators.relational import stack
-from dugout.operators.team_sheets import SQUAD, LeaguePools
+from dugout.operators.fixtures import CLUB_ROUND
+from dugout.operators.forecast import forecast
+from dugout.operators.points_model import FEATURE_GROUPS, FEATURES, Design, PointsModel, encode
+from dugout.operators.relational import look_up
+from dugout.operators.team_sheets import SQUAD, LeaguePools, members
 from dugout.plans.feeds import features_from_feeds
 from dugout.plans.forecasts import forecast_table, store_forecast
 from dugout.rules import DEFAULT_BUDGET, DEFAULT_COST, DEFAULT_FORMATION, DEFAULT_OBJECTIVE, SEASON, Season
 from dugout.session import concurrently
-from dugout.sources.payloads import FEEDS, rejected
+from dugout.sources.intake import Intake
+from dugout.sources.payloads import HISTORY, MARKET, MATCH
 from dugout.sources.scratch import materialize, scratch_folder
 from dugout.sources.snapshots import Snapshot
 from dugout.sources.tables import Tables
@@ -31,9 +34,22 @@ USUAL_CHOICES = (
     ("points_mean", "price_open"),
 )
 
+# The features that follow the data: every event code that has a column, whether or not the scoring rules know it.
+EVERY_EVENT = (*FEATURE_GROUPS["points"], *FEATURE_GROUPS["price"], *FEATURE_GROUPS["venue"], "(scout|extra)_.+_mean")
+
 # Further columns of the stored forecast, for squads to be picked by.
 _FORM = ("points_prev", "points_mean", "price_open_mean", "mpv_open")
 
+_CLUB_MEAN = re.compile("(points|price|mpv|scout_.+|extra_.+)_club")
+
+
+def _known_before_the_match(players: DataFrame, features: Sequence[str]) -> DataFrame:
+    """A round's own club means would give its points away, so as ``features`` they are those of the round before."""
+    if not (of_club := [feature for feature in features if _CLUB_MEAN.fullmatch(feature)]):
+        return players
+    earlier = players.selectExpr("club_id", "round_id + 1 AS round_id", *of_club).distinct()
+    return look_up(players.drop(*of_club), earlier, CLUB_ROUND, "left")
+
 
 @dataclass(frozen=True)
 class WeeklyRun:
@@ -41,6 +57,9 @@ class WeeklyRun:
 
     A stage tags its snapshots with its settings and the version it read. It counts as finished only while those tags
     match, so a stopped run resumes where it was, and redoing a stage redoes the ones after it.
+
+    ``features`` are columns of the feature snapshot or patterns for them, and each value of a ``categorical`` column is
+    one more. The snapshot has columns for ``extra_codes``, and with ``discover_codes`` for all that the rules lack.
     """
 
     tables: Tables
@@ -48,6 +67,10 @@ class WeeklyRun:
     season: Season = SEASON
     formation: str = DEFAULT_FORMATION
     budget: float = DEFAULT_BUDGET
+    features: Sequence[str] = FEATURES
+    categorical: Sequence[str] = ()
+    extra_codes: Sequence[str] = ()
+    discover_codes: bool = False
 
     def run(self, refresh: bool = False, choice: tuple[str, str] = (DEFAULT_OBJECTIVE, DEFAULT_COST)) -> DataFrame:
         """Run the unfinished stages, or with ``refresh`` all of them, and return the squads."""
@@ -61,9 +84,15 @@ class WeeklyRun:
         return self.snapshot("league_squads").read()
 
     def run_to_forecast(self, refresh: bool) -> None:
-        self._stage(self.build_features, ["rejected", "roster", "features"], "feeds", refresh)
-        source = self.snapshot("features").version()
-        self._stage(self.build_forecast, ["metrics", "forecast"], f"{source} {self.season}")
+        self._stage(self.sort_payloads, ["payloads"], "feeds", refresh)
+        codes = self.snapshot("payloads").version(), list(self.extra_codes), self.discover_codes
+        self._stage(self.build_features, ["roster", "features"], str(codes))
+        model = self.snapshot("features").version(), self.season, list(self.features), list(self.categorical)
+        self._stage(self.build_forecast, ["metrics", "forecast_model", "forecast"], str(model))
+
+    @property
+    def intake(self) -> Intake:
+        return Intake(self.snapshot("payloads"))
 
     def snapshot(self, name: str) -> Snapshot:
         return Snapshot(self.tables.spark, self.output_dir, name, self.season.current_round)
@@ -71,18 +100,27 @@ class WeeklyRun:
     def leagues(self) -> DataFrame:
         return self.snapshot("roster").read().select("league_id").distinct()
 
-    def build_features(self, tag: str) -> None:
-        def store_features() -> None:
-            roster = self.snapshot("roster").replace(market.roster(self.tables["market_payloads"]), tag)
-            stats = player_stats(roster, self.tables["history_payloads"], self.season.current_round)
-            self.snapshot("features").replace(features_from_feeds(self.tables, roster, stats, self.season), tag)
+    def sort_payloads(self, tag: str) -> None:
+        self.intake.sort_out(self.tables, newest_only=True, tag=tag)
 
-        unusable = stack(rejected(self.tables[feed.table], feed) for feed in FEEDS)
-        concurrently(self.tables.spark, store_features, lambda: self.snapshot("rejected").replace(unusable, tag))
+    def build_features(self, tag: str) -> None:
+        markets, histories, plans = map(self.intake.accepted, (MARKET, HISTORY, MATCH))
+        roster = self.snapshot("roster").replace(market.roster(markets), tag)
+        table, _ = features_from_feeds(
+            self.tables, roster, histories, plans, self.season, self.extra_codes, self.discover_codes
+        )
+        self.snapshot("features").replace(table, tag)
 
     def build_forecast(self, tag: str) -> None:
-        players = forecast_input(self.snapshot("features").read().where("athlete_id IS NOT NULL"), self.season)
-        store_forecast(forecast(players, self.season, carry=_FORM), self.output_dir, self.season.current_round, tag)
+        design = Design.of(self._players(), self.season, self.features, self.categorical)
+        design = design._replace(rows=_known_before_the_match(design.rows, design.features))
+        store_forecast(forecast(design, self.season, carry=_FORM), self.output_dir, self.season.current_round, tag)
+
+    def predictions(self) -> DataFrame:
+        """The eval and test rows of the stored features, scored by the stored model."""
+        model = PointsModel.from_table(self.snapshot("forecast_model").read())
+        rows = _known_before_the_match(encode(self._players(), self.season, model.categories), model.features)
+        return model.predict(rows.where("split != 'train'"))
 
     def store_squads(
         self, predicted: DataFrame, leagues: DataFrame, choice: tuple[str, str], tag: str = ""
@@ -106,6 +144,9 @@ class WeeklyRun:
         )
         return sheets
 
+    def _players(self) -> DataFrame:
+        return self.snapshot("features").read().where("athlete_id IS NOT NULL")
+
     def _stage(self, build: Callable[[str], None], outputs: Sequence[str], tag: str, refresh: bool = False) -> None:
         if not refresh and all(self.snapshot(name).version(tag) for name in outputs):
             log.info("keeping the finished snapshots of %s", ", ".join(outputs))
@@ -123,18 +164,38 @@ def payloads_to_squads(
     refresh: bool = False,
     objective: str = DEFAULT_OBJECTIVE,
     cost_column: str = DEFAULT_COST,
+    features: Sequence[str] = FEATURES,
+    categorical: Sequence[str] = (),
+    extra_codes: Sequence[str] = (),
+    discover_codes: bool = False,
 ) -> DataFrame:
     """The whole weekly run, from landed JSON to each league's best squad, by default by predicted appreciation.
 
-    Unusable payloads are set aside under ``rejected``, both models' errors kept under ``metrics``, and the squads
-    written out for reading under ``squad_sheets``. Run again on the same ``output_dir``, it keeps the stages that
-    finished, unless ``refresh`` asks it to read the feeds anew.
+    Each payload is checked once, and the newest usable ones and the rejected ones are stored under ``payloads``. Both
+    models' errors are kept under ``metrics``, and the squads written out for reading under ``squad_sheets``. Run again
+    on the same ``output_dir``, it keeps the stages that finished, unless ``refresh`` asks it to read the feeds anew.
     """
-    output_dir = output_dir or scratch_folder(spark, "weekly")
-    run = WeeklyRun(Tables(spark, data_dir), output_dir, season, formation, budget)
+    tables, output_dir = Tables(spark, data_dir), output_dir or scratch_folder(spark, "weekly")
+    run = WeeklyRun(tables, output_dir, season, formation, budget, features, categorical, extra_codes, discover_codes)
     return run.run(refresh, (objective, cost_column))
 
 
+def discovered_features_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, season: Season = SEASON, resume: bool = False
+) -> DataFrame:
+    """The weekly run with features found in the data, so that every event code and every position reaches the model.
+
+    Returns each eval and test row's forecast, and the ``role`` of those who were picked for their league's squad. The
+    features used are logged, and stored with their weights under ``forecast_model``. A rerun replaces all snapshots;
+    with ``resume`` it keeps the finished ones.
+    """
+    tables, output_dir = Tables(spark, data_dir), output_dir or scratch_folder(spark, "discovered")
+    run = WeeklyRun(tables, output_dir, season, features=EVERY_EVENT, categorical=["position"], discover_codes=True)
+    picked = members(run.run(not resume)).selectExpr("athlete_id", f"{season.current_round} AS round_id", "role")
+    scored = run.predictions().select("athlete_id", "round_id", "league_id", "split", "points", "predicted_raw")
+    return scored.join(picked, ["athlete_id", "round_id"], "left")
+
+
 def weekly_team_sheets(
     spark: SparkSession,
     data_dir: str,

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 POSITIONS = ("Goleiro", "Zagueiro", "Lateral", "Meia", "Atacante")
 COACH = "Técnico"
 LIKELY = "Provável"
+STATUSES = (LIKELY, "Dúvida", "Suspenso", "Lesionado")
 
 # Codes of the match events ("scouts") that get a column each. What an event is worth is read from scout_weights.
 SCOUT_CODES = tuple("G A SG DP FT DS DE FD FF FS PS PP GC CV CA GS PC FC I PI".split())

@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from dugout.functions.numbers import among, rounded
 from dugout.functions.windows import following, previous
 from dugout.operators.fixtures import CLUB_ROUND
-from dugout.operators.panel import club_members
-from dugout.operators.points_model import FEATURE_GROUPS, FEATURES, PointsModel, encode
-from dugout.operators.relational import aggregate, look_up, stack
+from dugout.operators.panel import club_members, in_lanes
+from dugout.operators.points_model import FEATURE_GROUPS, FEATURES, USUAL_CATEGORIES, Design, PointsModel, encode
+from dugout.operators.relational import aggregate, stack
 from dugout.operators.stats import ATHLETE_ROUND, newest_reports
 from dugout.plans.features import player_features
 from dugout.plans.forecasts import saved_model, train_and_save
@@ -16,10 +16,11 @@ from dugout.sources.scratch import materialize, scratch_folder
 from dugout.sources.snapshots import Snapshot
 from dugout.sources.storage import StoredTable
 from dugout.sources.tables import Tables
+from dugout.sources.versions import Versions
 from dugout.streaming.live import LiveTable
 
 # One row of state holds a round's stats of this many players of a club. A very large club is seated in several lanes.
-_SEATS, _PLAYERS_PER_LANE = 32, 10_000
+_SEATS = 32
 
 _CLUB_PART = [*CLUB_ROUND, "part"]
 _CLUB_MEANS = """club_id BIGINT, round_id INT, part BIGINT, athletes BIGINT, appearances BIGINT,
@@ -51,7 +52,7 @@ def _stats_of(batch: DataFrame) -> DataFrame:
 def live_athlete_form(tables: Tables, folder: str, season: Season = SEASON) -> LiveTable:
     """Stores each athlete's form, worked out anew from their stats in the state whenever a report on them arrives."""
     schema = "athlete_id BIGINT, rounds BIGINT, last_round INT, points_prev DOUBLE, points_mean DOUBLE"
-    form = StoredTable(tables.spark, f"{folder}/form", ["athlete_id"], schema)
+    form = StoredTable(Versions(tables.spark, f"{folder}/form"), ["athlete_id"], schema)
 
     def apply(batch: DataFrame, tag: str) -> None:
         age = "row_number() OVER (PARTITION BY athlete_id ORDER BY round_id DESC) AS age"
@@ -78,11 +79,9 @@ def stream_athlete_form(
 
 def _seated(players: DataFrame) -> DataFrame:
     """Give every player a ``seat`` of their own in some ``part`` of their club."""
-    sizes = aggregate(players, ["club_id"], f"ceil(count(*) / {_PLAYERS_PER_LANE}) AS lanes")
-    laned = look_up(players, sizes, ["club_id"]).selectExpr("*", "pmod(xxhash64(athlete_id), lanes) AS lane")
     place = "(row_number() OVER (PARTITION BY club_id, lane ORDER BY athlete_id) - 1)"
     part, seat = f"{place} DIV {_SEATS} * lanes + lane AS part", f"{place} % {_SEATS} AS seat"
-    return laned.selectExpr("athlete_id", "club_id", part, seat)
+    return in_lanes(players).selectExpr("athlete_id", "club_id", part, seat)
 
 
 def live_club_means(tables: Tables, folder: str) -> LiveTable:
@@ -90,7 +89,7 @@ def live_club_means(tables: Tables, folder: str) -> LiveTable:
     members = Snapshot(tables.spark, folder, "members")
     if members.version() is None:
         members.replace(_seated(club_members(tables["athletes"])))
-    means = StoredTable(tables.spark, f"{folder}/club_means", _CLUB_PART, _CLUB_MEANS)
+    means = StoredTable(Versions(tables.spark, f"{folder}/club_means"), _CLUB_PART, _CLUB_MEANS)
 
     def apply(batch: DataFrame, tag: str) -> None:
         updated = aggregate(
@@ -129,7 +128,7 @@ def live_price_changes(tables: Tables, folder: str) -> LiveTable:
     """Stores the closed rounds. An athlete's latest round waits in the state until a later price lets it close."""
     schema = """athlete_id BIGINT, round_id INT, next_round INT, price_open DOUBLE, price_close DOUBLE,
         price_change DOUBLE"""
-    prices = StoredTable(tables.spark, f"{folder}/prices", ATHLETE_ROUND, schema)
+    prices = StoredTable(Versions(tables.spark, f"{folder}/prices"), ATHLETE_ROUND, schema)
 
     def apply(batch: DataFrame, tag: str) -> None:
         next_round, price_close = following("round_id"), following("price_open")
@@ -159,7 +158,7 @@ def _prepare_scoring(tables: Tables, season: Season, model_store: Snapshot, play
         .where("split != 'eval'")
     )
     if model_store.version() is None:
-        train_and_save(rows, season, model_store)
+        train_and_save(Design(rows, FEATURES, USUAL_CATEGORIES), season, model_store)
     players.replace(rows.where("split = 'test'").drop("round_id", "split", "points", *FEATURE_GROUPS["price"]))
 
 
@@ -173,7 +172,7 @@ def live_points_scoring(tables: Tables, folder: str, season: Season = SEASON) ->
         _prepare_scoring(tables, season, model_store, players)
     model = PointsModel.from_table(model_store.read())
     schema = "athlete_id BIGINT, record_id BIGINT, status STRING, price_open DOUBLE, predicted_raw DOUBLE"
-    predictions = StoredTable(tables.spark, f"{folder}/predictions", ["athlete_id"], schema)
+    predictions = StoredTable(Versions(tables.spark, f"{folder}/predictions"), ["athlete_id"], schema)
 
     def apply(batch: DataFrame, tag: str) -> None:
         rows = (

@@ -6,14 +6,17 @@ from pathlib import Path
 import pandas as pd
 import pytest
 
-from dugout.plans import backtests
+from dugout.operators.points_model import FEATURES
+from dugout.plans import backtests, weekly
 from dugout.plans.features_sql import FEATURED, FIXTURES
-from dugout.plans.feeds_sql import BUILD_FEATURE_TABLE, MARKET_ROSTER, PAYLOAD_QUARANTINE
+from dugout.plans.feeds_sql import BUILD_FEATURE_TABLE, FEED_UNKNOWN_SCOUTS, MARKET_ROSTER, PAYLOAD_QUARANTINE
 from dugout.plans.weekly import USUAL_CHOICES, WeeklyRun, forecast_squads, payloads_to_squads, weekly_team_sheets
 from dugout.rules import POSITIONS
+from dugout.sources.intake import Intake
 from dugout.sources.snapshots import Snapshot
+from dugout.sources.tables import Tables
 from tests import plain
-from tests.support import assert_same, duck, duck_frame, stored, values
+from tests.support import assert_same, duck, duck_frame, land, stored, values
 
 
 def encoded(players):
@@ -84,12 +87,12 @@ def test_budget_carry_backtest(spark, rough_dir, stats):
     assert_same(backtests.budget_carry_backtest(spark, rough_dir), expected)
 
 
-def predict(players, last_train_round, round_id, price_mean):
+def predict(players, last_train_round, round_id, price_mean, features=FEATURES):
     """The players with a match in ``round_id``, with predicted points and appreciation."""
     fielded = players[players.is_home.notna()]
     coming = fielded[fielded.round_id == round_id]
     train = fielded[(fielded.played == 1) & fielded.round_id.between(2, last_train_round)]
-    points = plain.tenth(plain.fit(train)(coming))
+    points = plain.tenth(plain.fit(train, features)(coming))
     close = coming.price_open + plain.price_line(players, last_train_round)(points - coming.mpv_open)
     return coming.assign(predicted=points, price_close=close, appreciation=close - coming[price_mean])
 
@@ -156,7 +159,7 @@ def test_weekly_run_and_team_sheets(spark, rough_dir, output_dir, from_feeds):
     expected = [{"league_id": n, **recommended(pool_of(coming, n, "price_open"), "appreciation")} for n in leagues]
     assert_same(payloads_to_squads(spark, rough_dir, output_dir), expected)
     rejected = duck(rough_dir, f"SELECT * EXCLUDE (recovered) FROM ({PAYLOAD_QUARANTINE})")
-    assert_same(stored(spark, output_dir, "rejected"), rejected)
+    assert_same(Intake(Snapshot(spark, output_dir, "payloads", 12)).rejected(), rejected)
 
     by_points = payloads_to_squads(spark, rough_dir, output_dir, objective="points", cost_column="price_close")
     expected = [{"league_id": n, **recommended(pool_of(coming, n, "price_close"), "points")} for n in leagues]
@@ -173,6 +176,53 @@ def test_weekly_run_and_team_sheets(spark, rough_dir, output_dir, from_feeds):
         weekly_team_sheets(spark, rough_dir, output_dir, choices=[("nickname", "price_open")], resume=True)
 
 
+def raw_forecasts(players, features):
+    """The eval and test rows of the players with a match, with their unrounded forecast."""
+    fielded = players[players.is_home.notna()]
+    train = fielded[(fielded.played == 1) & fielded.round_id.between(2, 9)]
+    later = fielded[((fielded.played == 1) & fielded.round_id.between(10, 11)) | (fielded.round_id == 12)]
+    split = later.round_id.map({10: "eval", 11: "eval", 12: "test"})
+    scored = later.assign(split=split, predicted_raw=plain.fit(train, features)(later))
+    return scored[["athlete_id", "round_id", "league_id", "split", "points", "predicted_raw"]]
+
+
+def test_every_event_code_and_position_in_the_feeds_reaches_the_model(spark, rough_dir, tables, output_dir):
+    data_dir = tables()
+    # Half of the divisions spell one position in a way of their own.
+    respelt = "IF(division_id % 2 = 0, replace(payload, 'Lateral', 'lateral''s'), payload) AS payload"
+    land(data_dir, "market_payloads", duck(rough_dir, f"SELECT * REPLACE ({respelt}) FROM market_payloads"))
+    for name in ("match_payloads", "history_payloads", "scout_weights"):
+        land(data_dir, name, duck(rough_dir, f"FROM {name}"))
+
+    key = ["athlete_id", "round_id"]
+    players = encoded(duck_frame(data_dir, f"FROM ({BUILD_FEATURE_TABLE}) WHERE athlete_id IS NOT NULL"))
+    events = duck_frame(data_dir, FEED_UNKNOWN_SCOUTS).pivot(index=key, columns="code", values="events_mean")
+    flags = pd.get_dummies(players.position, dtype=int)
+    assert len(events.columns) and "lateral's" in flags
+    features = [*(name for name in FEATURES if not name.startswith("pos_")), *events.columns, *flags.columns]
+    players = players.join(flags).join(events, on=key)
+    coming = predict(players, 9, 12, "price_mean", features)
+    squads = [recommended(pool_of(coming, league, "price_open"), "appreciation") for league in set(coming.league_id)]
+    roles = [(n, 12, role) for squad in squads for role in ("starter", "bench") for n in squad.get(f"{role}_ids", [])]
+    assert roles
+    expected = raw_forecasts(players, features).merge(pd.DataFrame(roles, columns=[*key, "role"]), how="left")
+    assert_same(weekly.discovered_features_run(spark, data_dir, output_dir), expected)
+    assert stored(spark, output_dir, "forecast_model").count() == 1 + len(features)
+
+
+def test_the_weekly_run_takes_given_codes_and_club_means_of_the_round_before(spark, small_dir, output_dir):
+    wanted = ["points_.*mean", "points_club", "extra_.*_mean"]
+    run = WeeklyRun(Tables(spark, small_dir), output_dir, features=wanted, extra_codes=["NEVER"])
+    run.run_to_forecast(refresh=False)
+    terms = values(stored(spark, output_dir, "forecast_model"), "term")
+    assert terms == ["extra_never_mean", "intercept", "points_club", "points_mean"]
+    sql = f"""WITH players AS (FROM ({BUILD_FEATURE_TABLE}) WHERE athlete_id IS NOT NULL)
+        FROM (SELECT * EXCLUDE (points_club) FROM players) LEFT JOIN
+            (SELECT DISTINCT club_id, round_id + 1 AS round_id, points_club FROM players) USING (club_id, round_id)"""
+    expected = raw_forecasts(duck_frame(small_dir, sql), ["points_mean", "points_club"])
+    assert_same(run.predictions().select(*expected.columns), expected)
+
+
 @pytest.mark.parametrize("objective", ["appreciation", "points"])
 def test_forecast_squads(spark, rough_dir, stats, output_dir, objective):
     players = stats[stats.position != "Técnico"]
@@ -194,7 +244,7 @@ def test_weekly_run_resumes_after_a_stop_and_follows_its_settings(spark, small_d
         return [len(seen - {None}) for seen in versions.values()]
 
     def stop_half_way(*_):
-        folder = Path(output_dir, "forecast", "as_of_round=12")
+        folder = Path(Snapshot(spark, output_dir, "forecast", 12).versions.path, "000000001-stopped")
         folder.mkdir(parents=True)
         # A made-up, cut-off file, as a stopped write would leave.
         (folder / "part-0.parquet").write_text("PAR1")

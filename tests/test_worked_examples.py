@@ -441,3 +441,12 @@ def test_market_status_follows_the_order_of_fetches_not_of_arrival(spark, tables
     assert status_after(9, (1, 7), (1, 2), (2, 99)) == [(1, "Dúvida", _, False), (2, _, _, False)]
     assert status_after(1, (1, 7), (2, 7)) == [(1, "Dúvida", "Provável", True), (2, _, "Provável", True)]
     assert status_after(5, (1, 2)) == [(1, "Dúvida", "Dúvida", False), (2, _, "Provável", True)]
+
+
+def test_form_that_ties_to_six_decimals_goes_by_id(spark, tables):
+    points = {4: [0.1, 0.2, 0.3], 2: [0.3, 0.2, 0.1], 3: [0.2, None, None], 1: [0.1, 0.1, 0.1]}
+    reports = [report(a, r, points=own) for a, rounds in points.items() for r, own in enumerate(rounds, 9)]
+    coming = [report(athlete, 12, status="Provável") for athlete in points]
+    data_dir = tables(round_stats=reports + coming, athletes=[{"athlete_id": a, "position": "Meia"} for a in points])
+    leaders = queries()["form_leaders"](spark, data_dir)
+    assert values(leaders, "place", "athlete_id") == [(1, 2), (2, 3), (3, 4), (4, 1)]
