@@ -10,8 +10,8 @@ _WORDS = 2**21
 _BITS_PER_KEY = 4
 
 
-def possibly_among(rows: DataFrame, wanted: DataFrame, key: str, words: int = _WORDS) -> DataFrame:
-    """All ``rows`` whose ``key`` occurs in ``wanted``, and few others.
+def possibly_among(rows: DataFrame, wanted: DataFrame, key: str, words: int = _WORDS, rest: bool = False) -> DataFrame:
+    """All ``rows`` whose ``key`` occurs in ``wanted``, and few others; or with ``rest``, all rows but those.
 
     The wanted keys are aggregated into a Bloom filter in which each sets some bits of one 64-bit word. That is a table
     of at most ``words`` rows, so it can be broadcast however many keys there are; more only make it let more through.
@@ -21,4 +21,4 @@ def possibly_among(rows: DataFrame, wanted: DataFrame, key: str, words: int = _W
     bits = " | ".join(f"shiftleft(1L, {place})" for place in places)
     hashed = wanted.selectExpr(f"{word} AS _word", f"{bits} AS _bits")
     bloom_filter = F.broadcast(aggregate(hashed, ["_word"], "bit_or(_bits) AS _bits"))
-    return rows.join(bloom_filter, F.expr(f"{word} = _word AND ({bits}) & ~_bits = 0"), "left_semi")
+    return rows.join(bloom_filter, F.expr(f"{word} = _word AND ({bits}) & ~_bits = 0"), "anti" if rest else "semi")
