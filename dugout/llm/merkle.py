@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dugout.operators.ranks import with_ranks
 from dugout.operators.relational import aggregate, stack
 from dugout.sources.scratch import materialize_as_table
 
@@ -43,22 +44,8 @@ def with_verdicts(entries: DataFrame, claimed: str) -> DataFrame:
 
 
 def _ranked(leaves: DataFrame, *order: str) -> DataFrame:
-    """Add each leaf's ``rank`` in its ``tree``, from 0, and the tree's ``width`` in leaves.
-
-    A sort by ranges spreads a large tree over many tasks. It is stored, so the ranges are final, and only the lengths
-    of a tree's runs in those tasks meet in a window.
-    """
-    in_order = leaves.repartitionByRange("tree", *order).sortWithinPartitions("tree", *order)
-    numbered = materialize_as_table(
-        in_order.selectExpr("*", "spark_partition_id() AS run", "monotonically_increasing_id() AS row_no")
-    )
-    runs = aggregate(numbered, ["tree", "run"], "count(*) AS leaves", "min(row_no) AS first_row").selectExpr(
-        "tree",
-        "run",
-        "sum(leaves) OVER (PARTITION BY tree ORDER BY run) - leaves - first_row AS shift",
-        "sum(leaves) OVER (PARTITION BY tree) AS width",
-    )
-    return numbered.join(runs, ["tree", "run"]).selectExpr("tree", "width", "row_no + shift AS rank", "node")
+    """Add each leaf's ``rank`` in its ``tree``, from 0, and the tree's ``width`` in leaves."""
+    return with_ranks(leaves, "tree", *order).withColumnRenamed("group_size", "width")
 
 
 @dataclass(frozen=True)
