@@ -1,5 +1,6 @@
 """Token ids from a ``tokenizers`` definition, computed once per distinct word where the tokenizer allows it."""
 
+import json
 import re
 import struct
 from functools import cached_property
@@ -18,15 +19,27 @@ _PLAIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 _REMEMBERED_WORDS = 250_000
 _LONGEST_REMEMBERED = 64
 
-# Made-up text whose ids change if a tokenizer heeds case or white space, or merges across words or punctuation.
-_PROBE = " The Cat, of the  Émile.\n\nIn the END\tit's 12 345 (new)  York. naïveStraße e.g. ,x\r\n\x0b\x0cend, "
+# The steps of a tokenizer that drops case and white space, and splits letters, digits and other signs apart.
+_WORD_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_WORD_PRE_TOKENIZERS = [
+    {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+
+# An added token of this form can neither span words nor lie in a plain one.
+_MARKER = re.compile(r"<\S+>")
 
 
 class TokenEncoder:
     """Gives the ids that the tokenizer gives for a whole text, without added special tokens.
 
-    A tokenizer that drops case and white space and keeps words apart, as a probe shows, is asked about each word just
-    once, which is many times faster. Any other gets whole texts.
+    A tokenizer whose definition shows that it keeps words apart is asked about each word just once, which is many times
+    faster. Any other gets whole texts.
     """
 
     def __init__(self, definition: str):
@@ -39,10 +52,13 @@ class TokenEncoder:
 
     @cached_property
     def keeps_words_apart(self) -> bool:
-        if self._tokenizer.normalizer is None or self._tokenizer.pre_tokenizer is None:
-            return False
-        probe = pa.array([_PROBE])
-        return np.array_equal(self._by_word(probe)[0], self._by_text(probe)[0])
+        definition = json.loads(self._definition)
+        return (
+            definition["normalizer"] == {"type": "Sequence", "normalizers": _WORD_NORMALIZERS}
+            and definition["pre_tokenizer"] == {"type": "Sequence", "pretokenizers": _WORD_PRE_TOKENIZERS}
+            and not definition["model"].get("dropout")
+            and all(_MARKER.fullmatch(one["content"]) and not one["normalized"] for one in definition["added_tokens"])
+        )
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:

@@ -1,5 +1,6 @@
 """Packing against a list of bins, and its ids against the tokenizer on whole texts."""
 
+import zlib
 from random import Random
 
 import numpy as np
@@ -11,10 +12,10 @@ from tokenizers import Tokenizer
 
 from dugout.llm import tokens
 from dugout.llm.packing import OpenBins, assemble_sequences, pack_documents
-from dugout.llm.queries import PACKING_TOKENIZER, tokenizer_file
+from dugout.llm.queries import PACKING_TOKENIZER, packed_pieces, read_table, tokenizer_file
 from dugout.llm.tokens import TokenEncoder
 from tests.llm.corpus import ODD_ROWS, documents, in_order, prose
-from tests.support import plan_of
+from tests.support import plan_of, values
 
 
 @pytest.fixture(scope="module")
@@ -54,6 +55,23 @@ def test_ids_are_those_of_the_tokenizer_on_whole_texts(name, by_word, monkeypatc
         assert [some.tolist() for some in np.split(ids, offsets[1:-1])] == expected
 
 
+@pytest.mark.parametrize("added", ["pyspark", "machine learning", "spark.", "<tag>"])
+def test_added_tokens_are_heeded(path, added):
+    tokenizer, text = Tokenizer.from_file(path), "Machine learning in PySpark. More pyspark <TAG>"
+    tokenizer.add_tokens([added])
+    ids, _ = TokenEncoder(tokenizer.to_str()).encode(pa.array([text]))
+    assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids and tokenizer.token_to_id(added) in ids
+
+
+def test_the_query_on_the_sample_documents(spark, small_dir, path):
+    tokenizer, expected = Tokenizer.from_file(path), []
+    for doc_id, text in values(read_table(spark, small_dir, "documents"), "doc_id", "text"):
+        ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
+        cuts = enumerate(np.split(ids, range(4096, len(ids), 4096)))
+        expected += [(doc_id, piece, 4096 * piece, len(cut), zlib.crc32(cut)) for piece, cut in cuts]
+    assert values(packed_pieces(spark, small_dir), "doc_id", "piece", "start", "length", "ids_crc32") == expected
+
+
 def test_every_token_lands_once_in_a_gapless_sequence(spark, path, monkeypatch):
     monkeypatch.setattr("dugout.llm.packing._BYTES_PER_TASK", 5)
     rows = [*ODD_ROWS, *((100 + words, "a " * words) for words in (511, 512, 1023))]
