@@ -6,6 +6,7 @@ policy, or the question of what a rule contributes, is bitwise arithmetic on a n
 
 import operator
 import string
+import unicodedata
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -64,12 +65,12 @@ WEB = Policy("web-1", RULES)
 
 _REPEAT_WINDOW = 8
 
-# Characters are counted by their first byte in UTF-8. Every character beyond ASCII passes for a letter.
-_NON_ASCII = bytes(range(0xC0, 0x100))
+# Characters are counted by their first byte in UTF-8. Letters and capitals beyond ASCII are looked up one by one.
+_ASCII, _NON_ASCII = bytes(range(0x80)), bytes(range(0xC0, 0x100))
 _FIRST_BYTES = {
-    "word_chars": bytes(range(0x80)).translate(None, string.whitespace.encode()) + _NON_ASCII,
+    "word_chars": _ASCII.translate(None, string.whitespace.encode()) + _NON_ASCII,
     "n_symbols": b"#*$%&|<>",
-    "n_letters": string.ascii_letters.encode() + _NON_ASCII,
+    "n_letters": string.ascii_letters.encode(),
     "n_capitals": string.ascii_uppercase.encode(),
 }
 _BYTE_CLASSES = np.array([[byte in members for byte in range(256)] for members in _FIRST_BYTES.values()], np.int64)
@@ -90,11 +91,21 @@ def _repeat_words(words: list[bytes]) -> int:
     return np.count_nonzero(np.convolve(repeated, np.ones(_REPEAT_WINDOW)))
 
 
+def _characters(text: bytes) -> dict[str, int]:
+    """The counts of ``_FIRST_BYTES``. Combining marks count as letters, since some scripts write vowels with them."""
+    counts = dict(zip(_FIRST_BYTES, _BYTE_CLASSES @ np.bincount(np.frombuffer(text, np.uint8), minlength=256)))
+    for character, count in Counter(text.translate(None, _ASCII).decode()).items():
+        category = unicodedata.category(character)
+        counts["n_letters"] += count * (category[0] in "LM")
+        counts["n_capitals"] += count * (category == "Lu")
+    return counts
+
+
 def _measure(text: bytes) -> tuple[int, ...]:
     words = text.split()
     lines = [line for line in text.split(b"\n") if line.strip()]
     echoes = sum(map(operator.eq, words, islice(words, 1, None)))
-    characters = _BYTE_CLASSES @ np.bincount(np.frombuffer(text, np.uint8), minlength=256)
+    characters = _characters(text).values()
     return len(words), _repeat_words(words), echoes, len(lines), len(lines) - len(set(lines)), *characters
 
 

@@ -114,6 +114,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str, output_dir: str | None
     )
 
 
+def quality_ablations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Per policy and quality rule, how many documents break the rule, and how many would come back without it."""
+    return quality.rule_ablations(quality.write_ledger(read_table(spark, data_dir, "documents"), output_dir))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes from each document, so that every source comes near its weighted target."""
     docs = read_table(spark, data_dir, "documents")

@@ -7,7 +7,7 @@ from random import Random
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from dugout.llm import quality
+from dugout.llm import quality, queries
 from dugout.llm.quality import BASE, RULES, WEB, Policy, Rule
 from dugout.sources.tables import small_table
 from tests.llm.corpus import ODD_ROWS, documents, in_order, prose
@@ -76,6 +76,18 @@ def test_ablations(spark):
     ]
 
 
+def test_the_ablation_query_agrees_with_the_verdicts(spark, small_dir):
+    failures = values(queries.quality_verdicts(spark, small_dir), "failure_bits")
+    ablations = queries.quality_ablations(spark, small_dir).where(f"policy = '{WEB.version}'")
+    expected = [(r.name, sum(bits >> r.bit & 1 for bits in failures), failures.count(1 << r.bit)) for r in RULES]
+    assert values(ablations, "rule", "failing", "regained") == sorted(expected)
+
+
+def test_letters_and_capitals_follow_unicode(spark):
+    ledger = quality.write_ledger(documents(spark, enumerate(["★→ 🧤", "ДА нет", "Éé 汉 हिं 1"])))
+    assert values(ledger, "doc_id", "n_letters", "n_capitals") == [(0, 0, 0), (1, 5, 2), (2, 6, 1)]
+
+
 def test_a_policy_needs_a_ledger_that_evaluated_its_rules(spark):
     older = small_table(spark, [(1, 50, 0, BASE.mask)], LEDGER)
     with pytest.raises(SparkRuntimeException, match="lacks a rule"):
