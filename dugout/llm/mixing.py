@@ -1,20 +1,23 @@
 """Mixing sources to target weights by entropy balancing, in Spark SQL functions alone.
 
-Every document starts at a rate of one copy. The rates closest to that in relative entropy which give each source its
-target of words, and stay within the cap, are ``min(cap, exp(tilt * size))`` with one tilt per source (Hainmueller,
-"Entropy Balancing for Causal Effects", 2012). The tilts minimise the convex dual, whose gradient and Hessian are sums
-over the documents, so each Newton iteration is one aggregation. Rates are then rounded into whole copies.
+Every document starts at a rate of one copy. The words of each source, and of each band of lengths in it, must add up to
+a target. The rates closest to the start in relative entropy that meet those constraints and stay within the cap are
+``min(cap, exp(tilt * size))`` with one tilt per constraint (Hainmueller, "Entropy Balancing for Causal Effects", 2012).
+The tilts minimise the convex dual, whose gradient and Hessian are sums over the documents, so each Newton iteration is
+one aggregation. Rates are then rounded into whole copies.
 
-Only a few numbers per weighted source leave the cluster, and no text is shuffled.
+Tilts and cut-offs are tables that are joined, with a few rows per weighted source, and no text is shuffled.
 """
 
+import json
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dugout.operators.ranks import with_ranks
 from dugout.operators.relational import aggregate
 from dugout.sources.scratch import materialize_as_table
 
@@ -22,6 +25,7 @@ _WORD = r"[^\x20\x09-\x0D]+"
 _MAX_ITERATIONS = 100
 _TOLERANCE = 1e-4
 _FILLING_PASSES = 3
+_CONSTRAINT = ["source_no", "band"]
 
 
 def source_names(docs: DataFrame, source: str = "source", max_sources: int = 100_000) -> list[str | None]:
@@ -42,66 +46,74 @@ def capped_targets(sizes: Sequence[int], weights: Sequence[float], total: float,
     return targets
 
 
-def _of_source(values: Iterable[float]) -> Column:
-    """For each row, the entry of ``values`` at its source's number."""
-    return F.expr(f"array({', '.join(f'{float(value)!r}D' for value in values)})[source_no]")
+def _numbered(docs: DataFrame, entries: Sequence, name: str, kind: str) -> DataFrame:
+    """A table of ``entries`` by ``source_no``. They enter a plan once, and as a single text."""
+    listed = F.from_json(F.lit(json.dumps(entries)), f"ARRAY<{kind}>")
+    one_row = docs.sparkSession.range(0, 1, 1, 1)
+    return materialize_as_table(one_row.select(F.posexplode(listed).alias("source_no", name)))
 
 
-def _cut_offs(waiting: DataFrame, room: Sequence[float], bins: int) -> list[tuple[int, float, int]]:
+def _cut_offs(waiting: DataFrame) -> DataFrame:
     """Per source, the priority below which waiting documents fit in its ``room``, and their words.
 
-    Words are summed per bin of priorities first, so only the one bin in which the room runs out is ever ordered.
+    Words are summed in ``bins`` of priorities first, so only the one bin in which the room runs out is ever ordered.
     """
 
     def with_words_before(rows: DataFrame, order: str) -> DataFrame:
         running = F.sum("words").over(Window.partitionBy("source_no").orderBy(order))
         return rows.withColumn("before", running - F.col("words"))
 
-    binned = waiting.withColumn("bin", F.floor(F.col("priority") * bins))
-    per_bin = with_words_before(aggregate(binned, ["source_no", "bin"], "sum(size) AS words"), "bin")
-    reached = per_bin.where(F.col("before") <= _of_source(room))
+    binned = waiting.selectExpr("*", "floor(priority * bins) AS bin")
+    per_bin = with_words_before(aggregate(binned, ["source_no", "room", "bin"], "sum(size) AS words"), "bin")
+    reached = per_bin.where("before <= room")
     last_bins = aggregate(reached, ["source_no"], "max(bin) AS bin", "max(before) AS earlier_bins")
     inside = binned.join(F.broadcast(last_bins), ["source_no", "bin"])
-    ties = aggregate(inside, ["source_no", "earlier_bins", "priority"], "sum(size) AS words")
+    ties = aggregate(inside, ["source_no", "room", "earlier_bins", "priority"], "sum(size) AS words")
     ordered = with_words_before(ties, "priority").withColumn("before", F.expr("before + earlier_bins"))
     return aggregate(
-        ordered.withColumn("fits", F.col("before") + F.col("words") <= _of_source(room)),
+        ordered.selectExpr("*", "before + words <= room AS fits"),
         ["source_no"],
         "coalesce(min(priority) FILTER (WHERE NOT fits), 2) AS cut_off",
         "coalesce(min(before) FILTER (WHERE NOT fits), max(before + words)) AS words",
-    ).collect()
+    )
 
 
-def _rounded(rows: DataFrame, rate: Column, targets: Sequence[float]) -> Column:
-    """Whole copies: the rate rounded down, plus one for documents in order of priority until the target is met.
+def _rounding(rated: DataFrame) -> tuple[DataFrame, Column]:
+    """A table of cut-offs by source, and the whole copies of a rated row that is joined to it.
 
-    Priorities are those of Pareto sampling (Rosén, 1997), so a document is rounded up with about the chance of its
-    rate's fraction. Later passes fill what is still missing with documents small enough to fit. The last takes the
-    smallest first, and may overshoot by as much as is missing.
+    Those are the rate rounded down, plus one for documents in order of priority until the target is met. Priorities
+    are those of Pareto sampling (Rosén, 1997), so a document is rounded up with about the chance of its rate's
+    fraction. Later passes fill what is still missing with documents small enough to fit. The last takes the smallest
+    first, and may overshoot by as much as is missing.
     """
-    fraction, draw = rate - F.floor(rate), F.col("draw")
+    fraction, draw = F.expr("rate - floor(rate)"), (F.shiftrightunsigned("lot", 12) + 0.5) / 2.0**52
     pareto = draw * (1 - fraction) / (draw * (1 - fraction) + fraction * (1 - draw))
-    can_rise = (fraction > 0) & (F.col("size") > 0)
-    missing, bins = list(targets), 1
-    certain = rows.groupBy("source_no").agg(F.sum(F.floor(rate) * F.col("size")), F.count("*"))
-    for at, words, count in certain.collect():
-        missing[at] -= words
-        bins = max(bins, math.isqrt(count))
+    certain = ("max(target) - sum(floor(rate) * size) AS missing", f"max(target) * {_TOLERANCE}D AS negligible")
+    sources = materialize_as_table(aggregate(rated, ["source_no"], *certain, "ceil(sqrt(count(*))) AS bins"))
 
     raised = F.lit(False)
-    for allowance in [1] * _FILLING_PASSES + [2]:
-        room = [allowance * gap if gap > _TOLERANCE * target else 0 for gap, target in zip(missing, targets)]
-        if not any(room):
+    for number, allowance in enumerate([1] * _FILLING_PASSES + [2]):
+        if sources.where("missing > negligible").isEmpty():
             break
-        eligible = can_rise & (F.col("size") <= _of_source(room))
-        priority = pareto if allowance == 1 else F.try_divide(F.col("size") - draw, _of_source(room))
-        waiting = rows.where(eligible & ~raised).select("source_no", "size", priority.alias("priority"))
-        cut_offs = [0.0] * len(targets)
-        for at, cut_off, words in _cut_offs(waiting, room, bins):
-            cut_offs[at] = cut_off
-            missing[at] -= words
-        raised |= eligible & (priority < _of_source(cut_offs))
-    return (F.floor(rate) + raised.cast("int")).cast("int")
+        sources = sources.selectExpr("*", f"IF(missing > negligible, {allowance} * missing, 0) AS room_{number}")
+        room, size = F.col(f"room_{number}"), F.col("size")
+        eligible = (fraction > 0) & size.between(1, room)
+        priority = pareto if allowance == 1 else F.try_divide(size - draw, room)
+        waiting = rated.join(F.broadcast(sources), "source_no").where(eligible & ~raised)
+        cut_offs = _cut_offs(waiting.withColumns({"room": room, "priority": priority}))
+        filled = sources.join(cut_offs, "source_no", "left").fillna(0).withColumn("missing", F.expr("missing - words"))
+        sources = materialize_as_table(filled.drop("words").withColumnRenamed("cut_off", f"cut_off_{number}"))
+        raised |= eligible & (priority < F.col(f"cut_off_{number}"))
+    return sources, (F.floor("rate") + raised.cast("int")).cast("int")
+
+
+def _with_own_lots(rows: DataFrame, shared_lots: DataFrame, order: str) -> DataFrame:
+    """Rows that agree in id and text would all be rounded alike, so they are numbered and draw again."""
+    if shared_lots.isEmpty():
+        return rows
+    numbered = with_ranks(rows.join(shared_lots, "lot", "left_semi").selectExpr("*", f"{order} AS tie"), "lot", "tie")
+    redrawn = numbered.withColumn("lot", F.xxhash64("lot", "rank")).select(rows.columns)
+    return rows.join(shared_lots, "lot", "left_anti").unionByName(redrawn)
 
 
 @dataclass(frozen=True)
@@ -109,19 +121,21 @@ class SourceMixer:
     """Repeats and drops documents so that the sources share ``share`` times all words in proportion to ``weights``.
 
     No document gets more than ``max_copies``; what a source cannot supply goes to the others. ``length_power`` is the
-    power of the size in the tilt. At 1, entropy is measured over documents, and the long ones take most of the change.
-    At 0 it is measured over words, and a source's documents all get the same rate.
+    power of the size in the tilt: at 1 entropy is measured over documents, and at 0 over words, which gives a source
+    one rate. With ``balance_lengths``, each doubling of length keeps its share of a source's words. Without it, the
+    long documents take most of the change.
 
     A null source is a source like any other, under the key ``None``. Sources without a weight count as one, of weight
     zero. Words are counted in whole texts; a null or wordless text has size 0, and one copy unless its source's target
-    is zero. Rounding depends only on ``seed``, id and text, so reruns agree, null ids do no harm, and repeated rows
-    each count and get the same copies. Other columns play no part, and an empty table gives no rows.
+    is zero. Rounding depends only on ``seed``, source, id and text, so reruns agree and null ids do no harm.
+    Repeated rows are each rounded on their own. Other columns play no part, and an empty table gives no rows.
     """
 
     weights: Mapping[str | None, float]
     share: float = 1.0
     max_copies: int = 3
     length_power: float = 1.0
+    balance_lengths: bool = True
     seed: int = 0
     doc_id: str = "doc_id"
     text: str = "text"
@@ -133,76 +147,86 @@ class SourceMixer:
 
     def plan(self, docs: DataFrame) -> DataFrame:
         """Per row: doc_id, size, source_size, target (its source's), rate and copies."""
-        rows = materialize_as_table(self._measured(docs).drop("row"))
-        return rows.select("doc_id", "size", *(value.alias(name) for name, value in self._solve(rows).items()))
+        planned = self._with_copies(materialize_as_table(self._measured(docs).drop("row")))
+        return planned.select("doc_id", "size", "source_size", "target", "rate", "copies")
 
     def mix(self, docs: DataFrame) -> DataFrame:
         """Each row of ``docs``, unchanged, as many times as ``plan`` says."""
         measured = self._measured(docs)
-        copies = self._solve(materialize_as_table(measured.drop("row")))["copies"]
-        return measured.select("row", F.explode(F.array_repeat(F.lit(0), copies))).select("row.*")
+        planned = self._with_copies(materialize_as_table(measured.drop("row")), whole=measured)
+        return planned.selectExpr("row", "explode(array_repeat(0, copies))").select("row.*")
 
     def _measured(self, docs: DataFrame) -> DataFrame:
         size = F.regexp_count(F.coalesce(self.text, F.lit("")), F.lit(_WORD)).cast("long")
-        draw = (F.shiftrightunsigned(F.xxhash64(F.lit(self.seed), self.doc_id, self.text), 12) + 0.5) / 2.0**52
+        lot = F.xxhash64(F.lit(self.seed), self.source, self.doc_id, self.text)
         rows = docs.select(
             F.struct("*").alias("row"),
             F.col(self.doc_id).alias("doc_id"),
             F.col(self.source).alias("source"),
-            F.inline(F.array(F.struct(size.alias("size"), draw.alias("draw")))),
+            F.inline(F.array(F.struct(size.alias("size"), lot.alias("lot")))),
         )
-        names = F.lit(list(self.weights)).cast("array<string>")
-        numbers = docs.sparkSession.range(0, 1, 1, 1).select(F.posexplode(names).alias("source_no", "name"))
-        numbered = rows.join(F.broadcast(numbers), F.expr("source <=> name"), "left")
-        return numbered.fillna({"source_no": len(self.weights)}).drop("source", "name")
-
-    def _solve(self, rows: DataFrame) -> dict[str, Column]:
-        """The result columns of ``plan``, as expressions of a measured row."""
-        by_size = materialize_as_table(aggregate(rows.where("size > 0"), ["source_no", "size"], "sum(size) AS words"))
+        names = _numbered(docs, list(self.weights), "name", "STRING")
+        numbered = rows.join(F.broadcast(names), F.expr("source <=> name"), "left").drop("source", "name")
+        band = "length(bin(size))" if self.balance_lengths else "0"
+        return numbered.fillna({"source_no": len(self.weights)}).selectExpr("*", f"{band} AS band")
+
+    def _with_copies(self, rows: DataFrame, whole: DataFrame | None = None) -> DataFrame:
+        """Solve for the stored, measured ``rows``, and add the results to them, or to the same with their ``whole``."""
+        lots = aggregate(rows, ["lot"], "count(*) AS holders")
+        shared_lots = materialize_as_table(lots.where("holders > 1"))
+        rows = _with_own_lots(rows, shared_lots, "size")
+        tilts = F.broadcast(self._tilts(rows))
+        cut_offs, copies = _rounding(rows.join(tilts, _CONSTRAINT).withColumn("rate", self._rate()))
+        wanted = rows if whole is None else _with_own_lots(whole, shared_lots, "sha2(string(row), 256)")
+        rated = wanted.join(tilts, _CONSTRAINT).withColumn("rate", self._rate())
+        return rated.join(F.broadcast(cut_offs), "source_no").withColumn("copies", copies)
+
+    def _rate(self) -> Column:
+        return F.expr(f"IF(target > 0, least(exp(tilt * pow(size, {self.length_power})), {self.max_copies}), 0)")
+
+    def _constraints(self, by_size: DataFrame) -> DataFrame:
+        """Each constraint with its source's size and target, and the ``ratio`` of its words that it must reach."""
         found = dict(aggregate(by_size, ["source_no"], "sum(words)").collect())
         sizes = [found.get(at, 0) for at in range(len(self.weights) + 1)]
         targets = capped_targets(sizes, [*self.weights.values(), 0], self.share * sum(sizes), self.max_copies)
-        rate = F.when(_of_source(targets) > 0, self._rate(self._tilts(by_size, sizes, targets))).otherwise(0.0)
-        return {
-            "source_size": _of_source(sizes).cast("long"),
-            "target": _of_source(targets),
-            "rate": rate,
-            "copies": _rounded(rows, rate, targets),
-        }
+        entries = [{"source_size": size, "target": target} for size, target in zip(sizes, targets)]
+        sources = _numbered(by_size, entries, "source", "STRUCT<source_size: BIGINT, target: DOUBLE>")
+        bands = by_size.select(_CONSTRAINT).distinct().join(F.broadcast(sources), "source_no")
+        return bands.selectExpr(*_CONSTRAINT, "source.*", "try_divide(source.target, source.source_size) AS ratio")
 
-    def _leverage(self) -> Column:
-        return F.pow("size", float(self.length_power))
+    def _tilts(self, rows: DataFrame) -> DataFrame:
+        """Newton's method for the tilts at which the dual's gradient, expected words less wanted ones, vanishes.
 
-    def _rate(self, tilts: Sequence[float]) -> Column:
-        return F.least(F.exp(_of_source(tilts) * self._leverage()), F.lit(float(self.max_copies)))
-
-    def _tilts(self, by_size: DataFrame, sizes: Sequence[int], targets: Sequence[float]) -> list[float]:
-        """Newton's method for the tilts at which the dual's gradient, expected words less target, vanishes.
-
-        Sources share no documents, so the Hessian is diagonal. Steps are taken on the logarithm of the expected words,
-        which is nearly linear in the tilt, and a step that leaves the bracket around the solution halves it instead.
+        Constraints share no documents, so the Hessian is diagonal. Steps are taken on the logarithm of the expected
+        words, which is nearly linear in the tilt, and a step that leaves the bracket around the solution halves it.
         """
-        saturating = math.log(self.max_copies) + 1
-        tilts = [saturating if target >= self.max_copies * size else 0.0 for size, target in zip(sizes, targets)]
-        brackets = {
-            at: (min(0.0, math.log(target / size)) - 1, saturating)
-            for at, (size, target) in enumerate(zip(sizes, targets))
-            if 0 < target < self.max_copies * size
-        }
+        by_size = materialize_as_table(aggregate(rows, [*_CONSTRAINT, "size"], "sum(size) AS words"))
+        cap, saturating = self.max_copies, math.log(self.max_copies) + 1
+        state = self._constraints(by_size).selectExpr(
+            "*",
+            f"IF(ratio >= {cap}, {saturating}D, 0D) AS tilt",
+            "least(ln(ratio), 0) - 1 AS low",
+            f"{saturating}D AS high",
+        )
+        columns = state.columns
         for _ in range(_MAX_ITERATIONS):
-            if not brackets:
-                return tilts
-            rate = self._rate(tilts)
-            words = F.col("words") * rate
-            curvature = F.when(rate < self.max_copies, words * self._leverage()).otherwise(0.0)
-            for at, expected, hessian in by_size.groupBy("source_no").agg(F.sum(words), F.sum(curvature)).collect():
-                bracket = brackets.pop(at, None)
-                if bracket is None or math.isclose(expected, targets[at], rel_tol=_TOLERANCE):
-                    continue
-                low, high = (tilts[at], bracket[1]) if expected < targets[at] else (bracket[0], tilts[at])
-                step = math.log(targets[at] / expected) * expected / hessian if hessian else math.inf
+            sums = aggregate(
+                by_size.join(F.broadcast(state), _CONSTRAINT).withColumn("rate", self._rate()),
+                columns,
+                "sum(words * rate) AS expected",
+                "sum(words) * zeroifnull(ratio) AS wanted",
+                f"sum(IF(rate < {cap}, words * rate * pow(size, {self.length_power}), 0)) AS hessian",
+            )
+            stepped = sums.selectExpr(
+                "* EXCEPT (low, high)",
+                f"abs(expected - wanted) <= {_TOLERANCE}D * wanted AS is_settled",
+                "IF(expected < wanted, tilt, low) AS low",
+                "IF(expected < wanted, high, tilt) AS high",
                 # The last digits of the sums depend on the order in which tasks finish, and must not reach the rates.
-                moved = float(f"{tilts[at] + step:.8g}")
-                tilts[at] = moved if low < moved < high else (low + high) / 2
-                brackets[at] = low, high
+                "float(tilt + try_divide(ln(try_divide(wanted, expected)) * expected, hessian)) AS moved",
+            )
+            tilt = "IF(is_settled, tilt, IF(low < moved AND moved < high, moved, (low + high) / 2))"
+            state = materialize_as_table(stepped.withColumn("tilt", F.expr(tilt)).select(*columns, "is_settled"))
+            if state.where("NOT is_settled").isEmpty():
+                return state.select(*_CONSTRAINT, "source_size", "target", "tilt")
         raise RuntimeError(f"the rates did not settle in {_MAX_ITERATIONS} iterations")

@@ -20,10 +20,36 @@ def rows():
     return [(doc_id, "word " * int(random.lognormvariate(3, 1)), source) for doc_id, source in enumerate(sources)]
 
 
+def planned_by(mixer, spark, rows):
+    planned = mixer.plan(documents(spark, rows, SCHEMA)).toPandas().sort_values("doc_id")
+    return planned.assign(source=[str(source) for _, _, source in rows])
+
+
 @pytest.fixture(scope="module")
 def plan(spark, rows):
-    planned = SourceMixer(WEIGHTS).plan(documents(spark, rows, SCHEMA)).toPandas().sort_values("doc_id")
-    return planned.assign(source=[str(source) for _, _, source in rows])
+    return planned_by(SourceMixer(WEIGHTS), spark, rows)
+
+
+def plain_rates(sizes, wanted):
+    """The capped, tilted rates that give the wanted words, by bisection."""
+    low, high = -50.0, 2.0
+    for _ in range(100):
+        rates = np.exp(np.minimum((low + high) / 2 * sizes, np.log(3)))
+        low, high = ((low + high) / 2, high) if rates @ sizes < wanted else (low, (low + high) / 2)
+    return rates
+
+
+def plain_copies(sizes, rates, draws, target):
+    """Round down, then up in order of priority for as long as the next document fits, pass by pass."""
+    copies, fractions = np.floor(rates), rates % 1
+    for allowance in (1, 1, 1, 2):
+        missing = target - copies @ sizes
+        room = allowance * missing * (missing > 1e-4 * target)
+        (waiting,) = np.nonzero((copies < rates) & (sizes > 0) & (sizes <= room))
+        odds = draws[waiting] / (1 - draws[waiting]) * (1 / fractions[waiting] - 1)
+        queue = waiting[np.argsort(odds if allowance == 1 else (sizes - draws)[waiting])]
+        copies[queue[sizes[queue].cumsum() <= room]] += 1
+    return copies
 
 
 def test_targets_stop_at_the_cap_and_the_excess_is_shared_again():
@@ -32,7 +58,38 @@ def test_targets_stop_at_the_cap_and_the_excess_is_shared_again():
     assert capped_targets([10, 90], [1, 0], 100, 3) == [30, 0]
 
 
-def test_rates_are_exponentially_tilted_and_meet_the_targets(plan):
+def test_rates_and_copies_are_those_of_a_plain_solver_and_rounding(spark, rows, plan):
+    lots = documents(spark, rows, SCHEMA).selectExpr("doc_id", "xxhash64(0, source, doc_id, text) AS lot")
+    drawn = plan.assign(draw=[((lot % 2**64 >> 12) + 0.5) / 2**52 for _, lot in values(lots, "doc_id", "lot")])
+    for _, docs in drawn[drawn.target > 0].groupby("source"):
+        for _, band in docs[docs["size"] > 0].groupby(docs["size"].map(int.bit_length)):
+            wanted = band["size"].sum() * docs.target.iloc[0] / docs["size"].sum()
+            assert band.rate.to_numpy() == pytest.approx(plain_rates(band["size"].to_numpy(), wanted), rel=1e-3)
+        assert list(docs.copies) == list(plain_copies(*docs[["size", "rate", "draw"]].T.values, docs.target.iloc[0]))
+
+
+def test_long_documents_keep_their_share_of_a_source_that_is_cut(plan):
+    hot = plan[plan.source == "hot"]
+    long, ratio = hot[hot["size"] >= 64], hot.target.iloc[0] / hot["size"].sum()
+    assert long.copies @ long["size"] / long["size"].sum() == pytest.approx(ratio, rel=0.25)
+
+
+def test_repeated_rows_are_rounded_one_by_one(spark):
+    docs = documents(spark, [(1, "a " * 50, "x")] * 1000 + [(2, "a " * 50, "y")] * 1000, SCHEMA)
+    mixer = SourceMixer({"x": 1, "y": 2})
+    assert Counter(values(mixer.mix(docs), "doc_id")) == {1: 667, 2: 1333}
+    assert values(mixer.plan(docs).groupBy("doc_id").sum("copies"), "doc_id", "sum(copies)") == [(1, 667), (2, 1333)]
+
+
+def test_thousands_of_sources_leave_the_plans_as_small_as_a_few_do(spark, plans):
+    docs = spark.range(60_000).selectExpr("id AS doc_id", "repeat('a ', 10) AS text", "string(id % 20000) AS source")
+    planned = SourceMixer({str(n): 1 + n % 2 for n in range(20_000)}).plan(docs)
+    assert set(values(planned.groupBy(planned.doc_id % 20_000).sum("copies"), "sum(copies)")) == {2, 4}
+    assert sum(len(plan) > 20_000 for plan in plans) <= 2
+
+
+def test_rates_are_exponentially_tilted_and_meet_the_targets(spark, rows):
+    plan = planned_by(SourceMixer(WEIGHTS, balance_lengths=False), spark, rows)
     by_source = dict(list(plan.groupby("source")))
     unit = (plan["size"].sum() - 3 * by_source["tiny"]["size"].sum()) / 4
     for source, weight in (("hot", 1), ("plain", 2), ("None", 1)):
