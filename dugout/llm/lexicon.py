@@ -1,37 +1,31 @@
-"""An open vocabulary for a network with few outputs, from the word counts of a whole corpus.
+"""A code of its own for every word of a corpus, however many there are, that a small network can predict in full.
 
-The commonest words are symbols of their own. Every other word has the symbol of its *shape*, its first and last byte,
-which shows capitals, punctuation and much about the language. Within a shape, every word that the corpus repeats has
-the probability of its count, and the remaining mass goes to all other words by their spelling, so no word is ever just
-"unknown".
+A code is a *symbol* and a *rank*. The commonest words are symbols by themselves. Every other word has the symbol of its
+*shape*, its first and last character, which shows capitals, punctuation and much about the language. Its rank, from 1,
+goes by falling count among the words of that symbol. Rank 0 stands for any word that the corpus doesn't have.
 
-Only the *head* of the counts is sent to the tasks. The *tail* stays a table of any size, to which words are joined.
+Only the *head* of the lexicon is sent to the tasks. The rest stays a table of any size, to which words are joined.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dugout.llm.ragged import run_sums, spaced_bytes
 from dugout.llm.texts import blocks, split_words
-from dugout.llm.training import share, sum_over_tasks
+from dugout.llm.window_network import OWN_SYMBOLS, SYMBOLS
+from dugout.operators.ranks import with_ranks
 from dugout.operators.relational import aggregate
 from dugout.sources.scratch import materialize_as_table
+from dugout.sources.tables import small_table
 
-_BYTE_PAIRS = 256 * 256
-_LONGEST_IN_HEAD = 64
-
-# Gains are whole multiples of this unit, so that their sum doesn't depend on the order in which they are added.
-GAIN_UNIT = 2.0**-24
+_SHAPE = "concat(left(word, 1), right(word, 1)) AS shape"
+_IS_SHORT = "octet_length(word) <= 64"
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -39,95 +33,59 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": words.distinct, "count": words.counts()})
 
 
-def _commonest(totals: DataFrame, size: int, fewest: int) -> pa.Table:
-    """The words from the least count on that leaves at most ``size`` of them, or else ``fewest``, commonest first.
-
-    That count is read off a histogram, because a plain limit would bring ``size`` words from every partition together.
-    """
-    histogram = aggregate(totals, ["count"], "count(*) AS words").orderBy(F.desc("count")).limit(size + 1).toArrow()
-    left_out = histogram["count"].to_numpy()[histogram["words"].to_numpy().cumsum() > size]
-    entries = totals.where(F.col("count") > int(left_out.max(initial=0))).toArrow()
-    if len(entries) < fewest and len(left_out):
-        entries = totals.orderBy(F.desc("count"), "word").limit(fewest).toArrow()
-    return entries.sort_by([("count", "descending"), ("word", "ascending")])
-
+def _numbered(counts: DataFrame, key: str, numbers: range) -> DataFrame:
+    """The commonest values of ``key``, as many as there are ``numbers``, each with its own."""
+    commonest = counts.orderBy(F.desc("count"), key).limit(len(numbers)).collect()
+    rows = zip((row[key] for row in commonest), numbers)
+    return F.broadcast(small_table(counts.sparkSession, rows, f"{key} STRING, symbol_of_{key} INT"))
 
-def _spelling(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each word's shape, the byte pairs from the space before each word to the one after it, and their offsets."""
-    text, offsets = spaced_bytes(words)
-    text = text.astype(np.int32)
-    return text[offsets[:-1] + 1] * 256 + text[offsets[1:] - 1], text[:-1] * 256 + text[1:], offsets
 
+def _with_symbols(words: DataFrame, own: DataFrame, shapes: DataFrame) -> DataFrame:
+    """The rarer shapes share the last symbol."""
+    joined = words.selectExpr("*", _SHAPE).join(own, "word", "left").join(shapes, "shape", "left")
+    return joined.selectExpr(*words.columns, f"coalesce(symbol_of_word, symbol_of_shape, {SYMBOLS - 1}) AS symbol")
 
-def _spelling_counts(batches: Iterator[pa.RecordBatch], own_words: Broadcast) -> np.ndarray:
-    """The running words without a symbol of their own by shape, then those that occur once by shape and byte pair."""
-    all_by_shape, by_shape, by_pair = counts = np.zeros((3, _BYTE_PAIRS))
-    for batch in batches:
-        others = batch.filter(pc.invert(pc.is_in(batch["word"], own_words.value)))
-        shapes, pairs, offsets = _spelling(others["word"])
-        is_single = others["count"].to_numpy() == 1
-        all_by_shape += np.bincount(shapes, others["count"], _BYTE_PAIRS)
-        by_shape += np.bincount(shapes, is_single, _BYTE_PAIRS)
-        by_pair += np.bincount(pairs, np.repeat(is_single, np.diff(offsets)), _BYTE_PAIRS)
-    return counts.ravel()
 
+def _least_count(totals: DataFrame, size: int) -> int:
+    """The least count that at most ``size`` words reach.
 
-def _tail_gains(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        symbols, by_spelling, in_head = shared.value.look_up(batch["word"])
-        by_count = np.log(batch["count"].to_numpy() / shared.value.symbol_counts[symbols])
-        gains = np.rint((by_count - by_spelling) / GAIN_UNIT).astype(np.int64)
-        yield pa.record_batch({"word": batch["word"], "gain": gains}).filter(~in_head)
+    It is read off a histogram, because a plain limit would bring ``size`` words from every partition together.
+    """
+    histogram = aggregate(totals, ["count"], "count(*) AS words").orderBy(F.desc("count")).limit(size + 1).toArrow()
+    return int(histogram["count"].to_numpy()[histogram["words"].to_numpy().cumsum() > size].max(initial=0)) + 1
 
 
 @dataclass(frozen=True, eq=False)
 class Lexicon:
-    """The head's ``words`` and ``counts``, commonest first. The other arrays go by shape, by symbol, and by byte pair.
+    """``head`` and ``tail`` have each word's code. ``counts`` has the running words by symbol and bits of the rank."""
 
-    A word is *unlisted* if it is in neither head nor tail, that is, if the corpus doesn't repeat it.
-    """
-
-    words: pa.Array
+    head: pa.Table
+    tail: DataFrame
+    own: DataFrame
+    shapes: DataFrame
     counts: np.ndarray
-    shape_symbols: np.ndarray
-    symbol_counts: np.ndarray
-    unlisted_counts: np.ndarray
-    pair_log_probabilities: np.ndarray
 
     @classmethod
-    def fit(cls, texts: DataFrame, symbols: int, size: int) -> tuple[Lexicon, DataFrame]:
-        """Count all words in the column ``text``. Of the repeated ones, return a head of up to ``size``, and the tail.
-
-        The head always has the words that are symbols of their own. The tail has every other repeated ``word``, and the
-        ``gain`` in log-probability from scoring it by its count in place of its spelling.
-        """
+    def fit(cls, texts: DataFrame, head_size: int) -> Lexicon:
+        """Count and rank all words in the column ``text``. Equal counts go by spelling."""
         counted = texts.select("text").mapInArrow(_count_words, "word STRING, count BIGINT")
         totals = materialize_as_table(aggregate(counted, ["word"], "sum(count) AS count"))
-        repeated, own = totals.where("count > 1"), symbols // 2
-        entries = _commonest(repeated.where(f"octet_length(word) <= {_LONGEST_IN_HEAD}"), size, own)
-        words, counts = entries["word"].combine_chunks(), entries["count"].to_numpy()
-        count_spellings = partial(_spelling_counts, own_words=share(texts.sparkSession, words[:own]))
-        shape_counts, by_shape, by_pair = sum_over_tasks(totals, 3 * _BYTE_PAIRS, count_spellings).reshape(3, -1)
-
-        shape_symbols = np.minimum(own + np.argsort(np.argsort(-shape_counts, kind="stable")), symbols - 1)
-        # One more unlisted word of every shape leaves room for words that the corpus doesn't have.
-        spare = np.arange(symbols) >= own
-        symbol_counts = np.bincount(shape_symbols, shape_counts) + spare
-        symbol_counts[: len(counts[:own])] = counts[:own]
-        by_pair = by_pair.reshape(256, 256) + 1 / 256
-        transitions = np.log(by_pair / by_pair.sum(axis=1, keepdims=True)).ravel()
-        unlisted_counts = np.bincount(shape_symbols, by_shape) + spare
-        lexicon = cls(words, counts, shape_symbols, symbol_counts, unlisted_counts, transitions)
-        tail_gains = partial(_tail_gains, shared=share(texts.sparkSession, lexicon))
-        return lexicon, materialize_as_table(repeated.mapInArrow(tail_gains, "word STRING, gain BIGINT"))
-
-    def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each word's symbol, its log-probability given that symbol before any gain, and whether the head has it."""
-        shapes, pairs, offsets = _spelling(words)
-        ranks = pc.index_in(words, self.words).fill_null(-1).to_numpy()
-        in_head = ranks >= 0
-        symbols = np.where(in_head & (ranks < len(self.symbol_counts) // 2), ranks, self.shape_symbols[shapes])
-        log_counts = np.log(np.maximum(self.unlisted_counts[symbols], 1))
-        log_counts += run_sums(self.pair_log_probabilities[pairs], offsets)
-        log_counts[in_head] = np.log(self.counts[ranks[in_head]])
-        return symbols, log_counts - np.log(self.symbol_counts[symbols]), in_head
+        own = _numbered(totals.where(_IS_SHORT), "word", range(OWN_SYMBOLS))
+        others = totals.join(own, "word", "left_anti").selectExpr("count", _SHAPE)
+        by_shape = aggregate(others, ["shape"], "sum(count) AS count")
+        shapes = _numbered(by_shape, "shape", range(OWN_SYMBOLS, SYMBOLS - 1))
+
+        by_rarity = _with_symbols(totals, own, shapes).selectExpr("word", "symbol", "-count AS rarity")
+        ranked = with_ranks(by_rarity, "symbol", "rarity", "word").selectExpr("*", "length(bin(rank + 1)) AS bits")
+        coded = ranked.selectExpr("*", "-rarity AS count", f"(rank + 1) * {SYMBOLS} + symbol AS code")
+        cells = np.array(aggregate(coded, ["symbol", "bits"], "sum(count)").collect(), np.int64).reshape(-1, 3)
+        counts = np.zeros((SYMBOLS, cells[:, 1].max(initial=1) + 1))
+        counts[cells[:, 0], cells[:, 1]] = cells[:, 2]
+        in_head = F.expr(f"{_IS_SHORT} AND count >= {_least_count(totals, head_size)}")
+        head, tail = (coded.where(side).select("word", "code") for side in (in_head, ~in_head))
+        return cls(head.toArrow().combine_chunks(), tail, own, shapes, counts)
+
+    def with_codes(self, words: DataFrame) -> DataFrame:
+        """Add the ``code`` of each ``word``, none of which is in the head."""
+        joined = _with_symbols(words.join(self.tail, "word", "left"), self.own, self.shapes)
+        return joined.selectExpr(*words.columns, "coalesce(code, symbol) AS code")

@@ -4,46 +4,46 @@ Every word is masked in turn and predicted from its neighbours on both sides, an
 conditional log-probabilities (Salazar et al., "Masked Language Model Scoring", 2020).
 
 The network is trained on the whole corpus by iterative parameter mixing (McDonald et al., "Distributed Training
-Strategies for the Structured Perceptron", 2010): in each epoch every task trains a copy on its own documents, and Spark
-averages the copies.
+Strategies for the Structured Perceptron", 2010): the documents are dealt into shards by their contents, a copy of the
+network is trained on each, and Spark averages the copies. So neither the order of rows nor their files matter.
 """
 
 from __future__ import annotations
 
-import math
-import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dugout.llm.lexicon import GAIN_UNIT, Lexicon
-from dugout.llm.ragged import offsets_of, ranges, run_sums
-from dugout.llm.texts import Words, annotate, blocks, split_words, valid_text
+from dugout.llm.lexicon import Lexicon
+from dugout.llm.ragged import offsets_of, run_sums
+from dugout.llm.texts import annotate, blocks, split_words, valid_text
 from dugout.llm.training import share, sum_over_tasks
-from dugout.llm.window_network import EDGE, PARAMETERS, REACH, SYMBOLS, WindowNetwork
-from dugout.operators.relational import aggregate
+from dugout.llm.window_network import EDGE, REACH, SYMBOLS, WindowNetwork
+from dugout.operators.relational import aggregate, stack
+from dugout.session import compute_partitions
 from dugout.sources.scratch import materialize_as_table
 
-_SYMBOL = np.dtype("<u2")
-_EDGES = np.full(REACH, EDGE, _SYMBOL).tobytes()
+_ENTRY = np.dtype("<i4")
 
 
 @dataclass(frozen=True)
 class Training:
-    """The words are dealt into as many parts as there are ``epochs``, and each epoch masks another, so all are learnt.
+    """The documents are dealt into ``parts``, after each of which the copies are averaged. Every word is a target once.
 
-    If a part has fewer than ``min_masks`` words, an epoch masks several.
-    ``lexicon_size`` bounds the word counts that are broadcast. The others are joined, so no word loses its count.
+    A copy learns from about ``shard_words`` words. ``lexicon_size`` bounds the codes that are broadcast; the others are
+    joined, so it changes no result.
     """
 
-    epochs: int = 4
-    min_masks: int = 250_000
+    parts: int = 4
+    shard_words: int = 1_000_000
     learning_rate: float = 0.01
     lexicon_size: int = 200_000
     seed: int = 0
@@ -53,84 +53,99 @@ def _texts(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     return docs.select(F.col(doc_id).alias("doc_id"), valid_text(text).alias("text"))
 
 
-def _uses(words: Words, is_wanted: np.ndarray) -> pa.ListArray:
-    """Per text, each wanted one of the distinct words that it has, and how often."""
-    places = np.flatnonzero(is_wanted[words.index])
-    owners, width = np.searchsorted(words.offsets, places, "right") - 1, max(len(words.distinct), 1)
-    pairs, uses = np.unique(owners * width + words.index[places], return_counts=True)
-    entries = pa.StructArray.from_arrays([words.distinct.take(pairs % width), pa.array(uses)], ["word", "uses"])
-    return pa.ListArray.from_arrays(np.searchsorted(pairs, np.arange(len(words.offsets)) * width), entries)
+def _encoded(texts: DataFrame, lexicon: Lexicon, parts: int = 1) -> DataFrame:
+    """Store a row with each text's ``entries`` in the head, and one with the codes of its words ``beyond_head``.
 
-
-def _encoded(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Store each text's ``symbols``, the log-probability of its words given those, and its words ``beyond_head``."""
-    shared = share(texts.sparkSession, lexicon)
+    Entries are kept byte plane by byte plane, so that the high ones compress away. ``lot`` is a hash of id and text.
+    """
+    head = share(texts.sparkSession, lexicon.head["word"])
 
     def encode(block: pa.Array) -> tuple:
         words = split_words(block)
-        symbols, log_probabilities, in_head = shared.value.look_up(words.distinct)
-        runs = np.split(symbols.astype(_SYMBOL)[words.index], words.offsets[1:-1])
-        packed = [run.tobytes() for run in runs]
-        return np.diff(words.offsets), packed, words.sums(log_probabilities), _uses(words, ~in_head)
+        entries = pc.index_in(words.distinct, head.value).fill_null(-1).to_numpy().astype(_ENTRY)[words.index]
+        planes = np.split(entries.view(np.uint8).reshape(-1, _ENTRY.itemsize), words.offsets[1:-1])
+        (others,) = np.nonzero(entries < 0)
+        spelt = words.distinct.take(words.index[others])
+        return [run.T.tobytes() for run in planes], pa.ListArray.from_arrays(others.searchsorted(words.offsets), spelt)
+
+    encoded = annotate(texts, F.col("text"), "entries BINARY, others ARRAY<STRING>", encode)
+    dealt = encoded.selectExpr("* EXCEPT (text)", "xxhash64(doc_id, text) AS lot", f"int(pmod(lot, {parts})) AS part")
+    rows = materialize_as_table(dealt.selectExpr("*", "monotonically_increasing_id() AS row_no"), "part")
+    looked_up = aggregate(
+        lexicon.with_codes(rows.selectExpr("row_no", "posexplode(others) AS (place, word)")),
+        ["row_no"],
+        "sort_array(collect_list(struct(place, code))).code AS beyond_head",
+        f"sum(IF(code < {SYMBOLS}, octet_length(word) + 1, 0)) AS spelt_bytes",
+    )
+    patches = materialize_as_table(looked_up.join(rows.select("row_no", "lot", "part"), "row_no"), "part")
+    return stack([rows.drop("others"), patches])
+
 
-    schema = "n_tokens BIGINT, symbols BINARY, given_symbols DOUBLE, beyond_head ARRAY<STRUCT<word STRING, uses INT>>"
-    encoded = annotate(texts, F.col("text"), schema, encode).drop("text")
-    return materialize_as_table(encoded.selectExpr("*", "monotonically_increasing_id() AS row_no"))
+def _in_shards(encoded: DataFrame, shards: int) -> DataFrame:
+    """One row per text, a shard's together and in an order that follows from their contents."""
+    dealt = encoded.selectExpr("*", f"int(pmod(xxhash64(lot), {shards})) AS shard")
+    spread = dealt.repartitionById(min(shards, compute_partitions(encoded.sparkSession)), "shard")
+    either = (f"first({name}, true) AS {name}" for name in ("doc_id", "entries", "beyond_head", "spelt_bytes"))
+    return aggregate(spread, ["shard", "lot", "row_no"], *either).sortWithinPartitions("shard", "lot")
 
 
-def _one_run(encoded: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The symbols of several texts with edges around each, and the offsets of the texts with their leading edges."""
-    texts = encoded.to_pylist()
-    symbols = np.frombuffer(_EDGES.join([b"", *texts, b""]), _SYMBOL)
-    return symbols, offsets_of([REACH + len(text) // _SYMBOL.itemsize for text in texts])
+def _one_run(texts: Iterable[tuple[bytes, pa.ListScalar]], head_codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The codes of several texts with edges around each, and the offsets of the texts with their closing edges."""
+    runs = [edges := np.full(REACH, EDGE)]
+    for planes, beyond_head in texts:
+        entries = np.frombuffer(planes, np.uint8).reshape(_ENTRY.itemsize, -1).T.copy().view(_ENTRY).ravel()
+        runs += [head_codes[entries], edges]
+        if beyond_head.is_valid:
+            runs[-2][entries < 0] = beyond_head.values.to_numpy()
+    return np.concatenate(runs), offsets_of(list(map(len, runs)))[1::2]
 
 
-def _train_copy(
-    batches: Iterator[pa.RecordBatch], start: Broadcast, training: Training, epoch: int, masked_parts: int
-) -> np.ndarray:
-    """The parameters after training on one task's documents, times the number of masked words, and then that number."""
+def _train_copies(batches: Iterator[pa.RecordBatch], shared: Broadcast, training: Training, part: int) -> np.ndarray:
+    """Summed over a task's shards, the trained parameters times the number of words, and then that number."""
+    rank_bits, start, head_codes = shared.value
+    total = np.zeros(len(start) + 1)
+    rows = (row for b in batches for row in zip(b["shard"].to_pylist(), b["entries"].to_pylist(), b["beyond_head"]))
+    for shard, own in groupby(rows, lambda row: row[0]):
+        codes, _ = _one_run((row[1:] for row in own), head_codes)
+        network = WindowNetwork(rank_bits, start.copy())
+        random = np.random.default_rng([training.seed, part, shard])
+        words = network.train(codes, training.learning_rate * (1 - part / training.parts), random)
+        total += np.append(network.parameters.astype(np.float64), 1) * words
+    return total
 
-    def lessons() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for encoded in (batch["symbols"][block] for batch in batches for block in blocks(batch["symbols"])):
-            symbols, offsets = _one_run(encoded)
-            random = np.random.default_rng([training.seed, epoch, zlib.crc32(symbols)])
-            # A word's part follows from its text alone, so it is the same in every epoch however rows are batched.
-            parts = ranges(np.fromiter(map(zlib.crc32, encoded.to_pylist()), np.int64), np.diff(offsets))
-            is_masked = (symbols[:-REACH] != EDGE) & ((parts - epoch) % training.epochs < masked_parts)
-            yield symbols, random.permutation(np.flatnonzero(is_masked))
 
-    network = WindowNetwork(start.value.copy())
-    seen = network.train(lessons(), training.learning_rate * (1 - epoch / training.epochs))
-    return np.append(network.parameters.astype(np.float64), 1) * seen
+def _share_with_codes(network: WindowNetwork, lexicon: Lexicon) -> Broadcast:
+    """The head's codes end in a stand-in, which the entry -1 finds."""
+    head_codes = np.append(lexicon.head["code"].to_numpy(), EDGE)
+    return share(lexicon.tail.sparkSession, (network.rank_bits, network.parameters, head_codes))
 
 
 def _train(encoded: DataFrame, lexicon: Lexicon, training: Training) -> WindowNetwork:
-    parameters = WindowNetwork.untrained(lexicon.symbol_counts, training.seed).parameters
-    for epoch in range(training.epochs):
-        train_copy = partial(
-            _train_copy,
-            start=share(encoded.sparkSession, parameters),
-            training=training,
-            epoch=epoch,
-            masked_parts=max(1, math.ceil(training.epochs * training.min_masks / lexicon.symbol_counts.sum())),
-        )
-        total = sum_over_tasks(encoded.select("symbols"), PARAMETERS + 1, train_copy)
+    network = WindowNetwork.untrained(lexicon.counts, training.seed)
+    shards = 1 + int(lexicon.counts.sum()) // (training.parts * training.shard_words)
+    for part in range(training.parts):
+        rows = _in_shards(encoded.where(f"part = {part}"), shards).select("shard", "entries", "beyond_head")
+        train = partial(_train_copies, shared=_share_with_codes(network, lexicon), training=training, part=part)
+        total = sum_over_tasks(rows, len(network.parameters) + 1, train)
         if total[-1]:
-            parameters = (total[:-1] / total[-1]).astype(np.float32)
-    return WindowNetwork(parameters)
+            network = WindowNetwork(network.rank_bits, (total[:-1] / total[-1]).astype(np.float32))
+    return network
 
 
-def _scores(encoded: DataFrame, tail: DataFrame, network: WindowNetwork) -> DataFrame:
-    shared = share(encoded.sparkSession, network)
+def _scored(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
+    rank_bits, parameters, head_codes = shared.value
+    network = WindowNetwork(rank_bits, parameters)
+    for rows in (batch[block] for batch in batches for block in blocks(batch["entries"])):
+        codes, offsets = _one_run(zip(rows["entries"].to_pylist(), rows["beyond_head"]), head_codes)
+        counted = rows.select(["doc_id", "spelt_bytes"]).append_column("n_tokens", pa.array(np.diff(offsets) - REACH))
+        yield counted.append_column("of_codes", pa.array(run_sums(network.log_probabilities(codes), offsets)))
 
-    def score(block: pa.Array) -> list[np.ndarray]:
-        symbols, offsets = _one_run(block)
-        return [run_sums(shared.value.log_probabilities(symbols), offsets)]
 
-    tail_uses = encoded.selectExpr("row_no", "inline(beyond_head)").join(tail, "word")
-    gains = aggregate(tail_uses, ["row_no"], f"sum(uses * gain) * {GAIN_UNIT!r}D AS gain")
-    scored = annotate(encoded, F.col("symbols"), "of_symbols DOUBLE", score).join(gains, "row_no", "left")
-    log_prob = "of_symbols + given_symbols + zeroifnull(gain) AS log_prob"
+def _scores(encoded: DataFrame, lexicon: Lexicon, network: WindowNetwork) -> DataFrame:
+    schema = f"doc_id {dict(encoded.dtypes)['doc_id']}, spelt_bytes BIGINT, n_tokens BIGINT, of_codes DOUBLE"
+    rows = _in_shards(encoded, compute_partitions(encoded.sparkSession))
+    scored = rows.mapInArrow(partial(_scored, shared=_share_with_codes(network, lexicon)), schema)
+    log_prob = "of_codes - zeroifnull(spelt_bytes) * ln(256) AS log_prob"
     return scored.selectExpr("doc_id", "n_tokens", log_prob).selectExpr(
         "*", "exp(-try_divide(log_prob, n_tokens)) AS pseudo_perplexity"
     )
@@ -141,7 +156,6 @@ class MaskedLanguageModel:
     """A trained model. ``corpus_scores`` is what ``score`` gives for the training corpus, without encoding it again."""
 
     lexicon: Lexicon
-    tail: DataFrame
     network: WindowNetwork
     corpus_scores: DataFrame
 
@@ -151,16 +165,17 @@ class MaskedLanguageModel:
     ) -> MaskedLanguageModel:
         """Train on all rows, repeated ones as often as they occur. An empty table gives a model that knows nothing."""
         texts = _texts(docs, doc_id, text)
-        lexicon, tail = Lexicon.fit(texts, SYMBOLS, training.lexicon_size)
-        encoded = _encoded(texts, lexicon)
+        lexicon = Lexicon.fit(texts, training.lexicon_size)
+        encoded = _encoded(texts, lexicon, training.parts)
         network = _train(encoded, lexicon, training)
-        return cls(lexicon, tail, network, _scores(encoded, tail, network))
+        return cls(lexicon, network, _scores(encoded, lexicon, network))
 
     def score(self, docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
         """Per row: doc_id, n_tokens, log_prob (natural, summed over all words) and pseudo_perplexity (per word).
 
-        Words are split at ASCII white space and texts of any length are scored in full. A null or empty text has
-        log_prob 0 and a null perplexity; one made of enormous words may have an infinite one. Rows are independent, so
-        ids may be null and equal texts tie. Other columns are ignored, and an empty table gives no rows.
+        Words are split at ASCII white space and texts of any length are scored in full. A word that the training corpus
+        lacks is predicted as such, and then pays for its spelling byte by byte. A null or empty text has log_prob 0 and
+        a null perplexity; one made of enormous unknown words may have an infinite one. Rows are independent, so ids may
+        be null and equal texts tie. Other columns are ignored, and an empty table gives no rows.
         """
-        return _scores(_encoded(_texts(docs, doc_id, text), self.lexicon), self.tail, self.network)
+        return _scores(_encoded(_texts(docs, doc_id, text), self.lexicon), self.lexicon, self.network)

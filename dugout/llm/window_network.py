@@ -1,131 +1,168 @@
-"""A small network that predicts a masked symbol from the symbols on both sides of it.
+"""A small network that predicts a masked word's whole code from the symbols on both sides of it.
 
-The neighbours' embeddings feed one hidden layer and a softmax in two levels: first the symbol's group, then the symbol
-within that group (Goodman, "Classes for Fast Maximum Entropy Training", 2001).
+A code is ``rank * SYMBOLS + symbol``. The neighbours' embeddings feed one hidden layer, from which a hierarchical
+softmax predicts the symbol's group, the symbol within it (Goodman, "Classes for Fast Maximum Entropy Training", 2001),
+and the rank's length in bits. Each further bit of the rank has a sigmoid (Oda et al., "Neural Machine Translation via
+Binary Code Prediction", 2017). So the outputs grow only with the logarithm of the vocabulary, and none is left out.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 
 GROUPS = MEMBERS = 32
 SYMBOLS = GROUPS * MEMBERS
 
-# How many neighbours on each side the network sees, and what it sees beyond either end of a text.
+# The first symbols stand for one word each, so they have no rank to predict.
+OWN_SYMBOLS = SYMBOLS // 2
+
+# How many neighbours on each side the network sees, and the code that it sees beyond either end of a text.
 REACH = 2
-EDGE = SYMBOLS
+EDGE = -1
 
 _NEIGHBOURS = np.array([step for step in range(-REACH, REACH + 1) if step])
-_EMBEDDING, _HIDDEN = 16, 32
-_SHAPES = {
-    "embeddings": (SYMBOLS + 1, _EMBEDDING),
-    "hidden": (_HIDDEN, len(_NEIGHBOURS) * _EMBEDDING),
-    "hidden_bias": (_HIDDEN, 1),
-    "group": (GROUPS, _HIDDEN),
-    "group_bias": (GROUPS, 1),
-    "member": (GROUPS, MEMBERS, _HIDDEN),
-    "member_bias": (GROUPS, MEMBERS, 1),
-}
-PARAMETERS = sum(map(math.prod, _SHAPES.values()))
-
-_TRAINING_BATCH, _SCORING_BATCH = 512, 4096
-
-
-def _layers(vector: np.ndarray) -> dict[str, np.ndarray]:
-    parts = np.split(vector, np.cumsum([math.prod(shape) for shape in _SHAPES.values()]))
-    return {name: part.reshape(shape) for (name, shape), part in zip(_SHAPES.items(), parts)}
+_EMBEDDING, _HIDDEN, _OWN_GROUPS = 16, 32, OWN_SYMBOLS // MEMBERS
+
+# Early steps learn most, so training batches start small and grow by a few words with every step.
+_FIRST_BATCH, _BATCH_GROWTH, _LARGEST_BATCH = 32, 8, 4096
+
+
+def _shapes(rank_bits: int) -> dict[str, tuple[int, ...]]:
+    return {
+        "embeddings": (SYMBOLS + 1, _EMBEDDING),
+        "hidden": (_HIDDEN, len(_NEIGHBOURS) * _EMBEDDING),
+        "hidden_bias": (_HIDDEN, 1),
+        "group": (GROUPS, _HIDDEN),
+        "group_bias": (GROUPS, 1),
+        "member": (GROUPS, MEMBERS, _HIDDEN),
+        "member_bias": (GROUPS, MEMBERS, 1),
+        # A row for each length from 0, and then for each bit after the leading one.
+        "rank": (GROUPS - _OWN_GROUPS, 2 * rank_bits, _HIDDEN),
+        "length_bias": (rank_bits + 1, SYMBOLS - OWN_SYMBOLS),
+    }
+
+
+def _surprise(logits: np.ndarray, true_rows: np.ndarray) -> np.ndarray:
+    """The negative log-softmax of each column at its true row. ``logits`` is overwritten with the gradient of that."""
+    true = true_rows, np.arange(len(true_rows))
+    logits -= logits.max(axis=0)
+    chosen, totals = logits[true], np.exp(logits, out=logits).sum(axis=0)
+    logits /= totals
+    logits[true] -= 1
+    return np.log(totals) - chosen
 
 
-def _log_softmax(logits: np.ndarray) -> np.ndarray:
-    logits -= logits.max(axis=0)
-    logits -= np.log(np.exp(logits).sum(axis=0))
-    return logits
+def _bit_surprise(logits: np.ndarray, ranks: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Like ``_surprise``, for the bits that follow each rank's leading one, which are the rows from the top."""
+    aligned = (ranks.astype(np.uint64) << (65 - lengths).astype(np.uint64)).astype(">u8")
+    bits = np.unpackbits(aligned.view(np.uint8).reshape(-1, 8), axis=1, count=len(logits)).T.copy()
+    is_used, odds = np.arange(len(logits))[:, None] < lengths - 1, np.exp(np.minimum(logits, 80))
+    surprise = ((np.log(1 + odds) - bits * logits) * is_used).sum(axis=0)
+    logits[:] = (odds / (1 + odds) - bits) * is_used
+    return surprise
 
 
 class _Pass:
-    """The activations for some ``places`` in a run of ``symbols``, a column each, in order of their groups."""
+    """The ``surprise`` at some ``places`` in a run of ``codes``, and its gradients at the outputs, by symbol."""
 
-    def __init__(self, layers: dict[str, np.ndarray], symbols: np.ndarray, places: np.ndarray):
+    def __init__(self, layers: dict[str, np.ndarray], codes: np.ndarray, symbols: np.ndarray, places: np.ndarray):
         self.places = places[np.argsort(symbols[places], kind="stable")]
         groups, members = np.divmod(symbols[self.places], MEMBERS)
-        self.true_group, self.true_member = ((rows, np.arange(len(places))) for rows in (groups, members))
         self.columns = [slice(*ends) for ends in pairwise(np.searchsorted(groups, np.arange(GROUPS + 1)).tolist())]
         self.contexts = symbols[self.places[:, None] + _NEIGHBOURS]
         self.inputs = layers["embeddings"].take(self.contexts, axis=0).reshape(len(places), -1)
         self.hidden = np.maximum(layers["hidden"] @ self.inputs.T + layers["hidden_bias"], 0)
-        self.group = _log_softmax(layers["group"] @ self.hidden + layers["group_bias"])
+        self.group = layers["group"] @ self.hidden + layers["group_bias"]
         by_group = zip(layers["member"], layers["member_bias"], self.columns)
-        self.member = _log_softmax(np.hstack([weights @ self.hidden[:, own] + bias for weights, bias, own in by_group]))
+        self.member = np.hstack([weights @ self.hidden[:, own] + bias for weights, bias, own in by_group])
+        self.surprise = _surprise(self.group, groups) + _surprise(self.member, members)
+
+        self.first_ranked = self.columns[_OWN_GROUPS].start
+        ranked, lengths_end = self.places[self.first_ranked :], len(layers["length_bias"])
+        self.shapes, ranks = symbols[ranked] - OWN_SYMBOLS, codes[ranked] // SYMBOLS
+        by_group, lengths = zip(layers["rank"], self.columns[_OWN_GROUPS:]), np.frexp(ranks)[1]
+        self.rank = np.hstack([weights @ self.hidden[:, own] for weights, own in by_group])
+        self.rank[:lengths_end] += layers["length_bias"].take(self.shapes, axis=1)
+        self.surprise[self.first_ranked :] += _surprise(self.rank[:lengths_end], lengths)
+        self.surprise[self.first_ranked :] += _bit_surprise(self.rank[lengths_end:], ranks, lengths)
+
+
+def _symbols(codes: np.ndarray) -> np.ndarray:
+    return np.where(codes == EDGE, SYMBOLS, codes % SYMBOLS).astype(np.uint16)
 
 
 class WindowNetwork:
-    """All weights are views of the one vector ``parameters``, so that networks are averaged by averaging vectors.
+    """All ``layers`` are views of the one vector ``parameters``, so that networks are averaged by averaging vectors.
 
-    Symbols come as one run, in which texts are set apart and surrounded by ``REACH`` edge symbols.
+    Codes come as one run, in which texts are set apart and surrounded by ``REACH`` edges.
     """
 
-    def __init__(self, parameters: np.ndarray):
-        self.parameters = parameters
+    def __init__(self, rank_bits: int, parameters: np.ndarray | None = None):
+        shapes = _shapes(rank_bits)
+        ends = np.cumsum([math.prod(shape) for shape in shapes.values()])
+        self.rank_bits = rank_bits
+        self.parameters = np.zeros(ends[-1], np.float32) if parameters is None else parameters
+        parts = np.split(self.parameters, ends)
+        self.layers = {name: part.reshape(shape) for (name, shape), part in zip(shapes.items(), parts)}
 
     @classmethod
-    def untrained(cls, symbol_counts: np.ndarray, seed: int) -> WindowNetwork:
-        """A network that still ignores the context, and predicts every symbol with its frequency."""
-        network, random = cls(np.zeros(PARAMETERS, np.float32)), np.random.default_rng(seed)
-        layers, counts = _layers(network.parameters), symbol_counts.reshape(GROUPS, MEMBERS, 1) + 0.01
-        layers["embeddings"][:] = random.normal(0, 0.3, _SHAPES["embeddings"])
-        layers["hidden"][:] = random.normal(0, math.sqrt(2 / _SHAPES["hidden"][1]), _SHAPES["hidden"])
-        layers["group_bias"][:] = np.log(counts.sum(axis=1) / counts.sum())
-        layers["member_bias"][:] = np.log(counts / counts.sum(axis=1, keepdims=True))
+    def untrained(cls, counts: np.ndarray, seed: int) -> WindowNetwork:
+        """A network that still ignores the context, and predicts the ``counts`` by symbol and length of rank."""
+        network, random, counts = cls(counts.shape[1] - 1), np.random.default_rng(seed), counts + 0.01
+        layers, by_symbol = network.layers, counts.sum(axis=1).reshape(GROUPS, MEMBERS, 1)
+        layers["embeddings"][:] = random.normal(0, 0.3, layers["embeddings"].shape)
+        layers["hidden"][:] = random.normal(0, math.sqrt(2 / layers["hidden"].shape[1]), layers["hidden"].shape)
+        layers["group_bias"][:] = np.log(by_symbol.sum(axis=1) / by_symbol.sum())
+        layers["member_bias"][:] = np.log(by_symbol / by_symbol.sum(axis=1, keepdims=True))
+        layers["length_bias"][:] = np.log(counts.T / counts.sum(axis=1))[:, OWN_SYMBOLS:]
         return network
 
-    def log_probabilities(self, symbols: np.ndarray) -> np.ndarray:
-        """The log-probability of every symbol given its neighbours, and 0 at the edges."""
-        layers, places = _layers(self.parameters), np.flatnonzero(symbols != EDGE)
-        scores = np.zeros(len(symbols), self.parameters.dtype)
-        for start in range(0, len(places), _SCORING_BATCH):
-            done = _Pass(layers, symbols, places[start : start + _SCORING_BATCH])
-            scores[done.places] = done.group[done.true_group] + done.member[done.true_member]
+    def log_probabilities(self, codes: np.ndarray) -> np.ndarray:
+        """The log-probability of every code given its neighbours, and 0 at the edges."""
+        symbols, places = _symbols(codes), np.flatnonzero(codes != EDGE)
+        scores = np.zeros(len(codes), self.parameters.dtype)
+        for start in range(0, len(places), _LARGEST_BATCH):
+            done = _Pass(self.layers, codes, symbols, places[start : start + _LARGEST_BATCH])
+            scores[done.places] = -done.surprise
         return scores
 
-    def gradient(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
+    def gradient(self, codes: np.ndarray, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
         """The gradient of the summed negative log-probability at ``places``."""
-        gradient = np.zeros_like(self.parameters)
-        layers, slopes = _layers(self.parameters), _layers(gradient)
-        done = _Pass(layers, symbols, places)
-        group_error, member_error = np.exp(done.group), np.exp(done.member)
-        group_error[done.true_group] -= 1
-        member_error[done.true_member] -= 1
-
-        slopes["group"][:], slopes["group_bias"][:, 0] = group_error @ done.hidden.T, group_error.sum(axis=1)
-        hidden_error = layers["group"].T @ group_error
+        gradient = WindowNetwork(self.rank_bits, np.zeros_like(self.parameters))
+        layers, slopes, done = self.layers, gradient.layers, _Pass(self.layers, codes, symbols, places)
+
+        slopes["group"][:], slopes["group_bias"][:, 0] = done.group @ done.hidden.T, done.group.sum(axis=1)
+        hidden_error = layers["group"].T @ done.group
         for group, own in enumerate(done.columns):
-            slopes["member"][group] = member_error[:, own] @ done.hidden[:, own].T
-            slopes["member_bias"][group, :, 0] = member_error[:, own].sum(axis=1)
-            hidden_error[:, own] += layers["member"][group].T @ member_error[:, own]
+            slopes["member"][group] = done.member[:, own] @ done.hidden[:, own].T
+            slopes["member_bias"][group, :, 0] = done.member[:, own].sum(axis=1)
+            hidden_error[:, own] += layers["member"][group].T @ done.member[:, own]
+        for group, own in enumerate(done.columns[_OWN_GROUPS:]):
+            rank_error = done.rank[:, own.start - done.first_ranked : own.stop - done.first_ranked]
+            slopes["rank"][group] = rank_error @ done.hidden[:, own].T
+            hidden_error[:, own] += layers["rank"][group].T @ rank_error
+        shapes, starts = np.unique(done.shapes, return_index=True)
+        slopes["length_bias"][:, shapes] = np.add.reduceat(done.rank[: self.rank_bits + 1], starts, axis=1)
+
         hidden_error *= done.hidden > 0
         slopes["hidden"][:], slopes["hidden_bias"][:, 0] = hidden_error @ done.inputs, hidden_error.sum(axis=1)
         cells = done.contexts[..., None].astype(np.int64) * _EMBEDDING + np.arange(_EMBEDDING)
         np.add.at(slopes["embeddings"].ravel(), cells.ravel(), (hidden_error.T @ layers["hidden"]).ravel())
-        return gradient
-
-    def train(self, lessons: Iterable[tuple[np.ndarray, np.ndarray]], learning_rate: float) -> int:
-        """Take Adam steps over runs of symbols with their masked places, and return how many places there were."""
-        momentum, energy, seen = np.zeros_like(self.parameters), np.zeros_like(self.parameters), 0
-        for step, (symbols, places) in enumerate(_minibatches(lessons), 1):
-            gradient = self.gradient(symbols, places)
+        return gradient.parameters
+
+    def train(self, codes: np.ndarray, learning_rate: float, random: np.random.Generator) -> int:
+        """Take Adam steps in which every word of the run is masked once, and return how many words there were."""
+        symbols, waiting = _symbols(codes), random.permutation(np.flatnonzero(codes != EDGE))
+        momentum, energy, words = np.zeros_like(self.parameters), np.zeros_like(self.parameters), len(waiting)
+        for step in count(1):
+            if not len(waiting):
+                return words
+            places, waiting = np.split(waiting, [min(_FIRST_BATCH + _BATCH_GROWTH * step, _LARGEST_BATCH)])
+            gradient = self.gradient(codes, symbols, places)
             momentum += 0.1 * (gradient - momentum)
             energy += 0.01 * (gradient**2 - energy)
             rate = learning_rate * math.sqrt(1 - 0.99**step) / (1 - 0.9**step)
             self.parameters -= rate * momentum / (np.sqrt(energy) + 0.01)
-            seen += len(places)
-        return seen
-
-
-def _minibatches(lessons: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for symbols, places in lessons:
-        for start in range(0, len(places), _TRAINING_BATCH):
-            yield symbols, places[start : start + _TRAINING_BATCH]

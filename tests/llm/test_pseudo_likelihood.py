@@ -5,13 +5,11 @@ from collections import Counter
 from random import Random
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
-from dugout.llm import pseudo_likelihood
-from dugout.llm.lexicon import GAIN_UNIT
+from dugout.llm import pseudo_likelihood, queries
 from dugout.llm.pseudo_likelihood import MaskedLanguageModel, Training
-from dugout.llm.window_network import EDGE, PARAMETERS, SYMBOLS, WindowNetwork
+from dugout.llm.window_network import EDGE, OWN_SYMBOLS, SYMBOLS, WindowNetwork
 from tests.llm.corpus import ODD_ROWS, SYLLABLES, documents, in_order, prose
 from tests.support import values
 
@@ -20,7 +18,7 @@ ROWS = [(seed, prose(seed, 300, lang)) for seed, lang in enumerate(list(SYLLABLE
 
 @pytest.fixture(scope="module")
 def network():
-    return WindowNetwork(np.random.default_rng(0).normal(0, 0.3, PARAMETERS))
+    return WindowNetwork(3, np.random.default_rng(0).normal(0, 0.3, len(WindowNetwork(3).parameters)))
 
 
 @pytest.fixture(scope="module")
@@ -28,18 +26,55 @@ def model(spark):
     return MaskedLanguageModel.fit(documents(spark, ROWS), Training(lexicon_size=700))
 
 
-def look_up(model, words):
-    """Each word's symbol, and its log-probability given that symbol from head and tail together."""
-    gains = dict(model.tail.collect())
-    symbols, given_symbols, _ = model.lexicon.look_up(pa.array(words))
-    return symbols, given_symbols + [gains.get(word, 0) * GAIN_UNIT for word in words]
+def words_of(text):
+    return [word.decode() for word in text.encode().split()]
 
 
-def test_predictions_sum_to_one_and_use_both_sides_but_not_the_masked_symbol(network):
+def plain_lexicon(texts):
+    """A function from any word to its symbol and rank."""
+
+    def commonest(counts):
+        return sorted(counts, key=lambda key: (-counts[key], key))
+
+    counts = Counter(word for text in texts for word in words_of(text))
+    own = dict(zip((word for word in commonest(counts) if len(word.encode()) <= 64), range(512)))
+    by_shape = Counter(word[0] + word[-1] for word in counts.elements() if word not in own)
+    shapes, taken, ranks = dict(zip(commonest(by_shape), range(512, 1023))), Counter(), {}
+
+    def symbol_of(word):
+        return own.get(word, shapes.get(word[0] + word[-1], 1023))
+
+    for word in commonest(counts):
+        ranks[word] = taken[symbol_of(word)] = taken[symbol_of(word)] + 1
+    return lambda word: (symbol_of(word), ranks.get(word, 0))
+
+
+def plain_log_prob(layers, coded):
+    """One word at a time, in double precision."""
+
+    def log_softmax(logits):
+        return logits - np.logaddexp.reduce(logits)
+
+    seen, total = [1024, 1024, *(symbol for symbol, _ in coded), 1024, 1024], 0.0
+    for at, (symbol, rank) in enumerate(coded):
+        inputs = layers["embeddings"][[*seen[at : at + 2], *seen[at + 3 : at + 5]]].astype(float).ravel()
+        hidden = np.maximum(layers["hidden"] @ inputs + layers["hidden_bias"][:, 0], 0)
+        group, member = divmod(symbol, 32)
+        total += log_softmax(layers["group"] @ hidden + layers["group_bias"][:, 0])[group]
+        total += log_softmax(layers["member"][group] @ hidden + layers["member_bias"][group, :, 0])[member]
+        if symbol >= 512:
+            of_length, of_bits = np.split(layers["rank"][group - 16] @ hidden, [len(layers["length_bias"])])
+            total += log_softmax(of_length + layers["length_bias"][:, symbol - 512])[rank.bit_length()]
+            total += sum(log_softmax(np.array([0, logit]))[int(bit)] for bit, logit in zip(f"{rank:b}"[1:], of_bits))
+    return total
+
+
+def test_predictions_sum_to_one_and_use_both_sides_but_not_the_masked_word(network):
     def middle(*window):
-        return network.log_probabilities(np.array([EDGE, EDGE, *window, EDGE, EDGE], np.uint16))[5]
+        return network.log_probabilities(np.array([EDGE, EDGE, *window, EDGE, EDGE]))[5]
 
-    assert sum(math.exp(middle(1, 2, 3, symbol, 5, 6, 7)) for symbol in range(SYMBOLS)) == pytest.approx(1)
+    codes = [code for code in range(8 * SYMBOLS) if code % SYMBOLS >= OWN_SYMBOLS or code // SYMBOLS == 1]
+    assert sum(math.exp(middle(1, 2, 3, code, 5, 6, 7)) for code in codes) == pytest.approx(1)
     assert middle(1, 2, 3, 4, 5, 6, 7) == pytest.approx(middle(9, 2, 3, 4, 5, 6, 9))
     assert middle(1, 2, 3, 4, 5, 6, 7) != pytest.approx(middle(1, 9, 3, 4, 5, 6, 7))
     assert middle(1, 2, 3, 4, 5, 6, 7) != pytest.approx(middle(1, 2, 3, 4, 5, 9, 7))
@@ -47,30 +82,40 @@ def test_predictions_sum_to_one_and_use_both_sides_but_not_the_masked_symbol(net
 
 def test_the_gradient_agrees_with_finite_differences(network):
     random = np.random.default_rng(1)
-    symbols = np.array([EDGE, EDGE, *random.integers(0, SYMBOLS, 40), 7, 7, 7, EDGE, EDGE], np.uint16)
-    gradient = network.gradient(symbols, np.flatnonzero(symbols != EDGE))
-    for step in random.normal(0, 1e-7, (5, PARAMETERS)):
-        down, up = (WindowNetwork(network.parameters + sign * step).log_probabilities(symbols) for sign in (-1, 1))
+    codes = np.array([EDGE, EDGE, *random.integers(0, 8 * SYMBOLS, 40), 7, 7, 7000, 7000, EDGE, EDGE])
+    gradient = network.gradient(codes, np.where(codes == EDGE, SYMBOLS, codes % SYMBOLS), np.flatnonzero(codes != EDGE))
+    for step in random.normal(0, 1e-7, (5, len(gradient))):
+        down, up = (WindowNetwork(3, network.parameters + sign * step).log_probabilities(codes) for sign in (-1, 1))
         assert (down - up).sum() / 2 == pytest.approx(gradient @ step, rel=1e-4)
 
 
 def test_a_score_is_the_sum_over_words_masked_one_at_a_time(spark, model):
     words = [*prose(500, 25).split(), "Unheard-of", "汉字"]
-    symbols, given_symbols = look_up(model, words)
-    padded = np.array([EDGE, EDGE, *symbols, EDGE, EDGE], np.uint16)
-    windows = (np.pad(padded[at : at + 5], 2, constant_values=EDGE) for at in range(len(words)))
-    total = given_symbols.sum() + sum(model.network.log_probabilities(window)[4] for window in windows)
+    coded = list(map(plain_lexicon(text for _, text in ROWS), words))
+    spelt_bytes = sum(len(word.encode()) + 1 for word, (_, rank) in zip(words, coded) if not rank)
+    total = plain_log_prob(model.network.layers, coded) - spelt_bytes * math.log(256)
     docs = documents(spark, [(0, "before"), (1, " ".join(words)), (2, "after")]).coalesce(1)
     scores = values(model.score(docs), "doc_id", "n_tokens", "log_prob", "pseudo_perplexity")
     assert scores[1] == pytest.approx((1, len(words), total, math.exp(-total / len(words))), rel=1e-4)
 
 
-def test_listed_and_unlisted_words_share_the_probability_of_their_symbol(model):
-    lexicon, counts = model.lexicon, Counter(word for _, text in ROWS for word in text.split())
-    symbols, given_symbols = look_up(model, [word for word, count in counts.items() if count > 1])
-    listed = np.bincount(symbols, np.exp(given_symbols), SYMBOLS)
-    assert listed + lexicon.unlisted_counts / lexicon.symbol_counts == pytest.approx(1)
-    assert lexicon.symbol_counts.sum() == sum(len(text.split()) for _, text in ROWS) + SYMBOLS // 2
+def test_the_query_equals_a_plain_pass_with_a_model_trained_in_another_layout(spark, small_dir):
+    docs = queries.read_table(spark, small_dir, "documents")
+    texts = dict(values(docs, "doc_id", "text"))
+    layers, code_of = MaskedLanguageModel.fit(docs.repartition(16)).network.layers, plain_lexicon(texts.values())
+    expected = {doc_id: plain_log_prob(layers, [*map(code_of, words_of(text))]) for doc_id, text in texts.items()}
+    found = dict(values(queries.pseudo_likelihood_scores(spark, small_dir), "doc_id", "log_prob"))
+    assert found == pytest.approx(expected, rel=1e-5)
+
+
+def test_the_context_tells_words_of_one_shape_apart(spark, model):
+    code_of, by_symbol = plain_lexicon(text for _, text in ROWS), {}
+    for word in sorted({word for _, text in ROWS for word in text.split()}):
+        by_symbol.setdefault(code_of(word)[0], []).append(word)
+    pairs = [words[:2] for words in by_symbol.values() if len(words) > 1]
+    texts = [f"{a} {prose(1, 9)} {b} {prose(2, 9, 'de')}" for pair in pairs for a, b in (pair, pair[::-1])]
+    scores = np.array(values(model.score(documents(spark, enumerate(texts))), "doc_id", "log_prob"))[:, 1]
+    assert len(pairs) > 100 and np.abs(scores[::2] - scores[1::2]).min() > 1e-5
 
 
 def test_scores_do_not_depend_on_how_many_counts_are_broadcast(spark, model):
@@ -82,10 +127,12 @@ def test_scores_do_not_depend_on_how_many_counts_are_broadcast(spark, model):
 
 def test_long_repeated_words_are_scored_by_their_counts(spark):
     often, seldom = "a" + "bc" * 50 + "z", "a" + "de" * 90 + "z"
-    untrained = MaskedLanguageModel.fit(documents(spark, enumerate([often] * 6 + [seldom] * 2)), Training(epochs=0))
+    corpus = documents(spark, enumerate([f"{often} " * 6000, f"{seldom} " * 2000]))
+    untrained = MaskedLanguageModel.fit(corpus, Training(parts=1, learning_rate=0))
     docs = documents(spark, [(None, f"{often} {often}"), (None, f"{seldom} {seldom}")])
     lower, higher = values(untrained.score(docs), "log_prob")
-    assert higher - lower == pytest.approx(2 * math.log(3), rel=1e-5)
+    # Rank 2 shares its length with rank 3, which takes half of that length's probability.
+    assert higher - lower == pytest.approx(2 * math.log(3 * 2), rel=1e-5)
 
 
 def test_every_word_is_a_target_once_however_rows_are_batched(spark, monkeypatch):
@@ -94,14 +141,14 @@ def test_every_word_is_a_target_once_however_rows_are_batched(spark, monkeypatch
     def in_one_task(rows, size, vector_of):
         return vector_of(rows.toArrow().to_batches(next(batch_rows)))
 
-    def note_targets(network, symbols, places):
+    def note_targets(network, codes, symbols, places):
         targets.extend(symbols[places])
         return np.zeros_like(network.parameters)
 
     monkeypatch.setattr(pseudo_likelihood, "sum_over_tasks", in_one_task)
     monkeypatch.setattr(WindowNetwork, "gradient", note_targets)
     texts = [" ".join(f"w{length}_{at}" for at in range(length)) for length in range(30)] * 2
-    MaskedLanguageModel.fit(documents(spark, enumerate(texts)), Training(min_masks=0))
+    MaskedLanguageModel.fit(documents(spark, enumerate(texts)), Training(shard_words=50))
     assert Counter(targets) == dict.fromkeys(range(sum(range(30))), 2)
 
 
@@ -119,7 +166,7 @@ def test_the_corpus_is_scored_as_any_documents_are(spark, model):
 
 
 def test_training_and_scoring_on_odd_rows(spark):
-    scores = MaskedLanguageModel.fit(documents(spark, ODD_ROWS), Training(epochs=1)).corpus_scores.collect()
+    scores = MaskedLanguageModel.fit(documents(spark, ODD_ROWS), Training(parts=1)).corpus_scores.collect()
     expected = in_order((doc_id, len((text or "").encode().split())) for doc_id, text in ODD_ROWS)
     assert in_order(row[:2] for row in scores) == expected
     for _, n_tokens, log_prob, perplexity in scores:
@@ -127,6 +174,6 @@ def test_training_and_scoring_on_odd_rows(spark):
 
 
 def test_an_empty_table(spark):
-    untaught = MaskedLanguageModel.fit(documents(spark, []), Training(epochs=1))
+    untaught = MaskedLanguageModel.fit(documents(spark, []), Training(parts=1))
     assert not untaught.corpus_scores.collect()
     assert -math.inf < untaught.score(documents(spark, [(1, "some words")])).first().log_prob < 0
