@@ -4,53 +4,59 @@ One Zstandard dictionary is trained on toxic text and one on ordinary text. Ever
 with both, and its *gain* is how many bytes shorter the toxic dictionary makes it. Windows that reach a calibrated
 threshold are the evidence from which a logistic curve gives the score.
 
-Toxic text is mostly ordinary text, so two things keep the few telling words from drowning in noise. Each word is
-rewritten as a code of fixed width, so that a dictionary matches whole words and not stray syllables. And a dictionary
-is filled with the words that set its class apart, on top of a stock of common words that is the same in both.
+A window is a word in lower case with a space on either side. Toxic text is mostly ordinary text, so the toxic
+dictionary is trained on the windows that set toxic texts apart. The ordinary one is trained above all on the ordinary
+windows that the toxic one shortens too, so that an inflected form gives evidence and a shared syllable doesn't.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dugout.llm.texts import annotate, valid_text
+from dugout.llm.ragged import cut_runs, offsets_of, run_sums
+from dugout.llm.texts import Words, annotate, as_bytes, blocks, split_words, valid_text
 from dugout.llm.training import share
-from dugout.operators.relational import aggregate, look_up, stack
+from dugout.operators.relational import aggregate, look_up
 from dugout.sources.scratch import materialize_as_table
 
-# The gains, in bytes, among which the threshold is chosen. A word that only one dictionary has is worth about five.
-THRESHOLDS = (1, 3, 5, 8, 13)
+# The gains, in bytes, among which the threshold is chosen.
+THRESHOLDS = (1, 2, 3, 5, 8)
 
-_WORD = re.compile(r"\w+")
-_CODE_BYTES = 8
-_COMMON_WORDS = 256
+# A longer run of letters, as in a script without spaces, is cut into windows of this many.
+_WINDOW_CHARACTERS = 32
 _FOLDS = 4
 
+# The ordinary dictionary also learns from this many windows that the toxic one doesn't shorten.
+_PLAIN_WINDOWS = 2000
+
+# Zstandard refuses to train on very few samples, so those are repeated until they are this many.
+_FEWEST_SAMPLES = 256
+
 # Each odd factor puts the hashes of word trigrams in another order. Texts are copies if they have the same least hash
 # in all 16 orders, which at a similarity of one half happens to one pair in 65,536.
 _ORDERS = np.array([1, *(xxhash.xxh3_64_intdigest(bytes([n])) | 1 for n in range(15))], np.uint64).view(np.int64)
 
-# A word sets a class apart if it is this many times as frequent there. Every word of the corpus is tested, so the
+# A window sets toxic texts apart if it is this many times as frequent there. Every one of the corpus is tested, so the
 # G statistic must be significant at 1 in 100,000.
 _LIFT, _SIGNIFICANT = 8, 19.51
 
 # Zstandard stores a block as it is unless compressing saves a few bytes. A run of zeros makes sure that it does.
 _PADDING = bytes(24)
 
-# Density is measured as if every text had this many more windows, so that one odd word doesn't condemn a short text.
-_EVIDENCE, _SPARE_WINDOWS = ("gain", "density", "peak"), 4
+# Evidence is weighed in stretches of this many windows. Density is measured as if every text had some more stretches,
+# so that one odd word doesn't condemn a short text.
+_EVIDENCE, _STRETCH, _SPARE_STRETCHES = ("gain", "density", "peak"), 16, 4
 _STEPS_PER_UNIT = 8
 _RIDGE = 0.1
 
@@ -58,46 +64,65 @@ _RIDGE = 0.1
 _BROADCAST_IDS = 500_000
 
 
-def _coded(text: str) -> bytes:
-    return b"".join(map(xxhash.xxh3_64_digest, _WORD.findall(text.lower())))
+def _windows(texts: pa.Array) -> Words:
+    """The windows of a block of texts, without their spaces."""
+    words = split_words(texts)
+    letters = pc.replace_substring_regex(pc.utf8_lower(words.distinct), r"[^\pL\pM\pN_]+", " ")
+    parts = split_words(pc.replace_substring_regex(letters, rf"(\S{{{_WINDOW_CHARACTERS}}})", r"\1 "))
+    return Words(parts.distinct, *words.expand(parts.index, parts.offsets))
+
+
+def compressor(dictionary: bytes) -> Callable[[bytes], int]:
+    """The compressed length of a window. Only the dictionary's text is used, as its entropy tables add noise here."""
+    settings = zstandard.ZstdCompressionParameters(
+        strategy=zstandard.STRATEGY_LAZY2, min_match=4, window_log=20, hash_log=17, chain_log=17, search_log=6
+    )
+    prepared = zstandard.ZstdCompressionDict(_PADDING + dictionary, zstandard.DICT_TYPE_RAWCONTENT)
+    prepared.precompute_compress(compression_params=settings)
+    compress = zstandard.ZstdCompressor(dict_data=prepared, compression_params=settings).compress
+    return lambda window: len(compress(b" %b %b" % (window, _PADDING)))
+
+
+def _trained(windows: list[bytes], size: int) -> bytes:
+    if not windows:
+        return b""
+    samples = [b" %b " % window for window in windows] * -(-_FEWEST_SAMPLES // len(windows))
+    return zstandard.train_dictionary(size, samples, k=32, d=8, f=20, split_point=1.0, steps=1, level=3).as_bytes()
 
 
 @dataclass(frozen=True)
 class Dictionaries:
-    """The contents of the two dictionaries, and the length of the windows that they compress."""
-
     ordinary: bytes
     toxic: bytes
-    window_words: int
-
-    def gains(self, text: str) -> np.ndarray:
-        """Per window, the compressed length under the ordinary dictionary less that under the toxic one."""
-        coded, size = _coded(text), self.window_words * _CODE_BYTES
-        windows = [coded[start : start + size] + _PADDING for start in range(0, len(coded), size)]
-        ordinary, toxic = (np.fromiter(map(len, map(compress, windows)), np.int64) for compress in self._compressors)
-        return ordinary - toxic
 
-    def evidence(self, text: str, thresholds: tuple[int, ...]) -> list[tuple[float, float, float]]:
-        """Per threshold, the gain of the windows that reach it, in all and per window, and the greatest single gain."""
-        gains = self.gains(text)
-        totals = (gains[gains >= least].sum() for least in thresholds)
-        return [(total, total / (len(gains) + _SPARE_WINDOWS), gains.max(initial=0)) for total in totals]
+    @classmethod
+    def train(cls, ordinary: list[bytes], toxic: list[bytes], size: int) -> Dictionaries:
+        """Train two dictionaries of at most ``size`` bytes on windows in random order."""
+        toxic_dictionary = _trained(toxic, size)
+        with_it, without = compressor(toxic_dictionary), compressor(b"")
+        alike = {window for window in set(ordinary) if with_it(window) < without(window)}
+        telling = [window for window in ordinary if window in alike] + ordinary[:_PLAIN_WINDOWS]
+        return cls(_trained(telling, size), toxic_dictionary)
+
+    def evidence(self, texts: pa.Array, thresholds: tuple[int, ...]) -> Iterator[np.ndarray]:
+        """Per threshold and text, the gain of the windows that reach it: in all, per stretch, and in the best one."""
+        windows, (ordinary, toxic) = _windows(texts), self._compressors
+        gains = np.array([ordinary(window) - toxic(window) for window in as_bytes(windows.distinct)], np.int32)
+        owners, _, lengths = cut_runs(np.diff(windows.offsets), _STRETCH)
+        stretches = np.bincount(owners, minlength=len(texts)) + _SPARE_STRETCHES
+        for least in thresholds:
+            by_stretch = run_sums((gains * (gains >= least))[windows.index], offsets_of(lengths))
+            totals, peaks = np.bincount(owners, by_stretch, len(texts)), np.zeros(len(texts))
+            np.maximum.at(peaks, owners, by_stretch)
+            yield np.column_stack([totals, totals / stretches, peaks])
 
     @cached_property
-    def _compressors(self) -> list[Callable[[bytes], bytes]]:
-        settings = zstandard.ZstdCompressionParameters(
-            strategy=zstandard.STRATEGY_GREEDY, min_match=6, window_log=20, hash_log=16, chain_log=16, search_log=4
-        )
-        compressors = []
-        for content in (self.ordinary, self.toxic):
-            dictionary = zstandard.ZstdCompressionDict(_PADDING + content, zstandard.DICT_TYPE_RAWCONTENT)
-            dictionary.precompute_compress(compression_params=settings)
-            compressors.append(zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings).compress)
-        return compressors
+    def _compressors(self) -> list[Callable[[bytes], int]]:
+        return [compressor(self.ordinary), compressor(self.toxic)]
 
     def __reduce__(self):
         """Compressors cannot be pickled, and are made again where they are needed."""
-        return type(self), (self.ordinary, self.toxic, self.window_words)
+        return type(self), (self.ordinary, self.toxic)
 
 
 def _min_hashes(texts: pa.Array) -> list[tuple[int, ...]]:
@@ -106,13 +131,15 @@ def _min_hashes(texts: pa.Array) -> list[tuple[int, ...]]:
     Most near copies share the first, but so may texts with one phrase in common. The second tells those apart.
     """
 
-    def min_hashes(text: str) -> tuple[int, int]:
-        codes = np.frombuffer(_coded(text) + bytes(2 * _CODE_BYTES), np.int64)
+    def min_hashes(codes: np.ndarray) -> tuple[int, int]:
+        codes = np.append(codes, [0, 0])
         trigrams = codes[:-2] + 3 * codes[1:-1] + 5 * codes[2:]
         least = np.array([(trigrams * factor).min(initial=2**63 - 1) for factor in _ORDERS])
         return least[0], xxhash.xxh3_64_intdigest(least.tobytes()) - 2**63
 
-    return list(zip(*map(min_hashes, texts.to_pylist())))
+    words = _windows(texts)
+    hashes = np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, as_bytes(words.distinct))), np.int64)
+    return list(zip(*map(min_hashes, np.split(hashes[words.index], words.offsets[1:-1]))))
 
 
 def _stored_ids(ids: DataFrame) -> DataFrame:
@@ -137,67 +164,65 @@ def _without_copies(examples: DataFrame) -> DataFrame:
     return examples.join(_stored_ids(copies), "row_no", "left_anti")
 
 
-def _word_mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        words = [np.unique(np.frombuffer(_coded(text), np.int64)) for text in batch["text"].to_pylist()]
-        owners = batch.select(["fold", "toxic"]).take(np.repeat(np.arange(len(words)), [len(some) for some in words]))
-        mentions = pa.table(owners.append_column("word", pa.array(np.concatenate(words))))
-        counted = mentions.group_by(mentions.column_names, use_threads=False).aggregate([([], "count_all")])
-        yield from counted.rename_columns({"count_all": "docs"}).to_batches()
+def _mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many texts of each ``cell`` a window occurs, block by block."""
+    for rows in (batch[block] for batch in batches for block in blocks(batch["text"])):
+        windows = _windows(rows["text"])
+        owners = np.arange(len(rows)).repeat(np.diff(windows.offsets))
+        pairs = pa.table({"owner": owners, "cell": rows["cell"].take(owners), "window": windows.index})
+        once = pairs.group_by(pairs.column_names, use_threads=False).aggregate([])
+        counted = once.group_by(["cell", "window"], use_threads=False).aggregate([([], "count_all")])
+        spelt = pa.chunked_array([windows.distinct]).take(counted["window"])
+        yield from pa.table({"cell": counted["cell"], "window": spelt, "docs": counted["count_all"]}).to_batches()
 
 
-def _characteristic(counts: DataFrame, toxic: int, folds: list[int], totals: np.ndarray, size: int) -> DataFrame:
-    """The ``size`` words that most clearly set a class apart in ``folds``, by the log-likelihood ratio G."""
-    own, other = (" + ".join(f"docs_{fold}_{label}" for fold in folds) for label in (toxic, 1 - toxic))
-    share_of_class = float((totals[folds, toxic].sum() + 1) / (totals[folds].sum() + 2))
-    rates = counts.selectExpr("word", f"{own} AS own", f"{other} AS other").selectExpr(
-        "*",
-        f"try_divide(own, own + other) / {share_of_class!r}D AS own_rate",
-        f"try_divide(other, own + other) / {1 - share_of_class!r}D AS other_rate",
-    )
-    weighed = rates.where(f"own_rate >= {_LIFT} * other_rate").selectExpr(
-        "word", "2 * (own * ln(own_rate) + zeroifnull(other * ln(other_rate))) AS weight"
+def _training_windows(counts: DataFrame, totals: np.ndarray) -> DataFrame:
+    """With each fold ``left_out`` and with none, the ordinary windows and those that set toxic texts apart.
+
+    That is decided by the log-likelihood ratio G. ``docs`` says in how many texts of its class a window occurs.
+    """
+    cases = []
+    for left_out in range(_FOLDS + 1):
+        folds = [fold for fold in range(_FOLDS) if fold != left_out]
+        other, own = (" + ".join(f"docs_{2 * fold + toxic}" for fold in folds) for toxic in (0, 1))
+        toxic_share = float((totals[folds, 1].sum() + 1) / (totals[folds].sum() + 2))
+        cases.append(f"struct({left_out} AS left_out, {own} AS own, {other} AS other, {toxic_share!r}D AS share)")
+    rates = counts.selectExpr("window", f"inline(array({', '.join(cases)}))").selectExpr(
+        "*", "try_divide(own, own + other) / share own_rate", "try_divide(other, own + other) / (1 - share) other_rate"
     )
-    return weighed.where(f"weight >= {_SIGNIFICANT}").orderBy(F.desc("weight"), "word").limit(size)
+    weight = "2 * (own * ln(own_rate) + zeroifnull(other * ln(other_rate)))"
+    by_class = f"array(other, IF(own_rate >= {_LIFT} * other_rate AND {weight} >= {_SIGNIFICANT}, own, 0))"
+    return rates.selectExpr("left_out", "window", f"posexplode({by_class}) AS (toxic, docs)").where("docs > 0")
 
 
-def _train_dictionaries(examples: DataFrame, dictionary_words: int, window_words: int) -> list[Dictionaries]:
+def _train_dictionaries(examples: DataFrame, dictionary_bytes: int, sample_windows: int) -> list[Dictionaries]:
     """For each fold the dictionaries trained on the other folds, followed by those trained on all."""
-    cells = {f"docs_{fold}_{toxic}": (fold, toxic) for fold, toxic in product(range(_FOLDS), (0, 1))}
-    distinct = _without_copies(examples).select("fold", "toxic", "text")
-    mentions = distinct.mapInArrow(_word_mentions, "fold INT, toxic INT, word BIGINT, docs BIGINT")
-    sums = (f"sum(IF(fold = {fold} AND toxic = {toxic}, docs, 0)) AS {name}" for name, (fold, toxic) in cells.items())
-    counts = materialize_as_table(aggregate(mentions, ["word"], *sums))
-    totals = np.reshape(counts.selectExpr(*(f"zeroifnull(sum({name}))" for name in cells)).first(), (_FOLDS, 2))
-
-    def content(words: list[int]) -> bytes:
-        return np.sort(np.array(words, np.int64)).tobytes()
-
-    frequent = counts.orderBy(F.expr(" + ".join(cells)).desc(), "word").limit(_COMMON_WORDS)
-    common = {row.word for row in frequent.collect()}
-    chosen = stack(
-        _characteristic(counts, toxic, [fold for fold in range(_FOLDS) if fold != left_out], totals, dictionary_words)
-        .selectExpr(f"{left_out} AS left_out", f"{toxic} AS toxic", "word")
-        for left_out, toxic in product(range(_FOLDS + 1), (0, 1))
-    )
-    own = [([], []) for _ in range(_FOLDS + 1)]
-    for left_out, toxic, word in chosen.collect():
-        own[left_out][toxic].append(word)
-    # The common stock comes last, so that it lies at the same distances in both dictionaries and costs the same.
-    stocks = [content([*common.difference(*classes)]) for classes in own]
-    return [
-        Dictionaries(content(ordinary) + stock, content(toxic) + stock, window_words)
-        for (ordinary, toxic), stock in zip(own, stocks)
-    ]
+    distinct, cells = _without_copies(examples).selectExpr("2 * fold + toxic AS cell", "text"), range(2 * _FOLDS)
+    mentions = distinct.mapInArrow(_mentions, "cell INT, window STRING, docs BIGINT")
+    sums = (f"sum(IF(cell = {cell}, docs, 0)) AS docs_{cell}" for cell in cells)
+    counts = materialize_as_table(aggregate(mentions, ["window"], *sums))
+    totals = np.reshape(counts.selectExpr(*(f"zeroifnull(sum(docs_{cell}))" for cell in cells)).first(), (_FOLDS, 2))
+
+    windows, dictionary = _training_windows(counts, totals), ["left_out", "toxic"]
+    rates = F.broadcast(aggregate(windows, dictionary, f"least({sample_windows} / sum(docs), 1) AS rate"))
+    drawn = f"floor(docs * rate + pmod(xxhash64(window), {2**32}) / {2**32}) AS drawn"
+    sample = windows.join(rates, dictionary).selectExpr(*dictionary, "window", drawn).where("drawn > 0").toArrow()
+
+    def shuffled(left_out: int, toxic: int) -> list[bytes]:
+        own = sample.filter((pc.field("left_out") == left_out) & (pc.field("toxic") == toxic)).sort_by("window")
+        order = np.random.default_rng(0).permutation(np.arange(len(own)).repeat(own["drawn"]))
+        return as_bytes(own["window"].take(order))
+
+    return [Dictionaries.train(shuffled(fold, 0), shuffled(fold, 1), dictionary_bytes) for fold in range(_FOLDS + 1)]
 
 
 def _held_out_evidence(batches: Iterator[pa.RecordBatch], by_fold: Broadcast) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        examples = zip(batch["fold"].to_pylist(), batch["text"].to_pylist())
-        evidence = np.concatenate([by_fold.value[fold].evidence(text, THRESHOLDS) for fold, text in examples])
+    folds = (batch.filter(pc.equal(batch["fold"], fold)) for batch in batches for fold in batch["fold"].unique())
+    for rows in (own[block] for own in folds for block in blocks(own["text"])):
+        evidence = np.concatenate([*by_fold.value[rows["fold"][0].as_py()].evidence(rows["text"], THRESHOLDS)])
         steps = np.rint(np.log1p(evidence) * _STEPS_PER_UNIT) / _STEPS_PER_UNIT
-        labels = np.repeat(batch["toxic"].to_numpy(), len(THRESHOLDS))
-        yield pa.record_batch([np.tile(THRESHOLDS, len(batch)), labels, *steps.T], ["threshold", "toxic", *_EVIDENCE])
+        labels = np.tile(rows["toxic"].to_numpy(), len(THRESHOLDS))
+        yield pa.record_batch([np.repeat(THRESHOLDS, len(rows)), labels, *steps.T], ["threshold", "toxic", *_EVIDENCE])
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -253,22 +278,25 @@ class ToxicityClassifier:
         cls,
         docs: DataFrame,
         labels: DataFrame,
-        dictionary_words: int = 4096,
-        window_words: int = 16,
+        dictionary_bytes: int = 65_536,
+        sample_windows: int = 200_000,
         doc_id: str = "doc_id",
         text: str = "text",
     ) -> ToxicityClassifier:
         """Train on every document that has a row in ``labels`` with ``toxic`` 0 or 1.
 
+        All labelled texts are counted and all calibrate the score. Each dictionary, of at most ``dictionary_bytes``, is
+        trained on an even sample of about ``sample_windows`` of the labelled windows, or on all if they are fewer.
+
         Labels with a null id or any other value are ignored, and of contradicting labels toxic wins. Copies of a text
-        count once in the dictionaries, which hold at most ``dictionary_words`` of their own, and each in the
-        calibration. Rows that share an id share its label. Null text is empty and other columns are ignored. Without a
-        toxic example, all scores are 0.
+        count once in the dictionaries and each in the calibration. Rows that share an id share its label. Of equally
+        good thresholds the least is taken. Null text is empty and other columns are ignored. Without a toxic example,
+        all scores are 0.
         """
         texts = docs.select(F.col(doc_id).alias("doc_id"), valid_text(text).alias("text"))
         known = labels.select(F.col(doc_id).alias("doc_id"), F.col("toxic").cast("int")).where("toxic IN (0, 1)")
         examples = _examples(texts, aggregate(known, ["doc_id"], "max(toxic) AS toxic"))
-        *by_fold, dictionaries = _train_dictionaries(examples, dictionary_words, window_words)
+        *by_fold, dictionaries = _train_dictionaries(examples, dictionary_bytes, sample_windows)
         return cls(dictionaries, *_calibrate(examples, by_fold))
 
     def predict(self, docs: DataFrame, text: str = "text") -> DataFrame:
@@ -283,5 +311,5 @@ class ToxicityClassifier:
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """Inside a task, the score of each text."""
-        evidence = np.concatenate([self.dictionaries.evidence(text, (self.threshold,)) for text in texts.to_pylist()])
+        (evidence,) = self.dictionaries.evidence(texts, (self.threshold,))
         return _sigmoid(self.weights[0] + np.log1p(evidence) @ self.weights[1:])

@@ -1,8 +1,12 @@
 """Held-out accuracy on made-up prose, in which some invented words stand in for abuse."""
 
+import re
+from itertools import batched
 from random import Random
 
+import numpy as np
 import pytest
+import zstandard
 
 from dugout.llm import toxicity
 from dugout.llm.toxicity import ToxicityClassifier
@@ -51,6 +55,31 @@ def test_the_end_of_a_long_text_counts_and_case_does_not(spark, classifier):
     assert values(predicted, "doc_id", "predicted") == [(0, 0), (1, 1), (2, 1), (3, 0)]
 
 
+def test_scores_are_those_of_compressing_one_window_after_the_other(spark, classifier):
+    dictionaries = classifier.dictionaries.ordinary, classifier.dictionaries.toxic
+    assert all(zstandard.ZstdCompressionDict(trained).dict_id() for trained in dictionaries)
+    assert b" quarnish " in dictionaries[1] and b"quarnish" not in dictionaries[0]
+    ordinary, toxic = map(toxicity.compressor, dictionaries)
+    texts, expected = ["", "zibbet" * 20, *(written(seed, seed % 2) for seed in range(3000, 3020))], []
+    for text in texts:
+        gains = [ordinary(word.encode()) - toxic(word.encode()) for word in re.findall(r"\w{1,32}", text.lower())]
+        sums = [sum(gain for gain in stretch if gain >= classifier.threshold) for stretch in batched(gains, 16)]
+        evidence = np.log1p([sum(sums), sum(sums) / (len(sums) + 4), max(sums, default=0)])
+        expected.append(1 / (1 + np.exp(-classifier.weights @ [1, *evidence])))
+    found = values(classifier.predict(documents(spark, enumerate(texts))), "doc_id", "score")
+    assert [score for _, score in found] == pytest.approx(expected)
+
+
+def test_inflected_forms_that_no_example_has_still_give_evidence(spark, classifier):
+    rows = [(seed, re.sub("|".join(ABUSE), r"\g<0>s", written(seed, True))) for seed in range(4000, 4100)]
+    assert sum(values(classifier.predict(documents(spark, rows)), "predicted")) >= 90
+
+
+def test_thresholds_that_are_all_equally_useless_give_way_to_the_least(spark):
+    labels = small_table(spark, [(1, 0), (2, 1)], LABELS)
+    assert ToxicityClassifier.fit(documents(spark, [(1, "same"), (2, "same")]), labels).threshold == 1
+
+
 def test_labels_too_many_to_broadcast_give_the_same_model(labelled, classifier, monkeypatch):
     monkeypatch.setattr(toxicity, "_BROADCAST_IDS", 0)
     settings, threshold = labelled[0].sparkSession.conf, "spark.sql.autoBroadcastJoinThreshold"
@@ -77,16 +106,16 @@ def test_a_repeated_row_counts_as_copies_under_other_ids_do(spark):
 
 
 def test_texts_that_share_only_a_passage_all_count_and_copies_once(spark, monkeypatch):
-    counted, characteristic = [], toxicity._characteristic
+    counted, training_windows = [], toxicity._training_windows
 
-    def note_totals(counts, toxic, folds, totals, size):
+    def note_totals(counts, totals):
         counted.append(totals.sum())
-        return characteristic(counts, toxic, folds, totals, size)
+        return training_windows(counts, totals)
 
     def numbered(stem, words):
         return " ".join(f"{stem}_{n}" for n in range(words))
 
-    monkeypatch.setattr(toxicity, "_characteristic", note_totals)
+    monkeypatch.setattr(toxicity, "_training_windows", note_totals)
     texts = [f"{numbered('shared', 15)} {numbered(f'own{n}', 45)}" for n in range(200)]
     texts += [numbered("long", 5000), numbered("long", 5000).upper(), numbered("long", 5001)]
     labels = small_table(spark, [(doc_id, 0) for doc_id in range(len(texts))], LABELS)
