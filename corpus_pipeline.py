@@ -11,15 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dugout.llm import queries
 from dugout.llm.exact_dedup import drop_exact_duplicates
+from dugout.llm.packing import assemble_sequences
 from dugout.llm.simhash import drop_near_duplicates
 from dugout.session import build_session
 from dugout.sources.scratch import scratch_folder
 from dugout.sources.snapshots import Snapshot
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def _use_small_batches(spark: SparkSession) -> None:
     """Arrow batches are buffered several times outside an executor's heap, so send texts to Python 4 MB at a time."""
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20)
+    spark.conf.set(_BATCH_BYTES, 4 * 2**20)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,20 +66,32 @@ STAGES = [
 ]
 
 
+def put_together(spark: SparkSession, pieces: DataFrame, sf_dir: str) -> DataFrame:
+    """The last stage's pieces as one row per training sequence."""
+    return assemble_sequences(pieces)
+
+
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, resume: bool = False) -> DataFrame:
     """Apply all stages to ``documents``, store each under its name in ``output_dir``, and return the pieces.
 
+    The pieces are also stored put together, under ``sequences``, and the session's settings are left as they were.
+
     A rerun replaces the stored tables. With ``resume`` it keeps those that a stopped run on the same data folder
     finished, and goes on from there. A table counts as finished only while the one it was made from is still in place.
     """
     output_dir = output_dir or scratch_folder(spark, "corpus")
     docs, made_from = queries.read_table(spark, sf_dir, "documents"), str(sf_dir)
-    for name, stage in STAGES:
-        stored = Snapshot(spark, output_dir, name)
-        if not (resume and stored.version(made_from)):
-            stored.replace(stage(spark, docs, sf_dir), made_from)
-        docs, made_from = stored.read(), stored.version()
-    return docs
+    batch_bytes, tables = spark.conf.get(_BATCH_BYTES), {}
+    try:
+        for name, stage in [*STAGES, ("sequences", put_together)]:
+            stored = Snapshot(spark, output_dir, name)
+            if not (resume and stored.version(made_from)):
+                stored.replace(stage(spark, docs, sf_dir), made_from)
+            tables[name] = docs = stored.read()
+            made_from = stored.version()
+    finally:
+        spark.conf.set(_BATCH_BYTES, batch_bytes)
+    return tables[STAGES[-1][0]]
 
 
 if __name__ == "__main__":
