@@ -24,9 +24,12 @@ from dugout.operators.relational import aggregate
 from dugout.sources.scratch import materialize_as_table
 from dugout.sources.tables import small_table
 
-_SHAPE = "concat(left(word, 1), right(word, 1)) AS shape"
+_SHAPE = "concat(left(word, 1), right(word, 1))"
 _IS_SHORT = "octet_length(word) <= 64"
 
+# The rarer shapes share the last symbol.
+_SYMBOL_OF_SHAPE = f"coalesce(symbol_of_shape, {SYMBOLS - 1})"
+
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for words in (split_words(batch["text"][block]) for batch in batches for block in blocks(batch["text"])):
@@ -40,12 +43,6 @@ def _numbered(counts: DataFrame, key: str, numbers: range) -> DataFrame:
     return F.broadcast(small_table(counts.sparkSession, rows, f"{key} STRING, symbol_of_{key} INT"))
 
 
-def _with_symbols(words: DataFrame, own: DataFrame, shapes: DataFrame) -> DataFrame:
-    """The rarer shapes share the last symbol."""
-    joined = words.selectExpr("*", _SHAPE).join(own, "word", "left").join(shapes, "shape", "left")
-    return joined.selectExpr(*words.columns, f"coalesce(symbol_of_word, symbol_of_shape, {SYMBOLS - 1}) AS symbol")
-
-
 def _least_count(totals: DataFrame, size: int) -> int:
     """The least count that at most ``size`` words reach.
 
@@ -61,7 +58,6 @@ class Lexicon:
 
     head: pa.Table
     tail: DataFrame
-    own: DataFrame
     shapes: DataFrame
     counts: np.ndarray
 
@@ -71,21 +67,23 @@ class Lexicon:
         counted = texts.select("text").mapInArrow(_count_words, "word STRING, count BIGINT")
         totals = materialize_as_table(aggregate(counted, ["word"], "sum(count) AS count"))
         own = _numbered(totals.where(_IS_SHORT), "word", range(OWN_SYMBOLS))
-        others = totals.join(own, "word", "left_anti").selectExpr("count", _SHAPE)
-        by_shape = aggregate(others, ["shape"], "sum(count) AS count")
+        shaped = totals.join(own, "word", "left").selectExpr("*", f"{_SHAPE} AS shape")
+        by_shape = aggregate(shaped.where("symbol_of_word IS NULL"), ["shape"], "sum(count) AS count")
         shapes = _numbered(by_shape, "shape", range(OWN_SYMBOLS, SYMBOLS - 1))
 
-        by_rarity = _with_symbols(totals, own, shapes).selectExpr("word", "symbol", "-count AS rarity")
+        symbol = f"coalesce(symbol_of_word, {_SYMBOL_OF_SHAPE}) AS symbol"
+        by_rarity = shaped.join(shapes, "shape", "left").selectExpr("word", symbol, "-count AS rarity")
         ranked = with_ranks(by_rarity, "symbol", "rarity", "word").selectExpr("*", "length(bin(rank + 1)) AS bits")
         coded = ranked.selectExpr("*", "-rarity AS count", f"(rank + 1) * {SYMBOLS} + symbol AS code")
         cells = np.array(aggregate(coded, ["symbol", "bits"], "sum(count)").collect(), np.int64).reshape(-1, 3)
         counts = np.zeros((SYMBOLS, cells[:, 1].max(initial=1) + 1))
         counts[cells[:, 0], cells[:, 1]] = cells[:, 2]
         in_head = F.expr(f"{_IS_SHORT} AND count >= {_least_count(totals, head_size)}")
-        head, tail = (coded.where(side).select("word", "code") for side in (in_head, ~in_head))
-        return cls(head.toArrow().combine_chunks(), tail, own, shapes, counts)
+        head = coded.where(in_head).select("word", "code", "rarity").toArrow().sort_by("rarity")
+        return cls(head, coded.where(~in_head).select("word", "code"), shapes, counts)
 
     def with_codes(self, words: DataFrame) -> DataFrame:
         """Add the ``code`` of each ``word``, none of which is in the head."""
-        joined = _with_symbols(words.join(self.tail, "word", "left"), self.own, self.shapes)
-        return joined.selectExpr(*words.columns, "coalesce(code, symbol) AS code")
+        known = words.join(self.tail, "word", "left").selectExpr("*", f"IF(code IS NULL, {_SHAPE}, NULL) AS shape")
+        joined = known.join(self.shapes, "shape", "left")
+        return joined.selectExpr(*words.columns, f"coalesce(code, {_SYMBOL_OF_SHAPE}) AS code")

@@ -18,6 +18,7 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +33,7 @@ from dugout.session import compute_partitions
 from dugout.sources.scratch import materialize_as_table
 
 _ENTRY = np.dtype("<i4")
+_PACKED_BYTES_AT_ONCE = 2**19
 
 
 @dataclass(frozen=True)
@@ -56,27 +58,28 @@ def _texts(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
 def _encoded(texts: DataFrame, lexicon: Lexicon, parts: int = 1) -> DataFrame:
     """Store a row with each text's ``entries`` in the head, and one with the codes of its words ``beyond_head``.
 
-    Entries are kept byte plane by byte plane, so that the high ones compress away. ``lot`` is a hash of id and text.
+    Entries count from 1 by falling frequency, with 0 for a word beyond the head, and are compressed byte plane by byte
+    plane, since the high planes are nearly empty. ``lot`` is a hash of id and text.
     """
     head = share(texts.sparkSession, lexicon.head["word"])
 
     def encode(block: pa.Array) -> tuple:
         words = split_words(block)
-        entries = pc.index_in(words.distinct, head.value).fill_null(-1).to_numpy().astype(_ENTRY)[words.index]
-        planes = np.split(entries.view(np.uint8).reshape(-1, _ENTRY.itemsize), words.offsets[1:-1])
-        (others,) = np.nonzero(entries < 0)
+        entries = (pc.index_in(words.distinct, head.value).fill_null(-1).to_numpy() + 1).astype(_ENTRY)[words.index]
+        runs = np.split(entries.view(np.uint8).reshape(-1, _ENTRY.itemsize), words.offsets[1:-1])
+        packed = list(map(zstandard.ZstdCompressor(1).compress, (run.T.tobytes() for run in runs)))
+        (others,) = np.nonzero(entries == 0)
         spelt = words.distinct.take(words.index[others])
-        return [run.T.tobytes() for run in planes], pa.ListArray.from_arrays(others.searchsorted(words.offsets), spelt)
+        return packed, pa.ListArray.from_arrays(others.searchsorted(words.offsets), spelt)
 
     encoded = annotate(texts, F.col("text"), "entries BINARY, others ARRAY<STRING>", encode)
     dealt = encoded.selectExpr("* EXCEPT (text)", "xxhash64(doc_id, text) AS lot", f"int(pmod(lot, {parts})) AS part")
     rows = materialize_as_table(dealt.selectExpr("*", "monotonically_increasing_id() AS row_no"), "part")
-    looked_up = aggregate(
-        lexicon.with_codes(rows.selectExpr("row_no", "posexplode(others) AS (place, word)")),
-        ["row_no"],
-        "sort_array(collect_list(struct(place, code))).code AS beyond_head",
-        f"sum(IF(code < {SYMBOLS}, octet_length(word) + 1, 0)) AS spelt_bytes",
+    coded = lexicon.with_codes(rows.selectExpr("row_no", "posexplode(others) AS (place, word)")).selectExpr(
+        "* EXCEPT (word)", f"IF(code < {SYMBOLS}, octet_length(word) + 1, 0) AS spelt_bytes"
     )
+    in_order = "sort_array(collect_list(struct(place, code))).code AS beyond_head"
+    looked_up = aggregate(coded.repartition("row_no"), ["row_no"], in_order, "sum(spelt_bytes) AS spelt_bytes")
     patches = materialize_as_table(looked_up.join(rows.select("row_no", "lot", "part"), "row_no"), "part")
     return stack([rows.drop("others"), patches])
 
@@ -91,12 +94,12 @@ def _in_shards(encoded: DataFrame, shards: int) -> DataFrame:
 
 def _one_run(texts: Iterable[tuple[bytes, pa.ListScalar]], head_codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The codes of several texts with edges around each, and the offsets of the texts with their closing edges."""
-    runs = [edges := np.full(REACH, EDGE)]
-    for planes, beyond_head in texts:
-        entries = np.frombuffer(planes, np.uint8).reshape(_ENTRY.itemsize, -1).T.copy().view(_ENTRY).ravel()
+    runs, unpack = [edges := np.full(REACH, EDGE)], zstandard.ZstdDecompressor().decompress
+    for packed, beyond_head in texts:
+        entries = np.frombuffer(unpack(packed), np.uint8).reshape(_ENTRY.itemsize, -1).T.copy().view(_ENTRY).ravel()
         runs += [head_codes[entries], edges]
         if beyond_head.is_valid:
-            runs[-2][entries < 0] = beyond_head.values.to_numpy()
+            runs[-2][entries == 0] = beyond_head.values.to_numpy()
     return np.concatenate(runs), offsets_of(list(map(len, runs)))[1::2]
 
 
@@ -115,8 +118,8 @@ def _train_copies(batches: Iterator[pa.RecordBatch], shared: Broadcast, training
 
 
 def _share_with_codes(network: WindowNetwork, lexicon: Lexicon) -> Broadcast:
-    """The head's codes end in a stand-in, which the entry -1 finds."""
-    head_codes = np.append(lexicon.head["code"].to_numpy(), EDGE)
+    """The head's codes start with a stand-in for the entry 0."""
+    head_codes = np.append(EDGE, lexicon.head["code"].to_numpy())
     return share(lexicon.tail.sparkSession, (network.rank_bits, network.parameters, head_codes))
 
 
@@ -135,7 +138,7 @@ def _train(encoded: DataFrame, lexicon: Lexicon, training: Training) -> WindowNe
 def _scored(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
     rank_bits, parameters, head_codes = shared.value
     network = WindowNetwork(rank_bits, parameters)
-    for rows in (batch[block] for batch in batches for block in blocks(batch["entries"])):
+    for rows in (batch[block] for batch in batches for block in blocks(batch["entries"], _PACKED_BYTES_AT_ONCE)):
         codes, offsets = _one_run(zip(rows["entries"].to_pylist(), rows["beyond_head"]), head_codes)
         counted = rows.select(["doc_id", "spelt_bytes"]).append_column("n_tokens", pa.array(np.diff(offsets) - REACH))
         yield counted.append_column("of_codes", pa.array(run_sums(network.log_probabilities(codes), offsets)))

@@ -22,10 +22,10 @@ def valid_text(column: str) -> Column:
     return F.make_valid_utf8(F.coalesce(column, F.lit("")))
 
 
-def blocks(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive runs of whole texts, each a few megabytes beside its first text."""
+def blocks(texts: pa.Array, size: int = _BLOCK_BYTES) -> Iterator[slice]:
+    """Consecutive runs of whole texts, each of at most ``size`` bytes beside its first text."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
-    cuts = np.flatnonzero(np.diff(ends // _BLOCK_BYTES)) + 1
+    cuts = np.flatnonzero(np.diff(ends // size)) + 1
     for start, stop in pairwise([0, *cuts.tolist(), len(texts)]):
         yield slice(start, stop)
         # Arrow keeps freed memory for reuse, and a worker that outlives its task would hold on to it.

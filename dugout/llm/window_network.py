@@ -25,6 +25,7 @@ EDGE = -1
 
 _NEIGHBOURS = np.array([step for step in range(-REACH, REACH + 1) if step])
 _EMBEDDING, _HIDDEN, _OWN_GROUPS = 16, 32, OWN_SYMBOLS // MEMBERS
+_EMBEDDING_CELLS = np.arange((SYMBOLS + 1) * _EMBEDDING).reshape(-1, _EMBEDDING)
 
 # Early steps learn most, so training batches start small and grow by a few words with every step.
 _FIRST_BATCH, _BATCH_GROWTH, _LARGEST_BATCH = 32, 8, 4096
@@ -50,7 +51,7 @@ def _surprise(logits: np.ndarray, true_rows: np.ndarray) -> np.ndarray:
     true = true_rows, np.arange(len(true_rows))
     logits -= logits.max(axis=0)
     chosen, totals = logits[true], np.exp(logits, out=logits).sum(axis=0)
-    logits /= totals
+    logits *= 1 / totals
     logits[true] -= 1
     return np.log(totals) - chosen
 
@@ -149,7 +150,7 @@ class WindowNetwork:
 
         hidden_error *= done.hidden > 0
         slopes["hidden"][:], slopes["hidden_bias"][:, 0] = hidden_error @ done.inputs, hidden_error.sum(axis=1)
-        cells = done.contexts[..., None].astype(np.int64) * _EMBEDDING + np.arange(_EMBEDDING)
+        cells = _EMBEDDING_CELLS.take(done.contexts, axis=0)
         np.add.at(slopes["embeddings"].ravel(), cells.ravel(), (hidden_error.T @ layers["hidden"]).ravel())
         return gradient.parameters
 
