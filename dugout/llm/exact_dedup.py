@@ -93,4 +93,4 @@ def drop_exact_duplicates(
     docs: DataFrame, chunk_bytes: int = CHUNK_BYTES, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """The rows that ``exact_duplicates`` keeps, with all their columns unchanged."""
-    return keep_rows(docs, exact_duplicates(docs, chunk_bytes, doc_id, text).where("kept"), doc_id, text)
+    return keep_rows(docs, exact_duplicates(docs, chunk_bytes, doc_id, text), "kept", doc_id, text)

@@ -184,5 +184,4 @@ def drop_near_duplicates(
     text: str = "text",
 ) -> DataFrame:
     """Exactly one row of each component of ``near_duplicates``, that with the smallest id, with all its columns."""
-    leaders = near_duplicates(docs, shingle_words, max_distance, doc_id, text).where("leads")
-    return keep_rows(docs, leaders, doc_id, text)
+    return keep_rows(docs, near_duplicates(docs, shingle_words, max_distance, doc_id, text), "leads", doc_id, text)

@@ -3,21 +3,32 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dugout.operators.bloom import possibly_among
+from dugout.operators.relational import aggregate
+from dugout.sources.scratch import materialize_as_table
 
-def text_digest(text: str) -> Column:
+
+def text_digest(text: str | Column) -> Column:
     """Lower-case hexadecimal SHA-256 of the text in UTF-8. Null counts as empty."""
     return F.sha2(F.coalesce(text, F.lit("")), 256)
 
 
-def keep_rows(docs: DataFrame, kept: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """One row of ``docs`` for each ``(doc_id, text_sha256)`` in ``kept``, with all its columns.
+def keep_rows(docs: DataFrame, verdicts: DataFrame, stays: str, doc_id: str, text: str) -> DataFrame:
+    """One row of ``docs``, with all its columns, for each ``(doc_id, text_sha256)`` in ``verdicts`` that ``stays``.
 
-    An id alone doesn't identify a row, since it may be null or repeated. Rows that agree in id and text are cut to one
-    before the shuffle, the only one that the texts go through; their other columns decide which stays.
+    ``verdicts`` has a row for each of ``docs``. A row that stays and has its id to itself passes a Bloom filter of the
+    other ids, and is never shuffled. For the rest an id doesn't identify a row, since it may be null or repeated. Those
+    that agree in id and text are cut to one before their shuffle; their other columns decide which stays.
     """
-    address = F.struct(F.col(doc_id).alias("doc_id"), text_digest(text).alias("text_sha256"))
-    rows = docs.select(address.alias("address"), F.struct("*").alias("row"))
+    verdicts = materialize_as_table(verdicts.select("doc_id", "text_sha256", stays))
+    by_id = aggregate(verdicts, ["doc_id"], f"count(*) = 1 AND every({stays}) AS is_clear")
+    contested = materialize_as_table(by_id.where("NOT is_clear"))
+    rows = docs.select(F.col(doc_id).alias("doc_id"), F.struct("*").alias("row"))
+
+    address = F.struct("doc_id", text_digest(F.col("row")[text]).alias("text_sha256"))
+    doubtful = possibly_among(rows, contested, "doc_id").withColumn("address", address)
     repeats = Window.partitionBy("address").orderBy(F.col("row").dropFields(text).cast("string"))
-    single = rows.withColumn("copy", F.row_number().over(repeats)).where("copy = 1")
-    wanted = kept.select(F.struct("doc_id", "text_sha256").alias("address"))
-    return single.join(wanted, "address", "left_semi").select("row.*")
+    single = doubtful.withColumn("copy", F.row_number().over(repeats)).where("copy = 1")
+    wanted = possibly_among(verdicts.where(stays), contested, "doc_id").selectExpr("(doc_id, text_sha256) AS address")
+    settled = single.join(wanted, "address", "left_semi")
+    return possibly_among(rows, contested, "doc_id", rest=True).select("row.*").union(settled.select("row.*"))

@@ -7,7 +7,7 @@ import pytest
 import corpus_pipeline
 from dugout.sources.snapshots import Snapshot
 from tests.llm.corpus import ODD_ROWS, SYLLABLES, documents, prose
-from tests.support import values
+from tests.support import plan_of, settings, values
 
 SCHEMA = "doc_id BIGINT, text STRING, lang STRING, source STRING"
 
@@ -15,7 +15,12 @@ SCHEMA = "doc_id BIGINT, text STRING, lang STRING, source STRING"
 def stage_tables(spark, rows, tmp_path):
     docs = documents(spark, rows, SCHEMA).selectExpr("*", "7 AS score", "map('a', 1) AS lang_pred")
     docs.write.parquet(str(tmp_path / "documents.parquet"))
-    pieces = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "stages"))
+    with settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "9000000"}):
+        before = spark.conf.getAll
+        pieces = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "stages"))
+        assert spark.conf.getAll == before
+    sequences = Snapshot(spark, str(tmp_path / "stages"), "sequences").read()
+    assert sum(values(sequences, "length")) == sum(values(pieces, "length"))
     tables = [Snapshot(spark, str(tmp_path / "stages"), name).read() for name, _ in corpus_pipeline.STAGES[:-1]]
     assert all(table.dtypes == docs.dtypes for table in tables)
     return *tables, pieces
@@ -71,6 +76,12 @@ def test_a_stage_on_its_own_keeps_odd_rows_unchanged(spark, odd_docs, stage, ids
     assert Counter(rows) <= Counter(odd_docs.collect())
 
 
+def test_only_contested_texts_are_shuffled_to_drop_copies(spark):
+    docs = documents(spark, [(n, prose(n % 399, 200), None, None) for n in range(400)], SCHEMA)
+    unshuffled, _, _ = plan_of(corpus_pipeline.keep_distinct_texts(spark, docs, "")).partition("LocalTableScan")
+    assert "LeftAnti" in unshuffled and "Exchange" not in unshuffled
+
+
 def test_packing_on_its_own_starts_every_odd_row(spark, odd_docs):
     first_pieces = values(corpus_pipeline.pack_sequences(spark, odd_docs, "").where("piece = 0"), "doc_id", "length")
     assert Counter(doc_id for doc_id, _ in first_pieces) == Counter(doc_id for doc_id, _ in ODD_ROWS)
@@ -94,6 +105,7 @@ def test_a_stopped_run_resumes_and_never_keeps_an_outdated_stage(spark, tmp_path
         return values(corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "stages"), resume), "id"), ran
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [adding(10), adding(100), adding(1000)])
+    monkeypatch.setattr(corpus_pipeline, "assemble_sequences", lambda pieces: pieces)
     spark.range(0, 1, 1, 1).write.parquet(str(tmp_path / "documents.parquet"))
     assert run(resume=True) == ([1110], [10, 100, 1000])
     assert run(resume=True) == ([1110], [])
