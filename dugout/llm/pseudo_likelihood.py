@@ -29,7 +29,7 @@ from dugout.llm.texts import annotate, blocks, split_words, valid_text
 from dugout.llm.training import share, sum_over_tasks
 from dugout.llm.window_network import EDGE, REACH, SYMBOLS, WindowNetwork
 from dugout.operators.relational import aggregate, stack
-from dugout.session import compute_partitions
+from dugout.session import shuffle_partitions
 from dugout.sources.scratch import materialize_as_table
 
 _ENTRY = np.dtype("<i4")
@@ -87,7 +87,7 @@ def _encoded(texts: DataFrame, lexicon: Lexicon, parts: int = 1) -> DataFrame:
 def _in_shards(encoded: DataFrame, shards: int) -> DataFrame:
     """One row per text, a shard's together and in an order that follows from their contents."""
     dealt = encoded.selectExpr("*", f"int(pmod(xxhash64(lot), {shards})) AS shard")
-    spread = dealt.repartitionById(min(shards, compute_partitions(encoded.sparkSession)), "shard")
+    spread = dealt.repartitionById(min(shards, shuffle_partitions(encoded.sparkSession)), "shard")
     either = (f"first({name}, true) AS {name}" for name in ("doc_id", "entries", "beyond_head", "spelt_bytes"))
     return aggregate(spread, ["shard", "lot", "row_no"], *either).sortWithinPartitions("shard", "lot")
 
@@ -146,7 +146,7 @@ def _scored(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa
 
 def _scores(encoded: DataFrame, lexicon: Lexicon, network: WindowNetwork) -> DataFrame:
     schema = f"doc_id {dict(encoded.dtypes)['doc_id']}, spelt_bytes BIGINT, n_tokens BIGINT, of_codes DOUBLE"
-    rows = _in_shards(encoded, compute_partitions(encoded.sparkSession))
+    rows = _in_shards(encoded, shuffle_partitions(encoded.sparkSession))
     scored = rows.mapInArrow(partial(_scored, shared=_share_with_codes(network, lexicon)), schema)
     log_prob = "of_codes - zeroifnull(spelt_bytes) * ln(256) AS log_prob"
     return scored.selectExpr("doc_id", "n_tokens", log_prob).selectExpr(
