@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,13 +50,13 @@ class Categories:
         pairs = ((column, category) for column, categories in self.by_column.items() for category in categories)
         return {flag_column(*pair): pair for pair in pairs}
 
-    def with_flag_columns(self, rows: DataFrame) -> DataFrame:
-        """Add a column for each flag that ``rows`` don't have yet, which is how a model takes them."""
+    def with_flag_columns(self, rows: DataFrame, only: Collection[str] | None = None) -> DataFrame:
+        """Add a column for each flag, or ``only`` for some, that ``rows`` don't have yet. A model takes them so."""
         present = set(rows.columns)
         flags = [
             f"int(string({quoted(column)}) <=> {text_literal(category)}) AS {name}"
             for name, (column, category) in self.flags().items()
-            if name not in present
+            if name not in present and (only is None or name in only)
         ]
         return rows.selectExpr("*", *flags) if flags else rows
 

@@ -125,7 +125,7 @@ class PointsModel:
     high: np.ndarray | None = None
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        rows = self.categories.with_flag_columns(rows)
+        rows = self.categories.with_flag_columns(rows, self.features)
         return with_predictions(rows.selectExpr("*", f"{weights_literal(self.weights)} AS weights"), self.features)
 
     def to_table(self, spark: SparkSession) -> DataFrame:
