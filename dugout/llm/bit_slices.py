@@ -4,10 +4,15 @@ A *bitmap* has one bit per row, in 64-bit words along the last axis of an array.
 each of its binary digits along the first axis, least significant first. Axes in between hold independent numbers.
 """
 
+from __future__ import annotations
+
 import numpy as np
 
 WORD = np.dtype("<u8")
 
+_LONGEST_RUN = 8
+_TABLE_BYTES = 48 * 2**20
+
 
 def bitmaps(flags: np.ndarray) -> np.ndarray:
     """Pack the last axis of ``flags``."""
@@ -22,44 +27,76 @@ def sliced(values: np.ndarray) -> np.ndarray:
 
 
 def add(first: np.ndarray, second: np.ndarray, total: np.ndarray) -> None:
-    """Add all rows at once with a ripple of carries. ``total`` comes as zeros, with one slice more than the longer."""
+    """Add all rows at once with a ripple of carries. ``total`` gets one slice more than the longer, and may be it."""
     longer, shorter = (first, second) if len(first) >= len(second) else (second, first)
-    carry = total[len(longer)]
-    for digit, ours in enumerate(longer):
-        either = ours ^ shorter[digit] if digit < len(shorter) else ours
-        np.bitwise_xor(either, carry, out=total[digit])
+    carry, (either, both) = total[len(longer)], np.empty((2, *total.shape[1:]), WORD)
+    np.bitwise_and(longer[0], shorter[0], out=carry)
+    np.bitwise_xor(longer[0], shorter[0], out=total[0])
+    for ours, theirs, digit in zip(longer[1:], shorter[1:], total[1:]):
+        np.bitwise_xor(ours, theirs, out=either)
+        np.bitwise_and(ours, theirs, out=both)
+        np.bitwise_xor(either, carry, out=digit)
         carry &= either
-        if digit < len(shorter):
-            carry |= ours & shorter[digit]
+        carry |= both
+    for ours, digit in zip(longer[len(shorter) :], total[len(shorter) :]):
+        np.bitwise_xor(ours, carry, out=digit)
+        carry &= ~digit
 
 
-def _sum_of_terms(terms: np.ndarray) -> np.ndarray:
-    """Add up the numbers along the second axis, half of them to the other half until one is left."""
-    while (count := terms.shape[1]) > 1:
-        half = count // 2
-        sums = np.zeros((len(terms) + 1, count - half, *terms.shape[2:]), WORD)
-        add(terms[:, :half], terms[:, half : 2 * half], sums[:, :half])
-        sums[:-1, half:] = terms[:, 2 * half :]
-        terms = sums
-    return terms[:, 0]
+def _trimmed(numbers: np.ndarray) -> np.ndarray:
+    while len(numbers) > 1 and not numbers[-1].any():
+        numbers = numbers[:-1]
+    return numbers
 
 
-def weighted_sums(attributes: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """For each row of ``weights``, which aren't negative, the weighted sum of the attributes along the second axis.
+class SubsetSums:
+    """The sums of all subsets of each ``run`` consecutive attributes, which lie along the second axis.
 
-    The attributes whose weight has a binary digit set are added up, and join the total shifted by that digit. The last
-    attribute must be zero and has no weight; it fills up the shorter lists of terms.
+    A weighted sum adds up, for each binary digit, the attributes whose weight has it set. With this table that is one
+    term per run, and all queries share the additions within the runs (Peled and Liu, "A New Hardware Realization of
+    Digital Filters", 1974).
     """
-    total = np.zeros((0, len(weights), attributes.shape[-1]), WORD)
-    for digit in range(int(weights.max(initial=0)).bit_length()):
-        is_set = weights >> digit & 1
-        chosen = np.sort(np.where(is_set, np.arange(weights.shape[1]), weights.shape[1]))
-        part = _sum_of_terms(attributes.take(chosen[:, : is_set.sum(axis=1).max(initial=1)].T, axis=1))
-        grown = np.zeros((max(len(total), digit + len(part)) + 1, *total.shape[1:]), WORD)
-        grown[:digit] = total[:digit]
-        add(total[digit:], part, grown[digit:])
-        total = grown
-    return total
+
+    def __init__(self, attributes: np.ndarray, run: int):
+        slices, width, words = attributes.shape
+        members = np.pad(attributes, [(0, 0), (0, -width % run), (0, 0)]).reshape(slices, -1, run, words)
+        table = np.zeros((slices + (run - 1).bit_length() + 1, 2**run, members.shape[1], words), WORD)
+        for member in range(run):
+            without, including = table[:, : 2**member], table[:, 2**member : 2 ** (member + 1)]
+            add(without[: slices + member.bit_length()], members[:, None, :, member].copy(), including)
+        table = _trimmed(table)
+        self.run, self.runs, self.table = run, members.shape[1], table.reshape(len(table), -1, words)
+
+    @classmethod
+    def for_queries(cls, attributes: np.ndarray, queries: int) -> SubsetSums:
+        """With runs as long as pays for that many ``queries`` and fits ``_TABLE_BYTES``, which changes no sum."""
+        fitting = (run for run in range(1, _LONGEST_RUN + 1) if 2 * attributes.nbytes * 2**run <= run * _TABLE_BYTES)
+        return cls(attributes, min(max(fitting, default=1), attributes.shape[1], (queries // 2 + 1).bit_length()))
+
+    def weighted(self, weights: np.ndarray) -> tuple[np.ndarray, int]:
+        """For each row of ``weights`` the weighted sum of the attributes plus a bias, and that bias.
+
+        Weights are read in two's complement, whose top digit counts against the sum. Adding that part with all digits
+        flipped subtracts it but for the bias, which keeps every sum from being negative and their order as it is.
+        """
+        padded = np.pad(weights, [(0, 0), (0, self.runs * self.run - weights.shape[1])])
+        by_run, top = padded.reshape(-1, self.runs, self.run), int(np.maximum(padded, ~padded).max()).bit_length()
+        slices = len(self.table) + (self.runs - 1).bit_length()
+        total = np.zeros((top + slices + 1, len(weights), self.table.shape[-1]), WORD)
+        for digit in range(top + 1):
+            subsets = (by_run >> digit & 1) @ (1 << np.arange(self.run))
+            part = self._sum((subsets * self.runs + np.arange(self.runs)).T)
+            add(total[digit : digit + slices], ~part if digit == top else part, total[digit:])
+        return total, (2**slices - 1) << top
+
+    def _sum(self, entries: np.ndarray) -> np.ndarray:
+        """The sum of the table's ``entries`` in each column. Halving keeps only a few partial sums in the cache."""
+        if len(entries) == 1:
+            return self.table.take(entries[0], axis=1)
+        first, second = self._sum(entries[::2]), self._sum(entries[1::2])
+        total = np.empty((len(first) + 1, *first.shape[1:]), WORD)
+        add(first, second, total)
+        return total
 
 
 def greatest(numbers: np.ndarray, eligible: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -67,7 +104,7 @@ def greatest(numbers: np.ndarray, eligible: np.ndarray, count: int) -> tuple[np.
 
     From the most significant slice downward, the rows still tied are split by that digit. Those with it set are in if
     there is room for all of them, and otherwise are the only ones still tied. The rows that are tied at the end have
-    exactly the boundary value, and the first of them take the places that are left.
+    exactly the boundary value, and the first of them take the places that are left. Values are taken modulo 2**64.
     """
     certain, tied = np.zeros_like(eligible), eligible
     for digit in numbers[::-1]:
@@ -77,8 +114,8 @@ def greatest(numbers: np.ndarray, eligible: np.ndarray, count: int) -> tuple[np.
     places_left = count - np.bitwise_count(certain).sum(axis=1, dtype=np.int64)
     found = _first_rows(certain, np.full(len(certain), count)), _first_rows(tied, places_left)
     which, rows = map(np.concatenate, zip(*found))
-    digits = numbers[:, which, rows // 64] >> (rows % 64).astype(WORD) & 1
-    return which, rows, (1 << np.arange(len(numbers))) @ digits.astype(np.int64)
+    digits = numbers[:64, which, rows // 64] >> (rows % 64).astype(WORD) & 1
+    return which, rows, (1 << np.arange(len(digits), dtype=WORD)) @ digits
 
 
 def _first_rows(maps: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

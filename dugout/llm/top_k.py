@@ -52,14 +52,13 @@ def _blocks(batches: Iterator[pa.RecordBatch], block_rows: int) -> Iterator[pa.R
 
 
 class _Block:
-    """A block inside a task. A negative weight takes its dimension's complement, in which all digits are flipped."""
+    """A block inside a task."""
 
     def __init__(self, ids: pa.ListScalar, lows: pa.ListScalar, slices: pa.BinaryScalar):
         self.ids, self.lows = ids.values.to_numpy(), lows.values.to_numpy()
         self.everyone = bit_slices.bitmaps(np.ones(len(self.ids), bool))
-        plain = np.frombuffer(slices.as_py(), bit_slices.WORD).reshape(-1, len(self.lows), len(self.everyone))
-        self.highs = self.lows + (2 ** len(plain) - 1)
-        self.attributes = np.concatenate([plain, ~plain, np.zeros_like(plain[:, :1])], axis=1)
+        self.attributes = np.frombuffer(slices.as_py(), bit_slices.WORD).reshape(-1, len(self.lows), len(self.everyone))
+        self.highs = self.lows + (2 ** len(self.attributes) - 1)
 
     def best(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[np.ndarray]:
         """The ``k`` best rows of this block for each query, as columns of the query's index, the id and the score."""
@@ -67,11 +66,12 @@ class _Block:
         queries = np.pad(queries[:, :width], [(0, 0), (0, max(width - queries.shape[1], 0))])
         if (np.abs(queries) @ (np.abs(self.lows) + np.abs(self.highs)).astype(float)).max() >= 2.0**62:
             raise ValueError("scores could exceed 64 bits; choose a smaller scale")
+        subset_sums, of_lows = bit_slices.SubsetSums.for_queries(self.attributes, len(queries)), queries @ self.lows
         for start in range(0, len(queries), step):
-            rising, falling = (np.maximum(sign * queries[start : start + step], 0) for sign in (1, -1))
-            sums = bit_slices.weighted_sums(self.attributes, np.hstack([rising, falling]))
-            which, rows, scores = bit_slices.greatest(sums, self._others(query_ids[start : start + step]), k)
-            yield np.stack([start + which, self.ids[rows], scores + (rising @ self.lows - falling @ self.highs)[which]])
+            sums, bias = subset_sums.weighted(queries[start : start + step])
+            which, rows, biased = bit_slices.greatest(sums, self._others(query_ids[start : start + step]), k)
+            scores = (biased - bias % 2**64).view(np.int64) + of_lows[start + which]
+            yield np.stack([start + which, self.ids[rows], scores])
 
     def _others(self, query_ids: np.ndarray) -> np.ndarray:
         """For each query, the bitmap of the rows that have another id."""

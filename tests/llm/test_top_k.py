@@ -34,10 +34,11 @@ def scattered(rows: int, width: int, spread: float = 0.3) -> list[tuple]:
 @given(st.integers(0), st.integers(1, 200), st.integers(1, 9), st.sampled_from([1, 2, 9, 2**20]), st.integers(1, 70))
 def test_sliced_sums_and_their_greatest_rows(seed, rows, width, bound, count):
     random = np.random.default_rng(seed)
-    table, weights = random.integers(0, bound, (width, rows)), random.integers(0, bound, (3, width))
+    table, weights = random.integers(0, bound, (width, rows)), random.integers(-bound, bound, (3, width))
     eligible = random.random((3, rows)) < 0.8
-    sums = bit_slices.weighted_sums(bit_slices.sliced(np.vstack([table, np.zeros(rows, int)])), weights)
-    which, found, scores = bit_slices.greatest(sums, bit_slices.bitmaps(eligible), count)
+    sums, bias = bit_slices.SubsetSums(bit_slices.sliced(table), run=1 + seed % 8).weighted(weights)
+    which, found, biased = bit_slices.greatest(sums, bit_slices.bitmaps(eligible), count)
+    scores = biased.astype(np.int64) - bias
     for query, exact in enumerate(weights @ table):
         best = sorted((-exact[row], row) for row in np.flatnonzero(eligible[query]))[:count]
         assert sorted(zip(-scores[which == query], found[which == query])) == best
