@@ -196,18 +196,53 @@ def demanded_frontiers(pool_offers: DataFrame, wanted: DataFrame, pool: Sequence
     return _merged(of_squads, [*pool, "shape"], step, grain=grain)
 
 
+def _shape(quotas: Sequence[int]) -> str:
+    return f"{shape_of(counts_array(quotas))} AS shape"
+
+
+def position_frontiers(lines: DataFrame, pool: Sequence[str], quotas: Sequence[int], places: int = 1) -> DataFrame:
+    """The steps of each pool and ``slot`` for the head count that one formation needs there."""
+    return _line_steps(lines, pool, places).where(f"size = {counts_array(quotas)}[slot] AND size > 0").drop("size")
+
+
+def half_frontiers(positions: DataFrame, pool: Sequence[str], quotas: Sequence[int], places: int = 1) -> DataFrame:
+    """The steps of each pool and ``half`` of one formation, from its ``position_frontiers``."""
+    step = positions.drop(*pool, "slot").columns
+    placed = positions.selectExpr("*", _shape(quotas), f"{_line_places()}[slot] AS place")
+    return _merged(placed.selectExpr(*pool, *step, "place.*", *ANY_BUDGET), [*pool, "half"], step, places)
+
+
+def squad_frontiers(
+    halves: DataFrame, pool: Sequence[str], quotas: Sequence[int], budgets: Sequence[str] = ANY_BUDGET, places: int = 1
+) -> DataFrame:
+    """The steps, not yet ``rising`` across bands, of one formation in every pool, from its ``half_frontiers``."""
+    step = halves.drop(*pool, "half").columns
+    placed = halves.selectExpr("*", _shape(quotas), f"filter({_half_places()}, place -> place.half = half)[0] AS place")
+    return _merged(placed.selectExpr(*pool, *step, "place.*", *budgets), pool, step, places)
+
+
 def same_frontiers(
     lines: DataFrame, pool: Sequence[str], quotas: Sequence[int], budgets: Sequence[str] = ANY_BUDGET, places: int = 1
 ) -> DataFrame:
-    """The steps, not yet ``rising`` across bands, of one formation in every pool, from its shortlisted ``lines``."""
-    line_steps = _line_steps(lines, pool, places)
-    step = line_steps.columns[len(pool) + 2 :]
-    shape = f"{shape_of(counts_array(quotas))} AS shape"
-    placed = line_steps.selectExpr("*", shape, f"{_line_places()}[slot] AS place")
-    of_halves = placed.where("size = place.size AND size > 0").selectExpr(*pool, *step, "place.*", *ANY_BUDGET)
-    halves = _merged(of_halves, [*pool, "half"], step, places)
-    placed = halves.selectExpr("*", shape, f"filter({_half_places()}, place -> place.half = half)[0] AS place")
-    return _merged(placed.selectExpr(*pool, *step, "place.*", *budgets), pool, step, places)
+    """The ``squad_frontiers`` of one formation, straight from every pool's shortlisted ``lines``."""
+    halves = half_frontiers(position_frontiers(lines, pool, quotas, places), pool, quotas, places)
+    return squad_frontiers(halves, pool, quotas, budgets, places)
+
+
+def halves_without(
+    depleted: DataFrame, positions: DataFrame, halves: DataFrame, pool: Sequence[str], quotas: Sequence[int]
+) -> DataFrame:
+    """The ``half_frontiers`` of each pool and ``absent`` athlete, given the one line that is ``depleted`` of them.
+
+    Only that position and its half are built anew. The rest comes from the whole pool's ``positions`` and ``halves``.
+    """
+    absence, with_half = [*pool, "absent"], ("*", _shape(quotas), f"get({_line_places()}, slot).half AS half")
+    changes = depleted.selectExpr(*with_half).selectExpr(*absence, "half", "slot AS changed")
+    same_half = positions.selectExpr(*with_half).join(changes, [*pool, "half"])
+    kept_positions = same_half.where("slot != changed").select("absent", *positions.columns)
+    rebuilt = half_frontiers(stack([position_frontiers(depleted, absence, quotas), kept_positions]), absence, quotas)
+    kept_half = halves.join(changes.selectExpr(*absence, "half AS changed"), list(pool)).where("half != changed")
+    return stack([rebuilt, kept_half.drop("changed")])
 
 
 def as_of(asked: DataFrame, steps: DataFrame, keys: Sequence[str]) -> DataFrame:

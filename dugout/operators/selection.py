@@ -51,6 +51,11 @@ def answer_requests(pool_offers: DataFrame, asked: DataFrame, pool: Sequence[str
     return answer_from(steps, distinct, pool)
 
 
+def _only(budget: float) -> list[str]:
+    """SQL for the range of budgets that holds just this one."""
+    return [f"{spending_limit(f'{budget}D')} AS {end}" for end in ("low", "high")]
+
+
 def best_squads(
     lines: DataFrame, pool: Sequence[str], head_counts: Sequence[int], budget: float, places: int = 1
 ) -> DataFrame:
@@ -58,25 +63,30 @@ def best_squads(
 
     ``lines`` must be deep enough for ``places - 1`` more athletes in every position. A pool may have fewer, or none.
     """
-    budgets = [f"{spending_limit(f'{budget}D')} AS {end}" for end in ("low", "high")]
-    steps = frontiers.same_frontiers(lines, pool, head_counts, budgets, places)
+    steps = frontiers.same_frontiers(lines, pool, head_counts, _only(budget), places)
     return top_per_key(steps, pool, frontiers.BEST_FIRST, places)
 
 
 def dropout_squads(lines: DataFrame, pool: Sequence[str], head_counts: Sequence[int], budget: float) -> DataFrame:
     """For each ``absent`` starter of a pool's best squad, the best one without them, or nulls, beside the first.
 
-    ``lines`` must be deep enough for one more athlete in every position.
+    ``lines`` must be deep enough for one more athlete in every position. A frontier that an absence leaves as it was
+    is built once, for the whole pool.
     """
-    lines = materialize(lines)
-    best = best_squads(lines, pool, head_counts, budget)
-    absences = materialize(
-        best.selectExpr(*pool, "starter_ids AS best_ids", "value AS best_value", "explode(starter_ids) AS absent")
-    )
-    depleted = lines.join(absences.select(*pool, "absent"), list(pool)).selectExpr(
-        "* EXCEPT (line)", "filter(line, offer -> offer.athlete_id != absent) AS line"
-    )
-    return absences.join(best_squads(depleted, [*pool, "absent"], head_counts, budget), [*pool, "absent"], "left")
+
+    def best_of(halves: DataFrame, keys: Sequence[str]) -> DataFrame:
+        steps = frontiers.squad_frontiers(halves, keys, head_counts, _only(budget))
+        return top_per_key(steps, keys, frontiers.BEST_FIRST, 1)
+
+    lines, absence = materialize(lines), [*pool, "absent"]
+    positions = materialize_as_table(frontiers.position_frontiers(lines, pool, head_counts))
+    halves = materialize_as_table(frontiers.half_frontiers(positions, pool, head_counts))
+    starters = "starter_ids AS best_ids", "value AS best_value", "explode(starter_ids) AS absent"
+    absences = materialize_as_table(best_of(halves, pool).selectExpr(*pool, *starters))
+    own_lines = lines.join(absences.select(absence), list(pool)).where("array_contains(line.athlete_id, absent)")
+    depleted = own_lines.selectExpr("* EXCEPT (line)", "filter(line, offer -> offer.athlete_id != absent) AS line")
+    without = frontiers.halves_without(depleted, positions, halves, pool, head_counts)
+    return absences.join(best_of(without, absence), absence, "left")
 
 
 def successive_squads(

@@ -79,6 +79,30 @@ def test_a_near_best_answer_does_not_depend_on_other_requests(spark):
     assert all(squad and squad == found[0, *request] for (_, *request), squad in found.items())
 
 
+@pytest.mark.parametrize("quotas", [(1, 2, 1, 2, 1), (1, 2, 0, 2, 0), (1, 1, 0, 0, 0)])
+def test_dropouts_in_small_tied_pools_against_enumeration(spark, monkeypatch, quotas):
+    monkeypatch.setattr(frontiers, "_STEPS_PER_BAND", 2)
+    random, budget, expected = np.random.default_rng(7), 400 * sum(quotas), {}
+    drawn = random.integers([0, 0, -3], [5, 10, 4], (60, 16, 3)).tolist()
+    pools = [[(n, POSITIONS[slot], 100 * cost, value) for n, (slot, cost, value) in enumerate(own)] for own in drawn]
+    for pool, offers in enumerate(pools):
+        everyone = plain.all_squads(offers, quotas)
+        for absent in best[2] if (best := plain.best_of(everyone, budget)) else []:
+            expected[pool, absent] = plain.best_of([squad for squad in everyone if absent not in squad[2]], budget)
+    lines = shortlist(offer_table(spark, *pools), ["pool_id"], [quota + 1 for quota in quotas])
+    rows = selection.dropout_squads(lines, ["pool_id"], quotas, budget / 100).collect()
+    assert len(rows) == len(expected) and None in expected.values() and any(expected.values())
+    assert {(r.pool_id, r.absent): r.starter_ids and (-r.value, r.cost, r.starter_ids) for r in rows} == expected
+
+
+def test_a_dropout_rebuilds_only_its_own_position(spark, monkeypatch):
+    built, build = [], frontiers.position_frontiers
+    monkeypatch.setattr(frontiers, "position_frontiers", lambda rows, *rest: built.append(rows) or build(rows, *rest))
+    lines = shortlist(offer_table(spark, value_follows_price(50, 40)), ["pool_id"], [4] * 5)
+    selection.dropout_squads(lines, ["pool_id"], plain.FOUR_THREE_THREE, 137)
+    assert [rows.count() for rows in built] == [5, 11]
+
+
 def test_a_budget_gets_the_best_step_up_to_and_including_its_amount(spark):
     rows = [(1, 10, 5, [3]), (1, 20, 7, [4]), (1, 20, 7, [2]), (1, 30, 7, [1]), (2, 0, 99, [9])]
     steps = small_table(spark, rows, "pool_id INT, cost BIGINT, value BIGINT, starter_ids ARRAY<BIGINT>")
