@@ -7,13 +7,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+COMPACT_EVERY = 100
+
 
 @dataclass(frozen=True)
 class LiveTable:
     """A ``stream``, what to ``apply`` to each micro-batch and its tag, and how to ``read`` the result under ``folder``.
 
-    Every micro-batch adds a folder for readers to combine. ``compact`` folds them into one, and is meant to be called
-    now and then while the stream is stopped.
+    Every micro-batch adds a folder for readers to combine, and ``compact`` folds them into one. A running stream does
+    that itself. Anyone else may call it only while the stream is stopped.
     """
 
     stream: DataFrame
@@ -22,15 +24,25 @@ class LiveTable:
     read: Callable[[], DataFrame]
     compact: Callable[[], None]
 
-    def start(self, **trigger: object) -> StreamingQuery:
-        """Start from where the last run stopped, with a Spark trigger such as ``processingTime="1 minute"``."""
-        writer = self.stream.writeStream.foreachBatch(lambda batch, number: self.apply(batch, f"batch{number}"))
+    def start(self, compact_every: int | None = COMPACT_EVERY, **trigger: object) -> StreamingQuery:
+        """Start from where the last run stopped, with a Spark trigger such as ``processingTime="1 minute"``.
+
+        The table is rewritten in full after ``compact_every`` batches, counted across runs, so readers never combine
+        more than that many with it. With ``None`` it is left to the caller.
+        """
+
+        def store(batch: DataFrame, number: int) -> None:
+            if compact_every and number and number % compact_every == 0:
+                self.compact()
+            self.apply(batch, f"batch{number}")
+
+        writer = self.stream.writeStream.foreachBatch(store)
         writer = writer.trigger(**trigger) if trigger else writer
         return writer.outputMode("update").option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
-    def catch_up(self) -> DataFrame:
+    def catch_up(self, compact_every: int | None = COMPACT_EVERY) -> DataFrame:
         """Process everything that has landed since the last run, and return the table."""
-        self.start(availableNow=True).awaitTermination()
+        self.start(compact_every, availableNow=True).awaitTermination()
         return self.read()
 
 

@@ -93,6 +93,23 @@ def test_a_backlog_is_worked_off_in_batches_and_the_table_folded(spark, small_di
     assert len({Path(file).parent for file in live.read().inputFiles()}) == 1
 
 
+@pytest.mark.parametrize(
+    ("live_table", "streamed", "sql", "compact_every"),
+    [
+        (feeds.live_market_status, "market_payloads", feeds_sql.STREAM_MARKET_STATUS, 1),
+        (reports.live_athlete_form, "round_stats", reports_sql.STREAM_ATHLETE_FORM, 2),
+    ],
+    ids=["stopped after folding", "folded after a stop"],
+)
+def test_a_stream_folds_its_own_table(in_three_deliveries, small_dir, live_table, streamed, sql, compact_every):
+    def query(spark, data_dir, output_dir):
+        return live_table(Tables(spark, data_dir), output_dir).catch_up(compact_every)
+
+    result = in_three_deliveries(query, [streamed])
+    assert_same(result, duck(small_dir, sql))
+    assert len({Path(file).parent for file in result.inputFiles()}) == 2
+
+
 @pytest.mark.parametrize(
     ("live_table", "table", "key", "kind", "most_rows"),
     [
