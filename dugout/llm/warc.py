@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from dugout.llm.seekable import BundleWriter, frame_offsets, read_frame
-from dugout.operators.relational import aggregate, look_up
+from dugout.operators.relational import aggregate, look_up, stack
+from dugout.session import compute_partitions
 from dugout.sources.scratch import materialize_as_table
 
 _INDEX = pa.schema(
@@ -54,14 +55,16 @@ _BLANK_LINE = b"\r\n\r\n"
 _UNKNOWN_DATE = datetime(1970, 1, 1, tzinfo=UTC)
 _INDEX_BATCH = 10_000
 _FRAMES_PER_READ = 8
+_COPIES_PER_RUN = 10_000
 
 
 def _sha1(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def _record_id(capture: str) -> str:
-    return uuid.uuid5(uuid.NAMESPACE_URL, capture).urn
+def _record_id(capture: str, copy: int = 0) -> str:
+    first = uuid.uuid5(uuid.NAMESPACE_URL, capture)
+    return (uuid.uuid5(first, str(copy)) if copy else first).urn
 
 
 def _uri(url: str | None) -> str:
@@ -71,7 +74,7 @@ def _uri(url: str | None) -> str:
 def _format_record(page: dict, date: str) -> tuple[dict, bytes]:
     """A page's index columns and its record. A revisit keeps the HTTP header and leaves out the payload."""
     payload, original = page["payload"], page["original"]
-    record_id, record_type = _record_id(page["capture"]), "revisit" if original else "response"
+    record_id, record_type = _record_id(page["capture"], page["copy"]), "revisit" if original else "response"
     block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
     fields = {
         "WARC-Type": record_type,
@@ -151,23 +154,41 @@ def _read_bundles(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa
                 yield pa.RecordBatch.from_pylist(records, _RECORDS)
 
 
+def _with_copy_numbers(captures: DataFrame, repeats: DataFrame) -> DataFrame:
+    """Add ``copy``, which numbers equal rows from 0. ``repeats`` has the ``copies`` of each capture that has several.
+
+    Such a row is shuffled once per task and then multiplied again in runs, so no task gets all of its copies.
+    """
+    single = captures.join(repeats, "capture", "left_anti").selectExpr("*", "0L AS copy")
+    starts = f"explode(sequence(0L, copies - 1, {_COPIES_PER_RUN})) AS start"
+    runs = captures.join(repeats, "capture").distinct().selectExpr("*", starts)
+    spread = runs.repartition(compute_partitions(captures.sparkSession), "capture", "start")
+    numbers = f"explode(sequence(start, least(start + {_COPIES_PER_RUN}, copies) - 1)) AS copy"
+    return stack([single, spread.selectExpr(*captures.columns, numbers)])
+
+
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
-    """Add ``capture``, which names a row by its content, and for a revisit the ``original`` that it refers to.
+    """Add ``capture``, which names a row by its content, its ``copy``, and for a revisit its ``original``.
 
-    Only digests are grouped, and only the repeated ones are joined back. While those are few, no payload is shuffled.
+    Only names and digests are grouped, and only the repeated ones are joined back. While those are few, no other
+    payload is shuffled.
     """
     captures = pages.selectExpr("*", "sha2(payload, 256) AS digest").selectExpr(
         "*", "concat(coalesce(string(page_id), ''), ' ', digest, ' ', coalesce(url, '')) AS capture"
     )
+    measures = "count(*) AS copies", "max(length(payload)) AS bytes"
+    counted = materialize_as_table(aggregate(captures, ["capture", "digest", "page_id", "url"], *measures))
     groups = aggregate(
-        captures.where(F.length("payload") >= min_revisit_bytes),
+        counted.where(F.col("bytes") >= min_revisit_bytes),
         ["digest"],
         "min(struct(page_id IS NULL AS unnamed, page_id, capture, url)) AS first",
-        "count(*) AS copies",
+        "count(*) AS captures",
     )
-    repeated = materialize_as_table(groups.where("copies > 1").drop("copies"))
-    return captures.join(repeated, "digest", "left").selectExpr(
-        "page_id", "url", "payload", "capture", "IF(first.capture != capture, first, NULL) AS original"
+    revisited = materialize_as_table(groups.where("captures > 1").drop("captures"))
+    repeats = materialize_as_table(counted.where("copies > 1").select("capture", "copies"))
+    numbered = _with_copy_numbers(captures, repeats)
+    return numbered.join(revisited, "digest", "left").selectExpr(
+        "page_id", "url", "payload", "capture", "copy", "IF(first.capture != capture, first, NULL) AS original"
     )
 
 
@@ -192,10 +213,10 @@ class Archive:
         """Write a record for each row ``(page_id, url, html)``. The folder must not hold an archive yet.
 
         Of equal payloads of at least ``min_revisit_bytes``, that with the smallest page_id is the response and the
-        others revisit it. A null id ranks last and the URL breaks a tie. A repeated row repeats its record, identifier
-        included. Null html is an empty payload, and one longer than ``frame_bytes`` gets a frame to itself. URLs are
-        percent-encoded, and a missing one is ``about:blank``. Other columns are ignored, and an empty table gives an
-        archive without bundles.
+        others revisit it. A null id ranks last and the URL breaks a tie. A repeated row repeats its record under an
+        identifier of its own, and the same rows always get the same identifiers. Null html is an empty payload, and one
+        longer than ``frame_bytes`` gets a frame to itself. URLs are percent-encoded, and a missing one is
+        ``about:blank``. Other columns are ignored, and an empty table gives an archive without bundles.
         """
         payloads = pages.selectExpr(
             "bigint(page_id) AS page_id", "make_valid_utf8(url) AS url", "binary(coalesce(html, '')) AS payload"
