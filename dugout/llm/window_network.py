@@ -25,7 +25,7 @@ EDGE = -1
 
 _NEIGHBOURS = np.array([step for step in range(-REACH, REACH + 1) if step])
 _EMBEDDING, _HIDDEN, _OWN_GROUPS = 16, 32, OWN_SYMBOLS // MEMBERS
-_EMBEDDING_CELLS = np.arange((SYMBOLS + 1) * _EMBEDDING).reshape(-1, _EMBEDDING)
+_EMBEDDING_PAIRS = np.arange((SYMBOLS + 1) * _EMBEDDING // 2).reshape(SYMBOLS + 1, -1)
 
 # Early steps learn most, so training batches start small and grow by a few words with every step.
 _FIRST_BATCH, _BATCH_GROWTH, _LARGEST_BATCH = 32, 8, 4096
@@ -48,11 +48,11 @@ def _shapes(rank_bits: int) -> dict[str, tuple[int, ...]]:
 
 def _surprise(logits: np.ndarray, true_rows: np.ndarray) -> np.ndarray:
     """The negative log-softmax of each column at its true row. ``logits`` is overwritten with the gradient of that."""
-    true = true_rows, np.arange(len(true_rows))
+    cells, true = logits.reshape(-1), true_rows * np.int64(len(true_rows)) + np.arange(len(true_rows))
     logits -= logits.max(axis=0)
-    chosen, totals = logits[true], np.exp(logits, out=logits).sum(axis=0)
+    chosen, totals = cells.take(true), np.exp(logits, out=logits).sum(axis=0)
     logits *= 1 / totals
-    logits[true] -= 1
+    cells[true] -= 1
     return np.log(totals) - chosen
 
 
@@ -66,26 +66,46 @@ def _bit_surprise(logits: np.ndarray, ranks: np.ndarray, lengths: np.ndarray) ->
     return surprise
 
 
+def _by_group(weights: np.ndarray, vectors: np.ndarray, columns: list[slice]) -> np.ndarray:
+    """Each group's ``weights`` times its own ``columns`` of ``vectors``."""
+    products = np.empty((weights.shape[1], vectors.shape[1]), vectors.dtype)
+    for own_weights, own in zip(weights, columns):
+        np.matmul(own_weights, vectors[:, own], out=products[:, own])
+    return products
+
+
+def _with_bias(layers: dict[str, np.ndarray], name: str) -> np.ndarray:
+    return np.concatenate([layers[name], layers[f"{name}_bias"]], axis=-1)
+
+
 class _Pass:
-    """The ``surprise`` at some ``places`` in a run of ``codes``, and its gradients at the outputs, by symbol."""
+    """The ``surprise`` at some ``places`` in a run of ``codes``, and its gradients at the outputs, by symbol.
+
+    ``hidden_and_one`` has a last row of ones, so that a product with it includes the bias.
+    """
 
     def __init__(self, layers: dict[str, np.ndarray], codes: np.ndarray, symbols: np.ndarray, places: np.ndarray):
         self.places = places[np.argsort(symbols[places], kind="stable")]
         groups, members = np.divmod(symbols[self.places], MEMBERS)
-        self.columns = [slice(*ends) for ends in pairwise(np.searchsorted(groups, np.arange(GROUPS + 1)).tolist())]
-        self.contexts = symbols[self.places[:, None] + _NEIGHBOURS]
+        bounds = np.searchsorted(groups, np.arange(GROUPS + 1)).tolist()
+        self.columns = [slice(*ends) for ends in pairwise(bounds)]
+        self.contexts = symbols.take(self.places[:, None] + _NEIGHBOURS).astype(np.intp)
         self.inputs = layers["embeddings"].take(self.contexts, axis=0).reshape(len(places), -1)
-        self.hidden = np.maximum(layers["hidden"] @ self.inputs.T + layers["hidden_bias"], 0)
-        self.group = layers["group"] @ self.hidden + layers["group_bias"]
-        by_group = zip(layers["member"], layers["member_bias"], self.columns)
-        self.member = np.hstack([weights @ self.hidden[:, own] + bias for weights, bias, own in by_group])
+        self.hidden_and_one = np.empty((_HIDDEN + 1, len(places)), self.inputs.dtype)
+        self.hidden, self.hidden_and_one[-1] = self.hidden_and_one[:-1], 1
+        np.matmul(layers["hidden"], self.inputs.T, out=self.hidden)
+        self.hidden += layers["hidden_bias"]
+        np.maximum(self.hidden, 0, out=self.hidden)
+        self.group = _with_bias(layers, "group") @ self.hidden_and_one
+        self.member = _by_group(_with_bias(layers, "member"), self.hidden_and_one, self.columns)
         self.surprise = _surprise(self.group, groups) + _surprise(self.member, members)
 
-        self.first_ranked = self.columns[_OWN_GROUPS].start
+        self.first_ranked = bounds[_OWN_GROUPS]
+        self.rank_columns = [slice(*ends) for ends in pairwise(end - self.first_ranked for end in bounds[_OWN_GROUPS:])]
         ranked, lengths_end = self.places[self.first_ranked :], len(layers["length_bias"])
         self.shapes, ranks = symbols[ranked] - OWN_SYMBOLS, codes[ranked] // SYMBOLS
-        by_group, lengths = zip(layers["rank"], self.columns[_OWN_GROUPS:]), np.frexp(ranks)[1]
-        self.rank = np.hstack([weights @ self.hidden[:, own] for weights, own in by_group])
+        self.rank_hidden, lengths = self.hidden[:, self.first_ranked :], np.frexp(ranks)[1]
+        self.rank = _by_group(layers["rank"], self.rank_hidden, self.rank_columns)
         self.rank[:lengths_end] += layers["length_bias"].take(self.shapes, axis=1)
         self.surprise[self.first_ranked :] += _surprise(self.rank[:lengths_end], lengths)
         self.surprise[self.first_ranked :] += _bit_surprise(self.rank[lengths_end:], ranks, lengths)
@@ -135,23 +155,22 @@ class WindowNetwork:
         gradient = WindowNetwork(self.rank_bits, np.zeros_like(self.parameters))
         layers, slopes, done = self.layers, gradient.layers, _Pass(self.layers, codes, symbols, places)
 
-        slopes["group"][:], slopes["group_bias"][:, 0] = done.group @ done.hidden.T, done.group.sum(axis=1)
-        hidden_error = layers["group"].T @ done.group
-        for group, own in enumerate(done.columns):
-            slopes["member"][group] = done.member[:, own] @ done.hidden[:, own].T
-            slopes["member_bias"][group, :, 0] = done.member[:, own].sum(axis=1)
-            hidden_error[:, own] += layers["member"][group].T @ done.member[:, own]
-        for group, own in enumerate(done.columns[_OWN_GROUPS:]):
-            rank_error = done.rank[:, own.start - done.first_ranked : own.stop - done.first_ranked]
-            slopes["rank"][group] = rank_error @ done.hidden[:, own].T
-            hidden_error[:, own] += layers["rank"][group].T @ rank_error
+        of_members = np.stack([done.member[:, own] @ done.hidden_and_one[:, own].T for own in done.columns])
+        for name, slope in (("group", done.group @ done.hidden_and_one.T), ("member", of_members)):
+            slopes[name][:], slopes[f"{name}_bias"][:] = slope[..., :-1], slope[..., -1:]
+        slopes["rank"][:] = [done.rank[:, own] @ done.rank_hidden[:, own].T for own in done.rank_columns]
         shapes, starts = np.unique(done.shapes, return_index=True)
         slopes["length_bias"][:, shapes] = np.add.reduceat(done.rank[: self.rank_bits + 1], starts, axis=1)
 
+        hidden_error = layers["group"].T @ done.group
+        hidden_error += _by_group(layers["member"].mT, done.member, done.columns)
+        hidden_error[:, done.first_ranked :] += _by_group(layers["rank"].mT, done.rank, done.rank_columns)
         hidden_error *= done.hidden > 0
         slopes["hidden"][:], slopes["hidden_bias"][:, 0] = hidden_error @ done.inputs, hidden_error.sum(axis=1)
-        cells = _EMBEDDING_CELLS.take(done.contexts, axis=0)
-        np.add.at(slopes["embeddings"].ravel(), cells.ravel(), (hidden_error.T @ layers["hidden"]).ravel())
+        # Read as complex numbers, the entries are scattered two at a time.
+        pair, pairs = np.result_type(self.parameters, np.complex64), _EMBEDDING_PAIRS.take(done.contexts, axis=0)
+        input_error = hidden_error.T @ layers["hidden"]
+        np.add.at(slopes["embeddings"].ravel().view(pair), pairs.ravel(), input_error.ravel().view(pair))
         return gradient.parameters
 
     def train(self, codes: np.ndarray, learning_rate: float, random: np.random.Generator) -> int:
