@@ -196,6 +196,34 @@ def demanded_frontiers(pool_offers: DataFrame, wanted: DataFrame, pool: Sequence
     return _merged(of_squads, [*pool, "shape"], step, grain=grain)
 
 
+def completing_frontiers(lines: DataFrame, wanted: DataFrame, pool: Sequence[str]) -> DataFrame:
+    """Like ``demanded_frontiers``, for the places that are still open beside the ids ``taken`` in each slot.
+
+    ``without`` names those ids in ``wanted`` and in the result, and ``lines`` must be deep enough for whole squads. A
+    position's or a half's frontier depends only on who is taken within it, so requests that agree there share it.
+    """
+    in_half = [f"string(array({', '.join(f'taken[{slot}]' for slot in slots)}))" for slots in _HALVES]
+    placed = wanted.selectExpr("*", f"posexplode({_line_places()}) AS (slot, place)").where("place.size > 0")
+    of_own_half = f"IF(slot IN {_HALVES[0]}, {', '.join(in_half)}) AS half_without"
+    of_own_line = "taken[slot] AS gone", "string(taken[slot]) AS line_without"
+    into_halves = placed.selectExpr(*pool, "slot", "place.*", of_own_half, *of_own_line).distinct()
+
+    line, half = [*pool, "line_without"], [*pool, "half_without", "half"]
+    needs = aggregate(into_halves, [*line, "slot", "gone"], "max(size) AS depth")
+    depleted = look_up(needs, lines.select(*pool, "slot", "line"), [*pool, "slot"]).selectExpr(
+        *line, "slot", "depth", "filter(line, offer -> NOT array_contains(gone, offer.athlete_id)) AS line"
+    )
+    line_steps = _line_steps(depleted.repartition(compute_partitions(lines.sparkSession), *line, "slot"), line)
+    step = line_steps.columns[len(line) + 2 :]
+    of_halves = look_up(line_steps, into_halves.drop("gone"), [*line, "slot", "size"])
+    halves = _merged(of_halves.selectExpr("*", *ANY_BUDGET), half, step)
+
+    into_squads = wanted.selectExpr("*", f"posexplode({_half_places()}) AS (number, place)").selectExpr(
+        *pool, "without", "shape", "low", "high", "place.*", f"array({', '.join(in_half)})[number] AS half_without"
+    )
+    return _merged(halves.join(into_squads, half), [*pool, "without", "shape"], step)
+
+
 def _shape(quotas: Sequence[int]) -> str:
     return f"{shape_of(counts_array(quotas))} AS shape"
 

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dugout.operators import selection
+from dugout.operators.completion import complete_requests
 from dugout.operators.ranking import top_per_key
 from dugout.operators.relational import aggregate, look_up, stack
 from dugout.operators.shortlist import DEPTHS, POOL_OBJECTIVE, eligible, offers, requested_shortlists
-from dugout.plans.squads import solve_scenarios
+from dugout.plans.squads import SQUAD_COLUMNS, solve_scenarios
 from dugout.rules import LARGEST_QUOTA, POSITIONS, SEASON, Season
 from dugout.sources.scratch import materialize
 from dugout.sources.tables import Tables
@@ -82,6 +83,19 @@ def manual_squad_bench(spark: SparkSession, data_dir: str, season: Season = SEAS
     )
 
 
+def completed_squads(spark: SparkSession, data_dir: str, season: Season = SEASON) -> DataFrame:
+    """Keep each manager's eligible picks, and fill the places that are open with the best that the budget still buys.
+
+    This finishes short squads and replaces athletes who were ruled out. One row per scenario with picks: who is kept,
+    who is added and the squad's totals, or the ``status`` that says why there is none.
+    """
+    tables = Tables(spark, data_dir)
+    picks, pool_offers = tables["manual_picks"], offers(tables["candidates"], season.current_round)
+    picking = tables["scenarios"].distinct().join(picks.select("scenario_id").distinct(), "scenario_id")
+    completed = complete_requests(pool_offers, selection.requests(picking), picks, POOL_OBJECTIVE)
+    return completed.selectExpr("scenario_id", "status", "kept_ids", "added_ids", *SQUAD_COLUMNS)
+
+
 def best_single_swap(spark: SparkSession, data_dir: str, season: Season = SEASON) -> DataFrame:
     """The one exchange within a position that most improves each legal hand-picked squad within its budget.
 
