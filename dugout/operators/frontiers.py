@@ -4,7 +4,7 @@ Such a *step* has a ``cost``, a ``value``, its ascending ``starter_ids``, the su
 and ``bench_slots``, with a bit for each position in which somebody is cheaper than all its starters. A frontier has at
 most one step per cost, however large its pool is and however closely value follows price.
 
-1. Each position's shortlist gives its frontiers for all head counts.
+1. The rows of each position's shortlist give its frontiers for all head counts.
 2. Those are merged into the two *halves* of a squad, defence and attack, which formations share.
 3. The halves are merged into each formation's frontier.
 
@@ -39,9 +39,10 @@ BEST_FIRST = "value DESC, cost, starter_ids"
 # The slots of the attack and of the defence. The first of each tends to have the longest frontier, so it is banded.
 _HALVES = ((3, 4), (1, 2, 0))
 _STEPS_PER_BAND = 1024
+_OFFERS_AT_ONCE = 1024
 
 _PLACE_VALUES = [100**place for place in reversed(range(len(POSITIONS)))]
-_OFFER_FIELDS = ("athlete_id", "slot", "cost", "value")
+_LINE_COLUMNS = ("slot", "depth", "athlete_id", "cost", "value")
 
 
 def shape_of(quotas: str) -> str:
@@ -66,31 +67,42 @@ def _as_rows(labels: pa.RecordBatch, found: Sequence[Steps], schema: pa.Schema)
     return pa.record_batch([*labels.take(np.arange(len(found)).repeat(counts)).columns, *amounts], schema)
 
 
-def _line_frontiers(line: pa.StructArray, slot: int, depth: int, places: int) -> Iterator[Steps]:
-    ids, _, cost, value, *carried = (field.fill_null(0).to_numpy() for field in line.sort(by="athlete_id").flatten())
-    is_dearer = cost > cost.min(initial=MORE_THAN_ANY_SQUAD)
-    for size, members in enumerate(pareto.line_frontiers(cost, value, depth, places)):
-        bench_slots = is_dearer[members].all(axis=1) * (2**slot if size else 0)
-        extras = np.column_stack([bench_slots, *(amount[members].sum(axis=1) for amount in carried)])
-        yield Steps(cost[members].sum(axis=1), value[members].sum(axis=1), ids[members], extras)
+def _line_frontiers(
+    rows: pa.RecordBatch, bounds: list[int], keys: Sequence[str], carried: Sequence[str], places: int
+) -> list:
+    """The columns of the steps of the lines between ``bounds``."""
+    starts, line = np.array(bounds[:-1]), np.arange(len(bounds) - 1).repeat(np.diff(bounds))
+    columns = (rows[name][: len(line)].fill_null(0).to_numpy() for name in ("athlete_id", "cost", "value", *carried))
+    ids, cost, value, *amounts = columns
+    own, members = pareto.line_frontiers(line, cost, value, rows["depth"].to_numpy()[starts], places)
+    own, members = own[members[:, 0] >= 0], members[members[:, 0] >= 0]
+    starters, sizes = members[members >= 0], (members >= 0).sum(axis=1)
+    offsets = np.append(0, sizes.cumsum())
+
+    def per_step(amount: np.ndarray, combine: np.ufunc = np.add) -> np.ndarray:
+        return combine.reduceat(amount[starters], offsets[:-1])
+
+    has_reserve = per_step(cost, np.minimum) > np.minimum.reduceat(cost, starts)[own]
+    bench_slots = has_reserve << rows["slot"].to_numpy()[starts[own]]
+    step = per_step(cost), per_step(value), pa.ListArray.from_arrays(offsets, ids[starters]), bench_slots
+    return [*rows.select(keys).take(starts[own]).columns, sizes, *step, *(per_step(1.0 * extra) for extra in amounts)]
 
 
 def _line_steps(lines: DataFrame, pool: Sequence[str], places: int = 1) -> DataFrame:
-    """The steps of each pool and ``slot`` for every ``size`` up to the line's depth. A carried null counts as 0."""
-    carried = [name for name in lines.schema["line"].dataType.elementType.names if name not in _OFFER_FIELDS]
-    step = ("0L AS cost", "0L AS value", "array(0L) AS starter_ids", "0 AS bench_slots")
-    keys, sums = [*pool, "slot"], (f"0D AS {name}" for name in carried)
-    schema = lines.selectExpr(*keys, "0 AS size", *step, *sums).schema.toNullable()
+    """The steps of each pool and ``slot`` for every ``size`` from 1 to the line's depth. A carried null counts as 0."""
+    keys, carried = [*pool, "slot"], [name for name in lines.columns if name not in (*pool, *_LINE_COLUMNS)]
+    step = ("0 AS size", "0L AS cost", "0L AS value", "array(0L) AS starter_ids", "0 AS bench_slots")
+    schema = lines.selectExpr(*keys, *step, *(f"0D AS {name}" for name in carried)).schema.toNullable()
     arrow_schema = to_arrow_schema(schema)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (batch.slice(index, 1) for batch in batches for index in range(len(batch))):
-            slot, depth = row["slot"][0].as_py(), row["depth"][0].as_py()
-            sizes = np.arange(depth + 1)
-            labels = row.select(keys).take(0 * sizes).append_column("size", pa.array(sizes))
-            yield _as_rows(labels, list(_line_frontiers(row["line"].flatten(), slot, depth, places)), arrow_schema)
+        parts = (batch.slice(at, _OFFERS_AT_ONCE) for batch in batches for at in range(0, len(batch), _OFFERS_AT_ONCE))
+        for rows, bounds in _whole_groups(parts, keys):
+            if len(bounds) > 1:
+                yield pa.record_batch(_line_frontiers(rows, bounds, keys, carried, places), arrow_schema)
 
-    return lines.where("slot IS NOT NULL").select(*keys, "depth", "line").mapInArrow(build, schema)
+    spread = lines.where("athlete_id IS NOT NULL").repartition(compute_partitions(lines.sparkSession), *keys)
+    return spread.sortWithinPartitions(*keys, "athlete_id").mapInArrow(build, schema)
 
 
 def rising(steps: DataFrame, keys: Sequence[str], grain: int = 1) -> DataFrame:
@@ -210,10 +222,8 @@ def completing_frontiers(lines: DataFrame, wanted: DataFrame, pool: Sequence[str
 
     line, half = [*pool, "line_without"], [*pool, "half_without", "half"]
     needs = aggregate(into_halves, [*line, "slot", "gone"], "max(size) AS depth")
-    depleted = look_up(needs, lines.select(*pool, "slot", "line"), [*pool, "slot"]).selectExpr(
-        *line, "slot", "depth", "filter(line, offer -> NOT array_contains(gone, offer.athlete_id)) AS line"
-    )
-    line_steps = _line_steps(depleted.repartition(compute_partitions(lines.sparkSession), *line, "slot"), line)
+    depleted = look_up(lines.drop("depth"), needs, [*pool, "slot"]).where("NOT array_contains(gone, athlete_id)")
+    line_steps = _line_steps(depleted.drop("gone"), line)
     step = line_steps.columns[len(line) + 2 :]
     of_halves = look_up(line_steps, into_halves.drop("gone"), [*line, "slot", "size"])
     halves = _merged(of_halves.selectExpr("*", *ANY_BUDGET), half, step)
@@ -265,7 +275,7 @@ def halves_without(
     Only that position and its half are built anew. The rest comes from the whole pool's ``positions`` and ``halves``.
     """
     absence, with_half = [*pool, "absent"], ("*", _shape(quotas), f"get({_line_places()}, slot).half AS half")
-    changes = depleted.selectExpr(*with_half).selectExpr(*absence, "half", "slot AS changed")
+    changes = depleted.selectExpr(*with_half).selectExpr(*absence, "half", "slot AS changed").distinct()
     same_half = positions.selectExpr(*with_half).join(changes, [*pool, "half"])
     kept_positions = same_half.where("slot != changed").select("absent", *positions.columns)
     rebuilt = half_frontiers(stack([position_frontiers(depleted, absence, quotas), kept_positions]), absence, quotas)

@@ -1,4 +1,4 @@
-"""The two steps of building frontiers that run inside a task: one position's, and one cost band of a merge.
+"""The two steps of building frontiers that run inside a task: single positions', and one cost band of a merge.
 
 A *frontier* holds the squads that are the best for some budget, as *steps* in order of cost. Of two squads the better
 has more value, then less cost, then the smaller ascending list of ids. With ``places`` above 1, a frontier also keeps
@@ -32,19 +32,52 @@ def _unbeaten(cost: np.ndarray, value: np.ndarray, places: int, ties: Sequence[n
     return order[value[1:] == _LEAST]
 
 
-def line_frontiers(cost: np.ndarray, value: np.ndarray, depth: int, places: int) -> list[np.ndarray]:
-    """For each head count from 0 to ``depth``, the frontier as rows of indices among athletes in order of id.
+def _by_group(group: np.ndarray, amount: np.ndarray) -> np.ndarray:
+    """Numbers from 0 up that compare as the pairs of ``group`` and ``amount`` do."""
+    if (int(np.ptp(amount)) + 1) * (int(group.max()) + 1) > _GREATEST:
+        amount = np.unique(amount, return_inverse=True)[1]
+    return group * (np.ptp(amount) + 1) + (amount - amount.min())
 
-    One pass over the athletes serves all head counts (Nemhauser and Ullmann, "Discrete Dynamic Programming and Capital
-    Allocation", 1969). They join by falling id, so that a newcomer wins every tie.
+
+def _unbeaten_by_group(group: np.ndarray, cost: np.ndarray, value: np.ndarray, places: int) -> np.ndarray:
+    """Like ``_unbeaten`` for many groups at once. The earlier entry wins a tie, and sorted runs are only merged."""
+    if not len(group):
+        return group
+    price, worth, kept = _by_group(group, cost), _by_group(group, value), np.zeros(len(group), bool)
+    order = price.argsort(kind="stable")
+    for _ in range(places):
+        waiting = order[~kept[order]]
+        rises = waiting[np.diff(np.maximum.accumulate(worth[waiting]), prepend=-1) > 0]
+        kept[rises[np.diff(price[rises], append=-1) != 0]] = True
+    return order[kept[order]]
+
+
+def line_frontiers(
+    line: np.ndarray, cost: np.ndarray, value: np.ndarray, depths: np.ndarray, places: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The frontiers of several lines for each head count from 0 to their ``depths``, given athletes by line and id.
+
+    Returns each step's line, and its members as a row of ascending indices that is filled up with -1. One pass over the
+    athletes serves all head counts (Nemhauser and Ullmann, "Discrete Dynamic Programming and Capital Allocation",
+    1969), and all lines take their turns together. Athletes join by falling id, so that a newcomer wins every tie.
     """
-    by_size = [np.zeros((int(size == 0), 2 + depth), np.int64) for size in range(depth + 1)]
-    for athlete in reversed(range(len(cost))):
-        for size in range(min(depth, len(cost) - athlete), 0, -1):
-            joining = [cost[athlete], value[athlete], *[0] * (depth - size), athlete, *[0] * (size - 1)]
-            squads = np.concatenate([by_size[size - 1] + joining, by_size[size]])
-            by_size[size] = squads[_unbeaten(squads[:, 0], squads[:, 1], places)]
-    return [squads[:, 2 + depth - size :] for size, squads in enumerate(by_size)]
+    athletes = np.sort(_unbeaten_by_group(line, cost, value, depths.max() + places - 1))
+    counts = np.bincount(line[athletes], minlength=len(depths))
+    starts, width = counts.cumsum() - counts, np.minimum(depths, counts).max(initial=1)
+
+    # A squad is a column with its frontier, which stands for a line and a head count, its cost and its value.
+    gains, squads = np.stack([np.ones_like(cost), cost, value]), np.zeros((3, len(depths)), np.int64)
+    squads[0], members = np.arange(len(depths)) * (width + 1), np.full((len(depths), width), -1, np.int32)
+    line_of, size_of = np.divmod(np.arange(len(depths) * (width + 1)), width + 1)
+    turns = np.where(size_of < depths[line_of], counts[line_of], 0)
+    for turn in reversed(range(turns.max())):
+        (growing,) = np.nonzero(turns[squads[0]] > turn)
+        joining = athletes[starts[line_of[squads[0, growing]]] + turn]
+        squads = np.hstack([squads.take(growing, axis=1) + gains.take(joining, axis=1), squads])
+        members = np.vstack([np.column_stack([joining, members.take(growing, axis=0)[:, :-1]]), members])
+        kept = _unbeaten_by_group(*squads, places)
+        squads, members = squads.take(kept, axis=1), members.take(kept, axis=0)
+    return line_of[squads[0]], members
 
 
 def merged(left: Steps, right: Steps, low: int, high: int, places: int) -> Steps:

@@ -83,8 +83,8 @@ def dropout_squads(lines: DataFrame, pool: Sequence[str], head_counts: Sequence[
     halves = materialize_as_table(frontiers.half_frontiers(positions, pool, head_counts))
     starters = "starter_ids AS best_ids", "value AS best_value", "explode(starter_ids) AS absent"
     absences = materialize_as_table(best_of(halves, pool).selectExpr(*pool, *starters))
-    own_lines = lines.join(absences.select(absence), list(pool)).where("array_contains(line.athlete_id, absent)")
-    depleted = own_lines.selectExpr("* EXCEPT (line)", "filter(line, offer -> offer.athlete_id != absent) AS line")
+    vacated = lines.selectExpr(*pool, "athlete_id AS absent", "slot").join(absences, absence, "left_semi")
+    depleted = lines.join(vacated, [*pool, "slot"]).where("athlete_id != absent")
     without = frontiers.halves_without(depleted, positions, halves, pool, head_counts)
     return absences.join(best_of(without, absence), absence, "left")
 

@@ -5,8 +5,8 @@ the quotas) and a whole-number ``cost`` and ``value``. One offer dominates anoth
 costs no more and is worth no less, with the lower id winning a full tie. A squad that needs ``depth`` athletes in a
 position never takes one with ``depth`` dominators, since one of those would be free to step in.
 
-A *line* is a pool's remaining offers in one position, as an array in order of cost. A row without a slot is never
-picked, but makes sure that a pool in which nobody is eligible still gets its (empty) shortlist.
+A *line* is a pool's remaining offers in one position, a row for each. An offer without a slot is never picked, but
+makes sure that a pool in which nobody is eligible still has a row in its shortlist, with a null athlete.
 """
 
 from collections.abc import Sequence
@@ -72,27 +72,22 @@ def _best_per_price(pool_offers: DataFrame, pool: Sequence[str], deepest: int) -
     return top_per_key(pool_offers, [*pool, "slot", "cost"], "value DESC, athlete_id", deepest, "price_rank")
 
 
-def _swept(rows: DataFrame, keys: Sequence[str], by_cost: str) -> DataFrame:
-    """Per key, the ``line`` that is left of the offers which the SQL aggregate ``by_cost`` puts in order."""
-    return aggregate(rows, keys, f"{by_cost} AS by_cost").selectExpr(*keys, fields_once(_SWEEP))
+def _swept(rows: DataFrame, keys: Sequence[str], fields: Sequence[str], counts: str) -> DataFrame:
+    """Per key, the ``line`` that is left of the offers for which ``counts`` holds, and each one's ``dominators``."""
+    entry = f"struct(cost, -value AS loss, athlete_id, struct({', '.join(fields)}) AS offer)"
+    by_cost = f"sort_array(collect_list({entry}) FILTER (WHERE {counts})).offer AS by_cost"
+    return aggregate(rows, keys, by_cost).selectExpr(*keys, fields_once(_SWEEP))
 
 
 def _lines(ranked_offers: DataFrame, pool: Sequence[str], depths: str, carry: Sequence[str]) -> DataFrame:
-    """Each pool and position's ``line`` for the SQL array ``depths``, and each entry's count of ``dominators``.
+    """The offers that have fewer dominators in their own price band than their ``depth`` in the SQL array ``depths``.
 
-    Every price band is swept on its own first. A band holds at most ``depth`` offers per price however large its pool
-    is, and only what survives there is brought together.
+    A band holds at most ``depth`` offers per price, however large its pool is.
     """
-    keys = [*pool, "slot", "depth"]
-    offer = f"struct({', '.join(['athlete_id', 'slot', 'cost', 'value', *carry])}) AS offer"
+    keys, fields = [*pool, "slot", "depth"], ["athlete_id", "cost", "value", *carry]
     banded = ranked_offers.selectExpr("*", f"get({depths}, slot) AS depth", f"cost DIV {_PRICE_BAND} AS band")
-    bands = _swept(
-        banded.repartition(*pool, "slot", "band"),
-        [*keys, "band"],
-        f"sort_array(collect_list(struct(cost, price_rank, {offer})) FILTER (WHERE price_rank <= depth)).offer",
-    )
-    spread = bands.repartition(compute_partitions(bands.sparkSession), *pool, "slot")
-    return _swept(spread, keys, "flatten(sort_array(collect_list(struct(band, line))).line)")
+    bands = _swept(banded.repartition(*pool, "slot", "band"), [*keys, "band"], fields, "price_rank <= depth")
+    return bands.selectExpr(*keys, "inline_outer(line)")
 
 
 def shortlist(
@@ -105,3 +100,10 @@ def shortlist(
 def requested_shortlists(pool_offers: DataFrame, demand: DataFrame, pool: Sequence[str]) -> DataFrame:
     """The lines that any of a pool's requests may need. ``demand`` has the ``DEPTHS`` of each pool asked for."""
     return _lines(look_up(_best_per_price(pool_offers, pool, LARGEST_QUOTA), demand, pool), pool, "depths", ())
+
+
+def undominated(lines: DataFrame, pool: Sequence[str]) -> DataFrame:
+    """Each ``line`` as an array by cost, swept once more across its bands, with each entry's ``dominators``."""
+    keys = [*pool, "slot", "depth"]
+    spread = lines.repartition(compute_partitions(lines.sparkSession), *pool, "slot")
+    return _swept(spread, keys, [name for name in lines.columns if name not in keys], "athlete_id IS NOT NULL")

@@ -6,7 +6,7 @@ from dugout.operators import selection
 from dugout.operators.completion import complete_requests
 from dugout.operators.ranking import top_per_key
 from dugout.operators.relational import aggregate, look_up, stack
-from dugout.operators.shortlist import DEPTHS, POOL_OBJECTIVE, eligible, offers, requested_shortlists
+from dugout.operators.shortlist import DEPTHS, POOL_OBJECTIVE, eligible, offers, requested_shortlists, undominated
 from dugout.plans.squads import SQUAD_COLUMNS, solve_scenarios
 from dugout.rules import LARGEST_QUOTA, POSITIONS, SEASON, Season
 from dugout.sources.scratch import materialize
@@ -113,7 +113,7 @@ def best_single_swap(spark: SparkSession, data_dir: str, season: Season = SEASON
         "collect_list(struct(athlete_id, cost, value)) AS picked",
     ).join(legal, "scenario_id")
     demand = aggregate(selection.requests(tables["scenarios"]), POOL_OBJECTIVE, DEPTHS)
-    options = requested_shortlists(pool_offers, demand, POOL_OBJECTIVE).selectExpr(
+    options = undominated(requested_shortlists(pool_offers, demand, POOL_OBJECTIVE), POOL_OBJECTIVE).selectExpr(
         *POOL_OBJECTIVE,
         "slot",
         "sort_array(transform(line, one -> struct(-one.value AS loss, one.cost, one.athlete_id))) AS best_first",

@@ -12,7 +12,7 @@ from dugout.operators import frontiers, selection
 from dugout.operators.frontier_table import FRONTIER, FrontierTable
 from dugout.operators.ranking import top_per_key
 from dugout.operators.relational import aggregate, look_up
-from dugout.operators.shortlist import POOL_OBJECTIVE, eligible, offers, shortlist
+from dugout.operators.shortlist import POOL_OBJECTIVE, eligible, offers, shortlist, undominated
 from dugout.operators.team_sheets import members, numbered_lines
 from dugout.rules import (
     DEFAULT_BUDGET,
@@ -57,11 +57,12 @@ def candidate_shortlist(spark: SparkSession, data_dir: str, season: Season = SEA
     """Per objective, the athletes beaten on both price and value by fewer rivals than a usual formation could field."""
     pool_offers = offers(Tables(spark, data_dir)["candidates"], season.current_round)
     lines = shortlist(pool_offers, POOL_OBJECTIVE, USUAL_DEPTHS, carry=["price_open", "tip"])
-    return lines.selectExpr(*POOL_OBJECTIVE, "inline(arrays_zip(line, dominators)) AS (offer, dominators)").selectExpr(
+    entries = "inline(arrays_zip(line, dominators)) AS (offer, dominators)"
+    return undominated(lines, POOL_OBJECTIVE).selectExpr(*POOL_OBJECTIVE, "slot", entries).selectExpr(
         "objective",
         "offer.athlete_id",
         "pool_id",
-        f"array{POSITIONS}[offer.slot] AS position",
+        f"array{POSITIONS}[slot] AS position",
         "offer.price_open",
         "offer.tip AS value",
         "dominators",

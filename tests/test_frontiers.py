@@ -71,6 +71,20 @@ def test_a_pool_of_6000_whose_value_follows_price_is_merged_by_several_tasks(spa
     assert cost <= 13700 and -loss >= 6855 - 25
 
 
+def test_lines_over_many_price_bands_and_batches_stay_a_row_per_athlete(spark, monkeypatch):
+    monkeypatch.setattr(frontiers, "_OFFERS_AT_ONCE", 7)
+    drawn = np.random.default_rng(1).integers([0, 0, -50], [5, 10**5, 50], (3, 200, 3)).tolist()
+    pools = [[(n, POSITIONS[slot], *amounts) for n, (slot, *amounts) in enumerate(own)] for own in drawn]
+    lines = shortlist(offer_table(spark, *pools), ["pool_id"], plain.FOUR_THREE_THREE)
+    assert {kind for _, kind in lines.dtypes} == {"int", "bigint"}
+    steps = frontiers.rising(frontiers.same_frontiers(lines, ["pool_id"], plain.FOUR_THREE_THREE), ["pool_id"])
+    assert values(steps, "pool_id", "cost", "value", "starter_ids") == [
+        (pool, cost, -loss, ids)
+        for pool, offers in enumerate(pools)
+        for loss, cost, ids in plain.frontier(offers, plain.FOUR_THREE_THREE)
+    ]
+
+
 def test_a_near_best_answer_does_not_depend_on_other_requests(spark):
     asked = [(plain.FOUR_THREE_THREE, budget) for budget in range(3000, 3000 + 64 * 250, 250)]
     by_pool = [[*asked, ((1, 3, 2, 9, 9), 20000)], asked[:1], asked[:63], asked]
@@ -100,7 +114,7 @@ def test_a_dropout_rebuilds_only_its_own_position(spark, monkeypatch):
     monkeypatch.setattr(frontiers, "position_frontiers", lambda rows, *rest: built.append(rows) or build(rows, *rest))
     lines = shortlist(offer_table(spark, value_follows_price(50, 40)), ["pool_id"], [4] * 5)
     selection.dropout_squads(lines, ["pool_id"], plain.FOUR_THREE_THREE, 137)
-    assert [rows.count() for rows in built] == [5, 11]
+    assert [rows.drop("athlete_id", "cost", "value").distinct().count() for rows in built] == [5, 11]
 
 
 def test_a_budget_gets_the_best_step_up_to_and_including_its_amount(spark):

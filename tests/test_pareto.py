@@ -32,7 +32,8 @@ def steps_of(offers, quotas, low=-1, high=MORE_THAN_ANY_SQUAD, places=1) -> list
     lines = []
     for position, quota in zip(POSITIONS, quotas):
         ids, cost, value = np.array([(o[0], *o[2:]) for o in offers if o[1] == position], np.int64).reshape(-1, 3).T
-        members = pareto.line_frontiers(cost, value, quota, places)[quota]
+        _, members = pareto.line_frontiers(0 * ids, cost, value, np.array([quota]), places)
+        members = members[(members >= 0).sum(axis=1) == quota, :quota]
         totals = cost[members].sum(axis=1), value[members].sum(axis=1)
         lines.append(pareto.Steps(*totals, ids[members], np.ones((len(members), 1))))
     if not all(len(line.cost) for line in lines):
@@ -75,6 +76,22 @@ def test_frontiers_hold_every_improvement(batch):
         assert steps_of(offers, quotas) == plain.frontier(offers, quotas)
 
 
+@settings(max_examples=200, deadline=None, database=None)
+@given(BATCHES, st.sampled_from([1, 40]))
+def test_lines_of_any_lengths_and_depths_that_are_built_together_each_get_their_own_frontiers(batch, repeats):
+    lines = [[o for o in offers if o[1] == position] for offers, _, _ in batch for position in POSITIONS]
+    depths = [quota for _, quotas, _ in batch for quota in quotas]
+    expected = [
+        [ids for size in range(depth + 1) for *_, ids in plain.frontier(own, np.eye(5, dtype=int)[n % 5] * size)]
+        for n, (own, depth) in enumerate(zip(lines, depths))
+    ]
+    line, ids, cost, value = np.array([(n, o[0], *o[2:]) for n, own in enumerate(lines * repeats) for o in own]).T
+    found = [[] for _ in lines * repeats]
+    for own, members in zip(*pareto.line_frontiers(line, cost, value, np.array(depths * repeats), 1)):
+        found[own].append(ids[members[members >= 0]].tolist())
+    assert found == expected * repeats
+
+
 @pytest.mark.parametrize("in_small_turns", [False, True])
 def test_full_size_pools_whose_value_follows_price_more_or_less(monkeypatch, in_small_turns):
     if in_small_turns:

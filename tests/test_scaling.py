@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from dugout.operators.bloom import possibly_among
 from dugout.operators.ranks import with_ranks
 from dugout.operators.relational import aggregate, look_up
-from dugout.operators.shortlist import shortlist
+from dugout.operators.shortlist import shortlist, undominated
 from dugout.operators.stats import latest_stats
 from dugout.plans import features, feeds, squads, weekly
 from dugout.plans.feeds_sql import BUILD_FEATURE_TABLE
@@ -53,7 +53,7 @@ def test_a_large_pool_shrinks_to_a_short_list_at_any_depth(spark, depth):
     offers = spark.range(200_000).selectExpr(
         "1 AS pool_id", "id AS athlete_id", "0 AS slot", "pmod(xxhash64(id), 4000) AS cost", "xxhash64(id, 1) AS value"
     )
-    (size,) = shortlist(offers, ["pool_id"], [depth]).selectExpr("size(line)").first()
+    (size,) = undominated(shortlist(offers, ["pool_id"], [depth]), ["pool_id"]).selectExpr("size(line)").first()
     assert depth <= size <= 25 * depth
 
 
