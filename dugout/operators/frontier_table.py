@@ -8,28 +8,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dugout.operators import frontiers, selection
-from dugout.operators.relational import look_up, stack
-from dugout.operators.shortlist import POOL_OBJECTIVE, eligible, offers
+from dugout.operators.relational import aggregate, look_up, stack
+from dugout.operators.shortlist import POOL_OBJECTIVE, offers
 from dugout.sources.scratch import materialize
 from dugout.sources.versions import Versions
 
-FRONTIER = [*POOL_OBJECTIVE, "shape"]
+_SHEET = [*POOL_OBJECTIVE, "edition"]
+FRONTIER = [*_SHEET, "shape"]
 
 _STEP = ["cost", "value", "starter_ids", "bench_slots"]
-_SCHEMA = """pool_id BIGINT, objective STRING, shape BIGINT, cost BIGINT, value BIGINT, starter_ids ARRAY<BIGINT>,
-    bench_slots INT, next_cost BIGINT, reserves ARRAY<BIGINT>"""
+_SCHEMA = """pool_id BIGINT, objective STRING, edition BIGINT, shape BIGINT, cost BIGINT, value BIGINT,
+    starter_ids ARRAY<BIGINT>, bench_slots INT, previous_cost BIGINT, next_cost BIGINT"""
 
-# An aggregate that names tip sheets by what they hold. A hash skips nulls, so it is told which tip is missing.
-_EDITION = """concat(count(*), '_', zeroifnull(sum(CAST(
-    xxhash64(pool_id, athlete_id, position, cost, isnull(points), points, appreciation) AS DECIMAL(20)))))"""
+# An aggregate that names a pool's offers by what they hold, in whatever order.
+_EDITION = """xxhash64(sum(CAST(xxhash64(athlete_id, slot, cost, value) AS DECIMAL(20)))
+    FILTER (WHERE slot IS NOT NULL)) AS edition"""
 
 
 @dataclass(frozen=True)
 class FrontierTable:
     """Whole frontiers by pool, objective and shape. Each is built when it is first asked for, and never again.
 
-    A step is the answer for the budgets from its ``cost`` up to ``next_cost``. Every frontier, even one without steps,
-    also has a heading: a row without a cost, which holds its pool's reserves.
+    A frontier is filed under the ``edition`` of its pool's offers. So none goes stale, and a corrected tip costs only
+    the frontiers of its own pool and objective. A step is the answer for the budgets from its ``cost`` up to
+    ``next_cost``. Every frontier, even one without steps, also has a heading, which is a row without a cost.
     """
 
     pool_offers: DataFrame
@@ -37,44 +39,65 @@ class FrontierTable:
 
     @classmethod
     def of(cls, candidates: DataFrame, current_round: int, output_dir: str) -> FrontierTable:
-        """The table under ``output_dir`` for exactly these sheets. Changed sheets get a new one, so none goes stale."""
-        (edition,) = eligible(candidates, current_round).selectExpr(_EDITION).first()
-        path = f"{output_dir}/frontiers/as_of_round={current_round}/sheets={edition}"
+        """The round's table under ``output_dir``, as it applies to these tip sheets."""
+        path = f"{output_dir}/frontiers/as_of_round={current_round}"
         return cls(offers(candidates, current_round), Versions(candidates.sparkSession, path))
 
-    def extend(self, wanted: DataFrame) -> None:
+    def prepare(self, asked: DataFrame) -> DataFrame:
+        """Store the frontiers that requests lack. Returns each distinct one with its ``edition`` and ``reserves``."""
+        sheets = aggregate(self.pool_offers, POOL_OBJECTIVE, _EDITION, selection.RESERVES)
+        prepared = materialize(look_up(asked.distinct(), sheets, POOL_OBJECTIVE, "left"))
+        self._extend(frontiers.demand(prepared.where("edition IS NOT NULL"), _SHEET))
+        return prepared
+
+    def answer(self, asked: DataFrame) -> DataFrame:
+        """Each distinct request with its ``status``, its exactly best squad and ``bench_ids``."""
+        prepared = self.prepare(asked)
+        steps = self._steps_for(prepared, "cost <= high")
+        return selection.benched(selection.answer_from(steps, prepared.drop("edition"), POOL_OBJECTIVE))
+
+    def upgrades(self, asked: DataFrame) -> DataFrame:
+        """Each distinct request with its ``shape``, the step that is ``best`` for its budget, and the ``upgrade``.
+
+        That is the cheapest squad that is worth more, or the cheapest of all if the budget affords none. Both are
+        structs, and null where there is no such squad. Equal requests ask once.
+        """
+        prepared, frontier = self.prepare(asked), [*POOL_OBJECTIVE, "shape"]
+        steps = self._steps_for(prepared, "(previous_cost <= high) IS NOT FALSE")
+        shaped = prepared.selectExpr(*asked.columns, f"{frontiers.shape_of('quotas')} AS shape")
+        budgets = shaped.where("shape IS NOT NULL").select(*frontier, "budget").distinct()
+        both = stack([steps.selectExpr(*frontier, "cost AS budget", f"struct({', '.join(_STEP)}) AS step"), budgets])
+        running = f"OVER (PARTITION BY {', '.join(frontier)} ORDER BY {{}} ROWS UNBOUNDED PRECEDING)"
+        around = both.selectExpr(
+            "*",
+            f"max(step) {running.format('budget, step IS NULL')} AS best",
+            f"min(step) {running.format('budget DESC, step IS NOT NULL')} AS upgrade",
+        )
+        return shaped.join(around.where("step IS NULL").drop("step"), budgets.columns, "left")
+
+    def steps(self) -> DataFrame:
+        """The steps of all editions."""
+        return self._rows().where("cost IS NOT NULL")
+
+    def _extend(self, wanted: DataFrame) -> None:
         """Build those of the distinct ``wanted`` frontiers that the table lacks, and add them in one commit."""
         missing, pool_offers = wanted.selectExpr(*FRONTIER, *frontiers.ANY_BUDGET), self.pool_offers
         if self.versions.committed():
-            missing = materialize(missing.join(self._headings(), FRONTIER, "left_anti"))
+            missing = materialize(missing.join(self._rows().where("cost IS NULL"), FRONTIER, "left_anti"))
             if missing.isEmpty():
                 return
-            pool_offers = pool_offers.join(missing.select("pool_id").distinct(), "pool_id", "left_semi")
+            pool_offers = look_up(pool_offers, missing.select(POOL_OBJECTIVE).distinct(), POOL_OBJECTIVE, "left_semi")
         steps = frontiers.rising(frontiers.demanded_frontiers(pool_offers, missing, POOL_OBJECTIVE), FRONTIER)
-        next_cost = f"lead(cost) OVER (PARTITION BY {', '.join(FRONTIER)} ORDER BY cost) AS next_cost"
-        reserves = selection.reserves(pool_offers, POOL_OBJECTIVE)
-        headings = look_up(missing.select(FRONTIER), reserves, POOL_OBJECTIVE, "left")
-        self.versions.write(stack([steps.selectExpr("*", next_cost), headings]))
-
-    def answer(self, asked: DataFrame) -> DataFrame:
-        """Each distinct request with its ``status``, its exactly best squad and ``bench_ids``.
+        by_cost = f"OVER (PARTITION BY {', '.join(FRONTIER)} ORDER BY cost)"
+        linked = steps.selectExpr("*", f"lag(cost) {by_cost} AS previous_cost", f"lead(cost) {by_cost} AS next_cost")
+        self.versions.write(stack([linked, missing.select(FRONTIER)]))
 
-        Only the steps that lie between a frontier's least and greatest budget are shuffled.
-        """
-        distinct = materialize(asked.distinct())
-        wanted = frontiers.demand(distinct, POOL_OBJECTIVE)
-        self.extend(wanted)
+    def _steps_for(self, prepared: DataFrame, is_in_reach: str) -> DataFrame:
+        """The current steps from a frontier's ``low`` budget on that are in reach of its ``high`` one."""
         same_frontier = " AND ".join(f"step.{key} = wanted.{key}" for key in FRONTIER)
-        is_needed = F.expr(f"{same_frontier} AND cost <= high AND (next_cost > low) IS NOT FALSE")
-        steps = self.steps().alias("step").join(wanted.alias("wanted"), is_needed, "left_semi")
-        answers = selection.answer_from(steps.select(*FRONTIER, *_STEP), distinct, POOL_OBJECTIVE)
-        return selection.with_bench(answers, self._headings(), FRONTIER)
-
-    def steps(self) -> DataFrame:
-        return self._rows().where("cost IS NOT NULL").drop("reserves")
-
-    def _headings(self) -> DataFrame:
-        return self._rows().where("cost IS NULL").select(*FRONTIER, "reserves")
+        is_needed = F.expr(f"{same_frontier} AND {is_in_reach} AND (next_cost > low) IS NOT FALSE")
+        wanted = frontiers.demand(prepared, _SHEET).alias("wanted")
+        return self.steps().alias("step").join(wanted, is_needed, "left_semi").select(*POOL_OBJECTIVE, "shape", *_STEP)
 
     def _rows(self) -> DataFrame:
         paths = [version.path for version in self.versions.committed()]

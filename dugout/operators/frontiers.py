@@ -205,7 +205,7 @@ def demanded_frontiers(pool_offers: DataFrame, wanted: DataFrame, pool: Sequence
     of_halves = look_up(line_steps, into_halves.select(*pool, "slot", "place.*").distinct(), [*pool, "slot", "size"])
     halves = _merged(of_halves.selectExpr("*", *ANY_BUDGET), [*pool, "half"], step, grain=grain)
     of_squads = halves.join(wanted.selectExpr("*", f"inline({_half_places()})"), [*pool, "half"])
-    return _merged(of_squads, [*pool, "shape"], step, grain=grain)
+    return _merged(of_squads, [name for name in wanted.columns if name not in ("low", "high")], step, grain=grain)
 
 
 def completing_frontiers(lines: DataFrame, wanted: DataFrame, pool: Sequence[str]) -> DataFrame:

@@ -16,6 +16,10 @@ from dugout.operators.relational import aggregate, look_up
 from dugout.rules import DEFAULT_BUDGET, DEFAULT_FORMATION, DEFAULT_OBJECTIVE, POSITIONS
 from dugout.sources.scratch import materialize, materialize_as_table
 
+# The SQL aggregate for a pool's cheapest athlete in every position, who alone can be cheaper than all starters.
+_CHEAPEST = "min(struct(cost, athlete_id)) FILTER (WHERE slot = {})"
+RESERVES = f"array({', '.join(map(_CHEAPEST.format, range(len(POSITIONS))))}).athlete_id AS reserves"
+
 
 def requests(scenarios: DataFrame) -> DataFrame:
     """The scenarios with defaults filled in, ``budget`` in hundredths and ``quotas`` (null if invalid)."""
@@ -110,15 +114,12 @@ def successive_squads(
     return purses.selectExpr(*pool, "inline(turns)")
 
 
-def reserves(pool_offers: DataFrame, pool: Sequence[str]) -> DataFrame:
-    """Each pool's ``reserves``: the cheapest athlete of every position, who alone can be cheaper than all starters."""
-    cheapest = (f"min(struct(cost, athlete_id)) FILTER (WHERE slot = {slot})" for slot in range(len(POSITIONS)))
-    return aggregate(pool_offers, pool, f"array({', '.join(cheapest)}).athlete_id AS reserves")
+def benched(squads: DataFrame) -> DataFrame:
+    """Turn ``reserves`` into ``bench_ids``: those of positions with starters, if cheaper than all of them."""
+    bench = "sort_array(filter(reserves, (reserve, slot) -> getbit(bench_slots, slot) = 1))"
+    return squads.selectExpr("* EXCEPT (reserves, bench_slots)", f"IF(starter_ids IS NULL, NULL, {bench}) AS bench_ids")
 
 
-def with_bench(squads: DataFrame, pool_reserves: DataFrame, pool: Sequence[str]) -> DataFrame:
+def with_bench(squads: DataFrame, pool_offers: DataFrame, pool: Sequence[str]) -> DataFrame:
     """Add ``bench_ids``: for each position with starters, the cheapest other athlete if cheaper than all of them."""
-    bench = "sort_array(filter(reserves, (reserve, slot) -> getbit(bench_slots, slot) = 1))"
-    return look_up(squads, pool_reserves, pool, "left").selectExpr(
-        "* EXCEPT (reserves, bench_slots)", f"IF(starter_ids IS NULL, NULL, {bench}) AS bench_ids"
-    )
+    return benched(look_up(squads, aggregate(pool_offers, pool, RESERVES), pool, "left"))

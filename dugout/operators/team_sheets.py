@@ -70,7 +70,7 @@ class LeaguePools:
         summed = offers.selectExpr("* EXCEPT (appreciation)", f"{rounded('appreciation', 3)} AS appreciation")
         lines = shortlist(summed, SQUAD, quotas, carry=["points", "appreciation"])
         best = selection.best_squads(lines, SQUAD, quotas, budget)
-        squads = selection.with_bench(best, selection.reserves(offers, SQUAD), SQUAD)
+        squads = selection.with_bench(best, offers, SQUAD)
         wanted = leagues.selectExpr("league_id", self._per_choice("'{0}' AS objective, '{1}' AS cost_column"))
         return wanted.join(squads, SQUAD, "left").selectExpr(
             *SQUAD,

@@ -116,7 +116,7 @@ def store_squads(candidates: DataFrame, scenarios: DataFrame, current_round: int
     """Pick starters and a bench for every scenario, store them under ``squads``, and return them as read back.
 
     Scenarios without a squad go to ``unanswered`` with their status. A rerun replaces the round's snapshot of both.
-    The frontiers stay under ``frontiers``, so further scenarios on the same tip sheets are only looked up.
+    The frontiers stay under ``frontiers``, so further scenarios are only looked up, unless their pool has changed.
     """
     spark = candidates.sparkSession
     solved = materialize(FrontierTable.of(candidates, current_round, output_dir).answer(selection.requests(scenarios)))
@@ -150,20 +150,42 @@ def formation_frontiers(
     candidates = Tables(spark, data_dir)["candidates"]
     table = FrontierTable.of(candidates, season.current_round, output_dir or scratch_folder(spark, "frontiers"))
     pools = candidates.select("pool_id").distinct().selectExpr("*", f"explode(array{OBJECTIVES}) AS objective")
-    formations = pools.selectExpr("*", f"inline(array({_USUAL}))")
-    wanted = formations.selectExpr("* EXCEPT (quotas)", f"{frontiers.shape_of('quotas')} AS shape")
-    table.extend(wanted)
+    formations = table.prepare(pools.selectExpr("*", f"inline(array({_USUAL}))", "0L AS budget"))
+    wanted = formations.selectExpr("* EXCEPT (quotas, budget, reserves)", f"{frontiers.shape_of('quotas')} AS shape")
     ends = (f"{end}({amount}) / 100 AS {end}_{amount}" for end in ("min", "max") for amount in ("cost", "value"))
     spans = aggregate(table.steps(), FRONTIER, "count(*) AS steps", *ends)
-    return wanted.join(spans, FRONTIER).drop("shape")
+    return wanted.join(spans, FRONTIER).drop("edition", "shape")
+
+
+def budget_upgrades(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, season: Season = SEASON
+) -> DataFrame:
+    """For every request, the least extra budget that buys a better squad, what that gains, and who comes and goes.
+
+    ``advice`` is 'upgrade', or 'raise_budget' if the budget affords no squad yet, which leaves the gain null. There is
+    nothing to buy with 'best_possible', 'unfillable' (the pool lacks athletes) and 'invalid_formation'. The frontiers
+    are shared with ``pick_squads`` on the same ``output_dir``.
+    """
+    tables, output_dir = Tables(spark, data_dir), output_dir or scratch_folder(spark, "frontiers")
+    table = FrontierTable.of(tables["candidates"], season.current_round, output_dir)
+    return table.upgrades(selection.requests(tables["scenarios"])).selectExpr(
+        "scenario_id",
+        """CASE WHEN shape IS NULL THEN 'invalid_formation'
+                WHEN upgrade IS NULL THEN IF(best IS NULL, 'unfillable', 'best_possible')
+                ELSE IF(best IS NULL, 'raise_budget', 'upgrade') END AS advice""",
+        "(budget - best.cost) / 100 AS unspent",
+        "(upgrade.cost - budget) / 100 AS extra_budget",
+        "(upgrade.value - best.value) / 100 AS gain",
+        "array_except(upgrade.starter_ids, coalesce(best.starter_ids, array())) AS incoming_ids",
+        "array_except(coalesce(best.starter_ids, array()), upgrade.starter_ids) AS outgoing_ids",
+    )
 
 
 def squad_report(spark: SparkSession, data_dir: str, season: Season = SEASON) -> DataFrame:
     """Every chosen squad as numbered lines for its manager: starters, bench, and the total cost."""
     tables = Tables(spark, data_dir)
     solved = solve_scenarios(tables["candidates"], tables["scenarios"], season.current_round)
-    reserves = selection.reserves(offers(tables["candidates"], season.current_round), POOL_OBJECTIVE)
-    squads = selection.with_bench(solved, reserves, POOL_OBJECTIVE)
+    squads = selection.with_bench(solved, offers(tables["candidates"], season.current_round), POOL_OBJECTIVE)
     chosen = _squad_members(squads, tables["candidates"], season.current_round)
     lines = numbered_lines(chosen, ["scenario_id"], "price_open")
     return lines.select("scenario_id", "line_no", "role", "position", "athlete_id", "line")

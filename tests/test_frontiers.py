@@ -148,4 +148,41 @@ def test_the_table_gains_only_what_it_lacks_and_never_serves_changed_sheets(spar
     first = scenario(1, formation="3-0-0"), scenario(2, formation="3-9-0")
     assert starters(*first, candidates=[*sheet, candidate(4, "Meia", 1.0, 1.0)]) == ([[1, 2, 3, 9], None], 1, 1)
     assert starters(scenario(3, formation="3-1-0")) == ([[1, 2, 3, 9], None, [1, 2, 3, 4, 9]], 2, 2)
-    assert starters(candidates=[candidate(8, "Goleiro", 5.0, 2.0)]) == ([[1, 2, 3, 8], None, [1, 2, 3, 4, 8]], 1, 2)
+    assert starters(candidates=[candidate(8, "Goleiro", 5.0, 2.0)]) == ([[1, 2, 3, 8], None, [1, 2, 3, 4, 8]], 3, 4)
+
+
+def test_a_corrected_tip_rebuilds_only_its_own_pool_and_objective(spark, small_dir, output_dir):
+    landed = Tables(spark, small_dir)
+    sheets, asked = landed["candidates"], selection.requests(landed["scenarios"])
+    first = FrontierTable.of(sheets, 12, output_dir).answer(asked)
+    squad = first.where("status = 'ok' AND objective = 'points'").orderBy("scenario_id").first()
+    corrected = sheets.withColumn("points", F.expr(f"IF(athlete_id = {squad.starter_ids[0]}, -50, points)"))
+
+    table = FrontierTable.of(corrected.union(corrected).withColumn("nickname", F.lit("renamed")), 12, output_dir)
+    columns = "scenario_id", "status", "starter_ids", "cost", "value"
+    expected = squads.solve_scenarios(corrected, landed["scenarios"], 12)
+    assert values(table.answer(asked), *columns) == values(expected, *columns) != values(first, *columns)
+    added = spark.read.parquet(table.versions.committed()[0].path)
+    assert set(values(added, "pool_id", "objective")) == {(squad.pool_id, "points")}
+
+
+def test_upgrades_in_small_tied_pools_against_enumeration(spark, tables):
+    drawn = np.random.default_rng(2).integers([0, 1, -2], [4, 6, 4], (30, 14, 3)).tolist()
+    pools = [[(100 * p + n, POSITIONS[o[0]], *o[1:]) for n, o in enumerate(own)] for p, own in enumerate(drawn)]
+    sheets = [candidate(*offer[:2], *map(float, offer[2:]), pool_id=p) for p, own in enumerate(pools) for offer in own]
+    asked, expected = [scenario(-1, formation="7-1-1")], [(-1, "invalid_formation", *[None] * 5)]
+    for number, (pool, budget) in enumerate(product(range(len(pools) + 1), (-1, 12, 15, 16))):
+        everyone = plain.all_squads([*pools, []][pool], (1, 3, 0, 1, 0))
+        best = plain.best_of(everyone, budget)
+        better = sorted((squad[1], squad) for squad in everyone if not best or squad[0] < best[0])
+        unspent, held = best and budget - best[1], set(best[2] if best else ())
+        if better:
+            loss, cost, ids = better[0][1]
+            change = cost - budget, best and best[0] - loss, sorted(set(ids) - held), sorted(held - set(ids))
+            expected.append((number, "upgrade" if best else "raise_budget", unspent, *change))
+        else:
+            expected.append((number, "best_possible" if best else "unfillable", unspent, *[None] * 4))
+        asked += [scenario(number, pool_id=pool, formation="3-1-0", budget=float(budget))] * 2
+    found = squads.budget_upgrades(spark, tables(candidates=sheets, scenarios=asked))
+    assert len({advice for _, advice, *_ in expected}) == 5
+    assert values(found, *found.columns) == expected
