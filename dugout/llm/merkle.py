@@ -9,14 +9,14 @@ Nesting stops at a *block* of a few hundred leaves, whose groupings share one sh
 of the next *tier*, so no row or task holds more of a source however large it is. Everything is a Spark SQL function.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dugout.operators.ranks import with_ranks
-from dugout.operators.relational import aggregate, stack
+from dugout.operators.relational import aggregate, look_up, stack
 from dugout.sources.scratch import materialize_as_table
 
 DOCUMENT_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
@@ -43,6 +43,24 @@ def with_verdicts(entries: DataFrame, claimed: str) -> DataFrame:
     return entries.withColumn("folded_root", folded).withColumn("verified", F.expr("(folded_root = root) IS TRUE"))
 
 
+def changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Per source and id that differs between two manifests, whether its ``change`` is 'added', 'removed' or 'changed'.
+
+    Sources with the same subroot in both are set aside first, so only the others' leaves are compared. A row that moved
+    is removed from one source and added to another, and one that repeats more or less often has changed. A null source
+    or id is one like any other, and either manifest may be empty.
+    """
+    columns = "struct(source) AS tree", "doc_id", "leaf", "subroot"
+    both = stack([earlier.selectExpr(*columns, "-1 AS side"), later.selectExpr(*columns, "1 AS side")])
+    sides = "min(side) AS first_side", "max(side) AS last_side"
+    differing = aggregate(both, ["tree", "subroot"], *sides).where("first_side = last_side").select("tree").distinct()
+    in_doubt = look_up(both, differing, ["tree"], "left_semi")
+    leaves = aggregate(in_doubt, ["tree", "doc_id", "leaf"], "sum(side) AS balance", *sides)
+    change = "CASE WHEN min(first_side) > 0 THEN 'added' WHEN max(last_side) < 0 THEN 'removed' ELSE 'changed' END"
+    ids = aggregate(leaves, ["tree", "doc_id"], "any(balance != 0) AS differs", f"{change} AS change")
+    return ids.where("differs").select("tree.source", "doc_id", "change")
+
+
 def _ranked(leaves: DataFrame, *order: str) -> DataFrame:
     """Add each leaf's ``rank`` in its ``tree``, from 0, and the tree's ``width`` in leaves."""
     return with_ranks(leaves, "tree", *order).withColumnRenamed("group_size", "width")
@@ -76,14 +94,7 @@ class MerkleTrees:
         null id or source comes first. Rows that share an id go by their leaf, and repeated rows get a leaf each. Other
         columns are ignored, and an empty table has no root and gives no rows.
         """
-        extras = (value.alias(name) for name, value in carried.items())
-        row = F.struct(F.col(self.doc_id).alias("doc_id"), *extras)
-        node = F.struct(leaf_digest(self.fields).alias("digest"), row.alias("row"))
-        leaves = docs.select(F.struct(F.col(self.source).alias("source")).alias("tree"), node.alias("node"))
-        *tiers, subroots = self._tiers(_ranked(materialize_as_table(leaves), "node.row.doc_id", "node.digest"))
-
-        sources = subroots.selectExpr("0 AS tree", "struct(node.digest, tree AS row) AS node")
-        *top_tiers, top = self._tiers(_ranked(sources, "node.row"))
+        (*tiers, _), (*top_tiers, top) = self._ascend(docs, carried)
         summit = top.selectExpr("tree", "rank", f"struct(node.digest AS root, {_NO_PROOF} AS proof) AS above")
         above_sources = self._descend(top_tiers, summit).selectExpr(
             "node.row AS tree", "0L AS rank", "struct(node.digest AS subroot, above.*) AS above"
@@ -92,12 +103,21 @@ class MerkleTrees:
             "node.row.*", "tree.source", "node.digest AS leaf", "above.*"
         )
 
-    def verify(self, manifest: DataFrame, copy: DataFrame) -> DataFrame:
+    def root(self, docs: DataFrame) -> str | None:
+        """The root of the ``manifest`` alone, which takes no proof to be made. An empty table has none."""
+        _, (*_, top) = self._ascend(docs, {})
+        return top.selectExpr("max(node.digest)").first()[0]
+
+    def verify(self, manifest: DataFrame, copy: DataFrame, root: str | None = None) -> DataFrame:
         """Per id in either table, whether the rows of ``copy`` are exactly those whose proofs lead to the root.
 
         A changed, missing or additional row makes its id not ``verified``. Only digests of the copy are shuffled.
+
+        Whoever can change the copy can also make a manifest for it, so give a ``root`` that came by a trusted way; by
+        default the manifest's own counts. That rows were taken out of both tables shows only in the copy's own root.
         """
-        entries = with_verdicts(manifest, "leaf").selectExpr("doc_id", "leaf", "verified", "1 AS balance")
+        trusted = manifest if root is None else manifest.withColumn("root", F.lit(root))
+        entries = with_verdicts(trusted, "leaf").selectExpr("doc_id", "leaf", "verified", "1 AS balance")
         received = copy.select(F.col(self.doc_id).alias("doc_id"), leaf_digest(self.fields).alias("leaf"))
         both = stack([entries, received.selectExpr("*", "true AS verified", "-1 AS balance")])
         leaves = aggregate(both, ["doc_id", "leaf"], "every(verified) AND sum(balance) = 0 AS verified")
@@ -107,6 +127,16 @@ class MerkleTrees:
     def _block(self) -> int:
         return self.fan_out**self.block_levels
 
+    def _ascend(self, docs: DataFrame, carried: Mapping[str, Column]) -> tuple[list[DataFrame], list[DataFrame]]:
+        """The tiers of the sources' trees, and those of the tree over their subroots."""
+        extras = (value.alias(name) for name, value in carried.items())
+        row = F.struct(F.col(self.doc_id).alias("doc_id"), *extras)
+        node = F.struct(leaf_digest(self.fields).alias("digest"), row.alias("row"))
+        leaves = docs.select(F.struct(F.col(self.source).alias("source")).alias("tree"), node.alias("node"))
+        tiers = self._tiers(_ranked(materialize_as_table(leaves), "node.row.doc_id", "node.digest"))
+        sources = tiers[-1].selectExpr("0 AS tree", "struct(node.digest, tree AS row) AS node")
+        return tiers, self._tiers(_ranked(sources, "node.row"))
+
     def _tiers(self, leaves: DataFrame) -> list[DataFrame]:
         """The ranked ``leaves``, the roots of their blocks, the roots of those, and so on up to one node per tree."""
         tiers, (widest,) = [leaves], leaves.selectExpr("zeroifnull(max(width))").first()

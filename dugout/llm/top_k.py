@@ -11,6 +11,7 @@ one task, and only ``k`` rows per query and shard go on to the final ranking.
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -117,19 +118,22 @@ class BitSlicedIndex:
         vector is null, or if an entry is null or not finite. Other columns are ignored.
         """
         vectors = _named(embeddings, scale, vec_id, vector)
+        path = path or scratch_folder(embeddings.sparkSession, "bit-sliced-index")
+        # Each index counts from a number of its own, or the first blocks of many small ones would share a shard.
+        first_of_task = f"{zlib.crc32(path.encode())}L + spark_partition_id() * {_TASK_STRIDE}L"
         blocks = vectors.mapInArrow(lambda batches: _blocks(batches, block_rows), _BLOCK).selectExpr(
             "*",
             "length(slices) + 8L * (size(ids) + size(lows)) AS bytes",
-            f"spark_partition_id() * {_TASK_STRIDE}L + monotonically_increasing_id() % {2**33} AS block_no",
+            f"{first_of_task} + monotonically_increasing_id() % {2**33} AS block_no",
             f"{scale} AS scale",
         )
-        path = path or scratch_folder(embeddings.sparkSession, "bit-sliced-index")
         blocks.write.parquet(path)
         return cls.load(embeddings.sparkSession, path)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> BitSlicedIndex:
-        return cls(spark.read.schema(_INDEX).parquet(path))
+    def load(cls, spark: SparkSession, *paths: str) -> BitSlicedIndex:
+        """One index out of any that were built with the same scale, so new rows never cost the old ones' blocks."""
+        return cls(spark.read.schema(_INDEX).parquet(*paths))
 
     def search(self, queries: DataFrame, k: int = 20, vec_id: str = "vec_id", vector: str = "embedding") -> DataFrame:
         """Each query's ``k`` rows with the greatest inner product, or all if fewer: query_id, rank, vec_id and score.
@@ -141,7 +145,10 @@ class BitSlicedIndex:
         if k < 1:
             raise ValueError("k must be positive")
         spark = queries.sparkSession
-        block_count, index_bytes, scale = self.blocks.selectExpr("count(*)", "sum(bytes)", "max(scale)").first()
+        totals = self.blocks.selectExpr("count(*)", "sum(bytes)", "min(scale)", "max(scale)")
+        block_count, index_bytes, least_scale, scale = totals.first()
+        if least_scale != scale:
+            raise ValueError(f"scores at the scales {least_scale} and {scale} cannot be ranked together")
         named = _named(queries, scale or 1, vec_id, vector).withColumnRenamed("vec_id", "query_id")
         asked = materialize_as_table(named.selectExpr("*", "monotonically_increasing_id() AS query_no"))
         (numbers,) = asked.selectExpr(f"count(*) * (zeroifnull(max(size(vector))) + {k})").first()

@@ -11,16 +11,18 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from dugout.llm.quantised import as_padded_matrix, quantised
 from dugout.llm.training import share, sum_over_tasks
 from dugout.operators.relational import aggregate
 from dugout.sources.scratch import materialize_as_table
+from dugout.sources.tables import small_table
 
 # The covariance of this many dimensions takes 128 MB.
 _MOST_DIMENSIONS = 4096
@@ -31,6 +33,10 @@ _NOISE = 1e-12
 
 _EXACT = pa.decimal128(38, 0)
 
+# A saved whitener has a row per component from 1, and its scale and centre in a row numbered 0.
+_SAVED = """component INT, axis ARRAY<DOUBLE>, variance DOUBLE, explained DOUBLE,
+    scale BIGINT, vectors BIGINT, pivot ARRAY<BIGINT>, remainder ARRAY<BIGINT>"""
+
 
 def _wide_enough(values: np.ndarray, largest_result: int) -> np.ndarray:
     """``values`` as 64-bit numbers if those can hold ``largest_result``, and otherwise as Python's unbounded ones."""
@@ -103,6 +109,11 @@ def polarised_covariance(vectors: DataFrame, centre: Centre) -> np.ndarray:
     return (twice_covariance / (2 * centre.rows**2)).astype(np.float64)
 
 
+def _distinct(vectors: DataFrame, width: int) -> DataFrame:
+    """Each vector once, filled with zeros to ``width``."""
+    return vectors.selectExpr(f"concat(vector, array_repeat(0L, {width} - size(vector))) AS vector").distinct()
+
+
 def _whitened(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         shifted = shared.value.centre.shifted(batch["vector"])
@@ -143,13 +154,20 @@ class Components:
         return (shifted - self.centre.remainder / self.centre.rows) @ self.axes / np.sqrt(self.variances)
 
 
+class Departure(NamedTuple):
+    """The largest absolute entry of whitened vectors' ``mean``, and of their ``covariance`` less the identity."""
+
+    mean: float
+    covariance: float
+
+
 @dataclass(frozen=True, eq=False)
 class Whitener:
     """Turns embeddings into ``components`` that are uncorrelated and of variance 1 in the vectors ``fitted_on``."""
 
     components: Components
     scale: int
-    fitted_on: DataFrame
+    fitted_on: DataFrame | None = None
 
     @classmethod
     def fit(
@@ -166,12 +184,28 @@ class Whitener:
         (width,) = vectors.selectExpr("greatest(max(size(vector)), 1)").first()
         if width > _MOST_DIMENSIONS:
             raise ValueError(f"the covariance of {width} dimensions is too large; the limit is {_MOST_DIMENSIONS}")
-        padded = vectors.selectExpr(f"concat(vector, array_repeat(0L, {width} - size(vector))) AS vector")
-        distinct = materialize_as_table(padded.distinct())
+        distinct = materialize_as_table(_distinct(vectors, width))
         centre = Centre.of(distinct)
         covariance = polarised_covariance(distinct, centre) if centre.rows else np.zeros((0, 0))
         return cls(Components.of(centre, covariance, components), scale, distinct)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the whitener in the new Parquet folder ``path``, so that later vectors land in the very same space."""
+        found, centre = self.components, self.components.centre
+        heading = 0, None, None, None, self.scale, centre.rows, centre.pivot, centre.remainder
+        axes = enumerate(zip(found.axes.T, found.variances, found.explained), 1)
+        rows = [(number, *own, None, None, None, None) for number, own in axes]
+        small_table(spark, [heading, *rows], _SAVED).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Whitener:
+        """A saved whitener, to the last bit, but without the vectors that it was fitted on."""
+        saved = spark.read.schema(_SAVED).parquet(path).toArrow().sort_by("component")
+        (heading,), own = saved[:1].to_pylist(), saved[1:]
+        centre = Centre(heading["vectors"], *(np.array(heading[part], np.int64) for part in ("pivot", "remainder")))
+        axes = own["axis"].combine_chunks().flatten().to_numpy().reshape(len(own), len(centre.pivot)).T
+        return cls(Components(centre, axes, own["variance"].to_numpy(), own["explained"].to_numpy()), heading["scale"])
+
     def transform(self, embeddings: DataFrame, vec_id: str = "vec_id", vector: str = "embedding") -> DataFrame:
         """Per row with a usable vector: vec_id, the ``whitened`` vector, and its exact ``deviation`` from the mean.
 
@@ -185,10 +219,23 @@ class Whitener:
 
     def identity_error(self) -> float:
         """How far the covariance of the fitted vectors, measured after whitening them, is from the identity at most."""
+        if self.fitted_on is None:
+            raise ValueError("a loaded whitener lacks the vectors that it was fitted on; measure its drift instead")
+        return self._departure(self.fitted_on).covariance
+
+    def drift(self, embeddings: DataFrame, vector: str = "embedding") -> Departure:
+        """How far other embeddings are from white after whitening, which tells when it is time to fit again.
+
+        As in fitting, every distinct usable vector counts once. Without any, or without components, nothing departs.
+        """
+        vectors = quantised(embeddings, self.scale, vector, vector)
+        return self._departure(_distinct(vectors, len(self.components.centre.pivot)))
+
+    def _departure(self, vectors: DataFrame) -> Departure:
         count = len(self.components.variances)
-        if not count:
-            return 0.0
-        measure = partial(_whitened_moments, shared=share(self.fitted_on.sparkSession, self.components))
-        sums = sum_over_tasks(self.fitted_on, (count + 1) ** 2, measure).reshape(count + 1, -1)
-        means = sums / sums[0, 0]
-        return float(np.abs(means[1:, 1:] - np.outer(means[0, 1:], means[0, 1:]) - np.eye(count)).max())
+        measure = partial(_whitened_moments, shared=share(vectors.sparkSession, self.components))
+        if not count or not (sums := sum_over_tasks(vectors, (count + 1) ** 2, measure))[0]:
+            return Departure(0.0, 0.0)
+        moments = sums.reshape(count + 1, -1) / sums[0]
+        mean, products = moments[0, 1:], moments[1:, 1:]
+        return Departure(*(float(np.abs(gap).max()) for gap in (mean, products - np.outer(mean, mean) - np.eye(count))))

@@ -87,6 +87,19 @@ def test_a_stored_index_remembers_its_scale_and_is_searched_without_a_join(spark
     assert values(hits, "rank", "vec_id", "score") == [(1, 2, 12), (2, 1, 0)]
 
 
+def test_indexes_of_several_deliveries_are_searched_as_one_unless_their_scales_differ(spark, output_dir):
+    rows, paths = scattered(90, 4), [f"{output_dir}/{number}" for number in range(4)]
+    deliveries = [rows[:60], [], [*rows[55:], (500, [1.0] * 6)]]
+    for delivery, path in zip(deliveries, paths):
+        BitSlicedIndex.build(embeddings(spark, delivery), path)
+    hits = BitSlicedIndex.load(spark, *paths[:3]).search(embeddings(spark, rows[::5]), 7)
+    assert values(hits, *hits.columns) == plain_search(deliveries[0] + deliveries[2], rows[::5], 7)
+
+    BitSlicedIndex.build(embeddings(spark, rows), paths[3], scale=8)
+    with pytest.raises(ValueError, match="scales"):
+        BitSlicedIndex.load(spark, *paths).search(embeddings(spark, rows))
+
+
 def test_scores_beyond_64_bits_are_refused(spark):
     rows = [(1, [1e9]), (2, [1e9])]
     with pytest.raises(PythonException, match="smaller scale"):

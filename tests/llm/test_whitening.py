@@ -79,6 +79,24 @@ def test_too_few_vectors_have_no_components(spark, rows, expected):
     assert whitener.identity_error() == 0
 
 
+@pytest.mark.parametrize("rows", [correlated(40, 5), [(1, [2.0])], []], ids=["usual", "no components", "no rows"])
+def test_a_saved_whitener_gives_the_same_vectors(spark, output_dir, rows):
+    table = embeddings(spark, rows, 1)
+    fitted = Whitener.fit(table, components=3, scale=100)
+    fitted.save(spark, output_dir)
+    loaded = Whitener.load(spark, output_dir)
+    assert loaded.transform(table).collect() == fitted.transform(table).collect()
+    assert loaded.components.explained.tolist() == fitted.components.explained.tolist()
+    assert max(loaded.drift(table)) < 1e-10
+
+
+def test_drift_is_the_mean_and_covariance_of_the_distinct_later_vectors(spark):
+    whitener = Whitener.fit(embeddings(spark, list(enumerate([[2.0, 0.0], [-2.0, 0.0], [0.0, 1.0], [0.0, -1.0]]))))
+    later = [[5.0, 0.0], [5.0], [-3.0, 0.0], [1.0, 1.0], [1.0, -1.0], *UNUSABLE]
+    assert whitener.drift(embeddings(spark, list(enumerate(later)))) == pytest.approx((1 / np.sqrt(2), 3))
+    assert whitener.drift(embeddings(spark, [])) == (0, 0)
+
+
 def test_entries_too_large_to_be_exact_are_refused(spark):
     with pytest.raises(PythonException, match="smaller scale"):
         Whitener.fit(embeddings(spark, [(1, [1e30]), (2, [0.0])]))
