@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from dugout.operators import frontiers, selection
 from dugout.operators.relational import aggregate, look_up, stack
 from dugout.operators.shortlist import POOL_OBJECTIVE, offers
-from dugout.sources.scratch import materialize
+from dugout.sources.scratch import materialize, materialize_as_table
 from dugout.sources.versions import Versions
 
 _SHEET = [*POOL_OBJECTIVE, "edition"]
@@ -46,7 +46,7 @@ class FrontierTable:
     def prepare(self, asked: DataFrame) -> DataFrame:
         """Store the frontiers that requests lack. Returns each distinct one with its ``edition`` and ``reserves``."""
         sheets = aggregate(self.pool_offers, POOL_OBJECTIVE, _EDITION, selection.RESERVES)
-        prepared = materialize(look_up(asked.distinct(), sheets, POOL_OBJECTIVE, "left"))
+        prepared = materialize_as_table(look_up(asked.distinct(), sheets, POOL_OBJECTIVE, "left"))
         self._extend(frontiers.demand(prepared.where("edition IS NOT NULL"), _SHEET))
         return prepared
 
