@@ -35,18 +35,20 @@ class FrontierTable:
     """
 
     pool_offers: DataFrame
+    sheets: DataFrame
     versions: Versions
 
     @classmethod
     def of(cls, candidates: DataFrame, current_round: int, output_dir: str) -> FrontierTable:
-        """The round's table under ``output_dir``, as it applies to these tip sheets."""
+        """The round's table under ``output_dir``, for these tip sheets, whose editions are worked out here, once."""
+        pool_offers = offers(candidates, current_round)
+        sheets = materialize_as_table(aggregate(pool_offers, POOL_OBJECTIVE, _EDITION, selection.RESERVES))
         path = f"{output_dir}/frontiers/as_of_round={current_round}"
-        return cls(offers(candidates, current_round), Versions(candidates.sparkSession, path))
+        return cls(pool_offers, sheets, Versions(candidates.sparkSession, path))
 
     def prepare(self, asked: DataFrame) -> DataFrame:
         """Store the frontiers that requests lack. Returns each distinct one with its ``edition`` and ``reserves``."""
-        sheets = aggregate(self.pool_offers, POOL_OBJECTIVE, _EDITION, selection.RESERVES)
-        prepared = materialize_as_table(look_up(asked.distinct(), sheets, POOL_OBJECTIVE, "left"))
+        prepared = materialize_as_table(asked.distinct().join(self.sheets, POOL_OBJECTIVE, "left"))
         self._extend(frontiers.demand(prepared.where("edition IS NOT NULL"), _SHEET))
         return prepared
 
