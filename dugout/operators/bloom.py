@@ -1,5 +1,7 @@
 """Dropping rows at the scan whose key a later join would not find, without shuffling them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,3 +24,11 @@ def possibly_among(rows: DataFrame, wanted: DataFrame, key: str, words: int = _W
     hashed = wanted.selectExpr(f"{word} AS _word", f"{bits} AS _bits")
     bloom_filter = F.broadcast(aggregate(hashed, ["_word"], "bit_or(_bits) AS _bits"))
     return rows.join(bloom_filter, F.expr(f"{word} = _word AND ({bits}) & ~_bits = 0"), "anti" if rest else "semi")
+
+
+def without_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An exact anti join that shuffles only the ``rows`` that may have a match. It reads both sides twice."""
+    # Equal numbers have equal hashes only if they are of one type.
+    gone, key = unwanted.to(rows.select(*keys).schema.toNullable()), ", ".join(keys)
+    spared = possibly_among(rows, gone, key).join(gone, list(keys), "left_anti")
+    return spared.unionByName(possibly_among(rows, gone, key, rest=True))

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from dugout.functions.numbers import among
 from dugout.functions.windows import following
+from dugout.operators.bloom import possibly_among
+from dugout.operators.partitioning import gather
 from dugout.operators.ranking import first_per_key
 from dugout.operators.relational import aggregate, stack
 from dugout.operators.stats import ATHLETE_ROUND, NEWEST_REPORT, newest_by_athlete, newest_reports, with_form
@@ -38,11 +40,18 @@ def merge_delivery(table: RoundTable, delivery: DataFrame, rounds: Collection[in
     """Upsert the reports that are new or newer than the stored ones, from a delivery with one per athlete and round.
 
     ``rounds`` are the rounds that the delivery reports on. Only those are read, and only the changed ones written.
+    Reports on a round that the table lacks have nothing to be compared with, and are not shuffled. The delivery is
+    read more than once.
     """
     is_outdated = F.expr("""new.athlete_id = old.athlete_id AND new.round_id = old.round_id
                             AND (new.recorded_at, new.record_id) <= (old.recorded_at, old.record_id)""")
-    changes = delivery.alias("new").join(table.read(rounds).alias("old"), is_outdated, "left_anti")
-    table.upsert(materialize(changes), tag)
+    if stored_rounds := table.partitions().keys() & rounds:
+        is_late = F.expr(among("round_id", stored_rounds))
+        stored, late = table.read(stored_rounds), delivery.where(is_late)
+        rivals = possibly_among(stored, late.to(stored.select(ATHLETE_ROUND).schema), ", ".join(ATHLETE_ROUND))
+        corrections = late.alias("new").join(rivals.alias("old"), is_outdated, "left_anti")
+        delivery = stack([delivery.where(~is_late), materialize_as_table(corrections)])
+    table.upsert(delivery, tag)
 
 
 def round_stats_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -58,8 +67,8 @@ def round_stats_upsert(spark: SparkSession, data_dir: str, output_dir: str | Non
     pending = sorted(week for week in calendar if week.delivery not in merged)
     # The log is sorted into its deliveries once, instead of being scanned again for each of them.
     unmerged = reports.where(among("load_week", [week.load_week for week in pending]))
-    newest = first_per_key(unmerged, ["load_week", *ATHLETE_ROUND], NEWEST_REPORT)
-    deliveries = materialize_as_table(newest, "load_week")
+    newest = partial(first_per_key, keys=["load_week", *ATHLETE_ROUND], order=NEWEST_REPORT)
+    deliveries = materialize_as_table(newest(gather(unmerged, "athlete_id", thin=newest)), "load_week")
     for week, delivery, rounds in pending:
         merge_delivery(table, deliveries.where(f"load_week = {week}"), rounds, delivery)
     return table.read().selectExpr(*ATHLETE_ROUND, "* EXCEPT (athlete_id, round_id, scouts)")

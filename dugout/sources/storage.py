@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dugout.functions.numbers import among
+from dugout.operators.bloom import without_keys
 from dugout.operators.ranking import first_per_key
 from dugout.sources.tables import small_table
 from dugout.sources.versions import Versions
@@ -40,9 +42,15 @@ class RoundTable:
         return _scan(self.versions, folders, self.schema)
 
     def upsert(self, rows: DataFrame, tag: str = "") -> None:
-        """Put ``rows``, one per key, in place of any stored rows with those keys. They are read more than once."""
+        """Put ``rows``, one per key, in place of any stored rows with those keys. They are read more than once.
+
+        The stored rows that stay are copied from file to file, so a few corrections don't shuffle their whole rounds.
+        """
         touched = {round_id for (round_id,) in rows.select("round_id").distinct().collect()}
-        self.replace_rounds(self.read(touched).join(rows, list(self.keys), "left_anti").unionByName(rows), tag)
+        if revised := touched & self.partitions().keys():
+            kept = without_keys(self.read(revised), rows.where(among("round_id", revised)), self.keys)
+            rows = kept.unionByName(rows)
+        self.replace_rounds(rows, tag)
 
     def replace_rounds(self, rows: DataFrame, tag: str = "") -> None:
         """Make ``rows`` the whole contents of the rounds that they have, all in one commit."""
