@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 from dugout.functions.numbers import among
 from dugout.functions.windows import following
 from dugout.operators.bloom import possibly_among
-from dugout.operators.partitioning import gather
 from dugout.operators.ranking import first_per_key
 from dugout.operators.relational import aggregate, stack
 from dugout.operators.stats import ATHLETE_ROUND, NEWEST_REPORT, newest_by_athlete, newest_reports, with_form
 from dugout.rules import SEASON, Season
-from dugout.session import concurrently
+from dugout.session import concurrently, unsorted_writes
 from dugout.sources.scratch import materialize, materialize_as_table, scratch_folder
 from dugout.sources.snapshots import Snapshot
 from dugout.sources.storage import RoundTable
@@ -54,6 +53,18 @@ def merge_delivery(table: RoundTable, delivery: DataFrame, rounds: Collection[in
     table.upsert(delivery, tag)
 
 
+def _by_delivery(reports: DataFrame) -> DataFrame:
+    """Each week's newest report on an athlete and round, stored by week so that no merge scans the whole log again.
+
+    Most reports have no rival in their week, and go from file to file. Counting the keys finds the others.
+    """
+    keys = ["load_week", *ATHLETE_ROUND]
+    repeated = materialize_as_table(aggregate(reports, keys, "count(*) AS reports").where("reports > 1").select(keys))
+    rivals, alone = (possibly_among(reports, repeated, ", ".join(keys), rest=rest) for rest in (False, True))
+    with unsorted_writes(reports.sparkSession):
+        return materialize_as_table(stack([alone, first_per_key(rivals, keys, NEWEST_REPORT)]), "load_week")
+
+
 def round_stats_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the weekly deliveries, oldest first, into a stored table of one report per athlete and round.
 
@@ -65,10 +76,7 @@ def round_stats_upsert(spark: SparkSession, data_dir: str, output_dir: str | Non
     reports, merged = Tables(spark, data_dir)["round_stats"], {version.tag for version in table.versions.committed()}
     calendar = aggregate(reports, ["load_week"], _DELIVERY, "collect_set(round_id) AS rounds").collect()
     pending = sorted(week for week in calendar if week.delivery not in merged)
-    # The log is sorted into its deliveries once, instead of being scanned again for each of them.
-    unmerged = reports.where(among("load_week", [week.load_week for week in pending]))
-    newest = partial(first_per_key, keys=["load_week", *ATHLETE_ROUND], order=NEWEST_REPORT)
-    deliveries = materialize_as_table(newest(gather(unmerged, "athlete_id", thin=newest)), "load_week")
+    deliveries = _by_delivery(reports.where(among("load_week", [week.load_week for week in pending])))
     for week, delivery, rounds in pending:
         merge_delivery(table, deliveries.where(f"load_week = {week}"), rounds, delivery)
     return table.read().selectExpr(*ATHLETE_ROUND, "* EXCEPT (athlete_id, round_id, scouts)")

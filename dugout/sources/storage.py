@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from dugout.functions.numbers import among
 from dugout.operators.bloom import without_keys
 from dugout.operators.ranking import first_per_key
+from dugout.session import unsorted_writes
 from dugout.sources.tables import small_table
 from dugout.sources.versions import Versions
 
@@ -54,7 +55,8 @@ class RoundTable:
 
     def replace_rounds(self, rows: DataFrame, tag: str = "") -> None:
         """Make ``rows`` the whole contents of the rounds that they have, all in one commit."""
-        self.versions.write(rows.withColumn("round", F.col("round_id")), tag, ["round"])
+        with unsorted_writes(rows.sparkSession):
+            self.versions.write(rows.withColumn("round", F.col("round_id")), tag, ["round"])
 
 
 @dataclass(frozen=True)

@@ -103,6 +103,30 @@ def test_loading_resumes_with_the_first_unfinished_delivery(spark, tables, outpu
     assert table.partitions() == before
 
 
+def test_only_reports_with_a_rival_in_their_week_are_shuffled_or_sorted(spark, tables, plans):
+    alone, copied = [report(athlete_id, 1, points=1.0) for athlete_id in (1, 2)], report(3, 1, points=3.0)
+    rivals = [copied, copied, report(4, 1, hours=2), report(4, 1, hours=1, points=4.0)]
+    data_dir = tables(round_stats=[*alone, *rivals, report(1, 2, points=5.0)])
+    result = values(loads.round_stats_upsert(spark, data_dir), "athlete_id", "round_id", "points")
+    assert result == [(1, 1, 1.0), (1, 2, 5.0), (2, 1, 1.0), (3, 1, 3.0), (4, 1, None)]
+
+    by_week, *merges = (plan for plan in plans if "scouts" in plan)
+    above_the_filter, bloom_filter, _ = by_week.partition("LeftAnti")
+    assert bloom_filter and "Exchange" not in above_the_filter and "Sort" not in above_the_filter
+    assert len(merges) == 2 and not any("Exchange" in plan for plan in merges)
+
+
+def test_rounds_are_written_without_being_sorted(spark, output_dir):
+    table = RoundTable(Versions(spark, output_dir), ["id"], "id BIGINT, round_id INT")
+    before = spark.conf.getAll
+    table.replace_rounds(spark.range(30).selectExpr("id", "int(id % 3) AS round_id"))
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    write = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+    assert "WriteFiles" in write and "Sort" not in write
+    assert spark.conf.getAll == before
+    assert values(table.read([1]), "id") == list(range(1, 30, 3))
+
+
 @pytest.mark.parametrize("is_form", [False, True], ids=["stats", "form"])
 def test_late_files_skipped_weeks_and_stops_leave_the_table_of_a_fresh_run(
     spark, tables, output_dir, monkeypatch, is_form
