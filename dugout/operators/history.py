@@ -58,7 +58,11 @@ def player_histories(roster: DataFrame, history_payloads: DataFrame) -> DataFram
 
 
 def player_stats(
-    roster: DataFrame, newest_histories: DataFrame, current_round: int, spread_by: Sequence[str] = ("athlete_id",)
+    roster: DataFrame,
+    newest_histories: DataFrame,
+    current_round: int,
+    spread_by: Sequence[str] = ("athlete_id",),
+    partitions: int | None = None,
 ) -> DataFrame:
     """The rounds of every listed player with a history, beside their roster entry. Only those histories are parsed.
 
@@ -67,7 +71,7 @@ def player_stats(
     """
     players = roster.where(NOT_A_COACH).selectExpr("* EXCEPT (status, listed_at)", "status AS market_status")
     texts = newest_histories.select("athlete_id", "payload").join(players, "athlete_id")
-    histories = parsed(texts.repartition(compute_partitions(roster.sparkSession), *spread_by), HISTORY)
+    histories = parsed(texts.repartition(partitions or compute_partitions(roster.sparkSession), *spread_by), HISTORY)
     return history_rounds(histories, current_round).selectExpr(
         "* EXCEPT (status, market_status)", f"IF(round_id = {current_round}, market_status, status) AS status"
     )

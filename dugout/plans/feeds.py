@@ -105,15 +105,15 @@ def features_from_feeds(
     discover_codes: bool = False,
 ) -> tuple[DataFrame, list[str]]:
     """The feature table of the players in a stored ``roster``, and its extra codes: those given and any discovered."""
-    stats, fixtures, weights = concurrently(
+    weights, has_extras = event_weights(tables["scout_weights"]), bool(extra_codes) or discover_codes
+    stats, fixtures = concurrently(
         tables.spark,
-        lambda: stats_by_club(roster, newest_histories, season.current_round),
+        lambda: stats_by_club(roster, newest_histories, weights, season.current_round, keep_counts=has_extras),
         lambda: materialize(fixtures_from_feed(newest_plans, season.current_round)),
-        lambda: event_weights(tables["scout_weights"]),
     )
     discovered = unknown_codes(stats, tables["scout_weights"]) if discover_codes else ()
     codes = list(dict.fromkeys([*extra_codes, *discovered]))
-    return feature_table(stats, fixtures, weights, season.current_round, codes), codes
+    return feature_table(stats, fixtures, season.current_round, codes), codes
 
 
 def _store_features(

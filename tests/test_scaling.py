@@ -95,6 +95,17 @@ def test_wide_rows_are_neither_shuffled_nor_stored_twice_even_with_clubs_in_lane
     assert_same(table, duck(small_dir, BUILD_FEATURE_TABLE))
 
 
+def test_round_values_are_worked_out_once_in_buckets_that_grow_with_the_roster(spark, small_dir, plans, monkeypatch):
+    listed = feeds.market_roster(spark, small_dir).count()
+    monkeypatch.setattr("dugout.operators.panel._PLAYERS_PER_BUCKET", per_bucket := listed // 20)
+    table = feeds.build_feature_table(spark, small_dir)
+    (parsing,) = (plan for plan in plans if "lead(" in plan or "scouts#" in plan)
+    assert re.search(rf"hashpartitioning\(club_id#\w+, lane#\w+, {listed // per_bucket}\)", parsing)
+    assert "Exchange" not in parsing.partition("from_json")[0]
+    assert "Window" not in next(plan for plan in plans if "points_club" in plan)
+    assert_same(table, duck(small_dir, BUILD_FEATURE_TABLE))
+
+
 def test_a_hot_group_is_ranked_exactly_by_many_tasks(spark):
     rows = spark.range(3000).selectExpr("IF(id % 3 = 0, 0, id % 50) AS club_id", "xxhash64(id) % 100 AS points")
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
