@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from dugout.llm.lexicon import Lexicon
 from dugout.llm.ragged import offsets_of, run_sums
-from dugout.llm.texts import annotate, blocks, split_words, valid_text
+from dugout.llm.texts import blocks, running_words, valid_text
 from dugout.llm.training import share, sum_over_tasks
 from dugout.llm.window_network import EDGE, REACH, SYMBOLS, WindowNetwork
 from dugout.operators.relational import aggregate, stack
@@ -55,25 +55,28 @@ def _texts(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     return docs.select(F.col(doc_id).alias("doc_id"), valid_text(text).alias("text"))
 
 
+def _encode(batches: Iterator[pa.RecordBatch], head: Broadcast) -> Iterator[pa.RecordBatch]:
+    for rows in (batch[block] for batch in batches for block in blocks(batch["text"])):
+        words, offsets = running_words(rows["text"])
+        entries = (pc.index_in(words, head.value).fill_null(-1).to_numpy() + 1).astype(_ENTRY)
+        runs = np.split(entries.view(np.uint8).reshape(-1, _ENTRY.itemsize), offsets[1:-1])
+        packed = pa.array(map(zstandard.ZstdCompressor(1).compress, (run.T.tobytes() for run in runs)), pa.binary())
+        (others,) = np.nonzero(entries == 0)
+        spelt = pa.ListArray.from_arrays(others.searchsorted(offsets), words.take(others))
+        yield rows.select(["doc_id", "lot"]).append_column("entries", packed).append_column("others", spelt)
+
+
 def _encoded(texts: DataFrame, lexicon: Lexicon, parts: int = 1) -> DataFrame:
     """Store a row with each text's ``entries`` in the head, and one with the codes of its words ``beyond_head``.
 
     Entries count from 1 by falling frequency, with 0 for a word beyond the head, and are compressed byte plane by byte
     plane, since the high planes are nearly empty. ``lot`` is a hash of id and text.
     """
-    head = share(texts.sparkSession, lexicon.head["word"])
-
-    def encode(block: pa.Array) -> tuple:
-        words = split_words(block)
-        entries = (pc.index_in(words.distinct, head.value).fill_null(-1).to_numpy() + 1).astype(_ENTRY)[words.index]
-        runs = np.split(entries.view(np.uint8).reshape(-1, _ENTRY.itemsize), words.offsets[1:-1])
-        packed = list(map(zstandard.ZstdCompressor(1).compress, (run.T.tobytes() for run in runs)))
-        (others,) = np.nonzero(entries == 0)
-        spelt = words.distinct.take(words.index[others])
-        return packed, pa.ListArray.from_arrays(others.searchsorted(words.offsets), spelt)
-
-    encoded = annotate(texts, F.col("text"), "entries BINARY, others ARRAY<STRING>", encode)
-    dealt = encoded.selectExpr("* EXCEPT (text)", "xxhash64(doc_id, text) AS lot", f"int(pmod(lot, {parts})) AS part")
+    encode = partial(_encode, head=share(texts.sparkSession, lexicon.head["word"]))
+    schema = f"doc_id {dict(texts.dtypes)['doc_id']}, lot BIGINT, entries BINARY, others ARRAY<STRING>"
+    # All steps map over batches. A column function would start a second set of workers, which stay in memory.
+    encoded = texts.selectExpr("*", "xxhash64(doc_id, text) AS lot").mapInArrow(encode, schema)
+    dealt = encoded.selectExpr("*", f"int(pmod(lot, {parts})) AS part")
     rows = materialize_as_table(dealt.selectExpr("*", "monotonically_increasing_id() AS row_no"), "part")
     coded = lexicon.with_codes(rows.selectExpr("row_no", "posexplode(others) AS (place, word)")).selectExpr(
         "* EXCEPT (word)", f"IF(code < {SYMBOLS}, octet_length(word) + 1, 0) AS spelt_bytes"

@@ -77,9 +77,15 @@ class Words(NamedTuple):
         return parts[ranges(offsets[self.index], lengths)], offsets_of(lengths)[self.offsets]
 
 
+def running_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The runs between ASCII white space, one text after the other, and the offsets of the texts among them."""
+    parts = pc.ascii_split_whitespace(texts)
+    is_word, offsets = pc.binary_length(parts.values).to_numpy() > 0, parts.offsets.to_numpy()
+    return parts.values.filter(is_word), offsets - np.flatnonzero(~is_word).searchsorted(offsets)
+
+
 def split_words(texts: pa.Array) -> Words:
     """The runs between ASCII white space."""
-    parts = pc.ascii_split_whitespace(texts)
-    is_word = pc.binary_length(parts.values).to_numpy() > 0
-    words = parts.values.filter(is_word).dictionary_encode()
-    return Words(words.dictionary, words.indices.to_numpy(), offsets_of(is_word)[parts.offsets.to_numpy()])
+    running, offsets = running_words(texts)
+    words = running.dictionary_encode()
+    return Words(words.dictionary, words.indices.to_numpy(), offsets)

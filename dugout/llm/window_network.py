@@ -9,7 +9,7 @@ Binary Code Prediction", 2017). So the outputs grow only with the logarithm of t
 from __future__ import annotations
 
 import math
-from itertools import count, pairwise
+from itertools import accumulate, count, pairwise
 
 import numpy as np
 
@@ -46,24 +46,46 @@ def _shapes(rank_bits: int) -> dict[str, tuple[int, ...]]:
     }
 
 
+def _true_cells(true_rows: np.ndarray) -> np.ndarray:
+    return true_rows * np.int64(len(true_rows)) + np.arange(len(true_rows))
+
+
 def _surprise(logits: np.ndarray, true_rows: np.ndarray) -> np.ndarray:
-    """The negative log-softmax of each column at its true row. ``logits`` is overwritten with the gradient of that."""
-    cells, true = logits.reshape(-1), true_rows * np.int64(len(true_rows)) + np.arange(len(true_rows))
+    """The negative log-softmax of each column at its true row. ``logits`` is overwritten."""
+    logits -= logits.max(axis=0)
+    chosen = logits.take(_true_cells(true_rows))
+    return np.log(np.exp(logits, out=logits).sum(axis=0)) - chosen
+
+
+def _to_error(logits: np.ndarray, true_rows: np.ndarray) -> None:
+    """Overwrite ``logits`` with the gradient of ``_surprise``."""
     logits -= logits.max(axis=0)
-    chosen, totals = cells.take(true), np.exp(logits, out=logits).sum(axis=0)
-    logits *= 1 / totals
-    cells[true] -= 1
-    return np.log(totals) - chosen
+    logits *= 1 / np.exp(logits, out=logits).sum(axis=0)
+    logits.reshape(-1)[_true_cells(true_rows)] -= 1
 
 
-def _bit_surprise(logits: np.ndarray, ranks: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Like ``_surprise``, for the bits that follow each rank's leading one, which are the rows from the top."""
+def _bits(ranks: np.ndarray, lengths: np.ndarray, rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """The bits that follow each rank's leading one, as rows from the top, and which of the rows each rank uses."""
     aligned = (ranks.astype(np.uint64) << (65 - lengths).astype(np.uint64)).astype(">u8")
-    bits = np.unpackbits(aligned.view(np.uint8).reshape(-1, 8), axis=1, count=len(logits)).T.copy()
-    is_used, odds = np.arange(len(logits))[:, None] < lengths - 1, np.exp(np.minimum(logits, 80))
-    surprise = ((np.log(1 + odds) - bits * logits) * is_used).sum(axis=0)
-    logits[:] = (odds / (1 + odds) - bits) * is_used
-    return surprise
+    planes, row = aligned.view(np.uint8).reshape(-1, 8).T.copy(), np.arange(rows, dtype=np.uint8)
+    return planes[row // 8] & (128 >> row % 8)[:, None] > 0, row[:, None] + 1 < lengths.astype(np.uint8)
+
+
+def _odds(logits: np.ndarray) -> np.ndarray:
+    return np.exp(np.minimum(logits, 80, out=logits), out=logits)
+
+
+def _bit_surprise(logits: np.ndarray, bits: np.ndarray, is_used: np.ndarray) -> np.ndarray:
+    """Like ``_surprise``, with a sigmoid for each of the ``bits`` in use."""
+    chosen = bits * logits
+    return ((np.log(1 + _odds(logits)) - chosen) * is_used).sum(axis=0)
+
+
+def _to_bit_error(logits: np.ndarray, bits: np.ndarray, is_used: np.ndarray) -> None:
+    """Overwrite ``logits`` with the gradient of ``_bit_surprise``."""
+    logits /= 1 + _odds(logits)
+    logits -= bits
+    logits *= is_used
 
 
 def _by_group(weights: np.ndarray, vectors: np.ndarray, columns: list[slice]) -> np.ndarray:
@@ -74,22 +96,30 @@ def _by_group(weights: np.ndarray, vectors: np.ndarray, columns: list[slice]) ->
     return products
 
 
+def _slopes_by_group(errors: np.ndarray, vectors: np.ndarray, columns: list[slice]) -> np.ndarray:
+    """The gradient of the weights in ``_by_group``, given that of its products."""
+    slopes, rows = np.empty((len(columns), len(errors), len(vectors)), vectors.dtype), vectors.T
+    for own_slopes, own in zip(slopes, columns):
+        np.matmul(errors[:, own], rows[own], out=own_slopes)
+    return slopes
+
+
 def _with_bias(layers: dict[str, np.ndarray], name: str) -> np.ndarray:
     return np.concatenate([layers[name], layers[f"{name}_bias"]], axis=-1)
 
 
 class _Pass:
-    """The ``surprise`` at some ``places`` in a run of ``codes``, and its gradients at the outputs, by symbol.
+    """The logits at some ``places`` in a run of ``codes``, by symbol. ``surprise`` or ``to_errors`` uses them up.
 
     ``hidden_and_one`` has a last row of ones, so that a product with it includes the bias.
     """
 
     def __init__(self, layers: dict[str, np.ndarray], codes: np.ndarray, symbols: np.ndarray, places: np.ndarray):
         self.places = places[np.argsort(symbols[places], kind="stable")]
-        groups, members = np.divmod(symbols[self.places], MEMBERS)
-        bounds = np.searchsorted(groups, np.arange(GROUPS + 1)).tolist()
+        self.groups, self.members = np.divmod(targets := symbols.take(self.places), MEMBERS)
+        bounds = np.searchsorted(self.groups, np.arange(GROUPS + 1)).tolist()
         self.columns = [slice(*ends) for ends in pairwise(bounds)]
-        self.contexts = symbols.take(self.places[:, None] + _NEIGHBOURS).astype(np.intp)
+        self.contexts = symbols.take(self.places + _NEIGHBOURS[:, None]).T.astype(np.intp, order="C")
         self.inputs = layers["embeddings"].take(self.contexts, axis=0).reshape(len(places), -1)
         self.hidden_and_one = np.empty((_HIDDEN + 1, len(places)), self.inputs.dtype)
         self.hidden, self.hidden_and_one[-1] = self.hidden_and_one[:-1], 1
@@ -98,21 +128,40 @@ class _Pass:
         np.maximum(self.hidden, 0, out=self.hidden)
         self.group = _with_bias(layers, "group") @ self.hidden_and_one
         self.member = _by_group(_with_bias(layers, "member"), self.hidden_and_one, self.columns)
-        self.surprise = _surprise(self.group, groups) + _surprise(self.member, members)
 
         self.first_ranked = bounds[_OWN_GROUPS]
         self.rank_columns = [slice(*ends) for ends in pairwise(end - self.first_ranked for end in bounds[_OWN_GROUPS:])]
-        ranked, lengths_end = self.places[self.first_ranked :], len(layers["length_bias"])
-        self.shapes, ranks = symbols[ranked] - OWN_SYMBOLS, codes[ranked] // SYMBOLS
-        self.rank_hidden, lengths = self.hidden[:, self.first_ranked :], np.frexp(ranks)[1]
-        self.rank = _by_group(layers["rank"], self.rank_hidden, self.rank_columns)
-        self.rank[:lengths_end] += layers["length_bias"].take(self.shapes, axis=1)
-        self.surprise[self.first_ranked :] += _surprise(self.rank[:lengths_end], lengths)
-        self.surprise[self.first_ranked :] += _bit_surprise(self.rank[lengths_end:], ranks, lengths)
+        self.shapes, self.rank_hidden = targets[self.first_ranked :] - OWN_SYMBOLS, self.hidden[:, self.first_ranked :]
+        self.rank, length_bias = _by_group(layers["rank"], self.rank_hidden, self.rank_columns), layers["length_bias"]
+        self.length, self.bit = self.rank[: len(length_bias)], self.rank[len(length_bias) :]
+        self.length += length_bias.take(self.shapes, axis=1)
+        ranks = codes.take(self.places[self.first_ranked :]) // SYMBOLS
+        self.lengths = np.frexp(ranks)[1]
+        self.bits = _bits(ranks, self.lengths, len(self.bit))
+
+    def surprise(self) -> np.ndarray:
+        """The negative log-probability of each code."""
+        surprise = _surprise(self.group, self.groups) + _surprise(self.member, self.members)
+        surprise[self.first_ranked :] += _surprise(self.length, self.lengths)
+        surprise[self.first_ranked :] += _bit_surprise(self.bit, *self.bits)
+        return surprise
+
+    def to_errors(self) -> None:
+        """Turn the logits into the gradients of the surprise."""
+        for logits, true_rows in ((self.group, self.groups), (self.member, self.members), (self.length, self.lengths)):
+            _to_error(logits, true_rows)
+        _to_bit_error(self.bit, *self.bits)
 
 
 def _symbols(codes: np.ndarray) -> np.ndarray:
-    return np.where(codes == EDGE, SYMBOLS, codes % SYMBOLS).astype(np.uint16)
+    return np.where(codes == EDGE, SYMBOLS, codes & (SYMBOLS - 1)).astype(np.uint16)
+
+
+def _move_towards(average: np.ndarray, latest: np.ndarray, share: float) -> None:
+    """Update a moving ``average`` in place. ``latest`` is overwritten."""
+    latest -= average
+    latest *= share
+    average += latest
 
 
 class WindowNetwork:
@@ -123,10 +172,10 @@ class WindowNetwork:
 
     def __init__(self, rank_bits: int, parameters: np.ndarray | None = None):
         shapes = _shapes(rank_bits)
-        ends = np.cumsum([math.prod(shape) for shape in shapes.values()])
+        ends = list(accumulate(map(math.prod, shapes.values()), initial=0))
         self.rank_bits = rank_bits
         self.parameters = np.zeros(ends[-1], np.float32) if parameters is None else parameters
-        parts = np.split(self.parameters, ends)
+        parts = (self.parameters[start:end] for start, end in pairwise(ends))
         self.layers = {name: part.reshape(shape) for (name, shape), part in zip(shapes.items(), parts)}
 
     @classmethod
@@ -147,20 +196,21 @@ class WindowNetwork:
         scores = np.zeros(len(codes), self.parameters.dtype)
         for start in range(0, len(places), _LARGEST_BATCH):
             done = _Pass(self.layers, codes, symbols, places[start : start + _LARGEST_BATCH])
-            scores[done.places] = -done.surprise
+            scores[done.places] = -done.surprise()
         return scores
 
     def gradient(self, codes: np.ndarray, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
         """The gradient of the summed negative log-probability at ``places``."""
         gradient = WindowNetwork(self.rank_bits, np.zeros_like(self.parameters))
         layers, slopes, done = self.layers, gradient.layers, _Pass(self.layers, codes, symbols, places)
+        done.to_errors()
 
-        of_members = np.stack([done.member[:, own] @ done.hidden_and_one[:, own].T for own in done.columns])
+        of_members = _slopes_by_group(done.member, done.hidden_and_one, done.columns)
         for name, slope in (("group", done.group @ done.hidden_and_one.T), ("member", of_members)):
             slopes[name][:], slopes[f"{name}_bias"][:] = slope[..., :-1], slope[..., -1:]
-        slopes["rank"][:] = [done.rank[:, own] @ done.rank_hidden[:, own].T for own in done.rank_columns]
+        slopes["rank"][:] = _slopes_by_group(done.rank, done.rank_hidden, done.rank_columns)
         shapes, starts = np.unique(done.shapes, return_index=True)
-        slopes["length_bias"][:, shapes] = np.add.reduceat(done.rank[: self.rank_bits + 1], starts, axis=1)
+        slopes["length_bias"][:, shapes] = np.add.reduceat(done.length, starts, axis=1)
 
         hidden_error = layers["group"].T @ done.group
         hidden_error += _by_group(layers["member"].mT, done.member, done.columns)
@@ -176,13 +226,14 @@ class WindowNetwork:
     def train(self, codes: np.ndarray, learning_rate: float, random: np.random.Generator) -> int:
         """Take Adam steps in which every word of the run is masked once, and return how many words there were."""
         symbols, waiting = _symbols(codes), random.permutation(np.flatnonzero(codes != EDGE))
-        momentum, energy, words = np.zeros_like(self.parameters), np.zeros_like(self.parameters), len(waiting)
+        (momentum, energy, spare), words = np.zeros((3, len(self.parameters)), self.parameters.dtype), len(waiting)
         for step in count(1):
             if not len(waiting):
                 return words
             places, waiting = np.split(waiting, [min(_FIRST_BATCH + _BATCH_GROWTH * step, _LARGEST_BATCH)])
             gradient = self.gradient(codes, symbols, places)
-            momentum += 0.1 * (gradient - momentum)
-            energy += 0.01 * (gradient**2 - energy)
+            _move_towards(energy, np.square(gradient, out=spare), 0.01)
+            _move_towards(momentum, gradient, 0.1)
             rate = learning_rate * math.sqrt(1 - 0.99**step) / (1 - 0.9**step)
-            self.parameters -= rate * momentum / (np.sqrt(energy) + 0.01)
+            np.add(np.sqrt(energy, out=spare), 0.01, out=spare)
+            self.parameters -= np.divide(np.multiply(momentum, rate, out=gradient), spare, out=spare)

@@ -7,7 +7,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from dugout.llm import pseudo_likelihood, queries
+from dugout.llm import pseudo_likelihood, queries, window_network
 from dugout.llm.pseudo_likelihood import MaskedLanguageModel, Training
 from dugout.llm.window_network import EDGE, OWN_SYMBOLS, SYMBOLS, WindowNetwork
 from tests.llm.corpus import ODD_ROWS, SYLLABLES, documents, in_order, prose
@@ -89,6 +89,20 @@ def test_the_gradient_agrees_with_finite_differences(network):
         assert (down - up).sum() / 2 == pytest.approx(gradient @ step, rel=1e-4)
 
 
+def test_training_takes_no_logarithms_and_scoring_no_gradients(network, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("the result would be thrown away")
+
+    random = np.random.default_rng(2)
+    codes = np.array([EDGE, EDGE, *random.integers(0, 8 * SYMBOLS, 7000), EDGE, EDGE])
+    with monkeypatch.context() as patch:
+        patch.setattr(np, "log", refuse)
+        assert WindowNetwork(3, network.parameters.copy()).train(codes, 0.01, random) == 7000
+    monkeypatch.setattr(window_network._Pass, "to_errors", refuse)
+    coded = [(code % SYMBOLS, code // SYMBOLS) for code in codes[2:-2].tolist()]
+    assert network.log_probabilities(codes).sum() == pytest.approx(plain_log_prob(network.layers, coded))
+
+
 def test_a_score_is_the_sum_over_words_masked_one_at_a_time(spark, model):
     words = [*prose(500, 25).split(), "Unheard-of", "汉字"]
     coded = list(map(plain_lexicon(text for _, text in ROWS), words))
@@ -173,6 +187,11 @@ def test_training_and_scoring_on_odd_rows(spark):
         assert -math.inf < log_prob < 0 and perplexity > 1 if n_tokens else (log_prob, perplexity) == (0, None)
 
 
+def test_all_steps_share_one_kind_of_worker(spark, plans):
+    MaskedLanguageModel.fit(documents(spark, ROWS[:3]), Training(parts=1))
+    assert "MapInArrow" in "".join(plans) and "EvalPython" not in "".join(plans)
+
+
 def test_an_empty_table(spark):
     untaught = MaskedLanguageModel.fit(documents(spark, []), Training(parts=1))
     assert not untaught.corpus_scores.collect()
