@@ -4,26 +4,41 @@ A code is a *symbol* and a *rank*. The commonest words are symbols by themselves
 *shape*, its first and last character, which shows capitals, punctuation and much about the language. Its rank, from 1,
 goes by falling count among the words of that symbol. Rank 0 stands for any word that the corpus doesn't have.
 
-Only the *head* of the lexicon is sent to the tasks. The rest stays a table of any size, to which words are joined.
+Only the *head* of the lexicon is sent to the tasks. The rest stays a table of any size, to which words are sent.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dugout.llm.texts import blocks, split_words
+from dugout.llm.bundles import bundle, by_bucket, groups, pack, unpack
+from dugout.llm.texts import blocks, running_words, split_words, text_blocks
 from dugout.llm.window_network import OWN_SYMBOLS, SYMBOLS
 from dugout.operators.ranks import with_ranks
-from dugout.operators.relational import aggregate
+from dugout.operators.relational import aggregate, stack
+from dugout.session import shuffle_partitions
 from dugout.sources.scratch import materialize_as_table
 from dugout.sources.tables import small_table
 
+CODE = np.dtype("<i8")
+
+# What is looked up for a word. One that the corpus lacks has to be spelt, with a byte to end it.
+ANSWER = np.dtype([("code", CODE), ("spelt_bytes", "<i8")])
+
+_COUNT = np.dtype("<i4")
+_BYTES_AT_ONCE = 2**23
+
+# About how much of the lexicon a task holds at once, and what a word takes there beside its spelling.
+_BUCKET_BYTES, _BYTES_A_WORD = 2**24, 64
+
 _SHAPE = "concat(left(word, 1), right(word, 1))"
 _IS_SHORT = "octet_length(word) <= 64"
 
@@ -31,9 +46,68 @@ _IS_SHORT = "octet_length(word) <= 64"
 _SYMBOL_OF_SHAPE = f"coalesce(symbol_of_shape, {SYMBOLS - 1})"
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for words in (split_words(batch["text"][block]) for batch in batches for block in blocks(batch["text"])):
-        yield pa.record_batch({"word": words.distinct, "count": words.counts()})
+def _count_words(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    for words in (split_words(rows["text"]) for rows in text_blocks(batches)):
+        bundles, order, offsets = bundle(words.distinct, buckets)
+        yield bundles.append_column("counts", pack(words.counts().astype(_COUNT)[order], offsets))
+
+
+def _gathered(batches: Iterable[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``_BYTES_AT_ONCE``, none of them empty."""
+    waiting, size = [], 0
+    for rows in (batch[block] for batch in batches if len(batch) for block in blocks(batch[text])):
+        waiting.append(rows)
+        if (size := size + rows.nbytes) >= _BYTES_AT_ONCE:
+            yield pa.concat_batches(waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
+def _merge_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up bundles by word, as many at once as fit. So a word may still come out more than once."""
+    for bundles in _gathered(batches, "words"):
+        words = split_words(bundles["words"])
+        counts = np.bincount(words.index, unpack(bundles["counts"], _COUNT))
+        yield pa.record_batch({"word": words.distinct, "count": counts.astype(np.int64)})
+
+
+def _totals(texts: DataFrame) -> DataFrame:
+    """Each ``word`` of the column ``text`` with its ``count``."""
+    count = partial(_count_words, buckets=shuffle_partitions(texts.sparkSession))
+    bundles = texts.select("text").mapInArrow(count, "bucket INT, words STRING, counts BINARY")
+    merged = by_bucket(bundles).mapInArrow(_merge_counts, "word STRING, count BIGINT")
+    return aggregate(merged, ["word"], "sum(count) AS count")
+
+
+def _bundle_codes(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    for rows in _gathered(batches, "word"):
+        bundles, order, offsets = bundle(rows["word"], buckets)
+        yield bundles.append_column("codes", pack(rows["code"].to_numpy().astype(CODE)[order], offsets))
+
+
+def _answers(words: pa.Array, known: pa.RecordBatch, shapes: pa.Table) -> np.ndarray:
+    answers, found = np.zeros(len(words), ANSWER), pc.index_in(words, running_words(known["words"])[0])
+    is_new = found.is_null().to_numpy(zero_copy_only=False)
+    answers["code"][~is_new] = unpack(known["codes"], CODE)[found.drop_null().to_numpy()]
+    new = words.filter(is_new).cast(pa.string())
+    shape = pc.binary_join_element_wise(pc.utf8_slice_codeunits(new, 0, 1), pc.utf8_slice_codeunits(new, -1), "")
+    symbols = shapes["symbol_of_shape"].take(pc.index_in(shape, shapes["shape"])).fill_null(SYMBOLS - 1)
+    answers["code"][is_new], answers["spelt_bytes"][is_new] = symbols.to_numpy(), pc.binary_length(new).to_numpy() + 1
+    return answers
+
+
+def _look_up(batches: Iterator[pa.RecordBatch], shapes: pa.Table, keep: list[str]) -> Iterator[pa.RecordBatch]:
+    """Each bucket starts with its part of the lexicon, the bundles that have ``codes``. Any number of others follow."""
+    for bucket in groups(batches, "bucket"):
+        known = []
+        for rows in bucket:
+            if not known or rows["codes"][0].is_valid:
+                known.append(rows.filter(rows["codes"].is_valid()))
+            for asked in _gathered([rows[len(rows) - rows["codes"].null_count :]], "words"):
+                words, offsets = running_words(asked["words"])
+                answers = _answers(words, pa.concat_batches(known), shapes)
+                yield asked.select(keep).append_column("answers", pack(answers, offsets))
 
 
 def _numbered(counts: DataFrame, key: str, numbers: range) -> DataFrame:
@@ -54,18 +128,21 @@ def _least_count(totals: DataFrame, size: int) -> int:
 
 @dataclass(frozen=True, eq=False)
 class Lexicon:
-    """``head`` and ``tail`` have each word's code. ``counts`` has the running words by symbol and bits of the rank."""
+    """``head`` and ``tail`` have each word's code. ``counts`` has the running words by symbol and bits of the rank.
+
+    Dealt into ``buckets``, the tail falls into parts that a task can hold.
+    """
 
     head: pa.Table
     tail: DataFrame
-    shapes: DataFrame
+    shapes: pa.Table
     counts: np.ndarray
+    buckets: int
 
     @classmethod
     def fit(cls, texts: DataFrame, head_size: int) -> Lexicon:
         """Count and rank all words in the column ``text``. Equal counts go by spelling."""
-        counted = texts.select("text").mapInArrow(_count_words, "word STRING, count BIGINT")
-        totals = materialize_as_table(aggregate(counted, ["word"], "sum(count) AS count"))
+        totals = materialize_as_table(_totals(texts))
         own = _numbered(totals.where(_IS_SHORT), "word", range(OWN_SYMBOLS))
         shaped = totals.join(own, "word", "left").selectExpr("*", f"{_SHAPE} AS shape")
         by_shape = aggregate(shaped.where("symbol_of_word IS NULL"), ["shape"], "sum(count) AS count")
@@ -73,17 +150,22 @@ class Lexicon:
 
         symbol = f"coalesce(symbol_of_word, {_SYMBOL_OF_SHAPE}) AS symbol"
         by_rarity = shaped.join(shapes, "shape", "left").selectExpr("word", symbol, "-count AS rarity")
-        ranked = with_ranks(by_rarity, "symbol", "rarity", "word").selectExpr("*", "length(bin(rank + 1)) AS bits")
-        coded = ranked.selectExpr("*", "-rarity AS count", f"(rank + 1) * {SYMBOLS} + symbol AS code")
+        ranked = with_ranks(by_rarity, "symbol", "rarity", "word", few_groups=True)
+        code = f"(rank + 1) * {SYMBOLS} + symbol AS code"
+        coded = ranked.selectExpr("*", "length(bin(rank + 1)) AS bits", "-rarity AS count", code)
         cells = np.array(aggregate(coded, ["symbol", "bits"], "sum(count)").collect(), np.int64).reshape(-1, 3)
         counts = np.zeros((SYMBOLS, cells[:, 1].max(initial=1) + 1))
         counts[cells[:, 0], cells[:, 1]] = cells[:, 2]
         in_head = F.expr(f"{_IS_SHORT} AND count >= {_least_count(totals, head_size)}")
         head = coded.where(in_head).select("word", "code", "rarity").toArrow().sort_by("rarity")
-        return cls(head, coded.where(~in_head).select("word", "code"), shapes, counts)
-
-    def with_codes(self, words: DataFrame) -> DataFrame:
-        """Add the ``code`` of each ``word``, none of which is in the head."""
-        known = words.join(self.tail, "word", "left").selectExpr("*", f"IF(code IS NULL, {_SHAPE}, NULL) AS shape")
-        joined = known.join(self.shapes, "shape", "left")
-        return joined.selectExpr(*words.columns, f"coalesce(code, {_SYMBOL_OF_SHAPE}) AS code")
+        (size,) = totals.selectExpr(f"zeroifnull(sum(octet_length(word) + {_BYTES_A_WORD}))").first()
+        buckets = max(shuffle_partitions(texts.sparkSession), 1 + size // _BUCKET_BYTES)
+        return cls(head, coded.where(~in_head).select("word", "code"), shapes.toArrow(), counts, buckets)
+
+    def with_codes(self, bundles: DataFrame) -> DataFrame:
+        """Replace the ``bucket`` and ``words`` of each bundle, none of them in the head, by packed ``answers``."""
+        bundle_codes = partial(_bundle_codes, buckets=self.buckets)
+        known = self.tail.mapInArrow(bundle_codes, "bucket INT, words STRING, codes BINARY")
+        together = by_bucket(stack([known, bundles])).sortWithinPartitions("bucket", F.isnull("codes"))
+        answered = bundles.selectExpr("* EXCEPT (bucket, words)", "binary(NULL) AS answers")
+        return together.mapInArrow(partial(_look_up, shapes=self.shapes, keep=answered.columns[:-1]), answered.schema)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +23,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dugout.llm.lexicon import Lexicon
+from dugout.llm.bundles import bundle, groups, pack, unpack
+from dugout.llm.lexicon import ANSWER, CODE, Lexicon
 from dugout.llm.ragged import offsets_of, run_sums
-from dugout.llm.texts import blocks, running_words, valid_text
+from dugout.llm.texts import blocks, running_words, text_blocks, valid_text
 from dugout.llm.training import share, sum_over_tasks
 from dugout.llm.window_network import EDGE, REACH, SYMBOLS, WindowNetwork
 from dugout.operators.relational import aggregate, stack
@@ -35,13 +36,16 @@ from dugout.sources.scratch import materialize_as_table
 _ENTRY = np.dtype("<i4")
 _PACKED_BYTES_AT_ONCE = 2**19
 
+# Arrow hashes the lexicon's head again for every block, so a block should have many more words than the head.
+_TEXT_BYTES_AT_ONCE = 12 * 2**20
+
 
 @dataclass(frozen=True)
 class Training:
     """The documents are dealt into ``parts``, after each of which the copies are averaged. Every word is a target once.
 
     A copy learns from about ``shard_words`` words. ``lexicon_size`` bounds the codes that are broadcast; the others are
-    joined, so it changes no result.
+    looked up by a shuffle, so it changes no result.
     """
 
     parts: int = 4
@@ -55,15 +59,34 @@ def _texts(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     return docs.select(F.col(doc_id).alias("doc_id"), valid_text(text).alias("text"))
 
 
-def _encode(batches: Iterator[pa.RecordBatch], head: Broadcast) -> Iterator[pa.RecordBatch]:
-    for rows in (batch[block] for batch in batches for block in blocks(batch["text"])):
+def _encode(batches: Iterator[pa.RecordBatch], head: Broadcast, buckets: int) -> Iterator[pa.RecordBatch]:
+    """Per block, bundles of its distinct words beyond the head, and then its texts, whose ``others`` point to those."""
+    for rows in text_blocks(batches, _TEXT_BYTES_AT_ONCE):
         words, offsets = running_words(rows["text"])
         entries = (pc.index_in(words, head.value).fill_null(-1).to_numpy() + 1).astype(_ENTRY)
-        runs = np.split(entries.view(np.uint8).reshape(-1, _ENTRY.itemsize), offsets[1:-1])
-        packed = pa.array(map(zstandard.ZstdCompressor(1).compress, (run.T.tobytes() for run in runs)), pa.binary())
-        (others,) = np.nonzero(entries == 0)
-        spelt = pa.ListArray.from_arrays(others.searchsorted(offsets), words.take(others))
-        yield rows.select(["doc_id", "lot"]).append_column("entries", packed).append_column("others", spelt)
+        planes = entries.view(np.uint8).reshape(-1, _ENTRY.itemsize).T.copy()
+        runs = (planes[:, start:stop].ravel() for start, stop in pairwise(offsets.tolist()))
+        packed = pa.array(map(zstandard.ZstdCompressor(1).compress, runs), pa.binary())
+        (places,) = np.nonzero(entries == 0)
+        spelt = words.take(places).dictionary_encode()
+        bundles, order, _ = bundle(spelt.dictionary, buckets)
+        pointers = np.empty(len(order), _ENTRY)
+        pointers[order] = np.arange(len(order))
+        others = pack(pointers[spelt.indices.to_numpy()], places.searchsorted(offsets))
+        texts = rows.select(["doc_id", "lot"]).append_column("entries", packed).append_column("others", others)
+        both = pa.concat_tables([pa.table(bundles), pa.table(texts)], promote_options="default")
+        yield from both.append_column("place", pa.array(np.arange(len(both)))).to_batches()
+
+
+def _patch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hand the answers to a block's bundles, which come first, out to its texts."""
+    for block in groups(batches, "block"):
+        rows = pa.concat_batches(list(block))
+        texts = rows[rows["others"].null_count :]
+        answers = unpack(rows["answers"], ANSWER).take(unpack(texts["others"], _ENTRY))
+        offsets = offsets_of(pc.binary_length(texts["others"]).to_numpy() // _ENTRY.itemsize)
+        patches = texts.select(["row_no", "lot", "part"]).append_column("beyond_head", pack(answers["code"], offsets))
+        yield patches.append_column("spelt_bytes", pa.array(run_sums(answers["spelt_bytes"], offsets), pa.int64()))
 
 
 def _encoded(texts: DataFrame, lexicon: Lexicon, parts: int = 1) -> DataFrame:
@@ -72,19 +95,20 @@ def _encoded(texts: DataFrame, lexicon: Lexicon, parts: int = 1) -> DataFrame:
     Entries count from 1 by falling frequency, with 0 for a word beyond the head, and are compressed byte plane by byte
     plane, since the high planes are nearly empty. ``lot`` is a hash of id and text.
     """
-    encode = partial(_encode, head=share(texts.sparkSession, lexicon.head["word"]))
-    schema = f"doc_id {dict(texts.dtypes)['doc_id']}, lot BIGINT, entries BINARY, others ARRAY<STRING>"
+    encode = partial(_encode, head=share(texts.sparkSession, lexicon.head["word"]), buckets=lexicon.buckets)
+    of_texts = f"doc_id {dict(texts.dtypes)['doc_id']}, lot BIGINT, entries BINARY, others BINARY"
+    schema = f"bucket INT, words STRING, {of_texts}, place BIGINT"
     # All steps map over batches. A column function would start a second set of workers, which stay in memory.
     encoded = texts.selectExpr("*", "xxhash64(doc_id, text) AS lot").mapInArrow(encode, schema)
-    dealt = encoded.selectExpr("*", f"int(pmod(lot, {parts})) AS part")
-    rows = materialize_as_table(dealt.selectExpr("*", "monotonically_increasing_id() AS row_no"), "part")
-    coded = lexicon.with_codes(rows.selectExpr("row_no", "posexplode(others) AS (place, word)")).selectExpr(
-        "* EXCEPT (word)", f"IF(code < {SYMBOLS}, octet_length(word) + 1, 0) AS spelt_bytes"
-    )
-    in_order = "sort_array(collect_list(struct(place, code))).code AS beyond_head"
-    looked_up = aggregate(coded.repartition("row_no"), ["row_no"], in_order, "sum(spelt_bytes) AS spelt_bytes")
-    patches = materialize_as_table(looked_up.join(rows.select("row_no", "lot", "part"), "row_no"), "part")
-    return stack([rows.drop("others"), patches])
+    dealt = encoded.selectExpr("*", f"int(pmod(lot, {parts})) AS part", "monotonically_increasing_id() AS row_no")
+    stored = materialize_as_table(dealt, "part").selectExpr("*", "row_no - place AS block")
+    rows, bundles = stored.where("part IS NOT NULL"), stored.where("part IS NULL")
+
+    answered = lexicon.with_codes(bundles.select("block", "row_no", "bucket", "words"))
+    waiting = rows.where("length(others) > 0").select("block", "row_no", "lot", "part", "others")
+    together = stack([answered, waiting]).repartition("block").sortWithinPartitions("row_no")
+    patches = together.mapInArrow(_patch, "row_no BIGINT, lot BIGINT, part INT, beyond_head BINARY, spelt_bytes BIGINT")
+    return stack([rows.select("doc_id", "lot", "entries", "row_no", "part"), materialize_as_table(patches, "part")])
 
 
 def _in_shards(encoded: DataFrame, shards: int) -> DataFrame:
@@ -95,22 +119,24 @@ def _in_shards(encoded: DataFrame, shards: int) -> DataFrame:
     return aggregate(spread, ["shard", "lot", "row_no"], *either).sortWithinPartitions("shard", "lot")
 
 
-def _one_run(texts: Iterable[tuple[bytes, pa.ListScalar]], head_codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _one_run(texts: Iterable[tuple[bytes, bytes | None]], head_codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The codes of several texts with edges around each, and the offsets of the texts with their closing edges."""
-    runs, unpack = [edges := np.full(REACH, EDGE)], zstandard.ZstdDecompressor().decompress
+    edges = np.full((_ENTRY.itemsize, REACH), 255, np.uint8)
+    runs, others, expand = [edges], [], zstandard.ZstdDecompressor().decompress
     for packed, beyond_head in texts:
-        entries = np.frombuffer(unpack(packed), np.uint8).reshape(_ENTRY.itemsize, -1).T.copy().view(_ENTRY).ravel()
-        runs += [head_codes[entries], edges]
-        if beyond_head.is_valid:
-            runs[-2][entries == 0] = beyond_head.values.to_numpy()
-    return np.concatenate(runs), offsets_of(list(map(len, runs)))[1::2]
+        runs += [np.frombuffer(expand(packed), np.uint8).reshape(_ENTRY.itemsize, -1), edges]
+        others.append(beyond_head or b"")
+    entries = np.column_stack(list(np.concatenate(runs, axis=1))).ravel().view(_ENTRY)
+    codes = head_codes.take(entries)
+    codes[np.flatnonzero(entries == 0)] = np.frombuffer(b"".join(others), CODE)
+    return codes, offsets_of([run.shape[1] for run in runs])[1::2]
 
 
 def _train_copies(batches: Iterator[pa.RecordBatch], shared: Broadcast, training: Training, part: int) -> np.ndarray:
     """Summed over a task's shards, the trained parameters times the number of words, and then that number."""
     rank_bits, start, head_codes = shared.value
     total = np.zeros(len(start) + 1)
-    rows = (row for b in batches for row in zip(b["shard"].to_pylist(), b["entries"].to_pylist(), b["beyond_head"]))
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
     for shard, own in groupby(rows, lambda row: row[0]):
         codes, _ = _one_run((row[1:] for row in own), head_codes)
         network = WindowNetwork(rank_bits, start.copy())
@@ -121,8 +147,8 @@ def _train_copies(batches: Iterator[pa.RecordBatch], shared: Broadcast, training
 
 
 def _share_with_codes(network: WindowNetwork, lexicon: Lexicon) -> Broadcast:
-    """The head's codes start with a stand-in for the entry 0."""
-    head_codes = np.append(EDGE, lexicon.head["code"].to_numpy())
+    """The head's codes start with a stand-in for the entry 0, and end with the edge, whose entry is -1."""
+    head_codes = np.concatenate([[EDGE], lexicon.head["code"].to_numpy(), [EDGE]])
     return share(lexicon.tail.sparkSession, (network.rank_bits, network.parameters, head_codes))
 
 
@@ -142,7 +168,7 @@ def _scored(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa
     rank_bits, parameters, head_codes = shared.value
     network = WindowNetwork(rank_bits, parameters)
     for rows in (batch[block] for batch in batches for block in blocks(batch["entries"], _PACKED_BYTES_AT_ONCE)):
-        codes, offsets = _one_run(zip(rows["entries"].to_pylist(), rows["beyond_head"]), head_codes)
+        codes, offsets = _one_run(zip(rows["entries"].to_pylist(), rows["beyond_head"].to_pylist()), head_codes)
         counted = rows.select(["doc_id", "spelt_bytes"]).append_column("n_tokens", pa.array(np.diff(offsets) - REACH))
         yield counted.append_column("of_codes", pa.array(run_sums(network.log_probabilities(codes), offsets)))
 

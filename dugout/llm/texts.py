@@ -32,6 +32,13 @@ def blocks(texts: pa.Array, size: int = _BLOCK_BYTES) -> Iterator[slice]:
         pa.default_memory_pool().release_unused()
 
 
+def text_blocks(batches: Iterator[pa.RecordBatch], size: int = _BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows in ``blocks`` of their column ``text``. A batch's blocks reuse each other's memory."""
+    for batch in batches:
+        yield from [batch[block] for block in blocks(batch["text"], size)]
+    pa.default_memory_pool().release_unused()
+
+
 def as_bytes(texts: pa.Array) -> list[bytes]:
     return texts.cast(pa.large_binary()).to_pylist()
 

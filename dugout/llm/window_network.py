@@ -9,6 +9,8 @@ Binary Code Prediction", 2017). So the outputs grow only with the logarithm of t
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import accumulate, count, pairwise
 
 import numpy as np
@@ -30,6 +32,9 @@ _EMBEDDING_PAIRS = np.arange((SYMBOLS + 1) * _EMBEDDING // 2).reshape(SYMBOLS +
 # Early steps learn most, so training batches start small and grow by a few words with every step.
 _FIRST_BATCH, _BATCH_GROWTH, _LARGEST_BATCH = 32, 8, 4096
 
+# How many words' errors reach the embeddings at once, so that they stay in the processor's cache on the way.
+_SCATTERED_AT_ONCE = 448
+
 
 def _shapes(rank_bits: int) -> dict[str, tuple[int, ...]]:
     return {
@@ -46,6 +51,20 @@ def _shapes(rank_bits: int) -> dict[str, tuple[int, ...]]:
     }
 
 
+@contextmanager
+def _small_buffers() -> Iterator[None]:
+    """Meanwhile numpy works on a batch's rows where they lie. It would copy rows that are shorter than its buffers."""
+    before = np.setbufsize(512)
+    try:
+        yield
+    finally:
+        np.setbufsize(before)
+
+
+def _slices(bounds: list[int]) -> list[slice]:
+    return list(map(slice, bounds, bounds[1:]))
+
+
 def _true_cells(true_rows: np.ndarray) -> np.ndarray:
     return true_rows * np.int64(len(true_rows)) + np.arange(len(true_rows))
 
@@ -88,11 +107,13 @@ def _to_bit_error(logits: np.ndarray, bits: np.ndarray, is_used: np.ndarray) ->
     logits *= is_used
 
 
-def _by_group(weights: np.ndarray, vectors: np.ndarray, columns: list[slice]) -> np.ndarray:
-    """Each group's ``weights`` times its own ``columns`` of ``vectors``."""
-    products = np.empty((weights.shape[1], vectors.shape[1]), vectors.dtype)
+def _by_group(
+    weights: np.ndarray, vectors: np.ndarray, columns: list[slice], spare: np.ndarray | None = None
+) -> np.ndarray:
+    """Each group's ``weights`` times its own ``columns`` of ``vectors``, in the memory of ``spare`` if it is given."""
+    products = np.ndarray((weights.shape[1], vectors.shape[1]), vectors.dtype, spare)
     for own_weights, own in zip(weights, columns):
-        np.matmul(own_weights, vectors[:, own], out=products[:, own])
+        np.matmul(own_weights, vectors[:, own], products[:, own])
     return products
 
 
@@ -100,10 +121,19 @@ def _slopes_by_group(errors: np.ndarray, vectors: np.ndarray, columns: list[slic
     """The gradient of the weights in ``_by_group``, given that of its products."""
     slopes, rows = np.empty((len(columns), len(errors), len(vectors)), vectors.dtype), vectors.T
     for own_slopes, own in zip(slopes, columns):
-        np.matmul(errors[:, own], rows[own], out=own_slopes)
+        np.matmul(errors[:, own], rows[own], own_slopes)
     return slopes
 
 
+def _scatter(slopes: np.ndarray, contexts: np.ndarray, hidden_error: np.ndarray, weights: np.ndarray) -> None:
+    """Pass the hidden layer's error back through its ``weights``, and add it to the neighbours' rows of ``slopes``."""
+    # Read as complex numbers, the entries are scattered two at a time.
+    pairs, pieces = slopes.ravel().view(np.result_type(slopes, np.complex64)), 1 + len(contexts) // _SCATTERED_AT_ONCE
+    for own in _slices([piece * len(contexts) // pieces for piece in range(pieces + 1)]):
+        input_error = hidden_error.T[own] @ weights
+        np.add.at(pairs, _EMBEDDING_PAIRS.take(contexts[own], axis=0).ravel(), input_error.ravel().view(pairs.dtype))
+
+
 def _with_bias(layers: dict[str, np.ndarray], name: str) -> np.ndarray:
     return np.concatenate([layers[name], layers[f"{name}_bias"]], axis=-1)
 
@@ -115,10 +145,11 @@ class _Pass:
     """
 
     def __init__(self, layers: dict[str, np.ndarray], codes: np.ndarray, symbols: np.ndarray, places: np.ndarray):
-        self.places = places[np.argsort(symbols[places], kind="stable")]
-        self.groups, self.members = np.divmod(targets := symbols.take(self.places), MEMBERS)
-        bounds = np.searchsorted(self.groups, np.arange(GROUPS + 1)).tolist()
-        self.columns = [slice(*ends) for ends in pairwise(bounds)]
+        self.places = places.take(symbols.take(places).argsort(kind="stable"))
+        targets = symbols.take(self.places).astype(np.intp)
+        self.groups, self.members = targets // MEMBERS, targets & (MEMBERS - 1)
+        bounds = self.groups.searchsorted(np.arange(GROUPS + 1)).tolist()
+        self.columns = _slices(bounds)
         self.contexts = symbols.take(self.places + _NEIGHBOURS[:, None]).T.astype(np.intp, order="C")
         self.inputs = layers["embeddings"].take(self.contexts, axis=0).reshape(len(places), -1)
         self.hidden_and_one = np.empty((_HIDDEN + 1, len(places)), self.inputs.dtype)
@@ -130,7 +161,7 @@ class _Pass:
         self.member = _by_group(_with_bias(layers, "member"), self.hidden_and_one, self.columns)
 
         self.first_ranked = bounds[_OWN_GROUPS]
-        self.rank_columns = [slice(*ends) for ends in pairwise(end - self.first_ranked for end in bounds[_OWN_GROUPS:])]
+        self.rank_columns = _slices([end - self.first_ranked for end in bounds[_OWN_GROUPS:]])
         self.shapes, self.rank_hidden = targets[self.first_ranked :] - OWN_SYMBOLS, self.hidden[:, self.first_ranked :]
         self.rank, length_bias = _by_group(layers["rank"], self.rank_hidden, self.rank_columns), layers["length_bias"]
         self.length, self.bit = self.rank[: len(length_bias)], self.rank[len(length_bias) :]
@@ -195,8 +226,9 @@ class WindowNetwork:
         symbols, places = _symbols(codes), np.flatnonzero(codes != EDGE)
         scores = np.zeros(len(codes), self.parameters.dtype)
         for start in range(0, len(places), _LARGEST_BATCH):
-            done = _Pass(self.layers, codes, symbols, places[start : start + _LARGEST_BATCH])
-            scores[done.places] = -done.surprise()
+            with _small_buffers():
+                done = _Pass(self.layers, codes, symbols, places[start : start + _LARGEST_BATCH])
+                scores[done.places] = -done.surprise()
         return scores
 
     def gradient(self, codes: np.ndarray, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -209,18 +241,16 @@ class WindowNetwork:
         for name, slope in (("group", done.group @ done.hidden_and_one.T), ("member", of_members)):
             slopes[name][:], slopes[f"{name}_bias"][:] = slope[..., :-1], slope[..., -1:]
         slopes["rank"][:] = _slopes_by_group(done.rank, done.rank_hidden, done.rank_columns)
-        shapes, starts = np.unique(done.shapes, return_index=True)
-        slopes["length_bias"][:, shapes] = np.add.reduceat(done.length, starts, axis=1)
+        starts = np.flatnonzero(np.diff(done.shapes, prepend=-1))
+        slopes["length_bias"][:, done.shapes[starts]] = np.add.reduceat(done.length, starts, axis=1)
 
+        # Results overwrite arrays that have served their turn, which are still in the processor's cache.
         hidden_error = layers["group"].T @ done.group
-        hidden_error += _by_group(layers["member"].mT, done.member, done.columns)
-        hidden_error[:, done.first_ranked :] += _by_group(layers["rank"].mT, done.rank, done.rank_columns)
+        hidden_error += _by_group(layers["member"].mT, done.member, done.columns, done.group)
+        hidden_error[:, done.first_ranked :] += _by_group(layers["rank"].mT, done.rank, done.rank_columns, done.group)
         hidden_error *= done.hidden > 0
         slopes["hidden"][:], slopes["hidden_bias"][:, 0] = hidden_error @ done.inputs, hidden_error.sum(axis=1)
-        # Read as complex numbers, the entries are scattered two at a time.
-        pair, pairs = np.result_type(self.parameters, np.complex64), _EMBEDDING_PAIRS.take(done.contexts, axis=0)
-        input_error = hidden_error.T @ layers["hidden"]
-        np.add.at(slopes["embeddings"].ravel().view(pair), pairs.ravel(), input_error.ravel().view(pair))
+        _scatter(slopes["embeddings"], done.contexts, hidden_error, layers["hidden"])
         return gradient.parameters
 
     def train(self, codes: np.ndarray, learning_rate: float, random: np.random.Generator) -> int:
@@ -230,8 +260,10 @@ class WindowNetwork:
         for step in count(1):
             if not len(waiting):
                 return words
-            places, waiting = np.split(waiting, [min(_FIRST_BATCH + _BATCH_GROWTH * step, _LARGEST_BATCH)])
-            gradient = self.gradient(codes, symbols, places)
+            size = min(_FIRST_BATCH + _BATCH_GROWTH * step, _LARGEST_BATCH)
+            places, waiting = waiting[:size], waiting[size:]
+            with _small_buffers():
+                gradient = self.gradient(codes, symbols, places)
             _move_towards(energy, np.square(gradient, out=spare), 0.01)
             _move_towards(momentum, gradient, 0.1)
             rate = learning_rate * math.sqrt(1 - 0.99**step) / (1 - 0.9**step)

@@ -1,16 +1,18 @@
 """Exact ranks within groups that are too large for one task."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dugout.operators.relational import aggregate
 from dugout.sources.scratch import materialize_as_table
 
 
-def with_ranks(rows: DataFrame, group: str, *order: str) -> DataFrame:
+def with_ranks(rows: DataFrame, group: str, *order: str, few_groups: bool = False) -> DataFrame:
     """Add each row's ``rank`` by ``order`` in its non-null ``group``, from 0, and the ``group_size``.
 
     A sort by ranges, which reads ``rows`` twice, spreads a large group over many tasks. It is stored, so the ranges are
     final, and only the lengths of a group's runs in those tasks meet in a window. Ties take separate ranks.
+    If the caller knows that there are ``few_groups``, those lengths are broadcast, and the rows aren't shuffled again.
     """
     in_order = rows.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
     numbered = materialize_as_table(
@@ -22,4 +24,5 @@ def with_ranks(rows: DataFrame, group: str, *order: str) -> DataFrame:
         f"sum(length) OVER (PARTITION BY {group} ORDER BY run) - length - first_row AS shift",
         f"sum(length) OVER (PARTITION BY {group}) AS group_size",
     )
-    return numbered.join(runs, [group, "run"]).selectExpr("* EXCEPT (run, row_no, shift)", "row_no + shift AS rank")
+    shifted = numbered.join(F.broadcast(runs) if few_groups else runs, [group, "run"])
+    return shifted.selectExpr("* EXCEPT (run, row_no, shift)", "row_no + shift AS rank")

@@ -7,7 +7,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from dugout.llm import pseudo_likelihood, queries, window_network
+from dugout.llm import lexicon, pseudo_likelihood, queries, window_network
 from dugout.llm.pseudo_likelihood import MaskedLanguageModel, Training
 from dugout.llm.window_network import EDGE, OWN_SYMBOLS, SYMBOLS, WindowNetwork
 from tests.llm.corpus import ODD_ROWS, SYLLABLES, documents, in_order, prose
@@ -192,6 +192,29 @@ def test_all_steps_share_one_kind_of_worker(spark, plans):
     assert "MapInArrow" in "".join(plans) and "EvalPython" not in "".join(plans)
 
 
+def test_rare_words_are_not_shuffled_a_row_at_a_time(spark, plans):
+    MaskedLanguageModel.fit(documents(spark, ROWS[:3]), Training(parts=1, lexicon_size=0))
+    assert plans and not any(step in "".join(plans) for step in ("posexplode", "collect_list", "SortMergeJoin"))
+
+
+def test_scores_do_not_depend_on_how_words_are_bundled(spark, monkeypatch):
+    monkeypatch.setattr(lexicon, "_BUCKET_BYTES", 200)
+    rows = [*ROWS[:12], (12, "é 汉字 a\0b 🙂x🙂 é")]
+    model = MaskedLanguageModel.fit(documents(spark, rows), Training(parts=1, lexicon_size=20))
+    code_of, expected = plain_lexicon(text for _, text in rows), {}
+    rows += [(13, "ß 汉汉字 🙂🙂 ß a\0\0b " + prose(700, 200)), (14, "")]
+    for doc_id, text in rows:
+        spelt_bytes = sum(len(word.encode()) + 1 for word in words_of(text) if not code_of(word)[1])
+        of_codes = plain_log_prob(model.network.layers, [*map(code_of, words_of(text))])
+        expected[doc_id] = of_codes - spelt_bytes * math.log(256)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
+    try:
+        found = dict(values(model.score(documents(spark, rows).coalesce(2)), "doc_id", "log_prob"))
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert model.lexicon.buckets > 256 and found == pytest.approx(expected, rel=1e-5)
+
+
 def test_an_empty_table(spark):
     untaught = MaskedLanguageModel.fit(documents(spark, []), Training(parts=1))
     assert not untaught.corpus_scores.collect()
