season_archive_features: evaluate the archive once

Symptom: 0.06 GB of input led to 627 MB of shuffle, written and read.
Evidence: Form and club means each evaluated the whole archive, so its 175 MB shuffle ran twice, and the rows joined to the means carried their keys twice (239 MB).
Fix: Checkpoint the athletes' features, take the club means from there, and carry the join keys once. The join can still split a hot club, and no broadcast is added.
Effect: at 1 GB of input CPU 1788 -> 1430 s, shuffle 7.08 -> 4.72 GB, spill 0.00 -> 0.00 GB, read 1.84 -> 1.31 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 286 -> 303 MB; at 6 GB of input CPU 7352 -> 6152 s, shuffle 42.47 -> 28.31 GB, spill 0.00 -> 0.00 GB, read 11.13 -> 8.00 GB, longest task 28 -> 32 s, peak JVM execution memory of a task 1145 -> 1078 MB; with hot keys, at 1 GB of input CPU 1602 -> 1398 s, shuffle 8.88 -> 5.35 GB, spill 0.00 -> 0.00 GB, read 1.76 -> 1.23 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -9,6 +9,7 @@ from dugout.functions.windows import following, previous, trailing_mean
 from dugout.operators.fixtures import CLUB_ROUND
 from dugout.operators.relational import aggregate, look_up
 from dugout.operators.stats import ATHLETE_ROUND, with_form
+from dugout.sources.scratch import materialize
 from dugout.sources.snapshots import Snapshot
 
 
@@ -18,22 +19,25 @@ def competition_features(archive: DataFrame, competition: Sequence[str], events:
     ``archive`` has an athlete's round with ``club_id``, ``points``, ``price_open`` and the family of columns that
     ``events`` matches; copies of a row count once. ``competition`` names any columns that tell competitions apart, and
     null is a value like any other in them. A row without a club has no club mean.
+
+    The archive is evaluated once, when this is called. The athletes' own features go to scratch space, and the club
+    means are taken from there.
     """
     within, event_columns = list(map(quoted, competition)), columns_matching(archive, [events])
     rows = archive.selectExpr(*within, *ATHLETE_ROUND, "club_id", "points", "price_open", *event_columns).distinct()
-    rows = rows.selectExpr("*", f"struct({', '.join([*within, *CLUB_ROUND])}) AS club_round")
-    means = aggregate(rows.where("club_id IS NOT NULL"), ["club_round"], "avg(points) AS points_club")
-
     neighbours = f"{previous('points', 1, within)} AS points_prev", f"{following('price_open', within)} AS price_close"
     featured = with_form(rows.selectExpr("*", *neighbours), ["points", *event_columns], within).selectExpr(
         "*", f"{trailing_mean('price_close', within=within)} AS price_mean"
     )
-    return look_up(featured, means, ["club_round"], "left").selectExpr(
-        *within,
-        *ATHLETE_ROUND,
-        *"club_id points points_prev points_mean price_open price_close price_mean points_club".split(),
-        *(f"{column}_mean" for column in event_columns),
-    )
+    own = [*within, *ATHLETE_ROUND, *"club_id points points_prev points_mean price_open price_close price_mean".split()]
+    event_means = [f"{column}_mean" for column in event_columns]
+    stored = materialize(featured.selectExpr(*own, *event_means))
+
+    keys = ", ".join([*within, *CLUB_ROUND])
+    keyed = stored.selectExpr(f"struct({keys}) AS club_round", f"* EXCEPT ({keys})")
+    means = aggregate(keyed.where("club_round.club_id IS NOT NULL"), ["club_round"], "avg(points) AS points_club")
+    joined = look_up(keyed, means, ["club_round"], "left")
+    return joined.select("*", "club_round.*").selectExpr(*own, "points_club", *event_means)
 
 
 def store_archive_features(archive: DataFrame, competition: Sequence[str], output_dir: str) -> DataFrame:

@@ -81,3 +81,21 @@ def test_each_competition_comes_out_as_if_it_ran_alone(spark, output_dir):
         (None, 1, 1, None, 30, 50, None),
         (None, 1, 2, 50, 30, None, 0),
     ]
+
+
+def test_an_archive_is_evaluated_once(spark, tmp_path, output_dir, plans):
+    columns = "id % 2 AS cup", "id % 5 AS athlete_id", "id AS round_id", "1 AS club_id", "1D AS points", "2D price_open"
+    spark.range(20).selectExpr(*columns, "0D AS goals").write.parquet(str(tmp_path / "seasons"))
+    seasons = spark.read.parquet(str(tmp_path / "seasons")).withColumnRenamed("goals", "scout_g")
+    assert archive.store_archive_features(seasons, ["cup"], output_dir).count() == 20
+    assert sum("FileScan" in line and "goals#" in line for plan in plans for line in plan.splitlines()) == 1
+
+
+def test_null_keys_and_differing_rows_on_one_round_count_towards_club_means(spark):
+    schema = "`the cup` STRING, athlete_id INT, round_id INT, club_id INT, points DOUBLE, price_open DOUBLE"
+    first_round = [(None, 1, 1, 5, 1.0, 1.0), (None, 1, 1, 5, 1.0, 2.0), (None, None, 1, 5, 7.0, 1.0)]
+    others = [(None, 2, None, 5, 4.0, None), (None, 3, None, 5, None, None), (None, 4, 1, None, 9.0, 1.0)]
+    found = archive.competition_features(small_table(spark, first_round * 2 + others, schema), ["the cup"])
+    expected = [(1, 1, 3), (1, 1, 3), (2, None, 4), (3, None, 4), (4, 1, None), (None, 1, 3)]
+    assert values(found, "athlete_id", "round_id", "points_club") == expected
+    assert archive.competition_features(small_table(spark, [], schema), ["the cup"]).isEmpty()
