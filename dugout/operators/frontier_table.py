@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dugout.operators import frontiers, selection
+from dugout.operators.bloom import possibly_among
 from dugout.operators.relational import aggregate, look_up, stack
 from dugout.operators.shortlist import POOL_OBJECTIVE, offers
 from dugout.sources.scratch import materialize, materialize_as_table
@@ -24,6 +25,24 @@ _SCHEMA = """pool_id BIGINT, objective STRING, edition BIGINT, shape BIGINT, cos
 _EDITION = """xxhash64(sum(CAST(xxhash64(athlete_id, slot, cost, value) AS DECIMAL(20)))
     FILTER (WHERE slot IS NOT NULL)) AS edition"""
 
+# Budgets are matched with steps by brackets of this many hundredths. A step that spans more brackets matches them all.
+_BRACKET, _MOST_BRACKETS = 256, 4
+
+# The filter of asked brackets never has more words than this, which is enough for some four million budgets at a time.
+_FILTER_WORDS = 2**19
+
+
+def _near_budgets(steps: DataFrame, prepared: DataFrame) -> DataFrame:
+    """All ``steps`` that answer a request, some of them repeated, and few others. The rest are dropped at the scan.
+
+    A frontier has far more steps than it is asked budgets. The null bracket stands for any budget of a frontier.
+    """
+    brackets = f"explode(array(budget DIV {_BRACKET}, NULL)) AS bracket"
+    asked = prepared.selectExpr(*_SHEET, f"{frontiers.shape_of('quotas')} AS shape", brackets)
+    first, last = f"cost DIV {_BRACKET}", f"(next_cost - 1) DIV {_BRACKET}"
+    spanned = f"explode_outer(IF({last} - {first} < {_MOST_BRACKETS}, sequence({first}, {last}), NULL)) AS bracket"
+    return possibly_among(steps.selectExpr("*", spanned), asked, "edition, shape, bracket", _FILTER_WORDS)
+
 
 @dataclass(frozen=True)
 class FrontierTable:
@@ -55,7 +74,7 @@ class FrontierTable:
     def answer(self, asked: DataFrame) -> DataFrame:
         """Each distinct request with its ``status``, its exactly best squad and ``bench_ids``."""
         prepared = self.prepare(asked)
-        steps = self._steps_for(prepared, "cost <= high")
+        steps = self._steps_for(_near_budgets(self.steps(), prepared), prepared, "cost <= high")
         return selection.benched(selection.answer_from(steps, prepared.drop("edition"), POOL_OBJECTIVE))
 
     def upgrades(self, asked: DataFrame) -> DataFrame:
@@ -65,7 +84,7 @@ class FrontierTable:
         structs, and null where there is no such squad. Equal requests ask once.
         """
         prepared, frontier = self.prepare(asked), [*POOL_OBJECTIVE, "shape"]
-        steps = self._steps_for(prepared, "(previous_cost <= high) IS NOT FALSE")
+        steps = self._steps_for(self.steps(), prepared, "(previous_cost <= high) IS NOT FALSE")
         shaped = prepared.selectExpr(*asked.columns, f"{frontiers.shape_of('quotas')} AS shape")
         budgets = shaped.where("shape IS NOT NULL").select(*frontier, "budget").distinct()
         both = stack([steps.selectExpr(*frontier, "cost AS budget", f"struct({', '.join(_STEP)}) AS step"), budgets])
@@ -94,12 +113,13 @@ class FrontierTable:
         linked = steps.selectExpr("*", f"lag(cost) {by_cost} AS previous_cost", f"lead(cost) {by_cost} AS next_cost")
         self.versions.write(stack([linked, missing.select(FRONTIER)]))
 
-    def _steps_for(self, prepared: DataFrame, is_in_reach: str) -> DataFrame:
-        """The current steps from a frontier's ``low`` budget on that are in reach of its ``high`` one."""
+    @staticmethod
+    def _steps_for(steps: DataFrame, prepared: DataFrame, is_in_reach: str) -> DataFrame:
+        """The current ``steps`` from a frontier's ``low`` budget on that are in reach of its ``high`` one."""
         same_frontier = " AND ".join(f"step.{key} = wanted.{key}" for key in FRONTIER)
         is_needed = F.expr(f"{same_frontier} AND {is_in_reach} AND (next_cost > low) IS NOT FALSE")
         wanted = frontiers.demand(prepared, _SHEET).alias("wanted")
-        return self.steps().alias("step").join(wanted, is_needed, "left_semi").select(*POOL_OBJECTIVE, "shape", *_STEP)
+        return steps.alias("step").join(wanted, is_needed, "left_semi").select(*POOL_OBJECTIVE, "shape", *_STEP)
 
     def _rows(self) -> DataFrame:
         paths = [version.path for version in self.versions.committed()]

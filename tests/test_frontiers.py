@@ -137,6 +137,22 @@ def test_new_requests_are_looked_up_without_building_or_ranking_anything(spark,
     assert_same(looked_up, squads.store_squads(tables["candidates"], later, 12, f"{output_dir}/afresh"))
 
 
+def test_steps_far_from_every_budget_are_dropped_before_the_lookup(spark, tables, output_dir, monkeypatch):
+    keepers = [candidate(price, "Goleiro", float(price), float(price)) for price in (*range(10, 200), 300, 307, 400)]
+    sheet = [*keepers, *(candidate(n, "Zagueiro", 0.0, 1.0) for n in (1, 2, 3))]
+    affords = {-1: None, 9.99: None, 10: 10, 10.24: 10, None: 137, 299.99: 199, 306.99: 300, 307: 307, 1e30: 400}
+    asked = [scenario(n, formation="3-0-0", budget=budget) for n, budget in enumerate(affords)]
+    odd = [scenario(20, formation="none"), scenario(21, pool_id=2), scenario(22, pool_id=None)]
+    landed = Tables(spark, tables(candidates=sheet, scenarios=asked * 2 + odd))
+    consulted, as_of = [], frontiers.as_of
+    monkeypatch.setattr(frontiers, "as_of", lambda *args: consulted.append(args[1]) or as_of(*args))
+    table, requests = FrontierTable.of(landed["candidates"], 12, output_dir), selection.requests(landed["scenarios"])
+    answered = values(table.answer(requests), "scenario_id", "starter_ids")
+    assert [ids and ids[-1] for _, ids in answered] == [*affords.values(), None, None, None]
+    assert consulted[0].count() < table.steps().count() / 10
+    assert table.answer(requests.limit(0)).isEmpty()
+
+
 def test_the_table_gains_only_what_it_lacks_and_never_serves_changed_sheets(spark, tables, output_dir):
     def starters(*scenarios, candidates=()):
         landed = Tables(spark, tables(scenarios=list(scenarios), candidates=list(candidates)))
