@@ -26,9 +26,15 @@ def possibly_among(rows: DataFrame, wanted: DataFrame, key: str, words: int = _W
     return rows.join(bloom_filter, F.expr(f"{word} = _word AND ({bits}) & ~_bits = 0"), "anti" if rest else "semi")
 
 
-def without_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An exact anti join that shuffles only the ``rows`` that may have a match. It reads both sides twice."""
+def without_keys(
+    rows: DataFrame, unwanted: DataFrame, keys: Sequence[str], suspects: DataFrame | None = None
+) -> DataFrame:
+    """An exact anti join that shuffles only the ``rows`` that may have a match. It reads both sides twice.
+
+    ``suspects`` save one pass over ``rows``. They must be all that ``possibly_among`` found in them for the unwanted
+    keys, or for those and more.
+    """
     # Equal numbers have equal hashes only if they are of one type.
     gone, key = unwanted.to(rows.select(*keys).schema.toNullable()), ", ".join(keys)
-    spared = possibly_among(rows, gone, key).join(gone, list(keys), "left_anti")
+    spared = possibly_among(rows if suspects is None else suspects, gone, key).join(gone, list(keys), "left_anti")
     return spared.unionByName(possibly_among(rows, gone, key, rest=True))

@@ -3,7 +3,7 @@
 from collections.abc import Collection
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from dugout.functions.numbers import among
@@ -35,22 +35,36 @@ def stats_table(spark: SparkSession, output_dir: str) -> RoundTable:
     return RoundTable(Versions(spark, f"{output_dir}/stats"), ATHLETE_ROUND, SCHEMAS["round_stats"])
 
 
+def _compare(late: DataFrame, stored: DataFrame) -> tuple[DataFrame, set[int], DataFrame]:
+    """The ``late`` reports that are new or newer, their rounds, and the ``stored`` ones that any late one may rival.
+
+    All three come from one pass over the stored reports.
+    """
+    keys, seen = ", ".join(ATHLETE_ROUND), Observation()
+    rivals = possibly_among(stored, late.to(stored.select(ATHLETE_ROUND).schema), keys)
+    both = stack([late.selectExpr("*", "false AS is_stored"), rivals.selectExpr("*", "true AS is_stored")])
+    place = f"row_number() OVER (PARTITION BY {keys} ORDER BY {NEWEST_REPORT}, is_stored DESC) AS place"
+    # A report without an athlete has no rival.
+    needed = both.selectExpr("*", place).where("is_stored OR place = 1 OR athlete_id IS NULL").drop("place")
+    corrected_rounds = F.expr("collect_set(IF(is_stored, NULL, round_id)) AS rounds")
+    compared = materialize_as_table(needed.observe(seen, corrected_rounds))
+    corrections, rivals = (compared.where(side).drop("is_stored") for side in ("NOT is_stored", "is_stored"))
+    return corrections, set(seen.get["rounds"]), rivals
+
+
 def merge_delivery(table: RoundTable, delivery: DataFrame, rounds: Collection[int], tag: str = "") -> None:
     """Upsert the reports that are new or newer than the stored ones, from a delivery with one per athlete and round.
 
-    ``rounds`` are the rounds that the delivery reports on. Only those are read, and only the changed ones written.
-    Reports on a round that the table lacks have nothing to be compared with, and are not shuffled. The delivery is
-    read more than once.
+    ``rounds`` are the rounds that the delivery reports on. Only those are read, and only the changed ones are read
+    again and written. Reports on a round that the table lacks have nothing to be compared with, and are not shuffled.
+    The delivery is read more than once.
     """
-    is_outdated = F.expr("""new.athlete_id = old.athlete_id AND new.round_id = old.round_id
-                            AND (new.recorded_at, new.record_id) <= (old.recorded_at, old.record_id)""")
+    revised, rivals = set(), None
     if stored_rounds := table.partitions().keys() & rounds:
-        is_late = F.expr(among("round_id", stored_rounds))
-        stored, late = table.read(stored_rounds), delivery.where(is_late)
-        rivals = possibly_among(stored, late.to(stored.select(ATHLETE_ROUND).schema), ", ".join(ATHLETE_ROUND))
-        corrections = late.alias("new").join(rivals.alias("old"), is_outdated, "left_anti")
-        delivery = stack([delivery.where(~is_late), materialize_as_table(corrections)])
-    table.upsert(delivery, tag)
+        is_late = F.expr(among("round_id", sorted(stored_rounds)))
+        corrections, revised, rivals = _compare(delivery.where(is_late), table.read(stored_rounds))
+        delivery = stack([delivery.where(~is_late), corrections])
+    table.upsert(delivery, tag, sorted(revised), rivals)
 
 
 def _by_delivery(reports: DataFrame) -> DataFrame:

@@ -42,15 +42,22 @@ class RoundTable:
         folders = (folder for round_id, folder in self.partitions().items() if rounds is None or round_id in rounds)
         return _scan(self.versions, folders, self.schema)
 
-    def upsert(self, rows: DataFrame, tag: str = "") -> None:
-        """Put ``rows``, one per key, in place of any stored rows with those keys. They are read more than once.
+    def upsert(
+        self, rows: DataFrame, tag: str = "", revised: Collection[int] | None = None, suspects: DataFrame | None = None
+    ) -> None:
+        """Put ``rows``, one per key, in place of any stored rows with those keys. They may be read more than once.
 
         The stored rows that stay are copied from file to file, so a few corrections don't shuffle their whole rounds.
+        A caller saves a pass over ``rows`` by naming the stored rounds that they touch as ``revised``, and one over
+        those rounds by giving their ``suspects``, as ``without_keys`` takes them.
         """
-        touched = {round_id for (round_id,) in rows.select("round_id").distinct().collect()}
-        if revised := touched & self.partitions().keys():
-            kept = without_keys(self.read(revised), rows.where(among("round_id", revised)), self.keys)
-            rows = kept.unionByName(rows)
+        if revised is None:
+            touched = {round_id for (round_id,) in rows.select("round_id").distinct().collect()}
+            revised = touched & self.partitions().keys()
+        if revised:
+            is_revised = among("round_id", revised)
+            suspects = None if suspects is None else suspects.where(is_revised)
+            rows = without_keys(self.read(revised), rows.where(is_revised), self.keys, suspects).unionByName(rows)
         self.replace_rounds(rows, tag)
 
     def replace_rounds(self, rows: DataFrame, tag: str = "") -> None:

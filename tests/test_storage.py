@@ -116,6 +116,40 @@ def test_only_reports_with_a_rival_in_their_week_are_shuffled_or_sorted(spark, t
     assert len(merges) == 2 and not any("Exchange" in plan for plan in merges)
 
 
+def test_a_merge_scans_stored_rounds_once_to_compare_and_once_to_copy(spark, tables, output_dir, monkeypatch):
+    first = [report(athlete_id, round_id, hours=5, load_week=1) for athlete_id in (1, 2) for round_id in (1, 2)]
+    late = [report(1, 1, hours=6, points=1.0, load_week=3), report(1, 2, hours=4, points=2.0, load_week=3)]
+    reports = Tables(spark, tables(round_stats=[*first, *late, report(1, 3)]))["round_stats"]
+    table, frame, scans = loads.stats_table(spark, output_dir), type(reports), []
+    loads.merge_delivery(table, reports.where("load_week = 1"), [1, 2])
+    before, write = table.partitions(), frame.write.fget
+
+    def note_scans(rows):
+        leaves = rows._jdf.queryExecution().sparkPlan().collectLeaves()
+        scans.extend(leaves.apply(n).relation().location().rootPaths().toString() for n in range(leaves.size()))
+        return write(rows)
+
+    monkeypatch.setattr(frame, "write", property(note_scans))
+    loads.merge_delivery(table, reports.where("load_week = 3"), [1, 2, 3])
+    assert [sum(before[round_id] in scan for scan in scans) for round_id in (1, 2)] == [2, 1]
+    assert table.partitions()[2] == before[2]
+    expected = [(1, 1, 1.0), (1, 2, None), (1, 3, None), (2, 1, None), (2, 2, None)]
+    assert values(table.read(), "athlete_id", "round_id", "points") == expected
+
+
+def test_merging_copies_nulls_and_nothing(spark, tables, output_dir):
+    first = [report(None, 1, hours=5, points=1.0), report(1, 1, points=2.0), report(2, 1, points=3.0, recorded_at=None)]
+    late = [report(None, 1, points=4.0), report(1, 1, points=5.0, recorded_at=None), report(2, 1, points=6.0)]
+    data_dir = tables(round_stats=first + [row | {"load_week": 2} for row in late] * 2)
+    result = loads.round_stats_upsert(spark, data_dir, output_dir)
+    assert values(result, "athlete_id", "points") == [(1, 2.0), (2, 6.0), (None, 1.0), (None, 4.0)]
+    table = loads.stats_table(spark, output_dir)
+    before = table.partitions()
+    for nothing in ("load_week = 3", "false"):
+        loads.merge_delivery(table, Tables(spark, data_dir)["round_stats"].where(nothing), [1])
+    assert table.partitions() == before
+
+
 def test_rounds_are_written_without_being_sorted(spark, output_dir):
     table = RoundTable(Versions(spark, output_dir), ["id"], "id BIGINT, round_id INT")
     before = spark.conf.getAll
